@@ -1,5 +1,7 @@
 """Read-only questions to whichever Hadoop file system holds a path."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -27,9 +29,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob matches anything."""
-    filesystem, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """A path in the form that Spark's readers take as it stands, and not as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a glob matches anything inside a folder."""
+    filesystem, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return bool(filesystem.globStatus(location))
 
 

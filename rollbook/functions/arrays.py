@@ -24,12 +24,13 @@ def first_found(items: Column, find: Mapper) -> Column:
 
 
 def distinct_by(items: Column, key: Mapper) -> Column:
-    """The first item of each key, in the original order."""
+    """The first item of each key, in the original order. Sorting keeps long arrays from taking quadratic time."""
+
+    def first_positions(by_key: Column) -> Column:
+        return F.filter(by_key, lambda entry, index: ~entry["key"].eqNullSafe(F.get(by_key, index - 1)["key"]))["pos"]
 
     def keep_first(values: Column) -> Column:
-        return let(
-            F.transform(values, key),
-            lambda keys: F.filter(values, lambda _, index: F.array_position(keys, keys[index]) == index + 1),
-        )
+        entries = F.transform(values, lambda item, index: F.struct(key(item).alias("key"), index.alias("pos")))
+        return F.transform(F.sort_array(let(F.sort_array(entries), first_positions)), lambda index: values[index])
 
     return let(items, keep_first)

@@ -43,6 +43,14 @@ def records(content: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def field_count(record: Column) -> Column:
+    return F.size(_fields(record))
+
+
 def cells(record: Column) -> Column:
     """The values of one record, with their quoting undone."""
 
@@ -50,7 +58,7 @@ def cells(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
+    return F.transform(_fields(record), unquote)
 
 
 def blank_if_missing(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Which text lies inside which element: the only Python that the library runs on executors.
+"""Which text lies inside which element: the one step of reading a page that runs in Python.
 
 Matching end tags needs a stack, which built-in expressions do not offer. This module reports
 structure only; every rule about links, licenses and labels is a Column expression elsewhere.

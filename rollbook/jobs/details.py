@@ -6,7 +6,7 @@ from that, so each key is handled once however often the job is stopped and rest
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import schemas
@@ -42,6 +42,11 @@ def _details(outcomes: DataFrame) -> DataFrame:
     return nulls_to_empty(outcomes.where("succeeded").select("detail.*"))
 
 
+def _struct(columns: dict[str, Column]) -> Column:
+    """A struct of the columns. Of names that differ only in case, which Spark cannot store, the last stays."""
+    return F.struct(*{name.lower(): value.alias(name) for name, value in columns.items()}.values())
+
+
 def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     """One row per pending record that has an attempt, with its ``detail`` record if it succeeded.
 
@@ -50,16 +55,14 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     asked = {name: F.col(quoted(name)) for name in ["record_key", *pending.columns]}
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
-    request = F.struct(*(value.alias(name) for name, value in asked.items())).alias("request")
-    records = nulls_to_empty(pending).select("record_key", *requests.identity(pending, site), request)
+    records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
     answered = records.join(requests.answers(captures, site), "record_key")
 
     kept = ["record_key", *DEAD_LETTERS.names, "succeeded", "captured_at"]
     sources = {name: F.col("request")[name] for name in asked}
     sources |= {name: F.col(name) for name in ["run_month", *PROFILE_COLUMNS]}
-    detail = F.struct(*(value.alias(name) for name, value in sources.items()))
     parsed = parse_profiles(answered, [*kept, "request", "run_month"], site)
-    return parsed.select(*kept, F.when(F.col("succeeded"), detail).alias("detail"))
+    return parsed.select(*kept, F.when(F.col("succeeded"), _struct(sources)).alias("detail"))
 
 
 def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:

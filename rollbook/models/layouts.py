@@ -19,7 +19,7 @@ from rollbook.operators.captures import successes_by_kind
 from rollbook.operators.dedup import last_per_key
 from rollbook.operators.graph import connected_components
 from rollbook.operators.similarity import jaccard_pairs
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import salted_join
 from rollbook.runtime import materialize
 
 # Tags that style a value and come and go with the content.
@@ -57,5 +57,5 @@ def cluster(captures: Mapping[str, DataFrame], threshold: Fraction = Fraction(7,
         F.sum("n_pages").alias("layout_pages"),
         F.min("first_seen").alias("layout_first_seen"),
     )
-    described = members.select("shape", "family").join(layouts, "family").drop("family")
-    return salted_join(pages, described, ["shape"], hot=hot_keys(shapes, ["shape"], "n_pages")).drop("shape", "captured_at")
+    described = salted_join(members.select("shape", "family"), layouts, ["family"]).drop("family")
+    return salted_join(pages, described, ["shape"]).drop("shape", "captured_at")

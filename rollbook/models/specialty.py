@@ -1,19 +1,24 @@
-"""A practitioner's likely specialty, from the words of their qualifications and department."""
+"""A practitioner's likely specialty, from the words of their qualifications and department.
+
+The model is a decision list (Yarowsky, ACL 1994): each word points to the specialty that it most often
+comes with, and a profile follows its most reliable word. One telling word such as "Cardio" then outweighs
+a dozen names of schools and clinics, which would drown it in naive Bayes. The model is a table, so
+neither words nor labels have to fit on one machine.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.fields import value_before_date
-from rollbook.functions.text import pieces
+from rollbook.functions.text import or_empty, pieces
+from rollbook.operators.dedup import last_per_key
 from rollbook.operators.records import current_profiles
+from rollbook.operators.skew import salted_join
 from rollbook.runtime import materialize
 from rollbook.schemas import PLACE_FIELD, SPECIALTY_FIELD
 
-# The model keeps only the commonest words, which fixes its size. Rarer ones are mostly clinic names.
-_VOCABULARY = 4096
+# Every word is assumed to have been wrong this often, so that rare words are not trusted.
+_ASSUMED_MISSES = 2
 
 
 def _words(column: str) -> Column:
@@ -22,30 +27,33 @@ def _words(column: str) -> Column:
     return F.transform(words, lambda word: F.concat(F.lit(column[0] + ":"), word))
 
 
+def _rules(examples: DataFrame) -> DataFrame:
+    """From ``(word, known_specialty)`` rows, each word's commonest ``answer`` and its ``reliability``."""
+    counts = examples.groupBy("word", F.col("known_specialty").alias("answer")).count()
+    best = last_per_key(counts, ["word"], ["count", "answer"], uses=F.sum("count"))
+    return best.select("word", "answer", (F.col("count") / (F.col("uses") + _ASSUMED_MISSES)).alias("reliability"))
+
+
 def predict(records: DataFrame) -> DataFrame:
-    """Each license with its ``known_specialty`` and a ``predicted_specialty`` from naive Bayes.
+    """Each license with its ``known_specialty`` and its ``predicted_specialty``.
 
     Licenses that end in A to F are held out, which is stable from run to run and unrelated to specialty.
     """
+    columns = ["license", "known_specialty", "is_holdout"]
+    # Everyone has the empty word, whose rule is therefore the commonest specialty.
+    words = F.array_distinct(F.concat(F.lit([""]), _words("qualifications"), _words(PLACE_FIELD)))
     profiles = materialize(
         current_profiles(records, [SPECIALTY_FIELD, "qualifications", PLACE_FIELD]).select(
             "license",
             value_before_date(pieces(SPECIALTY_FIELD)[0]).alias("known_specialty"),
             F.col("license").rlike(r"[A-F]\z").alias("is_holdout"),
-            # The word that everyone has keeps the vocabulary from being empty.
-            F.array_distinct(F.concat(F.lit([""]), _words("qualifications"), _words(PLACE_FIELD))).alias("words"),
+            words.alias("words"),
         )
     )
-    columns = profiles.drop("words").columns
-    examples = profiles.where(~F.col("is_holdout") & (F.col("known_specialty") != ""))
-    if examples.isEmpty():
-        return profiles.select(*columns, F.lit("").alias("predicted_specialty"))
-
-    labels = StringIndexer(inputCol="known_specialty", outputCol="label").fit(examples)
-    stages = [CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY), NaiveBayes()]
-    model = Pipeline(stages=stages).fit(labels.transform(examples))
-    predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
-    return model.transform(profiles).select(*columns, predicted.alias("predicted_specialty"))
+    uses = profiles.select(*columns, F.explode("words").alias("word"))
+    rules = _rules(uses.where(~F.col("is_holdout") & (F.col("known_specialty") != "")))
+    answer = or_empty(F.max(F.struct("reliability", "answer"))["answer"]).alias("predicted_specialty")
+    return materialize(salted_join(uses, rules, ["word"], "left").groupBy(columns).agg(answer))
 
 
 def evaluate(predicted: DataFrame) -> dict:

@@ -16,7 +16,7 @@ from rollbook.operators.captures import is_answered
 from rollbook.operators.dedup import first_per_key, last_per_key
 from rollbook.operators.listings import PageReader, read_page
 from rollbook.operators.skew import salted_join
-from rollbook.runtime import materialize, spread
+from rollbook.runtime import spread, write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
 
 SEARCH = ["run_id", "crawl_mode", "run_month", "query_letter"]
@@ -142,7 +142,7 @@ def visit_pages(
 
     ``earlier`` holds the visits of previous runs, whose first pages give their searches' page counts.
     """
-    attempts = materialize(parse_attempts(captures, crawl, site))
+    attempts = write_scratch_table(parse_attempts(captures, crawl, site))
     totals = searches(attempts)
     if earlier is not None:
         totals = totals.unionByName(earlier.where(F.col("page") == 1).select(totals.columns))
@@ -181,11 +181,11 @@ def advance_cursors(cursors: DataFrame, visits: DataFrame) -> DataFrame:
 
 def saved_cursors(runs: DataFrame) -> DataFrame:
     """Each run's ``(letter, page)`` from its ``state_json``. A damaged cursor restarts the run at A, 1."""
-    # The brackets make the parser read to the end of the text, where it would stop after one object.
-    bracketed = F.concat(F.lit("["), "state_json", F.lit("]"))
+    # The parser ignores what follows a value, so the text is read as an array that must reach a second item.
+    bracketed = F.concat(F.lit("["), "state_json", F.lit(", null]"))
     states = F.from_json(bracketed, "array<struct<letter: string, page: int>>", {"allowSingleQuotes": "false"})
     state = F.get(states, 0)
-    is_valid = (F.size(states) == 1) & state["letter"].isin(*ascii_uppercase) & (state["page"] > 0)
+    is_valid = (F.size(states) == 2) & state["letter"].isin(*ascii_uppercase) & (state["page"] > 0)
     return runs.select(
         "run_id",
         F.when(is_valid, state["letter"]).otherwise("A").alias("letter"),

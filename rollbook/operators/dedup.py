@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted
-from rollbook.operators.skew import hot_keys, salted_join
+from rollbook.operators.skew import salted_join
 
 
 def _one_per_key(
@@ -40,8 +40,7 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def duplicate_rows(df: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Every row whose non-null key occurs more than once, with its ``group_size``."""
     repeated = (group_sizes(df, keys) if sizes is None else sizes).where(F.col("group_size") > 1)
-    joined = salted_join(df, repeated, keys, hot=hot_keys(repeated, keys, "group_size"))
-    return joined.select(*map(quoted, df.columns), "group_size")
+    return salted_join(df, repeated, keys).select(*map(quoted, df.columns), "group_size")
 
 
 def duplication_measures(size: Column) -> list[Column]:

@@ -1,6 +1,7 @@
 """Delivered CSV files, one per table row, each read by its own header.
 
-Records are numbered inside their file's row before they are exploded, so reading needs no shuffle.
+Records are numbered inside their file's row before they are exploded, so numbering needs no window.
+Only the records of long files are shuffled, to share the work on their cells between tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,11 @@ from rollbook.functions.arrays import let
 from rollbook.functions.text import trimmed
 from rollbook.operators.columns import inferred_type
 from rollbook.operators.dedup import first_per_key
-from rollbook.runtime import spread
+from rollbook.runtime import shuffle_partitions, spread
 from rollbook.site import DEFAULT_SITE, Site
 
+LONG_FILE_BYTES = 1 << 20
+
 # The registry column that each role fills.
 _ROLE_COLUMNS = {"license": "license", "name": "name", "letter": "query_letter", "board": "board"}
 _DELIVERY_ORDER = ["received_at", "file_id", "row_no"]
@@ -27,13 +30,21 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _data_records() -> Column:
-    """The cells of each record after the header."""
-    return F.transform(F.filter(delimited.records("content"), lambda _, index: index > 0), delimited.cells)
+    """The text of each record after the header."""
+    return F.filter(delimited.records("content"), lambda _, index: index > 0)
+
+
+def _fits_header(record: Column) -> Column:
+    return delimited.field_count(record) <= F.size("header")
 
 
 def _kept_records(files: DataFrame, *keep: str) -> DataFrame:
-    kept = F.filter(_data_records(), lambda cells: F.size(cells) <= F.size("header"))
-    return spread(files).select(*keep, F.posexplode(kept).alias("row_no", "cells")).withColumn("row_no", F.col("row_no").cast("long"))
+    """One row per record that fits its header, with its ``row_no`` and its ``cells``."""
+    numbered = F.posexplode(F.filter(_data_records(), _fits_header)).alias("row_no", "record")
+    is_long = F.octet_length("content") > LONG_FILE_BYTES
+    short = spread(files.where(~is_long)).select(*keep, numbered)
+    long = files.where(is_long).select(*keep, numbered).repartition(shuffle_partitions(files.sparkSession), "file_id", "row_no")
+    return short.union(long).select(*keep, F.col("row_no").cast("long"), delimited.cells(F.col("record")).alias("cells"))
 
 
 def resolve_headers(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -63,8 +74,8 @@ def refused_files(resolved: DataFrame) -> DataFrame:
 
 def rejected_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; ``record_no`` counts all the file's records from 0."""
-    records = _with_header(files).select("file_id", "header", F.posexplode(_data_records()).alias("record_no", "cells"))
-    return records.where(F.size("cells") > F.size("header")).drop("header")
+    records = _with_header(files).select("file_id", "header", F.posexplode(_data_records()).alias("record_no", "record"))
+    return records.where(~_fits_header(F.col("record"))).drop("header")
 
 
 def string_cells(files: DataFrame) -> DataFrame:

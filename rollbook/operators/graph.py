@@ -1,68 +1,78 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into whichever of itself and its neighbours has the lowest hash. The
+In each pass every node merges into the node of lowest hash that it is known to be connected with. The
 graph shrinks by a constant factor whatever its shape, so a chain of n nodes takes about log n passes.
+Edges are spread by both their ends, so no task holds all the edges of a hub.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import ROWS_PER_PART, hot_keys, salted_join
-from rollbook.runtime import materialize
+from rollbook.operators.skew import salted_join
+from rollbook.runtime import write_scratch_table
+from rollbook.schemas import LONG, schema
 
+# Tasks carry this module's functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _undirected(edges: DataFrame, one: Column, other: Column) -> DataFrame:
-    """Each edge once in both directions, as ``(node, neighbour)``, without loops."""
-    directions = F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour")
-    return edges.where(one != other).select(directions).distinct()
+# Bounds a task's memory at this many Arrow batches of edges, whatever the size of its partition.
+_BATCHES_AT_ONCE = 16
 
 
-class _Merge:
-    """One pass: the ``leader`` that each node merges into."""
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of the edges at hand, the lowest ``(hash, leader)`` that those edges connect it with.
 
-    def __init__(self, edges: DataFrame, seed: int):
-        def lot(node: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("leader"))
+    This is the partial aggregate of a pass. It sees further than direct neighbours, which saves passes.
+    """
+    for chunk in batched(batches, _BATCHES_AT_ONCE):
+        edges, parent = pa.Table.from_batches(chunk), {}
 
-        leader = F.min(F.least(lot("node"), lot("neighbour")))["leader"]
-        nodes = edges.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
-        seen = Observation()
-        self.nodes = materialize(nodes.observe(seen, F.zeroifnull(F.max("degree")).alias("max_degree")))
-        self.max_degree = seen.get["max_degree"]
+        def root(node: tuple) -> tuple:
+            while parent.setdefault(node, node) != node:
+                parent[node] = node = parent[parent[node]]
+            return node
 
-    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on ``node``, where no node has many more rows in ``left`` than it has neighbours."""
-        if self.max_degree <= ROWS_PER_PART:
-            return left.join(right, "node", how)
-        return salted_join(left, right, ["node"], how, hot_keys(self.nodes, ["node"], "degree"))
+        for a_hash, a, b_hash, b in zip(*edges.to_pydict().values()):
+            lower, higher = sorted((root((a_hash, a)), root((b_hash, b))))
+            parent[higher] = lower
+        nodes, hashes, leaders = zip(*((node[1], *root(node)) for node in parent))
+        node_type = edges.schema.field("a").type
+        yield pa.record_batch([pa.array(nodes, node_type), hashes, pa.array(leaders, node_type)], ["node", "hash", "leader"])
 
-    def contract(self, edges: DataFrame) -> DataFrame:
-        """The edges that remain between leaders."""
-        leaders = self.nodes.drop("degree")
-        one_end = self.join(edges.where(F.col("node") < F.col("neighbour")), leaders)
-        turned = one_end.select(F.col("neighbour").alias("node"), F.col("leader").alias("other_leader"))
-        return _undirected(self.join(turned, leaders), F.col("leader"), F.col("other_leader"))
 
-    def expand(self, labels: DataFrame) -> DataFrame:
-        """From the components of the leaders to those of this pass's nodes."""
-        followers = self.nodes.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
-        labelled = self.join(followers, labels, "left")
-        return labelled.select(F.col("follower").alias("node"), F.coalesce("component", "node").alias("component"))
+def _distinct_edges(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+    edges = pairs.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return write_scratch_table(edges.distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType
+    hashed = edges.select(F.xxhash64(F.lit(seed), "a").alias("a_hash"), "a", F.xxhash64(F.lit(seed), "b").alias("b_hash"), "b")
+    local = hashed.mapInArrow(_local_leaders, schema(node=node_type, hash=LONG, leader=node_type))
+    return write_scratch_table(local.groupBy("node").agg(F.min_by("leader", F.struct("hash", "leader")).alias("leader")))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in "ab":
+        edges = salted_join(edges, leaders.toDF(end, f"{end}_leader"), [end])
+    return _distinct_edges(edges, F.col("a_leader"), F.col("b_leader"))
 
 
 def connected_components(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
     """``(node, component)`` for every node that has a neighbour. A component is named after one of its nodes."""
-    edges = _undirected(pairs, one, other)
-    labels = edges.select("node", F.col("node").alias("component")).limit(0)
-    merges = []
-    for seed in count():
-        edges = materialize(edges)
-        if edges.isEmpty():
-            break
-        merges.append(_Merge(edges, seed))
-        edges = merges[-1].contract(edges)
-    for merge in reversed(merges):
-        labels = merge.expand(labels)
+    edges, passes = _distinct_edges(pairs, one, other), []
+    while not edges.isEmpty():
+        passes.append(_leaders(edges, seed=len(passes)))
+        edges = _contract(edges, passes[-1])
+
+    labels = edges.limit(0).toDF("node", "component")
+    for leaders in reversed(passes):
+        labelled = salted_join(leaders, labels.toDF("leader", "component"), ["leader"], "left")
+        labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels

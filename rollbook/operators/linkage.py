@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import cleaned, pieces, trigrams
 from rollbook.operators.graph import connected_components
 from rollbook.operators.records import current_profiles, trusted_records
-from rollbook.operators.similarity import PAIR_ROWS_PER_PART, jaccard_pairs, pairs_within_two_edits
-from rollbook.operators.skew import hot_keys, salted_join
-from rollbook.runtime import materialize
+from rollbook.operators.similarity import jaccard_pairs, pairs_within_two_edits
+from rollbook.operators.skew import many_to_many_join, salted_join
+from rollbook.runtime import materialize, write_scratch_table
 from rollbook.schemas import ADDRESS_FIELD, PLACE_FIELD
 
 _MIN_PHONE_DIGITS = 8
@@ -21,9 +21,9 @@ def _group_by_ties(members: DataFrame, ties: DataFrame, member: str, leader: Col
     as_node = F.concat(F.lit("m"), member)
     components = connected_components(ties, as_node, F.concat(F.lit("t"), "tie"))
     placed = members.withColumn("node", as_node).join(components, "node", "left")
-    placed = materialize(placed.select(*members.columns, F.coalesce("component", "node").alias("component")))
+    placed = write_scratch_table(placed.select(*members.columns, F.coalesce("component", "node").alias("component")))
     groups = placed.groupBy("component").agg(leader.alias("leader"), F.count("*").alias("n_members"))
-    return salted_join(placed, groups, ["component"], hot=hot_keys(groups, ["component"], "n_members")).drop("component")
+    return salted_join(placed, groups, ["component"]).drop("component")
 
 
 def practice_networks(records: DataFrame) -> DataFrame:
@@ -71,11 +71,9 @@ def similar_names(records: DataFrame) -> DataFrame:
     names = holders.groupBy(keys).count()
     shared_names = names.where(F.col("count") > 1).select(*keys, "text", F.lit(0))
     pairs = pairs_within_two_edits(names.select(keys), ["postal_code"]).union(shared_names)
-
-    hot = hot_keys(names, keys, "count", PAIR_ROWS_PER_PART)
     for side in "ab":
         named = holders.toDF(f"license_{side}", "postal_code", f"text_{side}")
-        pairs = salted_join(named, pairs, ["postal_code", f"text_{side}"], hot=hot)
+        pairs = many_to_many_join(named, pairs, ["postal_code", f"text_{side}"])
     return pairs.where((F.col("distance") > 0) | (F.col("license_a") < F.col("license_b"))).select(
         F.least("license_a", "license_b").alias("license_a"),
         F.greatest("license_a", "license_b").alias("license_b"),

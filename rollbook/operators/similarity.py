@@ -11,12 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import many_to_many_join, salted_join
 from rollbook.runtime import materialize
 
-# Work on a signature grows with the square of its rows, so hot ones are split early.
-PAIR_ROWS_PER_PART = 1_000
-
 _MAX_EDITS = 2
 
 # Bounds the broadcast of token counts. Rarer tokens count as equally rare, which changes no result.
@@ -66,7 +63,7 @@ def pairs_within_two_edits(texts: DataFrame, group: Sequence[str], segments: int
     longer = _without_two_segments(texts, segments, shifted=True).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        salted_join(shorter, longer, [*group, "signature"], rows_per_part=PAIR_ROWS_PER_PART)
+        many_to_many_join(shorter, longer, [*group, "signature"])
         .where((F.length(a) < F.length(b)) | (a < b))
         .select(*group, a, b, F.levenshtein(a, b, _MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -123,7 +120,7 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = _at_least(threshold / (1 + threshold), size_a + size_b)
     candidates = materialize(
-        salted_join(smaller, larger, ["signature"], rows_per_part=PAIR_ROWS_PER_PART)
+        many_to_many_join(smaller, larger, ["signature"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
         .where(F.least("size_a", "left_a", "left_b") >= needed)
         .select("id_a", "id_b", "size_a", "size_b")

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 rules out the common case of joining rows to an aggregate of themselves.
@@ -10,47 +10,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted
-
-ROWS_PER_PART = 10_000
+from rollbook.runtime import fits_broadcast, shuffle_partitions
 
 # Bounds the broadcast at two numbers for each of this many keys. A key that misses the list holds
 # under 1/20,000 of the rows and is joined whole, so the bound never changes a result.
-MAX_HOT_KEYS = 20_000
+_MAX_HOT_KEYS = 20_000
 
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
-    """From a table of row counts per key, the heaviest keys and how many parts each is cut into."""
-    max_parts = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heavy = sizes.where(F.col(size) > rows_per_part).groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
-    heaviest = heavy.agg(F.sum(size).alias(size)).orderBy(F.desc(size), _KEY_HASH).limit(MAX_HOT_KEYS)
-    return heaviest.select(_KEY_HASH, F.least(F.ceil(F.col(size) / rows_per_part), F.lit(max_parts)).alias(_PARTS))
+def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt: a hot key's left rows are dealt over parts, and its right rows go to each."""
+    key_hash, rows = F.xxhash64(*keys).alias(_KEY_HASH), F.col("count")
+    heaviest = left.groupBy(key_hash).count().where(rows > rows_per_part).orderBy(rows.desc(), _KEY_HASH)
+    parts = F.least(F.ceil(rows / rows_per_part), F.lit(4 * shuffle_partitions(left.sparkSession)))
+    hot = F.broadcast(heaviest.limit(_MAX_HOT_KEYS).select(_KEY_HASH, parts.alias(_PARTS)))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, _KEY_HASH, "left").withColumn(_SALT, salt).drop(_KEY_HASH, _PARTS)
+
+    # The salt depends on the row alone, so a retried task deals its rows the same way.
+    dealt = with_salt(left, F.zeroifnull(F.pmod(F.xxhash64(*map(quoted, left.columns)), _PARTS)))
+    return dealt, with_salt(right, F.expr(f"explode(sequence(0, coalesce({_PARTS}, 1) - 1))"))
 
 
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    hot: DataFrame | None = None,
-    rows_per_part: int = ROWS_PER_PART,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_part: int = 10_000
 ) -> DataFrame:
-    """``left.join(right, keys, how)`` for a left side with hot keys.
+    """``left.join(right, keys, how)`` for a left side with hot keys and a right side without.
 
-    The left rows of a hot key are dealt over several parts, and only that key's right rows are
-    repeated for each part. Pass ``hot_keys`` as ``hot`` if the key sizes are already known.
+    A right side under the session's broadcast threshold is broadcast. Beyond that, a pass over the
+    left side's keys finds the hot ones, and only those are salted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated right rows more than once")
-    if hot is None:
-        hot = hot_keys(left.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows", rows_per_part)
+    if fits_broadcast(right):
+        return left.join(right, list(keys), how)
+    dealt, repeated = _salted(left, right, keys, rows_per_part)
+    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, F.xxhash64(*keys)).join(F.broadcast(hot), _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _PARTS)
 
-    # The salt depends on the row alone, so a retried task deals its rows the same way.
-    dealt = with_salt(left, F.coalesce(F.pmod(F.xxhash64(*map(quoted, left.columns)), _PARTS), F.lit(0)))
-    repeated = with_salt(right, F.expr(f"explode(sequence(0, coalesce({_PARTS}, 1) - 1))"))
-    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int = 500) -> DataFrame:
+    """An inner join in which a key may be hot on both sides.
+
+    Its work grows with the square of a key's rows and not with their bytes. Hot keys are therefore split
+    early, and the partition count is fixed so that Spark does not merge the parts again for being small.
+    """
+    dealt, repeated = _salted(left, right, keys, rows_per_part)
+    spread_out = dealt.repartition(shuffle_partitions(left.sparkSession), *keys, _SALT)
+    return spread_out.join(repeated.hint("merge"), [*keys, _SALT]).drop(_SALT)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.operators.dedup import last_per_key
 
 # The month is part of both keys, so first_seen starts afresh every month.
-LICENSE_KEY = ["run_month", "license"]
-ROUTE_KEY = ["run_month", "license", "query_letter", "detail_url"]
+# The license leads because Spark sorts fastest when the first column tells most rows apart.
+LICENSE_KEY = ["license", "run_month"]
+ROUTE_KEY = [*LICENSE_KEY, "query_letter", "detail_url"]
 
 CAPTURE_ORDER = ["captured_at", "capture_id", "pos"]
 FEED_ORDER = ["seen_at", "seq"]
@@ -18,7 +19,7 @@ FEED_ORDER = ["seen_at", "seq"]
 def reduce_writes(writes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The snapshot that ``writes`` alone would give. The first column of ``order`` is their time."""
     time = order[0]
-    columns = dict.fromkeys([*LICENSE_KEY, "name", "detail_url", *keys, *order])
+    columns = dict.fromkeys(["run_month", "license", "name", "detail_url", *keys, *order])
     reduced = last_per_key(writes.select(*columns), keys, order, first_seen=F.min(time), last_seen=F.max(time))
     return reduced.drop(*order)
 

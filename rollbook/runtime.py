@@ -23,6 +23,9 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat the same plans, and these let them share the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,6 +64,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_scratch_table(df: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for rows that are read in parts or joined in a loop.
+
+    Readers can then skip columns, and the planner sees the true size. A checkpoint inherits its plan's
+    estimate, which multiplies with every join.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal(path))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark will broadcast ``df`` unasked, its size being under ``autoBroadcastJoinThreshold``."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

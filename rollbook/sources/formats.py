@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.filesystem import literal
+
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 # A CSV file with quoted line breaks cannot be split, so its length bounds the task that reads it.
 _CSV_ROWS_PER_FILE = 2_000_000
 
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Quotes are doubled, and no other character escapes anything.
+CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -26,7 +29,8 @@ class FileFormat:
         folders = []
         if split_by:
             folders = [f"by_{split_by}"]
-            df = df.withColumn(folders[0], F.col(split_by))
+            # Values that would make no safe folder name share one folder; the column itself is written whole.
+            df = df.withColumn(folders[0], F.regexp_extract(split_by, r"\A[\w-]{1,40}\z", 0))
         if self.byte_order_mark:
             # Spark has no option for the mark, but the header is the first thing in each file.
             first, *others = df.columns
@@ -37,7 +41,7 @@ class FileFormat:
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """Read written folders. Without a schema, Parquet columns are merged by name."""
         reader = spark.read.format(self.name).options(**self.options, recursiveFileLookup="true")
-        return (reader.schema(schema) if schema else reader.option("mergeSchema", "true")).load(list(paths))
+        return (reader.schema(schema) if schema else reader.option("mergeSchema", "true")).load(list(map(literal, paths)))
 
 
 PARQUET = FileFormat("parquet")

@@ -28,7 +28,7 @@ _STEP, _DELETED = "_step", "_deleted"
 
 def is_store(spark: SparkSession, path: str) -> bool:
     """Whether a folder was written through this module."""
-    return filesystem.any_match(spark, f"{path}/[0-9]*-{{whole,added}}-*")
+    return filesystem.any_match(spark, path, "[0-9]*-{whole,added}-*")
 
 
 class _Part(NamedTuple):

@@ -71,7 +71,8 @@ def read_input(
     paths = Store(spark, path).folders() if is_store(spark, path) else [path]
     if not paths:
         raise FileNotFoundError(f"No write to {path} has finished")
-    is_csv = any(filesystem.any_match(spark, f"{paths[0]}/{inner}*.csv") for inner in ("", "by_*/"))
+    is_csv = any(filesystem.any_match(spark, paths[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
+    paths = [filesystem.literal(folder) for folder in paths]
     if is_csv or path.lower().endswith(".csv"):
         df = read_string_csv(spark, paths, position)
     else:

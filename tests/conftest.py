@@ -1,8 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from rollbook import build_session
+from rollbook.sources.formats import FileFormat
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,23 @@ def like_a_cluster(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def failing_write(monkeypatch):
+    """A context in which writes to paths containing a fragment leave their files behind and then fail."""
+    write = FileFormat.write
+
+    @contextmanager
+    def failing(fragment):
+        def unfinished(file_format, df, path, split_by=None):
+            if fragment not in path:
+                return write(file_format, df, path, split_by)
+            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path, file_format.name)
+            raise OSError("write failed on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="write failed on purpose"):
+            patch.setattr(FileFormat, "write", unfinished)
+            yield
+
+    return failing
