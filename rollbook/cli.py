@@ -26,7 +26,9 @@ from rollbook.streaming.batches import FILES_PER_BATCH, read_arrivals
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of ``rollbook.plans`` that takes ``(spark, data_dir)``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__))
+    modules = (
+        importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
+    )
     return {
         name: function
         for module in modules
@@ -86,14 +88,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (*JOBS, *STREAMS):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+        )
         command.set_defaults(job=job)
         if job in STREAMS:
             command.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
             command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if name == "site":
-                command.add_argument("--site", type=Site.from_json, default=DEFAULT_SITE, help="JSON file of site settings")
+                command.add_argument(
+                    "--site", type=Site.from_json, default=DEFAULT_SITE, help="JSON file of site settings"
+                )
             else:
                 command.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty)
     return parser

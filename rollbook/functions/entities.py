@@ -1,4 +1,4 @@
-"""HTML character references, decoded inside the JVM as the HTML standard prescribes."""
+"""HTML character entities, decoded inside the JVM as the HTML standard prescribes."""
 
 import json
 from html import unescape
@@ -44,6 +44,6 @@ def _decode_piece(piece: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Text with each named or numeric character reference decoded once."""
+    """Text with each named or numeric entity decoded once."""
     decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), _decode_piece), "")
     return F.when(text.contains("&"), decoded).otherwise(text)

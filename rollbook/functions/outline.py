@@ -99,7 +99,7 @@ def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) ->
 
 
 def _decode_attribute(value: str | None) -> str | None:
-    """Decode references, but leave query parameters such as ``&regNo=`` alone, as browsers do."""
+    """Decode entities, but leave query parameters such as ``&regNo=`` alone, as browsers do."""
     if not value or "&" not in value:
         return value
     return _ENTITY.sub(lambda match: unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0]), value)

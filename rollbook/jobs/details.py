@@ -82,7 +82,9 @@ def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int)
     run_together(spark, *(partial(write, rows, step) for write, rows in writes))
 
 
-def enrich(worklist: DataFrame, captures: DataFrame, done: DataFrame, output: str, site: Site = DEFAULT_SITE) -> JobResult:
+def enrich(
+    worklist: DataFrame, captures: DataFrame, done: DataFrame, output: str, site: Site = DEFAULT_SITE
+) -> JobResult:
     """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records."""
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
@@ -108,14 +110,24 @@ def _read_inputs(spark: SparkSession, worklist: str, captures: str, done_keys: s
 
 
 def enrich_with_details(
-    spark: SparkSession, worklist: str, captures: str, output: str, done_keys: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    worklist: str,
+    captures: str,
+    output: str,
+    done_keys: str | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> JobResult:
     """Append a detail record or a dead letter for each pending worklist record that has been attempted."""
     return enrich(*_read_inputs(spark, worklist, captures, done_keys), output, site)
 
 
 def route_dead_letters(
-    spark: SparkSession, worklist: str, captures: str, output: str, done_keys: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    worklist: str,
+    captures: str,
+    output: str,
+    done_keys: str | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> JobResult:
     """Split the attempted pending records into ``dead_letters`` and ``succeeded``, without parsing a page."""
     records, attempts, done = _read_inputs(spark, worklist, captures, done_keys)

@@ -63,7 +63,9 @@ def _snapshot_changes(out: IndexOutput, stored: DataFrame, step: int) -> DataFra
     if is_update:
         touched = index_records(out.visits.read_step(step)).select(keys).distinct()
         writes = salted_join(writes, touched, keys, "left_semi")
-    return snapshots.merge_snapshots(stored, snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER), keys, is_update)
+    return snapshots.merge_snapshots(
+        stored, snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER), keys, is_update
+    )
 
 
 def _publish(spark: SparkSession, out: IndexOutput, crawl: Crawl, stored: DataFrame, step: int) -> dict:

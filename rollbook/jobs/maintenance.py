@@ -44,7 +44,9 @@ def _read_records(spark: SparkSession, details: str) -> DataFrame:
 
 def track_profile_changes(spark: SparkSession, details: str, output: str) -> JobResult:
     """Write ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
-    return finish("track profiles", *publish_all(output, profiles=history.track_profiles(_read_records(spark, details))))
+    return finish(
+        "track profiles", *publish_all(output, profiles=history.track_profiles(_read_records(spark, details)))
+    )
 
 
 def profile_versions(spark: SparkSession, details: str, output: str) -> JobResult:
@@ -55,7 +57,9 @@ def profile_versions(spark: SparkSession, details: str, output: str) -> JobResul
 
 def run_summary(spark: SparkSession, index: str, details: str, output: str) -> JobResult:
     """Write ``runs``: per month, the crawl's time span, its licenses, the new ones and the changed profiles."""
-    months = presence.monthly_runs(read_input(spark, index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"]))
+    months = presence.monthly_runs(
+        read_input(spark, index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"])
+    )
     updates = history.updates_per_month(_read_records(spark, details))
     runs = months.join(updates, "run_month", "left").fillna(0, ["updated_profiles"])
     return finish("run summary", *publish_all(output, runs=runs))

@@ -123,6 +123,7 @@ def resolve_page_attempts(attempts: DataFrame, totals: DataFrame, site: Site = D
     kept = first_per_key(grade_attempts(attempts, totals, site), PAGE, ["rank"])
     is_first, is_complete = F.col("page") == 1, F.col("is_complete")
     is_stored = F.col("is_usable") & (is_first | (F.size("records") > 0))
+    retries = F.when(is_first, 0).when(is_complete, F.col("attempt") - 1).otherwise(site.max_page_attempts)
     return kept.select(
         *PAGE,
         "total_pages",
@@ -130,7 +131,7 @@ def resolve_page_attempts(attempts: DataFrame, totals: DataFrame, site: Site = D
         "captured_at",
         F.when(is_stored, F.col("records")).otherwise(F.array()).alias("records"),
         F.when(F.col("is_usable"), F.col("detail_links")).otherwise(0).alias("detail_links"),
-        F.when(is_first, 0).when(is_complete, F.col("attempt") - 1).otherwise(site.max_page_attempts).alias("retry_count"),
+        retries.alias("retry_count"),
         F.when(is_complete, "ok").when(is_stored, "weak").otherwise("failed").alias("status"),
     )
 
@@ -149,7 +150,9 @@ def visit_pages(
     if crawl.retries:
         return resolve_page_attempts(attempts, totals, site)
     usable = _expected_attempts(attempts.where("is_usable"), totals)
-    return first_per_key(usable.select(*PAGE, "total_pages", "capture_id", "captured_at", "records"), PAGE, ["capture_id"])
+    return first_per_key(
+        usable.select(*PAGE, "total_pages", "capture_id", "captured_at", "records"), PAGE, ["capture_id"]
+    )
 
 
 def index_records(visits: DataFrame) -> DataFrame:
@@ -206,7 +209,9 @@ def pending_pages(cursors: DataFrame, totals: DataFrame) -> DataFrame:
     last = F.coalesce("total_pages", F.lit(1))
 
     # A long search is dealt out in blocks before its pages are listed, so no one task lists them all.
-    blocks = ranges.where(first <= last).withColumn("start", F.explode(F.sequence(first, last, F.lit(_PAGES_PER_BLOCK))))
+    blocks = ranges.where(first <= last).withColumn(
+        "start", F.explode(F.sequence(first, last, F.lit(_PAGES_PER_BLOCK)))
+    )
     pages = F.sequence("start", F.col("start") + F.least(last - F.col("start"), F.lit(_PAGES_PER_BLOCK - 1)))
     cores = cursors.sparkSession.sparkContext.defaultParallelism
     return blocks.repartition(cores).select(*keys, F.explode(pages).alias("page"), "total_pages")

@@ -24,7 +24,7 @@ _DELIVERY_ORDER = ["received_at", "file_id", "row_no"]
 
 def _with_header(files: DataFrame) -> DataFrame:
     def names(record: Column) -> Column:
-        return F.when(record != "", F.transform(delimited.cells(record), lambda name: trimmed(name))).otherwise(F.array())
+        return F.when(record != "", F.transform(delimited.cells(record), trimmed)).otherwise(F.array())
 
     return files.withColumn("header", let(delimited.first_record("content"), names))
 
@@ -43,8 +43,12 @@ def _kept_records(files: DataFrame, *keep: str) -> DataFrame:
     numbered = F.posexplode(F.filter(_data_records(), _fits_header)).alias("row_no", "record")
     is_long = F.octet_length("content") > LONG_FILE_BYTES
     short = spread(files.where(~is_long)).select(*keep, numbered)
-    long = files.where(is_long).select(*keep, numbered).repartition(shuffle_partitions(files.sparkSession), "file_id", "row_no")
-    return short.union(long).select(*keep, F.col("row_no").cast("long"), delimited.cells(F.col("record")).alias("cells"))
+    long = files.where(is_long).select(*keep, numbered).repartition(
+        shuffle_partitions(files.sparkSession), "file_id", "row_no"
+    )
+    return short.union(long).select(
+        *keep, F.col("row_no").cast("long"), delimited.cells(F.col("record")).alias("cells")
+    )
 
 
 def resolve_headers(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -74,7 +78,9 @@ def refused_files(resolved: DataFrame) -> DataFrame:
 
 def rejected_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; ``record_no`` counts all the file's records from 0."""
-    records = _with_header(files).select("file_id", "header", F.posexplode(_data_records()).alias("record_no", "record"))
+    records = _with_header(files).select(
+        "file_id", "header", F.posexplode(_data_records()).alias("record_no", "record")
+    )
     return records.where(~_fits_header(F.col("record"))).drop("header")
 
 

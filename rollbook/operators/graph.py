@@ -43,7 +43,9 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             parent[higher] = lower
         nodes, hashes, leaders = zip(*((node[1], *root(node)) for node in parent))
         node_type = edges.schema.field("a").type
-        yield pa.record_batch([pa.array(nodes, node_type), hashes, pa.array(leaders, node_type)], ["node", "hash", "leader"])
+        yield pa.record_batch(
+            [pa.array(nodes, node_type), hashes, pa.array(leaders, node_type)], ["node", "hash", "leader"]
+        )
 
 
 def _distinct_edges(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -53,9 +55,13 @@ def _distinct_edges(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType
-    hashed = edges.select(F.xxhash64(F.lit(seed), "a").alias("a_hash"), "a", F.xxhash64(F.lit(seed), "b").alias("b_hash"), "b")
+    hashed = edges.select(
+        F.xxhash64(F.lit(seed), "a").alias("a_hash"), "a", F.xxhash64(F.lit(seed), "b").alias("b_hash"), "b"
+    )
     local = hashed.mapInArrow(_local_leaders, schema(node=node_type, hash=LONG, leader=node_type))
-    return write_scratch_table(local.groupBy("node").agg(F.min_by("leader", F.struct("hash", "leader")).alias("leader")))
+    return write_scratch_table(
+        local.groupBy("node").agg(F.min_by("leader", F.struct("hash", "leader")).alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -135,7 +135,9 @@ def frequent_values(df: DataFrame, columns: Sequence[str], one_in: int = 100) ->
     """
     rows = nulls_to_empty(df.select(*columns))
     candidates = rows.freqItems(list(columns), 1 / (2 * one_in)).first()
-    only_candidates = [F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates)]
+    only_candidates = [
+        F.when(F.col(name).isin(found), F.col(name)).alias(name) for name, found in zip(columns, candidates)
+    ]
     counts = (
         rows.unpivot([], only_candidates, "field_name", "value")
         .groupBy("field_name", "value")

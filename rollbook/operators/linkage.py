@@ -17,7 +17,7 @@ _MIN_PHONE_DIGITS = 8
 
 
 def _group_by_ties(members: DataFrame, ties: DataFrame, member: str, leader: Column) -> DataFrame:
-    """Add ``leader`` and ``n_members`` of each member's group: those joined to it by a chain of shared ``tie`` values."""
+    """Add ``leader`` and ``n_members`` of each member's group, which is all that chains of shared ties reach."""
     as_node = F.concat(F.lit("m"), member)
     components = connected_components(ties, as_node, F.concat(F.lit("t"), "tie"))
     placed = members.withColumn("node", as_node).join(components, "node", "left")
@@ -30,7 +30,8 @@ def practice_networks(records: DataFrame) -> DataFrame:
     """Each license with the network that shared places of practice tie it into."""
     trusted = trusted_records(records)
     places = F.array(cleaned("primary_place_of_practice"), F.element_at(pieces(cleaned(PLACE_FIELD)), -1))
-    ties = trusted.select("license", F.explode(F.array_remove(places, "")).alias("place")).withColumn("tie", F.upper("place"))
+    ties = trusted.select("license", F.explode(F.array_remove(places, "")).alias("place"))
+    ties = ties.withColumn("tie", F.upper("place"))
     networks = _group_by_ties(trusted.select("license").distinct(), ties, "license", F.min("license"))
     return networks.toDF("license", "network_id", "network_size")
 
@@ -46,7 +47,9 @@ def organisations(records: DataFrame) -> DataFrame:
     ties = rows.select("address", F.explode(numbers).alias("tie")).where(F.length("tie") >= _MIN_PHONE_DIGITS)
     addresses = rows.groupBy("address").agg(F.count("*").alias("n_records"))
     busiest = F.min_by("address", F.struct(-F.col("n_records"), "address"))
-    return _group_by_ties(addresses, ties, "address", busiest).toDF("address", "n_records", "main_address", "n_addresses")
+    return _group_by_ties(addresses, ties, "address", busiest).toDF(
+        "address", "n_records", "main_address", "n_addresses"
+    )
 
 
 def similar_addresses(records: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -69,7 +69,9 @@ def fill_slots(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The specialty and practice slots of each ``(record_key, html)`` page, and how much did not fit."""
     repeated = let(
         page_segments(site),
-        lambda segments: F.struct(profile.specialties(segments).alias("specialties"), profile.practices(segments).alias("practices")),
+        lambda segments: F.struct(
+            profile.specialties(segments).alias("specialties"), profile.practices(segments).alias("practices")
+        ),
     )
     specialties, practices = F.col("repeated.specialties"), F.col("repeated.practices")
     first, *further = (

@@ -42,7 +42,9 @@ class Ordering:
         local = F.max(value).over(self._earlier_rows())
         return self._with_carry(sliced.withColumn(name, local), carries, name, F.greatest(name, _CARRY))
 
-    def last_before(self, sliced: DataFrame, name: str, columns: Sequence[str], among: Column | None = None) -> DataFrame:
+    def last_before(
+        self, sliced: DataFrame, name: str, columns: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
         """Add a struct of the order columns and ``columns`` of the preceding row, or of the last one ``among`` some."""
         row = F.struct(*self.order, *columns)
         return self.max_before(sliced, name, row if among is None else F.when(among, row))
@@ -58,7 +60,9 @@ class Ordering:
             F.sum(_CARRY).over(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias(_CARRY),
         )
         local = F.sum(value).over(self._earlier_rows())
-        return self._with_carry(sliced.withColumn(name, local), carries, name, F.zeroifnull(name) + F.zeroifnull(_CARRY))
+        return self._with_carry(
+            sliced.withColumn(name, local), carries, name, F.zeroifnull(name) + F.zeroifnull(_CARRY)
+        )
 
     def _earlier_rows(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)

@@ -110,7 +110,7 @@ def practice_locations(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
 
 def unknown_labels(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Texts that stand where labels do but are no known label, with how widely and since when."""
-    unknown = F.array_except(F.transform(label_texts("html"), lambda text: cleaned(text)), F.lit(["", *site.labels]))
+    unknown = F.array_except(F.transform(label_texts("html"), cleaned), F.lit(["", *site.labels]))
     pages = spread(captures.where(is_success()))
     shown = pages.select(F.explode(unknown).alias("label_text"), "capture_id", "record_key", "captured_at").distinct()
     return shown.groupBy("label_text").agg(

@@ -69,7 +69,13 @@ def _attempts(captures: DataFrame, site: Site, *columns: Column | str) -> DataFr
     status_text = F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))
     error = F.when(is_success(), "").otherwise(or_empty(F.coalesce(status_text, "error")))
     return captures.where(F.col("attempt").between(1, site.max_request_attempts)).select(
-        "record_key", is_success().alias("succeeded"), "capture_id", "attempt", error.alias("error"), "captured_at", *columns
+        "record_key",
+        is_success().alias("succeeded"),
+        "capture_id",
+        "attempt",
+        error.alias("error"),
+        "captured_at",
+        *columns,
     )
 
 

@@ -3,7 +3,9 @@
 from rollbook.plans.shared_sql import CLEAN_RECORDS, SIGHTINGS, TRAILING_DATE, clean, strip, to_date, without_date
 from rollbook.schemas import ADDRESS_FIELD, SPECIALTY_FIELD
 
-CLEAN_TEXT = f"SELECT record_id, license, name, qualifications, {ADDRESS_FIELD}, tel, raw_text_snapshot FROM {CLEAN_RECORDS}"
+CLEAN_TEXT = f"""
+SELECT record_id, license, name, qualifications, {ADDRESS_FIELD}, tel, raw_text_snapshot FROM {CLEAN_RECORDS}
+"""
 
 LINEAGE = """
 SELECT record_id, license, fetched_at, strftime(fetched_at, '%Y-%m') AS run_month, 'success' AS scrape_status,

@@ -12,7 +12,8 @@ LOOKUP_REQUESTS = f"""
 SELECT row_index, record_key, coalesce(nullif({clean("council")}, ''), 'SMC') AS post_hpe,
        {clean("registration_no")} AS post_regNo,
        'eng' AS post_psearchParamVO_language, 'N' AS post_psearchParamVO_searchBy,
-       lower(coalesce(nullif({clean("search_letter")}, ''), left({clean("doctor_name")}, 1))) AS post_psearchParamVO_name,
+       lower(coalesce(nullif({clean("search_letter")}, ''), left({clean("doctor_name")}, 1)))
+           AS post_psearchParamVO_name,
        '' AS post_psearchParamVO_pracPlaceName, 'all' AS post_psearchParamVO_rbtnRegister,
        '' AS post_g_recaptcha_response, '' AS post_psearchParamVO_regNo, 'all' AS post_selectType
 FROM ({KEYED_WORKLIST})
@@ -43,7 +44,8 @@ FROM ({PENDING_RECORDS}) JOIN ({REQUEST_OUTCOMES}) USING (record_key) WHERE NOT
 """
 
 RETRIED_KEYS = f"""
-SELECT record_key, CASE succeeded WHEN true THEN 'recovered' WHEN false THEN 'failed' ELSE 'waiting' END AS retry_status,
+SELECT record_key,
+       CASE succeeded WHEN true THEN 'recovered' WHEN false THEN 'failed' ELSE 'waiting' END AS retry_status,
        capture_id, error
 FROM (SELECT record_key FROM done_keys WHERE outcome = 'failed'
       EXCEPT SELECT record_key FROM done_keys WHERE outcome = 'success')

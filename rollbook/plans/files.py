@@ -47,6 +47,5 @@ def append_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of the detail records as read back from JSON Lines, with each line's number of keys."""
     lines = exports.append_details_jsonl(spark, table_path(data_dir, "detail_records"), scratch_folder(spark)).table
-    return lines.select(
-        "record_id", "run_month", "fetched_at", "license", "name", "practice_postal_code", "raw_text_snapshot", "n_fields"
-    )
+    texts = ["license", "name", "practice_postal_code", "raw_text_snapshot"]
+    return lines.select("record_id", "run_month", "fetched_at", *texts, "n_fields")

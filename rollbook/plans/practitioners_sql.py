@@ -17,7 +17,8 @@ reach (member, other) AS (
 
 COMPLETENESS = f"""
 SELECT run_month, field_name, count(*) AS n_records, count(*) FILTER (value <> '') AS n_filled,
-       n_filled / n_records AS fill_rate, lag(fill_rate) OVER (PARTITION BY field_name ORDER BY run_month) AS previous_rate
+       n_filled / n_records AS fill_rate,
+       lag(fill_rate) OVER (PARTITION BY field_name ORDER BY run_month) AS previous_rate
 FROM {TRUSTED} UNPIVOT (value FOR field_name IN (name, {", ".join(LABELLED_FIELDS)}, practice_postal_code))
 GROUP BY run_month, field_name
 """
@@ -90,7 +91,8 @@ GROUP BY a.address, b.address, a.size, b.size HAVING similarity >= 0.8
 
 NETWORKS = f"""
 WITH RECURSIVE ties AS (
-    SELECT DISTINCT license AS member, unnest([nullif(upper(primary_place_of_practice), ''), nullif({_PLACE}, '')]) AS tie
+    SELECT DISTINCT license AS member,
+           unnest([nullif(upper(primary_place_of_practice), ''), nullif({_PLACE}, '')]) AS tie
     FROM {TRUSTED}
 ), {_REACH}
 SELECT member AS license, min(other) AS network_id, count(*) AS network_size FROM reach GROUP BY member

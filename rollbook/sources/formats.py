@@ -41,7 +41,8 @@ class FileFormat:
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """Read written folders. Without a schema, Parquet columns are merged by name."""
         reader = spark.read.format(self.name).options(**self.options, recursiveFileLookup="true")
-        return (reader.schema(schema) if schema else reader.option("mergeSchema", "true")).load(list(map(literal, paths)))
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
+        return reader.load(list(map(literal, paths)))
 
 
 PARQUET = FileFormat("parquet")

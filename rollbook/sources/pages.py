@@ -33,7 +33,9 @@ def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """One page table from a folder per format, 'html' or 'jsonl', which ``source_format`` records."""
     readers = {"html": read_html_files, "jsonl": read_json_pages}
-    tables = (readers[name](spark, folder).select(F.lit(name).alias("source_format"), "*") for name, folder in folders.items())
+    tables = (
+        readers[name](spark, folder).select(F.lit(name).alias("source_format"), "*") for name, folder in folders.items()
+    )
     return reduce(DataFrame.unionByName, tables)
 
 

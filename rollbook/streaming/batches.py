@@ -18,7 +18,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 FILES_PER_BATCH = 1000
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream."""
     filesystem.require(spark, folder)
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}

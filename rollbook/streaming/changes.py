@@ -31,12 +31,16 @@ class ChangeTables:
         """Per license of the batch: its fetches from the earliest new one on, and the one before those."""
         since = self.fetches.read_step(step).groupBy("license").agg(F.min("fetched_at").alias("since"))
         history = salted_join(self.fetches.read(before=step + 1), since, ["license"])
+        # All earlier fetches share the null slot, so only the last of them remains.
         own_slot = F.when(F.col("fetched_at") >= F.col("since"), F.col("record_id"))
-        return last_per_key(history.withColumn("slot", own_slot), ["license", "slot"], FETCH_ORDER).drop("slot", "since")
+        slotted = history.withColumn("slot", own_slot).drop("since")
+        return last_per_key(slotted, ["license", "slot"], FETCH_ORDER).drop("slot")
 
     def apply(self, records: DataFrame, step: int) -> None:
         batch = F.lit(step).cast(LONG).alias("batch")
-        self.fetches.append(trusted_records(records).select("license", *FETCH_ORDER, content_of().alias("content"), batch), step)
+        self.fetches.append(
+            trusted_records(records).select("license", *FETCH_ORDER, content_of().alias("content"), batch), step
+        )
 
         # An entry depends on its record and the one before, so it changes only if either is new.
         compared = FETCHES.last_before(FETCHES.slice(self._affected(step)), "previous", ["content", "batch"])

@@ -25,7 +25,9 @@ SESSIONS = schema(run_id=LONG, session_start=TIME, session_end=TIME, n_captures=
 SESSION_GAP_SECONDS = 300
 
 
-def stream_failure_rates(captures: DataFrame, output: str, every: str | None = None, site: Site = DEFAULT_SITE) -> DataFrame:
+def stream_failure_rates(
+    captures: DataFrame, output: str, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Keep ``failure_rates``: per clock hour, how many profile requests were retried, failed or showed an error."""
     is_error_page = is_success() & shows_error("html", site)
     requests = per_capture(captures, "captured_at", "attempt", "http_status", is_error_page.alias("is_error_page"))
@@ -37,7 +39,9 @@ def stream_failure_rates(captures: DataFrame, output: str, every: str | None = N
         F.count_if("is_error_page").alias("n_error_pages"),
     )
     table = KeyedTable(captures.sparkSession, f"{output}/failure_rates", FAILURE_RATES, ["hour_start"])
-    run_stateful_batches(hours.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests")), output, table.update, every)
+    run_stateful_batches(
+        hours.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests")), output, table.update, every
+    )
     return table.read()
 
 

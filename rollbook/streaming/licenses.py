@@ -10,7 +10,14 @@ from rollbook.sources.store import KeyedTable
 from rollbook.streaming.batches import run_stateful_batches
 
 LICENSES = schema(
-    license=TEXT, run_month=TEXT, name=TEXT, query_letter=TEXT, seq=LONG, first_seen=TIME, last_seen=TIME, n_sightings=LONG
+    license=TEXT,
+    run_month=TEXT,
+    name=TEXT,
+    query_letter=TEXT,
+    seq=LONG,
+    first_seen=TIME,
+    last_seen=TIME,
+    n_sightings=LONG,
 )
 
 

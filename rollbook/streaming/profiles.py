@@ -32,9 +32,8 @@ class ProfileTables:
 
     def _improvements(self, captures: DataFrame, step: int) -> DataFrame:
         """The batch's answers that outrank what is stored for their key. Only these are parsed."""
-        stored = F.struct(
-            (F.col("outcome") == "success").alias("succeeded"), F.col("done_at").alias("captured_at"), "attempt", "capture_id"
-        )
+        succeeded = (F.col("outcome") == "success").alias("succeeded")
+        stored = F.struct(succeeded, F.col("done_at").alias("captured_at"), "attempt", "capture_id")
         candidates = (
             requests.answers(captures, self.site)
             .join(self.skipped, "record_key", "left_anti")

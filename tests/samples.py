@@ -7,13 +7,23 @@ from tests.support import at
 
 # Well-formed pieces that random pages are strung from, in any order and so with any nesting errors.
 _PIECES = [
-    *(f"<{slash}{tag}>" for tag in ("div", "DIV", "td", "tr", "span", "b", "p", "dt", "label", "a") for slash in ("", "/")),
+    *(
+        f"<{slash}{tag}>"
+        for tag in ("div", "DIV", "td", "tr", "span", "b", "p", "dt", "label", "a")
+        for slash in ("", "/")
+    ),
     *("<br>", "<br/>", "<img src=x>", "<span/>", "<!-- <a href=/c>View more details</a> -->", "<!DOCTYPE html>"),
     *("<script>if (a<b) x='<div>ZED (M9999Z)'</script>", "<STYLE>td>b{}</STYLE>", '<label title="a > b">'),
     *('<a href="/detail?regNo=M1111A">', "<a HREF=' /x&amp;y ' class=z>", '<a href="#" onclick="if(n>0)go(\'M22B\')">'),
     *('<a href="javascript:void(0)">', "<a href>", "<a href=M3333C/>", '<a href="javascript:gotoPageDEFAULT(12)">'),
     *("View more details</a>",) * 6,
-    *("<b>View more details</b></a>", "View <b>more</b>\ndetails", "View\n more  details</a>", " Last </a>", "Last</a>"),
+    *(
+        "<b>View more details</b></a>",
+        "View <b>more</b>\ndetails",
+        "View\n more  details</a>",
+        " Last </a>",
+        "Last</a>",
+    ),
     *("ALPHA BETA (M1111A)", "GAMMA, DELTA S/O OMEGA\n (M22222B)", "\n'ÉTA THETA&nbsp;(M3333C)", "(M1111A)", "K(M22B)"),
     *("NEW", "lower case", " , ", "\n", " ", "a < b", "&amp;amp; &amp &notit; &#x41;&#66 &#150; &bogus;"),
     *("Displaying", "records", "Singapore 012345", "Surgery (01/02/2010)", *list(PROFILE_LABELS)[5:]),
@@ -26,7 +36,9 @@ def random_pages(count, seed=0):
 
 
 def listing_page(numbers, last_page=None, name="ALPHA BETA", banner=True):
-    entries = (f'<div>{name} (M{n:05d}A) <a href="/detail?regNo=M{n:05d}A">View more details</a></div>' for n in numbers)
+    entries = (
+        f'<div>{name} (M{n:05d}A) <a href="/detail?regNo=M{n:05d}A">View more details</a></div>' for n in numbers
+    )
     pager = "" if last_page is None else f'<a href="javascript:gotoPageDEFAULT({last_page})">Last</a>'
     return f"<body>{'Displaying some records' * banner}{''.join(entries)}{pager}</body>"
 
@@ -49,7 +61,9 @@ def random_listing_captures(count, seed=0):
         }
         for capture_id in range(count)
         for numbers in [rng.choices(range(60), k=rng.choice([0, 1, 9, 10]))]
-        for page in [listing_page(numbers, rng.choice([None, 0, 2, 3, 3, 4]), rng.choice(["AB", "CD"]), rng.random() < 0.5)]
+        for page in [
+            listing_page(numbers, rng.choice([None, 0, 2, 3, 3, 4]), rng.choice(["AB", "CD"]), rng.random() < 0.5)
+        ]
     ]
     captures += rng.choices(captures, k=count // 5)
     return rng.sample(captures, len(captures))
@@ -67,7 +81,9 @@ def random_detail_captures(count, seed=0):
             "http_status": rng.choice([200, 204, 503, None]),
             "error": rng.choice([None, " timed out\n"]),
             "final_url": rng.choice([None, f"/page/{capture_id}"]),
-            "html": rng.choice([None, f"<h1>ALPHA (M{capture_id}A)</h1>Tel<br>{capture_id}", "Please email us at REGISTRY_helpdesk"]),
+            "html": rng.choice(
+                [None, f"<h1>ALPHA (M{capture_id}A)</h1>Tel<br>{capture_id}", "Please email us at REGISTRY_helpdesk"]
+            ),
         }
         for capture_id in range(count)
     ]
@@ -83,7 +99,9 @@ def random_records(count, seed=0):
             "record_id": record_id,
             "run_month": rng.choice(["2026-01", "2026-02", "2026-04"]),
             "fetched_at": at(rng.randrange(0, 86400 * 100, 86400 * 5)),
-            "license": rng.choice(["M0X", " M0X\n", "M0X", f"M{rng.randrange(20)}A", f"M{rng.randrange(20)}A", "", None]),
+            "license": rng.choice(
+                ["M0X", " M0X\n", "M0X", f"M{rng.randrange(20)}A", f"M{rng.randrange(20)}A", "", None]
+            ),
             "name": rng.choice(["ALPHA BETA", "ALPHA  BETA", "ALPHA BETA", None]),
             "tel": rng.choice(["1", "1", "1", "2"]),
             "primary_place_of_practice": rng.choice(["North Clinic", None]),

@@ -41,7 +41,9 @@ def rows_of(df):
 def evaluate(spark, texts, expression):
     """The value of an expression over the column ``text``, for each of the texts."""
     table = spark.createDataFrame(pa.table({"no": range(len(texts)), "text": pa.array(texts, pa.string())}))
-    return [row["value"] for row in sorted(rows_of(table.select("no", expression.alias("value"))), key=lambda r: r["no"])]
+    return [
+        row["value"] for row in sorted(rows_of(table.select("no", expression.alias("value"))), key=lambda r: r["no"])
+    ]
 
 
 def run_sql(data_dir, statement):

@@ -65,7 +65,8 @@ def test_command_line_runs_jobs_queries_and_streams(spark, small_dir, tmp_path,
     assert run("query", "--name", "stage_counts", "--data-dir", small_dir) == {"stage_counts": 3}
 
     (tmp_path / "site.json").write_text('{"license_pattern": "RN-[0-9]+"}')
-    assert run("validate-index", "--index", f"{small_dir}/index_az.parquet", "--site", tmp_path / "site.json")["accepted"] == 0
+    report = run("validate-index", "--index", f"{small_dir}/index_az.parquet", "--site", tmp_path / "site.json")
+    assert report["accepted"] == 0
 
     save(tmp_path / "arrivals", "index_az", [{"seq": seq, "license": f"M{seq % 2}A"} for seq in range(5)])
     assert run("stream-new-licenses", "--arrivals", tmp_path / "arrivals") == {"rows": 2}

@@ -22,10 +22,13 @@ def test_csv_feeds_merge_in_file_order_and_a_rerun_replaces_the_output(spark, tm
         result = dedup.merge_and_dedupe(spark, f"{tmp_path}/a.csv", f"{tmp_path}/az.csv", str(tmp_path))
 
     assert result.report == {"rows_per_feed": {"index_a": 3, "index_az": 3}, "combined_rows": 6, "unique_licenses": 3}
-    registry = [(row["license"], row["name"], row["query_letter"]) for row in read_csv_output(spark, tmp_path / "registry")]
+    registry = [
+        (row["license"], row["name"], row["query_letter"]) for row in read_csv_output(spark, tmp_path / "registry")
+    ]
     assert sorted(registry) == [("", "BLANK", ""), ("007", "ONLY", "O"), ("M2B", "B, FIRST", "")]
     assert len(read_csv_output(spark, tmp_path / "combined")) == 6
-    assert has_byte_order_marks(spark, tmp_path / "registry") == has_byte_order_marks(spark, tmp_path / "combined") == {True}
+    assert has_byte_order_marks(spark, tmp_path / "registry") == {True}
+    assert has_byte_order_marks(spark, tmp_path / "combined") == {True}
 
 
 def test_a_feed_without_a_license_column_is_refused(spark, tmp_path):
@@ -38,7 +41,8 @@ def test_deduplicating_the_output_again_changes_nothing(spark, small_dir, tmp_pa
     once = dedup.dedup_keep_first(spark, f"{small_dir}/index_az.parquet", f"{tmp_path}/once")
     twice = dedup.dedup_keep_first(spark, f"{tmp_path}/once/unique_licenses", f"{tmp_path}/twice")
     assert twice.report == dict.fromkeys(["raw_rows", "unique_licenses"], once.report["unique_licenses"])
-    assert read_csv_output(spark, tmp_path / "twice/unique_licenses") == read_csv_output(spark, tmp_path / "once/unique_licenses")
+    first, second = (read_csv_output(spark, tmp_path / run / "unique_licenses") for run in ("once", "twice"))
+    assert second == first
     assert has_byte_order_marks(spark, tmp_path / "once/unique_licenses") == {False}
 
 
@@ -46,7 +50,8 @@ def test_review_files_are_in_review_order(spark, like_a_cluster, tmp_path):
     result = dedup.duplicate_review(spark, save(tmp_path, "index_az", samples.random_sightings(500)), str(tmp_path))
     expected = run_sql(tmp_path, deduplication_sql.DUPLICATE_REVIEW + " ORDER BY review_no")
     assert len(current_files(spark, tmp_path / "duplicate_review", "csv")) > 1
-    assert [int(row["seq"]) for row in read_csv_output(spark, tmp_path / "duplicate_review")] == [row["seq"] for row in expected]
+    written = read_csv_output(spark, tmp_path / "duplicate_review")
+    assert [int(row["seq"]) for row in written] == [row["seq"] for row in expected]
     report = result.report
     assert report["duplicate_rows"] == len(expected)
     assert report["total_rows"] - report["unique_licenses"] == report["duplicate_rows"] - report["duplicate_groups"]

@@ -82,7 +82,9 @@ def test_each_key_is_handled_once_across_failures(spark, crowded_dir, tmp_path,
     exported = read_csv_output(spark, output / "details_csv")
     assert_same_rows(exported, [row | {"row_index": str(row["row_index"])} for row in expected])
     assert list(exported[0]) == sorted(exported[0])
-    dead_letters = [row | {"row_index": int(row["row_index"])} for row in read_csv_output(spark, output / "dead_letters")]
+    dead_letters = [
+        row | {"row_index": int(row["row_index"])} for row in read_csv_output(spark, output / "dead_letters")
+    ]
     assert_same_rows(dead_letters, run_sql(crowded_dir, details_sql.DEAD_LETTERS))
 
     [progress] = run_sql(crowded_dir, details_sql.PROGRESS)
@@ -104,7 +106,10 @@ def test_chain_resumes_and_accounts_for_every_license(spark, crowded_dir, tmp_pa
 
     expected, n_unique = expected_registry(crowded_dir, tmp_path)
     assert_same_rows(read_csv_output(spark, output / "mapped_profiles"), expected)
-    assert all(file.read_bytes().startswith(codecs.BOM_UTF8) for file in current_files(spark, output / "mapped_profiles", "csv"))
+    assert all(
+        file.read_bytes().startswith(codecs.BOM_UTF8)
+        for file in current_files(spark, output / "mapped_profiles", "csv")
+    )
     assert report["Raw Index"] == len(read_csv_output(spark, output / "index/raw_index"))
     assert report["After Dedup"] == n_unique == len(read_csv_output(spark, output / "unique_licenses"))
     assert report["dead_letters"] == len(read_csv_output(spark, output / "details/dead_letters"))
@@ -140,7 +145,9 @@ def test_missing_worklist_or_license_column_is_named(spark, crowded_dir, tmp_pat
 def test_recovered_keys_become_successes(spark, tmp_path):
     outcomes = {"a": "failed", "b": "failed", "c": "failed", "d": "success", "e": None}
     done = save(tmp_path, "done_keys", [{"record_key": key, "outcome": outcome} for key, outcome in outcomes.items()])
-    attempts = [{"record_key": key, "attempt": 1, "http_status": status} for key, status in zip("abde", [200, 503, 503, 200])]
+    attempts = [
+        {"record_key": key, "attempt": 1, "http_status": status} for key, status in zip("abde", [200, 503, 503, 200])
+    ]
     result = details.retry_dead_letters(spark, done, save(tmp_path, "detail_captures", attempts), str(tmp_path))
     assert result.report == {"recovered": 1, "failed": 1, "waiting": 1}
     updated = rows_of(details.DetailOutput(spark, str(tmp_path)).done_keys.read())

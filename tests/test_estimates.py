@@ -38,9 +38,9 @@ def test_letter_cover(spark, request, tables):
 
 def test_distinct_license_estimates(spark, data_dir):
     groups = defaultdict(list)
-    for row in load(data_dir, "index_az"):
+    for row in filter(lambda row: row["license"], load(data_dir, "index_az")):
         month, letter = row["run_month"], row["query_letter"] or ""
-        for key in [("letter", month, letter), ("month", month, "ALL"), ("total", "ALL", "ALL")] if row["license"] else []:
+        for key in [("letter", month, letter), ("month", month, "ALL"), ("total", "ALL", "ALL")]:
             groups[key].append(row["license"])
     estimates = {row[:3]: row for row in monitoring.approx_distinct_licenses(spark, data_dir).collect()}
     assert estimates.keys() == groups.keys()
@@ -76,7 +76,9 @@ def test_matcher_is_accurate_and_blind_to_what_it_must_not_see(spark, data_dir):
 
 
 def test_matcher_skips_unknown_records_and_copes_with_one_kind_of_verdict(spark):
-    pairs = [{"pair_id": no, "left_id": 1, "right_id": no, "same_person": True, "is_holdout": False} for no in (1, 2, 3)]
+    pairs = [
+        {"pair_id": no, "left_id": 1, "right_id": no, "same_person": True, "is_holdout": False} for no in (1, 2, 3)
+    ]
     records = frame(spark, "detail_records", [{"record_id": 1}, {"record_id": 2, "name": "A"}])
     scored = matcher.score_pairs(frame(spark, "review_pairs", pairs), records)
     assert {row.pair_id: row.predicted_same for row in scored.collect()} == {1: True, 2: True}
@@ -86,7 +88,11 @@ def test_specialty_beats_the_commonest_label(spark, data_dir):
     predicted = specialty.predict(read_table(spark, data_dir, "detail_records"))
     rows, report = rows_of(predicted), specialty.evaluate(predicted)
     trained = {row["known_specialty"] for row in rows if not row["is_holdout"]} - {""}
-    hits = [row["known_specialty"] == row["predicted_specialty"] for row in rows if row["is_holdout"] and row["known_specialty"]]
+    hits = [
+        row["known_specialty"] == row["predicted_specialty"]
+        for row in rows
+        if row["is_holdout"] and row["known_specialty"]
+    ]
     assert {row["predicted_specialty"] for row in rows} <= trained
     assert report["holdout_accuracy"] == pytest.approx(np.mean(hits))
     assert report["holdout_accuracy"] >= report["baseline_accuracy"] + 0.3
@@ -96,7 +102,8 @@ def test_specialty_beats_the_commonest_label(spark, data_dir):
 def test_specialty_never_predicts_a_holdout_label(spark, label):
     field = "specialty_entry_date_register_of_specialists"
     records = [{"record_id": 1, "license": "M1A", field: "Secret"}, {"record_id": 2, "license": "M2Z", field: label}]
-    assert [row.predicted_specialty for row in specialty.predict(frame(spark, "detail_records", records)).collect()] == [label] * 2
+    predicted = specialty.predict(frame(spark, "detail_records", records))
+    assert [row.predicted_specialty for row in predicted.collect()] == [label] * 2
 
 
 def test_page_risk_ranks_bad_visits_higher(spark, data_root):
@@ -114,9 +121,19 @@ def test_page_risk_sees_neither_its_own_visit_nor_later_ones(spark, data_dir):
     times = sorted(visit["visited_at"] for visit in log if visit["run_month"] == last_month)
     moment = times[len(times) // 2]
     spoiled = {"status": "failed", "indexed_count": 0, "retry_count": 4}
-    altered = [visit | spoiled if visit["run_month"] == last_month and visit["visited_at"] >= moment else visit for visit in log]
-    up_to_moment = F.col("log_id").isin([v["log_id"] for v in log if v["run_month"] == last_month and v["visited_at"] <= moment])
-    assert_same_rows(*(weak_pages.predict(frame(spark, "page_log", rows)).where(up_to_moment).drop("is_bad") for rows in (log, altered)))
+    altered = [
+        visit | spoiled if visit["run_month"] == last_month and visit["visited_at"] >= moment else visit
+        for visit in log
+    ]
+    up_to_moment = F.col("log_id").isin(
+        [v["log_id"] for v in log if v["run_month"] == last_month and v["visited_at"] <= moment]
+    )
+    assert_same_rows(
+        *(
+            weak_pages.predict(frame(spark, "page_log", rows)).where(up_to_moment).drop("is_bad")
+            for rows in (log, altered)
+        )
+    )
 
 
 def test_layouts_follow_the_templates_of_the_pages(spark, data_dir):
@@ -142,7 +159,9 @@ def test_layouts_follow_the_templates_of_the_pages(spark, data_dir):
 def test_a_single_redesigned_page_is_a_layout_of_its_own(spark):
     pages = [samples.listing_page(range(size), last_page=size) for size in range(2, 9)]
     pages += ["<main><section><h2>New look</h2></section></main>", None]
-    rows = [{"capture_id": no, "http_status": 200, "captured_at": at(no), "html": html} for no, html in enumerate(pages)]
+    rows = [
+        {"capture_id": no, "http_status": 200, "captured_at": at(no), "html": html} for no, html in enumerate(pages)
+    ]
     found = layouts.cluster({"listing": frame(spark, "listing_captures", rows * 2)}).orderBy("capture_id").collect()
     assert [row.layout_pages for row in found] == [7] * 7 + [1, 1]
     assert (found[7].layout_tags, found[7].layout_first_seen) == ("h2 main section", at(7))

@@ -52,7 +52,11 @@ def test_result_pages(spark, data_dir, listing_pages):
 def test_link_coverage(spark, data_dir, listing_pages):
     def coverage(html):
         names = [record["name"] for record in page_model.by_anchor(html)]
-        return {"detail_links": len(page_model.anchors(html)), "parsed_licenses": len(names), "parsed_names": sum(map(bool, names))}
+        return {
+            "detail_links": len(page_model.anchors(html)),
+            "parsed_licenses": len(names),
+            "parsed_names": sum(map(bool, names)),
+        }
 
     expected = [pick(page, "capture_id") | coverage(page["html"]) for page in listing_pages]
     assert_same_rows(listings.link_coverage(spark, data_dir), expected)
@@ -60,7 +64,9 @@ def test_link_coverage(spark, data_dir, listing_pages):
 
 def test_reader_agreement(spark, data_dir, listing_pages):
     def agreement(html):
-        readers = {"n_anchor": page_model.by_anchor, "n_block": page_model.by_block, "n_positional": page_model.by_position}
+        readers = {
+            "n_anchor": page_model.by_anchor, "n_block": page_model.by_block, "n_positional": page_model.by_position
+        }
         found = {name: {record["license"] for record in reader(html)} for name, reader in readers.items()}
         found |= {"n_all": set.intersection(*found.values()), "n_any": set.union(*found.values())}
         found["n_mislinked"] = [
@@ -71,7 +77,9 @@ def test_reader_agreement(spark, data_dir, listing_pages):
         agree = found["n_all"] == found["n_any"] and not found["n_mislinked"]
         return {name: len(items) for name, items in found.items()} | {"agree": agree}
 
-    expected = [pick(page, "capture_id") | agreement(page["html"]) for page in filter(crawl_model.is_answered, listing_pages)]
+    expected = [
+        pick(page, "capture_id") | agreement(page["html"]) for page in filter(crawl_model.is_answered, listing_pages)
+    ]
     assert_same_rows(listings.extractor_agreement(spark, data_dir), expected)
 
 
@@ -106,7 +114,12 @@ def test_full_profiles(spark, data_dir, profile_pages):
 
 def test_practice_locations(spark, data_dir, profile_pages):
     expected = [
-        {"record_key": key, "practice_no": number, "postal_code": page_model.postal_code(practice["address"]), **practice}
+        {
+            "record_key": key,
+            "practice_no": number,
+            "postal_code": page_model.postal_code(practice["address"]),
+            **practice,
+        }
         for key, page in crawl_model.successes(profile_pages).items()
         for number, practice in enumerate(page_model.practices(page["html"]), 1)
     ]
@@ -121,7 +134,9 @@ def test_slots(spark, data_dir, profile_pages):
         specialties += [("", "")] * 5
         row |= {f"Specialty{suffix}": value for suffix, (value, _) in zip(suffixes[:5], specialties)}
         for suffix, practice in zip(suffixes, practices + [defaultdict(str)] * 7):
-            row |= {f"ParentHCO_Name{suffix}": practice["place_name"], f"ParentHCO_Address{suffix}": practice["address"]}
+            row |= {
+                f"ParentHCO_Name{suffix}": practice["place_name"], f"ParentHCO_Address{suffix}": practice["address"]
+            }
         expected.append(row | {"record_key": key, "Specialty_Entry_Date": specialties[0][1]})
     assert_same_rows(profiles.spread_multi_values(spark, data_dir), expected)
 

@@ -30,7 +30,9 @@ def random_texts(rng, count):
 
 @pytest.fixture(scope="module")
 def random_dir(tmp_path_factory):
-    rng, contents = random.Random(0), [None, "", "\ufeff", "\n\r\n", "license", "\ufeff\n\n License ,\n \n\"\"\n,\n,,\n"]
+    rng, contents = random.Random(0), [
+        None, "", "\ufeff", "\n\r\n", "license", "\ufeff\n\n License ,\n \n\"\"\n,\n,,\n"
+    ]
     for _ in range(300):
         text = io.StringIO()
         writer = csv.writer(text, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
@@ -39,7 +41,11 @@ def random_dir(tmp_path_factory):
         contents.append(rng.choice(["", "\ufeff"]) + text.getvalue().removesuffix(rng.choice(["", "\r\n"])))
     contents.append("license,name\n" + f'M1A,"{"x" * 1000}\n"\n,,too many\n' * (LONG_FILE_BYTES // 1000))
     folder = tmp_path_factory.mktemp("feeds")
-    save(folder, "feed_files", [{"file_id": no, "received_at": at(no % 7), "content": text} for no, text in enumerate(contents)])
+    save(
+        folder,
+        "feed_files",
+        [{"file_id": no, "received_at": at(no % 7), "content": text} for no, text in enumerate(contents)],
+    )
     return str(folder)
 
 
@@ -89,11 +95,23 @@ def test_cells(spark, folder, parsed):
 def test_inferred_types(spark, folder, parsed):
     def describe(cells):
         values = list(filter(None, cells))
-        shapes = {"empty": "", "bigint": r"[-+]?\d{1,18}", "double": r"[-+]?(\d+\.?|\d*\.\d+)(e[-+]?\d+)?", "boolean": "true|false"}
-        fitting = (name for name, shape in shapes.items() if all(re.fullmatch(f"(?ai){shape}", value) for value in values))
+        shapes = {
+            "empty": "",
+            "bigint": r"[-+]?\d{1,18}",
+            "double": r"[-+]?(\d+\.?|\d*\.\d+)(e[-+]?\d+)?",
+            "boolean": "true|false",
+        }
+        fitting = (
+            name for name, shape in shapes.items() if all(re.fullmatch(f"(?ai){shape}", value) for value in values)
+        )
         verdict = next(fitting, "string")
         zeros = [value for value in values if verdict in ("bigint", "double") and re.match(r"0\d", value)]
-        return {"inferred_type": verdict, "n_values": len(values), "n_missing": cells.count(""), "n_leading_zero": len(zeros)}
+        return {
+            "inferred_type": verdict,
+            "n_values": len(values),
+            "n_missing": cells.count(""),
+            "n_leading_zero": len(zeros),
+        }
 
     expected = [
         {"file_id": file["file_id"], "col_no": col_no, "column_name": file["header"][col_no], **describe(cells)}
@@ -108,9 +126,13 @@ def test_merged_deliveries(spark, folder, parsed, tmp_path):
     for file in parsed:
         for row_no, record in enumerate(file["records"] if file["roles"]["license"] >= 0 else []):
             values = [[*record, ""][position] for position in file["roles"].values()]
-            row = dict(zip(["license", "name", "query_letter", "board"], values), file_id=file["file_id"], row_no=row_no)
+            row = dict(
+                zip(["license", "name", "query_letter", "board"], values), file_id=file["file_id"], row_no=row_no
+            )
             groups[row["license"]].append(row)
-    expected = [rows[0] | {"n_records": len(rows), "n_files": len({row["file_id"] for row in rows})} for rows in groups.values()]
+    expected = [
+        rows[0] | {"n_records": len(rows), "n_files": len({row["file_id"] for row in rows})} for rows in groups.values()
+    ]
 
     result = deliveries.merge_feed_files(spark, f"{folder}/feed_files.parquet", str(tmp_path))
     assert_same_rows(result.table, expected)
@@ -125,7 +147,9 @@ def test_merged_deliveries(spark, folder, parsed, tmp_path):
 def test_csv_log_returns_any_text_and_never_touches_earlier_batches(spark, tmp_path):
     rng, output = random.Random(1), tmp_path / "out"
     rows = [
-        dict(zip(INDEX_COLUMNS, random_texts(rng, 5)), seq=seq, run_month=rng.choice(["2026-01", "", "a/b=_", "é" * 300]))
+        dict(
+            zip(INDEX_COLUMNS, random_texts(rng, 5)), seq=seq, run_month=rng.choice(["2026-01", "", "a/b=_", "é" * 300])
+        )
         for seq in range(2000)
     ]
     rows[7]["name"] = "long\n" * 100_000
@@ -183,7 +207,12 @@ def test_page_folders_load_unchanged(spark, tmp_path):
 
     loaded = pages.read_pages(spark, {name: str(folder) for name, folder in folders.items()})
     expected = [
-        {"source_format": name, "page_id": page_id, "n_chars": len(html), "sha256": hashlib.sha256(html.encode()).hexdigest()}
+        {
+            "source_format": name,
+            "page_id": page_id,
+            "n_chars": len(html),
+            "sha256": hashlib.sha256(html.encode()).hexdigest(),
+        }
         for name in folders
         for page_id, html in texts.items()
     ]

@@ -122,7 +122,9 @@ def test_stopping_and_resuming_equals_one_run(spark, crowded_dir, tmp_path):
 
 def test_pages_that_arrive_behind_the_cursor_are_not_lost(spark, crowded_dir, tmp_path):
     output, captures = f"{tmp_path}/out", load(crowded_dir, "listing_captures")
-    on_time = [capture for capture in captures if (capture["query_letter"], capture["page"]) not in [("A", 1), ("B", 2)]]
+    on_time = [
+        capture for capture in captures if (capture["query_letter"], capture["page"]) not in [("A", 1), ("B", 2)]
+    ]
     for path in (save(tmp_path, "listing_captures", on_time), f"{crowded_dir}/listing_captures.parquet"):
         index.index_all_letters(spark, path, output, f"{crowded_dir}/stored_snapshot.parquet")
     assert_az_output_is_whole(spark, output, captures)
@@ -159,7 +161,9 @@ def test_one_job_builds_on_the_snapshot_of_another(spark, crowded_dir, tmp_path)
 def test_upserts_in_batches_and_repeated_equal_one_upsert(spark, tmp_path):
     sightings = sorted(samples.random_sightings(300), key=itemgetter("seen_at", "seq"))
     whole, stored = save(tmp_path, "index_az", sightings), save(tmp_path, "stored_snapshot", STORED)
-    first, second = (save(tmp_path, "index_az", part, f"part{len(part)}") for part in (sightings[:100], sightings[100:]))
+    first, second = (
+        save(tmp_path, "index_az", part, f"part{len(part)}") for part in (sightings[:100], sightings[100:])
+    )
     for feed in (first, second, whole):
         snapshot = maintenance.upsert_snapshot(spark, feed, str(tmp_path), stored).table
         routes = maintenance.upsert_sightings(spark, feed, str(tmp_path)).table
@@ -174,7 +178,9 @@ def test_only_a_sound_cursor_is_trusted(spark):
     damaged = [f'{{"letter": "S", "page": {page}}}' for page in pages]
     damaged += [f'{{"letter": {letter}, "page": 4}}' for letter in ['"s"', '"SS"', '"S\\n"', '["S"]', "null"]]
     sound = '{"letter": "S", "page": 4}'
-    damaged += [None, "", sound[:-1], f"[{sound}]", f"{sound} x", f"{sound},{sound}", f"{sound}]", sound.replace('"', "'")]
+    damaged += [
+        None, "", sound[:-1], f"[{sound}]", f"{sound} x", f"{sound},{sound}", f"{sound}]", sound.replace('"', "'")
+    ]
     states = [sound, ' {"more": [1], "page": 4,\n"letter": "\\u0053"}\n', *damaged]
     runs = frame(spark, "crawl_runs", [{"run_id": run_id, "state_json": state} for run_id, state in enumerate(states)])
     cursors = [(row["letter"], row["page"]) for row in rows_of(crawl.saved_cursors(runs).orderBy("run_id"))]

@@ -47,7 +47,9 @@ def test_text_rules_on_random_markup(spark):
     lines = markup.text_lines("text")
     segments = let(lines, lambda bound: profile.segments(bound, DEFAULT_SITE))
     assert_agrees(evaluate(spark, PAGES, lines), page_model.lines)
-    assert_agrees(evaluate(spark, PAGES, listing.mentions(markup.text_nodes("text"), DEFAULT_SITE)), page_model.mentions)
+    assert_agrees(
+        evaluate(spark, PAGES, listing.mentions(markup.text_nodes("text"), DEFAULT_SITE)), page_model.mentions
+    )
     assert_agrees(evaluate(spark, PAGES, profile.heading(lines, DEFAULT_SITE)), page_model.heading)
     assert_agrees(evaluate(spark, PAGES, let(segments, profile.practices)), page_model.practices)
 
@@ -76,7 +78,8 @@ def test_cut_pages_keep_their_text(spark):
 
 def test_title_and_body(spark):
     pages = [
-        "<!-- <title>no</title> --><script>'<title>no'</script><TITLE a='>'> A <b>&amp;</b>\nB</TITLE>c<title>D</title>",
+        "<!-- <title>no</title> --><script>'<title>no'</script>"
+        "<TITLE a='>'> A <b>&amp;</b>\nB</TITLE>c<title>D</title>",
         "<html><head><title>open</head><body>text",
         "<html><head><meta>all of <body>this is head</body></html>after",
         "<header>not the head</header><title>cut <b",
@@ -106,7 +109,9 @@ def test_white_space_is_the_same_everywhere(spark):
 
 
 def test_query_parameters_are_not_taken_for_entities(spark):
-    [links] = read_listing(spark, ['<a href="x?a=1&regNo=2&copy=3&amp;b&#61;4">View more details</a>'], listing.profile_links)
+    [links] = read_listing(
+        spark, ['<a href="x?a=1&regNo=2&copy=3&amp;b&#61;4">View more details</a>'], listing.profile_links
+    )
     assert links[0]["url"] == "x?a=1&regNo=2&copy=3&b=4"
 
 
@@ -122,7 +127,9 @@ def test_heading_must_be_in_the_first_thirty_lines(spark):
 
 
 def test_another_site_needs_only_other_settings(spark):
-    site = Site(base_url="https://nurses.example", license_pattern="RN-[0-9]+", link_phrase="Open", license_parameter="id")
+    site = Site(
+        base_url="https://nurses.example", license_pattern="RN-[0-9]+", link_phrase="Open", license_parameter="id"
+    )
     assert read_listing(spark, ["<li>Ann Example (RN-7) <a href='#'>Open</a>"], listing.records_by_anchor, site) == [
         [{"name": "Ann Example", "license": "RN-7", "detail_url": "https://nurses.example/detail?id=RN-7"}]
     ]
@@ -131,7 +138,9 @@ def test_another_site_needs_only_other_settings(spark):
 def test_hostile_pages_take_linear_time(spark):
     # Pages made up to send a backtracking pattern or a recursive parser into the ground.
     size = 100_000
-    pages = ["<a " * size, "<a " + "b='c' " * size + ">", "<div>" * size, "A " * size, "<" * size, "</p>" * size, "<!" * size]
+    pages = [
+        "<a " * size, "<a " + "b='c' " * size + ">", "<div>" * size, "A " * size, "<" * size, "</p>" * size, "<!" * size
+    ]
     pages.append("<div>" + "A B " * size + '<a href="M1A">View more details</a>')
     started = time.monotonic()
     evaluate(spark, pages, F.struct(markup.body_lines("text"), markup.title("text"), markup.start_tags("text")))

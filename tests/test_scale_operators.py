@@ -62,7 +62,9 @@ def test_sliced_order_equals_a_window_over_the_key(skewed):
         F.max(value).over(earlier),
         F.zeroifnull(F.sum(value).over(earlier)),
     )
-    assert_same_rows(rows.select("id", "previous.id", "known.value", "highest", "total").toDF(*"abcde"), expected.toDF(*"abcde"))
+    assert_same_rows(
+        rows.select("id", "previous.id", "known.value", "highest", "total").toDF(*"abcde"), expected.toDF(*"abcde")
+    )
 
 
 def test_sliced_order_has_no_large_window(skewed):
@@ -84,12 +86,16 @@ def test_components_of_a_long_chain_a_large_star_and_scattered_pieces(spark):
     group_of = {}
     for one, other in edges:
         if one != other:
-            larger, smaller = sorted((group_of.setdefault(node, {node}) for node in (one, other)), key=len, reverse=True)
+            larger, smaller = sorted(
+                (group_of.setdefault(node, {node}) for node in (one, other)), key=len, reverse=True
+            )
             larger |= smaller
             group_of.update(dict.fromkeys(smaller, larger))
 
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"), F.col("a"), F.col("b"))
-    found = [sorted(row["nodes"]) for row in rows_of(labels.groupBy("component").agg(F.collect_list("node").alias("nodes")))]
+    found = [
+        sorted(row["nodes"]) for row in rows_of(labels.groupBy("component").agg(F.collect_list("node").alias("nodes")))
+    ]
     assert sorted(found) == sorted(map(sorted, {id(group): group for group in group_of.values()}.values()))
 
 
@@ -109,7 +115,9 @@ def mutate(rng, text):
 
 @pytest.mark.parametrize("segments", [3, 6])
 def test_every_pair_within_two_edits_is_found(spark, segments):
-    rng, groups = random.Random(segments), [{"".join(letters) for size in range(6) for letters in product("ab", repeat=size)}]
+    rng, groups = random.Random(segments), [
+        {"".join(letters) for size in range(6) for letters in product("ab", repeat=size)}
+    ]
     for length in range(1, 32):
         family = ["".join(rng.choices("abé", k=length))]
         for _ in range(40):
@@ -121,9 +129,13 @@ def test_every_pair_within_two_edits_is_found(spark, segments):
         for pair in combinations(texts, 2)
         if (distance := edit_distance(*pair)) <= 2
     ]
-    rows = spark.createDataFrame([(group, text) for group, texts in enumerate(groups) for text in texts], ["group", "text"])
+    rows = spark.createDataFrame(
+        [(group, text) for group, texts in enumerate(groups) for text in texts], ["group", "text"]
+    )
     pairs = pairs_within_two_edits(rows, ["group"], segments)
-    assert_same_rows(pairs.select("group", F.sort_array(F.array("text_a", "text_b")).alias("pair"), "distance"), expected)
+    assert_same_rows(
+        pairs.select("group", F.sort_array(F.array("text_a", "text_b")).alias("pair"), "distance"), expected
+    )
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
@@ -131,11 +143,16 @@ def test_every_pair_of_similar_sets_is_found(spark, threshold):
     rng, sets = random.Random(0), [set(), set()]
     for size in [1, 2, 3, 5, 10, 40, 140, 160, 180, 400]:
         tokens = rng.sample(range(2 * size + 2), size)
-        sets += [set(rng.sample(tokens, rng.randint(size * 3 // 4, size))) | set(rng.sample(range(9), rng.randrange(2))) for _ in range(25)]
+        sets += [
+            set(rng.sample(tokens, rng.randint(size * 3 // 4, size))) | set(rng.sample(range(9), rng.randrange(2)))
+            for _ in range(25)
+        ]
     expected = [
         {"id_a": a, "id_b": b, "similarity": len(one & other) / len(one | other)}
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if one and len(one & other) >= threshold * len(one | other)
     ]
-    rows = spark.createDataFrame([(no, list(map(str, tokens))) for no, tokens in enumerate(sets)], "id long, tokens array<string>")
+    rows = spark.createDataFrame(
+        [(no, list(map(str, tokens))) for no, tokens in enumerate(sets)], "id long, tokens array<string>"
+    )
     assert_same_rows(jaccard_pairs(rows, threshold), expected)

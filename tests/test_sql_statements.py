@@ -92,7 +92,9 @@ AWKWARD_VALUES = {
     "practising_certificate_end_date": ["05/07/2026", "06/07/2026", "05/04/2026", "01/01/2031", "01/01/0000", "-"],
     SPECIALTY_FIELD: ["A (01/02/2010) | B (31/02/2020)", "A | A (29/02/2024)", "(01/01/0001)", "ALL (1/2/2010)", None],
     PLACE_FIELD: [f"Ward | Clinic {number}" for number in range(200)] + [None] * 100 + ["north clinic"],
-    ADDRESS_FIELD: ["ab", "AAA", "aaaa", "1 Long Example Road SINGAPORE 0123456", "2 Long Example Road Singapore 012345", None],
+    ADDRESS_FIELD: [
+        "ab", "AAA", "aaaa", "1 Long Example Road SINGAPORE 0123456", "2 Long Example Road Singapore 012345", None
+    ],
     "fax": ["0000-0001", "00000001", "0000001", None, None, None, None],
     "practice_postal_code": ["012345", " 012345", "019999", "12345", None],
     "raw_text_snapshot": ["x, A B (M1B) C (M2B)", "(M3B) ab (M3B)", "a(M4B) ZZ (M4B)", "D ((M1.)) EF(\\E)", None],
@@ -105,21 +107,37 @@ def awkward_dir(tmp_path_factory):
     folder, rng = tmp_path_factory.mktemp("awkward"), random.Random(0)
     records = samples.random_records(600)
     for record in records[::2]:
-        record |= {name: rng.choice(values) for name, values in AWKWARD_VALUES.items()} | {"primary_place_of_practice": ""}
+        record |= {name: rng.choice(values) for name, values in AWKWARD_VALUES.items()}
+        record["primary_place_of_practice"] = ""
     sightings = samples.random_sightings(400)
     worklist = [
         {"row_index": index, "registration_no": f"M{rng.randrange(60):05d}A " * (index % 3 > 0)}
         | {"doctor_name": row["name"], "search_letter": row["query_letter"], "council": rng.choice([None, " ", "xdb"])}
         for index, row in enumerate(sightings[:90])
     ]
-    done = [{"record_key": f"LIC::M{rng.randrange(20):05d}A", "outcome": outcome} for outcome in ["success", "failed", "failed", None] * 5]
+    done = [
+        {"record_key": f"LIC::M{rng.randrange(20):05d}A", "outcome": outcome}
+        for outcome in ["success", "failed", "failed", None] * 5
+    ]
     visits = [
-        {"log_id": log_id, "run_id": rng.randrange(3), "run_month": rng.choice(["2026-01", ""]), "query_letter": rng.choice("ABC")}
+        {
+            "log_id": log_id,
+            "run_id": rng.randrange(3),
+            "run_month": rng.choice(["2026-01", ""]),
+            "query_letter": rng.choice("ABC"),
+        }
         | {"page": rng.randint(-1, 30), "expected_total_pages": rng.randint(-1, 24), "visited_at": at(rng.randrange(3))}
-        | {"indexed_count": 3, "retry_count": rng.randrange(2), "status": rng.choice(["ok", "ok", "OK", "weak", "failed"])}
+        | {
+            "indexed_count": 3,
+            "retry_count": rng.randrange(2),
+            "status": rng.choice(["ok", "ok", "OK", "weak", "failed"]),
+        }
         for log_id in range(250)
     ]
-    stored = [{"run_month": "2026-01", "license": name, "first_seen": time} for name, time in [("M0X", None), ("", at(9)), ("Z", None)]]
+    stored = [
+        {"run_month": "2026-01", "license": name, "first_seen": time}
+        for name, time in [("M0X", None), ("", at(9)), ("Z", None)]
+    ]
     tables = {
         "index_az": sightings,
         "index_a": samples.random_sightings(30, seed=1),

@@ -70,7 +70,9 @@ def test_a_superseded_page_leaves_no_trace(spark, tmp_path):
     for number, batch in enumerate(batches):
         rows = [base | dict(zip(["capture_id", "page", "html"], capture)) for capture in batch]
         save(tmp_path / "in", "listing_captures", rows, f"part{number}")
-        snapshot = index.stream_index_snapshot(read_arrivals(spark, f"{tmp_path}/in", TABLES["listing_captures"]), str(tmp_path))
+        snapshot = index.stream_index_snapshot(
+            read_arrivals(spark, f"{tmp_path}/in", TABLES["listing_captures"]), str(tmp_path)
+        )
         found.append(sorted(row.license for row in snapshot.collect()))
     assert found == [["M00001A", "M00002A"], ["M00003A"]]
 
@@ -81,15 +83,18 @@ def test_profiles_once(spark, tmp_path, replay):
     outcomes = replay(profiles.stream_profiles_once, "detail_captures", captures, "dead_letters", done_keys=done)
 
     save(tmp_path, "detail_captures", captures)
-    statement = f"SELECT * EXCLUDE (attempt, n_captures) FROM ({details_sql.REQUEST_OUTCOMES}) WHERE record_key <> 'ROW::1'"
+    statement = f"SELECT * EXCLUDE (attempt, n_captures) FROM ({details_sql.REQUEST_OUTCOMES})"
     chosen, blank = crawl_model.successes(captures), dict.fromkeys(page_model.profile(captures[0]), "")
     expected = [
         row | (page_model.profile(chosen[row["record_key"]]) if row["succeeded"] else blank)
         for row in run_sql(tmp_path, statement)
+        if row["record_key"] != "ROW::1"
     ]
     assert_same_rows(outcomes, expected)
     n_success = sum(row["succeeded"] for row in expected)
-    assert Store(spark, f"{tmp_path}/out/counters").read().collect() == [(len(expected), n_success, len(expected) - n_success)]
+    assert Store(spark, f"{tmp_path}/out/counters").read().collect() == [
+        (len(expected), n_success, len(expected) - n_success)
+    ]
 
 
 def test_new_licenses(replay):
@@ -104,7 +109,9 @@ def test_new_licenses(replay):
 
 def test_failure_rates(replay):
     # These hours include the one that the session's time zone skips in spring.
-    captures = [row | {"captured_at": row["captured_at"].replace(month=3, day=8)} for row in samples.random_detail_captures(300)]
+    captures = [
+        row | {"captured_at": row["captured_at"].replace(month=3, day=8)} for row in samples.random_detail_captures(300)
+    ]
     expected = []
     for hour in {capture["captured_at"].replace(minute=0) for capture in captures}:
         own = [capture for capture in crawl_model.distinct(captures) if capture["captured_at"].hour == hour.hour]
