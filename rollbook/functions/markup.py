@@ -12,7 +12,7 @@ from rollbook.functions.entities import decode_entities
 from rollbook.functions.text import cleaned, or_empty, trimmed
 
 # What follows a tag's name. Quotes count only after "=", where they may hide a ">".
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
+ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["']))[^>=]*+)*+"""
 TAG_NAME = r"[a-zA-Z][^\s/>]*+"
 PAGE_END = "(?!.)"
 
@@ -29,7 +29,7 @@ def _raw_element(name: str) -> str:
 UNSEEN = rf"!--.*?(?:-->|{PAGE_END})|[!?][^>]*+>|{_raw_element('script')}|{_raw_element('style')}"
 
 _MARKUP = rf"<(?:{UNSEEN}|/?[a-zA-Z]{ATTRIBUTES}>)"
-_PLAIN = r"(?:[^<]++|<(?!/?[a-zA-Z]|[!?]))*+"
+_PLAIN = r"[^<]*+(?:<(?!/?[a-zA-Z]|[!?])[^<]*+)*+"
 
 # A text node. If the markup after it never finishes, the node runs on to the end of the page.
 TEXT = rf"{_PLAIN}(?:.++)??"

@@ -23,7 +23,8 @@ from rollbook.site import Site
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TOKEN = re.compile(rf"({TEXT})(?:<(?:({UNSEEN})|(/?)({TAG_NAME})({ATTRIBUTES})>)|{PAGE_END})", re.DOTALL | re.ASCII)
+_END_TAG, _START_TAG = rf"/({TAG_NAME}){ATTRIBUTES}>", rf"({TAG_NAME})({ATTRIBUTES})>"
+_TOKEN = re.compile(rf"({TEXT})(?:<(?:{_END_TAG}|({UNSEEN})|{_START_TAG})|{PAGE_END})", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w++;?|[A-Za-z0-9]++[;=]?)", re.ASCII)
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
@@ -46,62 +47,58 @@ _OUTLINE = pa.struct([("nodes", pa.list_(pa.string())), ("links", pa.list_(_LINK
 
 
 class _Element:
-    """An element, with its text as a range of the page's text nodes."""
+    """An element. ``span`` is its text as a slice of the page's text nodes, complete once the element is closed."""
 
-    __slots__ = ("tag", "parent", "start", "end", "children", "ends_in_sole_text")
+    __slots__ = ("tag", "parent", "start", "span", "children", "is_sole_text")
 
     def __init__(self, tag: str, parent: "_Element | None", start: int):
-        self.tag, self.parent = tag, parent
-        self.start = self.end = start
-        self.children, self.ends_in_sole_text = 0, False
+        self.tag, self.parent, self.start = tag, parent, start
+        self.children, self.is_sole_text = 0, False
 
     def close(self, end: int) -> "_Element | None":
-        self.end = end
-        if self.parent:
-            self.parent.ends_in_sole_text = self.is_sole_text()
-        return self.parent
-
-    def is_sole_text(self) -> bool:
-        return self.children == 1 and self.ends_in_sole_text
-
-    def span(self) -> tuple[int, int]:
-        return self.start + 1, self.end - self.start
+        self.span = (self.start + 1, end - self.start)
+        if parent := self.parent:
+            parent.is_sole_text = self.is_sole_text and parent.children == 1
+        return parent
 
 
 def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) -> tuple[list[str], list[tuple]]:
     """The page's trimmed text nodes, and ``(element, attributes, block)`` for each wanted tag."""
     nodes, found, open_by_tag = [], [], defaultdict(list)
     current = _Element("", None, 0)
-    for text, unseen, is_end_tag, tag, attributes in _TOKEN.findall(html):
+    for text, end_tag, unseen, tag, attributes in _TOKEN.findall(html):
         if text:
             current.children += 1
-            current.ends_in_sole_text = True
-            if text := unescape(text).strip():
+            current.is_sole_text = current.children == 1
+            if text := (unescape(text) if "&" in text else text).strip():
                 nodes.append(text)
-        tag = tag.lower()
-        if is_end_tag:
-            if open_by_tag[tag]:
-                outer = open_by_tag[tag][-1].parent
+        if end_tag:
+            if matching := open_by_tag[end_tag.lower()]:
+                outer = matching[-1].parent
                 while current is not outer:
                     current = open_by_tag[current.tag].pop().close(len(nodes))
         elif tag or unseen:
+            tag = tag.lower()
             current.children += 1
-            current.ends_in_sole_text = False
-            element = _Element(tag, current, len(nodes))
+            current = _Element(tag, current, len(nodes))
             if tag in wanted:
-                block = next((open_by_tag[name][-1] for name in block_tags if open_by_tag[name]), None)
-                found.append((element, attributes, block))
-            if tag and tag not in _VOID_TAGS and attributes[-2:] not in _SELF_CLOSING:
-                open_by_tag[tag].append(current := element)
+                blocks = [open_by_tag[name][-1] for name in block_tags if open_by_tag[name]]
+                found.append((current, attributes, blocks[0] if blocks else None))
+            if unseen or tag in _VOID_TAGS or attributes[-2:] in _SELF_CLOSING:
+                current = current.close(len(nodes))
+            else:
+                open_by_tag[tag].append(current)
     while current:
         current = current.close(len(nodes))
     return nodes, found
 
 
-def _decode_attribute(value: str | None) -> str | None:
+def _text(element: _Element, nodes: list[str]) -> str:
+    return " ".join(nodes[element.start : element.start + element.span[1]])
+
+
+def _decode_attribute(value: str) -> str:
     """Decode entities, but leave query parameters such as ``&regNo=`` alone, as browsers do."""
-    if not value or "&" not in value:
-        return value
     return _ENTITY.sub(lambda match: unescape(match[0]) if match[1][0] == "#" else html5.get(match[1], match[0]), value)
 
 
@@ -109,14 +106,16 @@ def _outline(html: str, depth: int, block_tags: Sequence[str]) -> tuple:
     nodes, anchors = _scan(html, {"a"}, block_tags)
     links = []
     for anchor, attributes, block in anchors:
-        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        written = _ATTRIBUTE.findall(attributes)
+        values = {name.lower(): double or single or bare for name, double, single, bare in written}
+        if "&" in attributes:
+            values = {name: _decode_attribute(value) for name, value in values.items()}
         ancestors, outer = [], anchor.parent
         while outer and len(ancestors) < depth:
-            ancestors.append(outer.span())
+            ancestors.append(outer.span)
             outer = outer.parent
-        text = " ".join(nodes[anchor.start : anchor.end])
-        href, onclick = _decode_attribute(values.get("href")), _decode_attribute(values.get("onclick"))
-        links.append((text, anchor.is_sole_text(), href, onclick, ancestors, block and block.span()))
+        href, onclick = values.get("href"), values.get("onclick")
+        links.append((_text(anchor, nodes), anchor.is_sole_text, href, onclick, ancestors, block and block.span))
     return nodes, links
 
 
@@ -128,7 +127,7 @@ def _label_texts(html: str) -> list[str]:
             if element.parent.tag != "tr" or element.parent in labelled_rows:
                 continue
             labelled_rows.add(element.parent)
-        texts.append(" ".join(nodes[element.start : element.end]))
+        texts.append(_text(element, nodes))
     return texts
 
 

@@ -16,7 +16,7 @@ from rollbook.operators import requests
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
 from rollbook.operators.profiles import PROFILE_COLUMNS, parse_profiles
-from rollbook.runtime import materialize, run_together
+from rollbook.runtime import fits_broadcast, materialize, run_together, write_scratch_table
 from rollbook.schemas import LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES
@@ -89,10 +89,15 @@ def enrich(
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
     last_step = out.outcomes.last_step()
-    if last_step is not None:
+    if last_step is None:
+        pending = requests.pending_records(worklist, done, site)
+    else:
         _publish(spark, out, done, last_step)
+        pending = write_scratch_table(requests.pending_records(worklist, done.unionByName(out.done_keys.read()), site))
+        # When few keys are left, the pages of all others can be dropped before they are shuffled.
+        if fits_broadcast(keys := pending.select("record_key")):
+            captures = captures.join(keys, "record_key", "left_semi")
 
-    pending = requests.pending_records(worklist, done.unionByName(out.done_keys.read()), site)
     outcomes = _outcomes(pending, captures, site)
     has_work = last_step is None or not outcomes.isEmpty()
     if has_work:

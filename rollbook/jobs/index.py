@@ -72,10 +72,12 @@ def _publish(spark: SparkSession, out: IndexOutput, crawl: Crawl, stored: DataFr
     """Write whichever outputs of a journal step are still missing, and total the journal so far."""
     visits = out.visits.read_step(step)
     raw_rows = index_records(visits.orderBy(CRAWL_ORDER)).select(out.raw_index.schema.names)
-    writes = [(out.raw_index.append, raw_rows), (out.snapshot.update, _snapshot_changes(out, stored, step))]
+    writes = [
+        (out.raw_index.append, raw_rows),
+        (out.snapshot.update, _snapshot_changes(out, stored, step)),
+        (out.cursors.replace, crawls.advance_cursors(out.cursors.read(before=step), visits)),
+    ]
     measures = [F.count("*").alias("pages"), F.zeroifnull(F.sum(F.size("records"))).alias("records")]
-    if crawl.all_letters:
-        writes.append((out.cursors.replace, crawls.advance_cursors(out.cursors.read(before=step), visits)))
     if crawl.retries:
         coverage = visits.select(*PAGE, "detail_links", F.size("records").alias("parsed_licenses"))
         writes += [(out.page_log.append, crawls.quality_log(visits)), (out.link_coverage.append, coverage)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import many_to_many_join, salted_join
-from rollbook.runtime import materialize
+from rollbook.runtime import materialize, shuffle_partitions
 
 _MAX_EDITS = 2
 
@@ -52,13 +52,14 @@ def _without_two_segments(texts: DataFrame, segments: int, shifted: bool) -> Dat
     return rows.where(length >= 0).select(*texts.columns, signature.alias("signature"))
 
 
-def pairs_within_two_edits(texts: DataFrame, group: Sequence[str], segments: int = 6) -> DataFrame:
+def pairs_within_two_edits(texts: DataFrame, group: Sequence[str], segments: int = 5) -> DataFrame:
     """``(*group, text_a, text_b, distance)`` for different texts of a group at most two edits apart.
 
     ``texts`` has distinct ``(*group, text)`` rows. Two edits spoil at most two segments of the shorter
     text, so all the others must recur in the longer one (after Li et al., PassJoin, VLDB 2012). More
     ``segments`` give more signatures per text and fewer false candidates; text length affects neither.
     """
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), *texts.columns)
     shorter = _without_two_segments(texts, segments, shifted=False).withColumnRenamed("text", "text_a")
     longer = _without_two_segments(texts, segments, shifted=True).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")

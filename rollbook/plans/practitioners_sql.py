@@ -6,13 +6,14 @@ from rollbook.schemas import ADDRESS_FIELD, LABELLED_FIELDS, PLACE_FIELD, SPECIA
 _SECTOR = "CASE WHEN regexp_full_match(practice_postal_code, '[0-9]{6}') THEN left(practice_postal_code, 2) ELSE '' END"
 _PLACE = f"upper(string_split({PLACE_FIELD}, ' | ')[-1])"
 
-# Every member that each member can reach over the rows of "ties".
-_REACH = """
-reach (member, other) AS (
+# The lowest member that each member can reach over the rows of "ties", passed on until nothing changes.
+_LOWEST = """
+lowest (member, label) USING KEY (member) AS (
     SELECT DISTINCT member, member FROM ties
-    UNION SELECT reach.member, steps.other FROM reach
-    JOIN (SELECT DISTINCT a.member, b.member AS other FROM ties AS a JOIN ties AS b USING (tie)) AS steps
-        ON steps.member = reach.other
+    UNION ALL SELECT ties.member, min(offer.label)
+    FROM (SELECT tie, min(label) AS label FROM lowest JOIN ties USING (member) GROUP BY tie) AS offer
+    JOIN ties USING (tie) JOIN recurring.lowest AS held ON held.member = ties.member
+    WHERE offer.label < held.label GROUP BY ties.member
 )"""
 
 COMPLETENESS = f"""
@@ -94,8 +95,8 @@ WITH RECURSIVE ties AS (
     SELECT DISTINCT license AS member,
            unnest([nullif(upper(primary_place_of_practice), ''), nullif({_PLACE}, '')]) AS tie
     FROM {TRUSTED}
-), {_REACH}
-SELECT member AS license, min(other) AS network_id, count(*) AS network_size FROM reach GROUP BY member
+), {_LOWEST}
+SELECT member AS license, label AS network_id, count(*) OVER (PARTITION BY label) AS network_size FROM lowest
 """
 
 ORGANISATIONS = f"""
@@ -104,8 +105,9 @@ WITH RECURSIVE placed AS (
 ), ties AS (
     SELECT DISTINCT member, CASE WHEN length(digits) >= 8 THEN digits END AS tie
     FROM (SELECT member, regexp_replace(unnest([tel, fax]), '[^0-9]', '', 'g') AS digits FROM placed)
-), sizes AS (SELECT member AS other, count(*) AS n FROM placed GROUP BY member), {_REACH}
-SELECT member AS address, max(n) FILTER (other = member) AS n_records,
-       first(other ORDER BY n DESC, other) AS main_address, count(*) AS n_addresses
-FROM reach JOIN sizes USING (other) GROUP BY member
+), sizes AS (SELECT member, count(*) AS n_records FROM placed GROUP BY member), {_LOWEST}
+SELECT member AS address, n_records,
+       first_value(member) OVER (PARTITION BY label ORDER BY n_records DESC, member) AS main_address,
+       count(*) OVER (PARTITION BY label) AS n_addresses
+FROM lowest JOIN sizes USING (member)
 """

@@ -1,6 +1,7 @@
 """Readers for the inputs of queries and jobs."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +27,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_string_csv(spark: SparkSession, paths: str | Sequence[str], position: str | None = None) -> DataFrame:
-    """CSV files that share a header, as plain text: leading zeros stay and missing values are ''.
+def read_string_csv(spark: SparkSession, *paths: str, position: str | None = None) -> DataFrame:
+    """CSV files or folders as plain text: leading zeros stay and missing values are ''.
 
-    If the files lack the column named by ``position``, it is added and numbers the records from 0 in
-    file order. A file whose header differs fails the read; Spark would otherwise match by position.
+    The paths are aligned by column name. Within a folder, a file whose header differs fails the read,
+    where Spark would by default match its columns by position. If the column named by ``position`` is
+    absent, it is added and numbers the records from 0 in the order of the file names.
     """
-    raw = spark.read.options(**CSV_DIALECT, enforceSchema="false", recursiveFileLookup="true").csv(paths)
-    values = [blank_if_missing(F.col(quoted(name))).alias(name) for name in raw.columns]
-    if position is None or position in map(str.strip, raw.columns):
-        return raw.select(values)
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema="false", recursiveFileLookup="true")
     # Multi-line files are never split, so ids rise with the position inside each file.
-    located = raw.select(*values, F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_line"))
-    return number_rows(located, ["_file", "_line"], position).drop("_file", "_line")
+    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    parts = (conform_headers(reader.csv(path)).withColumns(place) for path in paths)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    rows = rows.withColumns({name: blank_if_missing(F.col(quoted(name))) for name in rows.columns if name not in place})
+    if position and position not in rows.columns:
+        rows = number_rows(rows, list(place), position)
+    return rows.drop(*place)
 
 
-def read_inferred_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """CSV files that share a header, with each column's type inferred and missing values as null."""
-    return infer_column_types(read_string_csv(spark, paths))
+def read_inferred_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """CSV files or folders with each column's type inferred and missing values as null."""
+    return infer_column_types(read_string_csv(spark, *paths))
 
 
 def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """JSON Lines under a declared schema, plus ``n_fields``: the number of keys that each line has."""
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(list(map(filesystem.literal, paths)), lineSep="\n", recursiveFileLookup=True)
     parsed = F.from_json("value", schema, {**JSON_LINES.options, "mode": "FAILFAST"})
     n_fields = F.size(F.json_object_keys("value"))
     return lines.select(parsed.alias("row"), n_fields.alias("n_fields")).select("row.*", "n_fields")
@@ -74,7 +78,7 @@ def read_input(
     is_csv = any(filesystem.any_match(spark, paths[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
     paths = [filesystem.literal(folder) for folder in paths]
     if is_csv or path.lower().endswith(".csv"):
-        df = read_string_csv(spark, paths, position)
+        df = read_string_csv(spark, *paths, position=position)
     else:
         df = spark.read.parquet(*paths)
     df = conform_headers(df, [*(schema.names if required is None else required), *filter(None, [position])])

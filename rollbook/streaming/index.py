@@ -109,4 +109,4 @@ def stream_index_snapshot(
     spark = captures.sparkSession
     tables = IndexTables(spark, output, read_snapshot(spark, stored_snapshot, SNAPSHOT, LICENSE_KEY), site)
     run_batches(crawl.parse_attempts(captures, crawl.REPAIR, site), output, tables.apply, every)
-    return tables.snapshot.read()
+    return tables.snapshot.read() if tables.snapshot.exists() else tables.stored

@@ -193,6 +193,8 @@ def test_csv_files_as_text_and_with_inferred_types(spark, tmp_path):
     (tmp_path / "3.csv").write_text("score,code,flag,note,none\n1,2,3,4,5\n")
     with pytest.raises(Exception, match="header does not conform"):
         tables.read_string_csv(spark, str(tmp_path)).collect()
+    by_name = tables.read_string_csv(spark, f"{tmp_path}/1.csv", f"{tmp_path}/3.csv", position="seq")
+    assert sorted(map(tuple, by_name.select("seq", "code").collect())) == [(0, "006"), (1, "2")]
 
 
 def test_page_folders_load_unchanged(spark, tmp_path):

@@ -104,7 +104,7 @@ def assert_az_output_is_whole(spark, output, captures):
     assert_same_rows(snapshot.read(), crawl_model.snapshot(STORED, records))
 
 
-def test_stopping_and_resuming_equals_one_run(spark, crowded_dir, tmp_path):
+def test_stopping_and_resuming_equals_one_run(spark, like_a_cluster, crowded_dir, tmp_path):
     output, captures = str(tmp_path), load(crowded_dir, "listing_captures")
     arguments = spark, f"{crowded_dir}/listing_captures.parquet", output, f"{crowded_dir}/stored_snapshot.parquet"
 
@@ -120,6 +120,14 @@ def test_stopping_and_resuming_equals_one_run(spark, crowded_dir, tmp_path):
     assert all_files(output) == written
 
 
+@pytest.mark.parametrize("job", [index.index_one_letter, index.monthly_update, index.index_with_repair])
+def test_a_second_run_writes_nothing(spark, crowded_dir, tmp_path, job):
+    arguments = spark, f"{crowded_dir}/listing_captures.parquet", str(tmp_path)
+    report, written = job(*arguments).report, all_files(tmp_path)
+    assert job(*arguments).report == report
+    assert all_files(tmp_path) == written
+
+
 def test_pages_that_arrive_behind_the_cursor_are_not_lost(spark, crowded_dir, tmp_path):
     output, captures = f"{tmp_path}/out", load(crowded_dir, "listing_captures")
     on_time = [

@@ -1,6 +1,7 @@
 """Output folders under interrupted writes, replays and long series of updates."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,13 +54,14 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         assert len(Store(spark, str(tmp_path)).folders()) <= 4
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
-    folder = spark.conf.get("spark.checkpoint.dir")
-    before = all_files(folder)
-    kept = runtime.materialize(spark.range(3))
-    assert all_files(folder).keys() - before.keys()
-    assert ids(kept) == [0, 1, 2]
-    assert runtime.scratch_folder(spark).startswith(folder)
+def test_checkpoints_go_to_the_configured_folder(spark, tmp_path):
+    for folder in (str(tmp_path), spark.conf.get("spark.checkpoint.dir")):
+        runtime.build_session(settings={"spark.checkpoint.dir": folder})
+        before = set(Path(folder).rglob("rdd-*"))
+        kept = runtime.materialize(spark.range(3))
+        assert set(Path(folder).rglob("rdd-*")) - before
+        assert ids(kept) == [0, 1, 2]
+        assert runtime.scratch_folder(spark).startswith(folder)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
