@@ -15,8 +15,8 @@ from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import requests
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
-from rollbook.operators.profiles import PROFILE_COLUMNS, parse_profiles
-from rollbook.runtime import fits_broadcast, materialize, run_together, write_scratch_table
+from rollbook.operators.profiles import PROFILE_COLUMNS, page_profile
+from rollbook.runtime import fits_broadcast, materialize, run_together, spread, write_scratch_table
 from rollbook.schemas import LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES
@@ -56,13 +56,13 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
-    answered = records.join(requests.answers(captures, site), "record_key")
+    answered = spread(records.join(requests.answers(captures, site), "record_key"))
 
-    kept = ["record_key", *DEAD_LETTERS.names, "succeeded", "captured_at"]
-    sources = {name: F.col("request")[name] for name in asked}
-    sources |= {name: F.col(name) for name in ["run_month", *PROFILE_COLUMNS]}
-    parsed = parse_profiles(answered, [*kept, "request", "run_month"], site)
-    return parsed.select(*kept, F.when(F.col("succeeded"), _struct(sources)).alias("detail"))
+    sources = {name: F.col("request")[name] for name in asked} | {"run_month": F.col("run_month")}
+    sources |= {name: F.col("profile")[name] for name in PROFILE_COLUMNS}
+    detail = F.when(F.col("succeeded"), _struct(sources)).alias("detail")
+    parsed = answered.withColumn("profile", page_profile(site))
+    return parsed.select("record_key", *DEAD_LETTERS.names, "succeeded", "captured_at", detail)
 
 
 def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:

@@ -43,12 +43,9 @@ def _kept_records(files: DataFrame, *keep: str) -> DataFrame:
     numbered = F.posexplode(F.filter(_data_records(), _fits_header)).alias("row_no", "record")
     is_long = F.octet_length("content") > LONG_FILE_BYTES
     short = spread(files.where(~is_long)).select(*keep, numbered)
-    long = files.where(is_long).select(*keep, numbered).repartition(
-        shuffle_partitions(files.sparkSession), "file_id", "row_no"
-    )
-    return short.union(long).select(
-        *keep, F.col("row_no").cast("long"), delimited.cells(F.col("record")).alias("cells")
-    )
+    long = files.where(is_long).select(*keep, numbered)
+    records = short.union(long.repartition(shuffle_partitions(files.sparkSession), "file_id", "row_no"))
+    return records.select(*keep, F.col("row_no").cast("long"), delimited.cells(F.col("record")).alias("cells"))
 
 
 def resolve_headers(files: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.dedup import first_per_key
 from rollbook.operators.skew import salted_join
 from rollbook.runtime import write_scratch_table
 from rollbook.schemas import LONG, schema
@@ -25,27 +26,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 16
 
 
+def _root(parents: dict, node: tuple) -> tuple:
+    """The top of a node's tree in a union-find forest. The path to it is halved on the way."""
+    while parents.setdefault(node, node) != node:
+        parents[node] = parents[parents[node]]
+        node = parents[node]
+    return node
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of the edges at hand, the lowest ``(hash, leader)`` that those edges connect it with.
 
     This is the partial aggregate of a pass. It sees further than direct neighbours, which saves passes.
     """
     for chunk in batched(batches, _BATCHES_AT_ONCE):
-        edges, parent = pa.Table.from_batches(chunk), {}
-
-        def root(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for a_hash, a, b_hash, b in zip(*edges.to_pydict().values()):
-            lower, higher = sorted((root((a_hash, a)), root((b_hash, b))))
-            parent[higher] = lower
-        nodes, hashes, leaders = zip(*((node[1], *root(node)) for node in parent))
-        node_type = edges.schema.field("a").type
-        yield pa.record_batch(
-            [pa.array(nodes, node_type), hashes, pa.array(leaders, node_type)], ["node", "hash", "leader"]
-        )
+        edges, parents = pa.Table.from_batches(chunk), {}
+        for a, b, a_hash, b_hash in zip(*edges.to_pydict().values()):
+            lower, higher = sorted((_root(parents, (a_hash, a)), _root(parents, (b_hash, b))))
+            parents[higher] = lower
+        rows = ((node[1], *_root(parents, node)) for node in parents)
+        types = {"node": edges["a"].type, "hash": pa.int64(), "leader": edges["a"].type}
+        yield pa.record_batch(list(zip(*rows)), schema=pa.schema(types))
 
 
 def _distinct_edges(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -55,13 +56,9 @@ def _distinct_edges(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["a"].dataType
-    hashed = edges.select(
-        F.xxhash64(F.lit(seed), "a").alias("a_hash"), "a", F.xxhash64(F.lit(seed), "b").alias("b_hash"), "b"
-    )
+    hashed = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab"))
     local = hashed.mapInArrow(_local_leaders, schema(node=node_type, hash=LONG, leader=node_type))
-    return write_scratch_table(
-        local.groupBy("node").agg(F.min_by("leader", F.struct("hash", "leader")).alias("leader"))
-    )
+    return write_scratch_table(first_per_key(local, ["node"], ["hash", "leader"]).drop("hash"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ class Ordering:
         earlier_slices = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         tails = sliced.groupBy(_SLICE).agg(tail.alias("tail"))
         carries = tails.withColumn("tail", F.max("tail").over(earlier_slices)).select(_SLICE, "tail.*")
-        local = F.max(value).over(self._earlier_rows())
-        return self._with_carry(sliced.withColumn(name, local), carries, name, F.greatest(name, _CARRY))
+        rows = sliced.withColumn(name, F.max(value).over(self._earlier_rows()))
+        return self._with_carry(rows, carries, name, F.greatest(name, _CARRY))
 
     def last_before(
         self, sliced: DataFrame, name: str, columns: Sequence[str], among: Column | None = None
@@ -59,10 +59,8 @@ class Ordering:
             *self.keys,
             F.sum(_CARRY).over(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias(_CARRY),
         )
-        local = F.sum(value).over(self._earlier_rows())
-        return self._with_carry(
-            sliced.withColumn(name, local), carries, name, F.zeroifnull(name) + F.zeroifnull(_CARRY)
-        )
+        rows = sliced.withColumn(name, F.sum(value).over(self._earlier_rows()))
+        return self._with_carry(rows, carries, name, F.zeroifnull(name) + F.zeroifnull(_CARRY))
 
     def _earlier_rows(self) -> WindowSpec:
         return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)

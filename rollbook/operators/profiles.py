@@ -1,7 +1,5 @@
 """Extraction over tables of profile pages."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,45 +30,50 @@ def page_segments(site: Site) -> Column:
     return let(markup.text_lines("html"), lambda lines: profile.segments(lines, site))
 
 
-def _labelled_fields(segments: Column) -> Column:
-    values = let(segments, lambda bound: profile.last_values(bound, LABELLED_FIELDS))
-    return let(values, lambda bound: F.struct(*(bound[i].alias(name) for i, name in enumerate(LABELLED_FIELDS))))
+def _labelled_values(segments: Column) -> Column:
+    return let(segments, lambda bound: profile.last_values(bound, LABELLED_FIELDS))
+
 
+def _labelled_columns(values: Column) -> list[Column]:
+    return [values[index].alias(name) for index, name in enumerate(LABELLED_FIELDS)]
 
-def parse_profiles(pages: DataFrame, keep: Sequence[str], site: Site = DEFAULT_SITE) -> DataFrame:
-    """The ``keep`` columns and the ``PROFILE_COLUMNS`` of each row's ``html`` and ``final_url``."""
+
+def page_profile(site: Site = DEFAULT_SITE) -> Column:
+    """A struct of the ``PROFILE_COLUMNS`` of the page in the ``html`` and ``final_url`` columns."""
 
     def read(lines: Column) -> Column:
         return F.struct(
-            profile.text_snapshot(lines, site).alias("raw_text_snapshot"),
+            profile.text_snapshot(lines, site).alias("snapshot"),
             profile.heading(lines, site).alias("heading"),
-            _labelled_fields(profile.segments(lines, site)).alias("labelled"),
+            _labelled_values(profile.segments(lines, site)).alias("values"),
         )
 
-    parsed = spread(pages).withColumn("_page", let(markup.text_lines("html"), read))
-    address = F.col(f"_page.labelled.{ADDRESS_FIELD}")
-    return parsed.select(
-        *keep,
-        or_empty("final_url").alias("final_detail_url"),
-        markup.title("html").alias("page_title"),
-        profile.error_flag("html", site).alias("page_error_flag"),
-        "_page.raw_text_snapshot",
-        "_page.heading.*",
-        "_page.labelled.*",
-        address.alias("practice_address_full"),
-        fields.postal_code(address, site).alias("practice_postal_code"),
-    )
+    def flatten(page: Column) -> Column:
+        address = page["values"][LABELLED_FIELDS.index(ADDRESS_FIELD)]
+        return F.struct(
+            or_empty("final_url").alias("final_detail_url"),
+            markup.title("html").alias("page_title"),
+            profile.error_flag("html", site).alias("page_error_flag"),
+            page["snapshot"].alias("raw_text_snapshot"),
+            *(page["heading"][name].alias(name) for name in ("detail_name", "detail_license")),
+            *_labelled_columns(page["values"]),
+            address.alias("practice_address_full"),
+            fields.postal_code(address, site).alias("practice_postal_code"),
+        )
+
+    return let(let(markup.text_lines("html"), read), flatten)
 
 
 def extract_profiles(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The full profile of every successful capture."""
-    return parse_profiles(captures.where(is_success()), ["capture_id"], site).dropDuplicates(["capture_id"])
+    pages = per_capture(captures.where(is_success()), page_profile(site).alias("profile"))
+    return pages.select("capture_id", "profile.*")
 
 
 def extract_labelled_fields(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The labelled fields of every successful capture."""
-    pages = per_capture(captures.where(is_success()), _labelled_fields(page_segments(site)).alias("labelled"))
-    return pages.select("capture_id", "labelled.*")
+    pages = per_capture(captures.where(is_success()), _labelled_values(page_segments(site)).alias("values"))
+    return pages.select("capture_id", *_labelled_columns(F.col("values")))
 
 
 def extract_headings(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -21,9 +21,12 @@ _SPLIT_BYTES = 128 * 1024 * 1024
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Register text compresses so well that the default minimum leaves small jobs on a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Jobs and micro-batches repeat the same plans, and these let them share the generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import requests
-from rollbook.operators.profiles import PROFILE_COLUMNS, parse_profiles
+from rollbook.operators.profiles import PROFILE_COLUMNS, page_profile
 from rollbook.runtime import materialize, run_together
 from rollbook.schemas import DONE_KEYS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
@@ -25,6 +25,7 @@ class ProfileTables:
 
     def __init__(self, spark: SparkSession, output: str, done: DataFrame, site: Site = DEFAULT_SITE):
         self.spark, self.site, self.skipped = spark, site, done.select("record_key").distinct()
+        self.profile = page_profile(site)
         self.profiles = KeyedTable(spark, f"{output}/profiles", PROFILES, ["record_key"])
         self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"])
         self.done_keys = KeyedTable(spark, f"{output}/done_keys", DECIDED_KEYS, ["record_key"])
@@ -41,7 +42,7 @@ class ProfileTables:
         )
         rank = requests.attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
         better = candidates.where(F.col("stored").isNull() | (rank < requests.attempt_rank(F.col("stored"))))
-        return parse_profiles(better, better.drop("html", "final_url").columns, self.site)
+        return better.withColumn("profile", self.profile).select("*", "profile.*").drop("html", "profile")
 
     def _new_totals(self, changes: DataFrame, step: int) -> DataFrame:
         processed = F.col("stored").isNull().cast("int")
