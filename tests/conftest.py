@@ -5,6 +5,7 @@ import pytest
 
 from rollbook import build_session
 from rollbook.sources.formats import FileFormat
+from tests.support import CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -43,14 +44,8 @@ def small_dir(data_root):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small data in many partitions and join it by shuffles, as happens to large data."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+    before = {name: spark.conf.get(name) for name in CLUSTER_SETTINGS}
+    for name, value in CLUSTER_SETTINGS.items():
         spark.conf.set(name, value)
     yield
     for name, value in before.items():

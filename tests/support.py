@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from rollbook.schemas import TABLES
 from rollbook.sources.store import Store
 
+# Keep small data in many partitions and join it by shuffles, as happens to large data.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def run_side_by_side(request, parameter, work):
+    """For a fixture: a finished future of ``work`` for each selected test's parameter.
+
+    Small queries mostly wait for planning and scheduling, so running several at once saves minutes.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    values = [test.callspec.params[parameter] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {value: pool.submit(work, value) for value in values}
+
 
 def at(seconds):
     return datetime(2026, 1, 1) + timedelta(seconds=seconds)
@@ -41,9 +60,8 @@ def rows_of(df):
 def evaluate(spark, texts, expression):
     """The value of an expression over the column ``text``, for each of the texts."""
     table = spark.createDataFrame(pa.table({"no": range(len(texts)), "text": pa.array(texts, pa.string())}))
-    return [
-        row["value"] for row in sorted(rows_of(table.select("no", expression.alias("value"))), key=lambda r: r["no"])
-    ]
+    values = rows_of(table.repartition(4).select("no", expression.alias("value")))
+    return [row["value"] for row in sorted(values, key=lambda row: row["no"])]
 
 
 def run_sql(data_dir, statement):

@@ -7,31 +7,34 @@ import pytest
 from rollbook import cli
 from rollbook.plans import details, listings, profiles
 from rollbook.schemas import TABLES
-from tests.support import read_csv_output, save
+from tests.support import read_csv_output, run_side_by_side, save
 
 QUERIES = cli.named_queries()
 FIXED_ROWS = {"duplicate_summary": 3, "stage_counts": 3, "progress_counters": 1}
 
 
-def plan_of(df, capsys):
-    df.explain()
-    return capsys.readouterr().out
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def empty_results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
         save(folder, name, [])
-    return str(folder)
+
+    def run(name):
+        result = QUERIES[name](spark, str(folder))
+        return plan_of(result), result.collect()
+
+    return run_side_by_side(request, "name", run)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_and_no_cross_join(spark, empty_dir, capsys, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = plan_of(result, capsys)
+def test_empty_tables_and_no_cross_join(empty_results, name):
+    plan, rows = empty_results[name].result()
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+    assert len(rows) == FIXED_ROWS.get(name, 0)
     assert QUERIES[name].__doc__
 
 
@@ -46,13 +49,14 @@ def test_empty_tables_and_no_cross_join(spark, empty_dir, capsys, name):
         (profiles.unknown_labels, 1),
     ],
 )
-def test_pages_are_scanned_once_and_in_python_only_for_nesting(spark, small_dir, capsys, query, python_passes):
-    plan = plan_of(query(spark, small_dir), capsys)
+def test_pages_are_scanned_once_and_in_python_only_for_nesting(spark, small_dir, query, python_passes):
+    plan = plan_of(query(spark, small_dir))
     assert (plan.count("FileScan"), plan.count("EvalPython")) == (1, python_passes)
 
 
 def test_request_outcomes_do_not_read_the_html(spark, small_dir, capsys):
-    assert "html" not in plan_of(details.progress_counters(spark, small_dir), capsys)
+    details.progress_counters(spark, small_dir).explain("formatted")
+    assert "html:string" not in capsys.readouterr().out
 
 
 def test_command_line_runs_jobs_queries_and_streams(spark, small_dir, tmp_path, capsys):

@@ -26,7 +26,7 @@ from rollbook.plans import (
 )
 from rollbook.schemas import ADDRESS_FIELD, PLACE_FIELD, SPECIALTY_FIELD
 from tests import samples
-from tests.support import assert_same_rows, at, run_sql, save
+from tests.support import CLUSTER_SETTINGS, assert_same_rows, at, rows_of, run_side_by_side, run_sql, save
 
 STATEMENTS = {
     indexing.upsert_snapshot: indexing_sql.MERGED_SNAPSHOT,
@@ -153,11 +153,24 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_side_by_side(request, "query", lambda query: rows_of(query(spark, data_dir)))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    session = spark.newSession()
+    for name, value in CLUSTER_SETTINGS.items():
+        session.conf.set(name, value)
+    return run_side_by_side(request, "query", lambda query: rows_of(query(session, awkward_dir)))
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[query]))
+def test_query_matches_sql(sample_results, data_dir, query):
+    assert_same_rows(sample_results[query].result(), run_sql(data_dir, STATEMENTS[query]))
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_sql_on_awkward_rows(spark, like_a_cluster, awkward_dir, query):
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[query]))
+def test_query_matches_sql_on_awkward_rows(awkward_results, awkward_dir, query):
+    assert_same_rows(awkward_results[query].result(), run_sql(awkward_dir, STATEMENTS[query]))
