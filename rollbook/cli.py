@@ -17,7 +17,7 @@ from rollbook import plans, schemas
 from rollbook.jobs import dedup, deliveries, details, exports, index, maintenance, registry
 from rollbook.jobs.result import JobResult, finish
 from rollbook.runtime import build_session
-from rollbook.site import DEFAULT_SITE, Site
+from rollbook.site import Site
 from rollbook.sources.store import publish_all
 from rollbook.streaming import changes, health, licenses, profiles
 from rollbook.streaming import index as index_stream
@@ -82,38 +82,73 @@ STREAMS = {
     changes.stream_profile_changes: schemas.DETAIL_RECORDS,
 }
 
+OPTION_HELP = {
+    "output": "folder that holds the job's tables and, for a later run, its progress",
+    "captures": "table of captured pages",
+    "listing_captures": "table of captured listing pages",
+    "detail_captures": "table of captured profile pages",
+    "index": "raw index",
+    "index_a": "raw index of the letter-A crawl",
+    "index_az": "raw index of the A-Z crawl",
+    "feed_files": "table of delivered CSV files",
+    "worklist": "records that need a profile",
+    "details": "detail records",
+    "done_keys": "keys that were handled elsewhere",
+    "stored_snapshot": "snapshot to build on; it is only read",
+    "stop_at": "LETTER or LETTER:PAGE at which to stop, leaving the rest for a later run",
+    "every": 'keep running and look for new files at this interval, such as "1 minute"',
+    "name": "a function of rollbook.plans",
+    "data_dir": "folder of NAME.parquet tables",
+    "site": "JSON file of settings for another register",
+}
+
+
+def _site(path: str) -> Site:
+    try:
+        return Site.from_json(path)
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    if job in STREAMS:
+        command.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
+        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
+    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        command.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=_site if name == "site" else str,
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+            help=OPTION_HELP[name],
+        )
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Turn captured register pages into clean tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in (*JOBS, *STREAMS):
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        if job in STREAMS:
-            command.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
-            command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-        for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-            if name == "site":
-                command.add_argument(
-                    "--site", type=Site.from_json, default=DEFAULT_SITE, help="JSON file of site settings"
-                )
-            else:
-                command.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty)
+        _add_options(command, job)
     return parser
 
 
+def _run(job: Callable, **options) -> dict:
+    spark = SparkSession.getActiveSession() or build_session()
+    if job in STREAMS:
+        stream = read_arrivals(spark, options.pop("arrivals"), STREAMS[job], options.pop("files_per_batch"))
+        return {"rows": job(stream, **options).count()}
+    return job(spark, **options).report
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report as a line of JSON."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    job, spark = options.pop("job"), SparkSession.getActiveSession() or build_session()
-    if job in STREAMS:
-        stream = read_arrivals(spark, options.pop("arrivals"), STREAMS[job], options.pop("files_per_batch"))
-        report = {"rows": job(stream, **options).count()}
-    else:
-        report = job(spark, **options).report
-    print(json.dumps(report))
+    try:
+        print(json.dumps(_run(**options)))
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"rollbook: error: {error}") from error

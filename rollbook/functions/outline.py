@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from html import unescape
 from html.entities import html5
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,11 +28,15 @@ _END_TAG, _START_TAG = rf"/({TAG_NAME}){ATTRIBUTES}>", rf"({TAG_NAME})({ATTRIBUT
 _TOKEN = re.compile(rf"({TEXT})(?:<(?:{_END_TAG}|({UNSEEN})|{_START_TAG})|{PAGE_END})", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w++;?|[A-Za-z0-9]++[;=]?)", re.ASCII)
+# Eight digits are already beyond Unicode, and thousands of them would make ``unescape`` raise.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 
 # The elements that HTML defines as having no content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_PAGES_AT_ONCE = 64
+
 _SPAN = pa.struct([("start", pa.int32()), ("size", pa.int32())])
 _LINK = pa.struct(
     [
@@ -66,7 +71,7 @@ def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) ->
     """The page's trimmed text nodes, and ``(element, attributes, block)`` for each wanted tag."""
     nodes, found, open_by_tag = [], [], defaultdict(list)
     current = _Element("", None, 0)
-    for text, end_tag, unseen, tag, attributes in _TOKEN.findall(html):
+    for text, end_tag, unseen, tag, attributes in _TOKEN.findall(_LONG_NUMBER.sub(r"&#\1", html)):
         if text:
             current.children += 1
             current.is_sole_text = current.children == 1
@@ -134,7 +139,10 @@ def _label_texts(html: str) -> list[str]:
 def _per_page(html: Column | str, read: Callable[[str], object], result: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def scan_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(page or "") for page in pages.to_pylist()], result)
+        # Converting a few pages at a time keeps the garbage collector from walking a whole batch's objects.
+        groups = batched(pages.to_pylist(), _PAGES_AT_ONCE)
+        parts = (pa.array([read(page or "") for page in group], result) for group in groups)
+        return pa.chunked_array(list(parts), result).combine_chunks()
 
     return scan_pages(html)
 

@@ -14,9 +14,8 @@ from rollbook.sources.tables import read_input
 
 def check_feed_headers(spark: SparkSession, feed_files: str, output: str, site: Site = DEFAULT_SITE) -> JobResult:
     """Find each file's columns by alias, and list the files without a license column in ``refused_files``."""
-    resolved = materialize(
-        feeds.resolve_headers(read_input(spark, feed_files, schemas.FEED_FILES), site).drop("content")
-    )
+    files = read_input(spark, feed_files, schemas.FEED_FILES)
+    resolved = materialize(feeds.resolve_headers(files, site).drop("content"))
     n_refused = publish(feeds.refused_files(resolved), f"{output}/refused_files")
     return finish("check feed headers", feeds.header_report(resolved), {"refused_files": n_refused})
 

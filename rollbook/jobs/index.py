@@ -5,6 +5,7 @@ from that journal step and written at most once, so a run that dies at any point
 next, and no page is ever appended twice.
 """
 
+import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from rollbook.schemas import INDEX_COLUMNS, INT, LONG, TEXT, VISITS, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV
 from rollbook.sources.store import KeyedTable, Store
-from rollbook.sources.tables import read_input, read_snapshot
+from rollbook.sources.tables import read_input, read_optional
 
 CURSORS = schema(run_id=LONG, letter=TEXT, page=INT)
 
@@ -46,6 +47,12 @@ def _position(letter: Column | str, page: Column | str) -> Column:
     return F.named_struct(F.lit("letter"), letter, F.lit("page"), page)
 
 
+def _stop_position(stop_at: str) -> Column:
+    if not (parts := re.fullmatch("([A-Z])(?::([0-9]{1,9}))?", stop_at)):
+        raise ValueError(f"Cannot stop at {stop_at!r}: give a capital letter and optionally a page, such as S or S:4")
+    return _position(F.lit(parts[1]), F.lit(int(parts[2] or 1)))
+
+
 def _unvisited(captures: DataFrame, out: IndexOutput) -> DataFrame:
     """The captures from each run's cursor on, and those of earlier pages that had not yet arrived."""
     cursors = out.cursors.read().select("run_id", _position("letter", "page").alias("cursor"))
@@ -63,9 +70,8 @@ def _snapshot_changes(out: IndexOutput, stored: DataFrame, step: int) -> DataFra
     if is_update:
         touched = index_records(out.visits.read_step(step)).select(keys).distinct()
         writes = salted_join(writes, touched, keys, "left_semi")
-    return snapshots.merge_snapshots(
-        stored, snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER), keys, is_update
-    )
+    reduced = snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER)
+    return snapshots.merge_snapshots(stored, reduced, keys, only_new=is_update)
 
 
 def _publish(spark: SparkSession, out: IndexOutput, crawl: Crawl, stored: DataFrame, step: int) -> dict:
@@ -105,10 +111,9 @@ def index_crawl(
     """
     out = IndexOutput(spark, output, crawl)
     pages = read_input(spark, captures, schemas.LISTING_CAPTURES).where(F.col("crawl_mode") == crawl.mode)
-    stored = read_snapshot(spark, stored_snapshot, out.snapshot.schema, out.snapshot.keys)
+    stored = read_optional(spark, stored_snapshot, out.snapshot.schema)
     if stop_at:
-        letter, _, page = stop_at.partition(":")
-        pages = pages.where(_position("query_letter", "page") < _position(F.lit(letter), F.lit(int(page or 1))))
+        pages = pages.where(_position("query_letter", "page") < _stop_position(stop_at))
 
     last_step = out.visits.last_step()
     if last_step is None:

@@ -10,7 +10,7 @@ from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import history, presence, snapshots
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.sources.store import KeyedTable, publish_all
-from rollbook.sources.tables import read_input, read_snapshot
+from rollbook.sources.tables import read_input, read_optional
 
 
 def _upsert(
@@ -20,7 +20,7 @@ def _upsert(
     feed = read_input(spark, index, schemas.INDEX_AZ, required=[*keys, "name", "detail_url", "seen_at"], position="seq")
     new = snapshots.reduce_writes(nulls_to_empty(feed), keys, snapshots.FEED_ORDER)
     is_update = table.exists()
-    stored = table.read() if is_update else read_snapshot(spark, seed, schema, keys)
+    stored = table.read() if is_update else read_optional(spark, seed, schema)
     table.update(snapshots.merge_snapshots(stored, new, keys, only_new=is_update))
     return finish("upsert", table.read(), {"created": not is_update})
 
@@ -44,9 +44,8 @@ def _read_records(spark: SparkSession, details: str) -> DataFrame:
 
 def track_profile_changes(spark: SparkSession, details: str, output: str) -> JobResult:
     """Write ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
-    return finish(
-        "track profiles", *publish_all(output, profiles=history.track_profiles(_read_records(spark, details)))
-    )
+    profiles = history.track_profiles(_read_records(spark, details))
+    return finish("track profiles", *publish_all(output, profiles=profiles))
 
 
 def profile_versions(spark: SparkSession, details: str, output: str) -> JobResult:
@@ -57,9 +56,8 @@ def profile_versions(spark: SparkSession, details: str, output: str) -> JobResul
 
 def run_summary(spark: SparkSession, index: str, details: str, output: str) -> JobResult:
     """Write ``runs``: per month, the crawl's time span, its licenses, the new ones and the changed profiles."""
-    months = presence.monthly_runs(
-        read_input(spark, index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"])
-    )
+    sightings = read_input(spark, index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"])
+    months = presence.monthly_runs(sightings)
     updates = history.updates_per_month(_read_records(spark, details))
     runs = months.join(updates, "run_month", "left").fillna(0, ["updated_profiles"])
     return finish("run summary", *publish_all(output, runs=runs))

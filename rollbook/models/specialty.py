@@ -60,9 +60,8 @@ def evaluate(predicted: DataFrame) -> dict:
     """Accuracy on the labelled holdout, beside that of always answering the commonest training label."""
     known = F.col("known_specialty")
     labelled = predicted.where(known != "")
-    commonest = labelled.where(~F.col("is_holdout")).groupBy(known).count().agg(
-        F.max_by(known, F.struct("count", known))
-    )
+    label_counts = labelled.where(~F.col("is_holdout")).groupBy(known).count()
+    commonest = label_counts.agg(F.max_by(known, F.struct("count", known)))
     holdout = labelled.where("is_holdout").withColumn("commonest", commonest.scalar())
     report = holdout.agg(
         F.count("*").alias("holdout_profiles"),

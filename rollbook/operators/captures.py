@@ -58,12 +58,10 @@ def text_lines(pages: DataFrame) -> DataFrame:
 
 def page_snapshots(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each page's title, the top of its text and its number of lines."""
-    read = spread(pages).select(
-        "page_id", markup.title("html").alias("title"), markup.text_lines("html").alias("lines")
-    )
+    read = spread(pages).withColumns({"page_title": markup.title("html"), "lines": markup.text_lines("html")})
     return read.select(
         "page_id",
-        F.col("title").alias("page_title"),
+        "page_title",
         profile.text_snapshot(F.col("lines"), site).alias("raw_text_snapshot"),
         F.size("lines").alias("n_lines"),
     )

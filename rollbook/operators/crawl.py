@@ -29,6 +29,7 @@ _PAGES_PER_BLOCK = 50_000
 class Crawl:
     """How one kind of crawl turns its captures into records.
 
+    ``all_letters`` puts the search letter in the raw index, and ``letters`` limits the searches that count.
     ``retries`` grades the attempts of each page; otherwise a page's first answer counts.
     ``page_check`` is a test on the HTML that a capture must pass to be used.
     """
@@ -150,9 +151,8 @@ def visit_pages(
     if crawl.retries:
         return resolve_page_attempts(attempts, totals, site)
     usable = _expected_attempts(attempts.where("is_usable"), totals)
-    return first_per_key(
-        usable.select(*PAGE, "total_pages", "capture_id", "captured_at", "records"), PAGE, ["capture_id"]
-    )
+    answers = usable.select(*PAGE, "total_pages", "capture_id", "captured_at", "records")
+    return first_per_key(answers, PAGE, ["capture_id"])
 
 
 def index_records(visits: DataFrame) -> DataFrame:
@@ -209,9 +209,8 @@ def pending_pages(cursors: DataFrame, totals: DataFrame) -> DataFrame:
     last = F.coalesce("total_pages", F.lit(1))
 
     # A long search is dealt out in blocks before its pages are listed, so no one task lists them all.
-    blocks = ranges.where(first <= last).withColumn(
-        "start", F.explode(F.sequence(first, last, F.lit(_PAGES_PER_BLOCK)))
-    )
+    starts = F.sequence(first, last, F.lit(_PAGES_PER_BLOCK))
+    blocks = ranges.where(first <= last).withColumn("start", F.explode(starts))
     pages = F.sequence("start", F.col("start") + F.least(last - F.col("start"), F.lit(_PAGES_PER_BLOCK - 1)))
     cores = cursors.sparkSession.sparkContext.defaultParallelism
     return blocks.repartition(cores).select(*keys, F.explode(pages).alias("page"), "total_pages")

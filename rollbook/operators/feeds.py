@@ -75,9 +75,8 @@ def refused_files(resolved: DataFrame) -> DataFrame:
 
 def rejected_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; ``record_no`` counts all the file's records from 0."""
-    records = _with_header(files).select(
-        "file_id", "header", F.posexplode(_data_records()).alias("record_no", "record")
-    )
+    numbered = F.posexplode(_data_records()).alias("record_no", "record")
+    records = _with_header(files).select("file_id", "header", numbered)
     return records.where(~_fits_header(F.col("record"))).drop("header")
 
 

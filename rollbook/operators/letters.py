@@ -83,12 +83,13 @@ def greedy_cover(index: DataFrame) -> DataFrame:
     One pass checks every step of a guessed order at once and returns at most 26 by 26 counts. Each
     pass settles at least one more step, and usually several.
     """
-    sets = materialize(_letter_sets(index))
+    sets, per_letter = materialize(_letter_sets(index)), _licenses_per_letter()
     order, checked = list(_BITS), None
     while order != checked:
-        found_at = dict(sets.groupBy(_first_step(order)).agg(_licenses_per_letter()).collect())
+        found_at = dict(sets.groupBy(_first_step(order)).agg(per_letter).collect())
         order, checked = _improve(order, found_at), order
 
+    # At most 26 rows, one per letter that adds anything.
     steps = sets.groupBy(_first_step(order)).agg(F.sum("licenses").alias("n_new"))
     so_far = Window.orderBy("step")
     n_covered = F.sum("n_new").over(so_far)

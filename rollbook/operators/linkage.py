@@ -18,6 +18,7 @@ _MIN_PHONE_DIGITS = 8
 
 def _group_by_ties(members: DataFrame, ties: DataFrame, member: str, leader: Column) -> DataFrame:
     """Add ``leader`` and ``n_members`` of each member's group, which is all that chains of shared ties reach."""
+    # Members and ties are both nodes, told apart by a prefix, so a tie with n members makes n edges and not n².
     as_node = F.concat(F.lit("m"), member)
     components = connected_components(ties, as_node, F.concat(F.lit("t"), "tie"))
     placed = members.withColumn("node", as_node).join(components, "node", "left")
@@ -47,9 +48,8 @@ def organisations(records: DataFrame) -> DataFrame:
     ties = rows.select("address", F.explode(numbers).alias("tie")).where(F.length("tie") >= _MIN_PHONE_DIGITS)
     addresses = rows.groupBy("address").agg(F.count("*").alias("n_records"))
     busiest = F.min_by("address", F.struct(-F.col("n_records"), "address"))
-    return _group_by_ties(addresses, ties, "address", busiest).toDF(
-        "address", "n_records", "main_address", "n_addresses"
-    )
+    grouped = _group_by_ties(addresses, ties, "address", busiest)
+    return grouped.toDF("address", "n_records", "main_address", "n_addresses")
 
 
 def similar_addresses(records: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:

@@ -46,9 +46,7 @@ def certificate_status(records: DataFrame, warning_days: int = 90) -> DataFrame:
 
 def specialty_headcount(records: DataFrame) -> DataFrame:
     """Practitioners per specialty and postal sector, per specialty, per sector and in all."""
-    named = F.array_except(
-        F.transform(pieces(SPECIALTY_FIELD), fields.value_before_date), F.lit([""])
-    )
+    named = F.array_except(F.transform(pieces(SPECIALTY_FIELD), fields.value_before_date), F.lit([""]))
     rows = current_profiles(records, [SPECIALTY_FIELD, "practice_postal_code"]).select(
         F.posexplode_outer(named).alias("pos", "specialty"),
         fields.postal_sector("practice_postal_code").alias("postal_sector"),

@@ -15,7 +15,7 @@ def _licensed(index: DataFrame) -> DataFrame:
 
 
 def _calendar(index: DataFrame) -> Column:
-    """The months that the index has, in order, as a scalar subquery."""
+    """The months that the index has, twelve a year and in order, as a scalar subquery."""
     return index.select("run_month").distinct().agg(F.sort_array(F.collect_list("run_month"))).scalar()
 
 
@@ -47,14 +47,14 @@ def monthly_changes(index: DataFrame) -> DataFrame:
     is_renamed = (old_name != name) & (old_name != "") & (name != "")
     arrival = F.when(old_name.isNull() & (month_no > 1), "added").when(is_renamed, "renamed")
     departure = F.when(~F.col("stays") & F.col("next_month").isNotNull(), "removed")
+    # A row tells of its own month how the license arrived, and of the next month whether it left.
     changes = F.stack(
         F.lit(2),
         *(F.col("run_month"), F.col("license"), arrival, old_name, name),
         *(F.col("next_month"), F.col("license"), departure, name, F.lit(None)),
     )
-    return monthly.select(changes.alias("run_month", "license", "change_type", "old_name", "new_name")).dropna(
-        subset="change_type"
-    )
+    rows = monthly.select(changes.alias("run_month", "license", "change_type", "old_name", "new_name"))
+    return rows.dropna(subset="change_type")
 
 
 def presence_spans(index: DataFrame) -> DataFrame:

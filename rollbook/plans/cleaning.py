@@ -19,9 +19,8 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamp_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail record's lineage: the month in which it was really fetched, and where it was requested."""
     fetches = read_table(spark, data_dir, "detail_records").select("record_id", "license", "fetched_at")
-    return columns.stamp_run(
-        fetches, "fetched_at", {"scrape_status": "success", "detail_post_url": DEFAULT_SITE.detail_url}
-    )
+    lineage = {"scrape_status": "success", "detail_post_url": DEFAULT_SITE.detail_url}
+    return columns.stamp_run(fetches, "fetched_at", lineage)
 
 
 def split_value_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,15 @@ class KeyedTable:
         if not 0 < n_folders <= self.compact_every:
             untouched = self.read(step).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
             changes, write = changes.where(~F.col(_DELETED)).unionByName(untouched), self._store.replace
-        write(changes.withColumn(_STEP, F.lit(step).cast(LONG)), step)
+        write(changes.select("*", F.lit(step).cast(LONG).alias(_STEP, metadata={"keys": self.keys})), step)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any Parquet output. A keyed table is recognised by the keys in its schema."""
+    rows = Store(spark, path).read()
+    if _STEP not in rows.columns:
+        return rows
+    return KeyedTable(spark, path, rows.drop(_STEP, _DELETED).schema, rows.schema[_STEP].metadata["keys"]).read()
 
 
 def publish(df: DataFrame, path: str, file_format: FileFormat = PARQUET) -> int:

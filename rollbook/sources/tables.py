@@ -15,7 +15,7 @@ from rollbook.operators.ordering import number_rows
 from rollbook.runtime import empty_frame
 from rollbook.schemas import TABLES, TEXT
 from rollbook.sources.formats import CSV_DIALECT, JSON_LINES
-from rollbook.sources.store import KeyedTable, Store, is_store
+from rollbook.sources.store import Store, is_store, read_output
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,6 +58,18 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
     return lines.select(parsed.alias("row"), n_fields.alias("n_fields")).select("row.*", "n_fields")
 
 
+def _read_any(spark: SparkSession, path: str, position: str | None) -> DataFrame:
+    filesystem.require(spark, path)
+    is_output = is_store(spark, path)
+    folders = Store(spark, path).folders() if is_output else [path]
+    if not folders:
+        raise FileNotFoundError(f"No write to {path} has finished")
+    holds_csv = any(filesystem.any_match(spark, folders[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
+    if holds_csv or path.lower().endswith(".csv"):
+        return read_string_csv(spark, *map(filesystem.literal, folders), position=position)
+    return read_output(spark, path) if is_output else spark.read.parquet(filesystem.literal(path))
+
+
 def read_input(
     spark: SparkSession,
     path: str,
@@ -65,23 +77,19 @@ def read_input(
     required: Sequence[str] | None = None,
     position: str | None = None,
 ) -> DataFrame:
-    """A job's input: Parquet, CSV, or the output of another job.
+    """A job's input: Parquet or CSV, which may be the output of another job.
 
     The input keeps its own columns under trimmed names, with the types of ``schema`` or else as text.
     It must have the ``required`` columns, by default all of the schema. ``position`` names the column
-    that orders its rows; CSV input without it gets its file order.
+    that orders its rows; without it, CSV input is taken in file order and Parquet input by its ``seq``.
     """
-    filesystem.require(spark, path)
-    paths = Store(spark, path).folders() if is_store(spark, path) else [path]
-    if not paths:
-        raise FileNotFoundError(f"No write to {path} has finished")
-    is_csv = any(filesystem.any_match(spark, paths[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
-    paths = [filesystem.literal(folder) for folder in paths]
-    if is_csv or path.lower().endswith(".csv"):
-        df = read_string_csv(spark, *paths, position=position)
-    else:
-        df = spark.read.parquet(*paths)
-    df = conform_headers(df, [*(schema.names if required is None else required), *filter(None, [position])])
+    df = _read_any(spark, path, position)
+    required = list(schema.names if required is None else required)
+    if position:
+        required.append(position)
+        if position not in df.columns and "seq" in df.columns:
+            df = df.withColumn(position, F.col("seq"))
+    df = conform_headers(df, required)
 
     types = {column.name: column.dataType for column in schema}
     mistyped = [column.name for column in df.schema if column.dataType != types.get(column.name, TEXT)]
@@ -93,10 +101,3 @@ def read_input(
 def read_optional(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     """The schema's columns of an input that may be left out, and is then empty."""
     return read_input(spark, path, schema).select(schema.names) if path else empty_frame(spark, schema)
-
-
-def read_snapshot(spark: SparkSession, path: str | None, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """An optional snapshot to build on: a plain table, or one that another job keeps up to date."""
-    if path and is_store(spark, path):
-        return KeyedTable(spark, path, schema, keys).read()
-    return read_optional(spark, path, schema)

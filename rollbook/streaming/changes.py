@@ -38,9 +38,8 @@ class ChangeTables:
 
     def apply(self, records: DataFrame, step: int) -> None:
         batch = F.lit(step).cast(LONG).alias("batch")
-        self.fetches.append(
-            trusted_records(records).select("license", *FETCH_ORDER, content_of().alias("content"), batch), step
-        )
+        arrived = trusted_records(records).select("license", *FETCH_ORDER, content_of().alias("content"), batch)
+        self.fetches.append(arrived, step)
 
         # An entry depends on its record and the one before, so it changes only if either is new.
         compared = FETCHES.last_before(FETCHES.slice(self._affected(step)), "previous", ["content", "batch"])

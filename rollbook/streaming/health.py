@@ -39,9 +39,8 @@ def stream_failure_rates(
         F.count_if("is_error_page").alias("n_error_pages"),
     )
     table = KeyedTable(captures.sparkSession, f"{output}/failure_rates", FAILURE_RATES, ["hour_start"])
-    run_stateful_batches(
-        hours.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests")), output, table.update, every
-    )
+    rates = hours.withColumn("failure_rate", F.col("n_failed") / F.col("n_requests"))
+    run_stateful_batches(rates, output, table.update, every)
     return table.read()
 
 

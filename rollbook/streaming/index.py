@@ -17,7 +17,7 @@ from rollbook.runtime import materialize, run_together
 from rollbook.schemas import INT, LONG, SNAPSHOT, TEXT, TIME, VISITS, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.store import KeyedTable, Store
-from rollbook.sources.tables import read_snapshot
+from rollbook.sources.tables import read_optional
 from rollbook.streaming.batches import run_batches
 
 RAW_INDEX = schema(
@@ -107,6 +107,6 @@ def stream_index_snapshot(
 ) -> DataFrame:
     """Keep ``snapshot``, ``raw_index`` and ``page_log`` as if all captures so far had been indexed at once."""
     spark = captures.sparkSession
-    tables = IndexTables(spark, output, read_snapshot(spark, stored_snapshot, SNAPSHOT, LICENSE_KEY), site)
+    tables = IndexTables(spark, output, read_optional(spark, stored_snapshot, SNAPSHOT), site)
     run_batches(crawl.parse_attempts(captures, crawl.REPAIR, site), output, tables.apply, every)
     return tables.snapshot.read() if tables.snapshot.exists() else tables.stored

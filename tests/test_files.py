@@ -1,4 +1,4 @@
-"""Delivered CSV text against Python's ``csv`` module, and exact round trips through every format."""
+"""Delivered CSV text against Python's ``csv`` module, and exact writing and reading back of every format."""
 
 import csv
 import hashlib

@@ -142,6 +142,7 @@ def test_hostile_pages_take_linear_time(spark):
         "<a " * size, "<a " + "b='c' " * size + ">", "<div>" * size, "A " * size, "<" * size, "</p>" * size, "<!" * size
     ]
     pages.append("<div>" + "A B " * size + '<a href="M1A">View more details</a>')
+    pages.append(f"<a href='&#{'9' * size}'>&#{'0' * size}65;")
     started = time.monotonic()
     evaluate(spark, pages, F.struct(markup.body_lines("text"), markup.title("text"), markup.start_tags("text")))
     for reader in (listing.records_by_position, listing.records_by_anchor, listing.records_by_block):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook import runtime
 from rollbook.schemas import LONG, schema
-from rollbook.sources.store import KeyedTable, Store
+from rollbook.sources.store import KeyedTable, Store, read_output
 from tests.support import all_files
 
 
@@ -52,6 +52,7 @@ def test_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
         expected |= {key: value for key, value, gone in changes if not gone}
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
         assert len(Store(spark, str(tmp_path)).folders()) <= 4
+    assert sorted(map(tuple, read_output(spark, str(tmp_path)).collect())) == sorted(expected.items())
 
 
 def test_checkpoints_go_to_the_configured_folder(spark, tmp_path):
