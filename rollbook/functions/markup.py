@@ -47,8 +47,13 @@ _OUTSIDE_BODY = rf"<{_tag('head')}{_HEAD_CONTENT}|<{_tag('title')}{_TITLE_CONTEN
 
 
 def _texts(html: Column | str, markup: str, tidy: Mapper) -> Column:
+    def read(node: Column) -> Column:
+        # Most nodes are printable ASCII without "&", and need no more than their outer spaces removed.
+        needs_work = node.rlike("[^ -%'-~]") | node.contains("  ")
+        return F.when(needs_work, tidy(decode_entities(node))).otherwise(F.trim(node))
+
     nodes = F.regexp_extract_all(or_empty(html), F.lit(rf"(?s)({TEXT})(?:(?:(?:{markup})\s*+)++|\z)"), 1)
-    return F.array_remove(F.transform(nodes, lambda node: tidy(decode_entities(node))), "")
+    return F.array_remove(F.transform(nodes, read), "")
 
 
 def text_nodes(html: Column | str) -> Column:
