@@ -40,9 +40,14 @@ def _up_to(tag: str) -> str:
     return rf"(?:{_PLAIN}(?!<{tag}){_MARKUP})*+{TEXT}(?=<{tag}|{PAGE_END})"
 
 
-# A head or title whose end tag is missing ends with the part of the page around it.
-_TITLE_CONTENT = _up_to("/" + _tag("title|head|body|html"))
-_HEAD_CONTENT = _up_to("/" + _tag("head|html"))
+def _content(closed_by: str) -> str:
+    """What follows a start tag, up to one of the named end tags; nothing if the tag closed itself."""
+    return f"(?>(?<=/>)|{_up_to('/' + _tag(closed_by))})"
+
+
+# A head or title whose end tag is missing ends with any element that may hold it.
+_TITLE_CONTENT = _content("title|svg|head|body|html")
+_HEAD_CONTENT = _content("head|html")
 _OUTSIDE_BODY = rf"<{_tag('head')}{_HEAD_CONTENT}|<{_tag('title')}{_TITLE_CONTENT}|{_MARKUP}"
 
 

@@ -85,6 +85,8 @@ def test_title_and_body(spark):
         "<header>not the head</header><title>cut <b",
         "<title></title><title>second</title>",
         "<title>a<!-- </title> -->b</title>",
+        "<head/><svg><title/></svg>visible<title>second</title>",
+        "<body><svg><title>icon</svg>visible",
         "no title",
         None,
     ]

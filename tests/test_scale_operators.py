@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.graph import connected_components
 from rollbook.operators.ordering import Ordering, number_rows
 from rollbook.operators.similarity import jaccard_pairs, pairs_within_two_edits
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import many_to_many_join, salted_join
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -46,6 +46,13 @@ def test_salted_join_spreads_a_hot_key(skewed):
     assert largest_share(salted_join(skewed, sizes, ["key"], rows_per_part=100)) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_is_paired_in_full_and_in_many_tasks(skewed):
+    left, right = (skewed.where("id < 600").select("key", F.col("id").alias(name)) for name in "ab")
+    pairs = many_to_many_join(left, right, ["key"], rows_per_part=10)
+    assert_same_rows(pairs, left.join(right, "key"))
+    assert largest_share(pairs) < 0.3
+
+
 def test_sliced_order_equals_a_window_over_the_key(skewed):
     ordering, value = Ordering(["key"], ["time", "id"]), F.col("value")
     rows = ordering.slice(skewed)
