@@ -1,4 +1,4 @@
-"""Read-only questions to whichever Hadoop file system holds a path."""
+"""Small requests to whichever Hadoop file system holds a path."""
 
 import re
 
@@ -43,3 +43,12 @@ def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
 def file_size(spark: SparkSession, path: str) -> int:
     filesystem, location = _locate(spark, path)
     return filesystem.getFileStatus(location).getLen()
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a write has just made in a new folder the suffix of their true format."""
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            filesystem, source = _locate(spark, f"{folder}/{name}")
+            if not filesystem.rename(source, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
+                raise OSError(f"Could not rename {folder}/{name}")

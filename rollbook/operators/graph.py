@@ -5,6 +5,7 @@ graph shrinks by a constant factor whatever its shape, so a chain of n nodes tak
 Edges are spread by both their ends, so no task holds all the edges of a hub.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import batched
@@ -24,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bounds a task's memory at this many Arrow batches of edges, whatever the size of its partition.
 _BATCHES_AT_ONCE = 16
+# Tasks with fewer edges would each see too little of the graph, and more passes would be needed.
+_EDGES_PER_TASK = 100_000
 
 
 def _root(parents: dict, node: tuple) -> tuple:
@@ -67,11 +70,13 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_edges(edges, F.col("a_leader"), F.col("b_leader"))
 
 
-def connected_components(pairs: DataFrame, one: Column, other: Column) -> DataFrame:
+def connected_components(
+    pairs: DataFrame, one: Column, other: Column, edges_per_task: int = _EDGES_PER_TASK
+) -> DataFrame:
     """``(node, component)`` for every node that has a neighbour. A component is named after one of its nodes."""
     edges, passes = _distinct_edges(pairs, one, other), []
-    while not edges.isEmpty():
-        passes.append(_leaders(edges, seed=len(passes)))
+    while n_edges := edges.count():
+        passes.append(_leaders(edges.coalesce(math.ceil(n_edges / edges_per_task)), seed=len(passes)))
         edges = _contract(edges, passes[-1])
 
     labels = edges.limit(0).toDF("node", "component")

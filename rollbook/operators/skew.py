@@ -19,7 +19,9 @@ _MAX_HOT_KEYS = 20_000
 _KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
 
 
-def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int, salt_by: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with a salt: a hot key's left rows are dealt over parts, and its right rows go to each."""
     key_hash, rows = F.xxhash64(*keys).alias(_KEY_HASH), F.col("count")
     heaviest = left.groupBy(key_hash).count().where(rows > rows_per_part).orderBy(rows.desc(), _KEY_HASH)
@@ -30,23 +32,29 @@ def _salted(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_par
         return side.select("*", key_hash).join(hot, _KEY_HASH, "left").withColumn(_SALT, salt).drop(_KEY_HASH, _PARTS)
 
     # The salt depends on the row alone, so a retried task deals its rows the same way.
-    dealt = with_salt(left, F.zeroifnull(F.pmod(F.xxhash64(*map(quoted, left.columns)), _PARTS)))
+    dealt = with_salt(left, F.zeroifnull(F.pmod(F.xxhash64(*map(quoted, salt_by or left.columns)), _PARTS)))
     return dealt, with_salt(right, F.expr(f"explode(sequence(0, coalesce({_PARTS}, 1) - 1))"))
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_part: int = 10_000
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_part: int = 10_000,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a left side with hot keys and a right side without.
 
     A right side under the session's broadcast threshold is broadcast. Beyond that, a pass over the
-    left side's keys finds the hot ones, and only those are salted.
+    left side's keys finds the hot ones, and only those are salted: by the whole row, or by the columns
+    in ``salt_by`` where rows are wide.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated right rows more than once")
     if fits_broadcast(right):
         return left.join(right, list(keys), how)
-    dealt, repeated = _salted(left, right, keys, rows_per_part)
+    dealt, repeated = _salted(left, right, keys, rows_per_part, salt_by)
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -10,6 +10,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import filesystem
@@ -91,6 +92,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Stored rows of a few fixed-width columns, marked for broadcast if a count finds at most ``max_rows``.
+
+    This spares a table of long texts its shuffle. With more rows the join shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

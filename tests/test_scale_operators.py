@@ -99,7 +99,7 @@ def test_components_of_a_long_chain_a_large_star_and_scattered_pieces(spark):
             larger |= smaller
             group_of.update(dict.fromkeys(smaller, larger))
 
-    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), F.col("a"), F.col("b"))
+    labels = connected_components(spark.createDataFrame(edges, "a long, b long"), F.col("a"), F.col("b"), 1000)
     found = [
         sorted(row["nodes"]) for row in rows_of(labels.groupBy("component").agg(F.collect_list("node").alias("nodes")))
     ]
