@@ -10,9 +10,9 @@ past the cut. A chunk's transfer matrix holds the best weight from each state at
 
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 from rollbook.llm.piece_model import SPACE_MARK, PieceModel
 
@@ -23,8 +23,7 @@ Matrix = dict[tuple[State, State], float]
 EDGE: State = (0, "")
 
 _UNKNOWN_PENALTY = 10.0
-_MEMO_ENTRIES = 400_000
-_LONGEST_MEMO_KEY = 64
+_MEMO_ENTRIES = 300_000
 
 
 class _Memo(dict):
@@ -37,9 +36,7 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        value = self.function(key)
-        if len(key) <= _LONGEST_MEMO_KEY:
-            self[key] = value
+        value = self[key] = self.function(key)
         return value
 
 
@@ -70,14 +67,18 @@ def states_along(matrices: Sequence[Matrix], start: State, end: State) -> list[S
 
 
 class Lattice:
-    """Searches within one chunk: ``text[begin:stop]``, where ``text`` adds a piece's length of context each side."""
+    """Searches within one chunk: ``text[begin:stop]``, where ``text`` adds a piece's length of context each side.
 
-    def __init__(self, model: PieceModel):
+    The words inside a chunk lie on every path, whatever the states at its ends. ``encode_words`` may supply their
+    packed ids from compiled code, which finds the same pieces several times faster.
+    """
+
+    def __init__(self, model: PieceModel, encode_words: Callable[[list[str]], Iterable[bytes]] | None = None):
         self._model = model
         self._prefixes = {piece[:length] for piece in model.scores for length in range(2, len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
         self._apart = _Memo(self._stay_apart)
-        self._word_ids = _Memo(lambda word: self._trace(word, 0, len(word), EDGE, EDGE))
+        self._word_ids, self._encode_words = {}, encode_words or self._trace_words
         # Where no piece spans the start of a word, every path passes there and words can be searched on their own.
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.scores)
         self._words = re.compile("(?s).+" if spans_words else f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+").findall
@@ -97,9 +98,25 @@ class Lattice:
         words = self._words(text[begin:stop])
         if len(words) < 2:
             return self._trace(text, begin, stop, start, end)
-        head = self._trace(text, begin, begin + len(words[0]), start, EDGE)
-        tail = self._trace(text, stop - len(words[-1]), stop, EDGE, end)
-        return head + b"".join(map(self._word_ids.__getitem__, words[1:-1])) + tail
+        # A whole word at either end of the document depends on no state, just like those inside.
+        head = tail = b""
+        if start != EDGE or not words[0].startswith(SPACE_MARK):
+            head = self._trace(text, begin, begin + len(words.pop(0)), start, EDGE)
+        if end != EDGE or words[-1].endswith(SPACE_MARK):
+            tail = self._trace(text, stop - len(words.pop()), stop, EDGE, end)
+        return head + self._inner_ids(words) + tail
+
+    def _inner_ids(self, words: list[str]) -> bytes:
+        known = self._word_ids
+        if len(known) >= _MEMO_ENTRIES:
+            # Common words are met early, so the newest entries are the ones to forget.
+            known = self._word_ids = dict(islice(known.items(), _MEMO_ENTRIES // 2))
+        if new := list(set(words).difference(known)):
+            known.update(zip(new, self._encode_words(new), strict=True))
+        return b"".join(map(known.__getitem__, words))
+
+    def _trace_words(self, words: list[str]) -> Iterable[bytes]:
+        return (self._trace(word, 0, len(word), EDGE, EDGE) for word in words)
 
     def _states_at(self, text: str, cut: int) -> list[State]:
         states = {(0, text[cut - 1])}

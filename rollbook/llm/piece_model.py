@@ -15,6 +15,8 @@ _PIECE_TEXT, _PIECE_SCORE, _PIECE_KIND = 1, 2, 3
 _MODEL_KIND, _ADDS_SPACE = 3, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+# Appended to a model, this normaliser message turns off the character map, the added space and the removal of spaces.
+WITHOUT_NORMALISATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class PieceModel(NamedTuple):

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from rollbook.functions.text import or_empty
 from rollbook.llm.batches import add_text_column, map_rows
 from rollbook.llm.piece_lattice import EDGE, Lattice, Matrix, State, product_of, states_along
-from rollbook.llm.piece_model import SPACE_MARK, PieceModel
+from rollbook.llm.piece_model import SPACE_MARK, WITHOUT_NORMALISATION, PieceModel
 from rollbook.runtime import shuffle_partitions, write_scratch_table
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
@@ -45,6 +45,22 @@ def _in_order(number: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(number, value)))[value]
 
 
+def _tracing_lattice(model: PieceModel) -> Lattice:
+    """A lattice that hands the unseen words inside a chunk to the tokenizer's compiled code, all in one call."""
+    encode_normalised = SentencePieceProcessor(model_proto=model.serialized + WITHOUT_NORMALISATION).encode
+    opens_word = np.array([surface.startswith(b" ") for surface in model.surfaces])
+    opens_word[model.unknown_id] = False
+    is_space = np.array([not surface.strip(b" ") for surface in model.surfaces])
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        ids = np.array(encode_normalised("".join(words)), "<i4")
+        cuts = 1 + np.flatnonzero(opens_word.take(ids[1:]) & ~is_space.take(ids[:-1]))
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *(cuts * ids.itemsize).tolist(), len(packed)])]
+
+    return Lattice(model, encode_words)
+
+
 def _cut(texts: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
     """The normalised chunks of each distinct document, spread over the cluster, with the document's n_copies."""
 
@@ -101,7 +117,7 @@ def _scan(matrices: DataFrame, group_size: int) -> DataFrame:
 
 def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int, group_size: int) -> DataFrame:
     def backtrace(rows: Iterator[tuple]) -> Iterator[tuple]:
-        lattice = Lattice(PieceModel(*model.value))
+        lattice = _tracing_lattice(PieceModel(*model.value))
         for key, number, n_copies, ends, *chunk in rows:
             yield key, number, n_copies, np.frombuffer(lattice.backtrace(*chunk, *_ends_from_json(ends)), "<i4")
 
@@ -119,7 +135,7 @@ def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int, grou
 def _encode_single_chunks(texts: DataFrame, model: Broadcast) -> DataFrame:
     def backtrace(rows: Iterator[tuple]) -> Iterator[tuple]:
         tables = PieceModel(*model.value)
-        lattice, normalize = Lattice(tables), SentencePieceProcessor(model_proto=tables.serialized).normalize
+        lattice, normalize = _tracing_lattice(tables), SentencePieceProcessor(model_proto=tables.serialized).normalize
         for key, text in rows:
             text = normalize(text)
             yield key, 1, np.frombuffer(lattice.backtrace(text, 0, len(text), EDGE, EDGE), "<i4")
@@ -132,7 +148,7 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_
 
     No search spans more than ``chunk_chars`` characters. With the defaults no scan step holds more than 512
     matrices, even for the longest string that Spark can store. Among unigram segmentations that tie, the choice is
-    fixed by the text and ``chunk_chars``. Without byte fallback, each unknown character gives one unknown id.
+    fixed by the text and ``chunk_chars``. Without byte fallback, a run of unknown characters may give several unknown ids.
 
     Null text counts as empty and has no ids. Every row gives one row, also a repeated one or one without an id.
     Other columns are ignored, and an empty table gives an empty result.
