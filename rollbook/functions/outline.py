@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.functions.markup import ATTRIBUTES, PAGE_END, TAG_NAME, TEXT, UNSEEN
+from rollbook.functions.markup import ATTRIBUTES, PAGE_END, TAG_NAME, TEXT, UNSEEN, VOID_TAGS
 from rollbook.site import Site
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -32,9 +32,6 @@ _ENTITY = re.compile(r"&(#\w++;?|[A-Za-z0-9]++[;=]?)", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 
-# The elements that HTML defines as having no content.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
 _PAGES_AT_ONCE = 64
 
 _SPAN = pa.struct([("start", pa.int32()), ("size", pa.int32())])
@@ -89,7 +86,7 @@ def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) ->
             if tag in wanted:
                 blocks = [open_by_tag[name][-1] for name in block_tags if open_by_tag[name]]
                 found.append((current, attributes, blocks[0] if blocks else None))
-            if unseen or tag in _VOID_TAGS or attributes[-2:] in _SELF_CLOSING:
+            if unseen or tag in VOID_TAGS or attributes[-2:] in _SELF_CLOSING:
                 current = current.close(len(nodes))
             else:
                 open_by_tag[tag].append(current)

@@ -1,5 +1,6 @@
 """The page expressions against the tree model on random markup, and against hand-worked edge cases."""
 
+import random
 import time
 from html import unescape
 from html.entities import html5
@@ -137,6 +138,17 @@ def test_another_site_needs_only_other_settings(spark):
     ]
 
 
+def test_head_and_title_end_by_nesting(spark):
+    rng = random.Random(0)
+    parts = [f"<{slash}{name}>" for name in "head title TITLE div svg body html".split() for slash in ("", "/")]
+    parts += ["<title/>", "<br>", "<!-- </title> -->", "<title>plain</title>", "<head><meta></head>", "a", "b &amp; c"]
+    pages = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)]
+    pages += ["<body><div><title>t</div>Displaying 10 records</body>", "<title>a</svg>b</title>", *PAGES[:500]]
+    both = F.struct(markup.title("text").alias("title"), markup.body_lines("text").alias("body"))
+    for page, found in zip(pages, evaluate(spark, pages, both)):
+        assert found == {"title": page_model.title(page), "body": page_model.lines(page, ("head", "title"))}, page
+
+
 def test_hostile_pages_take_linear_time(spark):
     # Pages made up to send a backtracking pattern or a recursive parser into the ground.
     size = 100_000
