@@ -17,6 +17,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 FILES_PER_BATCH = 1000
 
+# Keys never expire, so state lives in Spark's embedded RocksDB and not on the heap, and a batch uploads its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -34,7 +42,17 @@ def run_batches(stream: DataFrame, output: str, handle: BatchHandler, every: str
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer.foreachBatch(handle).start().awaitTermination()
+    # A stream copies the session's settings as it starts. Those that the user has chosen are respected.
+    settings = stream.sparkSession.conf
+    unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, _STATE_SETTINGS[name])
+        query = writer.foreachBatch(handle).start()
+    finally:
+        for name in unset:
+            settings.unset(name)
+    query.awaitTermination()
 
 
 def run_stateful_batches(stream: DataFrame, output: str, handle: BatchHandler, every: str | None = None) -> None:
