@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import plans, schemas
-from rollbook.jobs import dedup, deliveries, details, exports, index, maintenance, registry
+from rollbook.jobs import dedup, deliveries, details, exports, index, ingest, maintenance, registry
 from rollbook.jobs.result import JobResult, finish
 from rollbook.runtime import build_session
 from rollbook.site import Site
@@ -47,16 +47,20 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResu
 
 JOBS = (
     registry.build_registry,
+    ingest.load_responses,
+    ingest.ingest_stored_responses,
     index.index_one_letter,
     index.index_all_letters,
     index.index_with_repair,
     index.monthly_update,
+    index.update_shared_snapshot,
     dedup.validate_index,
     dedup.merge_and_dedupe,
     dedup.dedup_keep_first,
     dedup.duplicate_review,
     deliveries.check_feed_headers,
     deliveries.merge_feed_files,
+    deliveries.rejected_feed_records,
     details.enrich_with_details,
     details.route_dead_letters,
     details.retry_dead_letters,
@@ -64,6 +68,7 @@ JOBS = (
     maintenance.upsert_snapshot,
     maintenance.upsert_sightings,
     maintenance.track_profile_changes,
+    maintenance.refresh_profiles,
     maintenance.profile_versions,
     maintenance.run_summary,
     exports.export_details_csv,
@@ -75,6 +80,7 @@ JOBS = (
 # Each streaming job with the schema of the files that it reads.
 STREAMS = {
     index_stream.stream_index_snapshot: schemas.LISTING_CAPTURES,
+    index_stream.stream_crawl_exports: schemas.LISTING_CAPTURES,
     profiles.stream_profiles_once: schemas.DETAIL_CAPTURES,
     licenses.stream_new_licenses: schemas.INDEX_AZ,
     health.stream_failure_rates: schemas.DETAIL_CAPTURES,
@@ -94,7 +100,11 @@ OPTION_HELP = {
     "worklist": "records that need a profile",
     "details": "detail records",
     "done_keys": "keys that were handled elsewhere",
-    "stored_snapshot": "snapshot to build on; it is only read",
+    "listing_responses": "folder of stored listing responses, as JSON Lines",
+    "detail_responses": "folder of stored profile responses, as JSON Lines",
+    "retry": "also look failed keys up in the captures again",
+    "snapshot": "snapshot to update in place, which several index jobs may share",
+    "stored_snapshot": "what a snapshot that does not exist yet starts from; it is only read",
     "stop_at": "LETTER or LETTER:PAGE at which to stop, leaving the rest for a later run",
     "every": 'keep running and look for new files at this interval, such as "1 minute"',
     "name": "a function of rollbook.plans",
@@ -115,9 +125,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        kind = {"action": "store_true"} if parameter.default is False else {"type": _site if name == "site" else str}
         command.add_argument(
             f"--{name.replace('_', '-')}",
-            type=_site if name == "site" else str,
+            **kind,
             required=parameter.default is parameter.empty,
             default=parameter.default,
             help=OPTION_HELP[name],

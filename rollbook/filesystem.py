@@ -52,3 +52,9 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
             filesystem, source = _locate(spark, f"{folder}/{name}")
             if not filesystem.rename(source, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
                 raise OSError(f"Could not rename {folder}/{name}")
+
+
+def grandchildren(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
+    """``(child, name)`` for whatever matches a glob inside the children of a folder."""
+    filesystem, location = _locate(spark, f"{literal(folder)}/*/{pattern}")
+    return [tuple(status.getPath().toString().split("/")[-2:]) for status in filesystem.globStatus(location) or ()]

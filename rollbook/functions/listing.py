@@ -35,6 +35,11 @@ def shows_results(html: Column | str, site: Site) -> Column:
     return let(result_signs(html, site), lambda signs: signs["has_banner"] | signs["has_detail_link"])
 
 
+def announced_records(html: Column | str, site: Site) -> Column:
+    """The number of records that the visible text says the search has found, or null."""
+    return F.regexp_extract(F.array_join(markup.body_lines(html), " "), site.total_pattern, 1).try_cast("long")
+
+
 def total_pages(outline: Column, site: Site) -> Column:
     """The page that the pager's first "Last" link leads to, or 1."""
     last = first_where(outline["links"], lambda link: link["is_sole_text"] & (link["text"] == site.last_link_text))

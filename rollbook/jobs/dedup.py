@@ -15,16 +15,17 @@ from rollbook.runtime import materialize, run_together, spread
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV, CSV_WITH_BOM
 from rollbook.sources.store import Store, publish, publish_all
-from rollbook.sources.tables import read_input
+from rollbook.sources.tables import Inputs
 
 
-def _read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return read_input(spark, path, schemas.INDEX_AZ, required=["license"], position="seq")
+def _read_feed(inputs: Inputs, path: str, name: str = "index") -> DataFrame:
+    return inputs.read(name, path, schemas.INDEX_AZ, required=["license"], position="seq")
 
 
 def merge_feeds(spark: SparkSession, paths: Mapping[str, str], output: str) -> JobResult:
     """Write any number of named feeds as ``combined`` and, with earlier feeds winning, as ``registry``."""
-    sources = {name: _read_feed(spark, path) for name, path in paths.items()}
+    inputs = Inputs(spark, output)
+    sources = {name: _read_feed(inputs, path, name) for name, path in paths.items()}
     combined = spread(union_sources(sources))
 
     def write_registry() -> tuple[DataFrame, int]:
@@ -36,7 +37,7 @@ def merge_feeds(spark: SparkSession, paths: Mapping[str, str], output: str) -> J
         spark, write_registry, write_combined, *(feed.count for feed in sources.values())
     )
     report = {"rows_per_feed": dict(zip(sources, sizes)), "combined_rows": n_combined, "unique_licenses": n_unique}
-    return finish("merge feeds", registry, report)
+    return finish("merge feeds", registry, report | inputs.report)
 
 
 def merge_and_dedupe(spark: SparkSession, index_a: str, index_az: str, output: str) -> JobResult:
@@ -46,16 +47,18 @@ def merge_and_dedupe(spark: SparkSession, index_a: str, index_az: str, output: s
 
 def dedup_keep_first(spark: SparkSession, index: str, output: str) -> JobResult:
     """Write the first row of each license in a raw index as ``unique_licenses``."""
-    rows = empty_to_nulls(_read_feed(spark, index))
+    inputs = Inputs(spark, output)
+    rows = empty_to_nulls(_read_feed(inputs, index))
     unique = materialize(dedup.first_per_key(rows, ["license"], ["seq"]))
     write = partial(publish, unique.orderBy("seq"), f"{output}/unique_licenses", CSV)
     n_unique, n_raw = run_together(spark, write, rows.count)
-    return finish("deduplicate", unique, {"raw_rows": n_raw, "unique_licenses": n_unique})
+    return finish("deduplicate", unique, {"raw_rows": n_raw, "unique_licenses": n_unique} | inputs.report)
 
 
 def duplicate_review(spark: SparkSession, index: str, output: str) -> JobResult:
     """Write every row of a repeated license, sorted and numbered, as ``duplicate_review``, if there is any."""
-    rows = nulls_to_empty(_read_feed(spark, index))
+    inputs = Inputs(spark, output)
+    rows = nulls_to_empty(_read_feed(inputs, index))
     sizes = materialize(dedup.group_sizes(rows, ["license"]))
     report = sizes.agg(*dedup.duplication_measures(F.col("group_size"))).first().asDict()
     review = number_rows(dedup.duplicate_rows(rows, ["license"], sizes), ["license", "seq"], "review_no")
@@ -65,13 +68,15 @@ def duplicate_review(spark: SparkSession, index: str, output: str) -> JobResult:
         store.replace(review)
     elif store.last_step() is not None:
         store.clear()
-    return finish("duplicate review", review, report)
+    return finish("duplicate review", review, report | inputs.report)
 
 
 def validate_index(spark: SparkSession, index: str, output: str, site: Site = DEFAULT_SITE) -> JobResult:
     """Split a raw index into ``accepted`` rows and a ``quarantine`` that says why each row failed."""
-    rows = read_input(spark, index, schemas.INDEX_AZ, required=schemas.INDEX_COLUMNS)
+    inputs = Inputs(spark, output)
+    rows = inputs.read("index", index, schemas.INDEX_AZ, required=schemas.INDEX_COLUMNS)
     checked = index_quality.with_reasons(rows, site)
     passes = F.col("reasons") == ""
     accepted = checked.where(passes).drop("reasons")
-    return finish("validate index", *publish_all(output, quarantine=checked.where(~passes), accepted=accepted))
+    quarantine, counts = publish_all(output, quarantine=checked.where(~passes), accepted=accepted)
+    return finish("validate index", quarantine, counts | inputs.report)

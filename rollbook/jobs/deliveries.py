@@ -27,6 +27,12 @@ def read_feed_cells(spark: SparkSession, feed_files: str, output: str) -> JobRes
     return finish("read feed cells", feeds.string_cells(files), {"rejected_records": n_rejected})
 
 
+def rejected_feed_records(spark: SparkSession, feed_files: str, output: str) -> JobResult:
+    """Keep each delivered record that has more fields than its header, uncut, in ``rejected_records``."""
+    rejected = feeds.rejected_records(read_input(spark, feed_files, schemas.FEED_FILES))
+    return finish("reject feed records", *publish_all(output, rejected_records=rejected))
+
+
 def merge_feed_files(spark: SparkSession, feed_files: str, output: str, site: Site = DEFAULT_SITE) -> JobResult:
     """Build one registry from delivered CSV files with differing headers; the earliest delivery wins.
 

@@ -15,16 +15,19 @@ from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import requests
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
-from rollbook.operators.profiles import PROFILE_COLUMNS, page_profile
-from rollbook.runtime import fits_broadcast, materialize, run_together, spread, write_scratch_table
-from rollbook.schemas import LONG, TEXT, schema
+from rollbook.operators.profiles import page_profile, profile_columns
+from rollbook.runtime import materialize, run_together, write_scratch_table
+from rollbook.schemas import FLAG, LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES
 from rollbook.sources.store import Store, publish
-from rollbook.sources.tables import read_input, read_optional
+from rollbook.sources.tables import Inputs, read_input, read_optional
 
 DEAD_LETTERS = schema(row_index=LONG, license=TEXT, name=TEXT, error=TEXT)
 
+# Up to this many pending keys, their hashes are broadcast so that no other page is even parsed.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 class DetailOutput:
     """The tables that the detail step keeps in its output folder."""
@@ -34,7 +37,7 @@ class DetailOutput:
         self.details_csv = Store(spark, f"{folder}/details_csv", file_format=CSV_WITH_BOM)
         self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=JSON_LINES)
         self.dead_letters = Store(spark, f"{folder}/dead_letters", DEAD_LETTERS, CSV_WITH_BOM)
-        self.done_keys = Store(spark, f"{folder}/done_keys", schemas.DONE_KEYS)
+        self.done_keys = Store(spark, f"{folder}/done_keys", schemas.DONE_KEYS, writer="details")
         self.progress = Store(spark, f"{folder}/progress")
 
 
@@ -56,13 +59,15 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
-    answered = spread(records.join(requests.answers(captures, site), "record_key"))
+    if pending.count() <= _MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(pending.select(F.xxhash64("record_key").alias("key_hash")))
+        captures = captures.join(wanted, F.xxhash64("record_key") == wanted.key_hash, "left_semi")
+    answered = records.join(requests.answers(captures, page_profile(site), site), "record_key")
 
     sources = {name: F.col("request")[name] for name in asked} | {"run_month": F.col("run_month")}
-    sources |= {name: F.col("profile")[name] for name in PROFILE_COLUMNS}
+    sources |= {name: F.col("found")[name] for name in profile_columns(site)}
     detail = F.when(F.col("succeeded"), _struct(sources)).alias("detail")
-    parsed = answered.withColumn("profile", page_profile(site))
-    return parsed.select("record_key", *DEAD_LETTERS.names, "succeeded", "captured_at", detail)
+    return answered.select("record_key", *DEAD_LETTERS.names, "succeeded", "captured_at", detail)
 
 
 def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:
@@ -71,46 +76,75 @@ def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int)
     details = _details(outcomes)
     outcome = requests.outcome_text(F.col("succeeded"))
     new_keys = outcomes.select("record_key", outcome.alias("outcome"), F.col("captured_at").alias("done_at"))
-    done_before = done.unionByName(out.done_keys.read(before=step))
+    is_retry = not outcomes.where("is_retry").isEmpty()
+    done_before = done.unionByName(out.done_keys.read(before=step)).join(outcomes, "record_key", "left_anti")
     writes = [
         (out.details_csv.append, details.select(*map(quoted, sorted(details.columns)))),
         (out.details_jsonl.append, details),
-        (out.dead_letters.append, outcomes.where(~F.col("succeeded")).select(DEAD_LETTERS.names)),
-        (out.done_keys.append, new_keys if step else new_keys.unionByName(requests.settle_done_keys(done))),
         (out.progress.replace, requests.progress_counters(done_before, outcomes).drop("still_pending")),
     ]
+    if is_retry:
+        writes.append((out.dead_letters.replace, _unrecovered(out.outcomes.read(step + 1)).select(DEAD_LETTERS.names)))
+    else:
+        writes.append((out.dead_letters.append, outcomes.where("NOT succeeded").select(DEAD_LETTERS.names)))
+    if is_retry or step == 0:
+        writes.append((out.done_keys.replace, new_keys.unionByName(requests.settle_done_keys(done_before))))
+    else:
+        writes.append((out.done_keys.append, new_keys))
     run_together(spark, *(partial(write, rows, step) for write, rows in writes))
 
 
+def _unrecovered(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("NOT succeeded").join(outcomes.where("succeeded"), "record_key", "left_anti")
+
+
+def _reopened(journal: DataFrame, done: DataFrame, marked: DataFrame, retry: bool) -> DataFrame:
+    """The failed keys without a detail record that get another look: all, or those since marked as recovered."""
+    failed = journal.where("NOT succeeded").select("record_key")
+    failed = failed.union(requests.settle_done_keys(done).where("outcome = 'failed'").select("record_key"))
+    lacking = failed.distinct().join(journal.where("succeeded"), "record_key", "left_anti")
+    return lacking if retry else lacking.join(marked.where("outcome = 'success'"), "record_key", "left_semi")
+
+
 def enrich(
-    worklist: DataFrame, captures: DataFrame, done: DataFrame, output: str, site: Site = DEFAULT_SITE
+    worklist: DataFrame,
+    captures: DataFrame,
+    done: DataFrame,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    retry: bool = False,
 ) -> JobResult:
-    """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records."""
+    """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records.
+
+    A failed key that ``retry_dead_letters`` has recovered gets its record too, and with ``retry`` so does any
+    failed key that the captures now answer.
+    """
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
     last_step = out.outcomes.last_step()
-    if last_step is None:
-        pending = requests.pending_records(worklist, done, site)
-    else:
+    if last_step is not None:
         _publish(spark, out, done, last_step)
-        pending = write_scratch_table(requests.pending_records(worklist, done.unionByName(out.done_keys.read()), site))
-        # When few keys are left, the pages of all others can be dropped before they are shuffled.
-        if fits_broadcast(keys := pending.select("record_key")):
-            captures = captures.join(keys, "record_key", "left_semi")
-
-    outcomes = _outcomes(pending, captures, site)
-    has_work = last_step is None or not outcomes.isEmpty()
+    journal = Store(spark, out.outcomes.path, schema(record_key=TEXT, succeeded=FLAG)).read()
+    marked = done.unionByName(out.done_keys.read())
+    reopened = _reopened(journal, done, marked, retry)
+    closed = marked.select("record_key").union(journal.select("record_key")).join(reopened, "record_key", "left_anti")
+    pending = write_scratch_table(requests.pending_records(worklist, closed, site))
+
+    retried = reopened.withColumn("is_retry", F.lit(True))
+    outcomes = _outcomes(pending, captures, site).join(retried, "record_key", "left")
+    outcomes = outcomes.where("succeeded OR is_retry IS NULL")
+    has_work = last_step is None or not (outcomes := write_scratch_table(outcomes)).isEmpty()
     if has_work:
         _publish(spark, out, done, out.outcomes.append(outcomes))
     report = out.progress.read().first().asDict() | ({} if has_work else {"processed_this_run": 0})
     return finish("detail step", _details(out.outcomes.read()), report)
 
 
-def _read_inputs(spark: SparkSession, worklist: str, captures: str, done_keys: str | None) -> tuple[DataFrame, ...]:
+def _read_inputs(inputs: Inputs, worklist: str, captures: str, done_keys: str | None) -> tuple[DataFrame, ...]:
     return (
-        read_input(spark, worklist, schemas.DETAIL_WORKLIST, required=[], position="row_index"),
-        read_input(spark, captures, schemas.DETAIL_CAPTURES),
-        read_optional(spark, done_keys, schemas.DONE_KEYS),
+        inputs.read("worklist", worklist, schemas.DETAIL_WORKLIST, required=[], position="row_index"),
+        inputs.read("captures", captures, schemas.DETAIL_CAPTURES),
+        read_optional(inputs.spark, done_keys, schemas.DONE_KEYS),
     )
 
 
@@ -121,9 +155,12 @@ def enrich_with_details(
     output: str,
     done_keys: str | None = None,
     site: Site = DEFAULT_SITE,
+    retry: bool = False,
 ) -> JobResult:
     """Append a detail record or a dead letter for each pending worklist record that has been attempted."""
-    return enrich(*_read_inputs(spark, worklist, captures, done_keys), output, site)
+    inputs = Inputs(spark, output)
+    table, report = enrich(*_read_inputs(inputs, worklist, captures, done_keys), output, site, retry)
+    return JobResult(table, report | inputs.report)
 
 
 def route_dead_letters(
@@ -135,7 +172,8 @@ def route_dead_letters(
     site: Site = DEFAULT_SITE,
 ) -> JobResult:
     """Split the attempted pending records into ``dead_letters`` and ``succeeded``, without parsing a page."""
-    records, attempts, done = _read_inputs(spark, worklist, captures, done_keys)
+    inputs = Inputs(spark, output)
+    records, attempts, done = _read_inputs(inputs, worklist, captures, done_keys)
     pending = requests.pending_records(records, done, site).select("record_key", *requests.identity(records, site))
     outcomes = materialize(pending.join(requests.resolve_attempts(attempts, site), "record_key"))
     dead_letters = outcomes.where(~F.col("succeeded")).select(DEAD_LETTERS.names)
@@ -144,7 +182,8 @@ def route_dead_letters(
         partial(publish, dead_letters, f"{output}/dead_letters", CSV_WITH_BOM),
         partial(publish, outcomes.where("succeeded").drop("succeeded", "error"), f"{output}/succeeded"),
     )
-    return finish("route dead letters", dead_letters, {"dead_letters": n_dead, "succeeded": n_succeeded})
+    report = {"dead_letters": n_dead, "succeeded": n_succeeded}
+    return finish("route dead letters", dead_letters, report | inputs.report)
 
 
 def retry_dead_letters(
@@ -168,4 +207,6 @@ def deliver(details: DataFrame, output: str) -> JobResult:
 
 def map_profile_columns(spark: SparkSession, details: str, output: str) -> JobResult:
     """Turn detail records into the cleaned 37-column CSV that users receive."""
-    return deliver(read_input(spark, details, schemas.DETAIL_RECORDS, required=[]), output)
+    inputs = Inputs(spark, output)
+    table, report = deliver(inputs.read("details", details, schemas.DETAIL_RECORDS, required=[]), output)
+    return JobResult(table, report | inputs.report)

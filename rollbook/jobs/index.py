@@ -1,8 +1,8 @@
 """Index the captured listing pages of a crawl.
 
-A run first commits the pages that it visits to a journal, in one write. Every other output is derived
-from that journal step and written at most once, so a run that dies at any point is completed by the
-next, and no page is ever appended twice.
+A run first commits the captures that are new to it, parsed, to a journal in one write. Every other output
+is derived from that journal step and written at most once, so a run that dies at any point is completed by
+the next, no page is appended twice, and a capture that comes late corrects what was written before.
 """
 
 import re
@@ -11,36 +11,48 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook import schemas
+from rollbook import filesystem, schemas
+from rollbook.jobs.page_journal import CRAWL_ORDER, PageJournal, Revision
 from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import crawl as crawls
 from rollbook.operators import snapshots
+from rollbook.operators.captures import without_known
 from rollbook.operators.crawl import PAGE, Crawl, index_records
-from rollbook.operators.skew import salted_join
+from rollbook.operators.dedup import first_per_key
 from rollbook.runtime import run_together
-from rollbook.schemas import INDEX_COLUMNS, INT, LONG, TEXT, VISITS, schema
+from rollbook.schemas import INDEX_COLUMNS, INT, LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV
 from rollbook.sources.store import KeyedTable, Store
-from rollbook.sources.tables import read_input, read_optional
+from rollbook.sources.tables import Inputs, read_optional
 
 CURSORS = schema(run_id=LONG, letter=TEXT, page=INT)
-
-CRAWL_ORDER = ["run_month", "run_id", "query_letter", "page"]
+RECORD_ORDER = [*CRAWL_ORDER, "pos"]
 
 
 class IndexOutput:
-    """The tables that an index job keeps in its output folder."""
+    """The tables that an index job keeps in its output folder, and its snapshot, which may lie elsewhere."""
 
-    def __init__(self, spark: SparkSession, folder: str, crawl: Crawl):
+    def __init__(
+        self, spark: SparkSession, folder: str, crawl: Crawl, snapshot: str | None = None, site: Site = DEFAULT_SITE
+    ):
         raw_columns = [name for name in INDEX_COLUMNS if crawl.all_letters or name != "query_letter"]
         shape = (schemas.ROUTES, snapshots.ROUTE_KEY) if crawl.retries else (schemas.SNAPSHOT, snapshots.LICENSE_KEY)
-        self.visits = Store(spark, f"{folder}/visits", VISITS)
+        self.journal = PageJournal(spark, folder, crawl, site)
         self.cursors = Store(spark, f"{folder}/cursors", CURSORS)
         self.raw_index = Store(spark, f"{folder}/raw_index", schema(**dict.fromkeys(raw_columns, TEXT)), CSV)
-        self.snapshot = KeyedTable(spark, f"{folder}/snapshot", *shape)
         self.page_log = Store(spark, f"{folder}/page_log", file_format=CSV)
         self.link_coverage = Store(spark, f"{folder}/link_coverage", file_format=CSV)
+        path, writer = snapshot or f"{folder}/snapshot", f"index_{self.journal.attempts.origin()}"
+        self.snapshot = KeyedTable(spark, path, *shape, writer=writer, split_by="run_month")
+        # Each key that the job has written, with the row that the snapshot held before, if any.
+        displaced = schema(**dict.fromkeys(shape[1], TEXT), earlier=shape[0])
+        self.displaced = Store(spark, f"{folder}/displaced_rows", displaced, split_by="run_month")
+
+
+def first_sightings(records: DataFrame) -> DataFrame:
+    """The first record of each license in the order of the crawl."""
+    return first_per_key(records, ["license"], RECORD_ORDER)
 
 
 def _position(letter: Column | str, page: Column | str) -> Column:
@@ -53,46 +65,54 @@ def _stop_position(stop_at: str) -> Column:
     return _position(F.lit(parts[1]), F.lit(int(parts[2] or 1)))
 
 
-def _unvisited(captures: DataFrame, out: IndexOutput) -> DataFrame:
-    """The captures from each run's cursor on, and those of earlier pages that had not yet arrived."""
-    cursors = out.cursors.read().select("run_id", _position("letter", "page").alias("cursor"))
-    located = salted_join(captures, cursors, ["run_id"], "left")
-    is_behind = F.coalesce(_position("query_letter", "page") < F.col("cursor"), F.lit(False))
-    skipped = located.where(is_behind).select(PAGE).distinct().join(out.visits.read(), PAGE, "left_anti")
-    ahead = located.where(~is_behind).drop("cursor")
-    return ahead if skipped.isEmpty() else ahead.unionByName(salted_join(captures, skipped, PAGE, "left_semi"))
-
-
-def _snapshot_changes(out: IndexOutput, stored: DataFrame, step: int) -> DataFrame:
-    """The rows that a step touches, each rebuilt from all its writes so that stops make no difference."""
-    keys, is_update = out.snapshot.keys, out.snapshot.exists(before=step)
-    writes = index_records(out.visits.read(before=step + 1))
-    if is_update:
-        touched = index_records(out.visits.read_step(step)).select(keys).distinct()
-        writes = salted_join(writes, touched, keys, "left_semi")
-    reduced = snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER)
-    return snapshots.merge_snapshots(stored, reduced, keys, only_new=is_update)
-
-
-def _publish(spark: SparkSession, out: IndexOutput, crawl: Crawl, stored: DataFrame, step: int) -> dict:
-    """Write whichever outputs of a journal step are still missing, and total the journal so far."""
-    visits = out.visits.read_step(step)
-    raw_rows = index_records(visits.orderBy(CRAWL_ORDER)).select(out.raw_index.schema.names)
-    writes = [
-        (out.raw_index.append, raw_rows),
-        (out.snapshot.update, _snapshot_changes(out, stored, step)),
-        (out.cursors.replace, crawls.advance_cursors(out.cursors.read(before=step), visits)),
-    ]
+def _update_snapshot(out: IndexOutput, revision: Revision, seed: DataFrame) -> None:
+    """Rebuild each key that gains or loses a record from the row that the job found and all its current records.
+
+    A key that loses its last record goes back to that row, unless another job has written it since.
+    """
+    step, months, keys = revision.step, revision.months, out.snapshot.keys
+    is_update = out.snapshot.exists(step)
+    current = out.snapshot.read(step, months) if is_update else seed
+    touched = revision.records().groupBy(keys).agg(F.max("captured_at").alias("last_seen"))
+    first_touched = touched.select(keys).join(out.displaced.read(step, months), keys, "left_anti")
+    out.displaced.append(first_touched.join(current.select(*keys, F.struct("*").alias("earlier")), keys, "left"), step)
+
+    found = out.displaced.read(step + 1, months).where("earlier IS NOT NULL").select("earlier.*")
+    reduced = out.journal.reduced_writes(revision, touched, keys)
+    rows = snapshots.merge_snapshots(found, reduced, keys, only_new=True)
+    if not is_update:
+        rows = rows.unionByName(seed.join(found, keys, "left_anti"))
+    rows = rows.withColumn("stays", F.lit(True))
+    if revision.supersedes:
+        emptied = touched.join(reduced, keys, "left_anti").join(current, [*keys, "last_seen"], "left_semi")
+        rows = rows.unionByName(emptied.select(keys).join(found.withColumn("stays", F.lit(True)), keys, "left"))
+    out.snapshot.update(rows, step, F.isnull("stays"), months)
+
+
+def _link_coverage(visits: DataFrame) -> DataFrame:
+    return visits.select(*PAGE, "detail_links", F.size("records").alias("parsed_licenses"))
+
+
+def _publish(spark: SparkSession, out: IndexOutput, seed: DataFrame) -> None:
+    """Write whichever outputs of the journal's last step are missing. The cursors come last, and mark it as done."""
+    step = out.journal.attempts.last_step()
+    if step == out.cursors.last_step():
+        return
+    revision = out.journal.revise(step)
+    exports = {out.raw_index: lambda visits: index_records(visits).select(out.raw_index.schema.names)}
+    if out.journal.crawl.retries:
+        exports |= {out.page_log: crawls.quality_log, out.link_coverage: _link_coverage}
+    writes = (partial(out.journal.export, revision, *export) for export in exports.items())
+    run_together(spark, partial(_update_snapshot, out, revision, seed), *writes)
+    out.cursors.replace(crawls.advance_cursors(out.cursors.read(step), revision.visits("new")), step)
+
+
+def _totals(visits: DataFrame, crawl: Crawl) -> dict:
     measures = [F.count("*").alias("pages"), F.zeroifnull(F.sum(F.size("records"))).alias("records")]
     if crawl.retries:
-        coverage = visits.select(*PAGE, "detail_links", F.size("records").alias("parsed_licenses"))
-        writes += [(out.page_log.append, crawls.quality_log(visits)), (out.link_coverage.append, coverage)]
         measures.append(F.zeroifnull(F.sum("detail_links")).alias("detail_links"))
         measures += [F.count_if(F.col("status") == status).alias(f"{status}_pages") for status in ("weak", "failed")]
-    totals, *_ = run_together(
-        spark, out.visits.read().agg(*measures).first, *(partial(write, rows, step) for write, rows in writes)
-    )
-    return totals.asDict()
+    return visits.agg(*measures).first().asDict()
 
 
 def index_crawl(
@@ -103,34 +123,43 @@ def index_crawl(
     stored_snapshot: str | None = None,
     stop_at: str | None = None,
     site: Site = DEFAULT_SITE,
+    snapshot: str | None = None,
 ) -> JobResult:
-    """Index the pages of one crawl that ``output`` does not hold yet. The table is the raw index.
+    """Index the captures of one crawl that ``output`` does not hold yet. The table is the raw index.
 
-    ``stored_snapshot`` is the snapshot to build on; it is only read. ``stop_at``, such as ``S:4``,
-    leaves that letter's page and all after it for a later run.
+    ``snapshot`` is the table to update in place, which several jobs may share; by default it lies in
+    ``output``. If it does not exist yet it starts from ``stored_snapshot``, which is only read.
+    ``stop_at``, such as ``S:4``, leaves that letter's page and all after it for a later run.
     """
-    out = IndexOutput(spark, output, crawl)
-    pages = read_input(spark, captures, schemas.LISTING_CAPTURES).where(F.col("crawl_mode") == crawl.mode)
-    stored = read_optional(spark, stored_snapshot, out.snapshot.schema)
+    if others := set(filesystem.child_names(spark, f"{output}/journal")) - {crawl.mode}:
+        raise ValueError(f"{output} holds the raw index of the {min(others)} crawl; share only the snapshot")
+    tables, inputs = partial(IndexOutput, spark, output, crawl, snapshot, site), Inputs(spark, output)
+    out = tables()
+    pages = crawls.own_captures(inputs.read("captures", captures, schemas.LISTING_CAPTURES), crawl)
+    seed = read_optional(spark, stored_snapshot, out.snapshot.schema)
     if stop_at:
         pages = pages.where(_position("query_letter", "page") < _stop_position(stop_at))
 
-    last_step = out.visits.last_step()
-    if last_step is None:
-        report = _publish(spark, out, crawl, stored, out.visits.append(crawls.visit_pages(pages, crawl, site)))
-    else:
-        report = _publish(spark, out, crawl, stored, last_step)
-        visits = crawls.visit_pages(_unvisited(pages, out), crawl, site, earlier=out.visits.read())
-        if not visits.isEmpty():
-            report = _publish(spark, out, crawl, stored, out.visits.append(visits))
-    return finish(f"index {crawl.mode}", index_records(out.visits.read()), report)
+    if is_rerun := out.journal.attempts.exists():
+        _publish(spark, out, seed)
+        pages = without_known(pages, out.journal.attempts.read())
+    if not (is_rerun and pages.isEmpty()):
+        out.journal.attempts.append(crawls.parse_attempts(pages, crawl, site))
+        _publish(spark, tables(), seed)
+    visits = out.journal.visits.read()
+    return finish(f"index {crawl.mode}", index_records(visits), _totals(visits, crawl) | inputs.report)
 
 
 def index_one_letter(
-    spark: SparkSession, captures: str, output: str, stored_snapshot: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    stored_snapshot: str | None = None,
+    site: Site = DEFAULT_SITE,
+    snapshot: str | None = None,
 ) -> JobResult:
     """Index the letter-A crawl into a raw index and the monthly snapshot, pairing names and links by position."""
-    return index_crawl(spark, crawls.ONE_LETTER, captures, output, stored_snapshot, site=site)
+    return index_crawl(spark, crawls.ONE_LETTER, captures, output, stored_snapshot, None, site, snapshot)
 
 
 def index_all_letters(
@@ -140,9 +169,10 @@ def index_all_letters(
     stored_snapshot: str | None = None,
     stop_at: str | None = None,
     site: Site = DEFAULT_SITE,
+    snapshot: str | None = None,
 ) -> JobResult:
-    """Index the A-Z crawl into a raw index and the monthly snapshot, resuming from each run's cursor."""
-    return index_crawl(spark, crawls.ALL_LETTERS, captures, output, stored_snapshot, stop_at, site)
+    """Index the A-Z crawl into a raw index and the monthly snapshot, resuming where an earlier run stopped."""
+    return index_crawl(spark, crawls.ALL_LETTERS, captures, output, stored_snapshot, stop_at, site, snapshot)
 
 
 def index_with_repair(
@@ -153,7 +183,29 @@ def index_with_repair(
 
 
 def monthly_update(
-    spark: SparkSession, captures: str, output: str, stored_snapshot: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    stored_snapshot: str | None = None,
+    site: Site = DEFAULT_SITE,
+    snapshot: str | None = None,
 ) -> JobResult:
     """Refresh the monthly snapshot from the browser crawl's pages that show results, read block by block."""
-    return index_crawl(spark, crawls.MONTHLY, captures, output, stored_snapshot, site=site)
+    return index_crawl(spark, crawls.MONTHLY, captures, output, stored_snapshot, None, site, snapshot)
+
+
+def update_shared_snapshot(
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    snapshot: str,
+    stored_snapshot: str | None = None,
+    site: Site = DEFAULT_SITE,
+) -> JobResult:
+    """Run the letter-A, A-Z and monthly jobs in turn against one snapshot, each with a folder of its own."""
+    reports = {}
+    for crawl in (crawls.ONE_LETTER, crawls.ALL_LETTERS, crawls.MONTHLY):
+        folder = f"{output}/{crawl.mode}"
+        reports[crawl.mode] = index_crawl(spark, crawl, captures, folder, stored_snapshot, None, site, snapshot).report
+    table = KeyedTable(spark, snapshot, schemas.SNAPSHOT, snapshots.LICENSE_KEY, split_by="run_month")
+    return finish("update shared snapshot", table.read(), reports)

@@ -2,27 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import schemas
 from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import history, presence, snapshots
 from rollbook.operators.columns import nulls_to_empty
-from rollbook.sources.store import KeyedTable, publish_all
-from rollbook.sources.tables import read_input, read_optional
+from rollbook.runtime import write_scratch_table
+from rollbook.site import DEFAULT_SITE, Site
+from rollbook.sources.store import KeyedTable, Store, publish, publish_all
+from rollbook.sources.tables import Inputs, read_optional
 
 
 def _upsert(
-    spark: SparkSession, index: str, path: str, schema: StructType, keys: Sequence[str], seed: str | None = None
+    inputs: Inputs, index: str, name: str, schema: StructType, keys: Sequence[str], seed: str | None = None
 ) -> JobResult:
-    table = KeyedTable(spark, path, schema, keys)
-    feed = read_input(spark, index, schemas.INDEX_AZ, required=[*keys, "name", "detail_url", "seen_at"], position="seq")
-    new = snapshots.reduce_writes(nulls_to_empty(feed), keys, snapshots.FEED_ORDER)
-    is_update = table.exists()
-    stored = table.read() if is_update else read_optional(spark, seed, schema)
-    table.update(snapshots.merge_snapshots(stored, new, keys, only_new=is_update))
-    return finish("upsert", table.read(), {"created": not is_update})
+    """Merge a feed into a snapshot, of which only the feed's months are read or written."""
+    table = KeyedTable(inputs.spark, f"{inputs.output}/{name}", schema, keys, split_by="run_month")
+    required = [*keys, "name", "detail_url", "seen_at"]
+    feed = nulls_to_empty(inputs.read("index", index, schemas.INDEX_AZ, required=required, position="seq"))
+    new = snapshots.reduce_writes(feed, keys, snapshots.FEED_ORDER)
+    if is_update := table.exists():
+        months = [row.run_month for row in feed.select("run_month").distinct().collect()]
+        table.update(snapshots.merge_snapshots(table.read(only=months), new, keys, only_new=True), only=months)
+    else:
+        table.update(snapshots.merge_snapshots(read_optional(inputs.spark, seed, schema), new, keys))
+    return finish("upsert", table.read(), {"created": not is_update} | inputs.report)
 
 
 def upsert_snapshot(spark: SparkSession, index: str, output: str, stored_snapshot: str | None = None) -> JobResult:
@@ -30,34 +37,59 @@ def upsert_snapshot(spark: SparkSession, index: str, output: str, stored_snapsho
 
     A snapshot that does not exist yet starts from ``stored_snapshot``.
     """
-    return _upsert(spark, index, f"{output}/snapshot", schemas.SNAPSHOT, snapshots.LICENSE_KEY, stored_snapshot)
+    return _upsert(Inputs(spark, output), index, "snapshot", schemas.SNAPSHOT, snapshots.LICENSE_KEY, stored_snapshot)
 
 
 def upsert_sightings(spark: SparkSession, index: str, output: str) -> JobResult:
     """Merge a raw index feed into ``routes``, one row per month, license, search letter and link."""
-    return _upsert(spark, index, f"{output}/routes", schemas.ROUTES, snapshots.ROUTE_KEY)
-
-
-def _read_records(spark: SparkSession, details: str) -> DataFrame:
-    return read_input(spark, details, schemas.DETAIL_RECORDS)
+    return _upsert(Inputs(spark, output), index, "routes", schemas.ROUTES, snapshots.ROUTE_KEY)
 
 
 def track_profile_changes(spark: SparkSession, details: str, output: str) -> JobResult:
     """Write ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
-    profiles = history.track_profiles(_read_records(spark, details))
-    return finish("track profiles", *publish_all(output, profiles=profiles))
+    inputs = Inputs(spark, output)
+    records = inputs.read("details", details, schemas.DETAIL_RECORDS)
+    profiles, counts = publish_all(output, profiles=history.track_profiles(records))
+    return finish("track profiles", profiles, counts | inputs.report)
+
+
+def refresh_profiles(
+    spark: SparkSession, captures: str, output: str, details: str | None = None, site: Site = DEFAULT_SITE
+) -> JobResult:
+    """Merge newly captured profile pages into ``profiles``, which starts from the detail records if it is absent.
+
+    Pages that show an error or another license go to ``refused_pages``. The table has each license's ``outcome``.
+    """
+    inputs, stored = Inputs(spark, output), Store(spark, f"{output}/profiles")
+    pages = inputs.read("captures", captures, schemas.DETAIL_CAPTURES)
+    if not stored.exists():
+        stored.replace(history.track_profiles(read_optional(spark, details, schemas.DETAIL_RECORDS)))
+    fetches = write_scratch_table(history.captured_fetches(pages, site))
+    refused = fetches.where("reason IS NOT NULL").select("record_key", "capture_id", "license", "reason")
+    n_refused = publish(refused, f"{output}/refused_pages")
+
+    refreshed = write_scratch_table(history.apply_fetches(stored.read(), fetches.where("reason IS NULL")))
+    counts = dict(refreshed.where(F.col("outcome") != "not_refreshed").groupBy("outcome").count().collect())
+    if counts:
+        stored.replace(refreshed.drop("outcome"))
+    report = {"new_profiles": counts.get("new", 0), "updated_profiles": counts.get("changed", 0)}
+    return finish("refresh profiles", refreshed, report | {"refused_pages": n_refused} | inputs.report)
 
 
 def profile_versions(spark: SparkSession, details: str, output: str) -> JobResult:
     """Write ``profile_versions``: every version of every profile, with the interval in which it held."""
-    versions = history.profile_versions(_read_records(spark, details))
-    return finish("profile versions", *publish_all(output, profile_versions=versions))
+    inputs = Inputs(spark, output)
+    records = inputs.read("details", details, schemas.DETAIL_RECORDS)
+    versions, counts = publish_all(output, profile_versions=history.profile_versions(records))
+    return finish("profile versions", versions, counts | inputs.report)
 
 
 def run_summary(spark: SparkSession, index: str, details: str, output: str) -> JobResult:
     """Write ``runs``: per month, the crawl's time span, its licenses, the new ones and the changed profiles."""
-    sightings = read_input(spark, index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"])
+    inputs = Inputs(spark, output)
+    sightings = inputs.read("index", index, schemas.INDEX_AZ, required=["run_month", "license", "seen_at"])
     months = presence.monthly_runs(sightings)
-    updates = history.updates_per_month(_read_records(spark, details))
+    updates = history.updates_per_month(inputs.read("details", details, schemas.DETAIL_RECORDS))
     runs = months.join(updates, "run_month", "left").fillna(0, ["updated_profiles"])
-    return finish("run summary", *publish_all(output, runs=runs))
+    runs, counts = publish_all(output, runs=runs)
+    return finish("run summary", runs, counts | inputs.report)

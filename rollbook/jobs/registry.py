@@ -1,11 +1,14 @@
 """The whole chain, from captured pages to the delivered table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollbook import schemas
+from rollbook.functions.fields import license_key
 from rollbook.jobs import details, index
 from rollbook.jobs.result import JobResult, finish
-from rollbook.operators.dedup import first_per_key
+from rollbook.operators import crawl, requests
+from rollbook.operators.captures import per_capture
 from rollbook.operators.index_quality import STAGES
 from rollbook.operators.ordering import number_rows
 from rollbook.runtime import empty_frame, run_together
@@ -20,22 +23,53 @@ def build_registry(
 ) -> JobResult:
     """Index the repair crawl, keep one record per license, attach its profile and deliver the flat table.
 
-    Indexing and the detail step resume from their journals, so a rerun parses only what is new.
+    Indexing and the detail step resume from their journals, so a rerun parses only what is new. It gives the same
+    listing records as a fresh run, and retries dead letters; a profile that is already stored is kept.
     """
     captures = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
     indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site)
 
-    order = [*index.CRAWL_ORDER, "pos"]
-    firsts = first_per_key(indexed.table.drop("capture_id", "captured_at"), ["license"], order)
-    worklist = number_rows(firsts, order, "row_index").select("row_index", *schemas.INDEX_COLUMNS)
+    firsts = index.first_sightings(indexed.table.drop("capture_id", "captured_at"))
+    worklist = number_rows(firsts, index.RECORD_ORDER, "row_index").select("row_index", *schemas.INDEX_COLUMNS)
+    nothing_done = empty_frame(spark, schemas.DONE_KEYS)
     enriched, n_unique = run_together(
         spark,
-        lambda: details.enrich(worklist, captures, empty_frame(spark, schemas.DONE_KEYS), f"{output}/details", site),
+        lambda: details.enrich(worklist, captures, nothing_done, f"{output}/details", site, retry=True),
         lambda: publish(worklist, f"{output}/unique_licenses", CSV),
     )
-    delivered = details.deliver(enriched.table, output)
 
-    report = dict(zip(STAGES, [indexed.report["records"], n_unique, delivered.report["rows"]]))
-    report["dead_letters"] = enriched.report["total_failed"]
-    report["still_pending"] = n_unique - enriched.report["total_processed"]
+    # A late listing page may have renamed or withdrawn a license since its profile was stored.
+    listed = requests.with_record_key(worklist, site)
+    done = details.DetailOutput(spark, f"{output}/details").done_keys.read().join(listed, "record_key", "left_semi")
+    delivered, n_dead = run_together(
+        spark,
+        lambda: details.deliver(listed.join(enriched.table.drop(*worklist.columns), "record_key"), output),
+        done.where("outcome = 'failed'").count,
+    )
+    n_delivered = delivered.report["rows"]
+    report = dict(zip(STAGES, [indexed.report["records"], n_unique, n_delivered]))
+    report |= {"dead_letters": n_dead, "still_pending": n_unique - n_delivered - n_dead}
     return finish("build registry", delivered.table, report)
+
+
+def capture_contributions(
+    spark: SparkSession, listing_captures: str, detail_captures: str, output: str, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Each capture, with a digest for its HTML, and how many rows of the registry built in ``output`` rest on it."""
+    listings = read_input(spark, listing_captures, schemas.LISTING_CAPTURES)
+    profiles = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
+    visits = index.IndexOutput(spark, f"{output}/index", crawl.REPAIR).journal.visits.read()
+    firsts = index.first_sightings(crawl.index_records(visits))
+    listed = firsts.select(license_key(F.col("license")).alias("record_key"), F.col("capture_id").alias("listing"))
+    answered = requests.resolve_attempts(profiles, site).where("succeeded").withColumnRenamed("capture_id", "detail")
+    keys = ["page_kind", "capture_id"]
+    uses = listed.join(answered, "record_key").unpivot([], ["listing", "detail"], *keys).groupBy(keys).count()
+
+    def described(kind: str, captures: DataFrame) -> DataFrame:
+        added = F.lit(kind).alias("page_kind"), F.sha2("html", 256).alias("html_sha256")
+        return per_capture(captures, *captures.drop("capture_id", "html").columns, *added)
+
+    both = described("listing", listings).unionByName(described("detail", profiles), allowMissingColumns=True)
+    request = "record_key", "attempt", "captured_at", "http_status", "error", "final_url", "html_sha256"
+    n_rows = F.zeroifnull("count").alias("n_registry_rows")
+    return both.join(uses, keys, "left").select(*keys, *crawl.PAGE, *request, n_rows)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import markup, profile
-from rollbook.runtime import spread
+from rollbook.runtime import broadcast_if_few, spread, write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
 
 
@@ -30,6 +30,12 @@ def per_capture(captures: DataFrame, *columns: Column | str) -> DataFrame:
     return spread(captures).select("capture_id", *columns).dropDuplicates(["capture_id"])
 
 
+def without_known(captures: DataFrame, known: DataFrame) -> DataFrame:
+    """The captures whose id is not in ``known``. Ids are compared first, so pages stay put if few are new."""
+    new_ids = captures.select("capture_id").distinct().join(known.select("capture_id"), "capture_id", "left_anti")
+    return captures.join(broadcast_if_few(write_scratch_table(new_ids)), "capture_id", "left_semi")
+
+
 def successes_by_kind(captures: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
     """``per_capture`` over the successful captures of several tables, each named in ``page_kind``."""
     kinds = (

@@ -51,6 +51,11 @@ MONTHLY = Crawl("monthly", listing.records_by_block, page_check=listing.shows_re
 REPAIR_LICENSES = replace(REPAIR, read_records=listing.licenses_by_anchor)
 
 
+def own_captures(captures: DataFrame, crawl: Crawl) -> DataFrame:
+    own = captures.where(F.col("crawl_mode") == crawl.mode)
+    return own.where(F.col("query_letter").isin(*crawl.letters)) if crawl.letters else own
+
+
 def parse_attempts(captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE) -> DataFrame:
     """The crawl's captures with the HTML replaced by all that later steps need from it."""
 
@@ -61,11 +66,8 @@ def parse_attempts(captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE)
             crawl.read_records(outline, site).alias("records"),
         )
 
-    own = captures.where(F.col("crawl_mode") == crawl.mode)
-    if crawl.letters:
-        own = own.where(F.col("query_letter").isin(*crawl.letters))
     passes = crawl.page_check("html", site) if crawl.page_check else F.lit(True)
-    parsed = spread(own).select(
+    parsed = spread(own_captures(captures, crawl)).select(
         *PAGE,
         "capture_id",
         "attempt",
@@ -137,17 +139,14 @@ def resolve_page_attempts(attempts: DataFrame, totals: DataFrame, site: Site = D
     )
 
 
-def visit_pages(
-    captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE, earlier: DataFrame | None = None
-) -> DataFrame:
-    """One row per page of the crawl, with the capture that counts and its ``records``.
+def visit_pages(captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row per page of the crawl, with the capture that counts and its ``records``."""
+    return choose_visits(write_scratch_table(parse_attempts(captures, crawl, site)), crawl, site)
 
-    ``earlier`` holds the visits of previous runs, whose first pages give their searches' page counts.
-    """
-    attempts = write_scratch_table(parse_attempts(captures, crawl, site))
+
+def choose_visits(attempts: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``visit_pages`` for attempts that are already parsed."""
     totals = searches(attempts)
-    if earlier is not None:
-        totals = totals.unionByName(earlier.where(F.col("page") == 1).select(totals.columns))
     if crawl.retries:
         return resolve_page_attempts(attempts, totals, site)
     usable = _expected_attempts(attempts.where("is_usable"), totals)
@@ -231,3 +230,24 @@ def repair_gain(plain: DataFrame, repair: DataFrame) -> DataFrame:
         F.count_if(~in_plain).alias("n_repair_only"),
         F.count_if(~F.col("elsewhere")).alias("n_recovered"),
     )
+
+
+def search_completeness(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each repair search's indexed records and visited pages against the total that its first page announced."""
+    first_pages = spread(own_captures(captures, REPAIR).where(_is_first_page()))
+    pager, banner = read_page(listing.total_pages, site), listing.announced_records("html", site)
+    announced = first_pages.select(*SEARCH, "capture_id", pager.alias("total_pages"), banner.alias("n_announced"))
+    visits = visit_pages(captures, REPAIR_LICENSES, site)
+    logged = visits.groupBy(SEARCH).agg(F.sum(F.size("records")).alias("n_indexed"), F.count("*").alias("n_visited"))
+    both = first_per_key(announced, SEARCH, ["capture_id"]).join(logged, SEARCH, "left")
+    return both.fillna(0, ["n_indexed", "n_visited"]).selectExpr(
+        "run_id",
+        "run_month",
+        "query_letter",
+        "total_pages",
+        "n_announced",
+        "n_indexed",
+        "total_pages - n_visited AS n_unvisited",
+        "n_announced - n_indexed AS shortfall",
+        f"n_announced > {site.page_size}L * total_pages AS pager_too_low",
+    )

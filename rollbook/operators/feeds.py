@@ -76,8 +76,15 @@ def refused_files(resolved: DataFrame) -> DataFrame:
 def rejected_records(files: DataFrame) -> DataFrame:
     """Records with more fields than their header; ``record_no`` counts all the file's records from 0."""
     numbered = F.posexplode(_data_records()).alias("record_no", "record")
-    records = _with_header(files).select("file_id", "header", numbered)
-    return records.where(~_fits_header(F.col("record"))).drop("header")
+    records = _with_header(spread(files)).select("file_id", "file_name", "header", numbered)
+    return records.where(~_fits_header(F.col("record"))).select(
+        "file_id",
+        F.col("record_no").cast("long"),
+        "file_name",
+        F.size("header").alias("n_header_fields"),
+        delimited.field_count(F.col("record")).alias("n_fields"),
+        F.col("record").alias("record_text"),
+    )
 
 
 def string_cells(files: DataFrame) -> DataFrame:

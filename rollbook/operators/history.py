@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.fields import license_key
 from rollbook.functions.text import cleaned
+from rollbook.operators import requests
 from rollbook.operators.dedup import last_per_key
 from rollbook.operators.ordering import Ordering
+from rollbook.operators.profiles import page_profile
 from rollbook.operators.records import FETCH_ORDER, trusted_records
 from rollbook.schemas import ADDRESS_FIELD, LABELLED_FIELDS, PLACE_FIELD, SPECIALTY_FIELD
+from rollbook.site import DEFAULT_SITE, Site
 
 FETCHES = Ordering(["license"], FETCH_ORDER)
 
@@ -67,6 +71,10 @@ def track_profiles(records: DataFrame) -> DataFrame:
         first_seen=F.min("fetched_at"),
         last_changed=F.max("changed_at"),
     )
+    return _profile_rows(latest)
+
+
+def _profile_rows(latest: DataFrame, *further: Column) -> DataFrame:
     name, *values = (F.col("content")[index].alias(column) for index, column in enumerate(CONTENT.values()))
     return latest.select(
         "license",
@@ -78,7 +86,42 @@ def track_profiles(records: DataFrame) -> DataFrame:
         "first_seen",
         F.col("fetched_at").alias("last_seen"),
         "last_changed",
+        *further,
+    )
+
+
+def captured_fetches(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each key's chosen profile page as a fetch, with the ``reason`` to refuse it if there is one."""
+    pages = requests.answers(captures, page_profile(site), site).where("succeeded").select("*", "found.*")
+    pages = pages.withColumns({"name": F.col("detail_name"), "license": cleaned("detail_license")})
+    reason = (
+        F.when(F.col("page_error_flag") == "Y", "error_page")
+        .when(F.col("license") == "", "missing")
+        .when(F.col("record_key") != license_key(F.col("license")), "mismatch")
     )
+    return pages.select(
+        "record_key",
+        "capture_id",
+        "license",
+        F.col("captured_at").alias("fetched_at"),
+        content_of().alias("content"),
+        cleaned("final_detail_url").alias("detail_url"),
+        reason.alias("reason"),
+    )
+
+
+def apply_fetches(profiles: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows of ``track_profiles`` after one newer fetch per license, each with its ``outcome``."""
+    known = profiles.select("license", F.struct("profile_hash", "first_seen", "last_seen", "last_changed").alias("old"))
+    applied = fetches.join(known, "license", "left").where("old IS NULL OR old.last_seen < fetched_at")
+    is_same = _digest(F.col("content")).eqNullSafe(F.col("old.profile_hash"))
+    times = {
+        "first_seen": F.coalesce("old.first_seen", "fetched_at"),
+        "last_changed": F.when(is_same, F.col("old.last_changed")).otherwise(F.col("fetched_at")),
+    }
+    outcome = F.when(F.isnull("old"), "new").when(is_same, "unchanged").otherwise("changed")
+    untouched = profiles.join(applied, "license", "left_anti").withColumn("outcome", F.lit("not_refreshed"))
+    return _profile_rows(applied.withColumns(times), outcome.alias("outcome")).unionByName(untouched)
 
 
 def profile_versions(records: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.functions import fields, profile
 from rollbook.functions.arrays import let
 from rollbook.functions.text import cleaned, or_empty
+from rollbook.operators.captures import is_success
 from rollbook.operators.profiles import page_segments
+from rollbook.operators.requests import answers
 from rollbook.runtime import spread
 from rollbook.schemas import ADDRESS_FIELD, PLACE_FIELD, SPECIALTY_FIELD
 from rollbook.site import DEFAULT_SITE, Site
@@ -65,8 +67,8 @@ def map_profiles(details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return spread(details).select(*keep, *(deliver(name, source) for name, source in DELIVERED_COLUMNS.items()))
 
 
-def fill_slots(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The specialty and practice slots of each ``(record_key, html)`` page, and how much did not fit."""
+def fill_slots(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The specialty and practice slots of each record key's chosen page, and how much did not fit."""
     repeated = let(
         page_segments(site),
         lambda segments: F.struct(
@@ -79,8 +81,8 @@ def fill_slots(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         for index in range(SPECIALTY_SLOTS)
     )
     return (
-        spread(pages)
-        .withColumn("repeated", repeated)
+        answers(captures.where(is_success()), repeated, site)
+        .withColumnRenamed("found", "repeated")
         .select(
             "record_key",
             first,

@@ -8,21 +8,20 @@ from rollbook.functions.arrays import let
 from rollbook.functions.outline import label_texts
 from rollbook.functions.text import cleaned, or_empty
 from rollbook.operators.captures import is_success, per_capture
+from rollbook.operators.requests import answers
 from rollbook.runtime import spread
 from rollbook.schemas import ADDRESS_FIELD, LABELLED_FIELDS
 from rollbook.site import DEFAULT_SITE, Site
 
-PROFILE_COLUMNS = (
-    "final_detail_url",
-    "page_title",
-    "page_error_flag",
-    "raw_text_snapshot",
-    "detail_name",
-    "detail_license",
-    *LABELLED_FIELDS,
-    "practice_address_full",
-    "practice_postal_code",
-)
+
+def labelled_fields(site: Site) -> tuple[str, ...]:
+    """The standard labelled fields, then any others that the site's labels name."""
+    return tuple(dict.fromkeys([*LABELLED_FIELDS, *site.labels.values()]))
+
+
+def profile_columns(site: Site) -> tuple[str, ...]:
+    page = "final_detail_url", "page_title", "page_error_flag", "raw_text_snapshot", "detail_name", "detail_license"
+    return *page, *labelled_fields(site), "practice_address_full", "practice_postal_code"
 
 
 def page_segments(site: Site) -> Column:
@@ -30,22 +29,22 @@ def page_segments(site: Site) -> Column:
     return let(markup.text_lines("html"), lambda lines: profile.segments(lines, site))
 
 
-def _labelled_values(segments: Column) -> Column:
-    return let(segments, lambda bound: profile.last_values(bound, LABELLED_FIELDS))
+def _labelled_values(segments: Column, site: Site) -> Column:
+    return let(segments, lambda bound: profile.last_values(bound, labelled_fields(site)))
 
 
-def _labelled_columns(values: Column) -> list[Column]:
-    return [values[index].alias(name) for index, name in enumerate(LABELLED_FIELDS)]
+def _labelled_columns(values: Column, site: Site) -> list[Column]:
+    return [values[index].alias(name) for index, name in enumerate(labelled_fields(site))]
 
 
 def page_profile(site: Site = DEFAULT_SITE) -> Column:
-    """A struct of the ``PROFILE_COLUMNS`` of the page in the ``html`` and ``final_url`` columns."""
+    """A struct of the ``profile_columns`` of the page in the ``html`` and ``final_url`` columns."""
 
     def read(lines: Column) -> Column:
         return F.struct(
             profile.text_snapshot(lines, site).alias("snapshot"),
             profile.heading(lines, site).alias("heading"),
-            _labelled_values(profile.segments(lines, site)).alias("values"),
+            _labelled_values(profile.segments(lines, site), site).alias("values"),
         )
 
     def flatten(page: Column) -> Column:
@@ -56,7 +55,7 @@ def page_profile(site: Site = DEFAULT_SITE) -> Column:
             profile.error_flag("html", site).alias("page_error_flag"),
             page["snapshot"].alias("raw_text_snapshot"),
             *(page["heading"][name].alias(name) for name in ("detail_name", "detail_license")),
-            *_labelled_columns(page["values"]),
+            *_labelled_columns(page["values"], site),
             address.alias("practice_address_full"),
             fields.postal_code(address, site).alias("practice_postal_code"),
         )
@@ -72,8 +71,8 @@ def extract_profiles(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
 
 def extract_labelled_fields(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The labelled fields of every successful capture."""
-    pages = per_capture(captures.where(is_success()), _labelled_values(page_segments(site)).alias("values"))
-    return pages.select("capture_id", *_labelled_columns(F.col("values")))
+    pages = per_capture(captures.where(is_success()), _labelled_values(page_segments(site), site).alias("values"))
+    return pages.select("capture_id", *_labelled_columns(F.col("values"), site))
 
 
 def extract_headings(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -93,12 +92,11 @@ def flag_errors(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     return pages.withColumn("silent_error", (F.col("page_error_flag") == "Y") & is_success()).drop("http_status")
 
 
-def practice_locations(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """One row per practice location on each ``(record_key, html)`` page, numbered from 1."""
-    found = F.posexplode(let(page_segments(site), profile.practices)).alias("pos", "practice")
+def practice_locations(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """One row per practice location on the chosen page of each record key, numbered from 1."""
     return (
-        spread(pages)
-        .select("record_key", found)
+        answers(captures.where(is_success()), let(page_segments(site), profile.practices), site)
+        .select("record_key", F.posexplode("found").alias("pos", "practice"))
         .select(
             "record_key",
             (F.col("pos") + 1).alias("practice_no"),

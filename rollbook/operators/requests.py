@@ -9,6 +9,7 @@ from rollbook.functions.times import since_epoch
 from rollbook.operators.captures import is_success
 from rollbook.operators.columns import resolve_aliases
 from rollbook.operators.dedup import first_per_key
+from rollbook.runtime import spread
 from rollbook.site import DEFAULT_SITE, Site
 
 
@@ -94,10 +95,12 @@ def count_and_resolve_attempts(captures: DataFrame, site: Site = DEFAULT_SITE) -
     return _deciding(_attempts(captures, site).distinct(), n_captures=F.count("*"))
 
 
-def answers(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """``resolve_attempts`` plus the answer itself, so that only one page per key has to be parsed."""
-    html = F.when(is_success(), F.col("html")).alias("html")
-    return _deciding(_attempts(captures, site, "run_month", "final_url", html))
+def answers(captures: DataFrame, found: Column, site: Site = DEFAULT_SITE) -> DataFrame:
+    """``resolve_attempts`` plus what the expression ``found`` reads from the successful page.
+
+    Pages are read at the scan: parsing a key's repeated answers costs less than sorting and shuffling HTML.
+    """
+    return _deciding(_attempts(spread(captures), site, "run_month", F.when(is_success(), found).alias("found")))
 
 
 def outcome_text(succeeded: Column) -> Column:

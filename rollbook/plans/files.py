@@ -49,3 +49,8 @@ def append_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = exports.append_details_jsonl(spark, table_path(data_dir, "detail_records"), scratch_folder(spark)).table
     texts = ["license", "name", "practice_postal_code", "raw_text_snapshot"]
     return lines.select("record_id", "run_month", "fetched_at", *texts, "n_fields")
+
+
+def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered records that have more fields than their header, with their file and position."""
+    return deliveries.rejected_feed_records(spark, table_path(data_dir, "feed_files"), scratch_folder(spark)).table

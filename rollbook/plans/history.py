@@ -45,3 +45,9 @@ def monthly_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of months in which each license was listed, which shows lapses and returns."""
     return presence.presence_spans(read_table(spark, data_dir, "index_az"))
+
+
+def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles table after the newly captured pages are merged in, with what happened to each license."""
+    captures, records = table_path(data_dir, "detail_captures"), table_path(data_dir, "detail_records")
+    return maintenance.refresh_profiles(spark, captures, scratch_folder(spark), records).table

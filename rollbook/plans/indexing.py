@@ -88,3 +88,14 @@ def repair_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: crawl.visit_pages(captures, crawl.REPAIR_LICENSES),
     )
     return crawl.repair_gain(crawl.index_records(plain), crawl.index_records(repair))
+
+
+def update_shared_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored snapshot after the letter-A, A-Z and monthly jobs have each updated it in place."""
+    captures, stored = table_path(data_dir, "listing_captures"), table_path(data_dir, "stored_snapshot")
+    return index.update_shared_snapshot(spark, captures, scratch_folder(spark), scratch_folder(spark), stored).table
+
+
+def search_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repair search against the total that the site announced, which exposes losses that no page log shows."""
+    return crawl.search_completeness(read_table(spark, data_dir, "listing_captures"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators import captures, mapping, profiles, requests
+from rollbook.operators import captures, mapping, profiles
 from rollbook.sources.tables import read_table
 
 
@@ -10,10 +10,6 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detail_captures")
 
 
-def _chosen_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.answers(_captures(spark, data_dir).where(captures.is_success()))
-
-
 def extract_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored web page as its lines of text in order, without markup, scripts or comments."""
     return captures.text_lines(read_table(spark, data_dir, "pages"))
@@ -46,12 +42,12 @@ def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practice_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every practice location of every practitioner, where the flat profile keeps only the last."""
-    return profiles.practice_locations(_chosen_pages(spark, data_dir))
+    return profiles.practice_locations(_captures(spark, data_dir))
 
 
 def spread_multi_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five specialty and seven practice slots of the delivered table, and how much does not fit."""
-    return mapping.fill_slots(_chosen_pages(spark, data_dir))
+    return mapping.fill_slots(_captures(spark, data_dir))
 
 
 def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:

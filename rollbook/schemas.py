@@ -100,6 +100,23 @@ DETAIL_RECORDS = schema(
 REVIEW_PAIRS = schema(pair_id=LONG, left_id=LONG, right_id=LONG, same_person=FLAG, is_holdout=FLAG)
 PAGES = schema(page_id=LONG, url=TEXT, html=TEXT)
 
+# A listing capture with its HTML replaced by what was found in it.
+ATTEMPTS = schema(
+    run_id=LONG,
+    crawl_mode=TEXT,
+    run_month=TEXT,
+    query_letter=TEXT,
+    page=INT,
+    capture_id=LONG,
+    attempt=INT,
+    captured_at=TIME,
+    http_status=INT,
+    is_usable=FLAG,
+    total_pages=INT,
+    detail_links=INT,
+    records=ArrayType(schema(name=TEXT, license=TEXT, detail_url=TEXT)),
+)
+
 # A listing page with the capture that was chosen for it. The last three columns belong to crawls with retries.
 VISITS = schema(
     run_id=LONG,

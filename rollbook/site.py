@@ -52,6 +52,7 @@ class Site:
     link_phrase: str = "View more details"
     banner_words: Sequence[str] = ("Displaying", "records")
     last_link_text: str = "Last"
+    total_pattern: str = "Displaying [0-9]+ - [0-9]+ of ([0-9]{1,9}) records"
     pager_pattern: str = r"gotoPageDEFAULT\(([0-9]{1,9})\)"
     ancestor_depth: int = 8
     block_tags: Sequence[str] = ("div", "td", "tr")

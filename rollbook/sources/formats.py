@@ -1,5 +1,6 @@
 """File formats, each with the options under which any text survives a write and a read."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -17,6 +18,13 @@ _CSV_ROWS_PER_FILE = 2_000_000
 # Quotes are doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+_FOLDER_LABEL = "[A-Za-z0-9_-]{1,40}"
+
+
+def slice_folder(split_by: str, value: str | None) -> str:
+    """The subfolder that a write split by a column gives to one of its values."""
+    return f"by_{split_by}={value if re.fullmatch(_FOLDER_LABEL, value or '') else '__HIVE_DEFAULT_PARTITION__'}"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -30,7 +38,7 @@ class FileFormat:
         if split_by:
             folders = [f"by_{split_by}"]
             # Values that would make no safe folder name share one folder; the column itself is written whole.
-            df = df.withColumn(folders[0], F.regexp_extract(split_by, r"\A[\w-]{1,40}\z", 0))
+            df = df.withColumn(folders[0], F.regexp_extract(split_by, rf"\A{_FOLDER_LABEL}\z", 0))
         if self.byte_order_mark:
             # Spark has no option for the mark, but the header is the first thing in each file.
             first, *others = df.columns

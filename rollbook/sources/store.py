@@ -1,14 +1,16 @@
 """Output folders that survive interrupted writes and repeated runs.
 
-Every write goes to a new subfolder named after its step, such as ``000003-added-1f0c9a2e``, and
-counts once Spark has marked it with ``_SUCCESS``. A ``whole`` folder replaces all that came before
-it, and an ``added`` one extends it. Nothing is renamed, overwritten or deleted, so the scheme also
-holds on object stores. A store has one writer at a time.
+Every write goes to a new subfolder named after the table's next version, such as ``000003-added-1f0c9a2e``,
+and counts once Spark has marked it with ``_SUCCESS``. A ``whole`` folder replaces all that came before it,
+an ``added`` one extends it, and a ``merged`` one replaces just the slices that it holds. Nothing is renamed,
+overwritten or deleted, so the scheme also holds on object stores. Several jobs may write one store in turn,
+but not at the same time.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,9 +22,9 @@ from rollbook import filesystem
 from rollbook.operators.dedup import last_per_key
 from rollbook.runtime import empty_frame, run_together
 from rollbook.schemas import FLAG, LONG
-from rollbook.sources.formats import PARQUET, FileFormat
+from rollbook.sources.formats import PARQUET, FileFormat, slice_folder
 
-_PART_NAME = re.compile(r"([0-9]{6,})-(whole|added)-[0-9a-f]{8}")
+_PART_NAME = re.compile(r"([0-9]{6,})-(whole|added|merged)-[0-9a-f]{8}(?:-(\w*)\.([0-9]+))?")
 _STEP, _DELETED = "_step", "_deleted"
 
 
@@ -32,41 +34,78 @@ def is_store(spark: SparkSession, path: str) -> bool:
 
 
 class _Part(NamedTuple):
+    version: int
+    kind: str
+    name: str
+    # The job that made the part and its own step, if the write named one.
+    writer: str | None
     step: int
-    is_whole: bool
-    path: str
+
+
+class Layers(NamedTuple):
+    """The folders of a table: those written whole, those added since, and the most added to any one slice."""
+
+    bases: list[str]
+    additions: list[str]
+    depth: int
 
 
 class Store:
     """A table that is appended to or replaced as a whole.
 
-    A write that names its ``step`` happens at most once, which makes replays harmless.
+    A write that names a ``step`` is recorded under the ``writer`` and happens at most once, which makes replays
+    harmless whatever other jobs have written in between. For a write without one, the version serves as its step.
+    With ``split_by``, each value of that column is a slice in its own folder, and a read can ask for ``only`` some.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: FileFormat = PARQUET,
+        writer: str = "",
+        split_by: str | None = None,
     ):
         self.spark, self.path, self.schema, self.file_format = spark, path.rstrip("/"), schema, file_format
+        self.writer, self.split_by = writer, split_by
 
     def last_step(self) -> int | None:
-        """The step of the latest finished write, or None if there has been none."""
-        return next((part.step for part in self._finished_parts()), None)
-
-    def next_step(self) -> int:
-        last = self.last_step()
-        return 0 if last is None else last + 1
-
-    def folders(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table, oldest first: now, or as it was before a step."""
-        current = []
-        for part in self._finished_parts(before):
-            current.append(part.path)
-            if part.is_whole:
+        """The step of this writer's latest finished write, or None if there has been none."""
+        return max((part.step for part in self._own(self._parts())), default=None)
+
+    def origin(self) -> str:
+        """A random name that the table got with its first write, or ''. It tells a journal from any other."""
+        return next((part.name.split("-")[2] for part in self._parts()), "")
+
+    def next_version(self) -> int:
+        return max((part.version for part in self._parts()), default=-1) + 1
+
+    def exists(self, before: int | None = None) -> bool:
+        return bool(self._parts(before))
+
+    def layers(self, before: int | None = None, only: Collection[str] | None = None) -> Layers:
+        slices, closed, bases, additions, depths = self._slices(only), set(), [], [], Counter()
+        for part in reversed(self._parts(before)):
+            current = sorted(slices[part.name] - closed)
+            folders = [f"{self.path}/{part.name}{name}" for name in current]
+            if part.kind == "added":
+                additions[:0] = folders
+                depths.update(current)
+            else:
+                bases[:0] = folders
+                closed.update(current)
+            if part.kind == "whole":
                 break
-        return current[::-1]
+        return Layers(bases, additions, max(depths.values(), default=0))
+
+    def folders(self, before: int | None = None, only: Collection[str] | None = None) -> list[str]:
+        """The folders that make up the table, oldest first: now, or as it was before one of the writer's steps."""
+        layers = self.layers(before, only)
+        return layers.bases + layers.additions
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.read_folders(self.folders(before))
+    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        return self.read_folders(self.folders(before, only))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -77,7 +116,8 @@ class Store:
 
     def read_step(self, step: int) -> DataFrame:
         """Only the rows that one step wrote."""
-        return self.read_folders([next(self._finished_parts(step + 1)).path])
+        part = next(part for part in self._own(self._parts()) if part.step == step)
+        return self.read_folders([f"{self.path}/{part.name}{name}" for name in self._slices()[part.name]])
 
     def append(self, df: DataFrame, step: int | None = None, split_by: str | None = None) -> int:
         """Add rows and return the step that holds them."""
@@ -87,71 +127,126 @@ class Store:
         """Make ``df`` the whole table. Readers see the earlier rows until the write has finished."""
         return self._write(df, "whole", step)
 
+    def replace_slices(self, df: DataFrame, step: int | None = None) -> int:
+        """Make ``df`` the whole of each slice that it has rows of."""
+        return self._write(df, "merged", step)
+
     def clear(self) -> None:
         """Replace the table by a step that holds no file at all."""
         # Spark writes no file for an empty frame only when it would split it into folders.
         self._write(self.spark.range(0), "whole", None, split_by="id")
 
-    def _finished_parts(self, before: int | None = None) -> Iterator[_Part]:
-        names = filter(None, map(_PART_NAME.fullmatch, filesystem.child_names(self.spark, self.path)))
-        parts = (_Part(int(name[1]), name[2] == "whole", f"{self.path}/{name[0]}") for name in names)
-        for part in sorted(parts, reverse=True):
-            if (before is None or part.step < before) and filesystem.exists(self.spark, f"{part.path}/_SUCCESS"):
-                yield part
+    def _own(self, parts: Sequence[_Part]) -> list[_Part]:
+        return [part for part in parts if (part.writer or "") == self.writer]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The finished writes, oldest first, up to the one in which this writer reached a step."""
+        marked = filesystem.grandchildren(self.spark, self.path, "_SUCCESS")
+        names = filter(None, (_PART_NAME.fullmatch(folder) for folder, _ in marked))
+        parts = sorted(_Part(int(name[1]), name[2], name[0], name[3], int(name[4] or name[1])) for name in names)
+        if len({part.version for part in parts}) < len(parts):
+            raise ValueError(f"Two jobs wrote {self.path} at the same time")
+        later = [part for part in self._own(parts) if before is not None and part.step >= before]
+        return parts[: parts.index(later[0])] if later else parts
+
+    def _slices(self, only: Collection[str] | None = None) -> dict[str, set[str]]:
+        """What follows each part's path in the paths of its slices."""
+        if not self.split_by:
+            return defaultdict(lambda: {""})
+        wanted, found = {slice_folder(self.split_by, value) for value in only or ()}, defaultdict(set)
+        for part, name in filesystem.grandchildren(self.spark, self.path, "by_*"):
+            if only is None or name in wanted:
+                found[part].add(f"/{name}")
+        return found
 
     def _write(self, df: DataFrame, kind: str, step: int | None, split_by: str | None = None) -> int:
-        next_step = self.next_step()
-        step = next_step if step is None else step
-        if step >= next_step:
-            self.file_format.write(df, f"{self.path}/{step:06d}-{kind}-{uuid.uuid4().hex[:8]}", split_by)
-        return step
+        parts = self._parts()
+        version = parts[-1].version + 1 if parts else 0
+        name = f"{version:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+        if step is not None:
+            made = [part.step for part in parts if part.writer == self.writer]
+            if step in made:
+                return step
+            if step < max(made, default=0):
+                raise ValueError(f"{self.path} is already past step {step}; its job's progress was lost or reset")
+            name += f"-{self.writer}.{step}"
+        self.file_format.write(df, f"{self.path}/{name}", split_by or self.split_by)
+        return version if step is None else step
 
 
 class KeyedTable:
     """A Parquet table with one row per key, where an update writes only the rows that change.
 
-    Every ``compact_every`` updates the table is written whole, which bounds the work of a read.
-    Keys must not be null.
+    After ``compact_every`` updates the table is written whole, which bounds the work of a read. With ``split_by``,
+    one of the keys, that is done for just the slices that an update names. Keys must not be null.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        writer: str = "",
+        split_by: str | None = None,
     ):
         self.schema, self.keys, self.compact_every = schema, list(keys), compact_every
-        self._store = Store(spark, path, StructType([*schema]).add(_STEP, LONG).add(_DELETED, FLAG))
+        stored = StructType([*schema]).add(_STEP, LONG).add(_DELETED, FLAG)
+        self._store = Store(spark, path, stored, writer=writer, split_by=split_by)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._store.folders(before))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or as they were before a step."""
-        folders = self._store.folders(before)
-        rows = self._store.read_folders(folders[:1])
-        if updates := folders[1:]:
-            changes = self._store.read_folders(updates)
+        return self._store.exists(before)
+
+    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The rows now, or as they were before a step; of all slices, or ``only`` of some."""
+        layers = self._store.layers(before, only)
+        rows = self._store.read_folders(layers.bases)
+        if layers.additions:
+            changes = self._store.read_folders(layers.additions)
             untouched = rows.join(changes, self.keys, "left_anti")
-            rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if updates[1:] else changes)
+            rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if layers.depth > 1 else changes)
         return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
-    def update(self, rows: DataFrame, step: int | None = None, deleted: Column | None = None) -> None:
-        """Insert or replace ``rows``, one per key; where ``deleted`` holds, drop the key instead."""
-        step = self._store.next_step() if step is None else step
+    def update(
+        self,
+        rows: DataFrame,
+        step: int | None = None,
+        deleted: Column | None = None,
+        only: Collection[str] | None = None,
+    ) -> None:
+        """Insert or replace ``rows``, one per key; where ``deleted`` holds, drop the key instead.
+
+        ``only`` promises that the rows of an update to an existing table lie in those slices.
+        """
         is_deleted = F.lit(False) if deleted is None else deleted
         changes = rows.select(*self.schema.names, is_deleted.alias(_DELETED))
-        n_folders = len(self._store.folders(step))
-        write = self._store.append
-        if not 0 < n_folders <= self.compact_every:
-            untouched = self.read(step).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
-            changes, write = changes.where(~F.col(_DELETED)).unionByName(untouched), self._store.replace
-        write(changes.select("*", F.lit(step).cast(LONG).alias(_STEP, metadata={"keys": self.keys})), step)
+        write, is_new = self._store.append, not self.exists(step)
+        if is_new or self._store.layers(step, only).depth >= self.compact_every:
+            untouched = self.read(step, only).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
+            # A slice that loses all its rows still needs a folder, so its deletions are kept once more.
+            changes, write = changes.unionByName(untouched), self._store.replace_slices
+            if is_new or only is None:
+                changes, write = changes.where(~F.col(_DELETED)), self._store.replace
+        version = F.lit(self._store.next_version()).cast(LONG)
+        write(changes.select("*", version.alias(_STEP, metadata={"keys": self.keys})), step)
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any Parquet output. A keyed table is recognised by the keys in its schema."""
-    rows = Store(spark, path).read()
+def read_output(spark: SparkSession, path: str, if_empty: StructType | None = None) -> DataFrame:
+    """The current rows of any Parquet output. A keyed table is recognised by the keys in its schema.
+
+    A split table without rows has no file to take a schema from, and gets ``if_empty``.
+    """
+    slices = filesystem.grandchildren(spark, path, "by_*")
+    split_by = slices[0][1].removeprefix("by_").partition("=")[0] if slices else None
+    folders = Store(spark, path, split_by=split_by).folders()
+    if if_empty and not any(filesystem.any_match(spark, folder, "*.parquet") for folder in folders):
+        return empty_frame(spark, if_empty)
+    rows = Store(spark, path).read_folders(folders)
     if _STEP not in rows.columns:
         return rows
-    return KeyedTable(spark, path, rows.drop(_STEP, _DELETED).schema, rows.schema[_STEP].metadata["keys"]).read()
+    keys = rows.schema[_STEP].metadata["keys"]
+    return KeyedTable(spark, path, rows.drop(_STEP, _DELETED).schema, keys, split_by=split_by).read()
 
 
 def publish(df: DataFrame, path: str, file_format: FileFormat = PARQUET) -> int:

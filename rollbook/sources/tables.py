@@ -1,6 +1,6 @@
 """Readers for the inputs of queries and jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import filesystem
-from rollbook.functions.delimited import blank_if_missing
-from rollbook.functions.text import quoted
+from rollbook.functions.delimited import blank_if_missing, field_count
+from rollbook.functions.text import or_empty, quoted
 from rollbook.operators.columns import conform_headers, infer_column_types
 from rollbook.operators.ordering import number_rows
 from rollbook.runtime import empty_frame
 from rollbook.schemas import TABLES, TEXT
 from rollbook.sources.formats import CSV_DIALECT, JSON_LINES
-from rollbook.sources.store import Store, is_store, read_output
+from rollbook.sources.store import Store, is_store, publish, read_output
+
+_UNCUT = "_uncut"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,21 +29,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_string_csv(spark: SparkSession, *paths: str, position: str | None = None) -> DataFrame:
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a file or folder, each with its place and, if it has too many fields, its whole text."""
+
+    def reader():
+        return spark.read.options(**CSV_DIALECT, enforceSchema="false", recursiveFileLookup="true")
+
+    header = reader().csv(path).schema
+    records = reader().csv(path, StructType([*header]).add(_UNCUT, TEXT), columnNameOfCorruptRecord=_UNCUT)
+    # Spark marks short records too, and refuses a scan of nothing but its marks, hence the look at a real column.
+    is_long = (field_count(F.col(_UNCUT)) > len(header)) & (F.zeroifnull(F.length(quoted(header.names[0]))) >= 0)
+    uncut = F.when(F.isnotnull(_UNCUT) & is_long, F.btrim(_UNCUT, F.lit("\r\n")))
+    # Multi-line files are never split, so ids rise with the position inside each file.
+    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
+    return conform_headers(records).withColumns({_UNCUT: uncut, **place})
+
+
+def read_string_csv(
+    spark: SparkSession,
+    *paths: str,
+    position: str | None = None,
+    has_markers: bool = True,
+    set_aside: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """CSV files or folders as plain text: leading zeros stay and missing values are ''.
 
     The paths are aligned by column name. Within a folder, a file whose header differs fails the read,
     where Spark would by default match its columns by position. If the column named by ``position`` is
-    absent, it is added and numbers the records from 0 in the order of the file names.
+    absent, it is added and numbers the records from 0 in the order of the file names. Words such as NA
+    mean a missing value only if the files ``has_markers``.
+
+    A short record is padded. One with more fields than the header is never cut: it is handed to
+    ``set_aside`` as ``(file, record)``, or else fails the read.
     """
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema="false", recursiveFileLookup="true")
-    # Multi-line files are never split, so ids rise with the position inside each file.
-    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    parts = (conform_headers(reader.csv(path)).withColumns(place) for path in paths)
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    rows = rows.withColumns({name: blank_if_missing(F.col(quoted(name))) for name in rows.columns if name not in place})
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(partial(_csv_records, spark), paths))
+    fits = F.isnull(_UNCUT)
+    if set_aside:
+        set_aside(rows.where(~fits).select(F.col("_file").alias("file"), F.col(_UNCUT).alias("record")))
+    else:
+        complaint = F.format_string("A record in %s has more fields than its header: %s", "_file", _UNCUT)
+        fits = F.when(fits, True).otherwise(F.raise_error(complaint))
+    rows, place = rows.where(fits).drop(_UNCUT), ["_file", "_line"]
+    blank = blank_if_missing if has_markers else or_empty
+    rows = rows.withColumns({name: blank(F.col(quoted(name))) for name in rows.columns if name not in place})
     if position and position not in rows.columns:
-        rows = number_rows(rows, list(place), position)
+        rows = number_rows(rows, place, position)
     return rows.drop(*place)
 
 
@@ -58,7 +90,7 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
     return lines.select(parsed.alias("row"), n_fields.alias("n_fields")).select("row.*", "n_fields")
 
 
-def _read_any(spark: SparkSession, path: str, position: str | None) -> DataFrame:
+def _read_any(spark: SparkSession, path: str, schema: StructType, **csv_options) -> DataFrame:
     filesystem.require(spark, path)
     is_output = is_store(spark, path)
     folders = Store(spark, path).folders() if is_output else [path]
@@ -66,8 +98,8 @@ def _read_any(spark: SparkSession, path: str, position: str | None) -> DataFrame
         raise FileNotFoundError(f"No write to {path} has finished")
     holds_csv = any(filesystem.any_match(spark, folders[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
     if holds_csv or path.lower().endswith(".csv"):
-        return read_string_csv(spark, *map(filesystem.literal, folders), position=position)
-    return read_output(spark, path) if is_output else spark.read.parquet(filesystem.literal(path))
+        return read_string_csv(spark, *map(filesystem.literal, folders), has_markers=not is_output, **csv_options)
+    return read_output(spark, path, schema) if is_output else spark.read.parquet(filesystem.literal(path))
 
 
 def read_input(
@@ -76,6 +108,7 @@ def read_input(
     schema: StructType,
     required: Sequence[str] | None = None,
     position: str | None = None,
+    set_aside: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """A job's input: Parquet or CSV, which may be the output of another job.
 
@@ -83,7 +116,7 @@ def read_input(
     It must have the ``required`` columns, by default all of the schema. ``position`` names the column
     that orders its rows; without it, CSV input is taken in file order and Parquet input by its ``seq``.
     """
-    df = _read_any(spark, path, position)
+    df = _read_any(spark, path, schema, position=position, set_aside=set_aside)
     required = list(schema.names if required is None else required)
     if position:
         required.append(position)
@@ -101,3 +134,19 @@ def read_input(
 def read_optional(spark: SparkSession, path: str | None, schema: StructType) -> DataFrame:
     """The schema's columns of an input that may be left out, and is then empty."""
     return read_input(spark, path, schema).select(schema.names) if path else empty_frame(spark, schema)
+
+
+class Inputs:
+    """Reads a job's inputs, and keeps their over-long CSV records in ``rejected_input`` under its output."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark, self.output, self.report = spark, output, {}
+
+    def read(self, name: str, path: str, schema: StructType, **options) -> DataFrame:
+        """``read_input``, adding the number of any records set aside to ``report``."""
+
+        def set_aside(records: DataFrame) -> None:
+            if not records.isEmpty():
+                self.report[f"rejected_{name}_records"] = publish(records, f"{self.output}/rejected_input/{name}")
+
+        return read_input(self.spark, path, schema, set_aside=set_aside, **options)

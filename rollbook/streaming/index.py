@@ -1,21 +1,18 @@
-"""The snapshot, raw index and page log of the repair crawl, kept current as its captures arrive.
-
-Unlike the batch job, this one revises its choices: a late attempt can supersede a page, and a late
-first page can change how many pages a search has. Each capture is still parsed only once.
-"""
+"""The snapshot, raw index and page log of the repair crawl, kept current as its captures arrive."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.jobs.page_journal import CRAWL_ORDER, PageJournal, Revision
 from rollbook.operators import crawl, snapshots
-from rollbook.operators.crawl import PAGE, SEARCH, index_records
-from rollbook.operators.skew import salted_join
+from rollbook.operators.crawl import PAGE
 from rollbook.operators.snapshots import LICENSE_KEY
-from rollbook.runtime import materialize, run_together
-from rollbook.schemas import INT, LONG, SNAPSHOT, TEXT, TIME, VISITS, schema
+from rollbook.runtime import run_together
+from rollbook.schemas import INDEX_COLUMNS, INT, LONG, SNAPSHOT, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
+from rollbook.sources.formats import CSV
 from rollbook.sources.store import KeyedTable, Store
 from rollbook.sources.tables import read_optional
 from rollbook.streaming.batches import run_batches
@@ -32,70 +29,45 @@ RAW_INDEX = schema(
     license=TEXT,
     detail_url=TEXT,
 )
-
-
-def _side(changes: DataFrame, name: str) -> DataFrame:
-    return changes.where(F.col(name).isNotNull()).select(*PAGE, f"{name}.*")
+_LOG_COLUMNS = {"run_month": TEXT, "query_letter": TEXT, "page": INT, "expected_total_pages": INT}
+_LOG_COLUMNS |= {"indexed_count": INT, "retry_count": INT, "status": TEXT}
+PAGE_LOG = schema(run_id=LONG, **_LOG_COLUMNS, capture_id=LONG)
 
 
 class IndexTables:
     """The tables of the index stream, and how one batch of captures changes them."""
 
     def __init__(self, spark: SparkSession, output: str, stored: DataFrame, site: Site = DEFAULT_SITE):
-        self.spark, self.stored, self.site = spark, stored, site
-        self.attempts_path = f"{output}/attempts"
-        self.visits = KeyedTable(spark, f"{output}/page_log", VISITS, PAGE)
-        self.raw_index = KeyedTable(spark, f"{output}/raw_index", RAW_INDEX, ["capture_id", "pos"])
-        self.snapshot = KeyedTable(spark, f"{output}/snapshot", SNAPSHOT, LICENSE_KEY)
+        self.stored, self.journal = stored, PageJournal(spark, output, crawl.REPAIR, site)
+        by_month = partial(KeyedTable, spark, writer="stream", split_by="run_month")
+        self.log = by_month(f"{output}/page_log", PAGE_LOG, CRAWL_ORDER)
+        self.raw_index = by_month(f"{output}/raw_index", RAW_INDEX, ["capture_id", "pos", "run_month"])
+        self.snapshot = by_month(f"{output}/snapshot", SNAPSHOT, LICENSE_KEY)
 
     def page_log(self) -> DataFrame:
-        return crawl.quality_log(self.visits.read())
-
-    def _changed_visits(self, attempts: Store, step: int) -> DataFrame:
-        """The pages whose visit the batch changes, each with its ``old`` and ``new`` visit; either may be null."""
-        reach = attempts.read_step(step).groupBy(SEARCH).agg(F.min("page").alias("low"), F.max("page").alias("high"))
-        is_reached = (F.col("low") <= 1) | (F.col("page") == 1) | F.col("page").between(F.col("low"), F.col("high"))
-
-        def within_reach(pages: DataFrame) -> DataFrame:
-            return salted_join(pages, reach, SEARCH).where(is_reached).select(pages.columns)
+        return self.log.read()
 
-        candidates = materialize(within_reach(attempts.read(before=step + 1)))
-        new = crawl.resolve_page_attempts(candidates, crawl.searches(candidates), self.site)
-        old = within_reach(self.visits.read(before=step))
-        visit = F.struct(*old.drop(*PAGE).columns)
-        both = old.select(*PAGE, visit.alias("old")).join(new.select(*PAGE, visit.alias("new")), PAGE, "full")
-        return both.where(~F.col("old").eqNullSafe(F.col("new")))
-
-    def _snapshot_changes(self, records: DataFrame, step: int) -> DataFrame:
+    def _snapshot_changes(self, revision: Revision) -> DataFrame:
         """Every key that gains or loses a record, rebuilt from its remaining records and its stored row."""
-        writes, stored = self.raw_index.read(before=step + 1), self.stored
-        if not self.snapshot.exists(before=step):
-            reduced = snapshots.reduce_writes(writes, LICENSE_KEY, snapshots.CAPTURE_ORDER)
-            return snapshots.merge_snapshots(stored, reduced, LICENSE_KEY).withColumn("is_gone", F.lit(False))
-        touched = records.select(LICENSE_KEY).distinct()
-        writes = salted_join(writes, touched, LICENSE_KEY, "left_semi")
-        reduced = snapshots.reduce_writes(writes, LICENSE_KEY, snapshots.CAPTURE_ORDER)
-        rows = snapshots.merge_snapshots(stored.join(touched, LICENSE_KEY, "left_semi"), reduced, LICENSE_KEY)
+        touched = revision.records().select(LICENSE_KEY).distinct()
+        reduced = self.journal.reduced_writes(revision, touched, LICENSE_KEY)
+        if not self.snapshot.exists(revision.step):
+            return snapshots.merge_snapshots(self.stored, reduced, LICENSE_KEY).withColumn("is_gone", F.lit(False))
+        stored = self.stored.where(F.col("run_month").isin(revision.months)).join(touched, LICENSE_KEY, "left_semi")
+        rows = snapshots.merge_snapshots(stored, reduced, LICENSE_KEY)
         return touched.join(rows.withColumn("is_gone", F.lit(False)), LICENSE_KEY, "left").fillna({"is_gone": True})
 
     def apply(self, parsed: DataFrame, step: int) -> None:
         """Apply one batch of ``parse_attempts`` rows."""
-        attempts = Store(self.spark, self.attempts_path, parsed.schema)
-        attempts.append(parsed, step)
-        changes = materialize(self._changed_visits(attempts, step))
-        visits = changes.select(*PAGE, "new.*", F.col("new").isNull().alias("is_gone"))
-
-        swapped = changes.where(~F.col("old.capture_id").eqNullSafe(F.col("new.capture_id")))
-        withdrawn = index_records(_side(swapped, "old")).withColumn("is_gone", F.lit(True))
-        records = index_records(_side(swapped, "new")).withColumn("is_gone", F.lit(False)).unionByName(withdrawn)
-
-        is_gone = F.col("is_gone")
+        revision = self.journal.revise(self.journal.attempts.append(parsed, step))
+        is_gone, months = F.col("is_gone"), revision.months
+        log = crawl.quality_log(revision.changes.select(*PAGE, "new.*"))
         run_together(
-            self.spark,
-            partial(self.visits.update, visits, step, is_gone),
-            partial(self.raw_index.update, records, step, is_gone),
+            self.stored.sparkSession,
+            partial(self.log.update, log, step, F.isnull("status"), months),
+            partial(self.raw_index.update, revision.records(), step, is_gone, months),
+            partial(self.snapshot.update, self._snapshot_changes(revision), step, is_gone, months),
         )
-        self.snapshot.update(self._snapshot_changes(records, step), step, is_gone)
 
 
 def stream_index_snapshot(
@@ -110,3 +82,30 @@ def stream_index_snapshot(
     tables = IndexTables(spark, output, read_optional(spark, stored_snapshot, SNAPSHOT), site)
     run_batches(crawl.parse_attempts(captures, crawl.REPAIR, site), output, tables.apply, every)
     return tables.snapshot.read() if tables.snapshot.exists() else tables.stored
+
+
+def stream_crawl_exports(
+    captures: DataFrame, output: str, every: str | None = None, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Keep ``page_log`` and ``raw_index`` as plain CSV, corrected when a capture comes late.
+
+    The result is the rows of both, read back, with the ``export_name`` of each.
+    """
+    spark = captures.sparkSession
+    journal = PageJournal(spark, output, crawl.REPAIR, site)
+    log = Store(spark, f"{output}/page_log", schema(**_LOG_COLUMNS), CSV)
+    raw_index = Store(spark, f"{output}/raw_index", schema(**dict.fromkeys(INDEX_COLUMNS, TEXT)), CSV)
+
+    def apply(parsed: DataFrame, step: int) -> None:
+        export = partial(journal.export, journal.revise(journal.attempts.append(parsed, step)))
+        run_together(
+            spark,
+            partial(export, log, lambda visits: crawl.quality_log(visits).select(*_LOG_COLUMNS)),
+            partial(export, raw_index, lambda visits: crawl.index_records(visits).select(*INDEX_COLUMNS)),
+        )
+
+    def read_back(name: str, store: Store) -> DataFrame:
+        return store.read().fillna("").select(F.lit(name).alias("export_name"), "*")
+
+    run_batches(crawl.parse_attempts(captures, crawl.REPAIR, site), output, apply, every)
+    return read_back("page_log", log).unionByName(read_back("raw_index", raw_index), allowMissingColumns=True)

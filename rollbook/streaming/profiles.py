@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators import requests
-from rollbook.operators.profiles import PROFILE_COLUMNS, page_profile
+from rollbook.operators.profiles import page_profile, profile_columns
 from rollbook.runtime import materialize, run_together
 from rollbook.schemas import DONE_KEYS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
@@ -14,7 +14,6 @@ from rollbook.sources.store import KeyedTable, Store
 from rollbook.sources.tables import read_optional
 from rollbook.streaming.batches import run_batches
 
-PROFILES = schema(record_key=TEXT, capture_id=LONG, **dict.fromkeys(PROFILE_COLUMNS, TEXT))
 DEAD_LETTERS = schema(record_key=TEXT, capture_id=LONG, error=TEXT)
 DECIDED_KEYS = schema(record_key=TEXT, outcome=TEXT, done_at=TIME, attempt=INT, capture_id=LONG)
 COUNTERS = schema(total_processed=LONG, total_success=LONG, total_failed=LONG)
@@ -26,23 +25,24 @@ class ProfileTables:
     def __init__(self, spark: SparkSession, output: str, done: DataFrame, site: Site = DEFAULT_SITE):
         self.spark, self.site, self.skipped = spark, site, done.select("record_key").distinct()
         self.profile = page_profile(site)
-        self.profiles = KeyedTable(spark, f"{output}/profiles", PROFILES, ["record_key"])
+        columns = schema(record_key=TEXT, capture_id=LONG, **dict.fromkeys(profile_columns(site), TEXT))
+        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"])
         self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"])
         self.done_keys = KeyedTable(spark, f"{output}/done_keys", DECIDED_KEYS, ["record_key"])
         self.counters = Store(spark, f"{output}/counters", COUNTERS)
 
     def _improvements(self, captures: DataFrame, step: int) -> DataFrame:
-        """The batch's answers that outrank what is stored for their key. Only these are parsed."""
+        """The batch's answers that outrank what is stored for their key."""
         succeeded = (F.col("outcome") == "success").alias("succeeded")
         stored = F.struct(succeeded, F.col("done_at").alias("captured_at"), "attempt", "capture_id")
         candidates = (
-            requests.answers(captures, self.site)
+            requests.answers(captures, self.profile, self.site)
             .join(self.skipped, "record_key", "left_anti")
             .join(self.done_keys.read(before=step).select("record_key", stored.alias("stored")), "record_key", "left")
         )
         rank = requests.attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
         better = candidates.where(F.col("stored").isNull() | (rank < requests.attempt_rank(F.col("stored"))))
-        return better.withColumn("profile", self.profile).select("*", "profile.*").drop("html", "profile")
+        return better.select("*", "found.*").drop("found")
 
     def _new_totals(self, changes: DataFrame, step: int) -> DataFrame:
         processed = F.col("stored").isNull().cast("int")

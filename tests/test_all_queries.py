@@ -1,8 +1,10 @@
 """Properties that every named query must have, and the command line."""
 
 import json
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rollbook import cli
 from rollbook.plans import details, listings, profiles
@@ -74,3 +76,22 @@ def test_command_line_runs_jobs_queries_and_streams(spark, small_dir, tmp_path,
 
     save(tmp_path / "arrivals", "index_az", [{"seq": seq, "license": f"M{seq % 2}A"} for seq in range(5)])
     assert run("stream-new-licenses", "--arrivals", tmp_path / "arrivals") == {"rows": 2}
+
+
+def nodes_of(plan):
+    yield plan
+    for index in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(index))
+
+
+@pytest.mark.parametrize("name", ["build_registry", "practice_affiliations", "spread_multi_values"])
+def test_no_write_sorts_pages_or_shuffles_them_by_key(spark, small_dir, monkeypatch, name):
+    frames, create = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or create(writer, df))
+    frames.append(QUERIES[name](spark, small_dir))
+    for df in frames:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))
+        plan = df._jdf.queryExecution().executedPlan()
+        for node in nodes_of(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan):
+            if re.match("Sort|Exchange (hash|range)", node.simpleString(1)):
+                assert "html" not in node.schema().catalogString()

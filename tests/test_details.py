@@ -6,6 +6,7 @@ from operator import itemgetter
 
 import pytest
 
+from rollbook import DEFAULT_SITE, Site
 from rollbook.jobs import dedup, details, index, registry
 from rollbook.plans import details as queries
 from rollbook.plans import details_sql
@@ -152,3 +153,12 @@ def test_recovered_keys_become_successes(spark, tmp_path):
     assert result.report == {"recovered": 1, "failed": 1, "waiting": 1}
     updated = rows_of(details.DetailOutput(spark, str(tmp_path)).done_keys.read())
     assert {row["record_key"]: row["outcome"] for row in updated} == outcomes | {"a": "success"}
+
+
+def test_a_new_label_becomes_a_column(spark, tmp_path):
+    site = Site(labels={**DEFAULT_SITE.labels, "Languages": "languages"})
+    page = {"capture_id": 1, "record_key": "LIC::M1A", "attempt": 1, "http_status": 200}
+    captures = save(tmp_path, "detail_captures", [page | {"html": "<dt>Languages<dd>Malay"}])
+    worklist = save(tmp_path, "detail_worklist", [{"row_index": 0, "registration_no": "M1A"}])
+    [row] = rows_of(details.enrich_with_details(spark, worklist, captures, str(tmp_path), site=site).table)
+    assert row["languages"] == "Malay"

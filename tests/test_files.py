@@ -221,3 +221,17 @@ def test_page_folders_load_unchanged(spark, tmp_path):
     assert_same_rows(pages.fingerprints(loaded), expected)
     with pytest.raises(FileNotFoundError, match="absent"):
         pages.read_pages(spark, {"html": f"{tmp_path}/absent"})
+
+
+def test_rejected_records(spark, folder, parsed):
+    expected = []
+    for file in parsed:
+        text = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
+        records = enumerate(list(filter(None, csv.reader(text)))[1:])
+        width = len(file["header"])
+        expected += [(file["file_id"], n, width, len(cells), cells) for n, cells in records if len(cells) > width]
+    found = [
+        (row.file_id, row.record_no, row.n_header_fields, row.n_fields, next(csv.reader([row.record_text])))
+        for row in files.rejected_feed_records(spark, folder).collect()
+    ]
+    assert sorted(found) == sorted(expected)

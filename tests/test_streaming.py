@@ -11,7 +11,7 @@ from rollbook.sources.store import Store
 from rollbook.streaming import changes, health, index, licenses, profiles
 from rollbook.streaming.batches import read_arrivals
 from tests import crawl_model, page_model, samples
-from tests.support import all_files, assert_same_rows, at, frame, run_sql, save
+from tests.support import all_files, assert_same_rows, at, frame, read_csv_output, run_sql, save
 
 
 @pytest.fixture
@@ -40,6 +40,9 @@ def replay(spark, tmp_path, failing_write):
             mark.unlink()
         result = run()
         assert (output / "checkpoint/commits/3").exists() and all_files(output / table) == written
+        # RocksDB keeps its state in changelogs, where the store on the heap would write deltas.
+        state = {file.suffix for file in (output / "checkpoint/state").rglob("*")}
+        assert ".delta" not in state and (".changelog" in state or not state)
         return result
 
     return run_all
@@ -59,6 +62,18 @@ def test_index_snapshot(spark, tmp_path, replay):
     assert_same_rows(tables.page_log(), crawl_model.quality_log(captures))
 
 
+def test_crawl_exports(spark, tmp_path, replay):
+    captures = samples.random_listing_captures(400, seed=2)
+    result = replay(index.stream_crawl_exports, "listing_captures", captures, "page_log")
+    exports = {"page_log": crawl_model.quality_log(captures), "raw_index": crawl_model.repair_records(captures)}
+    for name, rows in exports.items():
+        exported = read_csv_output(spark, tmp_path / "out" / name)
+        assert_same_rows(exported, [{column: str(row[column]) for column in exported[0]} for row in rows])
+        blank = dict.fromkeys(result.columns) | {"export_name": name}
+        read_back = result.where(result.export_name == name)
+        assert_same_rows(read_back, [blank | crawl_model.pick(row, *exported[0]) for row in rows])
+
+
 def test_a_superseded_page_leaves_no_trace(spark, tmp_path):
     search = {"run_id": 1, "crawl_mode": "repair", "run_month": "2026-01", "query_letter": "A"}
     base = search | {"attempt": 1, "captured_at": at(0), "http_status": 200}
