@@ -123,13 +123,21 @@ class _Reader:
         if tag in _BLOCKS:
             self.end_block()
         self.in_link = self.in_link and tag not in ("a", "li", "td")
-        if depth := self._innermost(HEADINGS if tag in HEADINGS else (tag,)):
+        if self.stack[-1].tag == tag:
+            self.close_from(len(self.stack) - 1)
+        elif depth := self._innermost(HEADINGS if tag in HEADINGS else (tag,)):
             self.close_from(depth)
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
-            sizes = {"n_blocks": 1, "n_chars": len(text), "n_link_chars": min(self.link_chars, len(text))}
-            self.stack[-1].children.append(Term(TEXT, digest=_digest(text), blocks=(len(self.texts),), **sizes))
+        if not self.parts:
+            return
+        text = "".join(self.parts).strip()
+        # The space is the only white space that counts as printable, so most blocks need no splitting.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
+            sizes = 1, len(text), min(self.link_chars, len(text))
+            self.stack[-1].children.append(Term(TEXT, (), False, False, _digest(text), (), *sizes, (len(self.texts),)))
             self.texts.append(text)
         self.parts, self.link_chars = [], 0
 
@@ -162,15 +170,15 @@ def _digest(text: str) -> int:
 
 
 def _slots(term: Term, skip_furniture: bool = False) -> list[Term]:
-    if term.label == TEXT:
-        return [term]
-    if skip_furniture and term.label.endswith(FURNITURE):
-        return []
-    return [slot for child in term.children for slot in _slots(child, skip_furniture)]
+    terms = [term]
+    for found in terms:
+        if not (skip_furniture and found.label.endswith(FURNITURE)):
+            terms += found.children
+    return [found for found in terms if found.label == TEXT]
 
 
-def _prose_chars(term: Term, skip_furniture: bool = False) -> int:
-    return sum(slot.n_chars - slot.n_link_chars for slot in _slots(term, skip_furniture))
+def _prose_chars(slots: Iterable[Term]) -> int:
+    return sum(slot.n_chars - slot.n_link_chars for slot in slots)
 
 
 def holds(term: Term, tags: Collection[str]) -> bool:
@@ -180,7 +188,7 @@ def holds(term: Term, tags: Collection[str]) -> bool:
 
 def _unmark_frames(term: Term, page_chars: int) -> Term:
     """Take the furniture mark off a form or a ``with-sidebar`` box that frames the headline and most of the text."""
-    if not holds(term, ("h1", "main")) or 2 * _prose_chars(term) <= page_chars:
+    if not holds(term, ("h1", "main")) or 2 * _prose_chars(_slots(term)) <= page_chars:
         return term
     label = term.label if tag_of(term.label) == "header" else term.label.removesuffix(FURNITURE)
     return term._replace(label=label, children=[_unmark_frames(child, page_chars) for child in term.children])
@@ -196,7 +204,8 @@ def read_page(markup: str | None, keep_blocks: bool = True) -> tuple[Term, list[
     """The wrapper that matches just this page, and the page's blocks of text, which its slots name by number."""
     markup, reader, at = (markup or "").removeprefix("\ufeff"), _Reader(), 0
     for token in _TOKEN.finditer(markup):
-        reader.text(markup[at : token.start()])
+        if at < token.start():
+            reader.text(markup[at : token.start()])
         at, tag = token.end(), (token["tag"] or "").lower()
         if tag in ("br", "hr"):
             reader.end_block()
@@ -210,9 +219,10 @@ def read_page(markup: str | None, keep_blocks: bool = True) -> tuple[Term, list[
     reader.close_from(1)
 
     page = Term(ROOT, reader.stack[0].children)
-    page_chars = _prose_chars(page)
-    if 2 * _prose_chars(page, skip_furniture=True) < page_chars:
+    page_chars, prose = _prose_chars(_slots(page)), _slots(page, skip_furniture=True)
+    if 2 * _prose_chars(prose) < page_chars:
         page = _unmark_frames(page, page_chars)
+        prose = _slots(page, skip_furniture=True)
     # Copies of one article count as one witness, however their menus and adverts differ.
-    witness = hash(tuple(slot.digest for slot in _slots(page, skip_furniture=True))) & 0xFFFFFFFF
+    witness = hash(tuple(slot.digest for slot in prose)) & 0xFFFFFFFF
     return _witnessed(page, (witness,), keep_blocks), reader.texts

@@ -123,6 +123,8 @@ def _continues(term: Term, labels: set[str]) -> bool:
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
+    if len(left) == len(right) == 1 and left[0].label == right[0].label:
+        return [generalise(left[0], right[0])]
     if [term.label for term in left] == [term.label for term in right]:
         return list(map(generalise, left, right))
     grouped = {member.label for term in (*left, *right) if term.label == GROUP for member in term.children}
