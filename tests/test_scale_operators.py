@@ -163,3 +163,11 @@ def test_every_pair_of_similar_sets_is_found(spark, threshold):
         [(no, list(map(str, tokens))) for no, tokens in enumerate(sets)], "id long, tokens array<string>"
     )
     assert_same_rows(jaccard_pairs(rows, threshold), expected)
+
+
+def test_limits_on_broadcast_lists_change_no_row(spark, skewed, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.skew._MAX_HOT_KEYS", 2)
+    monkeypatch.setattr("rollbook.operators.similarity._MAX_RANKED_TOKENS", 5)
+    sizes = skewed.groupBy("key").count()
+    assert_same_rows(salted_join(skewed, sizes, ["key"], rows_per_part=10), skewed.join(sizes, "key"))
+    test_every_pair_of_similar_sets_is_found(spark, Fraction(4, 5))
