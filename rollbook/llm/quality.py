@@ -51,10 +51,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, n_buckets: int = 16_384,
     pairs = tokenised.select("trusted", F.inline(F.arrays_zip("token", _followers("token"))).alias("token", "follower"))
     buckets = F.array(*_buckets(F.col("token"), F.col("follower"), n_buckets))
     ngrams = pairs.select("trusted", F.explode(buckets).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
+    rows = ngrams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
 
-    scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
-    ratios = {row.bucket: math.log((row.target + smoothing) / (row.raw * scale + smoothing)) for row in counts}
+    scale = sum(row.target for row in rows) / max(sum(row.raw for row in rows), 1)
+    # The n-gram being scored is left out of its own raw count, or every rare word would count against its text.
+    ratios = {bucket: math.log((target + smoothing) / ((raw - 1) * scale + smoothing)) for bucket, target, raw in rows}
     return [round(ratios.get(bucket, 0.0), 6) for bucket in range(n_buckets)]
 
 

@@ -35,7 +35,8 @@ def test_ratio_matches_unhashed_counts(spark):
     grams = [[*words, *zip(words, [*words[1:], ""])] for words in map(str.split, texts)]
     target, raw = Counter(grams[0] + grams[1]), Counter(gram for own in grams for gram in own)
     scale = target.total() / raw.total()
-    expected = [sum(math.log((target[g] + 2) / (raw[g] * scale + 2)) for g in own) / len(own) for own in grams]
+    ratios = {gram: math.log((target[gram] + 2) / ((raw[gram] - 1) * scale + 2)) for gram in raw}
+    expected = [sum(map(ratios.get, own)) / len(own) for own in grams]
     result = assess_quality(documents(spark, list(enumerate(texts))), ids(spark, [0, 1, 1, None, 77]))
     assert [row["log_ratio"] for row in rows_of(result.orderBy("doc_id"))] == pytest.approx(expected, abs=1e-5)
 
