@@ -42,7 +42,7 @@ def _csv_records(spark: SparkSession, path: str) -> DataFrame:
     uncut = F.when(F.isnotnull(_UNCUT) & is_long, F.btrim(_UNCUT, F.lit("\r\n")))
     # Multi-line files are never split, so ids rise with the position inside each file.
     place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return conform_headers(records).withColumns({_UNCUT: uncut, **place})
+    return conform_headers(records.withColumns({_UNCUT: uncut, **place}))
 
 
 def read_string_csv(
