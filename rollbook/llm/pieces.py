@@ -148,7 +148,8 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_
 
     No search spans more than ``chunk_chars`` characters. With the defaults no scan step holds more than 512
     matrices, even for the longest string that Spark can store. Among unigram segmentations that tie, the choice is
-    fixed by the text and ``chunk_chars``. Without byte fallback, a run of unknown characters may give several unknown ids.
+    fixed by the text and ``chunk_chars``. Without byte fallback, a run of unknown characters may give several
+    unknown ids.
 
     Null text counts as empty and has no ids. Every row gives one row, also a repeated one or one without an id.
     Other columns are ignored, and an empty table gives an empty result.
