@@ -15,7 +15,9 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "2",
         "spark.driver.memory": "2g",
         # The suite runs thousands of tiny Spark jobs, for which the optimising compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn300m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn300m"
+        ),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
