@@ -14,15 +14,32 @@ _SLICE_BYTES = 2 << 20
 _ROWS_PER_BATCH = 512
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, halved until each part is small or is a single row."""
     for batch in batches:
-        if batch.nbytes > _SLICE_BYTES and batch.num_rows > 1:
-            yield from slices([batch.slice(0, batch.num_rows // 2), batch.slice(batch.num_rows // 2)])
+        if batch.nbytes > max_bytes and batch.num_rows > 1:
+            yield from slices([batch.slice(0, batch.num_rows // 2), batch.slice(batch.num_rows // 2)], max_bytes)
         elif batch.num_rows:
             yield batch
 
 
+def map_slices(df: DataFrame, set_up: Callable[[], Callable], result: str, max_bytes: int = _SLICE_BYTES) -> DataFrame:
+    """The columns that a step makes of the Arrow columns of each slice, under the DDL schema ``result``.
+
+    ``set_up`` returns the step, and is called once for each partition that has rows.
+    """
+    result_schema = StructType.fromDDL(result)
+    fields = to_arrow_schema(result_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = None
+        for part in slices(batches, max_bytes):
+            step = step or set_up()
+            yield pa.record_batch(list(step(*part.columns)), schema=fields)
+
+    return df.mapInArrow(run, result_schema)
+
+
 def _to_arrow(values: Sequence, data_type: pa.DataType) -> pa.Array:
     if not isinstance(values[0], np.ndarray):
         return pa.array(values, data_type)

@@ -10,9 +10,9 @@ past the cut. A chunk's transfer matrix holds the best weight from each state at
 
 import re
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import islice, pairwise
+from itertools import pairwise
 
 from rollbook.llm.piece_model import SPACE_MARK, PieceModel
 
@@ -69,54 +69,50 @@ def states_along(matrices: Sequence[Matrix], start: State, end: State) -> list[S
 class Lattice:
     """Searches within one chunk: ``text[begin:stop]``, where ``text`` adds a piece's length of context each side.
 
-    The words inside a chunk lie on every path, whatever the states at its ends. ``encode_words`` may supply their
-    packed ids from compiled code, which finds the same pieces several times faster.
+    The words inside a chunk lie on every path, whatever the states at its ends.
     """
 
-    def __init__(self, model: PieceModel, encode_words: Callable[[list[str]], Iterable[bytes]] | None = None):
+    def __init__(self, model: PieceModel):
         self._model = model
         self._prefixes = {piece[:length] for piece in model.scores for length in range(2, len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
         self._apart = _Memo(self._stay_apart)
-        self._word_ids, self._encode_words = {}, encode_words or self._trace_words
         # Where no piece spans the start of a word, every path passes there and words can be searched on their own.
         spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in model.scores)
-        self._words = re.compile("(?s).+" if spans_words else f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+").findall
+        self._word = re.compile("(?s).+" if spans_words else f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
 
     def transfer_matrix(self, text: str, begin: int, stop: int) -> Matrix:
         """The chunk's matrix, less the weight of its inner words, which all paths share."""
-        words = self._words(text[begin:stop])
         starts = self._states_at(text, begin) if begin else [EDGE]
-        if len(words) < 2:
+        if not (inner := self._inner_span(text, begin, stop)):
             return self._matrix(text, begin, stop, starts)
-        head_stop = begin + len(words[0])
-        head = self._matrix(text[:head_stop], begin, head_stop, starts)
-        return multiply(head, self._matrix(text, stop - len(words[-1]), stop, [EDGE]))
+        head = self._matrix(text[: inner[0]], begin, inner[0], starts)
+        return multiply(head, self._matrix(text, inner[1], stop, [EDGE]))
 
     def backtrace(self, text: str, begin: int, stop: int, start: State, end: State) -> bytes:
         """The ids, packed as 32-bit integers, of the pieces that begin in the chunk on the best path between states."""
-        words = self._words(text[begin:stop])
-        if len(words) < 2:
-            return self._trace(text, begin, stop, start, end)
-        # A whole word at either end of the document depends on no state, just like those inside.
-        head = tail = b""
-        if start != EDGE or not words[0].startswith(SPACE_MARK):
-            head = self._trace(text, begin, begin + len(words.pop(0)), start, EDGE)
-        if end != EDGE or words[-1].endswith(SPACE_MARK):
-            tail = self._trace(text, stop - len(words.pop()), stop, EDGE, end)
-        return head + self._inner_ids(words) + tail
-
-    def _inner_ids(self, words: list[str]) -> bytes:
-        known = self._word_ids
-        if len(known) >= _MEMO_ENTRIES:
-            # Common words are met early, so the newest entries are the ones to forget.
-            known = self._word_ids = dict(islice(known.items(), _MEMO_ENTRIES // 2))
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._encode_words(new), strict=True))
-        return b"".join(map(known.__getitem__, words))
-
-    def _trace_words(self, words: list[str]) -> Iterable[bytes]:
-        return (self._trace(word, 0, len(word), EDGE, EDGE) for word in words)
+        head, inner_text, tail = self.trace_ends(text, begin, stop, start, end)
+        inner = (self._trace(word, 0, len(word), EDGE, EDGE) for word in self._word.findall(inner_text))
+        return b"".join([head, *inner, tail])
+
+    def trace_ends(self, text: str, begin: int, stop: int, start: State, end: State) -> tuple[bytes, str, bytes]:
+        """The packed ids that depend on ``start``, the whole words that follow, and the ids that depend on ``end``."""
+        if not (inner := self._inner_span(text, begin, stop)):
+            return self._trace(text, begin, stop, start, end), "", b""
+        # A word at either end of the document depends on no state, just like those inside.
+        head_stop, tail_begin = begin if start == EDGE else inner[0], stop if end == EDGE else inner[1]
+        head, tail = self._trace(text, begin, head_stop, start, EDGE), self._trace(text, tail_begin, stop, EDGE, end)
+        return head, text[head_stop:tail_begin], tail
+
+    def _inner_span(self, text: str, begin: int, stop: int) -> tuple[int, int] | None:
+        """Where the chunk's first word ends and its last word begins, or None if it has fewer than two."""
+        first = self._word.match(text, begin, stop)
+        if not first or first.end() == stop:
+            return None
+        last = text.rindex(SPACE_MARK, begin, stop)
+        while text[last - 1] == SPACE_MARK:
+            last -= 1
+        return first.end(), last
 
     def _states_at(self, text: str, cut: int) -> list[State]:
         states = {(0, text[cut - 1])}

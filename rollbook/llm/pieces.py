@@ -9,24 +9,64 @@ A document that fits in one chunk has known states at both ends, so it is traced
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from xxhash import xxh64_intdigest
 
 from rollbook.functions.text import or_empty
-from rollbook.llm.batches import add_text_column, map_rows
+from rollbook.llm.batches import add_text_column, map_rows, map_slices
+from rollbook.llm.piece_batches import BatchTracer, unpack
 from rollbook.llm.piece_lattice import EDGE, Lattice, Matrix, State, product_of, states_along
-from rollbook.llm.piece_model import SPACE_MARK, WITHOUT_NORMALISATION, PieceModel
+from rollbook.llm.piece_model import SPACE_MARK, PieceModel
 from rollbook.runtime import shuffle_partitions, write_scratch_table
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
+_ENCODED = f"{_KEY}, n_chunks long, round_trip boolean, token_ids array<int>"
+
+# The seed of Spark's xxhash64.
+_HASH_SEED = 42
+# The more text is traced at once, the fewer of its words are distinct.
+_TRACED_BYTES = 6 << 20
+
+
+class _Speller(NamedTuple):
+    """What each id spells, whether that is anything, and whether it brings back the space put in front of a text."""
+
+    surfaces: pa.BinaryArray
+    spells_something: np.ndarray
+    added_spaces: np.ndarray
+
+    def spell(self, ids: pa.ListScalar) -> str | None:
+        if not ids.is_valid:
+            return None
+        numbers = ids.values.drop_null().to_numpy()
+        numbers = numbers[self.spells_something.take(numbers)]
+        surfaces = pa.ListArray.from_arrays([0, len(numbers)], self.surfaces.take(numbers))
+        spelt = pc.binary_join(surfaces, b"")[0].as_py()
+        return spelt[self.added_spaces[numbers[:1]].sum() :].decode(errors="replace")
+
+    def verify(self, keys: pa.StructArray, packed: pa.BinaryArray) -> tuple[np.ndarray, pa.ListArray]:
+        """Whether each document's packed ids spell the text whose hash is in its key, and the ids as lists."""
+        ids = unpack(packed)
+        hashes = np.array([xxh64_intdigest(self.spell(row).encode(), _HASH_SEED) for row in ids], np.uint64)
+        return hashes.view(np.int64) == keys.field("text_hash").to_numpy(), ids
+
+
+def _share_speller(spark: SparkSession, model: PieceModel) -> Broadcast:
+    """The fields of a ``_Speller`` as a plain tuple, which executors can read without this package."""
+    added_spaces = np.zeros(len(model.surfaces), np.int8)
+    added_spaces[[number for piece, number in model.ids.items() if piece.startswith(SPACE_MARK)]] = model.adds_space
+    spells_something = np.array([bool(surface) for surface in model.surfaces])
+    return spark.sparkContext.broadcast((pa.array(model.surfaces), spells_something, added_spaces))
 
 
 def _matrix_to_json(matrix: Matrix) -> str:
@@ -45,22 +85,6 @@ def _in_order(number: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(number, value)))[value]
 
 
-def _tracing_lattice(model: PieceModel) -> Lattice:
-    """A lattice that hands the unseen words inside a chunk to the tokenizer's compiled code, all in one call."""
-    encode_normalised = SentencePieceProcessor(model_proto=model.serialized + WITHOUT_NORMALISATION).encode
-    opens_word = np.array([surface.startswith(b" ") for surface in model.surfaces])
-    opens_word[model.unknown_id] = False
-    is_space = np.array([not surface.strip(b" ") for surface in model.surfaces])
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        ids = np.array(encode_normalised("".join(words)), "<i4")
-        cuts = 1 + np.flatnonzero(opens_word.take(ids[1:]) & ~is_space.take(ids[:-1]))
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *(cuts * ids.itemsize).tolist(), len(packed)])]
-
-    return Lattice(model, encode_words)
-
-
 def _cut(texts: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
     """The normalised chunks of each distinct document, spread over the cluster, with the document's n_copies."""
 
@@ -115,36 +139,52 @@ def _scan(matrices: DataFrame, group_size: int) -> DataFrame:
     return map_rows(runs, _split_paths, f"{_KEY}, chunk_no int, ends string")
 
 
-def _encode_in_chunks(texts: DataFrame, model: Broadcast, chunk_chars: int, group_size: int) -> DataFrame:
-    def backtrace(rows: Iterator[tuple]) -> Iterator[tuple]:
-        lattice = _tracing_lattice(PieceModel(*model.value))
-        for key, number, n_copies, ends, *chunk in rows:
-            yield key, number, n_copies, np.frombuffer(lattice.backtrace(*chunk, *_ends_from_json(ends)), "<i4")
+def _trace_chunks(chunks: DataFrame, ends: DataFrame, model: Broadcast) -> DataFrame:
+    def set_up() -> Callable:
+        tracer = BatchTracer(PieceModel(*model.value))
+
+        def backtrace(keys: pa.Array, numbers: pa.Array, n_copies: pa.Array, *bounded: pa.Array) -> tuple:
+            rows = zip(*(column.to_pylist() for column in bounded))
+            return keys, numbers, n_copies, tracer.backtrace((*chunk, *_ends_from_json(pair)) for pair, *chunk in rows)
+
+        return backtrace
+
+    rows = chunks.join(ends, ["key", "chunk_no"]).select("key", "chunk_no", "n_copies", "ends", "chunk.*")
+    return map_slices(rows, set_up, f"{_KEY}, chunk_no int, n_copies long, ids binary", _TRACED_BYTES)
+
+
+def _join_chunks(traced: DataFrame, speller: Broadcast) -> DataFrame:
+    """A row for each copy of each document. Ids stay packed until here, so that Spark moves them as plain bytes."""
+
+    def join(keys: pa.Array, n_chunks: pa.Array, ids: pa.Array) -> tuple:
+        packed = pc.binary_join(ids.cast(pa.list_(pa.binary())), b"")
+        return keys, n_chunks, *_Speller(*speller.value).verify(keys, packed)
 
-    chunks = _cut(texts, model, chunk_chars)
-    ends = _scan(_transfer_matrices(chunks, model), group_size)
-    bounded = chunks.join(ends, ["key", "chunk_no"]).select("key", "chunk_no", "n_copies", "ends", "chunk.*")
-    traced = map_rows(bounded, backtrace, f"{_KEY}, chunk_no int, n_copies long, ids array<int>")
     # Ids do not shrink when gathered, so they are shuffled as they are and not through a partial aggregate.
-    gathered = traced.repartition(shuffle_partitions(texts.sparkSession), "key").groupBy("key", "n_copies")
-    documents = gathered.agg(F.count("*").alias("n_chunks"), F.flatten(_in_order("chunk_no", "ids")).alias("token_ids"))
+    gathered = traced.repartition(shuffle_partitions(traced.sparkSession), "key").groupBy("key", "n_copies")
+    documents = gathered.agg(F.count("*").alias("n_chunks"), _in_order("chunk_no", "ids").alias("ids"))
     copies = documents.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
-    return copies.select("key", "n_chunks", "token_ids")
+    return map_slices(copies.select("key", "n_chunks", "ids"), lambda: join, _ENCODED)
 
 
-def _encode_single_chunks(texts: DataFrame, model: Broadcast) -> DataFrame:
-    def backtrace(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _encode_single_chunks(texts: DataFrame, model: Broadcast, speller: Broadcast) -> DataFrame:
+    def set_up() -> Callable:
         tables = PieceModel(*model.value)
-        lattice, normalize = _tracing_lattice(tables), SentencePieceProcessor(model_proto=tables.serialized).normalize
-        for key, text in rows:
-            text = normalize(text)
-            yield key, 1, np.frombuffer(lattice.backtrace(text, 0, len(text), EDGE, EDGE), "<i4")
+        tracer, normalize = BatchTracer(tables), SentencePieceProcessor(model_proto=tables.serialized).normalize
+
+        def backtrace(keys: pa.Array, raw_texts: pa.Array) -> tuple:
+            chunks = ((text, 0, len(text), EDGE, EDGE) for text in map(normalize, raw_texts.to_pylist()))
+            return keys, np.ones(len(keys), np.int64), *_Speller(*speller.value).verify(keys, tracer.backtrace(chunks))
+
+        return backtrace
 
-    return map_rows(texts, backtrace, f"{_KEY}, n_chunks long, token_ids array<int>")
+    return map_slices(texts, set_up, _ENCODED, _TRACED_BYTES)
 
 
 def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_size: int = 512) -> DataFrame:
-    """doc_id, text_hash (``xxhash64`` of the text), n_chunks and token_ids for each row of ``docs`` (doc_id, text).
+    """doc_id, text_hash, n_chunks, round_trip and token_ids for each row of ``docs`` (doc_id, text).
+
+    text_hash is the ``xxhash64`` of the text, and round_trip tells whether the ids decode to a text with that hash.
 
     No search spans more than ``chunk_chars`` characters. With the defaults no scan step holds more than 512
     matrices, even for the longest string that Spark can store. Among unigram segmentations that tie, the choice is
@@ -156,13 +196,15 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_
     """
     if chunk_chars < max(map(len, model.scores)):
         raise ValueError("A chunk must be at least as long as the longest piece")
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared, speller = docs.sparkSession.sparkContext.broadcast(tuple(model)), _share_speller(docs.sparkSession, model)
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
     texts = docs.select(key.alias("key"), or_empty("text").alias("text"))
-    is_long = F.length("text") > chunk_chars
-    chunked = _encode_in_chunks(texts.where(is_long), shared, chunk_chars, group_size)
-    encoded = _encode_single_chunks(texts.where(~is_long), shared).unionByName(chunked)
-    return encoded.select("key.*", "n_chunks", "token_ids")
+    # A text has no more characters than bytes, and its bytes need not be counted.
+    is_long = F.octet_length("text") > chunk_chars
+    chunks = _cut(texts.where(is_long), shared, chunk_chars)
+    traced = _trace_chunks(chunks, _scan(_transfer_matrices(chunks, shared), group_size), shared)
+    encoded = _encode_single_chunks(texts.where(~is_long), shared, speller).unionByName(_join_chunks(traced, speller))
+    return encoded.select("key.*", "n_chunks", "round_trip", "token_ids")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -172,27 +214,11 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     become U+FFFD, and an id outside the vocabulary fails the job. Like the tokenizer itself, this gives back
     normalised text: a literal U+2581 returns as a space.
     """
-    # The space that encoding put in front of the text comes back with the first piece that spells anything.
-    added_spaces = np.zeros(len(model.surfaces), np.int8)
-    added_spaces[[number for piece, number in model.ids.items() if piece.startswith(SPACE_MARK)]] = model.adds_space
-    spells_something = np.array([bool(surface) for surface in model.surfaces])
-    shared = encoded.sparkSession.sparkContext.broadcast((pa.array(model.surfaces), spells_something, added_spaces))
-
-    def spell(ids: pa.ListScalar) -> str | None:
-        if not ids.is_valid:
-            return None
-        surfaces, is_spelt, n_added = shared.value
-        numbers = ids.values.drop_null().to_numpy()
-        numbers = numbers[is_spelt[numbers]]
-        spelt = pc.binary_join(pa.ListArray.from_arrays([0, len(numbers)], surfaces.take(numbers)), b"")[0].as_py()
-        return spelt[n_added[numbers[:1]].sum() :].decode(errors="replace")
-
-    return add_text_column(encoded, "token_ids", "text", spell)
+    speller = _share_speller(encoded.sparkSession, model)
+    return add_text_column(encoded, "token_ids", "text", lambda ids: _Speller(*speller.value).spell(ids))
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel, **sizes: int) -> DataFrame:
-    """doc_id, n_tokens, n_chunks, round_trip and token_ids: ``encode``, and whether ``decode`` gives the text back."""
-    decoded = decode(encode(docs, model, **sizes), model)
-    round_trip = (F.xxhash64("text") == F.col("text_hash")).alias("round_trip")
+    """doc_id, n_tokens, n_chunks, round_trip and token_ids: ``encode``, and whether decoding gives the text back."""
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, "n_chunks", round_trip, "token_ids")
+    return encode(docs, model, **sizes).select("doc_id", n_tokens, "n_chunks", "round_trip", "token_ids")

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from rollbook.llm import queries
+from rollbook.llm import piece_batches, queries
 from rollbook.llm.piece_lattice import EDGE, Lattice, multiply, states_along
 from rollbook.llm.piece_model import PieceModel, load_model, parse_model
 from rollbook.llm.pieces import decode, encode, encode_and_verify
@@ -67,6 +67,17 @@ def test_bpe_scan_on_random_text(model, tokenizer):
         assert scanned_ids(lattice, tokenizer.normalize(text), rng.randint(16, 30), 16) == tokenizer.encode(text)
 
 
+def test_batches_give_the_same_ids_when_words_are_forgotten(model, tokenizer, monkeypatch):
+    monkeypatch.setattr(piece_batches, "_REMEMBERED_BYTES", 300)
+    rng, tracer = random.Random(3), piece_batches.BatchTracer(model)
+    # The dash and the block share their first bytes with the space mark.
+    symbols = [*"aeinst  .\n😀é—▂▁", "the", "   "]
+    for size in [1, 1, 2, *[20] * 30]:
+        texts = ["".join(rng.choices(symbols, k=rng.randint(0, size * 2 - 2))) for _ in range(size)]
+        packed = tracer.backtrace((text, 0, len(text), EDGE, EDGE) for text in map(tokenizer.normalize, texts))
+        assert piece_batches.unpack(packed).to_pylist() == tokenizer.encode(texts)
+
+
 @pytest.mark.parametrize("pieces", ["a b ▁ ab ba aab ▁a ▁ab bbbb", "a b ▁ ab b▁a a▁ ▁▁ aba"])
 def test_unigram_scan_finds_the_best_segmentation(pieces):
     rng, pieces = random.Random(1), pieces.split()
