@@ -113,20 +113,32 @@ def records_by_anchor(outline: Column, site: Site) -> Column:
 
 
 def records_by_block(outline: Column, site: Site) -> Column:
-    """Read name and license from the block around each link, once per license and address."""
+    """Read name and license from the block around each link, once per license and address.
 
-    def read(link: Column) -> Column:
-        href = trimmed(link["href"])
+    A block is read once, however many links it holds.
+    """
+    links = outline["links"]
+
+    def qualifies(link: Column) -> Column:
+        return cleaned(link["text"]).contains(site.link_phrase) & (trimmed(link["href"]) != "")
 
-        def from_block(text: Column) -> Column:
-            def with_license(license_id: Column) -> Column:
-                record = _record(fields.capitals_name(text, license_id), license_id, fields.absolute_url(href, site))
-                return F.when(license_id.isNotNull(), record)
+    def entry_in(text: Column) -> Column:
+        def with_name(license_id: Column) -> Column:
+            entry = F.struct(fields.capitals_name(text, license_id).alias("name"), license_id.alias("license"))
+            return F.when(license_id.isNotNull(), entry)
 
-            return let(fields.bracketed(text, site.listed_license_pattern), with_license)
+        return let(fields.bracketed(text, site.listed_license_pattern), with_name)
 
-        qualifies = cleaned(link["text"]).contains(site.link_phrase) & (href != "")
-        return F.when(qualifies, let(cleaned(span_text(outline, link["block"])), from_block))
+    def read_block(block: Column) -> Column:
+        is_needed = F.exists(block["link_nos"], lambda number: qualifies(links[number]))
+        return F.when(is_needed, let(cleaned(span_text(outline, block["span"])), entry_in))
 
-    records = F.array_compact(F.transform(outline["links"], read))
+    def read_link(link: Column, entries: Column) -> Column:
+        entry, url = entries[link["block_no"]], fields.absolute_url(trimmed(link["href"]), site)
+        return F.when(entry.isNotNull() & qualifies(link), _record(entry["name"], entry["license"], url))
+
+    records = let(
+        F.transform(outline["blocks"], read_block),
+        lambda entries: F.array_compact(F.transform(links, lambda link: read_link(link, entries))),
+    )
     return distinct_by(records, lambda record: F.struct(record["license"], record["detail_url"]))

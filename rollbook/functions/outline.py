@@ -42,10 +42,11 @@ _LINK = pa.struct(
         ("href", pa.string()),
         ("onclick", pa.string()),
         ("ancestors", pa.list_(_SPAN)),
-        ("block", _SPAN),
+        ("block_no", pa.int32()),
     ]
 )
-_OUTLINE = pa.struct([("nodes", pa.list_(pa.string())), ("links", pa.list_(_LINK))])
+_BLOCK = pa.struct([("span", _SPAN), ("link_nos", pa.list_(pa.int32()))])
+_OUTLINE = pa.struct([("nodes", pa.list_(pa.string())), ("links", pa.list_(_LINK)), ("blocks", pa.list_(_BLOCK))])
 
 
 class _Element:
@@ -106,7 +107,7 @@ def _decode_attribute(value: str) -> str:
 
 def _outline(html: str, depth: int, block_tags: Sequence[str]) -> tuple:
     nodes, anchors = _scan(html, {"a"}, block_tags)
-    links = []
+    links, blocks = [], {}
     for anchor, attributes, block in anchors:
         written = _ATTRIBUTE.findall(attributes)
         values = {name.lower(): double or single or bare for name, double, single, bare in written}
@@ -117,8 +118,10 @@ def _outline(html: str, depth: int, block_tags: Sequence[str]) -> tuple:
             ancestors.append(outer.span)
             outer = outer.parent
         href, onclick = values.get("href"), values.get("onclick")
-        links.append((_text(anchor, nodes), anchor.is_sole_text, href, onclick, ancestors, block and block.span))
-    return nodes, links
+        block_no, link_nos = blocks.setdefault(block.span, (len(blocks), [])) if block else (None, [])
+        link_nos.append(len(links))
+        links.append((_text(anchor, nodes), anchor.is_sole_text, href, onclick, ancestors, block_no))
+    return nodes, links, [(span, link_nos) for span, (_, link_nos) in blocks.items()]
 
 
 def _label_texts(html: str) -> list[str]:
@@ -145,11 +148,11 @@ def _per_page(html: Column | str, read: Callable[[str], object], result: pa.Data
 
 
 def link_outline(html: Column | str, site: Site) -> Column:
-    """A page as its trimmed text ``nodes`` and its ``links``.
+    """A page as its trimmed text ``nodes``, its ``links`` and the ``blocks`` that enclose them.
 
-    Each link names its nearest ``ancestors`` and its ``block`` as spans of the nodes, so a long
-    page is carried once and not once per link. ``is_sole_text`` holds when nothing but one text
-    node lies inside the link, however deeply wrapped.
+    Blocks and each link's nearest ``ancestors`` are spans of the nodes, so a long page is carried
+    once and not once per link. Links and blocks name each other by position. ``is_sole_text`` holds
+    when nothing but one text node lies inside the link, however deeply wrapped.
     """
     depth, block_tags = site.ancestor_depth, tuple(site.block_tags)
     return _per_page(html, lambda page: _outline(page, depth, block_tags), _OUTLINE)
@@ -157,7 +160,9 @@ def link_outline(html: Column | str, site: Site) -> Column:
 
 def span_text(outline: Column, span: Column) -> Column:
     """The text of one span of a ``link_outline``."""
-    return F.array_join(F.slice(outline["nodes"], span["start"], span["size"]), " ")
+    # Inside a lambda, ``slice`` would copy all of the page's nodes for each span.
+    starts = F.array_repeat(span["start"], span["size"])
+    return F.array_join(F.transform(starts, lambda start, index: F.element_at(outline["nodes"], start + index)), " ")
 
 
 def label_texts(html: Column | str) -> Column:

@@ -162,3 +162,13 @@ def test_hostile_pages_take_linear_time(spark):
     for reader in (listing.records_by_position, listing.records_by_anchor, listing.records_by_block):
         read_listing(spark, pages, reader)
     assert time.monotonic() - started < 60
+
+
+def test_pages_with_many_links_take_linear_time(spark):
+    entries = [f'AB (M{10_000 + number}A) <a href="/{number}">View more details</a>' for number in range(20_000)]
+    flat, nested = f"<div>{''.join(entries)}</div>", "".join(f"<div>{entry}</div>" for entry in entries)
+    started = time.monotonic()
+    found = read_listing(spark, [flat, nested], listing.records_by_block)
+    found += read_listing(spark, [nested], listing.records_by_anchor)
+    assert list(map(len, found)) == [len(entries)] * 3
+    assert time.monotonic() - started < 45
