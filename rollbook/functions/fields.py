@@ -59,6 +59,11 @@ def capitals_name(text: Column, license_id: Column) -> Column:
     return let(F.replace(text, _marker(license_id), F.lit("\n")), before_break)
 
 
+def name_words(name: Column | str) -> Column:
+    """The runs of letters in the upper-cased name, sorted, so that their order and punctuation do not matter."""
+    return F.sort_array(F.regexp_extract_all(F.upper(or_empty(name)), F.lit(r"\p{L}+"), 0))
+
+
 def absolute_url(link: Column, site: Site) -> Column:
     """A link with the site's address put before a rooted path."""
     return F.when(link.startswith("/"), F.concat(F.lit(site.base_url), link)).otherwise(link)

@@ -10,6 +10,7 @@ from rollbook.runtime import materialize, spread
 from rollbook.schemas import LABELLED_FIELDS
 
 _FIELDS = [*LABELLED_FIELDS, "practice_postal_code", "first_qualification"]
+FEATURES = ["name_likeness", *_FIELDS]
 
 
 def _fingerprint(value: Column) -> Column:
@@ -17,10 +18,17 @@ def _fingerprint(value: Column) -> Column:
     return F.xxhash64(F.upper(F.regexp_replace(or_empty(value), r"[^\p{L}\p{N}]+", "")))
 
 
-def _evidence(records: DataFrame) -> DataFrame:
+def evidence_of(records: DataFrame, *keep: str) -> DataFrame:
     """All that the model may see of a record. Licenses, links and page text would give the answer away."""
     rows = spread(records).withColumn("first_qualification", pieces(cleaned("qualifications"))[0])
-    return rows.select("record_id", F.upper(cleaned("name")), F.transform(F.array(*_FIELDS), _fingerprint))
+    fields = F.transform(F.array(*_FIELDS), _fingerprint)
+    return rows.select("record_id", F.upper(cleaned("name")).alias("name"), fields.alias("fields"), *keep)
+
+
+def known_field(name: str) -> Column:
+    """The hash of one field in a row of ``evidence_of``, or null if the field is blank."""
+    value = F.col("fields")[_FIELDS.index(name)]
+    return F.when(value != _fingerprint(F.lit("")), value)
 
 
 def _features() -> dict[str, Column]:
@@ -34,17 +42,19 @@ def _features() -> dict[str, Column]:
     return {"name_likeness": F.round(F.zeroifnull(likeness), 1), "agreement": agreement}
 
 
-def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each pair whose records exist, with ``score`` and ``predicted_same``. Holdout verdicts are never seen."""
-    evidence = materialize(_evidence(records))
+def compare(pairs: DataFrame, evidence: DataFrame, *keep: str) -> DataFrame:
+    """The ``FEATURES`` of each pair whose ``left_id`` and ``right_id`` are in ``evidence`` (id, name, fields)."""
     for side in ("left", "right"):
         pairs = salted_join(pairs, evidence.toDF(f"{side}_id", f"{side}_name", f"{side}_fields"), [f"{side}_id"])
     agreements = (F.col("agreement")[index].alias(name) for index, name in enumerate(_FIELDS))
-    compared = materialize(
-        pairs.withColumns(_features()).select("pair_id", "is_holdout", "same_person", "name_likeness", *agreements)
-    )
+    return pairs.withColumns(_features()).select(*keep, "name_likeness", *agreements)
+
+
+def score_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair whose records exist, with ``score`` and ``predicted_same``. Holdout verdicts are never seen."""
+    compared = materialize(compare(pairs, materialize(evidence_of(records)), "pair_id", "is_holdout", "same_person"))
     judged = compared.where(~F.col("is_holdout") & F.col("same_person").isNotNull())
-    score = fit_probability(judged, "same_person", ["name_likeness", *_FIELDS])
+    score = fit_probability(judged, "same_person", FEATURES)
     scored = compared.select("pair_id", "is_holdout", "same_person", score.alias("score"))
     return scored.withColumn("predicted_same", F.col("score") >= 0.5)
 

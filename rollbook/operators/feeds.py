@@ -107,9 +107,9 @@ def column_types(cells: DataFrame) -> DataFrame:
     return columns.withColumn("n_leading_zero", F.when(is_number, F.col("n_leading_zero")).otherwise(0))
 
 
-def combined_records(resolved: DataFrame) -> DataFrame:
-    """The kept records of the accepted files of ``resolve_headers``, under the registry's column names."""
-    records = _kept_records(resolved.where("accepted"), "received_at", "file_id", "positions")
+def delivered_records(resolved: DataFrame) -> DataFrame:
+    """The kept records of the files of ``resolve_headers``, under the registry's column names."""
+    records = _kept_records(resolved, "received_at", "file_id", "positions")
     values = (
         delimited.blank_if_missing(F.get("cells", F.col(f"positions.{role}"))).alias(column)
         for role, column in _ROLE_COLUMNS.items()
@@ -117,6 +117,11 @@ def combined_records(resolved: DataFrame) -> DataFrame:
     return records.select(*values, *_DELIVERY_ORDER)
 
 
+def combined_records(resolved: DataFrame) -> DataFrame:
+    """The ``delivered_records`` of the files that have a license column."""
+    return delivered_records(resolved.where("accepted"))
+
+
 def earliest_per_license(combined: DataFrame) -> DataFrame:
     """Each license's first delivered record, with how many records and files carry the license."""
     per_file = first_per_key(combined, ["license", "file_id"], ["row_no"], in_file=F.count("*"))

@@ -1,4 +1,4 @@
-"""Exact similarity self-joins.
+"""Exact similarity joins.
 
 Each text emits signatures such that two similar texts are certain to share one. Only texts that
 share a signature are compared, so every qualifying pair is found without comparing all pairs.
@@ -23,11 +23,11 @@ _MAX_RANKED_TOKENS = 500_000
 _MAX_SIZE_FOR_PAIRS = 150
 
 
-def _without_two_segments(texts: DataFrame, segments: int, shifted: bool) -> DataFrame:
+def _without_two_segments(texts: DataFrame, segments: int, shifted: bool, least_growth: int = 0) -> DataFrame:
     """Signatures of what remains of each text when two of its segments are left out.
 
     With ``shifted``, the text also poses as each shorter text that it could have grown from, for every
-    way of dividing two edits between the two segments.
+    way of dividing two edits between the two segments. A negative ``least_growth`` admits longer ones too.
     """
     changes = range(-_MAX_EDITS, _MAX_EDITS + 1) if shifted else [0]
     cuts = {
@@ -35,7 +35,7 @@ def _without_two_segments(texts: DataFrame, segments: int, shifted: bool) -> Dat
         for first, second in combinations(range(segments), 2)
         for early in changes
         for late in changes
-        if abs(early) + abs(late) <= _MAX_EDITS and early + late >= 0
+        if abs(early) + abs(late) <= _MAX_EDITS and early + late >= least_growth
     }
     cut_rows = F.expr(f"inline(array({', '.join(f'struct{cut}' for cut in sorted(cuts))}))")
     rows = texts.select("*", cut_rows.alias("first", "second", "shift", "growth"))
@@ -72,6 +72,22 @@ def pairs_within_two_edits(texts: DataFrame, group: Sequence[str], segments: int
     )
 
 
+def matches_within_two_edits(sought: DataFrame, known: DataFrame, segments: int = 5) -> DataFrame:
+    """``(sought, known, distance)`` for texts at most two edits apart. Each input is one column of distinct texts.
+
+    The signatures are those of ``pairs_within_two_edits``. Only the sought texts pay for the shifted ones.
+    """
+    sought, known = (df.toDF("text").repartition(shuffle_partitions(df.sparkSession), "text") for df in (sought, known))
+    index = _without_two_segments(known, segments, shifted=False).toDF("known", "signature")
+    probes = _without_two_segments(sought, segments, shifted=True, least_growth=-_MAX_EDITS).toDF("sought", "signature")
+    return (
+        many_to_many_join(index, probes, ["signature"])
+        .select("sought", "known", F.levenshtein("sought", "known", _MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
+        .distinct()
+    )
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's ``tokens`` in one global order, from rare to common."""
     tokens = sets.select("id", F.explode("tokens").alias("token")).withColumn("hash", F.xxhash64("token"))

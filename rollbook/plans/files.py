@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import deliveries, exports
 from rollbook.operators import feeds
+from rollbook.operators.columns import union_sources
+from rollbook.operators.index_quality import golden_records
+from rollbook.operators.name_matching import match_unlicensed
 from rollbook.runtime import scratch_folder
 from rollbook.sources.tables import read_table, table_path
 
@@ -54,3 +57,10 @@ def append_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that have more fields than their header, with their file and position."""
     return deliveries.rejected_feed_records(spark, table_path(data_dir, "feed_files"), scratch_folder(spark)).table
+
+
+def match_unlicensed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered record without a usable license, the license whose name in the register is nearest."""
+    sightings = union_sources({name: read_table(spark, data_dir, name) for name in ("index_a", "index_az")})
+    records = feeds.delivered_records(feeds.resolve_headers(read_table(spark, data_dir, "feed_files")))
+    return match_unlicensed(records, golden_records(sightings))

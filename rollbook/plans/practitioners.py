@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.result import finish
-from rollbook.models import matcher, specialty
+from rollbook.models import matcher, persons, specialty
 from rollbook.operators import linkage, practitioners
 from rollbook.sources.tables import read_table
 
@@ -63,6 +63,13 @@ def learn_record_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     return finish("match records", scored.drop("same_person"), matcher.evaluate(scored)).table
 
 
+def resolve_practitioners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All licenses grouped into persons: someone registered twice counts once, namesakes and classmates stay apart."""
+    records, reviews = _records(spark, data_dir), read_table(spark, data_dir, "review_pairs")
+    resolved = persons.resolve_persons(records, reviews)
+    return finish("resolve practitioners", resolved, persons.evaluate(resolved, records, reviews)).table
+
+
 def predict_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested specialty for every practitioner, to fill the profiles that lack one and check the rest."""
     predicted = specialty.predict(_records(spark, data_dir))
