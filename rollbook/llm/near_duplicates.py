@@ -8,8 +8,10 @@ m * m tables. So the number of MinHashes grows with the square root of the numbe
 3. Every bucket elects a pivot, and a pivot's circle is the union of its buckets. Two documents that share a bucket
    therefore share a circle, while a document joins only a few circles and no pairs are listed.
 4. Circles are cut into blocks of bounded size. Members are compared with the pivot on their full sets. Those that
-   do not link to it, the strays, are compared with all members, block by block. Only spanning links are emitted.
-5. Connected components of the links give the groups.
+   their block does not connect with it, the strays, are compared with all members. Only spanning links are emitted.
+5. Boilerplate fills a circle with strays. The members of such a crowded circle are therefore dealt into new circles
+   by their rarest shingles first, which parts documents that share nothing else and loses no link.
+6. Connected components of the links give the groups.
 """
 
 from collections.abc import Iterator
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.batches import map_rows
 from rollbook.llm.columns import restored, set_aside
-from rollbook.llm.shingles import are_linked, half_keys, hash_functions, shingle_set, spanning_links
+from rollbook.llm.shingles import half_keys, hash_functions, links_around_first, shingle_set, spanning_links
 from rollbook.operators.dedup import first_per_key
 from rollbook.operators.graph import connected_components
 from rollbook.operators.skew import salted_join
@@ -43,6 +45,8 @@ class Similarity:
     hashes_per_half: int = 4
     # A task compares blocks of about this many shingles and at most about a thousand documents.
     shingles_per_block: int = 500_000
+    # A circle whose strays fill more blocks than this is crowded.
+    stray_blocks: int = 2
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -98,7 +102,7 @@ def _table_keys(distinct: DataFrame, collection_size: int) -> DataFrame:
 def _circles(keys: DataFrame) -> DataFrame:
     """``(pivot, doc_id)`` for the other members of each pivot's buckets.
 
-    The pivot is the member whose half-keys are most widely shared, which is the likeliest to link to the others.
+    The pivot is the member whose content is most widely shared, which is the likeliest to link to the others.
     """
     pivot = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
     buckets = keys.groupBy("key").agg(pivot, F.count("*").alias("size")).where("size > 1").drop("size")
@@ -132,16 +136,14 @@ def _seats(members: DataFrame, doc_id: str, is_probe: bool, probe_block: Column,
 
 
 def _compare_within_blocks(tiles: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, other, linked)``: every member against its pivot, and links of strays inside their block."""
+    """``(doc_id, other, linked)``: the links inside each block, and each stray with its pivot as not linked."""
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, seated in groupby(rows, itemgetter(0)):
             ids, sets = zip(*((doc_id, shingle_set(text, width)) for _, doc_id, _, text in seated))
-            linked = {member: are_linked(sets[member], sets[0], percent) for member in range(1, len(ids))}
-            yield from ((ids[member], ids[0], found) for member, found in linked.items())
-            strays = [member for member, found in linked.items() if not found]
-            if strays and len(ids) > 2:
-                yield from ((ids[one], ids[other], True) for one, other in spanning_links(sets, strays, percent))
+            links, strays = links_around_first(sets, percent)
+            yield from ((ids[one], ids[other], True) for one, other in links)
+            yield from ((ids[stray], ids[0], False) for stray in strays)
 
     return write_scratch_table(map_rows(tiles, compare, "doc_id long, other long, linked boolean"))
 
@@ -155,10 +157,8 @@ def _compare_across_blocks(tiles: DataFrame, width: int, percent: int) -> DataFr
     return map_rows(tiles, compare, "doc_id long, other long")
 
 
-def _stray_seats(members: DataFrame, strays: DataFrame, shingles_per_block: int) -> DataFrame:
-    """Tiles that set each block of a circle's strays against each block of its members."""
-    n_probe_blocks = F.least(F.ceil(F.sum("load") / shingles_per_block), F.count("*")).alias("n_probe_blocks")
-    counts = write_scratch_table(strays.groupBy("pivot").agg(n_probe_blocks))
+def _stray_seats(members: DataFrame, strays: DataFrame, counts: DataFrame) -> DataFrame:
+    """Tiles that set each block of strays against each block of members, in the circles that ``counts`` lists."""
 
     def each(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
@@ -169,11 +169,42 @@ def _stray_seats(members: DataFrame, strays: DataFrame, shingles_per_block: int)
     return probes.unionByName(others)
 
 
-def _links(docs: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed ``(doc_id, other)`` links that connect all similar documents that share a table."""
+def _rarest_shingles(chosen: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(key, doc_id, centrality)`` for the ``chosen`` (doc_id, text_hash), such that any two similar ones share a key.
+
+    With shingles ordered from the rarest on, the first that two similar sets share is followed in each by the rest of
+    their overlap (Bayardo, Ma and Srikant, WWW 2007). So a set's commonest shingles need not be keys.
+    """
+    width = similarity.shingle_words
+
+    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((doc_id, shingle_set(text, width).view("int64")) for doc_id, text in rows)
+
+    texts = _texts(docs).join(broadcast_if_few(write_scratch_table(chosen)), ["doc_id", "text_hash"], "left_semi")
+    once = texts.groupBy("doc_id").agg(F.first("text").alias("text"))
+    sets = write_scratch_table(map_rows(once, shingle, "doc_id long, shingles array<long>"))
+    shingles = sets.withColumn("n_shingles", F.size("shingles")).withColumn("key", F.explode("shingles"))
+    shared = write_scratch_table(shingles.groupBy("key").count().where("count > 1"))
+    ranked = (
+        salted_join(shingles.drop("shingles"), shared, ["key"])
+        .groupBy("doc_id", "n_shingles")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("keys"),
+            (F.sum("count") / F.col("n_shingles")).alias("centrality"),
+        )
+    )
+    least_overlap = F.expr(f"({similarity.percent} * bigint(n_shingles) + 99) div 100")
+    n_keys = F.greatest(F.size("keys") - least_overlap + 1, F.lit(0)).cast("int")
+    prefixes = write_scratch_table(ranked.select("doc_id", "centrality", F.slice("keys", 1, n_keys).alias("keys")))
+    return prefixes.select(F.explode("keys").alias("key"), "doc_id", "centrality")
+
+
+def _links(
+    keys: DataFrame, docs: DataFrame, distinct: DataFrame, similarity: Similarity, may_regroup: bool = True
+) -> DataFrame:
+    """Confirmed ``(doc_id, other)`` links that connect all similar documents that share one of the ``keys``."""
     width, percent, block = similarity.shingle_words, similarity.percent, F.col("block")
-    circles = _circles(_table_keys(distinct, similarity.collection_size))
-    members = _blocks(circles, distinct, similarity.shingles_per_block)
+    members = _blocks(_circles(keys), distinct, similarity.shingles_per_block)
     pivots = _seats(members, "pivot", True, block, block).distinct()
     seats = pivots.unionByName(_seats(members, "doc_id", False, block, block))
     compared = _compare_within_blocks(_tiles(seats, docs, distinct), width, percent)
@@ -183,15 +214,25 @@ def _links(docs: DataFrame, distinct: DataFrame, similarity: Similarity) -> Data
     unlinked = compared.where("NOT linked").select("doc_id", F.col("other").alias("pivot"))
     if split.isEmpty() or (strays := write_scratch_table(split.join(unlinked, ["pivot", "doc_id"]))).isEmpty():
         return links
-    tiles = _tiles(_stray_seats(split, strays, similarity.shingles_per_block), docs, distinct)
-    return links.unionByName(_compare_across_blocks(tiles, width, percent))
+    n_probe_blocks = F.least(F.ceil(F.sum("load") / similarity.shingles_per_block), F.count("*"))
+    counts = write_scratch_table(strays.groupBy("pivot").agg(n_probe_blocks.alias("n_probe_blocks")))
+    is_crowded = F.lit(may_regroup) & (F.col("n_probe_blocks") > similarity.stray_blocks)
+    if not (roomy := counts.where(~is_crowded)).isEmpty():
+        tiles = _tiles(_stray_seats(split, strays, roomy), docs, distinct)
+        links = links.unionByName(_compare_across_blocks(tiles, width, percent))
+    if not (crowded := counts.where(is_crowded)).isEmpty():
+        crowd = distinct.join(salted_join(split, crowded, ["pivot"], "left_semi"), "doc_id", "left_semi")
+        rarest = _rarest_shingles(crowd.select("doc_id", "text_hash"), docs, similarity)
+        links = links.unionByName(_links(rarest, docs, distinct, similarity, may_regroup=False))
+    return links
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows of ``_signatures`` with their component_id."""
     signatures = _signatures(docs, similarity)
     distinct = write_scratch_table(first_per_key(signatures.where("digest IS NOT NULL"), ["digest"], ["doc_id"]))
-    labels = connected_components(_links(docs, distinct, similarity), F.col("doc_id"), F.col("other"))
+    links = _links(_table_keys(distinct, similarity.collection_size), docs, distinct, similarity)
+    labels = connected_components(links, F.col("doc_id"), F.col("other"))
     labelled = distinct.select("digest", F.col("doc_id").alias("node")).join(labels, "node", "left")
     sets = write_scratch_table(labelled.withColumn("component", F.coalesce("component", "node")))
     smallest = sets.groupBy("component").agg(F.min("node").alias("smallest")).where("smallest != component")

@@ -54,8 +54,14 @@ def are_linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return bool(is_similar(overlap, len(one) + len(other), percent))
 
 
-def spanning_links(sets: Sequence[np.ndarray], probes: Sequence[int], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of indexes that connect each of the ``probes`` with every set that is similar to it, without a cycle."""
+def spanning_links(
+    sets: Sequence[np.ndarray], probes: Sequence[int], percent: int, labels: np.ndarray | None = None
+) -> Iterator[tuple[int, int]]:
+    """Pairs of indexes that connect each of the ``probes`` with every set that is similar to it, without a cycle.
+
+    ``labels`` are equal for sets that are connected already, and are kept up to date.
+    """
+    labels = np.arange(len(sets)) if labels is None else labels
     sizes = np.array([len(shingles) for shingles in sets])
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owners = np.repeat(np.arange(len(sets)), sizes)
@@ -65,7 +71,7 @@ def spanning_links(sets: Sequence[np.ndarray], probes: Sequence[int], percent: i
     kept = is_shared & can_link[owners]
     columns, owners = columns[kept], owners[kept]
     bounds = owners.searchsorted(np.arange(len(sets) + 1))
-    hopeful, labels = np.flatnonzero(can_link), np.arange(len(sets))
+    hopeful = np.flatnonzero(can_link)
 
     for probe in filter(can_link.__getitem__, probes):
         in_probe = np.zeros(len(counts), np.int32)
@@ -75,3 +81,13 @@ def spanning_links(sets: Sequence[np.ndarray], probes: Sequence[int], percent: i
         while len(similar := similar[labels[similar] != labels[probe]]):
             yield probe, int(similar[0])
             labels[labels == labels[similar[0]]] = labels[probe]
+
+
+def links_around_first(sets: Sequence[np.ndarray], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Pairs of indexes that connect all similar sets, and the indexes that these do not connect with the first."""
+    links = [(member, 0) for member in range(1, len(sets)) if are_linked(sets[member], sets[0], percent)]
+    labels = np.arange(len(sets))
+    labels[[member for member, _ in links]] = 0
+    if len(sets) > 2 and labels.any():
+        links += spanning_links(sets, np.flatnonzero(labels), percent, labels)
+    return links, np.flatnonzero(labels != labels[0])

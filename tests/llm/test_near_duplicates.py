@@ -3,9 +3,9 @@ from itertools import combinations
 
 import pytest
 
-from rollbook.llm import queries
+from rollbook.llm import near_duplicates, queries
 from rollbook.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
-from rollbook.llm.shingles import half_keys, hash_functions, shingle_set
+from rollbook.llm.shingles import half_keys, hash_functions, links_around_first, shingle_set
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_same_rows, load
 
@@ -48,6 +48,30 @@ def test_large_groups_near_the_threshold_lose_no_link(spark, like_a_cluster):
     assert_same_rows(found, by_brute_force(rows, 85))
 
 
+def test_shared_boilerplate_is_not_compared_all_against_all(spark, monkeypatch):
+    boilerplate = prose("shared", 150)
+    texts = {n: f"{boilerplate} {prose(n, 40)}" for n in range(600)}
+    texts |= {-n: f"{texts[n]} more" for n in range(1, 600, 3)}
+    n_seats, tiles = [], near_duplicates._tiles
+
+    def counting(seats, *tables):
+        n_seats.append(seats.count())
+        return tiles(seats, *tables)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    found = find_near_duplicates(documents(spark, texts.items()), Similarity(85, shingles_per_block=2000))
+    assert_same_rows(found, by_brute_force(texts, 85))
+    # Setting every block against every other would seat each text over a hundred times.
+    assert sum(n_seats[1:]) < len(texts)
+
+
+def test_a_member_that_reaches_the_pivot_through_another_is_no_stray():
+    words = [f"w{n}" for n in range(200)]
+    sets = [shingle_set(" ".join(words[start : start + 104]).encode(), 5) for start in (0, 10, 5, 90)]
+    links, strays = links_around_first(sets, 85)
+    assert (links, list(strays)) == ([(2, 0), (1, 2)], [3])
+
+
 def test_half_keys_collide_as_often_as_the_theory_says():
     multipliers, hits = hash_functions(40, 4), 0
     for seed in range(300):
