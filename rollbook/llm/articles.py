@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import wrappers
 from rollbook.llm.batches import map_rows
-from rollbook.llm.page_tokens import CONTENT, FURNITURE, HEADINGS, PROSE, holds, read_page, tag_of
+from rollbook.llm.page_tokens import CONTENT, FURNITURE, HEADINGS, PROSE, holds, read_page, tag_of, text_slots
 from rollbook.llm.url_filters import url_host
 from rollbook.llm.wrappers import TEXT, WITNESSES, Term
 from rollbook.operators.skew import salted_join
@@ -24,6 +24,8 @@ _SALTS = 16
 _MAX_LINK_SHARE = 0.7
 # Elements that lay out a page. Without a class, two of them side by side need not be parts of one text.
 _LAYOUT_TAGS = ("div", "table", "tr", "td")
+# Elements that name what follows them. Even if all pages have the same text there, it goes where what follows goes.
+_CAPTION_TAGS = HEADINGS | {"caption", "dt", "summary", "th"}
 
 
 def _fold(pages: Iterator[tuple[str, Term]], max_terms: int) -> Iterator[tuple]:
@@ -54,9 +56,11 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
         return _fold(((host, wrappers.from_json(wrapper)) for host, wrapper in rows), max_terms)
 
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
-    partial = map_rows(hosted, fold_pages, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), _SALTS)], ["host"]):
-        partial = map_rows(partial.repartition(*keys).sortWithinPartitions("host", "wrapper"), fold_wrappers, _WRAPPERS)
+    # Salted by task, so a task that is retried and meets its pages in another order still counts exactly once.
+    partial = map_rows(hosted, fold_pages, _WRAPPERS).withColumn("salt", F.spark_partition_id() % _SALTS)
+    for keys in (["host", "salt"], ["host"]):
+        gathered = partial.repartition(*keys).select("host", "wrapper").sortWithinPartitions("host", "wrapper")
+        partial = map_rows(gathered, fold_wrappers, _WRAPPERS)
     return partial
 
 
@@ -65,9 +69,10 @@ def _varying_prose(term: Term, parent_tag: str = "") -> Term | None:
     if term.label == TEXT:
         is_template = len(term.witnesses) >= WITNESSES and parent_tag != "h1"
         is_menu = term.n_link_chars > _MAX_LINK_SHARE * term.n_chars and parent_tag not in (*HEADINGS, "p")
-        if is_template or is_menu or not term.blocks:
+        if (is_template and parent_tag not in _CAPTION_TAGS) or is_menu or not term.blocks:
             return None
-        return term._replace(n_chars=1 + (term.n_chars - term.n_link_chars) * len(term.blocks) // term.n_blocks)
+        expected = 1 + (term.n_chars - term.n_link_chars) * len(term.blocks) // term.n_blocks
+        return term._replace(n_chars=0 if is_template else expected)
     if term.label.endswith(FURNITURE):
         return None
     tag = tag_of(term.label)
@@ -82,7 +87,7 @@ def _size(terms: Sequence[Term]) -> int:
 def _marked_content(term: Term) -> list[Term]:
     """The outermost elements below ``term`` that the markup calls content."""
     nested = ([child] if child.label.endswith(CONTENT) else _marked_content(child) for child in term.children)
-    return [marked for found in nested for marked in found]
+    return [marked for found in nested for marked in found if marked.n_chars]
 
 
 def _largest_part(terms: Sequence[Term]) -> list[Term]:
@@ -114,8 +119,14 @@ def _article(term: Term) -> list[Term]:
     return _article(part[0]) if len(part) == 1 else part
 
 
-def _block_numbers(terms: Sequence[Term]) -> set[int]:
-    return {number for term in terms for number in (*term.blocks, *_block_numbers(term.children))}
+def _block_numbers(article: Sequence[Term]) -> set[int]:
+    """The blocks of varying text, and the fixed captions that stand right before them."""
+    slots = [slot for part in article for slot in text_slots(part)]
+    numbers = {number for slot in slots if slot.n_chars for number in slot.blocks}
+    for caption in sorted((number for slot in slots if not slot.n_chars for number in slot.blocks), reverse=True):
+        if caption + 1 in numbers:
+            numbers.add(caption)
+    return numbers
 
 
 def main_text(markup: str | None, wrapper: Term | None = None) -> str:

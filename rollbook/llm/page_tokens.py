@@ -44,7 +44,8 @@ _FURNITURE_WORDS = frozenset(
     "masthead footer foot contentinfo copyright sidebar side aside complementary widget "
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo "
     "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login "
-    "share sharing social related recommended comment comments reply replies respond discussion".split()
+    "share sharing social related recommended comment comments reply replies respond discussion "
+    "werbung anzeige kommentar kommentare publicidad comentario comentarios commentaire commentaires".split()
 )
 
 _TOKEN = re.compile(
@@ -169,7 +170,8 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode())
 
 
-def _slots(term: Term, skip_furniture: bool = False) -> list[Term]:
+def text_slots(term: Term, skip_furniture: bool = False) -> list[Term]:
+    """The text slots inside a term, outermost first."""
     terms = [term]
     for found in terms:
         if not (skip_furniture and found.label.endswith(FURNITURE)):
@@ -188,7 +190,7 @@ def holds(term: Term, tags: Collection[str]) -> bool:
 
 def _unmark_frames(term: Term, page_chars: int) -> Term:
     """Take the furniture mark off a form or a ``with-sidebar`` box that frames the headline and most of the text."""
-    if not holds(term, ("h1", "main")) or 2 * _prose_chars(_slots(term)) <= page_chars:
+    if not holds(term, ("h1", "main")) or 2 * _prose_chars(text_slots(term)) <= page_chars:
         return term
     label = term.label if tag_of(term.label) == "header" else term.label.removesuffix(FURNITURE)
     return term._replace(label=label, children=[_unmark_frames(child, page_chars) for child in term.children])
@@ -219,10 +221,10 @@ def read_page(markup: str | None, keep_blocks: bool = True) -> tuple[Term, list[
     reader.close_from(1)
 
     page = Term(ROOT, reader.stack[0].children)
-    page_chars, prose = _prose_chars(_slots(page)), _slots(page, skip_furniture=True)
+    page_chars, prose = _prose_chars(text_slots(page)), text_slots(page, skip_furniture=True)
     if 2 * _prose_chars(prose) < page_chars:
         page = _unmark_frames(page, page_chars)
-        prose = _slots(page, skip_furniture=True)
+        prose = text_slots(page, skip_furniture=True)
     # Copies of one article count as one witness, however their menus and adverts differ.
     witness = hash(tuple(slot.digest for slot in prose)) & 0xFFFFFFFF
     return _witnessed(page, (witness,), keep_blocks), reader.texts
