@@ -2,7 +2,8 @@
 
 Trust flows along links from trusted hosts, as personalised PageRank (TrustRank: Gyöngyi, Garcia-Molina and Pedersen,
 VLDB 2004). Distrust flows against them from blocked hosts (Anti-TrustRank: Krishnan and Raj, AIRWeb 2006), since a
-host answers for what it links to and not for who links to it.
+host answers for what it links to and not for who links to it. A subdomain counts as linking to the domain above it,
+so the distrust of a site reaches all its hosts, and those that link to any of them.
 """
 
 import re
@@ -28,6 +29,8 @@ _LINK_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)"
     r"""|a(?![^<>]*\bnofollow\b)(?:\s[^<>]*?)?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+))"""
 )
+# What is left of a name without its first label, if that still has two labels and is no numeric address.
+_PARENT_DOMAIN = r"\A[^.]++\.([^.]++\..*[^0-9])\z"
 
 
 class Rule(NamedTuple):
@@ -72,16 +75,26 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.where("source != '' AND source != target").distinct()
 
 
-def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
-    """``(host, verdict)`` for hosts with a blocked word in their name, or most of their pages under one verdict."""
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """``(source, target)`` from each of ``hosts`` (host) that is a subdomain to the domain right above it."""
+    parent = F.regexp_extract("host", _PARENT_DOMAIN, 1)
+    return hosts.distinct().select(F.col("host").alias("source"), parent.alias("target")).where("target != ''")
+
+
+def seed_hosts(ruled: DataFrame, links: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+    """``(host, verdict)`` for hosts with a blocked word in their name, or most of their pages under one verdict.
+
+    A host that ``links`` lead to is judged by its name even if none of its pages was crawled.
+    """
     words = "|".join(map(re.escape, blocked_words)) or "(?!)"
 
     def mostly(verdict: str) -> Column:
-        return 2 * F.count_if(F.col("verdict") == verdict) > F.count("*")
+        return 2 * F.count_if(F.col("verdict") == verdict) > F.count("path")
 
     is_blocked = F.col("host").rlike(f"(?<![a-z])(?:{words})(?![a-z])") | mostly(BLOCK)
     verdict = F.when(is_blocked, BLOCK).when(mostly(ALLOW), ALLOW)
-    return ruled.groupBy("host").agg(verdict.alias("seed")).dropna().toDF("host", "verdict")
+    hosts = ruled.unionByName(links.select(F.col("target").alias("host")), allowMissingColumns=True)
+    return hosts.groupBy("host").agg(verdict.alias("seed")).dropna().toDF("host", "verdict")
 
 
 def _transitions(links: DataFrame) -> DataFrame:
@@ -130,7 +143,9 @@ def filter_urls(
     table gives an empty result.
     """
     ruled = apply_rules(pages, rules)
-    ranks = write_scratch_table(rank_hosts(host_links(pages), seed_hosts(ruled) if seeds is None else seeds))
+    written = write_scratch_table(host_links(pages))
+    links = written.union(domain_links(ruled.select("host").union(written.select("target"))))
+    ranks = write_scratch_table(rank_hosts(links, seed_hosts(ruled, links) if seeds is None else seeds))
     ranked = salted_join(ruled, ranks, ["host"], "left").fillna(0.0, ["trust", "distrust"])
     is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW))

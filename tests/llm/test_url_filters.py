@@ -48,6 +48,7 @@ def test_standing_spreads_over_links(spark):
         ("vouched.net", linking("casino.net"), ALLOW),
         ("careful.net", hidden + "<a rel=nofollow href=//casino.net>", ALLOW),
         ("roads.net", "", ALLOW),
+        ("tout.net", linking("pills.never-crawled.net"), BLOCK),
     ]
     table = pages(spark, [(None, f"http://{host}/", markup) for host, markup, _ in cases * 2] + [(1, None, None)])
     result = filter_urls(with_clashes(table, "host", "verdict", "trust"), queries.URL_RULES)
@@ -55,6 +56,19 @@ def test_standing_spreads_over_links(spark):
     assert_same_rows(result.select("host", "verdict"), expected)
 
 
+def test_distrust_of_a_site_reaches_its_subdomains(spark):
+    cases = [
+        ("www.bad.net", None, BLOCK),
+        ("fan.net", "<a href=//shop.bad.net>", BLOCK),
+        ("bad.hosting.net", None, BLOCK),
+        ("neighbour.hosting.net", None, ALLOW),
+        ("hosting.net", None, ALLOW),
+    ]
+    seeds = spark.createDataFrame([("bad.net", BLOCK), ("bad.hosting.net", BLOCK)], "host string, verdict string")
+    result = filter_urls(pages(spark, [(1, f"http://{host}/", markup) for host, markup, _ in cases]), seeds=seeds)
+    assert_same_rows(result.select("host", "verdict"), [{"host": case[0], "verdict": case[2]} for case in cases])
+
+
 def test_odd_urls_and_tied_rules(spark):
     cases = {
         None: ("", "", None, None),
