@@ -68,7 +68,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it reads back from deduplicated archives, with revisits resolved to their response."""
     path = scratch_folder(spark)
     warc.write_archives(_pages(spark, data_dir), path)
-    records = warc.resolve_revisits(warc.read_archives(spark, path).drop("archive", "payload"))
+    records = warc.resolve_revisits(warc.read_archives(spark, path).drop("archive", "http_headers", "payload"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
 
 

@@ -1,4 +1,4 @@
-"""Deduplicated WARC 1.1 archives (ISO 28500): writing them, reading them, and resolving their revisit records.
+"""Deduplicated WARC 1.1 archives (ISO 28500): writing, reading and merging them, and resolving their revisits.
 
 Only record headers are shuffled by payload digest. Of the pages with one payload, one is stored as a response and the
 others as revisit records that name it. Every record gets fresh headers and is a gzip member of its own. Files are
@@ -11,7 +11,7 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -32,8 +32,8 @@ _PAGE_ID = "Rollbook-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
 _PAYLOAD_COLUMNS = ("payload_bytes", "payload_digest", "payload")
 _RECORDS = (
-    "archive string, record_id string, record_type string, page_id long, url string, date string, "
-    "refers_to_id string, stated_digest string, payload_bytes long, payload_digest string, payload binary"
+    "archive string, record_id string, record_type string, page_id long, url string, date string, refers_to_id string, "
+    "stated_digest string, http_headers binary, payload_bytes long, payload_digest string, payload binary"
 )
 
 
@@ -42,22 +42,23 @@ def _target_uri(url: str | None) -> str:
     return re.sub(r"[\s\x00-\x1f\x7f]", lambda found: quote(found[0]), url) if url else "about:blank"
 
 
-def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr((page_id, url, digest)))}>"
+def _record_id(page_id: int | None, url: str | None, date: str, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr((page_id, url, date, digest)))}>"
 
 
 def _labelled_digest(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def _record(page: dict, digest: str, payload_bytes: int, payload: bytes, original: dict | None, date: str) -> bytes:
+def _record(page: dict, digest: str, size: int, http: bytes | None, payload: bytes, original: dict | None) -> bytes:
     """A response record, or a revisit record if there is an ``original`` page."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}"
-    block = http.encode() + _BLANK_LINE + payload
+    if http is None:
+        http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % size + _BLANK_LINE
+    block = http + payload
     headers = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(**page, digest=digest),
-        "WARC-Date": date,
+        "WARC-Date": page["date"],
         "WARC-Target-URI": _target_uri(page["url"]),
         "WARC-Payload-Digest": _labelled_digest(bytes.fromhex(digest)),
         "WARC-Block-Digest": _labelled_digest(hashlib.sha1(block).digest()),
@@ -67,8 +68,9 @@ def _record(page: dict, digest: str, payload_bytes: int, payload: bytes, origina
         headers["WARC-Profile"] = _REVISIT_PROFILE
         headers["WARC-Refers-To"] = _record_id(**original, digest=digest)
         headers["WARC-Refers-To-Target-URI"] = _target_uri(original["url"])
-        headers["WARC-Refers-To-Date"] = date
-    headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+        headers["WARC-Refers-To-Date"] = original["date"]
+    headers["Content-Type"] = "application/http; msgtype=response" if http else "application/octet-stream"
+    headers["Content-Length"] = len(block)
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
@@ -82,22 +84,27 @@ def _gzip_less_last_byte(record: bytes, level: int) -> bytes:
     return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
-def _with_originals(pages: DataFrame, min_payload_bytes: int) -> DataFrame:
-    """Each page with its digest and length, and with either its payload or the original page that it revisits."""
-    payload = or_empty("html").cast("binary")
-    captures = pages.select(
-        F.struct("page_id", "url").alias("page"),
-        F.sha1(payload).alias("digest"),
-        F.octet_length(payload).alias("payload_bytes"),
-        payload.alias("payload"),
-    )
+def _with_originals(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
+    """Each capture with its digest and length, and with either its payload or the original page that it revisits."""
+    captures = captures.withColumnRenamed("payload_digest", "digest")
+    captures = captures.withColumn("page", F.struct("page_id", "url", "date"))
     by_digest = captures.where(F.col("payload_bytes") >= min_payload_bytes).groupBy("digest")
     repeated = by_digest.agg(F.max("page").alias("original"), F.count("*").alias("n_pages")).where("n_pages > 1")
     marked = salted_join(captures, write_scratch_table(repeated.drop("n_pages")), ["digest"], "left", salt_by=["page"])
     is_revisit = F.col("original") != F.col("page")
     stored = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload")
     original = F.when(is_revisit, F.col("original")).alias("original")
-    return marked.select("page", "digest", "payload_bytes", stored, original)
+    return marked.select("page", "digest", "payload_bytes", "http_headers", stored, original)
+
+
+def _write(records: DataFrame, path: str, records_per_file: int, compression_level: int) -> None:
+    def serialise(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((_gzip_less_last_byte(_record(*row), compression_level),) for row in rows)
+
+    members = map_rows(records, serialise, "member binary")
+    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(path, compression="none", lineSep="\0")
+    filesystem.change_suffixes(records.sparkSession, path, ".txt", ".warc.gz")
 
 
 def write_archives(
@@ -115,14 +122,17 @@ def write_archives(
     lowest and is left out of the headers, and a null url is written as about:blank. A row that is repeated whole
     gives the same record again. Other columns are ignored, and an empty table gives a folder without records.
     """
-
-    def serialise(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((_gzip_less_last_byte(_record(*row, date), compression_level),) for row in rows)
-
-    members = map_rows(_with_originals(pages, min_payload_bytes), serialise, "member binary")
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-    writer.text(path, compression="none", lineSep="\0")
-    filesystem.change_suffixes(pages.sparkSession, path, ".txt", ".warc.gz")
+    payload = or_empty("html").cast("binary")
+    captures = pages.select(
+        "page_id",
+        "url",
+        F.lit(date).alias("date"),
+        F.lit(None).cast("binary").alias("http_headers"),
+        F.octet_length(payload).alias("payload_bytes"),
+        F.sha1(payload).alias("payload_digest"),
+        payload.alias("payload"),
+    )
+    _write(_with_originals(captures, min_payload_bytes), path, records_per_file, compression_level)
 
 
 def _parse(stream: BinaryIO, archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -152,20 +162,20 @@ def _read_records(files: Iterator[tuple]) -> Iterator[tuple]:
             kind, page_id = headers.get("warc-type"), headers.get(_PAGE_ID.lower())
             names = "warc-target-uri", "warc-date", "warc-refers-to", "warc-payload-digest"
             described = archive, headers.get("warc-record-id"), kind, page_id and int(page_id), *map(headers.get, names)
+            head, gap, payload = block.partition(_BLANK_LINE) if block.startswith(b"HTTP/") else (b"", b"", block)
             if kind == REVISIT:
-                yield *described, None, None, None
+                yield *described, head.rstrip() + _BLANK_LINE if head else None, None, None, None
             elif kind == RESPONSE:
-                payload = block.partition(_BLANK_LINE)[2] if block.startswith(b"HTTP/") else block
-                yield *described, len(payload), hashlib.sha1(payload).hexdigest(), payload
+                yield *described, head + gap, len(payload), hashlib.sha1(payload).hexdigest(), payload
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The response and revisit records of the plain or gzipped WARC files in a folder.
+def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
+    """The response and revisit records of the plain or gzipped WARC files in one or more folders.
 
     payload, payload_bytes and payload_digest (hexadecimal SHA-1) come from the stored bytes, and are null for a
     revisit. A damaged archive fails the read. A task holds one compressed file at a time, of at most 2 GB.
     """
-    files = spark.read.format("binaryFile").load(filesystem.literal(path))
+    files = spark.read.format("binaryFile").load(list(map(filesystem.literal, paths)))
     return map_rows(files.select("path", "content"), _read_records, _RECORDS)
 
 
@@ -193,3 +203,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     filled = (F.col("response" if name in carried else "row")[name].alias(name) for name in records.columns)
     resolved = joined.select(*filled, F.col("response.page_id").alias("refers_to"))
     return responses.unionByName(resolved, allowMissingColumns=True)
+
+
+def merge_archives(
+    spark: SparkSession,
+    sources: Sequence[str],
+    path: str,
+    min_payload_bytes: int = 1000,
+    records_per_file: int = 5000,
+    compression_level: int = 3,
+) -> None:
+    """Write the responses and revisits of several folders of archives to the new folder ``path``, deduplicated as one.
+
+    Each keeps its url, date, HTTP headers and payload bytes, and gets fresh WARC headers. The response is chosen as
+    in ``write_archives``, then by the latest date. Other kinds of record are not carried over. A revisit whose response
+    is in none of the sources is refused before anything is written, since the result would not stand on its own.
+    """
+    records = resolve_revisits(read_archives(spark, *sources)).fillna(UNKNOWN_DATE, ["date"])
+    if orphan := records.where("payload_digest IS NULL").select("archive", "url").first():
+        raise ValueError(f"The revisit of {orphan.url} in {orphan.archive} has its response in none of the sources")
+    _write(_with_originals(records, min_payload_bytes), path, records_per_file, compression_level)

@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from rollbook.llm import queries, queries_sql
-from rollbook.llm.warc import read_archives, resolve_revisits, write_archives
+from rollbook.llm.warc import merge_archives, read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import pages, run_corpus_sql, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -73,12 +73,31 @@ def test_foreign_archives(spark, tmp_path):
     found = {(row["record_type"], row["stated_digest"]): row["payload"] for row in rows}
     assert found == {("response", "A"): b"body", ("revisit", "A"): b"body", ("revisit", "B"): None}
 
+    with pytest.raises(ValueError, match="none of the sources"):
+        merge_archives(spark, [str(tmp_path)], f"{tmp_path}/merged")
+
     # This archive is cut short on purpose.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole[:-6]))
     with pytest.raises(Exception, match="ends inside a record"):
         read_archives(spark, str(tmp_path)).count()
 
 
+def test_merged_crawls_store_each_payload_once(spark, tmp_path):
+    body, dates = "x" * 1000, ["2026-01-01T00:00:00Z", "2026-02-01T00:00:00Z"]
+    for name, ids, date in zip("ab", [(1, 2), (3, 4)], dates):
+        crawl = pages(spark, [(n, f"https://a.example/{n}", body) for n in ids])
+        write_archives(crawl, f"{tmp_path}/{name}", date=date)
+    head, image = b"HTTP/1.0 404 Gone\r\nContent-Type: image/png\r\n\r\n", bytes(range(256)) * 4
+    foreign = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n" % len(head + image) + head + image
+    (tmp_path / "a/foreign.warc").write_bytes(foreign)
+
+    merge_archives(spark, [f"{tmp_path}/a", f"{tmp_path}/b"], f"{tmp_path}/merged")
+    rows = {row["page_id"]: row for row in rows_of(resolve_revisits(read_archives(spark, f"{tmp_path}/merged")))}
+    assert {n: row["refers_to"] for n, row in rows.items()} == {1: 4, 2: 4, 3: 4, 4: None, None: None}
+    assert [(rows[n]["date"], rows[n]["payload"]) for n in (2, 3)] == [(date, body.encode()) for date in dates]
+    assert (rows[None]["http_headers"], rows[None]["payload"]) == (head, image)
+
+
 def test_empty_table_and_existing_folder(spark, tmp_path):
     write_archives(pages(spark, []), f"{tmp_path}/out")
     assert resolve_revisits(read_archives(spark, f"{tmp_path}/out")).count() == 0
