@@ -23,6 +23,17 @@ def first_found(items: Column, find: Mapper) -> Column:
     return F.aggregate(items, F.lit(None).cast("string"), lambda found, item: F.coalesce(found, find(item)))
 
 
+def first_from(items: Column, value: Column) -> Column:
+    """The first of the sorted items that is not below ``value``, or null. Found by bisection."""
+
+    def advance(n_below: Column, bit: Column) -> Column:
+        further = n_below + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(items, further - 1) < value, further).otherwise(n_below)
+
+    bits = F.sequence(F.log2(F.size(items) + 1).cast("int"), F.lit(0))
+    return F.get(items, F.aggregate(bits, F.lit(0), advance))
+
+
 def distinct_by(items: Column, key: Mapper) -> Column:
     """The first item of each key, in the original order. Sorting keeps long arrays from taking quadratic time."""
 

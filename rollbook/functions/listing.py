@@ -4,6 +4,7 @@ Most take a column holding a ``link_outline``. The three ``records_by_*`` reader
 of ``(name, license, detail_url)`` in page order, and differ in how they tie a name to a link.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields, markup
-from rollbook.functions.arrays import distinct_by, first_found, first_where, let
+from rollbook.functions.arrays import distinct_by, first_found, first_from, first_where, let
 from rollbook.functions.outline import span_text
 from rollbook.functions.text import cleaned, or_empty, trimmed
 from rollbook.site import Site
@@ -83,33 +84,99 @@ def anchor_links(outline: Column, site: Site) -> Column:
     return F.filter(outline["links"], lambda link: link["is_sole_text"] & link["text"].contains(site.link_phrase))
 
 
-def anchor_license(outline: Column, link: Column, site: Site) -> Column:
+def _at_place(node: Column, rank: Column, license_id: Column) -> Column:
+    return F.struct(node.alias("node"), rank.alias("rank"), license_id.alias("license"))
+
+
+def _of_license(license_id: Column, node: Column, rank: Column) -> Column:
+    return F.struct(license_id.alias("license"), node.alias("node"), rank.alias("rank"))
+
+
+def _markers(nodes: Column, site: Site) -> Column:
+    """Every ``(LICENSE)`` of the page in order, with its text node and its rank there, which is 0 if it opens the node.
+
+    Links look their ancestors up in this list, so no text is searched once for each link inside it.
+    """
+
+    def in_node(node: Column, index: Column) -> Column:
+        def marker(license_id: Column, nth: Column) -> Column:
+            opens = (nth == 0) & node.startswith(F.concat(F.lit("("), license_id, F.lit(")")))
+            return _at_place(index + 1, F.when(opens, 0).otherwise(nth + 1), license_id)
+
+        licenses = F.regexp_extract_all(node, F.lit(rf"\(({site.license_pattern})\)"), 1)
+        return F.when(node.contains("("), F.transform(licenses, marker))
+
+    return F.flatten(F.array_compact(F.transform(nodes, in_node)))
+
+
+def _anchor_license(markers: Column, link: Column, site: Site) -> Column:
     """A link's license: from its address, its click handler or the nearest ancestor that shows one."""
-    return F.coalesce(
-        fields.license_in(link["href"], site),
-        fields.license_in(link["onclick"], site),
-        first_found(link["ancestors"], lambda span: fields.bracketed(span_text(outline, span), site.license_pattern)),
-    )
+
+    def first_inside(span: Column) -> Column:
+        onward = first_from(markers, _at_place(span["start"], F.lit(0), F.lit("")))
+        return let(onward, lambda marker: F.when(marker["node"] < span["start"] + span["size"], marker["license"]))
+
+    written = (fields.license_in(link[attribute], site) for attribute in ("href", "onclick"))
+    return F.coalesce(*written, first_found(link["ancestors"], first_inside))
 
 
 def licenses_by_anchor(outline: Column, site: Site) -> Column:
     """The records of ``records_by_anchor`` with nothing but their ``license``."""
-    licenses = F.transform(anchor_links(outline, site), lambda link: anchor_license(outline, link, site))
+    licenses = let(
+        _markers(outline["nodes"], site),
+        lambda markers: F.transform(anchor_links(outline, site), lambda link: _anchor_license(markers, link, site)),
+    )
     return F.transform(F.array_compact(licenses), lambda license_id: F.struct(license_id.alias("license")))
 
 
-def records_by_anchor(outline: Column, site: Site) -> Column:
-    """Start from each link and search outwards. The most tolerant reader: a record may lack a name."""
+def _whole_name(outline: Column, start: Column, marker: Column) -> Column:
+    span = F.struct(start.alias("start"), (marker["node"] - start + 1).alias("size"))
+    return fields.free_name(span_text(outline, span), marker["license"])
+
+
+def _end_of_name(outline: Column, start: Column, marker: Column) -> Column:
+    """As much of the name as tells whether it is empty: mostly what the last two text nodes hold of it."""
+    starts = F.array(F.greatest(start, marker["node"] - 1), start)
+
+    def filled(first: Column) -> Column:
+        return let(_whole_name(outline, first, marker), lambda name: F.when(name != "", name))
+
+    return or_empty(first_found(starts, filled))
+
+
+def _read_anchors(outline: Column, site: Site, read_name: Callable[[Column, Column, Column], Column]) -> Column:
+    def name_inside(span: Column, license_id: Column, by_license: Column) -> Column:
+        def name_before(marker: Column) -> Column:
+            is_inside = (marker["license"] == license_id) & (marker["node"] < span["start"] + span["size"])
+            return F.when(is_inside, read_name(outline, span["start"], marker))
+
+        # A marker that opens the span follows no text, so the search starts at rank 1.
+        return let(first_from(by_license, _of_license(license_id, span["start"], F.lit(1))), name_before)
 
-    def read(link: Column) -> Column:
+    def read_link(link: Column, markers: Column, by_license: Column) -> Column:
         def with_license(license_id: Column) -> Column:
-            name = first_found(link["ancestors"], lambda span: fields.free_name(span_text(outline, span), license_id))
+            name = first_found(link["ancestors"], lambda span: name_inside(span, license_id, by_license))
             url = fields.repaired_url(link["href"], license_id, site)
             return F.when(license_id.isNotNull(), _record(or_empty(name), license_id, url))
 
-        return let(anchor_license(outline, link, site), with_license)
+        return let(_anchor_license(markers, link, site), with_license)
+
+    def read_links(markers: Column) -> Column:
+        keyed = F.transform(markers, lambda marker: _of_license(marker["license"], marker["node"], marker["rank"]))
+        links = anchor_links(outline, site)
+        return let(F.sort_array(keyed), lambda index: F.transform(links, lambda link: read_link(link, markers, index)))
+
+    return F.array_compact(let(_markers(outline["nodes"], site), read_links))
+
+
+def records_by_anchor(outline: Column, site: Site) -> Column:
+    """Start from each link and search outwards. The most tolerant reader: a record may lack a name."""
+    return _read_anchors(outline, site, _whole_name)
+
 
-    return F.array_compact(F.transform(anchor_links(outline, site), read))
+def has_names_by_anchor(outline: Column, site: Site) -> Column:
+    """Whether each of the ``records_by_anchor`` has a name. Names, which may be as long as the page, are not built."""
+    return F.transform(_read_anchors(outline, site, _end_of_name), lambda record: record["name"] != "")
 
 
 def records_by_block(outline: Column, site: Site) -> Column:

@@ -42,11 +42,11 @@ def result_pages(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def _coverage(outline: Column, site: Site) -> Column:
     return let(
-        listing.records_by_anchor(outline, site)["name"],
-        lambda names: F.struct(
+        listing.has_names_by_anchor(outline, site),
+        lambda has_names: F.struct(
             F.size(listing.anchor_links(outline, site)).alias("detail_links"),
-            F.size(names).alias("parsed_licenses"),
-            F.size(F.array_remove(names, "")).alias("parsed_names"),
+            F.size(has_names).alias("parsed_licenses"),
+            F.size(F.array_remove(has_names, False)).alias("parsed_names"),
         ),
     )
 

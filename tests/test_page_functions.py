@@ -172,3 +172,24 @@ def test_pages_with_many_links_take_linear_time(spark):
     found += read_listing(spark, [nested], listing.records_by_anchor)
     assert list(map(len, found)) == [len(entries)] * 3
     assert time.monotonic() - started < 45
+
+
+def test_links_that_share_one_parent_take_linear_time(spark):
+    entries = [f'<b>AB</b> (M{10_000 + n}A) <a href="/M{10_000 + n}A">View more details</a>' for n in range(20_000)]
+    own_licenses = f"<div>{''.join(entries)}</div>"
+    pages = [own_licenses, own_licenses.replace("href", "id")]
+    started = time.monotonic()
+    assert read_listing(spark, pages, listing.has_names_by_anchor) == [[True] * len(entries)] * 2
+    assert read_listing(spark, pages[1:], listing.licenses_by_anchor) == [[{"license": "M10000A"}] * len(entries)]
+    assert time.monotonic() - started < 45
+
+
+def test_markers_at_the_edges_of_nodes_and_ancestors(spark):
+    rng = random.Random(0)
+    parts = ["<div>", "</div>", "<br>", "(M1A)", "(M2B)", "(", ",", "\n", " ", "AB"]
+    parts += ["<a>View more details</a>", "<a href=M2B>View more details</a>"]
+    pages = ["".join(rng.choices(parts, k=rng.randint(3, 25))) for _ in range(3000)]
+    expected = list(map(page_model.by_anchor, pages))
+    assert read_listing(spark, pages, listing.records_by_anchor) == expected
+    has_names = [[record["name"] != "" for record in records] for records in expected]
+    assert read_listing(spark, pages, listing.has_names_by_anchor) == has_names
