@@ -178,7 +178,8 @@ class KeyedTable:
     """A Parquet table with one row per key, where an update writes only the rows that change.
 
     After ``compact_every`` updates the table is written whole, which bounds the work of a read. With ``split_by``,
-    one of the keys, that is done for just the slices that an update names. Keys must not be null.
+    one of the keys, that is done for just the slices that an update names. A table that is ``seldom_read`` waits twice
+    as long each time, so that all its rewrites together grow with its size and no faster. Keys must not be null.
     """
 
     def __init__(
@@ -190,20 +191,31 @@ class KeyedTable:
         compact_every: int = 16,
         writer: str = "",
         split_by: str | None = None,
+        seldom_read: bool = False,
     ):
-        self.schema, self.keys, self.compact_every = schema, list(keys), compact_every
+        self.schema, self.keys, self.compact_every, self.seldom_read = schema, list(keys), compact_every, seldom_read
         stored = StructType([*schema]).add(_STEP, LONG).add(_DELETED, FLAG)
         self._store = Store(spark, path, stored, writer=writer, split_by=split_by)
 
     def exists(self, before: int | None = None) -> bool:
         return self._store.exists(before)
 
-    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
-        """The rows now, or as they were before a step; of all slices, or ``only`` of some."""
+    def read(
+        self, before: int | None = None, only: Collection[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows now, or as they were before a step; of all slices, or ``only`` of some.
+
+        Rows whose key is not ``among`` those given are dropped at the scan, before updates are merged.
+        """
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            stored = self._store.read_folders(folders)
+            return stored if among is None else stored.join(among.select(self.keys), self.keys, "left_semi")
+
         layers = self._store.layers(before, only)
-        rows = self._store.read_folders(layers.bases)
+        rows = scan(layers.bases)
         if layers.additions:
-            changes = self._store.read_folders(layers.additions)
+            changes = scan(layers.additions)
             untouched = rows.join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if layers.depth > 1 else changes)
         return rows.where(~F.col(_DELETED)).select(self.schema.names)
@@ -222,14 +234,15 @@ class KeyedTable:
         is_deleted = F.lit(False) if deleted is None else deleted
         changes = rows.select(*self.schema.names, is_deleted.alias(_DELETED))
         write, is_new = self._store.append, not self.exists(step)
-        if is_new or self._store.layers(step, only).depth >= self.compact_every:
+        version = self._store.next_version()
+        max_depth = max(self.compact_every, version // 2) if self.seldom_read else self.compact_every
+        if is_new or self._store.layers(step, only).depth >= max_depth:
             untouched = self.read(step, only).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
             # A slice that loses all its rows still needs a folder, so its deletions are kept once more.
             changes, write = changes.unionByName(untouched), self._store.replace_slices
             if is_new or only is None:
                 changes, write = changes.where(~F.col(_DELETED)), self._store.replace
-        version = F.lit(self._store.next_version()).cast(LONG)
-        write(changes.select("*", version.alias(_STEP, metadata={"keys": self.keys})), step)
+        write(changes.select("*", F.lit(version).cast(LONG).alias(_STEP, metadata={"keys": self.keys})), step)
 
 
 def read_output(spark: SparkSession, path: str, if_empty: StructType | None = None) -> DataFrame:

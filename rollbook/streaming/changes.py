@@ -1,6 +1,8 @@
 """A feed of profile changes that corrects itself when a record arrives late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -8,41 +10,70 @@ from rollbook.operators.dedup import last_per_key
 from rollbook.operators.history import FETCHES, content_of
 from rollbook.operators.records import FETCH_ORDER, trusted_records
 from rollbook.operators.skew import salted_join
+from rollbook.runtime import run_together, write_scratch_table
 from rollbook.schemas import INT, LONG, TEXT, TIME, schema
 from rollbook.sources.store import KeyedTable, Store
 from rollbook.streaming.batches import run_batches
 
-FETCH_LOG = schema(license=TEXT, fetched_at=TIME, record_id=LONG, content=ArrayType(TEXT), batch=LONG)
+FETCH_LOG = schema(license=TEXT, fetched_at=TIME, record_id=LONG, content=ArrayType(TEXT), batch=LONG, month=TEXT)
+LATEST_FETCHES = schema(license=TEXT, latest=FETCH_LOG, months=ArrayType(TEXT))
 CHANGE_FEED = schema(record_id=LONG, license=TEXT, change_type=TEXT, changed_at=TIME, previous_id=LONG, n_changed=INT)
 
 
+def _months_to_consult(licenses: DataFrame) -> list[str]:
+    """The months of the log that can hold the fetch before or after a late one. One row per month is collected."""
+
+    def around(month: Column) -> Column:
+        earlier = F.array_max(F.filter("months", lambda logged: logged < month))
+        later = F.array_min(F.filter("months", lambda logged: logged > month))
+        return F.array(earlier, month, later)
+
+    late = licenses.where(F.col("since") <= F.col("latest.fetched_at"))
+    needed = F.array_intersect("months", F.flatten(F.transform("new_months", around)))
+    return [month for (month,) in late.select(F.explode(needed)).distinct().collect()]
+
+
 class ChangeTables:
-    """The change feed and the log of fetches behind it.
+    """The change feed, the log of fetches behind it, and each license's latest fetch with the months that it has any.
 
-    The log is a table and not per-key stream state, because a late record can fall anywhere in a
-    license's history and one license's history can outgrow an executor.
+    A record that comes in order is compared with the latest fetch alone. The log is read only for late records, and
+    then only in the months around them. It is a table and not per-key stream state, because one license's history can
+    outgrow an executor.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG)
-        self.feed = KeyedTable(spark, f"{output}/change_feed", CHANGE_FEED, ["record_id"])
+        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG, split_by="month")
+        self.latest = KeyedTable(spark, f"{output}/latest_fetches", LATEST_FETCHES, ["license"])
+        self.feed = KeyedTable(spark, f"{output}/change_feed", CHANGE_FEED, ["record_id"], seldom_read=True)
 
-    def _affected(self, step: int) -> DataFrame:
-        """Per license of the batch: its fetches from the earliest new one on, and the one before those."""
-        since = self.fetches.read_step(step).groupBy("license").agg(F.min("fetched_at").alias("since"))
-        history = salted_join(self.fetches.read(before=step + 1), since, ["license"])
+    def _licenses(self, arrived: DataFrame, step: int) -> DataFrame:
+        """One row per license of the batch: what has arrived for it, and what was known of it before."""
+        arrivals = arrived.groupBy("license").agg(
+            F.min("fetched_at").alias("since"),
+            F.max_by(F.struct(*FETCH_LOG.names), F.struct(*FETCH_ORDER)).alias("newest"),
+            F.collect_set("month").alias("new_months"),
+        )
+        known = self.latest.read(before=step, among=arrived.select("license").distinct())
+        return write_scratch_table(arrivals.join(known, "license", "left"))
+
+    def _affected(self, arrived: DataFrame, licenses: DataFrame, step: int) -> DataFrame:
+        """The batch's fetches, and at least the one before and the one after each."""
+        logged = arrived.unionByName(self.fetches.read(step, _months_to_consult(licenses) if step else ()))
+        latest = licenses.where(F.col("latest").isNotNull()).select("latest.*", "since")
+        history = salted_join(logged, licenses.select("license", "since"), ["license"]).unionByName(latest)
         # All earlier fetches share the null slot, so only the last of them remains.
         own_slot = F.when(F.col("fetched_at") >= F.col("since"), F.col("record_id"))
         slotted = history.withColumn("slot", own_slot).drop("since")
         return last_per_key(slotted, ["license", "slot"], FETCH_ORDER).drop("slot")
 
-    def apply(self, records: DataFrame, step: int) -> None:
-        batch = F.lit(step).cast(LONG).alias("batch")
-        arrived = trusted_records(records).select("license", *FETCH_ORDER, content_of().alias("content"), batch)
-        self.fetches.append(arrived, step)
+    def _update_latest(self, licenses: DataFrame, step: int) -> None:
+        months = F.array_union(F.coalesce("months", "new_months"), "new_months")
+        self.latest.update(licenses.withColumns({"latest": F.greatest("latest", "newest"), "months": months}), step)
 
+    def _update_feed(self, arrived: DataFrame, licenses: DataFrame, step: int) -> None:
         # An entry depends on its record and the one before, so it changes only if either is new.
-        compared = FETCHES.last_before(FETCHES.slice(self._affected(step)), "previous", ["content", "batch"])
+        affected = FETCHES.slice(self._affected(arrived, licenses, step))
+        compared = FETCHES.last_before(affected, "previous", ["content", "batch"])
         is_first, is_arrival = F.col("previous").isNull(), F.col("batch") == step
         is_same = F.col("content").eqNullSafe(F.col("previous.content"))
         differences = F.array_remove(F.zip_with("content", "previous.content", lambda new, old: new != old), False)
@@ -56,6 +87,18 @@ class ChangeTables:
         )
         self.feed.update(entries, step, deleted=is_same)
 
+    def apply(self, records: DataFrame, step: int) -> None:
+        month = F.substring(F.col("fetched_at").cast("string"), 1, 7)
+        added = {"content": content_of(), "batch": F.lit(step).cast(LONG), "month": month}
+        self.fetches.append(trusted_records(records).withColumns(added).select(FETCH_LOG.names), step)
+        arrived = self.fetches.read_step(step)
+        licenses = self._licenses(arrived, step)
+        run_together(
+            arrived.sparkSession,
+            partial(self._update_latest, licenses, step),
+            partial(self._update_feed, arrived, licenses, step),
+        )
+
 
 def stream_profile_changes(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``change_feed``: every detail record that is its license's first or differs from the one before."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import requests
 from rollbook.operators.profiles import page_profile, profile_columns
-from rollbook.runtime import materialize, run_together
+from rollbook.runtime import materialize, run_together, write_scratch_table
 from rollbook.schemas import DONE_KEYS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.store import KeyedTable, Store
@@ -23,11 +23,11 @@ class ProfileTables:
     """The tables of the profile stream, and how one batch of captures changes them."""
 
     def __init__(self, spark: SparkSession, output: str, done: DataFrame, site: Site = DEFAULT_SITE):
-        self.spark, self.site, self.skipped = spark, site, done.select("record_key").distinct()
+        self.spark, self.site, self.skipped = spark, site, done.select("record_key")
         self.profile = page_profile(site)
         columns = schema(record_key=TEXT, capture_id=LONG, **dict.fromkeys(profile_columns(site), TEXT))
-        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"])
-        self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"])
+        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"], seldom_read=True)
+        self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"], seldom_read=True)
         self.done_keys = KeyedTable(spark, f"{output}/done_keys", DECIDED_KEYS, ["record_key"])
         self.counters = Store(spark, f"{output}/counters", COUNTERS)
 
@@ -35,11 +35,11 @@ class ProfileTables:
         """The batch's answers that outrank what is stored for their key."""
         succeeded = (F.col("outcome") == "success").alias("succeeded")
         stored = F.struct(succeeded, F.col("done_at").alias("captured_at"), "attempt", "capture_id")
-        candidates = (
-            requests.answers(captures, self.profile, self.site)
-            .join(self.skipped, "record_key", "left_anti")
-            .join(self.done_keys.read(before=step).select("record_key", stored.alias("stored")), "record_key", "left")
-        )
+        answers = write_scratch_table(requests.answers(captures, self.profile, self.site))
+        keys = answers.select("record_key")
+        skipped = self.skipped.join(keys, "record_key", "left_semi").distinct()
+        decided = self.done_keys.read(before=step, among=keys).select("record_key", stored.alias("stored"))
+        candidates = answers.join(skipped, "record_key", "left_anti").join(decided, "record_key", "left")
         rank = requests.attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
         better = candidates.where(F.col("stored").isNull() | (rank < requests.attempt_rank(F.col("stored"))))
         return better.select("*", "found.*").drop("found")

@@ -70,3 +70,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_seldom_read_table_is_rewritten_ever_more_rarely(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], compact_every=1, seldom_read=True)
+    for step in range(12):
+        table.update(spark.range(step, step + 2), step)
+    assert sorted(int(folder.name[:6]) for folder in tmp_path.glob("*-whole-*")) == [0, 2, 5, 11]
+    assert sorted(row.id for row in table.read(before=11, among=spark.range(9, 99)).collect()) == [9, 10, 11]

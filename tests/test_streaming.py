@@ -158,14 +158,34 @@ def test_crawl_sessions(replay):
     assert_same_rows(replay(health.stream_crawl_sessions, "listing_captures", captures, "sessions"), expected)
 
 
-def test_profile_changes(tmp_path, replay):
-    records = samples.random_records(400)
+def change_feed_of(tmp_path, records):
     save(tmp_path, "detail_records", records)
-    expected = [
+    return [
         crawl_model.pick(row, "record_id", "license", "previous_id")
         | {"change_type": "changed" if row["previous"] else "new", "changed_at": row["fetched_at"]}
         | {"n_changed": sum(new != old for new, old in zip(row["content"], row["previous"] or []))}
         for row in run_sql(tmp_path, FETCHES)
         if row["content"] != row["previous"]
     ]
-    assert_same_rows(replay(changes.stream_profile_changes, "detail_records", records, "change_feed"), expected)
+
+
+def in_months(records):
+    return [row | {"fetched_at": row["fetched_at"].replace(month=1 + n % 11, day=1)} for n, row in enumerate(records)]
+
+
+def test_profile_changes(tmp_path, replay):
+    records = samples.random_records(400)
+    feed = replay(changes.stream_profile_changes, "detail_records", records, "change_feed")
+    assert_same_rows(feed, change_feed_of(tmp_path, records))
+
+
+def test_the_fetch_log_is_read_only_around_late_records(spark, tmp_path, monkeypatch):
+    records = in_months(row | {"license": "M00001A"} for row in samples.random_records(300))
+    tables, consulted = changes.ChangeTables(spark, f"{tmp_path}/out"), []
+    read = tables.fetches.read
+    monkeypatch.setattr(tables.fetches, "read", lambda step, only: consulted.append(sorted(only)) or read(step, only))
+    for step, months in enumerate([(1, 2, 3, 4), (7, 8, 9), (10, 11), (5, 6)]):
+        batch = [row for row in records if row["fetched_at"].month in months]
+        tables.apply(frame(spark, "detail_records", batch), step)
+    assert consulted == [[], [], [], ["2026-04", "2026-07"]]
+    assert_same_rows(tables.feed.read(), change_feed_of(tmp_path, records))
