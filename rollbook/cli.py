@@ -25,7 +25,7 @@ from rollbook.streaming.batches import FILES_PER_BATCH, read_arrivals
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of ``rollbook.plans`` that takes ``(spark, data_dir)``."""
+    """Every public function of ``rollbook.plans`` that takes ``(spark, data_dir)``, and perhaps a ``site``."""
     modules = (
         importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)
     )
@@ -33,16 +33,20 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobResult:
+def query(spark: SparkSession, name: str, data_dir: str, output: str, site: Site | None = None) -> JobResult:
     """Run a named query on a folder of tables, and write its result as Parquet under that name."""
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"Unknown query {name}; choose from {', '.join(sorted(queries))}")
-    return finish(name, *publish_all(output, **{name: queries[name](spark, data_dir)}))
+    adaptable = sorted(other for other in queries if "site" in inspect.signature(queries[other]).parameters)
+    if site and name not in adaptable:
+        raise ValueError(f"{name} takes no site; the queries that do are {', '.join(adaptable)}")
+    result = queries[name](spark, data_dir, **({"site": site} if site else {}))
+    return finish(name, *publish_all(output, **{name: result}))
 
 
 JOBS = (

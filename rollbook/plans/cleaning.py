@@ -6,7 +6,7 @@ from rollbook.jobs import dedup
 from rollbook.operators import columns, index_quality, records
 from rollbook.runtime import scratch_folder, spread
 from rollbook.schemas import ADDRESS_FIELD, SPECIALTY_FIELD
-from rollbook.site import DEFAULT_SITE
+from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.tables import read_table, table_path
 
 
@@ -29,9 +29,9 @@ def split_value_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.split_value_date(read_table(spark, data_dir, "detail_records"), names)
 
 
-def extract_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_postal_codes(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """The postal code in each record's address, checked against the code that was stored with it."""
-    return records.recover_postal_codes(read_table(spark, data_dir, "detail_records"))
+    return records.recover_postal_codes(read_table(spark, data_dir, "detail_records"), site=site)
 
 
 def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def extract_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.recover_names(read_table(spark, data_dir, "detail_records"))
 
 
-def resolve_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_urls(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each index row's link made absolute, and rebuilt from the license where it is empty or a script."""
-    return index_quality.resolve_urls(read_table(spark, data_dir, "index_az"))
+    return index_quality.resolve_urls(read_table(spark, data_dir, "index_az"), site=site)
 
 
-def extract_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_identifiers(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Licenses recovered from an index row's link or name, exposing rows whose link is somebody else's."""
-    return index_quality.recover_licenses(read_table(spark, data_dir, "index_az"))
+    return index_quality.recover_licenses(read_table(spark, data_dir, "index_az"), site=site)
 
 
 def validate_index_rows(spark: SparkSession, data_dir: str) -> DataFrame:

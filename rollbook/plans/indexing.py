@@ -9,6 +9,7 @@ from rollbook.jobs import index, maintenance
 from rollbook.operators import crawl
 from rollbook.runtime import run_together, scratch_folder
 from rollbook.schemas import INDEX_COLUMNS
+from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.tables import read_table, table_path
 
 
@@ -53,9 +54,9 @@ def upsert_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_sightings(spark, table_path(data_dir, "index_az"), scratch_folder(spark)).table
 
 
-def extract_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_page_counts(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """How many result pages each search has, according to the pager on its first page."""
-    return crawl.page_counts(read_table(spark, data_dir, "listing_captures"))
+    return crawl.page_counts(read_table(spark, data_dir, "listing_captures"), site=site)
 
 
 def page_quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,6 @@ def update_shared_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.update_shared_snapshot(spark, captures, scratch_folder(spark), scratch_folder(spark), stored).table
 
 
-def search_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_completeness(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each repair search against the total that the site announced, which exposes losses that no page log shows."""
-    return crawl.search_completeness(read_table(spark, data_dir, "listing_captures"))
+    return crawl.search_completeness(read_table(spark, data_dir, "listing_captures"), site=site)

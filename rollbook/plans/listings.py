@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions import listing
 from rollbook.operators import listings
+from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.tables import read_table
 
 
@@ -11,41 +12,41 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_captures")
 
 
-def filter_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_result_pages(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """The captures that really show search results, unlike ended sessions, error pages and empty answers."""
-    return listings.result_pages(_captures(spark, data_dir))
+    return listings.result_pages(_captures(spark, data_dir), site=site)
 
 
-def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_links(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """The profile links of each page in order, with rooted addresses made absolute."""
-    return listings.extract_items(_captures(spark, data_dir), listing.profile_links)
+    return listings.extract_items(_captures(spark, data_dir), listing.profile_links, site=site)
 
 
-def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_mentions(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each ``NAME (LICENSE)`` in the text of each page, once per license."""
-    return listings.extract_mentions(_captures(spark, data_dir))
+    return listings.extract_mentions(_captures(spark, data_dir), site=site)
 
 
-def pair_mentions_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_mentions_with_links(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Records formed by position: a page's i-th mention gets its i-th link, right or wrong."""
-    return listings.extract_items(_captures(spark, data_dir), listing.records_by_position)
+    return listings.extract_items(_captures(spark, data_dir), listing.records_by_position, site=site)
 
 
-def extract_listing_by_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listing_by_anchor(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """One record per profile link, with the license taken from the link or the text around it."""
-    return listings.extract_items(_captures(spark, data_dir), listing.records_by_anchor)
+    return listings.extract_items(_captures(spark, data_dir), listing.records_by_anchor, site=site)
 
 
-def extract_listing_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_listing_by_block(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """One record per license and link, read from the block of the page that encloses the link."""
-    return listings.extract_items(_captures(spark, data_dir), listing.records_by_block)
+    return listings.extract_items(_captures(spark, data_dir), listing.records_by_block, site=site)
 
 
-def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_coverage(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per page, profile links against the licenses and names found for them; a gap means lost records."""
-    return listings.link_coverage(_captures(spark, data_dir))
+    return listings.link_coverage(_captures(spark, data_dir), site=site)
 
 
-def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def extractor_agreement(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per page, how the three readers compare, which shows where one of them loses or mislinks records."""
-    return listings.reader_agreement(_captures(spark, data_dir))
+    return listings.reader_agreement(_captures(spark, data_dir), site=site)

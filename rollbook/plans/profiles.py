@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators import captures, mapping, profiles
+from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.tables import read_table
 
 
@@ -15,41 +16,41 @@ def extract_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return captures.text_lines(read_table(spark, data_dir, "pages"))
 
 
-def page_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_snapshots(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """A readable snapshot of every stored web page: its title and its first 250 lines."""
-    return captures.page_snapshots(read_table(spark, data_dir, "pages"))
+    return captures.page_snapshots(read_table(spark, data_dir, "pages"), site=site)
 
 
-def flag_error_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_error_pages(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Which profile captures carry the site's error notice, including those that came with status 200."""
-    return profiles.flag_errors(_captures(spark, data_dir))
+    return profiles.flag_errors(_captures(spark, data_dir), site=site)
 
 
-def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_headers(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """The name and license in each profile's heading, to catch pages that belong to somebody else."""
-    return profiles.extract_headings(_captures(spark, data_dir))
+    return profiles.extract_headings(_captures(spark, data_dir), site=site)
 
 
-def extract_labeled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_labeled_fields(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each profile page cut at its known labels into 14 columns; a repeated label keeps its last value."""
-    return profiles.extract_labelled_fields(_captures(spark, data_dir))
+    return profiles.extract_labelled_fields(_captures(spark, data_dir), site=site)
 
 
-def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_profiles(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each answered profile page as the full 22-column profile."""
-    return profiles.extract_profiles(_captures(spark, data_dir))
+    return profiles.extract_profiles(_captures(spark, data_dir), site=site)
 
 
-def practice_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
+def practice_affiliations(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Every practice location of every practitioner, where the flat profile keeps only the last."""
-    return profiles.practice_locations(_captures(spark, data_dir))
+    return profiles.practice_locations(_captures(spark, data_dir), site=site)
 
 
-def spread_multi_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_multi_values(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """The five specialty and seven practice slots of the delivered table, and how much does not fit."""
-    return mapping.fill_slots(_captures(spark, data_dir))
+    return mapping.fill_slots(_captures(spark, data_dir), site=site)
 
 
-def unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_labels(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Labels that the extractor does not know and would swallow into the field before: a sign of layout drift."""
-    return profiles.unknown_labels(_captures(spark, data_dir))
+    return profiles.unknown_labels(_captures(spark, data_dir), site=site)

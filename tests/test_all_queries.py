@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from rollbook import cli
 from rollbook.plans import details, listings, profiles
 from rollbook.schemas import TABLES
+from rollbook.sources.store import read_output
 from tests.support import read_csv_output, run_side_by_side, save
 
 QUERIES = cli.named_queries()
@@ -95,3 +96,13 @@ def test_no_write_sorts_pages_or_shuffles_them_by_key(spark, small_dir, monkeypa
         for node in nodes_of(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan):
             if re.match("Sort|Exchange (hash|range)", node.simpleString(1)):
                 assert "html" not in node.schema().catalogString()
+
+
+def test_a_query_takes_the_settings_of_another_register(spark, tmp_path):
+    (tmp_path / "site.json").write_text(json.dumps({"link_phrase": "Open", "base_url": "https://nurses.example"}))
+    save(tmp_path, "listing_captures", [{"capture_id": 1, "html": "<a href='/7'>Open</a>"}])
+    options = ["--data-dir", str(tmp_path), "--output", f"{tmp_path}/out", "--site", f"{tmp_path}/site.json"]
+    cli.main(["query", "--name", "extract_links", *options])
+    assert read_output(spark, f"{tmp_path}/out/extract_links").first().url == "https://nurses.example/7"
+    with pytest.raises(SystemExit, match="letter_overlap takes no site"):
+        cli.main(["query", "--name", "letter_overlap", *options])
