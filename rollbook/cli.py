@@ -33,7 +33,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and {*inspect.signature(function).parameters} - {"site"} == {"spark", "data_dir"}
     }
 
 
