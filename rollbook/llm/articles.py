@@ -6,6 +6,7 @@ across the site: fixed template text, mostly links, or varying prose. The articl
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ from rollbook.llm.batches import map_rows
 from rollbook.llm.page_tokens import CONTENT, FURNITURE, HEADINGS, PROSE, holds, read_page, tag_of, text_slots
 from rollbook.llm.url_filters import url_host
 from rollbook.llm.wrappers import TEXT, WITNESSES, Term
-from rollbook.operators.skew import salted_join
+from rollbook.operators.skew import headed_groups, salted_join
 from rollbook.runtime import write_scratch_table
 
 _WRAPPERS = "host string, wrapper string"
+_ARTICLES = "page_id long, url string, text string, n_chars long"
 _HOSTS_AT_ONCE = 256
 _SALTS = 16
+_PAGES_PER_PART = 1000
+# A wrapper up to this size travels with each of its pages, which spares them a shuffle. It alters no result.
+_INLINE_BYTES = 64 << 10
 _MAX_LINK_SHARE = 0.7
 # Elements that lay out a page. Without a class, two of them side by side need not be parts of one text.
 _LAYOUT_TAGS = ("div", "table", "tr", "td")
@@ -28,32 +33,38 @@ _LAYOUT_TAGS = ("div", "table", "tr", "td")
 _CAPTION_TAGS = HEADINGS | {"caption", "dt", "summary", "th"}
 
 
-def _fold(pages: Iterator[tuple[str, Term]], max_terms: int) -> Iterator[tuple]:
-    """One wrapper for each host, or more than one where a task meets very many hosts."""
+def _fold(pages: Iterator[tuple[str, Term]], hosts_at_once: int) -> Iterator[tuple]:
+    """One wrapper for each host, or more than one where a task meets very many hosts.
+
+    Parts made of equally many pages are merged in pairs, so a wide wrapper is not aligned once for every page.
+    """
     known = {}
-    for host, page in pages:
-        if host not in known and len(known) == _HOSTS_AT_ONCE:
-            stalest = next(iter(known))
-            yield stalest, wrappers.to_json(known.pop(stalest))
-        merged = wrappers.generalise(known[host], page) if host in known else page
-        if wrappers.count_terms(merged) <= max_terms:
-            known.pop(host, None)
-            known[host] = merged
-    yield from ((host, wrappers.to_json(wrapper)) for host, wrapper in known.items())
-
-
-def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
+
+    def finish(host: str) -> tuple[str, str]:
+        return host, wrappers.to_json(reduce(wrappers.generalise, known.pop(host).values()))
+
+    for host, merged in pages:
+        if host not in known and len(known) == hosts_at_once:
+            yield finish(next(iter(known)))
+        parts, n_pages = known.pop(host, {}), 1
+        while n_pages in parts:
+            merged, n_pages = wrappers.generalise(parts.pop(n_pages), merged), 2 * n_pages
+        known[host] = parts | {n_pages: merged}
+    yield from map(finish, list(known))
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)`` from all of ``pages`` (url, html), with the wrapper as JSON for ``wrappers.from_json``.
 
-    A stored wrapper has at most ``max_terms`` terms. A page that it could not take in loses nothing, because
-    extraction generalises the wrapper to each page as it reads it. Pages without a host or html are not used.
+    A host's wrapper takes in every one of its pages, and so grows with the structure in which they differ outside
+    their furniture. Pages without a host or html are not used.
     """
 
     def fold_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _fold(((host, read_page(markup, keep_blocks=False)[0]) for host, markup in rows), max_terms)
+        return _fold(((host, read_page(markup, keep_blocks=False)[0]) for host, markup in rows), _HOSTS_AT_ONCE)
 
     def fold_wrappers(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _fold(((host, wrappers.from_json(wrapper)) for host, wrapper in rows), max_terms)
+        return _fold(((host, wrappers.from_json(wrapper)) for host, wrapper in rows), hosts_at_once=1)
 
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
     # Salted by task, so a task that is retried and meets its pages in another order still counts exactly once.
@@ -131,7 +142,10 @@ def _block_numbers(article: Sequence[Term]) -> set[int]:
 
 def main_text(markup: str | None, wrapper: Term | None = None) -> str:
     """The headline and article of one page, a block to a line."""
-    page, texts = read_page(markup)
+    return _aligned_text(*read_page(markup), wrapper)
+
+
+def _aligned_text(page: Term, texts: Sequence[str], wrapper: Term | None) -> str:
     prose = _varying_prose(wrappers.generalise(wrapper, page) if wrapper else page)
     if prose is None:
         return ""
@@ -151,6 +165,18 @@ def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield page_id, url, text, len(text)
 
 
+def _extract_in_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """``_extract`` for pages that follow a row which holds nothing but their wrapper."""
+    narrow = None
+    for page_id, url, markup, wrapper in rows:
+        if wrapper:
+            narrow = wrappers.narrower(wrappers.from_json(wrapper))
+        else:
+            page, texts = read_page(markup)
+            text = _aligned_text(page, texts, narrow(page))
+            yield page_id, url, text, len(text)
+
+
 def extract_articles(pages: DataFrame, known_wrappers: DataFrame | None = None) -> DataFrame:
     """page_id, url, text and n_chars for each row of ``pages`` (page_id, url, html), by default with its own wrappers.
 
@@ -164,6 +190,13 @@ def extract_articles(pages: DataFrame, known_wrappers: DataFrame | None = None)
     """
     by_host = write_scratch_table(infer_wrappers(pages)) if known_wrappers is None else known_wrappers
     hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
-    wrapped = salted_join(hosted, by_host.select("host", "wrapper"), ["host"], "left", 1000, ["page_id", "url"])
-    rows = wrapped.select("page_id", "url", "html", "wrapper")
-    return map_rows(rows, _extract, "page_id long, url string, text string, n_chars long")
+    columns, salt_by = ["page_id", "url", "html", "wrapper"], ["page_id", "url"]
+    is_large = F.octet_length("wrapper") > _INLINE_BYTES
+    large = by_host.where(is_large).select("host", "wrapper")
+    inline = by_host.select("host", F.when(~is_large, F.col("wrapper")).alias("wrapper"), is_large.alias("is_large"))
+    wrapped = salted_join(hosted, inline, ["host"], "left", _PAGES_PER_PART, salt_by)
+    articles = map_rows(wrapped.where("is_large IS NOT TRUE").select(columns), _extract, _ARTICLES)
+    if large.isEmpty():
+        return articles
+    grouped = headed_groups(wrapped.where("is_large"), large, ["host"], _PAGES_PER_PART, salt_by)
+    return articles.union(map_rows(grouped.select(columns), _extract_in_groups, _ARTICLES))

@@ -199,6 +199,9 @@ def _unmark_frames(term: Term, page_chars: int) -> Term:
 def _witnessed(term: Term, witnesses: tuple[int], keep_blocks: bool) -> Term:
     if term.label == TEXT:
         return Term(TEXT, (), False, False, term.digest, witnesses, *term[6:9], term.blocks if keep_blocks else ())
+    # Nothing inside furniture is ever extracted, and its label and digest are all that aligns it with its siblings.
+    if term.label.endswith(FURNITURE):
+        return Term(term.label, digest=term.digest)
     return Term(term.label, [_witnessed(child, witnesses, keep_blocks) for child in term.children], digest=term.digest)
 
 

@@ -6,7 +6,8 @@ slot. Tags that differ become a repeated group if they continue their neighbours
 """
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from difflib import SequenceMatcher
 from itertools import groupby
 from typing import NamedTuple
@@ -37,6 +38,9 @@ class Term(NamedTuple):
 
 def generalise(one: Term, other: Term) -> Term:
     """A term that matches whatever either of two terms with the same label matches."""
+    # A group's members have no order. Aligning them could nest a group in a group, where no page would find its slots.
+    if one.label == GROUP:
+        return _repetition([one, other], one.optional or other.optional)
     agree = one.digest is not None and one.digest == other.digest
     return Term(
         one.label,
@@ -144,8 +148,39 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     return _roll_up([term for pair in pairs for term in _align_runs(*pair)])
 
 
-def count_terms(term: Term) -> int:
-    return 1 + sum(map(count_terms, term.children))
+def _paths(term: Term, above: tuple = ()) -> Iterator[tuple]:
+    """The labels that lead down to each term. Only terms with the same path are ever aligned."""
+    yield (path := (*above, term.label))
+    for child in members(term.children):
+        yield from _paths(child, path)
+
+
+def narrower(wrapper: Term) -> Callable[[Term], Term]:
+    """A function from a page to the part of the wrapper that bears on it, so that it does not pay for other layouts.
+
+    An optional term that shares its path with no other, in the wrapper or on the page, only keeps its neighbours
+    apart. One such term therefore stands for a whole stretch of them.
+    """
+    counts = Counter(_paths(wrapper))
+
+    def prepare(term: Term, above: tuple) -> Callable[[set], Term] | None:
+        path, children = above if term.label == GROUP else (*above, term.label), term.children
+        optional = {(*path, child.label): at for at, child in enumerate(children) if child.optional}
+        lone = {own: at for own, at in optional.items() if counts[own] == 1}
+        inner = [prepare(child, path) for child in children]
+        if not lone and not any(inner):
+            return None
+        always = {0} | (set(range(len(children))) - set(lone.values()))
+
+        def narrow(paths: set) -> Term:
+            needed = always | {lone[own] for own in lone.keys() & paths}
+            kept = sorted(needed | {at + 1 for at in needed if at + 1 < len(children)})
+            return term._replace(children=[inner[at](paths) if inner[at] else children[at] for at in kept])
+
+        return narrow
+
+    narrow_all = prepare(wrapper, ())
+    return lambda page: narrow_all(set(_paths(page))) if narrow_all else wrapper
 
 
 def to_json(wrapper: Term) -> str:

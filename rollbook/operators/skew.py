@@ -16,7 +16,7 @@ from rollbook.runtime import fits_broadcast, shuffle_partitions
 # under 1/20,000 of the rows and is joined whole, so the bound never changes a result.
 _MAX_HOT_KEYS = 20_000
 
-_KEY_HASH, _PARTS, _SALT = "_key_hash", "_parts", "_salt"
+_KEY_HASH, _PARTS, _SALT, _SIDE = "_key_hash", "_parts", "_salt", "_side"
 
 
 def _salted(
@@ -58,6 +58,19 @@ def salted_join(
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def headed_groups(
+    rows: DataFrame, heads: DataFrame, keys: Sequence[str], rows_per_part: int, salt_by: Sequence[str] | None = None
+) -> DataFrame:
+    """``rows`` in groups of one key, each right behind the key's row of ``heads``, with nulls in the other's columns.
+
+    This stands in for a join where a head is too wide to repeat on every row. A hot key is dealt over several groups.
+    """
+    dealt, repeated = _salted(rows, heads, keys, rows_per_part, salt_by)
+    both = repeated.unionByName(dealt.withColumn(_SIDE, F.lit(1)), allowMissingColumns=True)
+    spread_out = both.repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT)
+    return spread_out.sortWithinPartitions(*keys, _SALT, F.asc_nulls_first(_SIDE)).drop(_SALT, _SIDE)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_part: int = 500) -> DataFrame:
     """An inner join in which a key may be hot on both sides.
 
