@@ -110,7 +110,7 @@ def _transitions(links: DataFrame) -> DataFrame:
 def rank_hosts(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """``(host, trust, distrust)`` for the hosts that ``links`` (source, target) connect with ``seeds`` (host, verdict).
 
-    Every seed starts a walk of mass 1, so scores do not shrink as the corpus grows. The power series of PageRank is
+    Every seed starts a walk of mass 1, which each host splits among its neighbours. The power series of PageRank is
     summed term by term, each stored as a table, until no mass moves or ``iterations`` is reached; what is left is
     under ``damping ** iterations`` per seed. Repeated rows count once; nulls and self-links are ignored.
     """
@@ -122,21 +122,22 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterat
         terms.append(write_scratch_table(flows.groupBy("verdict", F.col("neighbour").alias("host")).agg(arrived)))
 
     def rank(verdict: str) -> Column:
-        # Rounding hides the order in which tasks add up, so that equal scores compare as equal.
-        return F.round((1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)), 12)
+        score = (1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+        # Rounding hides the order in which tasks add up, so that equal scores compare as equal. It is to significant
+        # digits, so that a score that was split among very many hosts does not become zero.
+        return F.format_string("%.11e", score).cast("double")
 
     by_host = reduce(DataFrame.unionByName, terms).groupBy("host")
     return by_host.agg(rank(ALLOW).alias("trust"), rank(BLOCK).alias("distrust"))
 
 
-def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), seeds: DataFrame | None = None, min_distrust: float = 0.001
-) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), seeds: DataFrame | None = None) -> DataFrame:
     """A verdict for each row of ``pages`` (page_id, url, html): that of the longest rule that fits, else its host's.
 
-    A host is blocked if its distrust reaches ``min_distrust`` and exceeds its trust; a tie, or a host that no seed
-    reaches, is allowed. ``seeds`` (host, verdict) defaults to ``seed_hosts``. Returns page_id, host, path, rule,
-    verdict, trust and distrust.
+    A host is blocked if distrust is over half of its trust and distrust together, however small both are: a seed's
+    mass is split among the hosts that link to it, so a fixed floor would let large link farms through. A tie, or a
+    host that no seed reaches, is allowed. ``seeds`` (host, verdict) defaults to ``seed_hosts``. Returns page_id, host,
+    path, rule, verdict, trust and distrust.
 
     Every row gives one row, also a repeated one or one without an id. A null or schemeless url has an empty host and
     path and is allowed. Pages are read whole and null html has no links. Other columns are ignored, and an empty
@@ -147,6 +148,6 @@ def filter_urls(
     links = written.union(domain_links(ruled.select("host").union(written.select("target"))))
     ranks = write_scratch_table(rank_hosts(links, seed_hosts(ruled, links) if seeds is None else seeds))
     ranked = salted_join(ruled, ranks, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    is_suspect = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    is_suspect = F.col("distrust") > F.col("trust")
     verdict = F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW))
     return ranked.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")

@@ -69,6 +69,22 @@ def test_distrust_of_a_site_reaches_its_subdomains(spark):
     assert_same_rows(result.select("host", "verdict"), [{"host": case[0], "verdict": case[2]} for case in cases])
 
 
+def test_a_large_site_or_link_farm_is_blocked_like_a_small_one(spark):
+    # The hosts and their links are made up for the test.
+    cases = [
+        *((f"host{n}.bad.net", None, BLOCK) for n in range(1000)),
+        *((f"farm{n}.net", "<a href=//host0.bad.net>", BLOCK) for n in range(1000)),
+        *((f"feeder{n}.net", "<a href=//farm0.net>", BLOCK) for n in range(1000)),
+        *((f"host{n}.feeder0.net", None, BLOCK) for n in range(1000)),
+        ("good.net", "<a href=//vouched.net>", ALLOW),
+        ("vouched.net", "<a href=//bad.net>", ALLOW),
+        ("apart.net", None, ALLOW),
+    ]
+    seeds = spark.createDataFrame([("bad.net", BLOCK), ("good.net", ALLOW)], "host string, verdict string")
+    result = filter_urls(pages(spark, [(1, f"http://{host}/", markup) for host, markup, _ in cases]), seeds=seeds)
+    assert_same_rows(result.select("host", "verdict"), [{"host": case[0], "verdict": case[2]} for case in cases])
+
+
 def test_odd_urls_and_tied_rules(spark):
     cases = {
         None: ("", "", None, None),
