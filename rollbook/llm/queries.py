@@ -3,7 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import articles, language, licenses, mixing, near_duplicates, pieces, quality, url_filters, warc
+from rollbook.llm import (
+    articles,
+    jaccard_join,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    periodic_runs,
+    pieces,
+    quality,
+    spelling,
+    url_filters,
+    warc,
+)
 from rollbook.llm.piece_model import load_model
 from rollbook.llm.url_filters import ALLOW, BLOCK, Rule
 from rollbook.runtime import scratch_folder, spread
@@ -86,3 +99,33 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies at a similarity of 85 percent."""
     return near_duplicates.find_near_duplicates(_documents(spark, data_dir), near_duplicates.Similarity(percent=85))
+
+
+def shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under an exact join of three-word shingles at a similarity of 90 percent."""
+    settings = jaccard_join.JoinSettings(percent=90, shingle_words=3)
+    return jaccard_join.similarity_groups(_documents(spark, data_dir), settings)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the strongest one, and digests of all runs and the collapsed text."""
+    found = periodic_runs.find_runs(docs).withColumn("strongest", periodic_runs.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run_report`` for every document."""
+    return run_report(_documents(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent words of all documents, each with the commoner spelling that it is a variant of."""
+    return spelling.group_spellings(_documents(spark, data_dir))
