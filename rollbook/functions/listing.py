@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions import fields, markup
+from rollbook.functions import fields, sections
 from rollbook.functions.arrays import distinct_by, first_found, first_from, first_where, let
 from rollbook.functions.outline import span_text
 from rollbook.functions.text import cleaned, or_empty, trimmed
@@ -22,23 +22,23 @@ def _record(name: Column, license_id: Column, detail_url: Column) -> Column:
     return F.struct(name.alias("name"), license_id.alias("license"), detail_url.alias("detail_url"))
 
 
-def result_signs(html: Column | str, site: Site) -> Column:
+def result_signs(html: str, site: Site) -> Column:
     """``(has_banner, has_detail_link)``: whether the visible text shows that a search gave results."""
 
     def signs(body: Column) -> Column:
         has_banner = reduce(and_, (body.contains(word) for word in site.banner_words))
         return F.struct(has_banner.alias("has_banner"), body.contains(site.link_phrase).alias("has_detail_link"))
 
-    return let(F.array_join(markup.body_lines(html), " "), signs)
+    return let(F.array_join(sections.body_lines(html), " "), signs)
 
 
-def shows_results(html: Column | str, site: Site) -> Column:
+def shows_results(html: str, site: Site) -> Column:
     return let(result_signs(html, site), lambda signs: signs["has_banner"] | signs["has_detail_link"])
 
 
-def announced_records(html: Column | str, site: Site) -> Column:
+def announced_records(html: str, site: Site) -> Column:
     """The number of records that the visible text says the search has found, or null."""
-    return F.regexp_extract(F.array_join(markup.body_lines(html), " "), site.total_pattern, 1).try_cast("long")
+    return F.regexp_extract(F.array_join(sections.body_lines(html), " "), site.total_pattern, 1).try_cast("long")
 
 
 def total_pages(outline: Column, site: Site) -> Column:

@@ -7,7 +7,7 @@ valid in both Java and Python, so ``outline`` divides a page at exactly the same
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import Mapper, let
+from rollbook.functions.arrays import Mapper
 from rollbook.functions.entities import decode_entities
 from rollbook.functions.text import cleaned, or_empty, trimmed
 
@@ -17,122 +17,57 @@ TAG_NAME = r"[a-zA-Z][^\s/>]*+"
 PAGE_END = "(?!.)"
 
 
-def _tag(names: str) -> str:
+def tag(names: str) -> str:
     return rf"(?i:{names})(?=[\s/>]){ATTRIBUTES}>"
 
 
 def _raw_element(name: str) -> str:
-    return rf"{_tag(name)}.*?(?:</{_tag(name)}|{PAGE_END})"
+    return rf"{tag(name)}.*?(?:</{tag(name)}|{PAGE_END})"
 
 
 # Comments, declarations, scripts and styles, without their opening "<".
 UNSEEN = rf"!--.*?(?:-->|{PAGE_END})|[!?][^>]*+>|{_raw_element('script')}|{_raw_element('style')}"
 
-_MARKUP = rf"<(?:{UNSEEN}|/?[a-zA-Z]{ATTRIBUTES}>)"
+MARKUP = rf"<(?:{UNSEEN}|/?[a-zA-Z]{ATTRIBUTES}>)"
 _PLAIN = r"[^<]*+(?:<(?!/?[a-zA-Z]|[!?])[^<]*+)*+"
 
 # A text node. If the markup after it never finishes, the node runs on to the end of the page.
 TEXT = rf"{_PLAIN}(?:.++)??"
 
 
-def _up_to(tag: str) -> str:
-    """Everything before the next real ``<tag``; look-alikes in comments and scripts are passed over."""
-    return rf"(?:{_PLAIN}(?!<{tag}){_MARKUP})*+{TEXT}(?=<{tag}|{PAGE_END})"
+def up_to(wanted: str) -> str:
+    """Everything before the next real ``<wanted``; look-alikes in comments and scripts are passed over."""
+    return rf"(?:{_PLAIN}(?!<{wanted}){MARKUP})*+{_PLAIN}(?=<{wanted})"
 
 
-def _content(closed_by: str) -> str:
-    """What follows a start tag, up to one of the named end tags; nothing if the tag closed itself."""
-    return f"(?>(?<=/>)|{_up_to('/' + _tag(closed_by))})"
-
+# The elements that HTML defines as having no content.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# These two hold where head and title are plainly closed. Other pages are read by following their nesting.
-_TITLE_CONTENT, _HEAD_CONTENT = _content("title"), _content("head")
-_OUTSIDE_BODY = rf"<{_tag('head')}{_HEAD_CONTENT}|<{_tag('title')}{_TITLE_CONTENT}|{_MARKUP}"
 
-_PLAIN_TITLE = rf"{_tag('title')}[^<]*+</{_tag('title')}"
-_PLAIN_HEAD = rf"{_tag('head')}(?:[^<]*+<(?:{_PLAIN_TITLE}|{UNSEEN}|{_tag('meta|link|base')}))*+[^<]*+</{_tag('head')}"
-_HEAD_OR_TITLE = _tag("head|title")
-_ALL_PLAINLY_CLOSED = (
-    rf"(?s)\A(?:[^<]*+(?:<(?:{_PLAIN_HEAD}|{_PLAIN_TITLE})|(?!<{_HEAD_OR_TITLE}){_MARKUP}|<(?!/?[a-zA-Z]|[!?])))*+"
-    rf"[^<]*+(?!<{_HEAD_OR_TITLE})"
-)
+def raw_nodes(html: Column | str, markup: str = MARKUP) -> Column:
+    """The stretches of a page between matches of ``markup``, as they are written."""
+    return F.regexp_extract_all(or_empty(html), F.lit(rf"(?s)({TEXT})(?:(?:(?:{markup})\s*+)++|\z)"), 1)
 
-# The elements that HTML defines as having no content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+def lines_of(nodes: Column, tidy: Mapper = cleaned) -> Column:
+    """``raw_nodes`` decoded and tidied, without those that are then empty."""
 
-def _texts(html: Column | str, markup: str, tidy: Mapper) -> Column:
     def read(node: Column) -> Column:
         # Most nodes are printable ASCII without "&", and need no more than their outer spaces removed.
         needs_work = node.rlike("[^ -%'-~]") | node.contains("  ")
         return F.when(needs_work, tidy(decode_entities(node))).otherwise(F.trim(node))
 
-    nodes = F.regexp_extract_all(or_empty(html), F.lit(rf"(?s)({TEXT})(?:(?:(?:{markup})\s*+)++|\z)"), 1)
     return F.array_remove(F.transform(nodes, read), "")
 
 
 def text_nodes(html: Column | str) -> Column:
     """The page's non-empty text nodes in order, decoded and trimmed, with inner white space kept."""
-    return _texts(html, _MARKUP, trimmed)
+    return lines_of(raw_nodes(html), trimmed)
 
 
 def text_lines(html: Column | str) -> Column:
     """The page's non-empty text nodes in order, decoded and cleaned."""
-    return _texts(html, _MARKUP, cleaned)
-
-
-def _nested_lines(html: Column | str, place: str) -> Column:
-    """The text lines in the first title ('T'), or outside every head and title ('B').
-
-    The names of the open elements are carried along as text, innermost first. An end tag closes the nearest
-    element of its name with all inside it, and is ignored if there is none.
-    """
-    token = F.lit(rf"(?s)({TEXT})(?:<(?:{UNSEEN}|(/?{TAG_NAME})({ATTRIBUTES})>)|\z)")
-    texts, names, attributes = (F.regexp_extract_all(or_empty(html), token, group) for group in (1, 2, 3))
-    self_closing = F.transform(attributes, lambda written: written.rlike(r"""(?:\A|[ "'])/\z"""))
-    tags = F.arrays_zip(F.transform(names, F.lower), self_closing).cast("array<struct<name:string,closes:boolean>>")
-
-    def state_of(stack: Column, title_depth: Column, places: Column) -> Column:
-        # The title's depth is 0 before the first title and -1 after it.
-        return F.struct(stack.alias("stack"), title_depth.alias("title_depth"), places.alias("places"))
-
-    def step(state: Column, tag: Column) -> Column:
-        stack, title_depth, name = state["stack"], state["title_depth"], tag["name"]
-        is_hidden = stack.contains(" head ") | stack.contains(" title ")
-        places = F.concat(state["places"], F.when(title_depth > 0, "T").when(is_hidden, "H").otherwise("B"))
-        opened_at = F.position(F.concat(F.lit(" "), F.substr(name, F.lit(2)), F.lit(" ")), stack)
-        closed = F.when(opened_at > 0, F.substr(stack, opened_at + F.length(name))).otherwise(stack)
-        after = (
-            F.when(name.startswith("/"), closed)
-            .when(tag["closes"] | name.isin("", *sorted(VOID_TAGS)), stack)
-            .otherwise(F.concat(F.lit(" "), name, stack))
-        )
-
-        def advance(now: Column) -> Column:
-            entered = F.when((title_depth == 0) & (name == "title"), F.length(stack) + 1).otherwise(title_depth)
-            return state_of(now, F.when(F.length(now) < entered, -1).otherwise(entered), places)
-
-        return let(after, advance)
-
-    places = F.split(F.aggregate(tags, state_of(F.lit(" "), F.lit(0), F.lit("")), step)["places"], "")
-    lines = F.zip_with(texts, places, lambda text, found: F.when(found == place, cleaned(decode_entities(text))))
-    return F.array_remove(F.array_compact(lines), "")
-
-
-def _is_plainly_closed(html: Column | str) -> Column:
-    return or_empty(html).rlike(_ALL_PLAINLY_CLOSED)
-
-
-def body_lines(html: Column | str) -> Column:
-    """The text lines that a visitor would see, which leaves out the head and any title."""
-    return F.when(_is_plainly_closed(html), _texts(html, _OUTSIDE_BODY, cleaned)).otherwise(_nested_lines(html, "B"))
-
-
-def title(html: Column | str) -> Column:
-    """The text lines of the first title element joined by spaces, or ''."""
-    start = _tag("title")
-    content = F.regexp_extract(html, rf"(?s)\A{_up_to(start)}<{start}({_TITLE_CONTENT})", 1)
-    return F.array_join(F.when(_is_plainly_closed(html), text_lines(content)).otherwise(_nested_lines(html, "T")), " ")
+    return lines_of(raw_nodes(html))
 
 
 def start_tags(html: Column | str) -> Column:

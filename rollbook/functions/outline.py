@@ -47,6 +47,7 @@ _LINK = pa.struct(
 )
 _BLOCK = pa.struct([("span", _SPAN), ("link_nos", pa.list_(pa.int32()))])
 _OUTLINE = pa.struct([("nodes", pa.list_(pa.string())), ("links", pa.list_(_LINK)), ("blocks", pa.list_(_BLOCK))])
+_SECTIONS = pa.struct([(name, pa.list_(pa.string())) for name in ("nodes", "title", "body")])
 
 
 class _Element:
@@ -65,7 +66,9 @@ class _Element:
         return parent
 
 
-def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) -> tuple[list[str], list[tuple]]:
+def _scan(
+    html: str, wanted: Collection[str], block_tags: Sequence[str] = (), decode: Callable[[str], str] = unescape
+) -> tuple[list[str], list[tuple]]:
     """The page's trimmed text nodes, and ``(element, attributes, block)`` for each wanted tag."""
     nodes, found, open_by_tag = [], [], defaultdict(list)
     current = _Element("", None, 0)
@@ -73,7 +76,7 @@ def _scan(html: str, wanted: Collection[str], block_tags: Sequence[str] = ()) ->
         if text:
             current.children += 1
             current.is_sole_text = current.children == 1
-            if text := (unescape(text) if "&" in text else text).strip():
+            if text := (decode(text) if "&" in text else text).strip():
                 nodes.append(text)
         if end_tag:
             if matching := open_by_tag[end_tag.lower()]:
@@ -136,6 +139,20 @@ def _label_texts(html: str) -> list[str]:
     return texts
 
 
+def _sections(html: str) -> tuple | None:
+    if not html:
+        return None
+    nodes, hiding = _scan(html, {"head", "title"}, decode=str)
+    title, body, reached = None, [], 0
+    for element, _, _ in hiding:
+        start, end = element.start, element.start + element.span[1]
+        if title is None and element.tag == "title":
+            title = nodes[start:end]
+        body += nodes[reached:start]
+        reached = max(reached, end)
+    return nodes, title or [], body + nodes[reached:]
+
+
 def _per_page(html: Column | str, read: Callable[[str], object], result: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def scan_pages(pages: pa.Array) -> pa.Array:
@@ -168,3 +185,11 @@ def span_text(outline: Column, span: Column) -> Column:
 def label_texts(html: Column | str) -> Column:
     """The texts that stand where labels do: in ``dt``, in ``label`` and in a row's first cell."""
     return _per_page(html, _label_texts, pa.list_(pa.string()))
+
+
+def nested_sections(html: Column | str) -> Column:
+    """A page's text ``nodes`` as written, those of its first ``title``, and the ``body``: those in no head or title.
+
+    An end tag closes the nearest element of its name with all inside it. A null or empty page gives null at no cost.
+    """
+    return _per_page(html, _sections, _SECTIONS)

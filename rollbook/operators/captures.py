@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions import markup, profile
-from rollbook.runtime import broadcast_if_few, spread, write_scratch_table
+from rollbook.functions import markup, profile, sections
+from rollbook.operators.pruning import possibly_among
+from rollbook.runtime import fits_broadcast, spread, write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
 
 
@@ -31,9 +32,11 @@ def per_capture(captures: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def without_known(captures: DataFrame, known: DataFrame) -> DataFrame:
-    """The captures whose id is not in ``known``. Ids are compared first, so pages stay put if few are new."""
+    """The captures whose id is not in ``known``. Ids are compared first, so hardly a known page is shuffled."""
     new_ids = captures.select("capture_id").distinct().join(known.select("capture_id"), "capture_id", "left_anti")
-    return captures.join(broadcast_if_few(write_scratch_table(new_ids)), "capture_id", "left_semi")
+    new_ids = write_scratch_table(new_ids)
+    likely = captures if fits_broadcast(new_ids) else possibly_among(captures, new_ids, "capture_id")
+    return likely.join(new_ids, "capture_id", "left_semi")
 
 
 def successes_by_kind(captures: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:
@@ -64,10 +67,10 @@ def text_lines(pages: DataFrame) -> DataFrame:
 
 def page_snapshots(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each page's title, the top of its text and its number of lines."""
-    read = spread(pages).withColumns({"page_title": markup.title("html"), "lines": markup.text_lines("html")})
+    read = spread(pages).select("page_id", F.inline(F.array(sections.titled_lines("html"))))
     return read.select(
         "page_id",
-        "page_title",
+        F.col("title").alias("page_title"),
         profile.text_snapshot(F.col("lines"), site).alias("raw_text_snapshot"),
         F.size("lines").alias("n_lines"),
     )

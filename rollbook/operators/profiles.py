@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions import fields, markup, profile
+from rollbook.functions import fields, markup, profile, sections
 from rollbook.functions.arrays import let
 from rollbook.functions.outline import label_texts
 from rollbook.functions.text import cleaned, or_empty
@@ -40,8 +40,10 @@ def _labelled_columns(values: Column, site: Site) -> list[Column]:
 def page_profile(site: Site = DEFAULT_SITE) -> Column:
     """A struct of the ``profile_columns`` of the page in the ``html`` and ``final_url`` columns."""
 
-    def read(lines: Column) -> Column:
+    def read(text: Column) -> Column:
+        lines = text["lines"]
         return F.struct(
+            text["title"].alias("title"),
             profile.text_snapshot(lines, site).alias("snapshot"),
             profile.heading(lines, site).alias("heading"),
             _labelled_values(profile.segments(lines, site), site).alias("values"),
@@ -51,7 +53,7 @@ def page_profile(site: Site = DEFAULT_SITE) -> Column:
         address = page["values"][LABELLED_FIELDS.index(ADDRESS_FIELD)]
         return F.struct(
             or_empty("final_url").alias("final_detail_url"),
-            markup.title("html").alias("page_title"),
+            page["title"].alias("page_title"),
             profile.error_flag("html", site).alias("page_error_flag"),
             page["snapshot"].alias("raw_text_snapshot"),
             *(page["heading"][name].alias(name) for name in ("detail_name", "detail_license")),
@@ -60,7 +62,7 @@ def page_profile(site: Site = DEFAULT_SITE) -> Column:
             fields.postal_code(address, site).alias("practice_postal_code"),
         )
 
-    return let(let(markup.text_lines("html"), read), flatten)
+    return let(let(sections.titled_lines("html"), read), flatten)
 
 
 def extract_profiles(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

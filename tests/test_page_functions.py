@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook import DEFAULT_SITE, Site
-from rollbook.functions import listing, markup, profile
+from rollbook.functions import listing, markup, profile, sections
 from rollbook.functions.arrays import let
 from rollbook.functions.entities import decode_entities
-from rollbook.functions.outline import label_texts, link_outline
+from rollbook.functions.outline import label_texts, link_outline, nested_sections
 from rollbook.functions.text import cleaned, trimmed
 from tests import page_model, samples
 from tests.support import evaluate
@@ -20,6 +20,10 @@ from tests.support import evaluate
 PAGES = samples.random_pages(3000)
 
 
+def title_of(html):
+    return sections.titled_lines(html)["title"]
+
+
 def read_listing(spark, pages, reader, site=DEFAULT_SITE):
     return evaluate(spark, pages, let(link_outline("text", site), lambda outline: reader(outline, site)))
 
@@ -91,9 +95,9 @@ def test_title_and_body(spark):
         "no title",
         None,
     ]
-    assert evaluate(spark, pages, markup.title("text")) == list(map(page_model.title, pages))
+    assert evaluate(spark, pages, title_of("text")) == list(map(page_model.title, pages))
     visible = [page_model.lines(page, outside=("head", "title")) for page in pages]
-    assert evaluate(spark, pages, markup.body_lines("text")) == visible
+    assert evaluate(spark, pages, sections.body_lines("text")) == visible
 
 
 def test_every_character_entity_is_decoded_once(spark):
@@ -140,15 +144,44 @@ def test_another_site_needs_only_other_settings(spark):
 
 def test_head_and_title_end_by_nesting(spark):
     rng = random.Random(0)
-    parts = [f"<{slash}{name}>" for name in "head title TITLE div svg body html".split() for slash in ("", "/")]
+    names = "head title TITLE div svg body html noscript".split()
+    parts = [f"<{slash}{name}>" for name in names for slash in ("", "/")]
     parts += ["<title/>", "<br>", "<!-- </title> -->", "<title>plain</title>", "<head><meta></head>", "a", "b &amp; c"]
-    pages = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)]
+    parts += ["<head/>", "<title a=b/>", "<head><noscript><img>x < y</noscript><p></head>", "<style></head></style>"]
+    pages = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(4000)]
     pages += ["<body><div><title>t</div>Displaying 10 records</body>", "<title>a</svg>b</title>", *PAGES[:500]]
-    both = F.struct(markup.title("text").alias("title"), markup.body_lines("text").alias("body"))
+    both = sections.titled_lines("text").withField("body", sections.body_lines("text"))
     for page, found in zip(pages, evaluate(spark, pages, both)):
+        assert found.pop("lines") == page_model.lines(page), page
         assert found == {"title": page_model.title(page), "body": page_model.lines(page, ("head", "title"))}, page
 
 
+def test_only_pages_with_an_oddly_closed_head_or_title_leave_the_jvm(spark, monkeypatch):
+    handed = []
+    monkeypatch.setattr(sections, "nested_sections", lambda page: handed.append(page) or nested_sections(page))
+    sections.titled_lines("text"), sections.body_lines("text")
+    cases = {
+        "<head><title>a</title><noscript><link></noscript></head><p>b": [False, False],
+        "<p>no head<!-- <title> -->": [False, False],
+        "<html><head><title>a</title><body>b<svg><title>icon</svg>": [False, True],
+        "<head><title>a</head>b": [True, True],
+    }
+    assert evaluate(spark, list(cases), F.array(*map(F.isnotnull, handed))) == list(cases.values())
+
+
+@pytest.mark.parametrize("head", ["<head><noscript><img></noscript><title>T</title></head>", "<div><title>T</div>"])
+def test_unclosed_tags_take_linear_time(spark, head):
+    both = sections.titled_lines("text").withField("body", sections.body_lines("text"))
+
+    def seconds_for(n_tags):
+        started = time.monotonic()
+        (found,) = evaluate(spark, [head + "<p>x<li>x" * (n_tags // 2) + "</li></p>" * (n_tags // 4)], both)
+        assert found == {"title": "T", "lines": ["T", *"x" * n_tags], "body": [*"x" * n_tags]}
+        return time.monotonic() - started
+
+    assert seconds_for(20_000) > seconds_for(160_000) / 16
+
+
 def test_hostile_pages_take_linear_time(spark):
     # Pages made up to send a backtracking pattern or a recursive parser into the ground.
     size = 100_000
@@ -158,7 +191,7 @@ def test_hostile_pages_take_linear_time(spark):
     pages.append("<div>" + "A B " * size + '<a href="M1A">View more details</a>')
     pages.append(f"<a href='&#{'9' * size}'>&#{'0' * size}65;")
     started = time.monotonic()
-    evaluate(spark, pages, F.struct(markup.body_lines("text"), markup.title("text"), markup.start_tags("text")))
+    evaluate(spark, pages, F.struct(sections.body_lines("text"), title_of("text"), markup.start_tags("text")))
     for reader in (listing.records_by_position, listing.records_by_anchor, listing.records_by_block):
         read_listing(spark, pages, reader)
     assert time.monotonic() - started < 60
