@@ -1,12 +1,21 @@
 """Small requests to whichever Hadoop file system holds a path."""
 
+import hashlib
 import re
+import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -45,6 +54,16 @@ def file_size(spark: SparkSession, path: str) -> int:
     return filesystem.getFileStatus(location).getLen()
 
 
+def fingerprint(spark: SparkSession, uris: Iterable[str]) -> str:
+    """A digest that changes when any of the files is added, removed or written."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        filesystem, location = _locate(spark, unquote(uri))
+        status = filesystem.getFileStatus(location)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a write has just made in a new folder the suffix of their true format."""
     for name in child_names(spark, folder):
@@ -54,7 +73,55 @@ def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> Non
                 raise OSError(f"Could not rename {folder}/{name}")
 
 
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob inside a folder, relative to that folder."""
+    filesystem, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    paths = (status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+
 def grandchildren(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, str]]:
     """``(child, name)`` for whatever matches a glob inside the children of a folder."""
-    filesystem, location = _locate(spark, f"{literal(folder)}/*/{pattern}")
-    return [tuple(status.getPath().toString().split("/")[-2:]) for status in filesystem.globStatus(location) or ()]
+    return [tuple(path.split("/")) for path in matches(spark, folder, f"*/{pattern}")]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """A small file, or the beginning of a large one."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def set_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content by renaming a finished draft, so that no reader sees a part of it."""
+    if exists(spark, path) and read_bytes(spark, path) == text.encode():
+        return
+    filesystem, location = _locate(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # A checksum in a file of its own could not be renamed in the same step.
+        filesystem = filesystem.getRawFileSystem()
+    draft = location.suffix(f".draft-{uuid.uuid4().hex[:8]}")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not filesystem.rename(draft, location):
+        _rename_over(spark, filesystem, draft, location)
+
+
+def _rename_over(spark: SparkSession, filesystem, source, target) -> None:
+    """Rename onto an existing file, which HDFS and object stores do only when asked to."""
+    option = _hadoop(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = _hadoop(spark, "fs.FileContext").getFileContext(filesystem.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, target, options)

@@ -33,6 +33,11 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether text that begins with a field ends inside a quoted one. A quote in mid-field opens nothing."""
+    return line.rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
 def first_record(content: Column | str) -> Column:
     """The text of the first record, or ''. The rest of the file is not searched."""
     return F.regexp_extract(content, _RECORD, 1)

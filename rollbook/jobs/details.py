@@ -16,17 +16,16 @@ from rollbook.operators import requests
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
 from rollbook.operators.profiles import page_profile, profile_columns
+from rollbook.operators.pruning import possibly_among
 from rollbook.runtime import materialize, run_together, write_scratch_table
-from rollbook.schemas import FLAG, LONG, TEXT, schema
+from rollbook.schemas import FLAG, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES
 from rollbook.sources.store import Store, publish
 from rollbook.sources.tables import Inputs, read_input, read_optional
 
 DEAD_LETTERS = schema(row_index=LONG, license=TEXT, name=TEXT, error=TEXT)
-
-# Up to this many pending keys, their hashes are broadcast so that no other page is even parsed.
-_MAX_BROADCAST_KEYS = 1_000_000
+_DECISIONS = schema(record_key=TEXT, succeeded=FLAG, captured_at=TIME, attempt=INT, capture_id=LONG)
 
 
 class DetailOutput:
@@ -41,6 +40,15 @@ class DetailOutput:
         self.progress = Store(spark, f"{folder}/progress")
 
 
+def _standing(out: DetailOutput, step: int) -> DataFrame:
+    """The outcome that holds for each key after a step: its only one, or the best of its retries."""
+    outcomes = out.outcomes.read(step + 1)
+    if not step:
+        return outcomes
+    retried = outcomes.where("is_retry")
+    return outcomes.join(retried, "record_key", "left_anti").unionByName(requests.deciding(retried))
+
+
 def _details(outcomes: DataFrame) -> DataFrame:
     return nulls_to_empty(outcomes.where("succeeded").select("detail.*"))
 
@@ -54,39 +62,40 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     """One row per pending record that has an attempt, with its ``detail`` record if it succeeded.
 
     A detail record is the worklist row, the request and the profile; a later one wins a name clash.
+    A Bloom filter of the pending keys keeps nearly all other pages from being parsed.
     """
     asked = {name: F.col(quoted(name)) for name in ["record_key", *pending.columns]}
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
-    if pending.count() <= _MAX_BROADCAST_KEYS:
-        wanted = F.broadcast(pending.select(F.xxhash64("record_key").alias("key_hash")))
-        captures = captures.join(wanted, F.xxhash64("record_key") == wanted.key_hash, "left_semi")
-    answered = records.join(requests.answers(captures, page_profile(site), site), "record_key")
+    wanted = possibly_among(captures, pending, "record_key")
+    answered = records.join(requests.answers(wanted, page_profile(site), site), "record_key")
 
     sources = {name: F.col("request")[name] for name in asked} | {"run_month": F.col("run_month")}
     sources |= {name: F.col("found")[name] for name in profile_columns(site)}
     detail = F.when(F.col("succeeded"), _struct(sources)).alias("detail")
-    return answered.select("record_key", *DEAD_LETTERS.names, "succeeded", "captured_at", detail)
+    return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail)
 
 
 def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:
     """Write whichever outputs of a journal step are still missing."""
     outcomes = out.outcomes.read_step(step)
-    details = _details(outcomes)
     outcome = requests.outcome_text(F.col("succeeded"))
     new_keys = outcomes.select("record_key", outcome.alias("outcome"), F.col("captured_at").alias("done_at"))
     is_retry = not outcomes.where("is_retry").isEmpty()
     done_before = done.unionByName(out.done_keys.read(before=step)).join(outcomes, "record_key", "left_anti")
+    details, export = _details(outcomes), Store.append
+    if is_retry and step and not out.outcomes.read(step).where("succeeded").join(outcomes, "record_key").isEmpty():
+        details, export = _details(_standing(out, step)), Store.replace
     writes = [
-        (out.details_csv.append, details.select(*map(quoted, sorted(details.columns)))),
-        (out.details_jsonl.append, details),
+        (partial(export, out.details_csv), details.select(*map(quoted, sorted(details.columns)))),
+        (partial(export, out.details_jsonl), details),
         (out.progress.replace, requests.progress_counters(done_before, outcomes).drop("still_pending")),
     ]
     if is_retry:
-        writes.append((out.dead_letters.replace, _unrecovered(out.outcomes.read(step + 1)).select(DEAD_LETTERS.names)))
+        writes.append((out.dead_letters.replace, _dead_letters(_standing(out, step))))
     else:
-        writes.append((out.dead_letters.append, outcomes.where("NOT succeeded").select(DEAD_LETTERS.names)))
+        writes.append((out.dead_letters.append, _dead_letters(outcomes)))
     if is_retry or step == 0:
         writes.append((out.done_keys.replace, new_keys.unionByName(requests.settle_done_keys(done_before))))
     else:
@@ -94,8 +103,16 @@ def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int)
     run_together(spark, *(partial(write, rows, step) for write, rows in writes))
 
 
-def _unrecovered(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("NOT succeeded").join(outcomes.where("succeeded"), "record_key", "left_anti")
+def _dead_letters(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where("NOT succeeded").select(DEAD_LETTERS.names)
+
+
+def _outranked(journal: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
+    """The keys whose stored profile is not from their first success, because that capture has only now arrived."""
+    rank = requests.attempt_rank(F.struct(*_DECISIONS.names))
+    stored = journal.where("succeeded").groupBy("record_key").agg(F.min(rank).alias("stored"))
+    compared = requests.resolve_attempts(captures, site).join(stored, "record_key")
+    return compared.where(rank < F.col("stored")).select("record_key")
 
 
 def _reopened(journal: DataFrame, done: DataFrame, marked: DataFrame, retry: bool) -> DataFrame:
@@ -117,16 +134,18 @@ def enrich(
     """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records.
 
     A failed key that ``retry_dead_letters`` has recovered gets its record too, and with ``retry`` so does any
-    failed key that the captures now answer.
+    failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late.
     """
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
     last_step = out.outcomes.last_step()
     if last_step is not None:
         _publish(spark, out, done, last_step)
-    journal = Store(spark, out.outcomes.path, schema(record_key=TEXT, succeeded=FLAG)).read()
+    journal = Store(spark, out.outcomes.path, _DECISIONS).read()
     marked = done.unionByName(out.done_keys.read())
     reopened = _reopened(journal, done, marked, retry)
+    if retry and last_step is not None:
+        reopened = write_scratch_table(reopened.union(_outranked(journal, captures, site)))
     closed = marked.select("record_key").union(journal.select("record_key")).join(reopened, "record_key", "left_anti")
     pending = write_scratch_table(requests.pending_records(worklist, closed, site))
 
@@ -135,9 +154,10 @@ def enrich(
     outcomes = outcomes.where("succeeded OR is_retry IS NULL")
     has_work = last_step is None or not (outcomes := write_scratch_table(outcomes)).isEmpty()
     if has_work:
-        _publish(spark, out, done, out.outcomes.append(outcomes))
+        last_step = out.outcomes.append(outcomes)
+        _publish(spark, out, done, last_step)
     report = out.progress.read().first().asDict() | ({} if has_work else {"processed_this_run": 0})
-    return finish("detail step", _details(out.outcomes.read()), report)
+    return finish("detail step", _details(_standing(out, last_step)), report)
 
 
 def _read_inputs(inputs: Inputs, worklist: str, captures: str, done_keys: str | None) -> tuple[DataFrame, ...]:
@@ -176,7 +196,7 @@ def route_dead_letters(
     records, attempts, done = _read_inputs(inputs, worklist, captures, done_keys)
     pending = requests.pending_records(records, done, site).select("record_key", *requests.identity(records, site))
     outcomes = materialize(pending.join(requests.resolve_attempts(attempts, site), "record_key"))
-    dead_letters = outcomes.where(~F.col("succeeded")).select(DEAD_LETTERS.names)
+    dead_letters = _dead_letters(outcomes)
     n_dead, n_succeeded = run_together(
         spark,
         partial(publish, dead_letters, f"{output}/dead_letters", CSV_WITH_BOM),
@@ -198,10 +218,10 @@ def retry_dead_letters(
     return finish("retry dead letters", retried, dict(statuses))
 
 
-def deliver(details: DataFrame, output: str) -> JobResult:
+def deliver(details: DataFrame, output: str, edition: int | None = None) -> JobResult:
     """Write the flat profile table as ``mapped_profiles``. The table also keeps any ``record_id``."""
     mapped = map_profiles(details, [name for name in details.columns if name == "record_id"])
-    n_rows = publish(mapped.select(*DELIVERED_COLUMNS), f"{output}/mapped_profiles", CSV_WITH_BOM)
+    n_rows = publish(mapped.select(*DELIVERED_COLUMNS), f"{output}/mapped_profiles", CSV_WITH_BOM, edition)
     return finish("map profiles", mapped, {"rows": n_rows})
 
 

@@ -12,23 +12,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import filesystem, schemas
-from rollbook.jobs.page_journal import CRAWL_ORDER, PageJournal, Revision
+from rollbook.jobs.page_journal import CRAWL_ORDER, Export, PageJournal, Revision
 from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import crawl as crawls
 from rollbook.operators import snapshots
 from rollbook.operators.captures import without_known
 from rollbook.operators.crawl import PAGE, Crawl, index_records
 from rollbook.operators.dedup import first_per_key
-from rollbook.runtime import run_together
 from rollbook.schemas import INDEX_COLUMNS, INT, LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV
-from rollbook.sources.store import KeyedTable, Store
+from rollbook.sources.snapshots import SnapshotTable
+from rollbook.sources.store import Store
 from rollbook.sources.tables import Inputs, read_optional
 
 CURSORS = schema(run_id=LONG, letter=TEXT, page=INT)
 RECORD_ORDER = [*CRAWL_ORDER, "pos"]
 
+_LOG_COLUMNS = ["run_id", "run_month", "query_letter", "page", "expected_total_pages"]
+_LOG_COLUMNS += ["indexed_count", "retry_count", "status", "capture_id"]
+
+
+def _link_coverage(visits: DataFrame, *keep: str) -> DataFrame:
+    return visits.select(*PAGE, "detail_links", F.size("records").alias("parsed_licenses"), *keep)
+
+
+def _measures(crawl: Crawl) -> dict[str, Column]:
+    """What one visit adds to each figure of the job's report."""
+    measures = {"pages": F.lit(1), "records": F.size("records")}
+    if crawl.retries:
+        measures["detail_links"] = F.col("detail_links")
+        measures |= {f"{status}_pages": (F.col("status") == status).cast(INT) for status in ("weak", "failed")}
+    return measures
+
 
 class IndexOutput:
     """The tables that an index job keeps in its output folder, and its snapshot, which may lie elsewhere."""
@@ -36,18 +51,23 @@ class IndexOutput:
     def __init__(
         self, spark: SparkSession, folder: str, crawl: Crawl, snapshot: str | None = None, site: Site = DEFAULT_SITE
     ):
-        raw_columns = [name for name in INDEX_COLUMNS if crawl.all_letters or name != "query_letter"]
-        shape = (schemas.ROUTES, snapshots.ROUTE_KEY) if crawl.retries else (schemas.SNAPSHOT, snapshots.LICENSE_KEY)
         self.journal = PageJournal(spark, folder, crawl, site)
         self.cursors = Store(spark, f"{folder}/cursors", CURSORS)
-        self.raw_index = Store(spark, f"{folder}/raw_index", schema(**dict.fromkeys(raw_columns, TEXT)), CSV)
-        self.page_log = Store(spark, f"{folder}/page_log", file_format=CSV)
-        self.link_coverage = Store(spark, f"{folder}/link_coverage", file_format=CSV)
+        self.totals = Store(spark, f"{folder}/totals", schema(**dict.fromkeys(_measures(crawl), LONG)))
+        shape = (schemas.ROUTES, snapshots.ROUTE_KEY) if crawl.retries else (schemas.SNAPSHOT, snapshots.LICENSE_KEY)
         path, writer = snapshot or f"{folder}/snapshot", f"index_{self.journal.attempts.origin()}"
-        self.snapshot = KeyedTable(spark, path, *shape, writer=writer, split_by="run_month")
-        # Each key that the job has written, with the row that the snapshot held before, if any.
-        displaced = schema(**dict.fromkeys(shape[1], TEXT), earlier=shape[0])
-        self.displaced = Store(spark, f"{folder}/displaced_rows", displaced, split_by="run_month")
+        self.snapshot = SnapshotTable(spark, path, *shape, writer)
+
+        raw_columns = [name for name in INDEX_COLUMNS if crawl.all_letters or name != "query_letter"]
+        self.exports = [Export.at(spark, f"{folder}/raw_index", raw_columns, index_records)]
+        if crawl.retries:
+            coverage = [*PAGE, "detail_links", "parsed_licenses"]
+            self.exports.append(Export.at(spark, f"{folder}/page_log", _LOG_COLUMNS, crawls.quality_log))
+            self.exports.append(Export.at(spark, f"{folder}/link_coverage", coverage, _link_coverage))
+
+    def has_step(self, step: int) -> bool:
+        stores = self.journal.pages.store, self.cursors, self.totals, self.snapshot.rows.store
+        return all(store.has_step(step) for store in (*stores, *(export.store for export in self.exports)))
 
 
 def first_sightings(records: DataFrame) -> DataFrame:
@@ -65,54 +85,28 @@ def _stop_position(stop_at: str) -> Column:
     return _position(F.lit(parts[1]), F.lit(int(parts[2] or 1)))
 
 
-def _update_snapshot(out: IndexOutput, revision: Revision, seed: DataFrame) -> None:
-    """Rebuild each key that gains or loses a record from the row that the job found and all its current records.
+def _update_totals(out: IndexOutput, revision: Revision) -> None:
+    terms, measures = out.totals.read(revision.step), _measures(out.journal.crawl)
+    for side, sign in (("new", 1), ("old", -1)):
+        terms = terms.union(revision.visits(side).select(*(sign * value for value in measures.values())))
+    out.totals.replace(terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures)), revision.step)
 
-    A key that loses its last record goes back to that row, unless another job has written it since.
-    """
-    step, months, keys = revision.step, revision.months, out.snapshot.keys
-    is_update = out.snapshot.exists(step)
-    current = out.snapshot.read(step, months) if is_update else seed
-    touched = revision.records().groupBy(keys).agg(F.max("captured_at").alias("last_seen"))
-    first_touched = touched.select(keys).join(out.displaced.read(step, months), keys, "left_anti")
-    out.displaced.append(first_touched.join(current.select(*keys, F.struct("*").alias("earlier")), keys, "left"), step)
-
-    found = out.displaced.read(step + 1, months).where("earlier IS NOT NULL").select("earlier.*")
-    reduced = out.journal.reduced_writes(revision, touched, keys)
-    rows = snapshots.merge_snapshots(found, reduced, keys, only_new=True)
-    if not is_update:
-        rows = rows.unionByName(seed.join(found, keys, "left_anti"))
-    rows = rows.withColumn("stays", F.lit(True))
-    if revision.supersedes:
-        emptied = touched.join(reduced, keys, "left_anti").join(current, [*keys, "last_seen"], "left_semi")
-        rows = rows.unionByName(emptied.select(keys).join(found.withColumn("stays", F.lit(True)), keys, "left"))
-    out.snapshot.update(rows, step, F.isnull("stays"), months)
-
-
-def _link_coverage(visits: DataFrame) -> DataFrame:
-    return visits.select(*PAGE, "detail_links", F.size("records").alias("parsed_licenses"))
-
-
-def _publish(spark: SparkSession, out: IndexOutput, seed: DataFrame) -> None:
-    """Write whichever outputs of the journal's last step are missing. The cursors come last, and mark it as done."""
+
+def _publish(out: IndexOutput, seed: DataFrame) -> None:
+    """Write whichever outputs of the journal's last step are missing."""
     step = out.journal.attempts.last_step()
-    if step == out.cursors.last_step():
+    if out.has_step(step):
+        for export in out.exports:
+            export.store.list_files()
         return
     revision = out.journal.revise(step)
-    exports = {out.raw_index: lambda visits: index_records(visits).select(out.raw_index.schema.names)}
-    if out.journal.crawl.retries:
-        exports |= {out.page_log: crawls.quality_log, out.link_coverage: _link_coverage}
-    writes = (partial(out.journal.export, revision, *export) for export in exports.items())
-    run_together(spark, partial(_update_snapshot, out, revision, seed), *writes)
-    out.cursors.replace(crawls.advance_cursors(out.cursors.read(step), revision.visits("new")), step)
-
-
-def _totals(visits: DataFrame, crawl: Crawl) -> dict:
-    measures = [F.count("*").alias("pages"), F.zeroifnull(F.sum(F.size("records"))).alias("records")]
-    if crawl.retries:
-        measures.append(F.zeroifnull(F.sum("detail_links")).alias("detail_links"))
-        measures += [F.count_if(F.col("status") == status).alias(f"{status}_pages") for status in ("weak", "failed")]
-    return visits.agg(*measures).first().asDict()
+    out.journal.keep(
+        revision,
+        partial(out.journal.export, revision, *out.exports),
+        partial(_update_totals, out, revision),
+        lambda: out.snapshot.record(revision.records(), step, revision.months, seed),
+        lambda: out.cursors.replace(crawls.advance_cursors(out.cursors.read(step), revision.visits("new")), step),
+    )
 
 
 def index_crawl(
@@ -141,13 +135,14 @@ def index_crawl(
         pages = pages.where(_position("query_letter", "page") < _stop_position(stop_at))
 
     if is_rerun := out.journal.attempts.exists():
-        _publish(spark, out, seed)
-        pages = without_known(pages, out.journal.attempts.read())
+        _publish(out, seed)
+        months = [month for (month,) in pages.select("run_month").distinct().collect()]
+        pages = without_known(pages, out.journal.attempts.read(only=months))
     if not (is_rerun and pages.isEmpty()):
         out.journal.attempts.append(crawls.parse_attempts(pages, crawl, site))
-        _publish(spark, tables(), seed)
-    visits = out.journal.visits.read()
-    return finish(f"index {crawl.mode}", index_records(visits), _totals(visits, crawl) | inputs.report)
+        _publish(tables(), seed)
+    report = out.totals.read().first().asDict() | inputs.report
+    return finish(f"index {crawl.mode}", index_records(out.journal.visits()), report)
 
 
 def index_one_letter(
@@ -202,10 +197,12 @@ def update_shared_snapshot(
     stored_snapshot: str | None = None,
     site: Site = DEFAULT_SITE,
 ) -> JobResult:
-    """Run the letter-A, A-Z and monthly jobs in turn against one snapshot, each with a folder of its own."""
+    """Run the letter-A, A-Z and monthly jobs in turn against one snapshot, each with a folder of its own.
+
+    The jobs keep that rank, so a capture that comes late for one of them does not overwrite what a later one wrote.
+    """
     reports = {}
     for crawl in (crawls.ONE_LETTER, crawls.ALL_LETTERS, crawls.MONTHLY):
         folder = f"{output}/{crawl.mode}"
         reports[crawl.mode] = index_crawl(spark, crawl, captures, folder, stored_snapshot, None, site, snapshot).report
-    table = KeyedTable(spark, snapshot, schemas.SNAPSHOT, snapshots.LICENSE_KEY, split_by="run_month")
-    return finish("update shared snapshot", table.read(), reports)
+    return finish("update shared snapshot", SnapshotTable(spark, snapshot).read(), reports)

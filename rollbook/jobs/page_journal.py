@@ -1,27 +1,71 @@
 """What the batch and the streaming index jobs share: the journal of parsed captures, and its consequences.
 
-Each step adds newly parsed attempts to the journal and chooses again for just the pages that they can affect. So a
-late attempt supersedes a weak page, a late first page changes how many pages a search has, and no capture is parsed
-twice. All tables are split by month, and a step touches only the months of its own captures.
+The journal keeps, of all a page's attempts, just the two that can still be chosen. A step pools them with its newly
+parsed attempts and chooses again. So a late attempt supersedes a weak page, a late first page changes how many pages a
+search has, and no capture is parsed twice. The journal's files are sorted by run, letter and page, and a step reads
+only around the pages that it can affect. It then commits its changes in one write, from which all else is derived.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rollbook.operators import crawl as crawls
-from rollbook.operators import snapshots
 from rollbook.operators.crawl import PAGE, SEARCH, Crawl, index_records
+from rollbook.operators.pruning import near_keys, near_ranges
 from rollbook.operators.skew import salted_join
-from rollbook.runtime import write_scratch_table
-from rollbook.schemas import ATTEMPTS, VISITS
+from rollbook.runtime import run_together, write_scratch_table
+from rollbook.schemas import ATTEMPTS, INDEX_COLUMNS, INT, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
+from rollbook.sources.formats import CSV, SLICE
 from rollbook.sources.store import KeyedTable, Store
 
 CRAWL_ORDER = ["run_month", "run_id", "query_letter", "page"]
 
+# What is known of a page: the attempts that can still be chosen, its search's length, and its slice of the exports.
+_STANDING = schema(
+    contenders=ArrayType(StructType([column for column in ATTEMPTS if column.name not in PAGE])),
+    total_pages=INT,
+    slice=TEXT,
+)
+_PAGES = StructType([*(ATTEMPTS[name] for name in PAGE), *schema(place=TEXT), *_STANDING])
+_CHANGES = StructType([*_PAGES, *schema(known=_STANDING)])
+
+_LAST_PAGE = 2**31 - 1
+
+
+class Export(NamedTuple):
+    """A CSV export. ``rows_of`` visits makes its rows, keeping ``CRAWL_ORDER`` and the column that it is told to."""
+
+    store: Store
+    rows_of: Callable[[DataFrame, str], DataFrame]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, columns: Sequence[str], rows_of: Callable) -> "Export":
+        return cls(Store(spark, path, schema(**dict.fromkeys(columns, TEXT)), CSV, split_by=SLICE), rows_of)
+
+    def write(self, visits: DataFrame, replaced: Sequence[str], step: int) -> None:
+        """Write one file for each slice of ``visits``, in crawl order, in place of the ``replaced`` slices."""
+        folder = f"by_{SLICE}"
+        rows = self.rows_of(visits.withColumnRenamed(SLICE, folder).repartition(folder), folder)
+        order = [name for name in (*CRAWL_ORDER, "pos") if name in rows.columns]
+        ordered = rows.sortWithinPartitions(folder, *order).select(*self.store.schema.names, folder)
+        self.store.replace_slices(ordered, step, replaced)
+
+
+def plain_exports(spark: SparkSession, output: str) -> dict[str, Export]:
+    """The page log and the raw index of the repair crawl as they are published, without any ids."""
+    log = "run_month", "query_letter", "page", "expected_total_pages", "indexed_count", "retry_count", "status"
+    return {
+        "page_log": Export.at(spark, f"{output}/page_log", log, crawls.quality_log),
+        "raw_index": Export.at(spark, f"{output}/raw_index", INDEX_COLUMNS, index_records),
+    }
+
 
 class Revision(NamedTuple):
     """The pages whose visit a step changes, each with its ``old`` and ``new`` visit; either may be null."""
@@ -29,55 +73,98 @@ class Revision(NamedTuple):
     step: int
     months: list[str]
     changes: DataFrame
-    supersedes: bool
 
     def visits(self, side: str) -> DataFrame:
-        return self.changes.where(F.col(side).isNotNull()).select(*PAGE, f"{side}.*")
+        return self.changes.where(F.col(side).isNotNull()).select(*PAGE, SLICE, f"{side}.*")
 
     def records(self) -> DataFrame:
         """The index records that the step adds, and with ``is_gone`` those that it withdraws."""
         swapped = self._replace(changes=self.changes.where("NOT old.capture_id <=> new.capture_id"))
         added = index_records(swapped.visits("new")).withColumn("is_gone", F.lit(False))
-        if not self.supersedes:
+        if not self.step:
             return added
         return added.unionByName(index_records(swapped.visits("old")).withColumn("is_gone", F.lit(True)))
 
 
+def _place(page: Column) -> Column:
+    """Text that sorts the pages of a search in order, and the searches of a run together."""
+    return F.concat_ws(" ", F.lpad(F.hex("run_id"), 16, "0"), "query_letter", F.lpad(F.hex(page), 8, "0"))
+
+
+def _reach(arrived: DataFrame) -> DataFrame:
+    """The ranges of places that attempts bear on: their own pages and the first, or with a first page all of them."""
+    spans = arrived.groupBy("run_id", "query_letter").agg(F.min("page").alias("first"), F.max("page").alias("last"))
+    last = F.when(F.col("first") == 1, _LAST_PAGE).otherwise(F.col("last"))
+    return spans.select(F.stack(F.lit(2), *map(_place, (F.lit(1), F.lit(1), F.col("first"), last))))
+
+
+def _n_slices(n_attempts: int) -> int:
+    """Both the number of a step's slices and their size grow with the square root of its pages."""
+    return math.isqrt(n_attempts) // 6 + 1
+
+
 class PageJournal:
+    """``attempts`` logs what arrived in each step, ``changes`` what that did to the ``pages``."""
+
     def __init__(self, spark: SparkSession, folder: str, crawl: Crawl, site: Site = DEFAULT_SITE):
-        self.crawl, self.site, folder = crawl, site, f"{folder}/journal/{crawl.mode}"
+        self.spark, self.crawl, self.site, folder = spark, crawl, site, f"{folder}/journal/{crawl.mode}"
         self.attempts = Store(spark, f"{folder}/attempts", ATTEMPTS, split_by="run_month")
-        self.visits = KeyedTable(spark, f"{folder}/visits", VISITS, PAGE, split_by="run_month")
+        self.changes = Store(spark, f"{folder}/changes", _CHANGES)
+        self.pages = KeyedTable(spark, f"{folder}/visits", _PAGES, PAGE, split_by="run_month", sorted_by="place")
+
+    def _visit(self, standing: Column) -> Column:
+        return crawls.chosen_visit(standing["contenders"], standing["total_pages"], self.crawl, self.site)
+
+    def _visits(self, pages: DataFrame) -> DataFrame:
+        visited = pages.withColumn("visit", self._visit(F.struct(*_STANDING.names))).where("visit IS NOT NULL")
+        return visited.select(*PAGE, SLICE, "visit.*")
+
+    def visits(self) -> DataFrame:
+        """Every page of the crawl with the capture that now counts, and its ``records``."""
+        return self._visits(self.pages.read())
+
+    def _changes(self, arrived: DataFrame, step: int, sizes: dict[str, int]) -> DataFrame:
+        """The pages whose standing the attempts alter. Those visited for the first time are dealt into new slices."""
+        known = self.pages.read(step, sizes, near=near_ranges("place", _reach(arrived)) if step else None)
+        contenders = known.select(*PAGE, F.struct(*_STANDING.names).alias("known"), F.inline("contenders"))
+        pool = arrived.unionByName(contenders, allowMissingColumns=True)
+        pages = crawls.shortlist(pool, self.crawl, self.site, F.first("known", ignorenulls=True).alias("known"))
+        totals = crawls.searches(pool).select(*SEARCH, "total_pages")
+        pages = salted_join(pages, totals, SEARCH, "left", salt_by=["page"])
+        # Pages that were read by chance come without their first page, and stay as they are.
+        pages = pages.withColumn("total_pages", F.coalesce("total_pages", "known.total_pages"))
+        altered = pages.where("NOT (contenders <=> known.contenders AND total_pages <=> known.total_pages)")
+
+        month = F.left(F.regexp_replace("run_month", "[^0-9A-Za-z-]", "_"), F.lit(16))
+        new_slice = F.format_string("%s_%06d_%05d", month, F.lit(step), F.spark_partition_id())
+        is_expected = F.col("page") <= F.col("total_pages")
+        placed = {"place": _place(F.col("page")), SLICE: F.coalesce("known.slice", F.when(is_expected, new_slice))}
+        ranged = altered.repartitionByRange(_n_slices(sum(sizes.values())), *CRAWL_ORDER)
+        return ranged.withColumns(placed).select(_CHANGES.names)
 
     def revise(self, step: int) -> Revision:
-        """Bring ``visits`` up to date with the attempts that the journal gained in a step."""
-        arrived = self.attempts.read_step(step)
-        months = [row.run_month for row in arrived.select("run_month").distinct().collect()]
-        reach = arrived.groupBy(SEARCH).agg(F.min("page").alias("low"), F.max("page").alias("high"))
-        is_reached = (F.col("low") <= 1) | (F.col("page") == 1) | F.col("page").between(F.col("low"), F.col("high"))
-
-        def within_reach(pages: DataFrame) -> DataFrame:
-            return salted_join(pages, reach, SEARCH).where(is_reached).select(pages.columns) if step else pages
-
-        new = crawls.choose_visits(within_reach(self.attempts.read(step + 1, months)), self.crawl, self.site)
-        old = within_reach(self.visits.read(step, months))
-        new = old.limit(0).unionByName(new, allowMissingColumns=True)
-        visit = F.struct(*old.drop(*PAGE).columns)
-        both = old.select(*PAGE, visit.alias("old")).join(new.select(*PAGE, visit.alias("new")), PAGE, "full")
-        changes = write_scratch_table(both.where("NOT old <=> new"))
-        self.visits.update(changes.select(*PAGE, "new.*", "new"), step, F.col("new").isNull(), months)
-        return Revision(step, months, changes, step > 0 and not changes.where("old IS NOT NULL").isEmpty())
-
-    def reduced_writes(self, revision: Revision, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The snapshot rows that all of the crawl's current records give for the ``touched`` keys."""
-        writes = index_records(self.visits.read(revision.step + 1, revision.months))
+        """Commit what the attempts of a step change, unless that is done. ``keep`` must follow before the next."""
+        arrived = self.attempts.read_step(step).where("page >= 1")
+        sizes = dict(arrived.groupBy("run_month").count().collect())
+        if not self.changes.has_step(step):
+            self.changes.append(self._changes(arrived, step, sizes), step)
+        sides = {"old": self._visit(F.col("known")), "new": self._visit(F.struct(*_STANDING.names))}
+        return Revision(step, list(sizes), self.changes.read_step(step).withColumns(sides).where("NOT old <=> new"))
+
+    def keep(self, revision: Revision, *consequences: Callable[[], None]) -> None:
+        """Bring ``pages`` up to date with a revision, side by side with the other writes that follow from it."""
+        step = revision.step
+        update = partial(self.pages.update, self.changes.read_step(step), step, only=revision.months)
+        run_together(self.spark, update, *consequences)
+
+    def export(self, revision: Revision, *exports: Export) -> None:
+        """Add a step's new slices to the exports, and write those slices again in which it changes a page."""
+        visits, replaced = revision.visits("new"), []
         if revision.step:
-            writes = salted_join(writes, touched.select(*keys), keys, "left_semi")
-        return snapshots.reduce_writes(writes, keys, snapshots.CAPTURE_ORDER)
-
-    def export(self, revision: Revision, store: Store, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep a plain export of the visits current: append to it, or write it anew if a step withdraws rows."""
-        if revision.supersedes:
-            store.replace(rows_of(self.visits.read(revision.step + 1).orderBy(CRAWL_ORDER)), revision.step)
-        else:
-            store.append(rows_of(revision.visits("new").orderBy(CRAWL_ORDER)), revision.step)
+            stale = revision.changes.select("known.slice").dropna().distinct()
+            replaced = [name for (name,) in stale.collect()]
+        if replaced:
+            pages = self.pages.read(revision.step, revision.months, near=near_keys(SLICE, stale))
+            unchanged = pages.join(stale, SLICE, "left_semi").join(revision.changes, PAGE, "left_anti")
+            visits = write_scratch_table(visits.unionByName(self._visits(unchanged)))
+        run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook import schemas
 from rollbook.functions.fields import license_key
 from rollbook.jobs import details, index
+from rollbook.jobs.page_journal import PageJournal
 from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import crawl, requests
 from rollbook.operators.captures import per_capture
@@ -18,13 +19,23 @@ from rollbook.sources.store import publish
 from rollbook.sources.tables import read_input
 
 
+def _index_journal(spark: SparkSession, output: str) -> PageJournal:
+    return PageJournal(spark, f"{output}/index", crawl.REPAIR)
+
+
+def edition_of(spark: SparkSession, output: str) -> int:
+    """A number that rises whenever the chain in ``output`` has taken in new captures."""
+    outcomes = details.DetailOutput(spark, f"{output}/details").outcomes
+    return _index_journal(spark, output).attempts.last_step() + outcomes.last_step()
+
+
 def build_registry(
     spark: SparkSession, listing_captures: str, detail_captures: str, output: str, site: Site = DEFAULT_SITE
 ) -> JobResult:
     """Index the repair crawl, keep one record per license, attach its profile and deliver the flat table.
 
-    Indexing and the detail step resume from their journals, so a rerun parses only what is new. It gives the same
-    listing records as a fresh run, and retries dead letters; a profile that is already stored is kept.
+    Indexing and the detail step resume from their journals, so a rerun parses only what is new, and without anything
+    new writes nothing. In whatever order the captures came, it delivers the rows of a fresh run on all of them.
     """
     captures = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
     indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site)
@@ -32,19 +43,19 @@ def build_registry(
     firsts = index.first_sightings(indexed.table.drop("capture_id", "captured_at"))
     worklist = number_rows(firsts, index.RECORD_ORDER, "row_index").select("row_index", *schemas.INDEX_COLUMNS)
     nothing_done = empty_frame(spark, schemas.DONE_KEYS)
+    index_step = _index_journal(spark, output).attempts.last_step()
     enriched, n_unique = run_together(
         spark,
         lambda: details.enrich(worklist, captures, nothing_done, f"{output}/details", site, retry=True),
-        lambda: publish(worklist, f"{output}/unique_licenses", CSV),
+        lambda: publish(worklist, f"{output}/unique_licenses", CSV, index_step),
     )
 
     # A late listing page may have renamed or withdrawn a license since its profile was stored.
     listed = requests.with_record_key(worklist, site)
     done = details.DetailOutput(spark, f"{output}/details").done_keys.read().join(listed, "record_key", "left_semi")
+    rows = listed.join(enriched.table.drop(*worklist.columns), "record_key")
     delivered, n_dead = run_together(
-        spark,
-        lambda: details.deliver(listed.join(enriched.table.drop(*worklist.columns), "record_key"), output),
-        done.where("outcome = 'failed'").count,
+        spark, lambda: details.deliver(rows, output, edition_of(spark, output)), done.where("outcome = 'failed'").count
     )
     n_delivered = delivered.report["rows"]
     report = dict(zip(STAGES, [indexed.report["records"], n_unique, n_delivered]))
@@ -58,8 +69,7 @@ def capture_contributions(
     """Each capture, with a digest for its HTML, and how many rows of the registry built in ``output`` rest on it."""
     listings = read_input(spark, listing_captures, schemas.LISTING_CAPTURES)
     profiles = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
-    visits = index.IndexOutput(spark, f"{output}/index", crawl.REPAIR).journal.visits.read()
-    firsts = index.first_sightings(crawl.index_records(visits))
+    firsts = index.first_sightings(crawl.index_records(_index_journal(spark, output).visits()))
     listed = firsts.select(license_key(F.col("license")).alias("record_key"), F.col("capture_id").alias("listing"))
     answered = requests.resolve_attempts(profiles, site).where("succeeded").withColumnRenamed("capture_id", "detail")
     keys = ["page_kind", "capture_id"]

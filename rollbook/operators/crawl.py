@@ -17,6 +17,7 @@ from rollbook.operators.dedup import first_per_key, last_per_key
 from rollbook.operators.listings import PageReader, read_page
 from rollbook.operators.skew import salted_join
 from rollbook.runtime import spread, write_scratch_table
+from rollbook.schemas import ATTEMPTS
 from rollbook.site import DEFAULT_SITE, Site
 
 SEARCH = ["run_id", "crawl_mode", "run_month", "query_letter"]
@@ -101,42 +102,90 @@ def _expected_attempts(attempts: DataFrame, totals: DataFrame) -> DataFrame:
     return joined.where(F.col("page").between(1, F.col("total_pages")))
 
 
-def grade_attempts(attempts: DataFrame, totals: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Each expected attempt with ``is_complete`` and a ``rank``; the lowest rank of a page is kept.
+def _grades(attempt: Column, is_last_page: Column, site: Site) -> dict[str, Column]:
+    """Whether an attempt ``is_usable`` and ``is_complete``, and its ``rank``; the lowest rank of a page is kept.
 
     Complete attempts come first, earliest first. Then come the other usable ones, latest first,
     because that is the answer a crawler holds when it gives up. A first page is never retried.
     """
-    page, attempt, capture_id = F.col("page"), F.col("attempt"), F.col("capture_id")
-    needed = F.when((page == 1) | (page == F.col("total_pages")), 1).otherwise(site.page_size)
-    is_usable = F.col("is_usable") & ((page == 1) | attempt.between(1, site.max_page_attempts))
-    is_complete = is_usable & (F.size("records") >= needed)
+    is_first, number, capture_id = F.col("page") == 1, attempt["attempt"], attempt["capture_id"]
+    needed = F.when(is_first | is_last_page, 1).otherwise(site.page_size)
+    is_usable = attempt["is_usable"] & (is_first | number.between(1, site.max_page_attempts))
+    is_complete = is_usable & (F.size(attempt["records"]) >= needed)
     rank = (
         F.when(~is_usable, F.array(F.lit(2), capture_id))
-        .when(page == 1, F.array(F.lit(0), capture_id))
-        .when(is_complete, F.array(F.lit(0), attempt, capture_id))
-        .otherwise(F.array(F.lit(1), -attempt, F.bitwise_not(capture_id)))
+        .when(is_first, F.array(F.lit(0), capture_id))
+        .when(is_complete, F.array(F.lit(0), number, capture_id))
+        .otherwise(F.array(F.lit(1), -number, F.bitwise_not(capture_id)))
     )
-    grades = {"is_usable": is_usable, "is_complete": is_complete, "rank": rank}
-    return _expected_attempts(attempts, totals).withColumns(grades)
+    return {"is_usable": is_usable, "is_complete": is_complete, "rank": rank}
+
+
+def _graded_visit(kept: Column, is_last_page: Column, site: Site) -> list[Column]:
+    """What a page has from its kept attempt, with its ``status`` and ``retry_count``. A failed page has no capture."""
+    is_usable, is_complete, _ = _grades(kept, is_last_page, site).values()
+    is_first = F.col("page") == 1
+    is_stored = is_usable & (is_first | (F.size(kept["records"]) > 0))
+    retries = F.when(is_first, 0).when(is_complete, kept["attempt"] - 1).otherwise(site.max_page_attempts)
+    return [
+        F.when(is_stored, kept["capture_id"]).alias("capture_id"),
+        kept["captured_at"].alias("captured_at"),
+        F.when(is_stored, kept["records"]).otherwise(F.array()).alias("records"),
+        F.when(is_usable, kept["detail_links"]).otherwise(0).alias("detail_links"),
+        retries.alias("retry_count"),
+        F.when(is_complete, "ok").when(is_stored, "weak").otherwise("failed").alias("status"),
+    ]
+
+
+def _attempt() -> Column:
+    return F.struct("capture_id", "attempt", "captured_at", "is_usable", "detail_links", "records")
+
+
+def _is_last_page() -> Column:
+    return F.col("page") == F.col("total_pages")
+
+
+def grade_attempts(attempts: DataFrame, totals: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Each expected attempt with ``is_complete`` and a ``rank``; the lowest rank of a page is kept."""
+    return _expected_attempts(attempts, totals).withColumns(_grades(_attempt(), _is_last_page(), site))
 
 
 def resolve_page_attempts(attempts: DataFrame, totals: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One attempt per page with its ``status`` and ``retry_count``. A failed page keeps no capture."""
     kept = first_per_key(grade_attempts(attempts, totals, site), PAGE, ["rank"])
-    is_first, is_complete = F.col("page") == 1, F.col("is_complete")
-    is_stored = F.col("is_usable") & (is_first | (F.size("records") > 0))
-    retries = F.when(is_first, 0).when(is_complete, F.col("attempt") - 1).otherwise(site.max_page_attempts)
-    return kept.select(
-        *PAGE,
-        "total_pages",
-        F.when(is_stored, F.col("capture_id")).alias("capture_id"),
-        "captured_at",
-        F.when(is_stored, F.col("records")).otherwise(F.array()).alias("records"),
-        F.when(F.col("is_usable"), F.col("detail_links")).otherwise(0).alias("detail_links"),
-        retries.alias("retry_count"),
-        F.when(is_complete, "ok").when(is_stored, "weak").otherwise("failed").alias("status"),
-    )
+    return kept.select(*PAGE, "total_pages", *_graded_visit(_attempt(), _is_last_page(), site))
+
+
+def shortlist(attempts: DataFrame, crawl: Crawl, site: Site, *aggregates: Column) -> DataFrame:
+    """One row per page with its ``contenders``: the one or two attempts that still matter, whatever arrives later.
+
+    The first is the best as things usually stand. The last is the best should the page turn out to end its search or,
+    for a first page, the one whose pager counts.
+    """
+    attempt = F.struct(*(name for name in ATTEMPTS.names if name not in PAGE))
+
+    def earliest(among: Column) -> Column:
+        return F.array((~among).cast("long"), "capture_id")
+
+    usual = as_last = earliest(F.col("is_usable"))
+    if crawl.retries:
+        usual, as_last = (_grades(attempt, F.lit(is_last), site)["rank"] for is_last in (False, True))
+    ranks = usual, F.when(F.col("page") == 1, earliest(is_answered())).otherwise(as_last)
+    contenders = F.array_distinct(F.array(*(F.min_by(attempt, rank) for rank in ranks)))
+    return attempts.groupBy(PAGE).agg(contenders.alias("contenders"), *aggregates)
+
+
+def chosen_visit(contenders: Column, total_pages: Column, crawl: Crawl, site: Site = DEFAULT_SITE) -> Column:
+    """The columns that ``choose_visits`` gives a page of a ``shortlist``, as a struct; null if it gives no row."""
+    page = F.col("page")
+    kept = F.element_at(contenders, F.when((page == total_pages) & (page > 1), -1).otherwise(1))
+    is_visited = page.between(1, total_pages)
+    if crawl.retries:
+        columns = _graded_visit(kept, page == total_pages, site)
+    else:
+        is_visited &= kept["is_usable"]
+        columns = [kept[name].alias(name) for name in ("capture_id", "captured_at", "records")]
+    return F.when(is_visited, F.struct(total_pages.alias("total_pages"), *columns))
 
 
 def visit_pages(captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -154,13 +203,13 @@ def choose_visits(attempts: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE)
     return first_per_key(answers, PAGE, ["capture_id"])
 
 
-def index_records(visits: DataFrame) -> DataFrame:
+def index_records(visits: DataFrame, *keep: str) -> DataFrame:
     """The raw index: one row per record of each visit, with ``pos`` from 0."""
-    columns = ["capture_id", "captured_at", "run_id", "run_month", "query_letter", "page"]
+    columns = ["capture_id", "captured_at", "run_id", "run_month", "query_letter", "page", *keep]
     return visits.select(*columns, F.posexplode("records").alias("pos", "record")).select(*columns, "pos", "record.*")
 
 
-def quality_log(visits: DataFrame) -> DataFrame:
+def quality_log(visits: DataFrame, *keep: str) -> DataFrame:
     """The page log of a crawl with retries."""
     return visits.select(
         "run_id",
@@ -172,6 +221,7 @@ def quality_log(visits: DataFrame) -> DataFrame:
         "retry_count",
         "status",
         "capture_id",
+        *keep,
     )
 
 

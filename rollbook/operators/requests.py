@@ -80,19 +80,20 @@ def _attempts(captures: DataFrame, site: Site, *columns: Column | str) -> DataFr
     )
 
 
-def _deciding(attempts: DataFrame, **totals: Column) -> DataFrame:
+def deciding(attempts: DataFrame, **totals: Column) -> DataFrame:
+    """Each key's row that comes first by ``attempt_rank``."""
     rank = attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
     return first_per_key(attempts, ["record_key"], [rank], **totals)
 
 
 def resolve_attempts(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The attempt that decides each key's request, with ``succeeded`` and ``error``. Reads no HTML."""
-    return _deciding(_attempts(captures, site))
+    return deciding(_attempts(captures, site))
 
 
 def count_and_resolve_attempts(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """``resolve_attempts`` plus ``n_captures``, for which copies of a capture must first be dropped."""
-    return _deciding(_attempts(captures, site).distinct(), n_captures=F.count("*"))
+    return deciding(_attempts(captures, site).distinct(), n_captures=F.count("*"))
 
 
 def answers(captures: DataFrame, found: Column, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -100,7 +101,7 @@ def answers(captures: DataFrame, found: Column, site: Site = DEFAULT_SITE) -> Da
 
     Pages are read at the scan: parsing a key's repeated answers costs less than sorting and shuffling HTML.
     """
-    return _deciding(_attempts(spread(captures), site, "run_month", F.when(is_success(), found).alias("found")))
+    return deciding(_attempts(spread(captures), site, "run_month", F.when(is_success(), found).alias("found")))
 
 
 def outcome_text(succeeded: Column) -> Column:

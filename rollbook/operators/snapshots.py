@@ -15,6 +15,10 @@ ROUTE_KEY = [*LICENSE_KEY, "query_letter", "detail_url"]
 CAPTURE_ORDER = ["captured_at", "capture_id", "pos"]
 FEED_ORDER = ["seen_at", "seq"]
 
+# Where a row for a key came from: the rank of its writer, and the record of a capture.
+RANK = "writer_rank"
+SOURCE = [RANK, "capture_id", "pos"]
+
 
 def reduce_writes(writes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The snapshot that ``writes`` alone would give. The first column of ``order`` is their time."""
@@ -37,3 +41,11 @@ def merge_snapshots(stored: DataFrame, new: DataFrame, keys: Sequence[str], only
     winner = F.coalesce("new", "stored")
     merged = {name: winner[name] for name in values} | {"first_seen": F.coalesce("stored.first_seen", "new.first_seen")}
     return joined.withColumns(merged).select(new.columns)
+
+
+def fold_sources(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The snapshot that results if writers apply their rows in order of rank, each in the order of its captures."""
+    first_write = F.when(F.isnotnull("first_seen"), F.struct(RANK, "first_seen"))
+    order = [RANK, "last_seen", *SOURCE[1:]]
+    folded = last_per_key(rows, keys, order, _first=F.min(first_write))
+    return folded.withColumn("first_seen", F.col("_first.first_seen")).drop("_first", *SOURCE)

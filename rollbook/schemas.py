@@ -117,22 +117,6 @@ ATTEMPTS = schema(
     records=ArrayType(schema(name=TEXT, license=TEXT, detail_url=TEXT)),
 )
 
-# A listing page with the capture that was chosen for it. The last three columns belong to crawls with retries.
-VISITS = schema(
-    run_id=LONG,
-    crawl_mode=TEXT,
-    run_month=TEXT,
-    query_letter=TEXT,
-    page=INT,
-    total_pages=INT,
-    capture_id=LONG,
-    captured_at=TIME,
-    records=ArrayType(schema(name=TEXT, license=TEXT, detail_url=TEXT)),
-    detail_links=INT,
-    retry_count=INT,
-    status=TEXT,
-)
-
 TABLES = {
     "index_a": INDEX_A,
     "index_az": INDEX_AZ,

@@ -12,12 +12,15 @@ from rollbook.filesystem import literal
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-# A CSV file with quoted line breaks cannot be split, so its length bounds the task that reads it.
+# Few readers can split a CSV file with quoted line breaks, so its length bounds their tasks.
 _CSV_ROWS_PER_FILE = 2_000_000
 
 # Quotes are doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# What an export is split by if its slices are stretches of rows, which are read in the order of their names.
+SLICE = "slice"
+
 _FOLDER_LABEL = "[A-Za-z0-9_-]{1,40}"
 
 
@@ -26,6 +29,11 @@ def slice_folder(split_by: str, value: str | None) -> str:
     return f"by_{split_by}={value if re.fullmatch(_FOLDER_LABEL, value or '') else '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def with_folder(df: DataFrame, split_by: str) -> DataFrame:
+    """Add the column that names each row's subfolder. Values that would make no safe name share one."""
+    return df.withColumn(f"by_{split_by}", F.regexp_extract(split_by, rf"\A{_FOLDER_LABEL}\z", 0))
+
+
 @dataclass(frozen=True)
 class FileFormat:
     name: str
@@ -33,18 +41,19 @@ class FileFormat:
     byte_order_mark: bool = False
 
     def write(self, df: DataFrame, path: str, split_by: str | None = None) -> None:
-        """Write a new folder, with a subfolder for each value of ``split_by``. Never overwrites."""
-        folders = []
-        if split_by:
-            folders = [f"by_{split_by}"]
-            # Values that would make no safe folder name share one folder; the column itself is written whole.
-            df = df.withColumn(folders[0], F.regexp_extract(split_by, rf"\A{_FOLDER_LABEL}\z", 0))
+        """Fill a new folder, with a subfolder for each value of ``split_by``. Never overwrites.
+
+        ``df`` may bring the column of ``with_folder`` itself, and then need not have ``split_by``.
+        """
+        folders = [f"by_{split_by}"] if split_by else []
+        if split_by and folders[0] not in df.columns:
+            df = with_folder(df, split_by)
         if self.byte_order_mark:
             # Spark has no option for the mark, but the header is the first thing in each file.
             first, *others = df.columns
             df = df.toDF("\ufeff" + first, *others)
         writer = df.write.format(self.name).options(**self.options).partitionBy(folders)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, mode="append")
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """Read written folders. Without a schema, Parquet columns are merged by name."""
@@ -54,6 +63,8 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# Parquet notes the least and greatest value of each page, so short pages let a filter skip most of a sorted file.
+SORTED_PARQUET = FileFormat("parquet", {"parquet.page.row.count.limit": "128", "parquet.block.size": str(16 << 20)})
 CSV = FileFormat(
     "csv",
     {

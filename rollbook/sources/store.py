@@ -2,11 +2,15 @@
 
 Every write goes to a new subfolder named after the table's next version, such as ``000003-added-1f0c9a2e``,
 and counts once Spark has marked it with ``_SUCCESS``. A ``whole`` folder replaces all that came before it,
-an ``added`` one extends it, and a ``merged`` one replaces just the slices that it holds. Nothing is renamed,
-overwritten or deleted, so the scheme also holds on object stores. Several jobs may write one store in turn,
-but not at the same time.
+an ``added`` one extends it, a ``merged`` one replaces just the slices that it holds, and ``from9`` stands for
+the additions from version 9 on. No data file is renamed, overwritten or deleted, so the scheme also holds on
+object stores. Several jobs may write one store in turn, but not at the same time.
+
+CSV and JSON Lines are for other tools, which need not know any of this: ``current_files.txt`` lists what to read.
 """
 
+import math
+import posixpath
 import re
 import uuid
 from collections import Counter, defaultdict
@@ -20,17 +24,21 @@ from pyspark.sql.types import StructType
 
 from rollbook import filesystem
 from rollbook.operators.dedup import last_per_key
+from rollbook.operators.pruning import near_keys
+from rollbook.operators.snapshots import RANK, SOURCE, fold_sources
 from rollbook.runtime import empty_frame, run_together
 from rollbook.schemas import FLAG, LONG
-from rollbook.sources.formats import PARQUET, FileFormat, slice_folder
+from rollbook.sources.formats import PARQUET, SORTED_PARQUET, FileFormat, slice_folder, with_folder
 
-_PART_NAME = re.compile(r"([0-9]{6,})-(whole|added|merged)-[0-9a-f]{8}(?:-(\w*)\.([0-9]+))?")
+_PART_NAME = re.compile(r"([0-9]{6,})-(whole|added|merged|from[0-9]+)-[0-9a-f]{8}(?:-(\w*)\.([0-9]+))?")
 _STEP, _DELETED = "_step", "_deleted"
 
+FILE_LIST = "current_files.txt"
+
 
 def is_store(spark: SparkSession, path: str) -> bool:
     """Whether a folder was written through this module."""
-    return filesystem.any_match(spark, path, "[0-9]*-{whole,added}-*")
+    return filesystem.any_match(spark, path, "[0-9]*-{whole,added,merged}-*")
 
 
 class _Part(NamedTuple):
@@ -70,6 +78,19 @@ class Store:
         self.spark, self.path, self.schema, self.file_format = spark, path.rstrip("/"), schema, file_format
         self.writer, self.split_by = writer, split_by
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> "Store":
+        """A store that something else has written, split as its folders show."""
+        slices = filesystem.grandchildren(spark, path, "by_*")
+        return cls(spark, path, split_by=slices[0][1].removeprefix("by_").partition("=")[0] if slices else None)
+
+    def has_step(self, step: int | None) -> bool:
+        return any((part.writer, part.step) == (self.writer, step) for part in self._parts())
+
+    def writers(self) -> list[str]:
+        """The writers that have named a step, in the order of their first writes."""
+        return list(dict.fromkeys(part.writer for part in self._parts() if part.writer is not None))
+
     def last_step(self) -> int | None:
         """The step of this writer's latest finished write, or None if there has been none."""
         return max((part.step for part in self._own(self._parts())), default=None)
@@ -84,12 +105,17 @@ class Store:
     def exists(self, before: int | None = None) -> bool:
         return bool(self._parts(before))
 
-    def layers(self, before: int | None = None, only: Collection[str] | None = None) -> Layers:
+    def layers(self, before: int | None = None, only: Collection[str] | None = None, since: int = 0) -> Layers:
         slices, closed, bases, additions, depths = self._slices(only), set(), [], [], Counter()
+        absorbed_from = math.inf
         for part in reversed(self._parts(before)):
+            if not since <= part.version < absorbed_from:
+                continue
             current = sorted(slices[part.name] - closed)
             folders = [f"{self.path}/{part.name}{name}" for name in current]
-            if part.kind == "added":
+            if part.kind.startswith("from"):
+                absorbed_from = int(part.kind.removeprefix("from"))
+            if part.kind not in ("whole", "merged"):
                 additions[:0] = folders
                 depths.update(current)
             else:
@@ -127,9 +153,13 @@ class Store:
         """Make ``df`` the whole table. Readers see the earlier rows until the write has finished."""
         return self._write(df, "whole", step)
 
-    def replace_slices(self, df: DataFrame, step: int | None = None) -> int:
-        """Make ``df`` the whole of each slice that it has rows of."""
-        return self._write(df, "merged", step)
+    def replace_slices(self, df: DataFrame, step: int | None = None, also: Collection[str] = ()) -> int:
+        """Make ``df`` the whole of each slice that it has rows of, and ``also`` of some in which it may have none."""
+        return self._write(df, "merged", step, slices=also)
+
+    def replace_additions(self, df: DataFrame, step: int | None, since: int) -> int:
+        """Let ``df`` stand for all writes from a version on, which must be additions."""
+        return self._write(df, f"from{since}", step)
 
     def clear(self) -> None:
         """Replace the table by a step that holds no file at all."""
@@ -159,27 +189,44 @@ class Store:
                 found[part].add(f"/{name}")
         return found
 
-    def _write(self, df: DataFrame, kind: str, step: int | None, split_by: str | None = None) -> int:
+    def _write(
+        self, df: DataFrame, kind: str, step: int | None, split_by: str | None = None, slices: Collection[str] = ()
+    ) -> int:
         parts = self._parts()
         version = parts[-1].version + 1 if parts else 0
-        name = f"{version:06d}-{kind}-{uuid.uuid4().hex[:8]}"
-        if step is not None:
-            made = [part.step for part in parts if part.writer == self.writer]
-            if step in made:
-                return step
-            if step < max(made, default=0):
-                raise ValueError(f"{self.path} is already past step {step}; its job's progress was lost or reset")
-            name += f"-{self.writer}.{step}"
-        self.file_format.write(df, f"{self.path}/{name}", split_by or self.split_by)
+        made = [part.step for part in parts if part.writer == self.writer]
+        if step not in made:
+            folder = f"{self.path}/{version:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+            if step is not None:
+                if step < max(made, default=0):
+                    raise ValueError(f"{self.path} is already past step {step}; its job's progress was lost or reset")
+                folder += f"-{self.writer}.{step}"
+            for value in slices:
+                filesystem.make_folder(self.spark, f"{folder}/{slice_folder(self.split_by, value)}")
+            self.file_format.write(df, folder, split_by or self.split_by)
+        if self.file_format.name != PARQUET.name:
+            self.list_files()
         return version if step is None else step
 
+    def list_files(self) -> None:
+        """Bring the list of current files up to date: one path a line, relative to the list, in reading order."""
+        pattern, by_folder = f"part-*.{self.file_format.name}", defaultdict(list)
+        for depth in ("*", "*/by_*"):
+            for file in sorted(filesystem.matches(self.spark, self.path, f"{depth}/{pattern}")):
+                by_folder[file.rpartition("/")[0] if self.split_by else file.partition("/")[0]].append(file)
+        folders = [folder.removeprefix(f"{self.path}/") for folder in sorted(self.folders(), key=posixpath.basename)]
+        listed = "".join(f"{file}\n" for folder in folders for file in by_folder[folder])
+        filesystem.set_text(self.spark, f"{self.path}/{FILE_LIST}", listed)
+
 
 class KeyedTable:
     """A Parquet table with one row per key, where an update writes only the rows that change.
 
-    After ``compact_every`` updates the table is written whole, which bounds the work of a read. With ``split_by``,
-    one of the keys, that is done for just the slices that an update names. A table that is ``seldom_read`` waits twice
-    as long each time, so that all its rewrites together grow with its size and no faster. Keys must not be null.
+    Every ``compact_every`` updates are merged into one, as many of those into one again, and so on; where that would
+    take in all updates, the table is written whole. So both a read's folders and a row's rewrites grow only with the
+    logarithm of the number of updates. With ``split_by``, one of the keys, only the slices that an update names are
+    written whole. A read of some keys skips most of a table that is ``sorted_by`` a text column which follows from the
+    key. Keys must not be null.
     """
 
     def __init__(
@@ -188,33 +235,45 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_every: int = 16,
+        compact_every: int = 8,
         writer: str = "",
         split_by: str | None = None,
-        seldom_read: bool = False,
+        sorted_by: str | None = None,
     ):
-        self.schema, self.keys, self.compact_every, self.seldom_read = schema, list(keys), compact_every, seldom_read
+        if compact_every < 2:
+            raise ValueError("Merging takes at least two updates")
+        self.schema, self.keys, self.compact_every, self.sorted_by = schema, list(keys), compact_every, sorted_by
         stored = StructType([*schema]).add(_STEP, LONG).add(_DELETED, FLAG)
-        self._store = Store(spark, path, stored, writer=writer, split_by=split_by)
+        self.store = Store(spark, path, stored, SORTED_PARQUET if sorted_by else PARQUET, writer, split_by)
 
     def exists(self, before: int | None = None) -> bool:
-        return self._store.exists(before)
+        return self.store.exists(before)
 
     def read(
-        self, before: int | None = None, only: Collection[str] | None = None, among: DataFrame | None = None
+        self,
+        before: int | None = None,
+        only: Collection[str] | None = None,
+        among: DataFrame | None = None,
+        near: Column | None = None,
     ) -> DataFrame:
         """The rows now, or as they were before a step; of all slices, or ``only`` of some.
 
-        Rows whose key is not ``among`` those given are dropped at the scan, before updates are merged.
+        Rows whose key is not ``among`` those given, or that fail the filter ``near``, are dropped at the scan. That is
+        before updates are merged, so a filter that holds for a row must hold for its later versions too.
         """
+        layers = self.store.layers(before, only)
+        if near is None and among is not None and self.sorted_by and (layers.bases or layers.additions):
+            near = near_keys(self.sorted_by, among)
 
         def scan(folders: Sequence[str]) -> DataFrame:
-            stored = self._store.read_folders(folders)
+            stored = self.store.read_folders(folders)
+            stored = stored if near is None else stored.where(near)
             return stored if among is None else stored.join(among.select(self.keys), self.keys, "left_semi")
 
-        layers = self._store.layers(before, only)
         rows = scan(layers.bases)
-        if layers.additions:
+        if layers.additions and (near is not None or among is not None):
+            rows = last_per_key(scan(layers.bases + layers.additions), self.keys, [_STEP])
+        elif layers.additions:
             changes = scan(layers.additions)
             untouched = rows.join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if layers.depth > 1 else changes)
@@ -233,40 +292,60 @@ class KeyedTable:
         """
         is_deleted = F.lit(False) if deleted is None else deleted
         changes = rows.select(*self.schema.names, is_deleted.alias(_DELETED))
-        write, is_new = self._store.append, not self.exists(step)
-        version = self._store.next_version()
-        max_depth = max(self.compact_every, version // 2) if self.seldom_read else self.compact_every
-        if is_new or self._store.layers(step, only).depth >= max_depth:
+        version, n_merged, write = self.store.next_version(), 1, self.store.append
+        while version and version % (n_merged * self.compact_every) == 0:
+            n_merged *= self.compact_every
+
+        if version == 0 or version == n_merged > 1:
             untouched = self.read(step, only).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
             # A slice that loses all its rows still needs a folder, so its deletions are kept once more.
-            changes, write = changes.unionByName(untouched), self._store.replace_slices
-            if is_new or only is None:
-                changes, write = changes.where(~F.col(_DELETED)), self._store.replace
+            changes, write = changes.unionByName(untouched), self.store.replace_slices
+            if version == 0 or only is None:
+                changes, write = changes.where(~F.col(_DELETED)), self.store.replace
+        elif n_merged > 1:
+            since = version - n_merged + 1
+            recent = self.store.read_folders(self.store.layers(since=since).additions)
+            untouched = last_per_key(recent, self.keys, [_STEP]).join(changes, self.keys, "left_anti").drop(_STEP)
+            changes, write = changes.unionByName(untouched), partial(self.store.replace_additions, since=since)
+
+        if self.sorted_by:
+            is_large = version == 0 or n_merged > 1
+            changes = self._sorted(changes.repartitionByRange(self.sorted_by) if is_large else changes)
         write(changes.select("*", F.lit(version).cast(LONG).alias(_STEP, metadata={"keys": self.keys})), step)
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        # A writer keeps an order only if it begins with the column that names the folders.
+        if split_by := self.store.split_by:
+            return with_folder(rows, split_by).sortWithinPartitions(f"by_{split_by}", self.sorted_by)
+        return rows.sortWithinPartitions(self.sorted_by)
+
 
 def read_output(spark: SparkSession, path: str, if_empty: StructType | None = None) -> DataFrame:
-    """The current rows of any Parquet output. A keyed table is recognised by the keys in its schema.
+    """The current rows of any Parquet output. Keyed tables and snapshots are recognised by the keys in their schema.
 
     A split table without rows has no file to take a schema from, and gets ``if_empty``.
     """
-    slices = filesystem.grandchildren(spark, path, "by_*")
-    split_by = slices[0][1].removeprefix("by_").partition("=")[0] if slices else None
-    folders = Store(spark, path, split_by=split_by).folders()
+    store = Store.found_at(spark, path)
+    folders = store.folders()
     if if_empty and not any(filesystem.any_match(spark, folder, "*.parquet") for folder in folders):
         return empty_frame(spark, if_empty)
-    rows = Store(spark, path).read_folders(folders)
+    rows = store.read_folders(folders)
     if _STEP not in rows.columns:
         return rows
     keys = rows.schema[_STEP].metadata["keys"]
-    return KeyedTable(spark, path, rows.drop(_STEP, _DELETED).schema, keys, split_by=split_by).read()
+    rows = KeyedTable(spark, path, rows.drop(_STEP, _DELETED).schema, keys, split_by=store.split_by).read()
+    return fold_sources(rows, [name for name in keys if name not in SOURCE]) if RANK in keys else rows
+
 
+def publish(df: DataFrame, path: str, file_format: FileFormat = PARQUET, edition: int | None = None) -> int:
+    """Replace the table at ``path`` by ``df`` and return its row count, taken during the write.
 
-def publish(df: DataFrame, path: str, file_format: FileFormat = PARQUET) -> int:
-    """Replace the table at ``path`` by ``df`` and return its row count, taken during the write."""
-    written = Observation()
-    Store(df.sparkSession, path, file_format=file_format).replace(df.observe(written, F.count("*").alias("rows")))
-    return written.get["rows"]
+    Nothing is written if the table has had that ``edition`` already.
+    """
+    store, written = Store(df.sparkSession, path, file_format=file_format), Observation()
+    is_repeat = edition is not None and store.has_step(edition)
+    store.replace(df.observe(written, F.count("*").alias("rows")), edition)
+    return df.count() if is_repeat else written.get["rows"]
 
 
 def publish_all(output: str, **tables: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -1,23 +1,30 @@
 """Readers for the inputs of queries and jobs."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import filesystem
+from rollbook.functions.arrays import let
 from rollbook.functions.delimited import blank_if_missing, field_count
 from rollbook.functions.text import or_empty, quoted
 from rollbook.operators.columns import conform_headers, infer_column_types
 from rollbook.operators.ordering import number_rows
 from rollbook.runtime import empty_frame
 from rollbook.schemas import TABLES, TEXT
-from rollbook.sources.formats import CSV_DIALECT, JSON_LINES
+from rollbook.sources import large_csv
+from rollbook.sources.formats import CSV_DIALECT, JSON_LINES, SLICE
 from rollbook.sources.store import Store, is_store, publish, read_output
 
 _UNCUT = "_uncut"
+_HEADER_BYTES = 1 << 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,25 +36,68 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def _csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or folder, each with its place and, if it has too many fields, its whole text."""
+def _large_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The files that are longer than one task should read, by the line ending of their first record."""
+    listed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    large = listed.where(F.col("length") > spark._jconf.filesMaxPartitionBytes()).select("_metadata.file_path")
+    by_ending = defaultdict(list)
+    for (file,) in large.collect():
+        head = filesystem.read_bytes(spark, unquote(file), _HEADER_BYTES)
+        if ending := re.match(rb'(?:"[^"]*+"|[^"\r\n])*+(\r?\n)', head):
+            by_ending[ending[1].decode()].append(file)
+    return by_ending
+
+
+def _split_records(spark: SparkSession, files: list[str], ending: str, header: StructType) -> DataFrame:
+    """The rows that Spark's CSV reader makes of large files, but from many tasks."""
+    records = large_csv.read_records(spark, list(map(unquote, files)))
+    text = F.col("record")
+    if ending == "\r\n":
+        text = F.replace(F.regexp_replace(text, r"\r\z", ""), F.lit(ending), F.lit("\n"))
+    # A leading dummy field keeps the parser from taking a record's first character for a byte order mark.
+    names = ["dummy", *(f"cell_{number}" for number in range(len(header))), _UNCUT]
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNCUT}
+    parsed = F.from_csv(F.concat(F.lit("-,"), text), ", ".join(f"{name} string" for name in names), options)
+    cells = let(parsed, lambda row: F.struct(*(row[name] for name in names[1:-1]), F.substr(row[_UNCUT], F.lit(3))))
+    rows = records.select(cells.alias("cells"), F.col("file"), F.struct("split", "line_no").alias("place"))
+
+    # One row for each of the files, whose list the driver holds.
+    firsts = F.broadcast(rows.groupBy("file").agg(F.min("place").alias("place")))
+    for file, found in rows.join(firsts, ["file", "place"], "left_semi").select("file", "cells").collect():
+        if [(name or "").lower() for name in found] != [*map(str.lower, header.names), ""]:
+            raise ValueError(f"The CSV header does not conform to {', '.join(header.names)} in {file}")
+    data = rows.join(firsts, ["file", "place"], "left_anti")
+    return data.select(F.inline(F.array("cells")), "file", "place").toDF(*header.names, _UNCUT, "_file", "_line")
+
+
+def _csv_records(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """The records of a file, a folder or a list of slices, each with its place and, if over-long, its whole text."""
 
     def reader():
         return spark.read.options(**CSV_DIALECT, enforceSchema="false", recursiveFileLookup="true")
 
-    header = reader().csv(path).schema
-    records = reader().csv(path, StructType([*header]).add(_UNCUT, TEXT), columnNameOfCorruptRecord=_UNCUT)
+    paths = [source] if isinstance(source, str) else source
+    header = reader().csv(paths).schema
+    records = reader().csv(paths, StructType([*header]).add(_UNCUT, TEXT), columnNameOfCorruptRecord=_UNCUT)
+    large, file = _large_files(spark, paths), F.col("_metadata.file_path")
+    if large:
+        records = records.where(~file.isin(*chain.from_iterable(large.values())))
+    # This reader never splits a file, so ids rise with the position inside each.
+    line = F.struct(F.lit(0).cast("long").alias("split"), F.monotonically_increasing_id().alias("line_no"))
+    records = records.withColumns({"_file": file, "_line": line})
+    for ending, files in large.items():
+        records = records.union(_split_records(spark, files, ending, header))
+
     # Spark marks short records too, and refuses a scan of nothing but its marks, hence the look at a real column.
     is_long = (field_count(F.col(_UNCUT)) > len(header)) & (F.zeroifnull(F.length(quoted(header.names[0]))) >= 0)
     uncut = F.when(F.isnotnull(_UNCUT) & is_long, F.btrim(_UNCUT, F.lit("\r\n")))
-    # Multi-line files are never split, so ids rise with the position inside each file.
-    place = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    return conform_headers(records.withColumns({_UNCUT: uncut, **place}))
+    file_order = F.col("_file") if isinstance(source, str) else F.substring_index("_file", "/", -2)
+    return conform_headers(records.withColumns({_UNCUT: uncut, "_file_order": file_order}))
 
 
 def read_string_csv(
     spark: SparkSession,
-    *paths: str,
+    *paths: str | list[str],
     position: str | None = None,
     has_markers: bool = True,
     set_aside: Callable[[DataFrame], None] | None = None,
@@ -61,6 +111,8 @@ def read_string_csv(
 
     A short record is padded. One with more fields than the header is never cut: it is handed to
     ``set_aside`` as ``(file, record)``, or else fails the read.
+
+    A file beyond ``spark.sql.files.maxPartitionBytes`` is read by many tasks, with the same rows and order.
     """
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(partial(_csv_records, spark), paths))
     fits = F.isnull(_UNCUT)
@@ -69,7 +121,7 @@ def read_string_csv(
     else:
         complaint = F.format_string("A record in %s has more fields than its header: %s", "_file", _UNCUT)
         fits = F.when(fits, True).otherwise(F.raise_error(complaint))
-    rows, place = rows.where(fits).drop(_UNCUT), ["_file", "_line"]
+    rows, place = rows.where(fits).drop(_UNCUT, "_file"), ["_file_order", "_line"]
     blank = blank_if_missing if has_markers else or_empty
     rows = rows.withColumns({name: blank(F.col(quoted(name))) for name in rows.columns if name not in place})
     if position and position not in rows.columns:
@@ -96,6 +148,11 @@ def _read_any(spark: SparkSession, path: str, schema: StructType, **csv_options)
     folders = Store(spark, path).folders() if is_output else [path]
     if not folders:
         raise FileNotFoundError(f"No write to {path} has finished")
+    if is_output and (store := Store.found_at(spark, path)).split_by == SLICE:
+        slices = [folder for folder in store.folders() if filesystem.any_match(spark, folder, "*.csv")]
+        if not slices:
+            return empty_frame(spark, schema)
+        return read_string_csv(spark, list(map(filesystem.literal, slices)), has_markers=False, **csv_options)
     holds_csv = any(filesystem.any_match(spark, folders[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
     if holds_csv or path.lower().endswith(".csv"):
         return read_string_csv(spark, *map(filesystem.literal, folders), has_markers=not is_output, **csv_options)

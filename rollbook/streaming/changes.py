@@ -8,10 +8,12 @@ from pyspark.sql.types import ArrayType
 
 from rollbook.operators.dedup import last_per_key
 from rollbook.operators.history import FETCHES, content_of
+from rollbook.operators.pruning import near_keys
 from rollbook.operators.records import FETCH_ORDER, trusted_records
 from rollbook.operators.skew import salted_join
 from rollbook.runtime import run_together, write_scratch_table
 from rollbook.schemas import INT, LONG, TEXT, TIME, schema
+from rollbook.sources.formats import SORTED_PARQUET, with_folder
 from rollbook.sources.store import KeyedTable, Store
 from rollbook.streaming.batches import run_batches
 
@@ -20,7 +22,7 @@ LATEST_FETCHES = schema(license=TEXT, latest=FETCH_LOG, months=ArrayType(TEXT))
 CHANGE_FEED = schema(record_id=LONG, license=TEXT, change_type=TEXT, changed_at=TIME, previous_id=LONG, n_changed=INT)
 
 
-def _months_to_consult(licenses: DataFrame) -> list[str]:
+def _months_to_consult(late: DataFrame) -> list[str]:
     """The months of the log that can hold the fetch before or after a late one. One row per month is collected."""
 
     def around(month: Column) -> Column:
@@ -28,7 +30,6 @@ def _months_to_consult(licenses: DataFrame) -> list[str]:
         later = F.array_min(F.filter("months", lambda logged: logged > month))
         return F.array(earlier, month, later)
 
-    late = licenses.where(F.col("since") <= F.col("latest.fetched_at"))
     needed = F.array_intersect("months", F.flatten(F.transform("new_months", around)))
     return [month for (month,) in late.select(F.explode(needed)).distinct().collect()]
 
@@ -38,13 +39,13 @@ class ChangeTables:
 
     A record that comes in order is compared with the latest fetch alone. The log is read only for late records, and
     then only in the months around them. It is a table and not per-key stream state, because one license's history can
-    outgrow an executor.
+    outgrow an executor. The files of both are sorted by license, and a batch reads only around its own.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG, split_by="month")
-        self.latest = KeyedTable(spark, f"{output}/latest_fetches", LATEST_FETCHES, ["license"])
-        self.feed = KeyedTable(spark, f"{output}/change_feed", CHANGE_FEED, ["record_id"], seldom_read=True)
+        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG, SORTED_PARQUET, split_by="month")
+        self.latest = KeyedTable(spark, f"{output}/latest_fetches", LATEST_FETCHES, ["license"], sorted_by="license")
+        self.feed = KeyedTable(spark, f"{output}/change_feed", CHANGE_FEED, ["record_id"])
 
     def _licenses(self, arrived: DataFrame, step: int) -> DataFrame:
         """One row per license of the batch: what has arrived for it, and what was known of it before."""
@@ -58,7 +59,9 @@ class ChangeTables:
 
     def _affected(self, arrived: DataFrame, licenses: DataFrame, step: int) -> DataFrame:
         """The batch's fetches, and at least the one before and the one after each."""
-        logged = arrived.unionByName(self.fetches.read(step, _months_to_consult(licenses) if step else ()))
+        late = licenses.where(F.col("since") <= F.col("latest.fetched_at"))
+        consulted = self.fetches.read(step, months := _months_to_consult(late) if step else ())
+        logged = arrived.unionByName(consulted.where(near_keys("license", late)) if months else consulted)
         latest = licenses.where(F.col("latest").isNotNull()).select("latest.*", "since")
         history = salted_join(logged, licenses.select("license", "since"), ["license"]).unionByName(latest)
         # All earlier fetches share the null slot, so only the last of them remains.
@@ -90,7 +93,8 @@ class ChangeTables:
     def apply(self, records: DataFrame, step: int) -> None:
         month = F.substring(F.col("fetched_at").cast("string"), 1, 7)
         added = {"content": content_of(), "batch": F.lit(step).cast(LONG), "month": month}
-        self.fetches.append(trusted_records(records).withColumns(added).select(FETCH_LOG.names), step)
+        fetches = with_folder(trusted_records(records).withColumns(added).select(FETCH_LOG.names), "month")
+        self.fetches.append(fetches.sortWithinPartitions("by_month", "license"), step)
         arrived = self.fetches.read_step(step)
         licenses = self._licenses(arrived, step)
         run_together(

@@ -5,15 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.jobs.page_journal import CRAWL_ORDER, PageJournal, Revision
-from rollbook.operators import crawl, snapshots
+from rollbook.jobs.page_journal import CRAWL_ORDER, PageJournal, plain_exports
+from rollbook.operators import crawl
 from rollbook.operators.crawl import PAGE
-from rollbook.operators.snapshots import LICENSE_KEY
-from rollbook.runtime import run_together
-from rollbook.schemas import INDEX_COLUMNS, INT, LONG, SNAPSHOT, TEXT, TIME, schema
+from rollbook.schemas import INT, LONG, SNAPSHOT, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV
-from rollbook.sources.store import KeyedTable, Store
+from rollbook.sources.snapshots import SnapshotTable
+from rollbook.sources.store import KeyedTable
 from rollbook.sources.tables import read_optional
 from rollbook.streaming.batches import run_batches
 
@@ -29,44 +27,36 @@ RAW_INDEX = schema(
     license=TEXT,
     detail_url=TEXT,
 )
-_LOG_COLUMNS = {"run_month": TEXT, "query_letter": TEXT, "page": INT, "expected_total_pages": INT}
-_LOG_COLUMNS |= {"indexed_count": INT, "retry_count": INT, "status": TEXT}
-PAGE_LOG = schema(run_id=LONG, **_LOG_COLUMNS, capture_id=LONG)
+_COUNTERS = dict.fromkeys(["page", "expected_total_pages", "indexed_count", "retry_count"], INT)
+PAGE_LOG = schema(run_id=LONG, run_month=TEXT, query_letter=TEXT, **_COUNTERS, status=TEXT, capture_id=LONG)
 
 
 class IndexTables:
-    """The tables of the index stream, and how one batch of captures changes them."""
+    """The tables of the index stream, and how one batch of captures changes them.
+
+    A batch reads the journal around its own pages, and of the three tables nothing but what is due to be merged.
+    """
 
     def __init__(self, spark: SparkSession, output: str, stored: DataFrame, site: Site = DEFAULT_SITE):
         self.stored, self.journal = stored, PageJournal(spark, output, crawl.REPAIR, site)
         by_month = partial(KeyedTable, spark, writer="stream", split_by="run_month")
         self.log = by_month(f"{output}/page_log", PAGE_LOG, CRAWL_ORDER)
         self.raw_index = by_month(f"{output}/raw_index", RAW_INDEX, ["capture_id", "pos", "run_month"])
-        self.snapshot = by_month(f"{output}/snapshot", SNAPSHOT, LICENSE_KEY)
+        self.snapshot = SnapshotTable(spark, f"{output}/snapshot", writer="stream")
 
     def page_log(self) -> DataFrame:
         return self.log.read()
 
-    def _snapshot_changes(self, revision: Revision) -> DataFrame:
-        """Every key that gains or loses a record, rebuilt from its remaining records and its stored row."""
-        touched = revision.records().select(LICENSE_KEY).distinct()
-        reduced = self.journal.reduced_writes(revision, touched, LICENSE_KEY)
-        if not self.snapshot.exists(revision.step):
-            return snapshots.merge_snapshots(self.stored, reduced, LICENSE_KEY).withColumn("is_gone", F.lit(False))
-        stored = self.stored.where(F.col("run_month").isin(revision.months)).join(touched, LICENSE_KEY, "left_semi")
-        rows = snapshots.merge_snapshots(stored, reduced, LICENSE_KEY)
-        return touched.join(rows.withColumn("is_gone", F.lit(False)), LICENSE_KEY, "left").fillna({"is_gone": True})
-
     def apply(self, parsed: DataFrame, step: int) -> None:
         """Apply one batch of ``parse_attempts`` rows."""
         revision = self.journal.revise(self.journal.attempts.append(parsed, step))
-        is_gone, months = F.col("is_gone"), revision.months
+        records, months = revision.records(), revision.months
         log = crawl.quality_log(revision.changes.select(*PAGE, "new.*"))
-        run_together(
-            self.stored.sparkSession,
+        self.journal.keep(
+            revision,
             partial(self.log.update, log, step, F.isnull("status"), months),
-            partial(self.raw_index.update, revision.records(), step, is_gone, months),
-            partial(self.snapshot.update, self._snapshot_changes(revision), step, is_gone, months),
+            partial(self.raw_index.update, records, step, F.col("is_gone"), months),
+            partial(self.snapshot.record, records, step, months, self.stored),
         )
 
 
@@ -87,25 +77,21 @@ def stream_index_snapshot(
 def stream_crawl_exports(
     captures: DataFrame, output: str, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Keep ``page_log`` and ``raw_index`` as plain CSV, corrected when a capture comes late.
+    """Keep ``page_log`` and ``raw_index`` as plain CSV; a late capture corrects just its slice of each.
 
-    The result is the rows of both, read back, with the ``export_name`` of each.
+    Each names its files in ``current_files.txt``. The result is the rows of both, read back, with their
+    ``export_name``.
     """
     spark = captures.sparkSession
-    journal = PageJournal(spark, output, crawl.REPAIR, site)
-    log = Store(spark, f"{output}/page_log", schema(**_LOG_COLUMNS), CSV)
-    raw_index = Store(spark, f"{output}/raw_index", schema(**dict.fromkeys(INDEX_COLUMNS, TEXT)), CSV)
+    journal, exports = PageJournal(spark, output, crawl.REPAIR, site), plain_exports(spark, output)
 
     def apply(parsed: DataFrame, step: int) -> None:
-        export = partial(journal.export, journal.revise(journal.attempts.append(parsed, step)))
-        run_together(
-            spark,
-            partial(export, log, lambda visits: crawl.quality_log(visits).select(*_LOG_COLUMNS)),
-            partial(export, raw_index, lambda visits: crawl.index_records(visits).select(*INDEX_COLUMNS)),
-        )
+        revision = journal.revise(journal.attempts.append(parsed, step))
+        journal.keep(revision, partial(journal.export, revision, *exports.values()))
 
-    def read_back(name: str, store: Store) -> DataFrame:
-        return store.read().fillna("").select(F.lit(name).alias("export_name"), "*")
+    def read_back(name: str) -> DataFrame:
+        return exports[name].store.read().fillna("").select(F.lit(name).alias("export_name"), "*")
 
     run_batches(crawl.parse_attempts(captures, crawl.REPAIR, site), output, apply, every)
-    return read_back("page_log", log).unionByName(read_back("raw_index", raw_index), allowMissingColumns=True)
+    log = read_back("page_log").withColumns({name: F.col(name).cast(INT) for name in _COUNTERS})
+    return log.unionByName(read_back("raw_index"), allowMissingColumns=True)

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import filesystem
 from rollbook.operators import requests
 from rollbook.operators.profiles import page_profile, profile_columns
-from rollbook.runtime import materialize, run_together, write_scratch_table
+from rollbook.operators.pruning import near_keys
+from rollbook.runtime import run_together, scratch_folder, write_scratch_table
 from rollbook.schemas import DONE_KEYS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.store import KeyedTable, Store
@@ -19,16 +21,30 @@ DECIDED_KEYS = schema(record_key=TEXT, outcome=TEXT, done_at=TIME, attempt=INT,
 COUNTERS = schema(total_processed=LONG, total_success=LONG, total_failed=LONG)
 
 
+def _sorted_keys(done: DataFrame, folder: str) -> KeyedTable:
+    """The keys of ``done`` in files that a batch can skip. They are sorted again only when their own files change."""
+    spark, keys = done.sparkSession, done.select("record_key").dropna().distinct()
+    path = f"{folder}/{filesystem.fingerprint(spark, files)}" if (files := done.inputFiles()) else scratch_folder(spark)
+    table = KeyedTable(spark, path, keys.schema, ["record_key"], sorted_by="record_key")
+    if not table.exists():
+        table.update(keys)
+    return table
+
+
 class ProfileTables:
-    """The tables of the profile stream, and how one batch of captures changes them."""
+    """The tables of the profile stream, and how one batch of captures changes them.
+
+    A batch looks up two tables, the keys to skip and its own done keys. Both are sorted by key, so it reads only the
+    stretches in which its keys lie.
+    """
 
     def __init__(self, spark: SparkSession, output: str, done: DataFrame, site: Site = DEFAULT_SITE):
-        self.spark, self.site, self.skipped = spark, site, done.select("record_key")
-        self.profile = page_profile(site)
+        self.spark, self.site, self.profile = spark, site, page_profile(site)
+        self.skipped = _sorted_keys(done, f"{output}/skipped_keys")
         columns = schema(record_key=TEXT, capture_id=LONG, **dict.fromkeys(profile_columns(site), TEXT))
-        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"], seldom_read=True)
-        self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"], seldom_read=True)
-        self.done_keys = KeyedTable(spark, f"{output}/done_keys", DECIDED_KEYS, ["record_key"])
+        self.profiles = KeyedTable(spark, f"{output}/profiles", columns, ["record_key"])
+        self.dead_letters = KeyedTable(spark, f"{output}/dead_letters", DEAD_LETTERS, ["record_key"])
+        self.done_keys = KeyedTable(spark, f"{output}/done_keys", DECIDED_KEYS, ["record_key"], sorted_by="record_key")
         self.counters = Store(spark, f"{output}/counters", COUNTERS)
 
     def _improvements(self, captures: DataFrame, step: int) -> DataFrame:
@@ -36,9 +52,9 @@ class ProfileTables:
         succeeded = (F.col("outcome") == "success").alias("succeeded")
         stored = F.struct(succeeded, F.col("done_at").alias("captured_at"), "attempt", "capture_id")
         answers = write_scratch_table(requests.answers(captures, self.profile, self.site))
-        keys = answers.select("record_key")
-        skipped = self.skipped.join(keys, "record_key", "left_semi").distinct()
-        decided = self.done_keys.read(before=step, among=keys).select("record_key", stored.alias("stored"))
+        near = near_keys("record_key", answers)
+        skipped = self.skipped.read(among=answers, near=near)
+        decided = self.done_keys.read(step, among=answers, near=near).select("record_key", stored.alias("stored"))
         candidates = answers.join(skipped, "record_key", "left_anti").join(decided, "record_key", "left")
         rank = requests.attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
         better = candidates.where(F.col("stored").isNull() | (rank < requests.attempt_rank(F.col("stored"))))
@@ -51,7 +67,7 @@ class ProfileTables:
         return terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in COUNTERS.names))
 
     def apply(self, captures: DataFrame, step: int) -> None:
-        changes, succeeded = materialize(self._improvements(captures, step)), F.col("succeeded")
+        changes, succeeded = write_scratch_table(self._improvements(captures, step)), F.col("succeeded")
         decided = changes.withColumns({"outcome": requests.outcome_text(succeeded), "done_at": F.col("captured_at")})
         concerns_failure = ~succeeded | ~F.col("stored.succeeded")
         run_together(

@@ -95,6 +95,14 @@ def snapshot(stored, writes, keys=("run_month", "license")):
     return list(table.values())
 
 
+def shared_snapshot(stored, captures):
+    one_letter = records(first_answers(captures, "letter_a"), page_model.by_position)
+    shown = first_answers(captures, "monthly", lambda capture: any(page_model.result_signs(capture["html"]).values()))
+    for writes in (one_letter, az_records(captures), records(shown, page_model.by_block)):
+        stored = snapshot(stored, writes)
+    return stored
+
+
 def routes(captures):
     return snapshot([], repair_records(captures), ("run_month", "license", "query_letter", "detail_url"))
 

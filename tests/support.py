@@ -9,6 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rollbook.schemas import TABLES
@@ -87,9 +90,17 @@ def assert_same_rows(actual, expected):
     assert not (unexpected or missing), f"unexpected {sorted(unexpected)[:2]}, missing {sorted(missing)[:2]}"
 
 
+def listed_files(path):
+    """The files of an export as a tool finds them that knows nothing but the list."""
+    return [Path(path, line) for line in Path(path, "current_files.txt").read_text().splitlines()]
+
+
 def current_files(spark, path, suffix):
-    folders = Store(spark, str(path)).folders()
-    return [file for folder in folders for file in sorted(Path(folder).rglob(f"*.{suffix}"))]
+    """The listed files, which must be just those that the library itself would read."""
+    folders = Store.found_at(spark, str(path)).folders()
+    files = listed_files(path) if folders else []
+    assert sorted(files) == sorted(file for folder in folders for file in Path(folder).rglob(f"*.{suffix}"))
+    return files
 
 
 def read_csv_output(spark, path):
@@ -103,3 +114,30 @@ def read_csv_output(spark, path):
 
 def all_files(folder):
     return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+def nodes_of(plan):
+    """All steps of a physical plan, those inside its stages too."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from nodes_of(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from nodes_of(plan.plan())
+    for index in range(plan.children().size()):
+        yield from nodes_of(plan.children().apply(index))
+
+
+def rows_scanned(action):
+    """How many rows the files yield, after all skipping, to the queries that an action writes or collects."""
+    frames, create, collect = [], DataFrameWriter.__init__, DataFrame.collect
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or create(writer, df))
+        patch.setattr(DataFrame, "collect", lambda df: frames.append(df) or collect(df))
+        action()
+    total = 0
+    for df in frames:
+        execution = df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        scans = (node for node in nodes_of(execution.executedPlan()) if node.nodeName().startswith("Scan parquet"))
+        total += sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    return total

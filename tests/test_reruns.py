@@ -99,12 +99,7 @@ def test_three_jobs_share_a_snapshot(spark, tmp_path, capsys):
     cli.main(["update-shared-snapshot", *options, "--output", f"{tmp_path}/out"])
     assert json.loads(capsys.readouterr().out).keys() == {"letter_a", "az", "monthly"}
 
-    one_letter = crawl_model.records(crawl_model.first_answers(LISTINGS, "letter_a"), page_model.by_position)
-    shown = crawl_model.first_answers(LISTINGS, "monthly", lambda c: any(page_model.result_signs(c["html"]).values()))
-    expected = []
-    for writes in (one_letter, crawl_model.az_records(LISTINGS), crawl_model.records(shown, page_model.by_block)):
-        expected = crawl_model.snapshot(expected, writes)
-    assert_same_rows(read_output(spark, f"{tmp_path}/shared"), expected)
+    assert_same_rows(read_output(spark, f"{tmp_path}/shared"), crawl_model.shared_snapshot([], LISTINGS))
 
     written = all_files(tmp_path)
     cli.main(["index-one-letter", *options, "--output", f"{tmp_path}/out/letter_a"])

@@ -72,9 +72,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_seldom_read_table_is_rewritten_ever_more_rarely(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], compact_every=1, seldom_read=True)
+def test_a_table_is_rewritten_ever_more_rarely_and_keeps_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], compact_every=2)
     for step in range(12):
         table.update(spark.range(step, step + 2), step)
-    assert sorted(int(folder.name[:6]) for folder in tmp_path.glob("*-whole-*")) == [0, 2, 5, 11]
+        assert len(table.store.folders()) <= max(step.bit_count(), 2)
+    assert sorted(int(folder.name[:6]) for folder in tmp_path.glob("*-whole-*")) == [0, 2, 4, 8]
     assert sorted(row.id for row in table.read(before=11, among=spark.range(9, 99)).collect()) == [9, 10, 11]
