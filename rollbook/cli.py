@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import plans, schemas
-from rollbook.jobs import dedup, deliveries, details, exports, index, ingest, maintenance, registry
+from rollbook.jobs import dedup, deliveries, details, exports, index, ingest, maintenance, publication, registry, review
 from rollbook.jobs.result import JobResult, finish
 from rollbook.runtime import build_session
 from rollbook.site import Site
@@ -51,6 +51,9 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str, site: Site
 
 JOBS = (
     registry.build_registry,
+    publication.publish_exports,
+    review.audit_registry,
+    review.plan_detail_pass,
     ingest.load_responses,
     ingest.ingest_stored_responses,
     index.index_one_letter,
@@ -74,6 +77,7 @@ JOBS = (
     maintenance.track_profile_changes,
     maintenance.refresh_profiles,
     maintenance.profile_versions,
+    maintenance.affiliation_history,
     maintenance.run_summary,
     exports.export_details_csv,
     exports.append_index_csv,
@@ -106,7 +110,7 @@ OPTION_HELP = {
     "done_keys": "keys that were handled elsewhere",
     "listing_responses": "folder of stored listing responses, as JSON Lines",
     "detail_responses": "folder of stored profile responses, as JSON Lines",
-    "retry": "also look failed keys up in the captures again",
+    "retry": "also look failed keys up again, and take an earlier success that has come late",
     "snapshot": "snapshot to update in place, which several index jobs may share",
     "stored_snapshot": "what a snapshot that does not exist yet starts from; it is only read",
     "stop_at": "LETTER or LETTER:PAGE at which to stop, leaving the rest for a later run",

@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 
 from rollbook import schemas
 from rollbook.jobs.result import JobResult, finish
-from rollbook.operators import history, presence, snapshots
+from rollbook.operators import affiliations, history, presence, snapshots
 from rollbook.operators.columns import nulls_to_empty
 from rollbook.runtime import write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.store import KeyedTable, Store, publish, publish_all
+from rollbook.sources.snapshots import SnapshotTable
+from rollbook.sources.store import Store, publish, publish_all
 from rollbook.sources.tables import Inputs, read_optional
 
 
@@ -20,16 +21,13 @@ def _upsert(
     inputs: Inputs, index: str, name: str, schema: StructType, keys: Sequence[str], seed: str | None = None
 ) -> JobResult:
     """Merge a feed into a snapshot, of which only the feed's months are read or written."""
-    table = KeyedTable(inputs.spark, f"{inputs.output}/{name}", schema, keys, split_by="run_month")
+    table = SnapshotTable(inputs.spark, f"{inputs.output}/{name}", schema, keys)
     required = [*keys, "name", "detail_url", "seen_at"]
     feed = nulls_to_empty(inputs.read("index", index, schemas.INDEX_AZ, required=required, position="seq"))
-    new = snapshots.reduce_writes(feed, keys, snapshots.FEED_ORDER)
-    if is_update := table.exists():
-        months = [row.run_month for row in feed.select("run_month").distinct().collect()]
-        table.update(snapshots.merge_snapshots(table.read(only=months), new, keys, only_new=True), only=months)
-    else:
-        table.update(snapshots.merge_snapshots(read_optional(inputs.spark, seed, schema), new, keys))
-    return finish("upsert", table.read(), {"created": not is_update} | inputs.report)
+    is_new = not table.exists()
+    stored = read_optional(inputs.spark, seed if is_new else None, schema)
+    table.overwrite(snapshots.reduce_writes(feed, keys, snapshots.FEED_ORDER), stored)
+    return finish("upsert", table.read(), {"created": is_new} | inputs.report)
 
 
 def upsert_snapshot(spark: SparkSession, index: str, output: str, stored_snapshot: str | None = None) -> JobResult:
@@ -84,6 +82,22 @@ def profile_versions(spark: SparkSession, details: str, output: str) -> JobResul
     return finish("profile versions", versions, counts | inputs.report)
 
 
+def affiliation_history(
+    spark: SparkSession, details: str, captures: str, output: str, site: Site = DEFAULT_SITE
+) -> JobResult:
+    """Write ``affiliation_history``: each spell of a license at a place, from old records and new profile pages.
+
+    A fetch whose text is cut short would end spells that went on, so it is left out and counted.
+    """
+    inputs = Inputs(spark, output)
+    records = inputs.read("details", details, schemas.DETAIL_RECORDS)
+    pages = inputs.read("captures", captures, schemas.DETAIL_CAPTURES)
+    fetches = write_scratch_table(affiliations.fetched_places(records, pages, site))
+    spells, counts = publish_all(output, affiliation_history=affiliations.affiliation_spells(fetches))
+    counts["fetches_cut_short"] = fetches.where("places IS NULL").count()
+    return finish("affiliation history", spells, counts | inputs.report)
+
+
 def run_summary(spark: SparkSession, index: str, details: str, output: str) -> JobResult:
     """Write ``runs``: per month, the crawl's time span, its licenses, the new ones and the changed profiles."""
     inputs = Inputs(spark, output)

@@ -90,7 +90,7 @@ def _profile_rows(latest: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def captured_fetches(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def captured_fetches(captures: DataFrame, site: Site = DEFAULT_SITE, *keep: str) -> DataFrame:
     """Each key's chosen profile page as a fetch, with the ``reason`` to refuse it if there is one."""
     pages = requests.answers(captures, page_profile(site), site).where("succeeded").select("*", "found.*")
     pages = pages.withColumns({"name": F.col("detail_name"), "license": cleaned("detail_license")})
@@ -107,6 +107,7 @@ def captured_fetches(captures: DataFrame, site: Site = DEFAULT_SITE) -> DataFram
         content_of().alias("content"),
         cleaned("final_detail_url").alias("detail_url"),
         reason.alias("reason"),
+        *keep,
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions import fields
@@ -22,9 +22,10 @@ def trusted_records(records: DataFrame) -> DataFrame:
     return clean_text_columns(trusted, ["license"])
 
 
-def current_profiles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The license and the cleaned ``columns`` of each license's latest trusted record."""
-    latest = last_per_key(trusted_records(records).select("license", *FETCH_ORDER, *columns), ["license"], FETCH_ORDER)
+def current_profiles(records: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+    """The license and the cleaned ``columns`` of each license's latest trusted record, and any ``totals`` over all."""
+    trusted = trusted_records(records).select("license", *FETCH_ORDER, *columns)
+    latest = last_per_key(trusted, ["license"], FETCH_ORDER, **totals)
     return clean_text_columns(latest.drop(*FETCH_ORDER), columns)
 
 

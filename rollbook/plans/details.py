@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs import details as jobs
-from rollbook.jobs import registry
+from rollbook.jobs import registry, review
 from rollbook.operators import requests
 from rollbook.runtime import scratch_folder
 from rollbook.sources.tables import read_table, table_path
@@ -74,3 +74,15 @@ def build_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered table, built from nothing but captured listing and profile pages."""
     captures = table_path(data_dir, "listing_captures"), table_path(data_dir, "detail_captures")
     return registry.build_registry(spark, *captures, scratch_folder(spark)).table
+
+
+def audit_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license that a crawl saw: where the chain lost it, or whether its delivered row rests on a sound page."""
+    captures = table_path(data_dir, "listing_captures"), table_path(data_dir, "detail_captures")
+    return review.audit_registry(spark, *captures, scratch_folder(spark)).table
+
+
+def plan_detail_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's worklist for the detail step: missing profiles first, then doubtful ones, then the oldest."""
+    inputs = table_path(data_dir, "index_az"), table_path(data_dir, "detail_records")
+    return review.plan_detail_pass(spark, *inputs, scratch_folder(spark)).table

@@ -51,3 +51,9 @@ def refresh_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles table after the newly captured pages are merged in, with what happened to each license."""
     captures, records = table_path(data_dir, "detail_captures"), table_path(data_dir, "detail_records")
     return maintenance.refresh_profiles(spark, captures, scratch_folder(spark), records).table
+
+
+def affiliation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who worked where and when: each unbroken spell of a license at any of its practice locations."""
+    inputs = table_path(data_dir, "detail_records"), table_path(data_dir, "detail_captures")
+    return maintenance.affiliation_history(spark, *inputs, scratch_folder(spark)).table

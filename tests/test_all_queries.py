@@ -10,7 +10,7 @@ from rollbook import cli
 from rollbook.plans import details, listings, profiles
 from rollbook.schemas import TABLES
 from rollbook.sources.store import read_output
-from tests.support import read_csv_output, run_side_by_side, save
+from tests.support import nodes_of, read_csv_output, run_side_by_side, save
 
 QUERIES = cli.named_queries()
 FIXED_ROWS = {"duplicate_summary": 3, "stage_counts": 3, "progress_counters": 1}
@@ -44,9 +44,10 @@ def test_empty_tables_and_no_cross_join(empty_results, name):
 @pytest.mark.parametrize(
     "query, python_passes",
     [
-        (profiles.extract_profiles, 0),
+        (profiles.extract_labeled_fields, 0),
+        (profiles.extract_profiles, 1),
         (listings.extract_mentions, 0),
-        (listings.filter_result_pages, 0),
+        (listings.filter_result_pages, 1),
         (listings.extractor_agreement, 1),
         (listings.extract_listing_by_anchor, 1),
         (profiles.unknown_labels, 1),
@@ -79,21 +80,14 @@ def test_command_line_runs_jobs_queries_and_streams(spark, small_dir, tmp_path,
     assert run("stream-new-licenses", "--arrivals", tmp_path / "arrivals") == {"rows": 2}
 
 
-def nodes_of(plan):
-    yield plan
-    for index in range(plan.children().size()):
-        yield from nodes_of(plan.children().apply(index))
-
-
-@pytest.mark.parametrize("name", ["build_registry", "practice_affiliations", "spread_multi_values"])
+@pytest.mark.parametrize("name", ["build_registry", "audit_registry", "practice_affiliations", "spread_multi_values"])
 def test_no_write_sorts_pages_or_shuffles_them_by_key(spark, small_dir, monkeypatch, name):
     frames, create = [], DataFrameWriter.__init__
     monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or create(writer, df))
     frames.append(QUERIES[name](spark, small_dir))
     for df in frames:
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(df))
-        plan = df._jdf.queryExecution().executedPlan()
-        for node in nodes_of(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan):
+        for node in nodes_of(df._jdf.queryExecution().executedPlan()):
             if re.match("Sort|Exchange (hash|range)", node.simpleString(1)):
                 assert "html" not in node.schema().catalogString()
 
