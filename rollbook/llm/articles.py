@@ -1,21 +1,23 @@
 """The main text of web pages, read through a wrapper that is inferred for each host.
 
-Each task folds its pages into one wrapper per host, so only wrappers are shuffled, and these are merged in two salted
+Each task folds its pages into one wrapper per host, so inference shuffles only wrappers, which are merged in two salted
 steps. A page is then aligned with its host's wrapper, which tells for each of its blocks what the same slot holds
-across the site: fixed template text, mostly links, or varying prose. The article is where that prose gathers.
+across the site: template text, mostly links, or varying prose. The article is where that prose gathers. Pages stay
+where they are while the wrappers fit a broadcast, and are otherwise shuffled once by host, with large hosts split.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import wrappers
 from rollbook.llm.batches import map_rows
-from rollbook.llm.page_tokens import CONTENT, FURNITURE, HEADINGS, PROSE, holds, read_page, tag_of, text_slots
+from rollbook.llm.page_tokens import CONTENT, DOUBTFUL, HEADINGS, PROSE, read_page, tag_of, text_digest
 from rollbook.llm.url_filters import url_host
-from rollbook.llm.wrappers import TEXT, WITNESSES, Term
+from rollbook.llm.wrappers import TEXT, WITNESSES_KEPT, Term, at_any_depth
 from rollbook.operators.skew import headed_groups, salted_join
 from rollbook.runtime import write_scratch_table
 
@@ -27,13 +29,18 @@ _PAGES_PER_PART = 1000
 # A wrapper up to this size travels with each of its pages, which spares them a shuffle. It alters no result.
 _INLINE_BYTES = 64 << 10
 _MAX_LINK_SHARE = 0.7
+# A text belongs to the template if this many different articles show it, on at least half the pages that have its slot.
+_WITNESSES = 3
+# Pages are versions of one article if they share this much of their prose, or that much under different headlines.
+_VERSION_SHARE, _RETITLED_SHARE = 0.5, 0.8
 # Elements that lay out a page. Without a class, two of them side by side need not be parts of one text.
 _LAYOUT_TAGS = ("div", "table", "tr", "td")
 # Elements that name what follows them. Even if all pages have the same text there, it goes where what follows goes.
 _CAPTION_TAGS = HEADINGS | {"caption", "dt", "summary", "th"}
+_BODY_TAGS = PROSE - HEADINGS | {"td"}
 
 
-def _fold(pages: Iterator[tuple[str, Term]], hosts_at_once: int) -> Iterator[tuple]:
+def _fold(pages: Iterator[tuple[str, Term]], hosts_at_once: int, min_witnesses: int = 0) -> Iterator[tuple]:
     """One wrapper for each host, or more than one where a task meets very many hosts.
 
     Parts made of equally many pages are merged in pairs, so a wide wrapper is not aligned once for every page.
@@ -41,7 +48,7 @@ def _fold(pages: Iterator[tuple[str, Term]], hosts_at_once: int) -> Iterator[tup
     known = {}
 
     def finish(host: str) -> tuple[str, str]:
-        return host, wrappers.to_json(reduce(wrappers.generalise, known.pop(host).values()))
+        return host, wrappers.to_json(reduce(wrappers.generalise, known.pop(host).values()), min_witnesses)
 
     for host, merged in pages:
         if host not in known and len(known) == hosts_at_once:
@@ -63,78 +70,136 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def fold_pages(rows: Iterator[tuple]) -> Iterator[tuple]:
         return _fold(((host, read_page(markup, keep_blocks=False)[0]) for host, markup in rows), _HOSTS_AT_ONCE)
 
-    def fold_wrappers(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _fold(((host, wrappers.from_json(wrapper)) for host, wrapper in rows), hosts_at_once=1)
+    def fold_wrappers(min_witnesses: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        return _fold(((host, wrappers.from_json(wrapper)) for host, wrapper in rows), 1, min_witnesses)
 
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != '' AND html != ''")
     # Salted by task, so a task that is retried and meets its pages in another order still counts exactly once.
-    partial = map_rows(hosted, fold_pages, _WRAPPERS).withColumn("salt", F.spark_partition_id() % _SALTS)
-    for keys in (["host", "salt"], ["host"]):
-        gathered = partial.repartition(*keys).select("host", "wrapper").sortWithinPartitions("host", "wrapper")
-        partial = map_rows(gathered, fold_wrappers, _WRAPPERS)
-    return partial
+    folded = map_rows(hosted, fold_pages, _WRAPPERS).withColumn("salt", F.spark_partition_id() % _SALTS)
+    for keys, min_witnesses in ((["host", "salt"], 0), (["host"], _WITNESSES)):
+        gathered = folded.repartition(*keys).select("host", "wrapper").sortWithinPartitions("host", "wrapper")
+        folded = map_rows(gathered, partial(fold_wrappers, min_witnesses), _WRAPPERS)
+    return folded
 
 
-def _varying_prose(term: Term, parent_tag: str = "") -> Term | None:
-    """What is left of an aligned page without furniture, template text and link lists; n_chars is its expected size."""
-    if term.label == TEXT:
-        is_template = len(term.witnesses) >= WITNESSES and parent_tag != "h1"
-        is_menu = term.n_link_chars > _MAX_LINK_SHARE * term.n_chars and parent_tag not in (*HEADINGS, "p")
-        if (is_template and parent_tag not in _CAPTION_TAGS) or is_menu or not term.blocks:
-            return None
-        expected = 1 + (term.n_chars - term.n_link_chars) * len(term.blocks) // term.n_blocks
-        return term._replace(n_chars=0 if is_template else expected)
-    if term.label.endswith(FURNITURE):
-        return None
-    tag = tag_of(term.label)
-    children = [kept for child in wrappers.members(term.children) if (kept := _varying_prose(child, tag))]
-    return Term(term.label, children, n_chars=_size(children)) if children else None
-
-
-def _size(terms: Sequence[Term]) -> int:
-    return sum(term.n_chars for term in terms)
-
-
-def _marked_content(term: Term) -> list[Term]:
-    """The outermost elements below ``term`` that the markup calls content."""
-    nested = ([child] if child.label.endswith(CONTENT) else _marked_content(child) for child in term.children)
-    return [marked for found in nested for marked in found if marked.n_chars]
+def _is_link_list(slot: Term) -> bool:
+    return slot.n_link_chars > _MAX_LINK_SHARE * slot.n_chars
 
 
-def _largest_part(terms: Sequence[Term]) -> list[Term]:
-    """The terms that together hold most text, where those with one label are parts of one text."""
-    parts = {}
-    for number, term in enumerate(terms):
-        parts.setdefault(number if term.label in _LAYOUT_TAGS else term.label, []).append(term)
-    return max(parts.values(), key=_size, default=[])
+def _filled_slots(aligned: Term) -> Iterator[tuple[Term, str, int]]:
+    """Each slot that the page fills, with its parent's label and the most pages that can have had it."""
+    waiting = [(aligned, aligned.n_blocks)]
+    for term, n_pages in waiting:
+        for child in wrappers.members(term.children):
+            if child.blocks:
+                yield child, term.label, min(n_pages, child.n_blocks)
+            waiting.append((child, min(n_pages, child.n_blocks)))
 
 
-def _headlines(term: Term) -> list[Term]:
-    """The h1 elements whose text changes from page to page."""
-    if tag_of(term.label) == "h1":
-        return [term] if any(len(slot.witnesses) < WITNESSES for slot in term.children) else []
-    return [headline for child in term.children for headline in _headlines(child)]
+def _template_blocks(aligned: Term, texts: Sequence[str]) -> set[int]:
+    """The numbers of a page's blocks that belong to its site and not to its article.
 
-
-def _article(term: Term) -> list[Term]:
-    """Descend to the part that holds most of the prose, without leaving paragraphs behind."""
-    marked = _marked_content(term)
-    containers = marked or [child for child in term.children if tag_of(child.label) not in {TEXT, *PROSE}]
-    headed = [part for part in containers if _headlines(part) and holds(part, ("p",))]
-    part = _largest_part(headed) if 5 * _size(headed) > term.n_chars or (marked and headed) else []
-    if not part and 2 * _size(_largest_part(containers)) > term.n_chars:
-        part = _largest_part(containers)
-    is_text = term.label.endswith(CONTENT) or any(tag_of(child.label) == "p" for child in term.children)
-    if not part or (is_text and (not marked or tag_of(term.label) == "article")):
-        return [term]
-    return _article(part[0]) if len(part) == 1 else part
+    Versions of one article agree on text too. So a text that few articles show, or no more pages than show the
+    headline, counts only as long as such texts are not most of the page; and if both hold, it does not count at all.
+    """
+    common, sizes, headlines = {}, {}, []
+    for slot, parent, n_pages in _filled_slots(aligned):
+        headlines += slot.blocks if tag_of(parent) == "h1" and not _is_link_list(slot) else ()
+        for number in slot.blocks:
+            count, witnesses = slot.texts.get(text_digest(texts[number]), (0, ())) if slot.texts else (0, ())
+            if is_common := len(witnesses) >= _WITNESSES and 2 * count >= n_pages:
+                common[number] = count, len(witnesses)
+            size = len(texts[number]) if is_common else slot.n_chars // slot.n_blocks
+            sizes[number] = 0 if _is_link_list(slot) else size
+    n_same_headline = min((common.get(number, (0,))[0] for number in headlines), default=0)
+    widespread = {number for number, (_, n_witnesses) in common.items() if n_witnesses == WITNESSES_KEPT}
+    beyond_headline = {number for number, (count, _) in common.items() if count > n_same_headline}
+    certain = widespread & beyond_headline
+    in_doubt, rest = (sum(sizes[number] for number in among.keys() - certain) for among in (common, sizes))
+    share = _RETITLED_SHARE if headlines and not n_same_headline else _VERSION_SHARE
+    return certain if in_doubt > share * rest else widespread | beyond_headline
+
+
+class _Part(NamedTuple):
+    """What an element or slot of a page holds besides furniture, template text and link lists."""
+
+    label: str
+    # How much prose is usual there on the site.
+    size: int
+    children: Sequence["_Part"] = ()
+    # A slot's blocks: those of the article, and the fixed captions that go only where the next block goes.
+    blocks: Sequence[int] = ()
+    captions: Sequence[int] = ()
+    # From anywhere inside: the tags, the blocks of the last changing h1, and the outermost parts marked as content.
+    tags: frozenset[str] = frozenset()
+    headline: Sequence[int] = ()
+    marked: Sequence["_Part"] = ()
+
+
+def _slot_part(slot: Term, template: Collection[int], parent_tag: str, in_doubt: bool) -> _Part | None:
+    own, fixed = ([number for number in slot.blocks if (number in template) == kind] for kind in (False, True))
+    blocks = slot.blocks if parent_tag == "h1" else own
+    captions = fixed if parent_tag in _CAPTION_TAGS else ()
+    is_menu = _is_link_list(slot) and (in_doubt or parent_tag not in (*HEADINGS, "p"))
+    if is_menu or not (blocks or captions):
+        return None
+    size = bool(blocks) + (slot.n_chars - slot.n_link_chars) * len(blocks) // slot.n_blocks
+    return _Part(TEXT, size, blocks=blocks, captions=captions, headline=blocks if own and parent_tag == "h1" else ())
 
 
-def _block_numbers(article: Sequence[Term]) -> set[int]:
+def _prose(term: Term, template: Collection[int], parent_tag: str, in_content: bool, in_doubt: bool) -> _Part | None:
+    """The part for a term of an aligned page. A name that hints at furniture gives way to prose that varies."""
+    if term.label == TEXT:
+        return _slot_part(term, template, parent_tag, in_doubt) if term.blocks else None
+    tag, is_doubtful = tag_of(term.label), term.label.endswith(DOUBTFUL)
+    in_content, in_doubt = in_content or term.label.endswith(CONTENT), in_doubt or (is_doubtful and tag not in HEADINGS)
+    members = wrappers.members(term.children)
+    children = [part for child in members if (part := _prose(child, template, tag, in_content, in_doubt))]
+    tags = frozenset([tag]).union(*(child.tags for child in children))
+    if not children or (is_doubtful and tag not in PROSE and not tags & _BODY_TAGS):
+        return None
+    marked = [part for child in children for part in ([child] if child.label.endswith(CONTENT) else child.marked)]
+    headline = next((child.headline for child in reversed(children) if child.headline), ())
+    # Outside marked content, a doubtful part may come along with the article but is never taken for it.
+    if is_doubtful and not in_content:
+        return _Part(term.label, 0, children, tags=tags)
+    marked = [part for part in marked if part.size]
+    return _Part(term.label, _size(children), children, tags=tags, headline=headline, marked=marked)
+
+
+def _size(parts: Sequence[_Part]) -> int:
+    return sum(part.size for part in parts)
+
+
+def _largest_text(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that together hold most prose, where sections, and others with one label, make up one text."""
+    texts = {}
+    for number, part in enumerate(parts):
+        kind = "section" if tag_of(part.label) == "section" else part.label
+        texts.setdefault(number if kind in _LAYOUT_TAGS else kind, []).append(part)
+    return max(texts.values(), key=_size, default=[])
+
+
+def _article(whole: _Part) -> list[_Part]:
+    """Descend to what holds most of the prose, without leaving paragraphs behind."""
+    containers = whole.marked or [child for child in whole.children if tag_of(child.label) not in {TEXT, *PROSE}]
+    headed = [part for part in containers if part.headline and "p" in part.tags]
+    parts = _largest_text(headed) if 5 * _size(headed) > whole.size or (whole.marked and headed) else []
+    if not parts and 2 * _size(_largest_text(containers)) > whole.size:
+        parts = _largest_text(containers)
+    is_text = whole.label.endswith(CONTENT) or any(tag_of(child.label) == "p" for child in whole.children)
+    if not parts or (is_text and (not whole.marked or tag_of(whole.label) == "article")):
+        return [whole]
+    return _article(parts[0]) if len(parts) == 1 else parts
+
+
+def _block_numbers(article: Sequence[_Part]) -> set[int]:
     """The blocks of varying text, and the fixed captions that stand right before them."""
-    slots = [slot for part in article for slot in text_slots(part)]
-    numbers = {number for slot in slots if slot.n_chars for number in slot.blocks}
-    for caption in sorted((number for slot in slots if not slot.n_chars for number in slot.blocks), reverse=True):
+    parts = list(article)
+    for part in parts:
+        parts += part.children
+    numbers = {number for part in parts for number in part.blocks}
+    for caption in sorted((number for part in parts for number in part.captions), reverse=True):
         if caption + 1 in numbers:
             numbers.add(caption)
     return numbers
@@ -145,14 +210,17 @@ def main_text(markup: str | None, wrapper: Term | None = None) -> str:
     return _aligned_text(*read_page(markup), wrapper)
 
 
+@at_any_depth
 def _aligned_text(page: Term, texts: Sequence[str], wrapper: Term | None) -> str:
-    prose = _varying_prose(wrappers.generalise(wrapper, page) if wrapper else page)
+    aligned = wrappers.generalise(wrapper, page) if wrapper else page
+    prose = _prose(aligned, _template_blocks(aligned, texts), "", False, False)
     if prose is None:
         return ""
     article = _article(prose)
-    if not any(part.label.endswith(CONTENT) or holds(part, ("h1",)) for part in article):
-        article += _headlines(prose)[-1:]
-    return "\n".join(texts[number] for number in sorted(_block_numbers(article)))
+    numbers = _block_numbers(article)
+    if not any(part.label.endswith(CONTENT) or "h1" in part.tags for part in article):
+        numbers.update(prose.headline)
+    return "\n".join(texts[number] for number in sorted(numbers))
 
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -184,9 +252,9 @@ def extract_articles(pages: DataFrame, known_wrappers: DataFrame | None = None)
     reader comments. Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line breaks in page order. Of two parts of a page that tie in size, the earlier is the article.
 
-    Pages are read whole, and null or empty html gives ''. A page without a host is read on its own. Every row gives
-    one row, also a repeated one or one without an id. Other columns are ignored, and an empty table gives an empty
-    result.
+    Pages are read whole, however deeply they nest, and null or empty html gives ''. A page without a host is read on
+    its own. Every row gives one row, also a repeated one or one without an id. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     by_host = write_scratch_table(infer_wrappers(pages)) if known_wrappers is None else known_wrappers
     hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))

@@ -1,20 +1,20 @@
 """A page as a well-nested stream of block tags and texts, ready for alignment.
 
 Inline markup is dissolved into the text around it, and missing end tags are supplied. An element's label is its tag,
-its first class or else its id, and a mark if the markup calls it page furniture or content.
+its first class or else its id, and a mark if the markup calls it page furniture or content, or only hints at furniture.
 """
 
 import html
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import xxhash
 
-from rollbook.llm.wrappers import TEXT, Term
+from rollbook.llm.wrappers import TEXT, Term, at_any_depth
 
-FURNITURE, CONTENT = "!", "@"
+FURNITURE, DOUBTFUL, CONTENT = "!", "~", "@"
 ROOT = "body"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,14 +38,26 @@ _ENDED_BY = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 
-# Words in a class, id or role that name menus, page frames, adverts, notices, widgets and reader comments.
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pager pagination toolbar topbar search "
-    "masthead footer foot contentinfo copyright sidebar side aside complementary widget "
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo "
-    "cookie cookies consent gdpr notice alert popup modal dialog newsletter subscribe signup login "
-    "share sharing social related recommended comment comments reply replies respond discussion "
-    "werbung anzeige kommentar kommentare publicidad comentario comentarios commentaire commentaires".split()
+# Words in a class, id or role that name reader comments, and those that name menus, page frames, adverts and widgets.
+_COMMENT_WORDS = frozenset(
+    "comment comments kommentar kommentare comentario comentarios commentaire commentaires".split()
+)
+_PLAIN_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "nav navbar breadcrumb breadcrumbs pager pagination toolbar topbar "
+    "masthead footer contentinfo sidebar aside complementary widget "
+    "ad ads advert adverts advertisement banner sponsor sponsored promo werbung anzeige publicidad "
+    "cookie cookies gdpr popup modal newsletter subscribe signup login share sharing reply replies respond".split()
+)
+# Words that name such things too, but may as well be the subject of a part of an article.
+_EVERYDAY_WORDS = frozenset(
+    "navigation menu search foot copyright side advertising consent notice alert dialog "
+    "social related recommended discussion".split()
+)
+_FURNITURE_WORDS = _PLAIN_FURNITURE_WORDS | _EVERYDAY_WORDS
+# Words that say only where a box stands or what it lists, and so make no subject of a furniture word.
+_BOX_WORDS = frozenset(
+    "area bar block box container form list panel section slot wrap wrapper "
+    "top bottom left right main page site articles links post posts".split()
 )
 
 _TOKEN = re.compile(
@@ -60,12 +72,28 @@ _TELLING_ATTRIBUTE = re.compile(r"(?i)\b(?:class|id|role|style|hidden|itemprop)\
 # A reference far beyond Unicode, which Python would refuse to read as a number.
 _LONG_NUMBER = re.compile("&#[0-9]{100,};?")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Deeper elements still end blocks and lose no text, but add no level to the wrapper.
-_MAX_DEPTH = 48
+# The longest blocks that make up this share of a page's prose tell which article it is.
+_CARRYING_SHARE = 0.8
 
 
 def tag_of(label: str) -> str:
-    return label.partition(" ")[0].rstrip(FURNITURE + CONTENT)
+    return label.partition(" ")[0].rstrip(FURNITURE + DOUBTFUL + CONTENT)
+
+
+def _words(names: str) -> set[str]:
+    roles = (name for name in names.split() if not name.startswith(("tag-", "category-")))
+    return {word.lower() for role in roles for word in _WORD.findall(role)}
+
+
+def _mark_by_names(tag: str, classes: set[str], anchor: set[str], in_article: bool) -> str:
+    """FURNITURE if the words of a class or id leave no doubt, and DOUBTFUL if they might name a subject instead."""
+    if not (classes | anchor) & _FURNITURE_WORDS:
+        return ""
+    may_be_text = in_article or tag in PROSE or tag == "section"
+    telling = _PLAIN_FURNITURE_WORDS if may_be_text else _FURNITURE_WORDS
+    # An id is often a heading's own words, kept as the target of links.
+    names_box = anchor & _COMMENT_WORDS or (anchor & telling and anchor <= _FURNITURE_WORDS | _BOX_WORDS)
+    return FURNITURE if names_box or classes & (telling if tag in _BLOCKS else _FURNITURE_WORDS) else DOUBTFUL
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
@@ -73,16 +101,16 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
     if tag not in _TELLING_TAGS and not _TELLING_ATTRIBUTE.search(attributes):
         return tag, ""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    roles = (name for name in names if not name.startswith(("tag-", "category-")))
-    words = {word.lower() for role in roles for word in _WORD.findall(role)}
+    given = [values.get(name, "") for name in ("class", "id", "role")]
+    names, (classes, anchor, role) = " ".join(given).split(), map(_words, given)
     name = " ".join([tag, *_WORD.findall(names[0])]) if names else tag
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_page_header = (tag == "header" or "header" in words) and not in_article
-    if tag in _FURNITURE_BLOCKS or is_hidden or is_page_header or words & _FURNITURE_WORDS:
+    is_page_header = (tag == "header" or "header" in classes | anchor) and not in_article
+    if tag in _FURNITURE_BLOCKS or is_hidden or is_page_header or role & _FURNITURE_WORDS:
         return name, FURNITURE
+    mark = _mark_by_names(tag, classes, anchor, in_article)
     is_content = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
-    return name, CONTENT if is_content else ""
+    return name, CONTENT if is_content and mark != FURNITURE else mark
 
 
 class _Open(NamedTuple):
@@ -97,7 +125,7 @@ class _Open(NamedTuple):
 class _Reader:
     def __init__(self):
         self.stack, self.depths = [_Open(ROOT, ROOT, [], False)], defaultdict(list)
-        self.texts, self.parts, self.link_chars, self.in_link = [], [], 0, False
+        self.texts, self.headlines, self.parts, self.link_chars, self.in_link = [], [], [], 0, False
 
     def text(self, raw: str) -> None:
         if raw and not self.stack[-1].is_muted:
@@ -111,9 +139,9 @@ class _Reader:
         self.in_link = "href" in attributes.lower() if tag == "a" else self.in_link
         name, mark = _describe(tag, attributes, bool(self.depths["article"] or self.depths["main"]))
         parent, is_muted = self.stack[-1], mark == FURNITURE or tag in _SILENT
-        if is_block and len(self.stack) < _MAX_DEPTH:
+        if is_block:
             opened = _Open(tag, name + mark, [], parent.is_muted)
-        elif is_block or ((is_muted or self.depths[tag]) and not attributes.endswith("/")):
+        elif (is_muted or self.depths[tag]) and not attributes.endswith("/"):
             opened = _Open(tag, None, parent.children, parent.is_muted or is_muted)
         else:
             return
@@ -137,8 +165,8 @@ class _Reader:
         if "  " in text or not text.isprintable():
             text = " ".join(text.split())
         if text:
-            sizes = 1, len(text), min(self.link_chars, len(text))
-            self.stack[-1].children.append(Term(TEXT, (), False, False, _digest(text), (), *sizes, (len(self.texts),)))
+            digest, sizes = text_digest(text), (1, len(text), min(self.link_chars, len(text)))
+            self.stack[-1].children.append(Term(TEXT, (), False, False, digest, *sizes, {}, (len(self.texts),)))
             self.texts.append(text)
         self.parts, self.link_chars = [], 0
 
@@ -150,7 +178,9 @@ class _Reader:
             self.depths[tag].pop()
             if label and children:
                 digest = hash(tuple(child.digest for child in children))
-                self.stack[-1].children.append(Term(label, children, digest=digest))
+                self.stack[-1].children.append(Term(label, children, False, False, digest, 1))
+                if tag == "h1":
+                    self.headlines.append(digest)
 
     def _innermost(self, tags: Iterable[str]) -> int:
         """The place on the stack of the innermost open element with one of the tags, or 0."""
@@ -166,7 +196,7 @@ class _Reader:
                 self.close_from(ended)
 
 
-def _digest(text: str) -> int:
+def text_digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode())
 
 
@@ -174,7 +204,7 @@ def text_slots(term: Term, skip_furniture: bool = False) -> list[Term]:
     """The text slots inside a term, outermost first."""
     terms = [term]
     for found in terms:
-        if not (skip_furniture and found.label.endswith(FURNITURE)):
+        if not (skip_furniture and found.label.endswith((FURNITURE, DOUBTFUL))):
             terms += found.children
     return [found for found in terms if found.label == TEXT]
 
@@ -183,30 +213,47 @@ def _prose_chars(slots: Iterable[Term]) -> int:
     return sum(slot.n_chars - slot.n_link_chars for slot in slots)
 
 
-def holds(term: Term, tags: Collection[str]) -> bool:
-    """Whether the term is, or has inside it, an element with one of the tags."""
-    return tag_of(term.label) in tags or any(holds(child, tags) for child in term.children)
+def _unframed(term: Term, page_chars: int) -> tuple[Term, bool, int]:
+    """Take the mark off a form or a ``with-sidebar`` box that frames the headline and most of the text.
 
+    Also tells whether the term holds the headline, and how much prose.
+    """
+    if not term.children:
+        return term, False, _prose_chars([term])
+    children, headed, sizes = zip(*[_unframed(child, page_chars) for child in term.children])
+    is_headed = any(headed) or tag_of(term.label) in ("h1", "main")
+    if is_headed and 2 * sum(sizes) > page_chars:
+        label = term.label if tag_of(term.label) == "header" else term.label.rstrip(FURNITURE + DOUBTFUL)
+        term = term._replace(label=label, children=children)
+    return term, is_headed, sum(sizes)
 
-def _unmark_frames(term: Term, page_chars: int) -> Term:
-    """Take the furniture mark off a form or a ``with-sidebar`` box that frames the headline and most of the text."""
-    if not holds(term, ("h1", "main")) or 2 * _prose_chars(text_slots(term)) <= page_chars:
-        return term
-    label = term.label if tag_of(term.label) == "header" else term.label.removesuffix(FURNITURE)
-    return term._replace(label=label, children=[_unmark_frames(child, page_chars) for child in term.children])
 
+def _article_hash(headlines: Iterable[int], prose: Iterable[Term]) -> int:
+    """A hash that copies and slight revisions of an article share: of its headline and the blocks that carry it."""
+    carrying, remaining = [*headlines], _CARRYING_SHARE * _prose_chars(prose)
+    for size, digest in sorted([(slot.n_chars - slot.n_link_chars, slot.digest) for slot in prose], reverse=True):
+        if remaining <= 0:
+            break
+        carrying.append(digest)
+        remaining -= size
+    return hash(tuple(carrying)) & 0xFFFFFFFF
 
-def _witnessed(term: Term, witnesses: tuple[int], keep_blocks: bool) -> Term:
+
+def _finished(term: Term, witnesses: tuple[int] | None) -> Term:
+    """The term without what its furniture holds and, given witnesses, with texts tallied in place of block numbers."""
     if term.label == TEXT:
-        return Term(TEXT, (), False, False, term.digest, witnesses, *term[6:9], term.blocks if keep_blocks else ())
+        return Term(*term[:8], {term.digest: (1, witnesses)}) if witnesses else term
     # Nothing inside furniture is ever extracted, and its label and digest are all that aligns it with its siblings.
-    if term.label.endswith(FURNITURE):
-        return Term(term.label, digest=term.digest)
-    return Term(term.label, [_witnessed(child, witnesses, keep_blocks) for child in term.children], digest=term.digest)
+    children = () if term.label.endswith(FURNITURE) else [_finished(child, witnesses) for child in term.children]
+    return Term(term.label, children, False, False, term.digest, 1)
 
 
+@at_any_depth
 def read_page(markup: str | None, keep_blocks: bool = True) -> tuple[Term, list[str]]:
-    """The wrapper that matches just this page, and the page's blocks of text, which its slots name by number."""
+    """The wrapper that matches just this page, and the page's blocks of text.
+
+    With ``keep_blocks`` its slots name the blocks by number, for reading. Without, they tally them, for inference.
+    """
     markup, reader, at = (markup or "").removeprefix("\ufeff"), _Reader(), 0
     for token in _TOKEN.finditer(markup):
         if at < token.start():
@@ -226,8 +273,6 @@ def read_page(markup: str | None, keep_blocks: bool = True) -> tuple[Term, list[
     page = Term(ROOT, reader.stack[0].children)
     page_chars, prose = _prose_chars(text_slots(page)), text_slots(page, skip_furniture=True)
     if 2 * _prose_chars(prose) < page_chars:
-        page = _unmark_frames(page, page_chars)
+        page = _unframed(page, page_chars)[0]
         prose = text_slots(page, skip_furniture=True)
-    # Copies of one article count as one witness, however their menus and adverts differ.
-    witness = hash(tuple(slot.digest for slot in prose)) & 0xFFFFFFFF
-    return _witnessed(page, (witness,), keep_blocks), reader.texts
+    return _finished(page, None if keep_blocks else (_article_hash(reader.headlines, prose),)), reader.texts

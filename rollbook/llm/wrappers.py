@@ -6,16 +6,21 @@ slot. Tags that differ become a repeated group if they continue their neighbours
 """
 
 import json
+import sys
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from difflib import SequenceMatcher
+from functools import wraps
 from itertools import groupby
 from typing import NamedTuple
 
 TEXT, GROUP = "#text", "#group"
 
-# This many pages with different content must agree on a text before it counts as part of the site's template.
-WITNESSES = 3
+# A slot remembers about this many of its commonest texts, and for each this many of the articles that showed it.
+_TALLIED_TEXTS, WITNESSES_KEPT = 24, 8
+
+# For the hash of a text, how often it occurred and the hashes of some articles in which it did.
+Tally = Mapping[int, tuple[int, Sequence[int]]]
 
 
 class Term(NamedTuple):
@@ -25,41 +30,80 @@ class Term(NamedTuple):
     children: Sequence["Term"] = ()
     optional: bool = False
     repeated: bool = False
-    # A hash of the term's text while all occurrences agree on it, and hashes of a few pages that showed it.
+    # A hash of the term's text while all occurrences agree on it.
     digest: int | None = None
-    witnesses: Sequence[int] = ()
-    # What a slot has matched so far.
+    # What the term has matched so far.
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
+    texts: Tally = {}
     # The numbers of the blocks that a slot matches on the page being read.
     blocks: Sequence[int] = ()
 
 
-def generalise(one: Term, other: Term) -> Term:
-    """A term that matches whatever either of two terms with the same label matches."""
+def at_any_depth(walk: Callable) -> Callable:
+    """Let a walk over terms recurse as deeply as a page nests its elements.
+
+    Calls between Python functions take nothing from the native stack. So a walk must recurse directly or in a list
+    comprehension, and never through ``map`` or a generator.
+    """
+
+    @wraps(walk)
+    def unlimited(*arguments, **options):
+        limit = sys.getrecursionlimit()
+        sys.setrecursionlimit(2**30)
+        try:
+            return walk(*arguments, **options)
+        finally:
+            sys.setrecursionlimit(limit)
+
+    return unlimited
+
+
+def _summed(one: Tally, other: Tally) -> Tally:
+    if not (one and other):
+        return one or other
+    tally = {**one, **other}
+    for digest in one.keys() & other.keys():
+        (count, witnesses), (more, further) = one[digest], other[digest]
+        tally[digest] = count + more, sorted({*witnesses, *further})[:WITNESSES_KEPT]
+    if len(tally) <= 2 * _TALLIED_TEXTS:
+        return tally
+    return dict(sorted(tally.items(), key=lambda entry: (-entry[1][0], entry[0]))[:_TALLIED_TEXTS])
+
+
+def _merged(one: Term, other: Term) -> Term:
     # A group's members have no order. Aligning them could nest a group in a group, where no page would find its slots.
     if one.label == GROUP:
         return _repetition([one, other], one.optional or other.optional)
-    agree = one.digest is not None and one.digest == other.digest
     return Term(
         one.label,
         _align(one.children, other.children) if one.children or other.children else (),
         one.optional or other.optional,
         one.repeated or other.repeated,
-        one.digest if agree else None,
-        sorted({*one.witnesses, *other.witnesses})[:WITNESSES] if agree else (),
+        one.digest if one.digest == other.digest else None,
         one.n_blocks + other.n_blocks,
         one.n_chars + other.n_chars,
         one.n_link_chars + other.n_link_chars,
+        _summed(one.texts, other.texts),
         (*one.blocks, *other.blocks),
     )
 
 
+@at_any_depth
+def generalise(one: Term, other: Term) -> Term:
+    """A term that matches whatever either of two terms with the same label matches."""
+    return _merged(one, other)
+
+
+def _merged_pairs(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
+    return [_merged(one, other) for one, other in zip(left, right)]
+
+
 def _generalise_all(terms: Sequence[Term]) -> Term:
     if len(terms) == 1:
         return terms[0]
-    return generalise(_generalise_all(terms[: len(terms) // 2]), _generalise_all(terms[len(terms) // 2 :]))
+    return _merged(_generalise_all(terms[: len(terms) // 2]), _generalise_all(terms[len(terms) // 2 :]))
 
 
 def members(terms: Sequence[Term]) -> list[Term]:
@@ -85,7 +129,7 @@ def _same_constant(one: Term, other: Term) -> bool:
 def _align_runs(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     """Align two runs of kindred terms. Fixed text at their ends stays apart from a repetition between."""
     if [term.label for term in left] == [term.label for term in right]:
-        return list(map(generalise, left, right))
+        return _merged_pairs(left, right)
     head, tail, shortest = 0, 0, min(len(left), len(right))
     while head < shortest and _same_constant(left[head], right[head]):
         head += 1
@@ -95,8 +139,8 @@ def _align_runs(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     mismatch = [*sides[0], *sides[1]]
     optional = any(all(term.optional for term in side) for side in sides)
     middle = mismatch[0]._replace(optional=True) if len(mismatch) == 1 else _repetition(mismatch, optional)
-    ends = left[len(left) - tail :], right[len(right) - tail :]
-    return [*map(generalise, left[:head], right[:head]), middle, *map(generalise, *ends)]
+    ends = _merged_pairs(left[len(left) - tail :], right[len(right) - tail :])
+    return [*_merged_pairs(left[:head], right[:head]), middle, *ends]
 
 
 def _roll_up(terms: list[Term]) -> list[Term]:
@@ -128,9 +172,9 @@ def _continues(term: Term, labels: set[str]) -> bool:
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
     if len(left) == len(right) == 1 and left[0].label == right[0].label:
-        return [generalise(left[0], right[0])]
+        return [_merged(left[0], right[0])]
     if [term.label for term in left] == [term.label for term in right]:
-        return list(map(generalise, left, right))
+        return _merged_pairs(left, right)
     grouped = {member.label for term in (*left, *right) if term.label == GROUP for member in term.children}
 
     def runs(terms: Sequence[Term]) -> tuple[list[str], list[list[Term]]]:
@@ -145,16 +189,18 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> list[Term]:
         for outcome, a, a_end, b, b_end in SequenceMatcher(None, left_kinds, right_kinds).get_opcodes():
             ours, theirs = left_runs[a:a_end], right_runs[b:b_end]
             pairs += zip(ours, theirs) if outcome == "equal" else ((run, []) for run in ours + theirs)
-    return _roll_up([term for pair in pairs for term in _align_runs(*pair)])
+    return _roll_up([term for ours, theirs in pairs for term in _align_runs(ours, theirs)])
 
 
-def _paths(term: Term, above: tuple = ()) -> Iterator[tuple]:
-    """The labels that lead down to each term. Only terms with the same path are ever aligned."""
-    yield (path := (*above, term.label))
-    for child in members(term.children):
-        yield from _paths(child, path)
+def _paths(wrapper: Term) -> Iterator[int]:
+    """A hash of the labels that lead down to each term. Only terms with the same path are ever aligned."""
+    waiting = [(0, wrapper)]
+    for above, term in waiting:
+        yield (path := hash((above, term.label)))
+        waiting += ((path, child) for child in members(term.children))
 
 
+@at_any_depth
 def narrower(wrapper: Term) -> Callable[[Term], Term]:
     """A function from a page to the part of the wrapper that bears on it, so that it does not pay for other layouts.
 
@@ -163,9 +209,9 @@ def narrower(wrapper: Term) -> Callable[[Term], Term]:
     """
     counts = Counter(_paths(wrapper))
 
-    def prepare(term: Term, above: tuple) -> Callable[[set], Term] | None:
-        path, children = above if term.label == GROUP else (*above, term.label), term.children
-        optional = {(*path, child.label): at for at, child in enumerate(children) if child.optional}
+    def prepare(term: Term, above: int) -> Callable[[set], Term] | None:
+        path, children = above if term.label == GROUP else hash((above, term.label)), term.children
+        optional = {hash((path, child.label)): at for at, child in enumerate(children) if child.optional}
         lone = {own: at for own, at in optional.items() if counts[own] == 1}
         inner = [prepare(child, path) for child in children]
         if not lone and not any(inner):
@@ -179,19 +225,26 @@ def narrower(wrapper: Term) -> Callable[[Term], Term]:
 
         return narrow
 
-    narrow_all = prepare(wrapper, ())
-    return lambda page: narrow_all(set(_paths(page))) if narrow_all else wrapper
+    narrow_all = prepare(wrapper, 0)
+    return at_any_depth(lambda page: narrow_all(set(_paths(page))) if narrow_all else wrapper)
 
 
-def to_json(wrapper: Term) -> str:
-    return json.dumps(wrapper, separators=(",", ":"))
+def to_json(wrapper: Term, min_witnesses: int = 0) -> str:
+    """The terms as one flat list, each ahead of what it holds. Texts seen in too few articles are left out."""
+    rows, waiting = [], [wrapper]
+    while waiting:
+        term = waiting.pop()
+        texts = [entry for entry in sorted(term.texts.items()) if len(entry[1][1]) >= min_witnesses]
+        rows.append(term._replace(children=len(term.children), texts=texts))
+        waiting += reversed(term.children)
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def from_json(text: str) -> Term:
-    def build(values: list) -> Term:
-        return Term(values[0], list(map(build, values[1])), *values[2:])
-
-    return build(json.loads(text))
+    built = []
+    for flat in map(Term._make, reversed(json.loads(text))):
+        built.append(flat._replace(children=[built.pop() for _ in range(flat.children)], texts=dict(flat.texts)))
+    return built.pop()
 
 
 def to_pattern(term: Term) -> str:
