@@ -27,8 +27,6 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Unicode has no letter beyond this code point.
 _LAST_LETTER = 0x33FFF
 _OTHER, _MARK, _LETTER = range(3)
-# With four centroids each, this bounds the broadcast model at 256 MB.
-_MAX_LANGUAGES = 256
 _TEXTS_PER_CENTROID = 20
 _LLOYD_STEPS = 8
 
@@ -136,22 +134,21 @@ def _fit_idf(labelled: DataFrame, n_texts: int, character_kinds: np.ndarray) ->
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample_vectors(labelled: DataFrame, sizes: dict[str, int], limit: int, model: LanguageModel) -> DataFrame:
-    """The vectors of at most ``limit`` texts per language, chosen by a hash of the text and grouped by language."""
+def _sample_vectors(labelled: DataFrame, limit: int, model: LanguageModel) -> DataFrame:
+    """The vectors of each language's ``limit`` distinct texts of lowest hash, grouped by language."""
 
     def vectorise(rows: Iterator[tuple]) -> Iterator[tuple]:
         for language, draw, text in rows:
             if counts := _ngram_counts(text, model.character_kinds):
                 yield language, draw, counts[0].tobytes(), _unit_weights(counts, model.idf).tobytes()
 
-    # Thinning at the scan keeps all but about twice the sample out of the shuffle.
-    rates = F.create_map(*(F.lit(item) for language, size in sizes.items() for item in (language, 2 * limit / size)))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    thinned = labelled.select("lang", draw.alias("draw"), "text").where(F.col("draw") < rates[F.col("lang")]).distinct()
-    vectors = map_rows(thinned, vectorise, "lang string, draw double, buckets binary, weights binary")
+    # The sample is drawn on hashes alone, which keeps all other texts out of the shuffle.
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("draw"), "text")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = vectors.withColumn("rank", rank).where(F.col("rank") <= limit)
-    return sample.sortWithinPartitions("lang", "draw").select("lang", "buckets", "weights")
+    lowest = drawn.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
+    texts = drawn.join(F.broadcast(lowest), ["lang", "draw"], "left_semi").distinct()
+    vectors = map_rows(texts, vectorise, "lang string, draw long, buckets binary, weights binary")
+    return vectors.repartition("lang").sortWithinPartitions("lang", "draw").select("lang", "buckets", "weights")
 
 
 def _fit_centroids(sample: DataFrame, per_language: int) -> tuple[np.ndarray, list[str]]:
@@ -186,21 +183,27 @@ def _fit_usual_cosines(labelled: DataFrame, model: LanguageModel) -> dict[str, t
     return usual
 
 
-def fit_languages(docs: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 1000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, centroids_per_language: int = 4, texts_per_language: int = 1000, max_languages: int = 256
+) -> LanguageModel:
     """Learn the languages of ``docs`` from its text and lang columns alone, ignoring rows where either is null.
 
-    Centroids are clustered from at most ``texts_per_language`` distinct texts of each language. Document
-    frequencies and the cosines that rejection is measured against come from all the rows.
+    Centroids are clustered from at most ``texts_per_language`` distinct texts of each language, so every language with
+    a letter in any text gets one, however often its rows repeat. Document frequencies and the cosines that rejection
+    is measured against come from all the rows, repeats included. An empty table gives a model that knows no language.
+
+    Each centroid adds 256 KB to the broadcast model. More than ``max_languages`` labels are therefore refused, which
+    also catches a lang column that holds something else.
     """
     labelled = docs.select("lang", "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"The lang column holds more than {_MAX_LANGUAGES} languages")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise ValueError(f"The lang column holds more than max_languages = {max_languages} values")
     kinds = _character_kinds()
     model = LanguageModel(kinds, _fit_idf(labelled, sum(sizes.values()), kinds), np.zeros((_N_BUCKETS, 0)), [], {})
     if not sizes:
         return model
-    sample = _sample_vectors(labelled, sizes, texts_per_language, model)
+    sample = _sample_vectors(labelled, texts_per_language, model)
     centroids, languages = _fit_centroids(sample, centroids_per_language)
     model = model._replace(centroids=centroids, languages=languages)
     return model._replace(usual_cosines=_fit_usual_cosines(labelled, model))

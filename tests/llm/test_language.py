@@ -1,5 +1,7 @@
+import re
 import zlib
 
+import numpy as np
 import pytest
 
 from rollbook.llm import queries
@@ -60,6 +62,49 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert {row["lang_pred"] for row in rows_of(identify_languages(docs, fit_languages(docs)))} == {"xx"}
 
 
+def test_a_language_of_few_texts_repeated_very_often_is_learned_and_kept(spark):
+    few = documents(spark, [(n, prose(n, 8, "greek"), "gg") for n in range(5)])
+    repeated = few.selectExpr("*", "explode(sequence(1, 20000)) AS copy").drop("copy")
+    varied = documents(spark, [(n, prose(n, 40), "aa") for n in range(50)])
+    fitted = fit_languages(repeated.union(varied))
+    assert {*fitted.languages} == {"aa", "gg"} and drop_unidentified(few, fitted).count() == 5
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(few.union(varied), max_languages=1)
+
+
+def dense_counts(text):
+    spaced, counts = " " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower())), np.zeros(1 << 16)
+    for start in range(len(spaced)):
+        state = 0
+        for length, character in enumerate(spaced[start : start + 4], 1):
+            state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+            counts[state >> 16] += length > 1
+    return counts
+
+
+def test_scores_equal_dense_tf_idf_and_nearest_centroid(spark):
+    styles = ["aa", "bb", "greek"]
+    rows = [(n, f"{prose(n, 5 + n, own)}, {prose(n, n % 9, styles[n % 2])}!", own) for n, own in enumerate(styles * 20)]
+    counts = np.array([dense_counts(text) for _, text, _ in rows])
+    idf = 1 + np.log((1 + 45) / (1 + (counts[:45] > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centroids = np.array([vectors[first:45:3].sum(axis=0) for first in range(3)])
+    cosines = vectors @ centroids.T / np.linalg.norm(centroids, axis=1)
+
+    fitted = fit_languages(documents(spark, rows[:45]), centroids_per_language=1)
+    found = rows_of(identify_languages(documents(spark, rows), fitted).orderBy("doc_id"))
+    assert [row["lang_pred"] for row in found] == [styles[best] for best in cosines.argmax(axis=1)]
+    assert [row["score"] for row in found] == pytest.approx(cosines.max(axis=1), abs=2e-5)
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    docs = queries.read_corpus_table(spark, small_dir, "documents")
+    relabelled = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'zz', lang) AS lang")
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(queries.language_id(spark, str(tmp_path)), queries.language_id(spark, small_dir))
+
+
 def test_empty_table(spark):
     blank = fit_languages(documents(spark, []))
     assert identify_languages(documents(spark, []), blank).count() == 0
