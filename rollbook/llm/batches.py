@@ -51,8 +51,8 @@ def _columns(rows: Sequence[tuple], fields: pa.Schema) -> list[pa.Array]:
     return [_to_arrow(values, field.type) for values, field in zip(zip(*rows), fields, strict=True)]
 
 
-def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], result: str) -> DataFrame:
-    """The rows that ``step`` yields for the rows of each partition, as tuples, under the DDL schema ``result``.
+def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], result: str) -> DataFrame:
+    """The rows that ``step`` yields, as tuples, for the ``slices`` of each partition, under the DDL schema ``result``.
 
     An empty partition does not call ``step``, and so does not pay for its set-up.
     """
@@ -60,9 +60,9 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]],
     fields = to_arrow_schema(result_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in slices(batches) for row in zip(*(column.to_pylist() for column in part.columns)))
-        first, waiting, size = next(rows, None), [], 0
-        for row in step(chain([first], rows)) if first else ():
+        parts = slices(batches)
+        first, waiting, size = next(parts, None), [], 0
+        for row in step(chain([first], parts)) if first else ():
             waiting.append(row)
             size += sum(len(value) for value in row if isinstance(value, (str, bytes, np.ndarray)))
             if len(waiting) == _ROWS_PER_BATCH or size > _SLICE_BYTES:
@@ -74,6 +74,15 @@ def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]],
     return df.mapInArrow(run, result_schema)
 
 
+def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], result: str) -> DataFrame:
+    """``map_batches`` for a step that takes rows as tuples too."""
+
+    def on_rows(parts: Iterator[pa.RecordBatch]) -> Iterable[tuple]:
+        return step(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+
+    return map_batches(df, on_rows, result)
+
+
 def _numbered(df: DataFrame) -> DataFrame:
     """``mapInArrow`` cannot address a column that has a dot in its name."""
     return df.toDF(*(f"column_{number}" for number in range(len(df.columns))))

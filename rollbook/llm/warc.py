@@ -11,18 +11,23 @@ import hashlib
 import io
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import filesystem
 from rollbook.functions.text import or_empty
-from rollbook.llm.batches import map_rows
+from rollbook.llm.batches import map_batches, map_rows
+from rollbook.operators.pruning import mark_possible, possibly_among
 from rollbook.operators.skew import salted_join
-from rollbook.runtime import write_scratch_table
+from rollbook.runtime import fits_broadcast, write_scratch_table
 
 RESPONSE, REVISIT = "response", "revisit"
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -30,6 +35,9 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_ID = "Rollbook-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
+# Spark starts a new file after a number of rows, so records are packed into this many rows of about equal size.
+_ROWS_PER_FILE = 64
+_NOT_GZ = "[!_.]*{[!z],[!g]z,[!.]gz}"
 _PAYLOAD_COLUMNS = ("payload_bytes", "payload_digest", "payload")
 _RECORDS = (
     "archive string, record_id string, record_type string, page_id long, url string, date string, refers_to_id string, "
@@ -75,34 +83,60 @@ def _record(page: dict, digest: str, size: int, http: bytes | None, payload: byt
     return "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _gzip_less_last_byte(record: bytes, level: int) -> bytes:
-    """A gzip member without its closing zero byte, which Spark's text writer puts back as the line separator.
+def _rows_of_files(members: Iterable[bytes], bytes_per_file: int) -> Iterator[bytes]:
+    """Gzip members in rows without their closing zero byte, which Spark's text writer puts back as the line separator.
 
     A member ends with its length, whose top byte is zero below 16 MiB. A longer one is followed by an empty member.
+    Empty members also stand in for the rows that a file has no room for after a very large record.
     """
-    member = gzip.compress(record, level, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+    empty, row, n_rows, n_bytes = gzip.compress(b"", mtime=0), [], 0, 0
+    for member in members:
+        row += (member, empty) if member[-1] else (member,)
+        n_bytes += len(member)
+        while n_rows < min(n_bytes * _ROWS_PER_FILE // bytes_per_file, _ROWS_PER_FILE):
+            yield b"".join(row or [empty])[:-1]
+            row, n_rows = [], n_rows + 1
+        if n_rows == _ROWS_PER_FILE:
+            n_rows = n_bytes = 0
+    if row:
+        yield b"".join(row)[:-1]
+
+
+def _responses(captures: DataFrame, headers: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The captures whose identity is not among those of ``revisits``, nearly all of them straight from the scan.
+
+    A Bloom filter of the revisits clears all but a few responses. The headers tell which, and a second filter picks
+    those out again. Only what passes that one is joined.
+    """
+    if fits_broadcast(revisits):
+        return captures.join(revisits, "identity", "left_anti")
+    cleared = mark_possible(captures, revisits, "identity", "is_suspect").where("NOT is_suspect").drop("is_suspect")
+    suspects = possibly_among(headers.select("identity"), revisits, "identity")
+    mistaken = write_scratch_table(suspects.join(revisits, "identity", "left_anti"))
+    return cleared.unionByName(possibly_among(captures, mistaken, "identity").join(mistaken, "identity", "left_semi"))
 
 
 def _with_originals(captures: DataFrame, min_payload_bytes: int) -> DataFrame:
     """Each capture with its digest and length, and with either its payload or the original page that it revisits."""
-    captures = captures.withColumnRenamed("payload_digest", "digest")
-    captures = captures.withColumn("page", F.struct("page_id", "url", "date"))
-    by_digest = captures.where(F.col("payload_bytes") >= min_payload_bytes).groupBy("digest")
-    repeated = by_digest.agg(F.max("page").alias("original"), F.count("*").alias("n_pages")).where("n_pages > 1")
-    marked = salted_join(captures, write_scratch_table(repeated.drop("n_pages")), ["digest"], "left", salt_by=["page"])
-    is_revisit = F.col("original") != F.col("page")
-    stored = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload")
-    original = F.when(is_revisit, F.col("original")).alias("original")
-    return marked.select("page", "digest", "payload_bytes", "http_headers", stored, original)
-
-
-def _write(records: DataFrame, path: str, records_per_file: int, compression_level: int) -> None:
+    identity = F.struct(F.struct("page_id", "url", "date").alias("page"), F.col("payload_digest").alias("digest"))
+    captures = captures.select(identity.alias("identity"), "payload_bytes", "http_headers", "payload")
+    headers = write_scratch_table(captures.drop("payload"))
+    large = headers.where(F.col("payload_bytes") >= min_payload_bytes).select("*", "identity.*")
+    repeated = large.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1")
+    marked = salted_join(large, write_scratch_table(repeated), ["digest"], salt_by=["page"]).where("original != page")
+    revisits = write_scratch_table(marked.select(*headers.columns, "original"))
+    records = _responses(captures, headers, revisits.select("identity")).unionByName(revisits, allowMissingColumns=True)
+    stored = F.coalesce("payload", F.lit(b"")).alias("payload")
+    return records.select("identity.*", "payload_bytes", "http_headers", stored, "original")
+
+
+def _write(records: DataFrame, path: str, bytes_per_file: int, compression_level: int) -> None:
     def serialise(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((_gzip_less_last_byte(_record(*row), compression_level),) for row in rows)
+        members = (gzip.compress(_record(*row), compression_level, mtime=0) for row in rows)
+        return zip(_rows_of_files(members, bytes_per_file))
 
-    members = map_rows(records, serialise, "member binary")
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    members = map_rows(records, serialise, "members binary")
+    writer = members.select(F.col("members").cast("string")).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.text(path, compression="none", lineSep="\0")
     filesystem.change_suffixes(records.sparkSession, path, ".txt", ".warc.gz")
 
@@ -112,7 +146,7 @@ def write_archives(
     path: str,
     min_payload_bytes: int = 1000,
     date: str = UNKNOWN_DATE,
-    records_per_file: int = 5000,
+    bytes_per_file: int = 64 << 20,
     compression_level: int = 3,
 ) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) as ``.warc.gz`` files in the new folder ``path``.
@@ -121,6 +155,7 @@ def write_archives(
     the page with the largest id, then the largest url, is the response, and the others revisit it. A null id ranks
     lowest and is left out of the headers, and a null url is written as about:blank. A row that is repeated whole
     gives the same record again. Other columns are ignored, and an empty table gives a folder without records.
+    A file ends with the record that takes it to ``bytes_per_file``.
     """
     payload = or_empty("html").cast("binary")
     captures = pages.select(
@@ -132,7 +167,7 @@ def write_archives(
         F.sha1(payload).alias("payload_digest"),
         payload.alias("payload"),
     )
-    _write(_with_originals(captures, min_payload_bytes), path, records_per_file, compression_level)
+    _write(_with_originals(captures, min_payload_bytes), path, bytes_per_file, compression_level)
 
 
 def _parse(stream: BinaryIO, archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -153,10 +188,33 @@ def _parse(stream: BinaryIO, archive: str) -> Iterator[tuple[dict[str, str], byt
         yield headers, block
 
 
-def _read_records(files: Iterator[tuple]) -> Iterator[tuple]:
-    for archive, content in files:
-        stream = io.BytesIO(content)
-        if content.startswith(b"\x1f\x8b"):
+class _Rejoined(io.RawIOBase):
+    """A file again, from pieces that had a line feed between each two."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self.pieces, self.current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (size := self.current.readinto(buffer)) and (piece := next(self.pieces, None)) is not None:
+            self.current = io.BytesIO(b"\n" + piece)
+        return size
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The lines that a batch has of each archive, joined."""
+    for batch in batches:
+        archives = pc.run_end_encode(batch["archive"])
+        lines = pa.ListArray.from_arrays([0, *archives.run_ends.to_pylist()], batch["line"])
+        yield from zip(archives.values.to_pylist(), pc.binary_join(lines, b"\n").to_pylist())
+
+
+def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for archive, pieces in groupby(_pieces(batches), itemgetter(0)):
+        stream = io.BufferedReader(_Rejoined(map(itemgetter(1), pieces)), 1 << 16)
+        if stream.peek(2).startswith(b"\x1f\x8b"):
             stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
         for headers, block in _parse(stream, archive):
             kind, page_id = headers.get("warc-type"), headers.get(_PAGE_ID.lower())
@@ -173,10 +231,20 @@ def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
     """The response and revisit records of the plain or gzipped WARC files in one or more folders.
 
     payload, payload_bytes and payload_digest (hexadecimal SHA-1) come from the stored bytes, and are null for a
-    revisit. A damaged archive fails the read. A task holds one compressed file at a time, of at most 2 GB.
+    revisit. A damaged archive fails the read. Files are streamed, so a task's memory follows the records and a file
+    may have any size.
     """
-    files = spark.read.format("binaryFile").load(list(map(filesystem.literal, paths)))
-    return map_rows(files.select("path", "content"), _read_records, _RECORDS)
+
+    def lines(pattern: str) -> DataFrame:
+        text = spark.read.text(list(map(filesystem.literal, paths)), lineSep="\n", pathGlobFilter=pattern)
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+        return text.select(F.col("_metadata.file_path").alias("archive"), place, F.expr("binary(value) AS line"))
+
+    streamed = lines("*.gz")
+    if any(filesystem.any_match(spark, path, _NOT_GZ) for path in paths):
+        # Spark unpacks a .gz file in one task, but cuts any other anywhere, so those are put together again.
+        streamed = streamed.union(lines(_NOT_GZ).repartition("archive").sortWithinPartitions("archive", "place"))
+    return map_batches(streamed.drop("place"), _read_records, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -210,7 +278,7 @@ def merge_archives(
     sources: Sequence[str],
     path: str,
     min_payload_bytes: int = 1000,
-    records_per_file: int = 5000,
+    bytes_per_file: int = 64 << 20,
     compression_level: int = 3,
 ) -> None:
     """Write the responses and revisits of several folders of archives to the new folder ``path``, deduplicated as one.
@@ -222,4 +290,4 @@ def merge_archives(
     records = resolve_revisits(read_archives(spark, *sources)).fillna(UNKNOWN_DATE, ["date"])
     if orphan := records.where("payload_digest IS NULL").select("archive", "url").first():
         raise ValueError(f"The revisit of {orphan.url} in {orphan.archive} has its response in none of the sources")
-    _write(_with_originals(records, min_payload_bytes), path, records_per_file, compression_level)
+    _write(_with_originals(records, min_payload_bytes), path, bytes_per_file, compression_level)

@@ -1,14 +1,15 @@
 import gzip
 import hashlib
+import random
 import re
 import zlib
 
 import pytest
 
-from rollbook.llm import queries, queries_sql
+from rollbook.llm import queries, queries_sql, warc
 from rollbook.llm.warc import merge_archives, read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import pages, run_corpus_sql, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, nodes_of, rows_of
 
 # A payload that is made up to look like the end of one record and the start of another.
 DECOY = "é\x00\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n".ljust(999)
@@ -39,7 +40,7 @@ def test_payloads_survive_and_copies_revisit(spark, tmp_path, like_a_cluster):
         (104, "https://a.example", "long " * 3_400_000, None),
     ]
     table = with_clashes(pages(spark, [case[:3] for case in cases]), "page", "digest", "payload")
-    write_archives(table, f"{tmp_path}/out", records_per_file=30)
+    write_archives(table, f"{tmp_path}/out", bytes_per_file=10_000)
     records = resolve_revisits(read_archives(spark, f"{tmp_path}/out"))
     expected = [
         {
@@ -62,6 +63,43 @@ def test_payloads_survive_and_copies_revisit(spark, tmp_path, like_a_cluster):
         assert rest[int(re.search(rb"Content-Length: (\d+)", head)[1]) :] == b"\r\n\r\n"
 
 
+def test_files_roll_by_their_bytes(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(n, None, rng.randbytes(30_000 if n % 50 == 7 else 300).hex()) for n in range(300)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/out", bytes_per_file=20_000)
+    files = [list(gzip_members(file.read_bytes())) for file in sorted((tmp_path / "out").glob("*.warc.gz"))]
+    sizes = [[len(gzip.compress(member, 3)) for member in members] for members in files]
+    assert all(sum(file[:-1]) < 20_000 for file in sizes) and all(sum(file) >= 20_000 for file in sizes[:-1])
+    found = read_archives(spark, f"{tmp_path}/out").selectExpr("page_id", "string(payload) AS html")
+    assert_same_rows(found, [{"page_id": n, "html": markup} for n, _, markup in rows])
+
+
+def test_hardly_any_payload_is_shuffled_without_broadcasts(spark, like_a_cluster, monkeypatch):
+    written = []
+    monkeypatch.setattr(warc, "_write", lambda records, *_: written.append(records))
+    table = spark.range(12_000).selectExpr("id AS page_id", "'' AS url", "rpad(id % 9000, 1000) AS html")
+    write_archives(table, "unused")
+    assert dict(written[0].selectExpr("page.page_id", "original.page_id").collect()) == {
+        n: n + 9000 if n < 3000 else None for n in range(12_000)
+    }
+    execution = written[0]._jdf.queryExecution()
+    assert execution.toRdd().count() == 12_000
+    shuffles = [node for node in nodes_of(execution.executedPlan()) if node.nodeName() == "Exchange"]
+    with_payload = [node for node in shuffles if "payload:" in node.schema().catalogString()]
+    assert 0 < sum(node.metrics().apply("shuffleRecordsWritten").value() for node in with_payload) < 200
+
+
+def test_a_plain_archive_longer_than_a_split(spark, tmp_path):
+    blocks = [(DECOY * n).encode() for n in range(12)]
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    (tmp_path / "plain.warc").write_bytes(b"".join(record % (len(block), block) for block in blocks))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 9000)
+    try:
+        assert [row["payload"] for row in rows_of(read_archives(spark, str(tmp_path)))] == blocks
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_foreign_archives(spark, tmp_path):
     def record(kind, digest, block=""):
         head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Payload-Digest: {digest}\r\nContent-Length: {len(block)}"
