@@ -23,6 +23,9 @@ from rollbook.runtime import write_scratch_table
 # Scripts written without spaces: Thai, Lao, Japanese and Chinese. Each of their characters is a token.
 _UNSPACED = r"[\x{0E00}-\x{0EFF}\x{3000}-\x{9FFF}]"
 
+# A longer stretch without a space is no word, whatever its script, and falls into its characters too.
+_LONGEST_WORD = 32
+
 # Enough to compare two documents. The search of a whole corpus uses all 64 bits.
 _FINGERPRINT_BITS = 40
 
@@ -49,6 +52,17 @@ def _run_minima(values: Column, width: int) -> Column:
     return let(halves, lambda minima: _combined(minima, minima, width // 2, F.least))
 
 
+def _tokens(text: Column | str) -> Column:
+    def is_long(word: Column) -> Column:
+        return (F.octet_length(word) > _LONGEST_WORD) & (F.length(word) > _LONGEST_WORD)
+
+    def cut(words: Column) -> Column:
+        pieces = F.transform(words, lambda word: F.when(is_long(word), F.split(word, "")).otherwise(F.array(word)))
+        return F.when(F.exists(words, is_long), F.flatten(pieces)).otherwise(words)
+
+    return let(split_tokens(text, _UNSPACED), cut)
+
+
 def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
     """``(position, hash)`` of each closed syncmer of the text, in order, with positions in tokens from 0.
 
@@ -69,24 +83,60 @@ def anchors(text: Column | str, k: int = 8, s: int = 2) -> Column:
         found = let(_run_hashes(tokens, s), closed_syncmers)
         return let(found, lambda some: F.when((F.size(some) == 0) & (F.size(tokens) > 0), whole).otherwise(some))
 
-    return let(split_tokens(text, _UNSPACED), of_tokens)
+    return let(_tokens(text), of_tokens)
 
 
 def fingerprint(text: Column | str, k: int = 8, s: int = 2) -> Column:
-    """The hashes of the text's anchors in order, as hexadecimal numbers between spaces."""
-    hashes = anchors(text, k, s)["hash"]
-    short = F.transform(hashes, lambda value: F.hex(F.shiftrightunsigned(value, 64 - _FINGERPRINT_BITS)))
-    return F.concat_ws(" ", short)
+    """The text's anchors in order and between spaces, each as its position, a colon and its hexadecimal hash."""
+
+    def written(anchor: Column) -> Column:
+        short = F.hex(F.shiftrightunsigned(anchor["hash"], 64 - _FINGERPRINT_BITS))
+        return F.concat(anchor["position"].cast("string"), F.lit(":"), short)
+
+    return F.concat_ws(" ", F.transform(anchors(text, k, s), written))
+
+
+def _read_fingerprint(written: Column | str, side: int) -> Column:
+    def read(anchor: Column) -> Column:
+        position, value = (F.substring_index(anchor, ":", end) for end in (1, -1))
+        return fields(hash=F.xxhash64(value), side=F.lit(side), position=position.cast("int"))
+
+    return F.transform(F.array_remove(F.split(or_empty(written), " "), ""), read)
+
+
+def likeness(one: Column | str, other: Column | str, min_drift: int = 32, drift_share: float = 0.05) -> Column:
+    """The share of two fingerprints' distinct anchors that they have in common and in matching positions, from 0 to 1.
+
+    A common anchor lies shifted by some number of tokens, going by its first place in each text. It counts if that is
+    close to the median shift: within ``min_drift`` tokens, or ``drift_share`` of the longer text. So an added preface
+    or scattered edits cost little, but passages in another order are not alike. Two empty fingerprints are wholly
+    alike.
+    """
+
+    def first_places(entries: Column) -> Column:
+        def is_repeat(entry: Column, before: Column) -> Column:
+            return entry["hash"].eqNullSafe(before["hash"]) & (entry["side"] == before["side"])
+
+        return F.filter(entries, lambda entry, at: ~is_repeat(entry, F.get(entries, at - 1)))
+
+    def score(entries: Column) -> Column:
+        def shift(entry: Column, at: Column) -> Column:
+            before = F.get(entries, at - 1)
+            return F.when(entry["hash"] == before["hash"], entry["position"] - before["position"])
 
+        def n_aligned(found: Column) -> Column:
+            def n_near(median: Column) -> Column:
+                return F.size(F.filter(found.shifts, lambda value: F.abs(value - median) <= found.drift))
 
-def likeness(one: Column | str, other: Column | str) -> Column:
-    """The Jaccard similarity of the anchors of two fingerprints. Two empty fingerprints are wholly alike."""
+            medians = (F.get(found.shifts, F.shiftright(F.size(found.shifts) - below, 1)) for below in (0, 1))
+            return F.array_max(F.transform(F.array_distinct(F.array(*medians)), n_near))
 
-    def jaccard(sets: Column) -> Column:
-        sizes = F.size(sets[0]) + F.size(sets[1])
-        return let(F.size(F.array_intersect(sets[0], sets[1])), lambda shared: shared / (sizes - shared))
+        shifts = F.sort_array(F.array_compact(F.transform(entries, shift)))
+        drift = F.greatest(drift_share * F.array_max(entries["position"]), F.lit(min_drift))
+        aligned = let(fields(shifts=shifts, drift=drift), n_aligned)
+        return F.coalesce(let(aligned, lambda count: F.try_divide(count, F.size(entries) - count)), F.lit(1.0))
 
-    return let(F.array(*(F.array_distinct(F.split(or_empty(side), " ")) for side in (one, other))), jaccard)
+    return let(let(F.sort_array(F.concat(_read_fingerprint(one, 0), _read_fingerprint(other, 1))), first_places), score)
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", result: str = "fingerprint", **sizes: int) -> DataFrame:

@@ -1,9 +1,12 @@
+import random
 from itertools import pairwise
+from statistics import median_high, median_low
 
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.llm.fingerprints import anchors, borrowed_passages, fingerprint, fingerprint_documents, likeness
+from rollbook.llm.neighbours import compare_with_edits, with_next_text
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import evaluate, rows_of
 
@@ -34,6 +37,50 @@ def test_likeness_follows_the_shared_part(spark):
     assert evaluate(spark, [None, " "], likeness(fingerprint("text"), F.lit(""))) == [1, 1]
 
 
+def likeness_by_brute_force(*fingerprints):
+    parsed = ([anchor.split(":") for anchor in side.split()] for side in fingerprints)
+    one, other = ({value: int(position) for position, value in reversed(side)} for side in parsed)
+    shifts = [one[anchor] - other[anchor] for anchor in one if anchor in other]
+    if not shifts:
+        return float(one == other)
+    drift = max(32, 0.05 * max(*one.values(), *other.values()))
+    medians = median_low(shifts), median_high(shifts)
+    aligned = max(sum(abs(shift - median) <= drift for shift in shifts) for median in medians)
+    return aligned / (len(one) + len(other) - aligned)
+
+
+def test_likeness_goes_by_position(spark):
+    rng, passages = random.Random(0), [prose(n, 200) for n in range(10)]
+    texts = [" ".join(passages[::-1]), " ".join([prose(99, 100), *passages]), " inserted ".join(passages)]
+    texts += [" ".join(rng.choices(passages, k=rng.randrange(8))) for _ in range(40)]
+    sides = fingerprint("text"), fingerprint(F.lit(" ".join(passages)))
+    found = evaluate(spark, texts, F.struct(likeness(*sides).alias("score"), F.array(*sides).alias("sides")))
+    assert [row["score"] for row in found] == [likeness_by_brute_force(*row["sides"]) for row in found]
+    assert found[0]["score"] < 0.1 and found[1]["score"] > 0.9 and found[2]["score"] > 0.9
+
+
+@pytest.mark.parametrize("first_letter", ["ក", "က", "ཀ", "a", "😀"])
+def test_unspaced_text_of_any_script_has_many_anchors(spark, first_letter):
+    text = "".join(chr(ord(first_letter) + step) for step in random.Random(0).choices(range(26), k=20_000))
+    changed = likeness(fingerprint("text"), fingerprint(F.lit(text[:-1] + "?")))
+    [found] = evaluate(spark, [text], F.array(F.size(anchors("text")), changed))
+    assert found[0] > 5000 and found[1] > 0.99
+
+
+def test_documents_are_compared_with_their_edit_and_the_next_one(spark, like_a_cluster, assert_native):
+    texts = [None, "", "a😀b", *[prose(1, 80)] * 2, prose(2, 50_000), *(prose(n // 2, 60 + n) for n in range(60))]
+    rows = [(2**62 + 3 * n, text) for n, text in enumerate(texts)]
+    docs = with_clashes(documents(spark, [*rows, rows[20], rows[-1], (None, "no id")]), "slice", "edited", "next_text")
+    result = compare_with_edits(with_next_text(docs).withColumn("edited", F.expr("nullif(left(text, 200), '')")))
+    found = sorted(rows_of(result), key=lambda row: (row["doc_id"], row["near_next"]))
+    assert [row["doc_id"] for row in found] == sorted(doc_id for doc_id, _ in [*rows, rows[20], rows[-1]])
+    for before, row in pairwise([found[-1], *found]):
+        assert row["near_next"] == likeness_by_brute_force(row["fingerprint"], before["fingerprint"])
+        assert row["near_edited"] == likeness_by_brute_force(row["fingerprint"], row["edited_fingerprint"])
+    assert_native(result)
+    assert compare_with_edits(with_next_text(docs.limit(0)).withColumn("edited", F.col("text"))).isEmpty()
+
+
 def test_odd_rows(spark, assert_native):
     unspaced = "".join(chr(0x4E00 + n * n % 997) for n in range(300))
     rows = [(1, None), (2, ""), (3, "short"), (4, "other"), (None, "short"), (None, "short"), (5, unspaced)]
