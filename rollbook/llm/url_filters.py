@@ -4,6 +4,9 @@ Trust flows along links from trusted hosts, as personalised PageRank (TrustRank:
 VLDB 2004). Distrust flows against them from blocked hosts (Anti-TrustRank: Krishnan and Raj, AIRWeb 2006), since a
 host answers for what it links to and not for who links to it. A subdomain counts as linking to the domain above it,
 so the distrust of a site reaches all its hosts, and those that link to any of them.
+
+Distrust says that a host leads to a blocked one, but not how much of it does. That is its exposure: the same reversed
+walk with each link weighed by its share of the linking host's own links.
 """
 
 import re
@@ -20,6 +23,7 @@ from rollbook.operators.skew import salted_join
 from rollbook.runtime import write_scratch_table
 
 ALLOW, BLOCK = "allow", "block"
+_EXPOSE = "expose"
 
 # Words that mark a host name as gambling, adult content, pill selling, tracking or spam.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
@@ -98,46 +102,68 @@ def seed_hosts(ruled: DataFrame, links: DataFrame, blocked_words: Sequence[str]
 
 
 def _transitions(links: DataFrame) -> DataFrame:
-    """The share of a host's mass that each neighbour gets: along links for trust, against them for distrust."""
+    """The share of a host's mass that each neighbour gets: along links for trust, against them for the other two.
+
+    For exposure, a subdomain's tie to its site weighs as much as all its other links.
+    """
+    is_tie = F.col("target") == F.regexp_extract("source", _PARENT_DOMAIN, 1)
+    distinct = links.where("source != target").select("source", "target").distinct()
+    edges = write_scratch_table(distinct.withColumn("is_tie", is_tie))
+    outward = edges.groupBy("source").agg(F.count("*").alias("n_out"), F.count_if("is_tie").alias("n_ties"))
+    inward = edges.groupBy("target").agg(F.count("*").alias("n_in"))
+    counted = salted_join(write_scratch_table(salted_join(edges, outward, ["source"])), inward, ["target"])
+
     source, target = F.col("source"), F.col("target")
-    along = fields(verdict=F.lit(ALLOW), host=source, neighbour=target)
-    against = fields(verdict=F.lit(BLOCK), host=target, neighbour=source)
-    edges = write_scratch_table(links.where(source != target).select(F.inline(F.array(along, against))).distinct())
-    shares = edges.groupBy("verdict", "host").agg((1 / F.count("*")).alias("share"))
-    return write_scratch_table(salted_join(edges, shares, ["verdict", "host"]))
+    own_share = F.expr("1 / if(is_tie, 1, n_out - n_ties) / if(n_ties IN (0, n_out), 1, 2)")
+    walks = F.array(
+        fields(verdict=F.lit(ALLOW), host=source, neighbour=target, share=1 / F.col("n_out")),
+        fields(verdict=F.lit(BLOCK), host=target, neighbour=source, share=1 / F.col("n_in")),
+        fields(verdict=F.lit(_EXPOSE), host=target, neighbour=source, share=own_share),
+    )
+    return write_scratch_table(counted.select(F.inline(walks)))
 
 
 def rank_hosts(links: DataFrame, seeds: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """``(host, trust, distrust)`` for the hosts that ``links`` (source, target) connect with ``seeds`` (host, verdict).
+    """Trust, distrust and exposure of the hosts that ``links`` (source, target) connect with ``seeds`` (host, verdict).
 
     Every seed starts a walk of mass 1, which each host splits among its neighbours. The power series of PageRank is
     summed term by term, each stored as a table, until no mass moves or ``iterations`` is reached; what is left is
     under ``damping ** iterations`` per seed. Repeated rows count once; nulls and self-links are ignored.
     """
     transitions = _transitions(links)
-    terms = [write_scratch_table(seeds.select("verdict", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))]
+    walks = F.explode(F.when(F.col("verdict") == BLOCK, F.lit([BLOCK, _EXPOSE])).otherwise(F.array("verdict")))
+    starts = seeds.select(walks.alias("verdict"), "host").dropna().distinct()
+    terms = [write_scratch_table(starts.withColumn("mass", F.lit(1.0)))]
     while len(terms) <= iterations and not terms[-1].isEmpty():
         flows = salted_join(transitions, terms[-1], ["verdict", "host"])
         arrived = (damping * F.sum(F.col("mass") * F.col("share"))).alias("mass")
         terms.append(write_scratch_table(flows.groupBy("verdict", F.col("neighbour").alias("host")).agg(arrived)))
 
-    def rank(verdict: str) -> Column:
-        score = (1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
+    def rank(verdict: str, scale: float = 1 - damping) -> Column:
+        score = scale * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0))
         # Rounding hides the order in which tasks add up, so that equal scores compare as equal. It is to significant
         # digits, so that a score that was split among very many hosts does not become zero.
         return F.format_string("%.11e", score).cast("double")
 
     by_host = reduce(DataFrame.unionByName, terms).groupBy("host")
-    return by_host.agg(rank(ALLOW).alias("trust"), rank(BLOCK).alias("distrust"))
+    return by_host.agg(rank(ALLOW).alias("trust"), rank(BLOCK).alias("distrust"), rank(_EXPOSE, 1).alias("exposure"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), seeds: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule] = (),
+    seeds: DataFrame | None = None,
+    min_exposure: float = 0.05,
+    damping: float = 0.85,
+    iterations: int = 20,
+) -> DataFrame:
     """A verdict for each row of ``pages`` (page_id, url, html): that of the longest rule that fits, else its host's.
 
-    A host is blocked if distrust is over half of its trust and distrust together, however small both are: a seed's
-    mass is split among the hosts that link to it, so a fixed floor would let large link farms through. A tie, or a
-    host that no seed reaches, is allowed. ``seeds`` (host, verdict) defaults to ``seed_hosts``. Returns page_id, host,
-    path, rule, verdict, trust and distrust.
+    A host is blocked if it has more distrust than trust, however small both are, and at least ``min_exposure``. A
+    blocked seed has an exposure of 1 or more, a host that links to nothing else ``damping``, and one with a single such
+    link among 200 a two-hundredth of that. Exposure does not fall with the size of a link farm, as distrust does. A
+    tie, or a host that no seed reaches within ``iterations`` links, is allowed. ``seeds`` (host, verdict) defaults to
+    ``seed_hosts``. Returns page_id, host, path, rule, verdict, trust, distrust and exposure.
 
     Every row gives one row, also a repeated one or one without an id. A null or schemeless url has an empty host and
     path and is allowed. Pages are read whole and null html has no links. Other columns are ignored, and an empty
@@ -146,8 +172,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), seeds: DataFrame |
     ruled = apply_rules(pages, rules)
     written = write_scratch_table(host_links(pages))
     links = written.union(domain_links(ruled.select("host").union(written.select("target"))))
-    ranks = write_scratch_table(rank_hosts(links, seed_hosts(ruled, links) if seeds is None else seeds))
-    ranked = salted_join(ruled, ranks, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    is_suspect = F.col("distrust") > F.col("trust")
+    seeds = seed_hosts(ruled, links) if seeds is None else seeds
+    ranks = write_scratch_table(rank_hosts(links, seeds, damping, iterations))
+    scores = ranks.drop("host").columns
+    ranked = salted_join(ruled, ranks, ["host"], "left").fillna(0.0, scores)
+    is_suspect = (F.col("distrust") > F.col("trust")) & (F.col("exposure") >= min_exposure)
     verdict = F.coalesce("verdict", F.when(is_suspect, BLOCK).otherwise(ALLOW))
-    return ranked.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+    return ranked.select("page_id", "host", "path", "rule", verdict.alias("verdict"), *scores)

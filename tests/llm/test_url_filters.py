@@ -85,6 +85,47 @@ def test_a_large_site_or_link_farm_is_blocked_like_a_small_one(spark):
     assert_same_rows(result.select("host", "verdict"), [{"host": case[0], "verdict": case[2]} for case in cases])
 
 
+def test_one_advert_among_many_links_does_not_block_a_host(spark):
+    ordinary = "".join(f"<a href=//site{n}.net>" for n in range(200))
+    cases = [
+        ("news.net", f"{ordinary}<a href=//ads.vendor.net>", ALLOW),
+        ("sport.news.net", None, ALLOW),
+        ("school.net", "<a href=//news.net>", ALLOW),
+        ("tout.net", "<a href=//news.net><a href=//ads.vendor.net>", BLOCK),
+        ("www.bad.net", ordinary, BLOCK),
+    ]
+    seeds = spark.createDataFrame([("ads.vendor.net", BLOCK), ("bad.net", BLOCK)], "host string, verdict string")
+    result = filter_urls(pages(spark, [(1, f"http://{host}/", markup) for host, markup, _ in cases]), seeds=seeds)
+    assert_same_rows(result.select("host", "verdict"), [{"host": case[0], "verdict": case[2]} for case in cases])
+
+
+def test_verdicts_from_html_equal_matrix_powers(spark):
+    rng, steps = random.Random(0), 4
+    hosts = ["casino.net", "spam.net", "good.org", *(f"site{n}.net" for n in range(40))]
+    hosts += [f"www.{host}" for host in hosts[3:13]]
+    densities = rng.choices([0.02, 0.3], [4, 1], k=len(hosts))
+    linked = np.array([[rng.random() < density for _ in hosts] for density in densities])
+    markups = ["".join(f'<a href="https://{hosts[to]}/">x</a>' for to in np.flatnonzero(row)) for row in linked]
+    table = pages(spark, [(n, f"http://{host}/", markups[n]) for n, host in enumerate(hosts)])
+
+    def shares(matrix):
+        return matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+
+    def walked(step):
+        return sum(np.linalg.matrix_power(0.85 * step, n) for n in range(steps + 1))
+
+    ties = np.array([[host == f"www.{other}" for other in hosts] for host in hosts])
+    linked &= ~np.eye(len(hosts), dtype=bool) & ~ties
+    trust, distrust = walked(shares(linked | ties))[2], walked(shares((linked | ties).T))[:2].sum(axis=0)
+    exposure = walked(shares(shares(linked) + ties))[:, :2].sum(axis=1)
+    is_blocked = (distrust > trust) & (exposure >= 0.05) & (np.arange(len(hosts)) != 2)
+
+    found = rows_of(filter_urls(table, queries.URL_RULES, iterations=steps).orderBy("page_id"))
+    assert [row["exposure"] for row in found] == pytest.approx(exposure)
+    assert [row["verdict"] == BLOCK for row in found] == list(is_blocked)
+    assert 2 < is_blocked.sum() < (distrust > trust).sum()
+
+
 def test_odd_urls_and_tied_rules(spark):
     cases = {
         None: ("", "", None, None),
