@@ -69,6 +69,14 @@ def poisson_quantile(mean: Column, level: Column) -> Column:
     return lowest + walk(level * total_mass)["below"]
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
+def _shuffle_key() -> Column:
+    return F.xxhash64("draw", "copy_no")
+
+
 def _copies(counted: DataFrame, highest_rate: float) -> DataFrame:
     """One row per copy. Many copies of a document are dealt out in runs first, so no one task writes them all."""
     n_copies = F.col("n_copies")
@@ -104,12 +112,33 @@ def mix_sources(
     repeat get equally many copies, with tied keys. An empty table gives an empty result.
     """
     rates = repetition_rates(docs, weights, exponent, epochs).select(F.struct("source").alias("origin"), "rate")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = docs.select(*set_aside(docs), F.struct("source").alias("origin"), draw.alias("draw"))
+    rows = docs.select(*set_aside(docs), F.struct("source").alias("origin"), _draw(seed).alias("draw"))
     level = F.shiftrightunsigned("draw", 11) / 2.0**53
     rated = salted_join(rows, rates, ["origin"], salt_by=["draw"])
     counted = rated.withColumn("n_copies", poisson_quantile(F.col("rate"), level))
 
     copies = _copies(counted, rates.agg(F.zeroifnull(F.max("rate"))).first()[0])
-    shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).orderBy("shuffle_key")
+    shuffled = copies.withColumn("shuffle_key", _shuffle_key()).orderBy("shuffle_key")
     return shuffled.select(*restored(docs, without=added), *added)
+
+
+def gather_copies(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """``(doc_id, text, copies)`` once for each document of a mix, so that costly work on it is not repeated.
+
+    ``copies`` is what ``scatter_copies`` needs to put the result in the place of each copy.
+    """
+    counted = mixed.groupBy("doc_id", "text").count()
+    return counted.select("doc_id", "text", F.array(_draw(seed), "count").alias("copies"))
+
+
+def scatter_copies(gathered: DataFrame) -> DataFrame:
+    """A row for each copy again, with the copy_no and shuffle_key that ``mix_sources`` gave it, in order of that key.
+
+    The keys are hashes, so equal ranges of them are equally full, and no sample of the rows is needed to find those.
+    """
+    n_ranges = shuffle_partitions(gathered.sparkSession)
+    rows = gathered.withColumn("draw", F.get("copies", 0))
+    rows = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.get("copies", 1) - 1)))
+    key_range = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * n_ranges, 32).cast("int")
+    keyed = rows.withColumn("shuffle_key", _shuffle_key()).drop("copies", "draw")
+    return keyed.repartitionById(n_ranges, key_range).sortWithinPartitions("shuffle_key")

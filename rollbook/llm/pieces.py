@@ -24,12 +24,13 @@ from xxhash import xxh64_intdigest
 
 from rollbook.functions.text import or_empty
 from rollbook.llm.batches import add_text_column, map_rows, map_slices
+from rollbook.llm.columns import fields
 from rollbook.llm.piece_batches import BatchTracer, unpack
 from rollbook.llm.piece_lattice import EDGE, Lattice, Matrix, State, product_of, states_along
 from rollbook.llm.piece_model import SPACE_MARK, PieceModel
 from rollbook.runtime import shuffle_partitions, write_scratch_table
 
-_KEY = "key struct<doc_id: long, text_hash: long>"
+_KEY = "key struct<doc_id: long, text_hash: long, carried: array<long>>"
 _ENCODED = f"{_KEY}, n_chunks long, round_trip boolean, token_ids array<int>"
 
 # The seed of Spark's xxhash64.
@@ -181,7 +182,9 @@ def _encode_single_chunks(texts: DataFrame, model: Broadcast, speller: Broadcast
     return map_slices(texts, set_up, _ENCODED, _TRACED_BYTES)
 
 
-def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_size: int = 512) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_size: int = 512, carry: str | None = None
+) -> DataFrame:
     """doc_id, text_hash, n_chunks, round_trip and token_ids for each row of ``docs`` (doc_id, text).
 
     text_hash is the ``xxhash64`` of the text, and round_trip tells whether the ids decode to a text with that hash.
@@ -192,19 +195,21 @@ def encode(docs: DataFrame, model: PieceModel, chunk_chars: int = 16_384, group_
     unknown ids.
 
     Null text counts as empty and has no ids. Every row gives one row, also a repeated one or one without an id.
-    Other columns are ignored, and an empty table gives an empty result.
+    Other columns are ignored, but for an array of numbers named in ``carry``. An empty table gives an empty result.
     """
     if chunk_chars < max(map(len, model.scores)):
         raise ValueError("A chunk must be at least as long as the longest piece")
     shared, speller = docs.sparkSession.sparkContext.broadcast(tuple(model)), _share_speller(docs.sparkSession, model)
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
+    carried = (F.col(carry) if carry else F.lit(None)).cast("array<long>")
+    key = fields(doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64(or_empty("text")), carried=carried)
     texts = docs.select(key.alias("key"), or_empty("text").alias("text"))
     # A text has no more characters than bytes, and its bytes need not be counted.
     is_long = F.octet_length("text") > chunk_chars
     chunks = _cut(texts.where(is_long), shared, chunk_chars)
     traced = _trace_chunks(chunks, _scan(_transfer_matrices(chunks, shared), group_size), shared)
     encoded = _encode_single_chunks(texts.where(~is_long), shared, speller).unionByName(_join_chunks(traced, speller))
-    return encoded.select("key.*", "n_chunks", "round_trip", "token_ids")
+    rows = encoded.select("key.*", "n_chunks", "round_trip", "token_ids")
+    return rows.withColumnRenamed("carried", carry) if carry else rows.drop("carried")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -218,7 +223,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return add_text_column(encoded, "token_ids", "text", lambda ids: _Speller(*speller.value).spell(ids))
 
 
-def encode_and_verify(docs: DataFrame, model: PieceModel, **sizes: int) -> DataFrame:
+def encode_and_verify(docs: DataFrame, model: PieceModel, **options) -> DataFrame:
     """doc_id, n_tokens, n_chunks, round_trip and token_ids: ``encode``, and whether decoding gives the text back."""
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encode(docs, model, **sizes).select("doc_id", n_tokens, "n_chunks", "round_trip", "token_ids")
+    encoded = encode(docs, model, **options)
+    return encoded.select("doc_id", n_tokens, *encoded.drop("doc_id", "text_hash").columns)

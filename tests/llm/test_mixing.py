@@ -1,9 +1,12 @@
 import math
 from collections import Counter
+from functools import reduce
 from itertools import accumulate, count
+from struct import pack
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from rollbook.llm import queries
 from rollbook.llm.mixing import mix_sources, poisson_quantile, repetition_rates
@@ -11,11 +14,31 @@ from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import load, rows_of
 
 
-def test_inversion_matches_the_distribution_function(spark):
-    def quantile(mean, level):
-        terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total > level) if mean else 0
+def quantile(mean, level):
+    terms = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total > level) if mean else 0
+
+
+def chained_hash(*values):
+    """Spark's hash of several values, given as their bytes, as an unsigned number."""
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
 
+def test_rates_copies_and_order_equal_plain_loops(spark, small_dir):
+    docs, sizes, copies = load(small_dir, "documents"), Counter(), []
+    for row in docs:
+        sizes[row["source"]] += len(row["text"])
+    for row in docs:
+        size = sizes[row["source"]]
+        rate = math.sqrt(size) / sum(map(math.sqrt, sizes.values())) * sizes.total() / size
+        draw = chained_hash(pack("<i", 0), pack("<q", row["doc_id"]), row["text"].encode())
+        for copy_no in range(quantile(rate, (draw >> 11) / 2**53)):
+            copies.append((chained_hash(pack("<Q", draw), pack("<q", copy_no)) ^ 2**63, row["doc_id"], copy_no, rate))
+    found = [(row["doc_id"], row["copy_no"], row["rate"]) for row in rows_of(queries.source_mix(spark, small_dir))]
+    assert found == [(doc_id, copy_no, pytest.approx(rate)) for _, doc_id, copy_no, rate in sorted(copies)]
+
+
+def test_inversion_matches_the_distribution_function(spark):
     cases = [(mean, level) for mean in (0.0, 0.01, 1.0, 7.5, 900.0, 1e5) for level in (1e-6, 0.3, 0.5, 0.97, 0.999999)]
     table = spark.createDataFrame(cases, "mean double, level double")
     found = table.select(poisson_quantile(F.col("mean"), F.col("level"))).collect()

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import corpus_pipeline
 from rollbook.runtime import write_scratch_table
 from tests.llm.corpus import documents, prose, with_clashes
@@ -28,6 +30,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert all(row["round_trip"] for row in rows_of(docs))
 
 
+def test_the_shuffle_survives_encoding(spark, like_a_cluster):
+    rows = [(n, prose(n, 3000 if n % 10 == 0 else 30), "aa", f"source{n % 3}") for n in range(300)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    encoded = rows_of(corpus_pipeline.encode_pieces(spark, write_scratch_table(mixed), "").drop("token_ids"))
+    assert [row["doc_id"] for row in encoded] == [row["doc_id"] for row in rows_of(mixed)]
+    assert all(one["shuffle_key"] < other["shuffle_key"] for one, other in pairwise(encoded))
+
+    long_places = [at for at, row in enumerate(encoded) if row["n_chunks"] > 1]
+    assert {4 * at // len(encoded) for at in long_places} == {0, 1, 2, 3}
+    assert sum(one["doc_id"] == other["doc_id"] for one, other in pairwise(encoded)) < 5
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
