@@ -16,7 +16,7 @@ from rollbook.runtime import spread, write_scratch_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, or are far from every language that the labelled ones teach.
 
-    A document without a label is judged like any other, and no label is changed.
+    A document without a label is judged like any other, and no label is changed. A tie goes to the first language.
     """
     docs = spread(docs)
     return language.drop_unidentified(docs, language.fit_languages(docs))
@@ -26,6 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents that are short or repetitive, or unlike those that the labels table calls good.
 
     Null text is short. If none of the documents is labelled good, only the first two rules apply.
+    Equal texts get one verdict.
     """
     return quality.drop_low_quality(spread(docs), trusted_documents(spark, sf_dir))
 
@@ -33,7 +34,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, once, of each group whose five-word shingles are at least 80 percent alike.
 
-    Rows without an id or a word belong to no group and stay.
+    Rows without an id or a word belong to no group and stay. A tie with the threshold counts as alike.
     """
     return near_duplicates.drop_near_duplicates(spread(docs))
 
@@ -41,14 +42,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, thin and shuffle documents so that a source's share follows the square root of its size.
 
-    Copies keep their doc_id, and null is a source of its own.
+    Copies keep their doc_id, and null is a source of its own. Repeated rows draw equally many copies.
     """
     return mixing.mix_sources(docs, added=())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, copies included, and whether they decode to its text. Null text has none."""
-    return pieces.encode_and_verify(spread(docs), load_model())
+    """The SentencePiece ids of every row, and whether they decode to its text. Null text has none.
+
+    A document is encoded once for all its copies. Each copy then gets its own shuffle_key, the one by which the mix was
+    ordered, and the result is in that order; so copies do not tie, and long documents lie anywhere.
+    """
+    distinct = mixing.gather_copies(docs)
+    return mixing.scatter_copies(pieces.encode_and_verify(distinct, load_model(), carry="copies"))
 
 
 STAGES = [
