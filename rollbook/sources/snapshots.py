@@ -45,8 +45,9 @@ class SnapshotTable:
         """Add a crawl's index records and withdraw those that are ``is_gone``. A new table starts from ``seed``."""
         store = self.rows.store
         rank = [*store.writers(), store.writer].index(store.writer) + 1
+        source = {RANK: F.lit(rank).cast(LONG), "pos": F.col("pos").cast(LONG)}
         times = dict.fromkeys(["first_seen", "last_seen"], F.col("captured_at"))
-        rows = records.withColumns({RANK: F.lit(rank).cast(LONG), **times}).select(*self.rows.schema.names, "is_gone")
+        rows = records.withColumns(source | times).select(*self.rows.schema.names, "is_gone")
         if not self.exists():
             rows = rows.unionByName(_settled(seed))
         self.rows.update(rows, step, F.col("is_gone"), months)

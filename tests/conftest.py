@@ -64,7 +64,8 @@ def failing_write(monkeypatch):
         def unfinished(file_format, df, path, split_by=None):
             if fragment not in path:
                 return write(file_format, df, path, split_by)
-            df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(path, file_format.name)
+            unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            unmarked.save(path, file_format.name, mode="append")
             raise OSError("write failed on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="write failed on purpose"):
