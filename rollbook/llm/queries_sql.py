@@ -69,3 +69,48 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)
 """
+
+_LOWERED_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+SHINGLE_GROUPS = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 0)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+), reached (doc_id, one) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(one) AS component_id
+FROM reached GROUP BY doc_id
+"""
+
+SPELLING_VARIANTS = rf"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED_TEXT}, '[A-Za-zÀ-ÿ]+')) AS word FROM documents)
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), shortened AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (rest, place) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened
+), judged AS (
+    SELECT own.word, own.n, count(near.word) AS n_near, if(max(near.n) >= 5 * own.n, max(near.n), NULL) AS form_n,
+        if(form_n IS NULL, NULL, first(near.word ORDER BY near.n DESC NULLS LAST, near.word)) AS form
+    FROM words own LEFT JOIN pairs USING (word) LEFT JOIN words near ON near.word = other GROUP BY own.word, own.n
+), roots (word, root) AS (
+    SELECT word, word FROM judged WHERE form IS NULL
+    UNION ALL SELECT judged.word, root FROM judged JOIN roots ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM judged JOIN roots USING (word)
+"""

@@ -6,10 +6,10 @@ from os.path import commonprefix
 
 import pytest
 
-from rollbook.llm import queries, spelling
+from rollbook.llm import queries, queries_sql, spelling
 from rollbook.llm.spelling import VariantRule, group_spellings, near_pairs
-from tests.llm.corpus import documents, with_clashes
-from tests.support import assert_same_rows, load
+from tests.llm.corpus import documents, run_corpus_sql, with_clashes
+from tests.support import assert_same_rows
 
 
 def words_of(text):
@@ -42,10 +42,9 @@ def by_brute_force(occurrences, rule=VariantRule()):
     return rows
 
 
-def test_sample_documents(spark, small_dir, assert_native):
-    found = queries.spelling_variants(spark, small_dir)
-    words = [word for row in load(small_dir, "documents") for word in words_of(row["text"])]
-    assert_same_rows(found, by_brute_force(words))
+def test_sample_documents(spark, data_dir, assert_native):
+    found = queries.spelling_variants(spark, data_dir)
+    assert_same_rows(found, run_corpus_sql(data_dir, queries_sql.SPELLING_VARIANTS))
     assert_native(found)
 
 
