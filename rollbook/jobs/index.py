@@ -65,9 +65,9 @@ class IndexOutput:
             self.exports.append(Export.at(spark, f"{folder}/page_log", _LOG_COLUMNS, crawls.quality_log))
             self.exports.append(Export.at(spark, f"{folder}/link_coverage", coverage, _link_coverage))
 
-    def has_step(self, step: int) -> bool:
-        stores = self.journal.pages.store, self.cursors, self.totals, self.snapshot.rows.store
-        return all(store.has_step(step) for store in (*stores, *(export.store for export in self.exports)))
+    def derived_stores(self) -> list[Store]:
+        tables = self.journal.pages.store, self.cursors, self.totals, self.snapshot.rows.store
+        return [*tables, *(export.store for export in self.exports)]
 
 
 def first_sightings(records: DataFrame) -> DataFrame:
@@ -92,21 +92,20 @@ def _update_totals(out: IndexOutput, revision: Revision) -> None:
     out.totals.replace(terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures)), revision.step)
 
 
+def _advance_cursors(out: IndexOutput, revision: Revision) -> None:
+    out.cursors.replace(crawls.advance_cursors(out.cursors.read(revision.step), revision.visits("new")), revision.step)
+
+
 def _publish(out: IndexOutput, seed: DataFrame) -> None:
-    """Write whichever outputs of the journal's last step are missing."""
-    step = out.journal.attempts.last_step()
-    if out.has_step(step):
-        for export in out.exports:
-            export.store.list_files()
-        return
-    revision = out.journal.revise(step)
-    out.journal.keep(
-        revision,
-        partial(out.journal.export, revision, *out.exports),
-        partial(_update_totals, out, revision),
-        lambda: out.snapshot.record(revision.records(), step, revision.months, seed),
-        lambda: out.cursors.replace(crawls.advance_cursors(out.cursors.read(step), revision.visits("new")), step),
-    )
+    """Write whichever outputs of the journal's steps are missing."""
+    for revision in out.journal.revisions_owed_to(out.derived_stores()):
+        out.journal.keep(
+            revision,
+            partial(out.journal.export, revision, *out.exports),
+            partial(out.snapshot.record, revision.records(), revision.step, revision.months, seed),
+            partial(_update_totals, out, revision),
+            partial(_advance_cursors, out, revision),
+        )
 
 
 def index_crawl(

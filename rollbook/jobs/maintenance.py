@@ -13,7 +13,7 @@ from rollbook.operators.columns import nulls_to_empty
 from rollbook.runtime import write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.snapshots import SnapshotTable
-from rollbook.sources.store import Store, publish, publish_all
+from rollbook.sources.store import Store, publish_all
 from rollbook.sources.tables import Inputs, read_optional
 
 
@@ -56,7 +56,8 @@ def refresh_profiles(
 ) -> JobResult:
     """Merge newly captured profile pages into ``profiles``, which starts from the detail records if it is absent.
 
-    Pages that show an error or another license go to ``refused_pages``. The table has each license's ``outcome``.
+    Pages that show an error or another license join those of earlier runs in ``refused_pages``. The table has each
+    license's ``outcome``.
     """
     inputs, stored = Inputs(spark, output), Store(spark, f"{output}/profiles")
     pages = inputs.read("captures", captures, schemas.DETAIL_CAPTURES)
@@ -64,7 +65,9 @@ def refresh_profiles(
         stored.replace(history.track_profiles(read_optional(spark, details, schemas.DETAIL_RECORDS)))
     fetches = write_scratch_table(history.captured_fetches(pages, site))
     refused = fetches.where("reason IS NOT NULL").select("record_key", "capture_id", "license", "reason")
-    n_refused = publish(refused, f"{output}/refused_pages")
+    quarantine, n_refused = Store(spark, f"{output}/refused_pages", refused.schema), refused.count()
+    if not quarantine.exists() or not (refused := refused.join(quarantine.read(), "capture_id", "left_anti")).isEmpty():
+        quarantine.append(refused.select(quarantine.schema.names))
 
     refreshed = write_scratch_table(history.apply_fetches(stored.read(), fetches.where("reason IS NULL")))
     counts = dict(refreshed.where(F.col("outcome") != "not_refreshed").groupBy("outcome").count().collect())

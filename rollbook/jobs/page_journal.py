@@ -7,8 +7,8 @@ only around the pages that it can affect. It then commits its changes in one wri
 """
 
 import math
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -112,11 +112,16 @@ class PageJournal:
         self.changes = Store(spark, f"{folder}/changes", _CHANGES)
         self.pages = KeyedTable(spark, f"{folder}/visits", _PAGES, PAGE, split_by="run_month", sorted_by="place")
 
-    def _visit(self, standing: Column) -> Column:
-        return crawls.chosen_visit(standing["contenders"], standing["total_pages"], self.crawl, self.site)
+    @cached_property
+    def _visit(self) -> Column:
+        return crawls.chosen_visit(F.col("contenders"), F.col("total_pages"), self.crawl, self.site)
+
+    @cached_property
+    def _known_visit(self) -> Column:
+        return crawls.chosen_visit(F.col("known.contenders"), F.col("known.total_pages"), self.crawl, self.site)
 
     def _visits(self, pages: DataFrame) -> DataFrame:
-        visited = pages.withColumn("visit", self._visit(F.struct(*_STANDING.names))).where("visit IS NOT NULL")
+        visited = pages.withColumn("visit", self._visit).where("visit IS NOT NULL")
         return visited.select(*PAGE, SLICE, "visit.*")
 
     def visits(self) -> DataFrame:
@@ -148,9 +153,18 @@ class PageJournal:
         sizes = dict(arrived.groupBy("run_month").count().collect())
         if not self.changes.has_step(step):
             self.changes.append(self._changes(arrived, step, sizes), step)
-        sides = {"old": self._visit(F.col("known")), "new": self._visit(F.struct(*_STANDING.names))}
+        sides = {"old": self._known_visit, "new": self._visit}
         return Revision(step, list(sizes), self.changes.read_step(step).withColumns(sides).where("NOT old <=> new"))
 
+    def revisions_owed_to(self, stores: Sequence[Store]) -> Iterator[Revision]:
+        """``revise`` each step that one of the stores lacks. A list of files that a stop left behind is mended too."""
+        last_steps = [store.last_step() for store in stores]
+        for store, last_step in zip(stores, last_steps):
+            if last_step is not None:
+                store.list_files()
+        first = min(0 if last_step is None else last_step + 1 for last_step in last_steps)
+        return map(self.revise, range(first, self.attempts.last_step() + 1))
+
     def keep(self, revision: Revision, *consequences: Callable[[], None]) -> None:
         """Bring ``pages`` up to date with a revision, side by side with the other writes that follow from it."""
         step = revision.step

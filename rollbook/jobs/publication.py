@@ -17,10 +17,8 @@ from rollbook.sources.store import publish
 def _catch_up(journal: PageJournal, output: str) -> None:
     """Apply each step of the journal that the raw index or the page log still lacks."""
     exports = plain_exports(journal.spark, output).values()
-    for step in range(min(export.store.next_version() for export in exports), journal.changes.next_version()):
-        journal.export(journal.revise(step), *exports)
-    for export in exports:
-        export.store.list_files()
+    for revision in journal.revisions_owed_to([export.store for export in exports]):
+        journal.export(revision, *exports)
 
 
 def publish_exports(

@@ -1,6 +1,6 @@
 """The results of ``details`` that need no HTML, in DuckDB SQL."""
 
-from rollbook.plans.shared_sql import CLEAN_RECORDS, TRAILING_DATE, clean, without_date
+from rollbook.plans.shared_sql import CLEAN_RECORDS, CURRENT, TRAILING_DATE, clean, to_date, without_date
 from rollbook.schemas import SPECIALTY_FIELD
 
 KEYED_WORKLIST = f"""
@@ -81,3 +81,27 @@ SELECT record_id, name AS Full_name, license AS Reg_number, {without_date(SPECIA
        raw_text_snapshot AS details, final_detail_url, page_error_flag
 FROM {CLEAN_RECORDS}
 """
+
+_SIGHTED_TEXT = ", ".join(f"{clean(name)} AS {name}" for name in ("run_month", "license", "name", "query_letter"))
+
+PLANNED_WORKLIST = f"""
+WITH sightings AS (
+    SELECT * FROM (SELECT seq, seen_at, {_SIGHTED_TEXT} FROM index_az) QUALIFY run_month = max(run_month) OVER ()
+), licenses AS (
+    SELECT license, arg_min(name, seq) AS name, arg_min(query_letter, seq) AS query_letter,
+           list(DISTINCT name) FILTER (name <> '') AS names
+    FROM sightings WHERE regexp_full_match(license, 'M[0-9]+[A-Z]') GROUP BY license
+), profiles AS (
+    SELECT license, name AS profile_name, fetched_at AS last_fetched,
+           {to_date("practising_certificate_end_date")} AS end_date
+    FROM {CURRENT}
+), graded AS (
+    SELECT *, CASE WHEN last_fetched IS NULL THEN 1 WHEN NOT list_contains(names, profile_name) THEN 2
+                   WHEN end_date >= last_fetched::DATE AND end_date < (SELECT max(seen_at)::DATE FROM sightings) THEN 3
+                   ELSE 4 END AS urgency
+    FROM licenses LEFT JOIN profiles USING (license)
+)
+SELECT row_number() OVER (ORDER BY urgency, last_fetched, license) - 1 AS row_index, license, name, query_letter,
+       ['no_profile', 'name_differs', 'certificate_ended', 'routine'][urgency] AS reason, last_fetched
+FROM graded
+"""

@@ -204,12 +204,13 @@ class Store:
             for value in slices:
                 filesystem.make_folder(self.spark, f"{folder}/{slice_folder(self.split_by, value)}")
             self.file_format.write(df, folder, split_by or self.split_by)
-        if self.file_format.name != PARQUET.name:
-            self.list_files()
+        self.list_files()
         return version if step is None else step
 
     def list_files(self) -> None:
-        """Bring the list of current files up to date: one path a line, relative to the list, in reading order."""
+        """Bring an export's list of files up to date: one path a line, relative to the list, in reading order."""
+        if self.file_format.name == PARQUET.name:
+            return
         pattern, by_folder = f"part-*.{self.file_format.name}", defaultdict(list)
         for depth in ("*", "*/by_*"):
             for file in sorted(filesystem.matches(self.spark, self.path, f"{depth}/{pattern}")):

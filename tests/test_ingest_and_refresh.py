@@ -12,7 +12,7 @@ from rollbook.plans import history_sql, indexing
 from rollbook.schemas import TABLES
 from rollbook.sources.store import read_output
 from tests import crawl_model, page_model, samples
-from tests.support import assert_same_rows, load, rows_of, run_sql
+from tests.support import assert_same_rows, load, rows_of, run_sql, save
 
 
 def test_responses_load_once_and_unreadable_lines_are_kept(spark, tmp_path, capsys):
@@ -59,6 +59,13 @@ def test_profile_refresh(spark, data_dir, tmp_path):
     assert_same_rows(read_output(spark, f"{tmp_path}/profiles"), result.table.drop("outcome"))
 
 
+def test_refused_pages_of_earlier_runs_stay(spark, tmp_path):
+    for run, ids in enumerate([(1, 2), (2, 3)]):
+        pages = [{"capture_id": n, "record_key": f"LIC::M{n}A", "attempt": 1, "http_status": 200} for n in ids]
+        maintenance.refresh_profiles(spark, save(tmp_path, "detail_captures", pages, f"run{run}"), f"{tmp_path}/out")
+    assert sorted(row.capture_id for row in read_output(spark, f"{tmp_path}/out/refused_pages").collect()) == [1, 2, 3]
+
+
 def test_search_completeness(spark, data_dir):
     captures, keys, expected = load(data_dir, "listing_captures"), ("run_id", "run_month", "query_letter"), []
     html, log = {row["capture_id"]: row["html"] for row in captures}, crawl_model.quality_log(captures)

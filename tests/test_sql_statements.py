@@ -47,6 +47,7 @@ STATEMENTS = {
     details.retry_dead_letters: details_sql.RETRIED_KEYS,
     details.progress_counters: details_sql.PROGRESS,
     details.map_profile_columns: details_sql.MAPPED_PROFILES,
+    details.plan_detail_pass: details_sql.PLANNED_WORKLIST,
     files.write_csv: files_sql.EXPORTED_DETAILS,
     files.append_csv: files_sql.INDEX_LOG,
     files.append_evolving: files_sql.MERGED_BATCHES,
