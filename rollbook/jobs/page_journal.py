@@ -130,7 +130,7 @@ class PageJournal:
 
     def _changes(self, arrived: DataFrame, step: int, sizes: dict[str, int]) -> DataFrame:
         """The pages whose standing the attempts alter. Those visited for the first time are dealt into new slices."""
-        known = self.pages.read(step, sizes, near=near_ranges("place", _reach(arrived)) if step else None)
+        known = self.pages.read_some(lambda stored: near_ranges(stored, "place", _reach(arrived)), step, sizes)
         contenders = known.select(*PAGE, F.struct(*_STANDING.names).alias("known"), F.inline("contenders"))
         pool = arrived.unionByName(contenders, allowMissingColumns=True)
         pages = crawls.shortlist(pool, self.crawl, self.site, F.first("known", ignorenulls=True).alias("known"))
@@ -178,7 +178,7 @@ class PageJournal:
             stale = revision.changes.select("known.slice").dropna().distinct()
             replaced = [name for (name,) in stale.collect()]
         if replaced:
-            pages = self.pages.read(revision.step, revision.months, near=near_keys(SLICE, stale))
+            pages = self.pages.read_some(lambda stored: near_keys(stored, SLICE, stale), revision.step, revision.months)
             unchanged = pages.join(stale, SLICE, "left_semi").join(revision.changes, PAGE, "left_anti")
             visits = write_scratch_table(visits.unionByName(self._visits(unchanged)))
         run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))

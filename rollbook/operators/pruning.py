@@ -11,11 +11,16 @@ from functools import reduce
 from itertools import accumulate, pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A plan carries at most this many ranges, chosen among at most that many on the driver.
-_MAX_RANGES, _MAX_COLLECTED_RANGES = 128, 20_000
+from rollbook.functions.arrays import let
+from rollbook.runtime import estimated_bytes
+
+# A range costs about as much to plan as this much of a table costs to read, so a larger table affords more of them.
+_BYTES_PER_RANGE, _ALWAYS_AFFORDED, _MAX_RANGES = 128 << 10, 256, 8192
+# More than it affords are merged into a few that are cheap to test on many rows, or beyond a bound into one.
+_FEW_RANGES, _MAX_COLLECTED_RANGES = 32, 20_000
 _GAP_BYTES = 32
 
 # At this load a block of eight 64-bit words lets about one foreign key in 200 through.
@@ -44,21 +49,32 @@ def _search_tree(column: str, ranges: Sequence[tuple[bytes, bytes]]) -> str:
     if not half:
         return f"{column} = {low}" if low == high else f"{column} >= {low} AND {column} <= {high}"
     below, above = _search_tree(column, ranges[:half]), _search_tree(column, ranges[half:])
-    return f"({below} OR {above})" if half < 4 else f"({column} < {low} AND {below} OR {above})"
+    if len(ranges) > _FEW_RANGES:
+        return f"({column} < {low} AND {below} OR {column} >= {low} AND {above})"
+    return f"({column} < {low} AND {below} OR {above})" if half > 3 else f"({below} OR {above})"
 
 
-def near_ranges(column: str, ranges: DataFrame) -> Column:
-    """A filter on a text column that holds inside all ``ranges`` (low, high), and in little else if they are few."""
+def near_ranges(stored: DataFrame, column: str, ranges: DataFrame) -> DataFrame:
+    """The rows whose text ``column`` lies in any of ``ranges`` (low, high), or in the gaps between very many."""
     bounds = ranges.toDF("low", "high").dropna().selectExpr("binary(low) AS low", "binary(high) AS high")
     found = bounds.coalesce(1).take(_MAX_COLLECTED_RANGES + 1)
     if len(found) > _MAX_COLLECTED_RANGES:
         found = bounds.agg(F.min("low"), F.max("high")).collect()
-    return F.expr(_search_tree(column, _coarsened(found, _MAX_RANGES))) if found else F.lit(False)
-
-
-def near_keys(column: str, keys: DataFrame) -> Column:
+    if not found:
+        return stored.limit(0)
+    covering = _coarsened(found, len(found))
+    if len(covering) > min(max(estimated_bytes(stored) // _BYTES_PER_RANGE, _ALWAYS_AFFORDED), _MAX_RANGES):
+        covering = _coarsened(covering, _FEW_RANGES)
+    is_near = F.expr(_search_tree(column, covering))
+    if len(covering) > _FEW_RANGES:
+        # A lambda keeps the filter out of its stage's generated code, which would grow beyond what the JVM compiles.
+        is_near &= let(F.col(column), F.isnotnull)
+    return stored.where(is_near)
+
+
+def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """``near_ranges`` for the single values in the column of that name of ``keys``."""
-    return near_ranges(column, keys.select(column, column))
+    return near_ranges(stored, column, keys.select(column, column))
 
 
 def mark_possible(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ import posixpath
 import re
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -250,36 +250,35 @@ class KeyedTable:
     def exists(self, before: int | None = None) -> bool:
         return self.store.exists(before)
 
-    def read(
-        self,
-        before: int | None = None,
-        only: Collection[str] | None = None,
-        among: DataFrame | None = None,
-        near: Column | None = None,
-    ) -> DataFrame:
-        """The rows now, or as they were before a step; of all slices, or ``only`` of some.
-
-        Rows whose key is not ``among`` those given, or that fail the filter ``near``, are dropped at the scan. That is
-        before updates are merged, so a filter that holds for a row must hold for its later versions too.
-        """
+    def read(self, before: int | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The rows now, or as they were before a step; of all slices, or ``only`` of some."""
         layers = self.store.layers(before, only)
-        if near is None and among is not None and self.sorted_by and (layers.bases or layers.additions):
-            near = near_keys(self.sorted_by, among)
-
-        def scan(folders: Sequence[str]) -> DataFrame:
-            stored = self.store.read_folders(folders)
-            stored = stored if near is None else stored.where(near)
-            return stored if among is None else stored.join(among.select(self.keys), self.keys, "left_semi")
-
-        rows = scan(layers.bases)
-        if layers.additions and (near is not None or among is not None):
-            rows = last_per_key(scan(layers.bases + layers.additions), self.keys, [_STEP])
-        elif layers.additions:
-            changes = scan(layers.additions)
+        rows = self.store.read_folders(layers.bases)
+        if layers.additions:
+            changes = self.store.read_folders(layers.additions)
             untouched = rows.join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if layers.depth > 1 else changes)
         return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
+    def read_some(
+        self, narrow: Callable[[DataFrame], DataFrame], before: int | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """``read`` for the rows that ``narrow`` keeps at the scan. If it keeps a row, it must keep its updates too."""
+        layers = self.store.layers(before, only)
+        rows = self.store.read_folders(layers.bases + layers.additions)
+        if layers.bases or layers.additions:
+            rows = last_per_key(narrow(rows), self.keys, [_STEP]) if layers.additions else narrow(rows)
+        return rows.where(~F.col(_DELETED)).select(self.schema.names)
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """``read`` for the given keys."""
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            near = near_keys(stored, self.sorted_by, keys) if self.sorted_by else stored
+            return near.join(keys.select(self.keys), self.keys, "left_semi")
+
+        return self.read_some(narrow, before)
+
     def update(
         self,
         rows: DataFrame,

@@ -54,14 +54,14 @@ class ChangeTables:
             F.max_by(F.struct(*FETCH_LOG.names), F.struct(*FETCH_ORDER)).alias("newest"),
             F.collect_set("month").alias("new_months"),
         )
-        known = self.latest.read(before=step, among=arrived.select("license").distinct())
+        known = self.latest.look_up(arrived.select("license").distinct(), before=step)
         return write_scratch_table(arrivals.join(known, "license", "left"))
 
     def _affected(self, arrived: DataFrame, licenses: DataFrame, step: int) -> DataFrame:
         """The batch's fetches, and at least the one before and the one after each."""
         late = licenses.where(F.col("since") <= F.col("latest.fetched_at"))
         consulted = self.fetches.read(step, months := _months_to_consult(late) if step else ())
-        logged = arrived.unionByName(consulted.where(near_keys("license", late)) if months else consulted)
+        logged = arrived.unionByName(near_keys(consulted, "license", late) if months else consulted)
         latest = licenses.where(F.col("latest").isNotNull()).select("latest.*", "since")
         history = salted_join(logged, licenses.select("license", "since"), ["license"]).unionByName(latest)
         # All earlier fetches share the null slot, so only the last of them remains.

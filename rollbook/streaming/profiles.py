@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rollbook import filesystem
 from rollbook.operators import requests
 from rollbook.operators.profiles import page_profile, profile_columns
-from rollbook.operators.pruning import near_keys
 from rollbook.runtime import run_together, scratch_folder, write_scratch_table
 from rollbook.schemas import DONE_KEYS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
@@ -52,9 +51,8 @@ class ProfileTables:
         succeeded = (F.col("outcome") == "success").alias("succeeded")
         stored = F.struct(succeeded, F.col("done_at").alias("captured_at"), "attempt", "capture_id")
         answers = write_scratch_table(requests.answers(captures, self.profile, self.site))
-        near = near_keys("record_key", answers)
-        skipped = self.skipped.read(among=answers, near=near)
-        decided = self.done_keys.read(step, among=answers, near=near).select("record_key", stored.alias("stored"))
+        skipped = self.skipped.look_up(answers)
+        decided = self.done_keys.look_up(answers, before=step).select("record_key", stored.alias("stored"))
         candidates = answers.join(skipped, "record_key", "left_anti").join(decided, "record_key", "left")
         rank = requests.attempt_rank(F.struct("succeeded", "captured_at", "attempt", "capture_id"))
         better = candidates.where(F.col("stored").isNull() | (rank < requests.attempt_rank(F.col("stored"))))

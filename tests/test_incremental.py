@@ -55,7 +55,7 @@ def test_the_thirtieth_batch_of_a_month_reads_about_as_much_as_the_third(spark,
 @pytest.mark.parametrize("kind", [crawl.REPAIR, crawl.MONTHLY], ids=["repair", "monthly"])
 def test_two_attempts_of_a_page_are_enough_in_any_order(spark, like_a_cluster, tmp_path, monkeypatch, kind):
     # With one range for all searches, a step also reads pages that it has no business with.
-    monkeypatch.setattr(pruning, "_MAX_RANGES", 1)
+    monkeypatch.setattr(pruning, "_MAX_COLLECTED_RANGES", 1)
     parsed = write_scratch_table(crawl.parse_attempts(frame(spark, "listing_captures", LISTINGS * 2), kind))
     journal = PageJournal(spark, str(tmp_path), kind)
     steps = ["page > 2", "run_id = 1 AND capture_id > 0", "query_letter = 'B' AND capture_id > 2e14", "true"]
@@ -119,9 +119,9 @@ def test_ranges_cover_every_key(spark, monkeypatch, max_ranges, max_collected):
     texts = sorted({"".join(rng.choices(fragments, k=rng.randrange(5))) for _ in range(900)})
     wanted = rng.sample(texts, 100)
     table, keys = (spark.createDataFrame([(text,) for text in [*side, None]], "key string") for side in (texts, wanted))
-    kept = {row.key for row in write_scratch_table(table).where(pruning.near_keys("key", keys)).collect()}
+    kept = {row.key for row in pruning.near_keys(write_scratch_table(table), "key", keys).collect()}
     assert kept == {*wanted} if max_ranges > len(wanted) else {*wanted} < kept
-    assert table.where(pruning.near_keys("key", keys.limit(0))).isEmpty()
+    assert pruning.near_keys(table, "key", keys.limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("max_blocks, false_share", [(10**6, 0.01), (200, 0.25)])

@@ -78,4 +78,4 @@ def test_a_table_is_rewritten_ever_more_rarely_and_keeps_few_folders(spark, tmp_
         table.update(spark.range(step, step + 2), step)
         assert len(table.store.folders()) <= max(step.bit_count(), 2)
     assert sorted(int(folder.name[:6]) for folder in tmp_path.glob("*-whole-*")) == [0, 2, 4, 8]
-    assert sorted(row.id for row in table.read(before=11, among=spark.range(9, 99)).collect()) == [9, 10, 11]
+    assert sorted(row.id for row in table.look_up(spark.range(9, 99), before=11).collect()) == [9, 10, 11]
