@@ -20,7 +20,7 @@ from rollbook.operators.crawl import PAGE, SEARCH, Crawl, index_records
 from rollbook.operators.pruning import near_keys, near_ranges
 from rollbook.operators.skew import salted_join
 from rollbook.runtime import run_together, write_scratch_table
-from rollbook.schemas import ATTEMPTS, INDEX_COLUMNS, INT, TEXT, schema
+from rollbook.schemas import ATTEMPTS, FLAG, INDEX_COLUMNS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV, SLICE
 from rollbook.sources.store import KeyedTable, Store
@@ -34,7 +34,18 @@ _STANDING = schema(
     slice=TEXT,
 )
 _PAGES = StructType([*(ATTEMPTS[name] for name in PAGE), *schema(place=TEXT), *_STANDING])
-_CHANGES = StructType([*_PAGES, *schema(known=_STANDING)])
+
+# The last three fields of a visit belong to crawls with retries.
+_VISIT = schema(
+    total_pages=INT,
+    capture_id=LONG,
+    captured_at=TIME,
+    records=ATTEMPTS["records"].dataType,
+    detail_links=INT,
+    retry_count=INT,
+    status=TEXT,
+)
+_CHANGES = StructType([*_PAGES, *schema(had_slice=FLAG, old=_VISIT, new=_VISIT)])
 
 _LAST_PAGE = 2**31 - 1
 
@@ -121,8 +132,7 @@ class PageJournal:
         return crawls.chosen_visit(F.col("known.contenders"), F.col("known.total_pages"), self.crawl, self.site)
 
     def _visits(self, pages: DataFrame) -> DataFrame:
-        visited = pages.withColumn("visit", self._visit).where("visit IS NOT NULL")
-        return visited.select(*PAGE, SLICE, "visit.*")
+        return pages.select(*PAGE, SLICE, F.inline(F.array(self._visit))).where("total_pages IS NOT NULL")
 
     def visits(self) -> DataFrame:
         """Every page of the crawl with the capture that now counts, and its ``records``."""
@@ -145,7 +155,8 @@ class PageJournal:
         is_expected = F.col("page") <= F.col("total_pages")
         placed = {"place": _place(F.col("page")), SLICE: F.coalesce("known.slice", F.when(is_expected, new_slice))}
         ranged = altered.repartitionByRange(_n_slices(sum(sizes.values())), *CRAWL_ORDER)
-        return ranged.withColumns(placed).select(_CHANGES.names)
+        compared = {"had_slice": F.isnotnull("known.slice"), "old": self._known_visit, "new": self._visit}
+        return ranged.withColumns(placed | compared).select(_CHANGES.names)
 
     def revise(self, step: int) -> Revision:
         """Commit what the attempts of a step change, unless that is done. ``keep`` must follow before the next."""
@@ -153,8 +164,7 @@ class PageJournal:
         sizes = dict(arrived.groupBy("run_month").count().collect())
         if not self.changes.has_step(step):
             self.changes.append(self._changes(arrived, step, sizes), step)
-        sides = {"old": self._known_visit, "new": self._visit}
-        return Revision(step, list(sizes), self.changes.read_step(step).withColumns(sides).where("NOT old <=> new"))
+        return Revision(step, list(sizes), self.changes.read_step(step).where("NOT old <=> new"))
 
     def revisions_owed_to(self, stores: Sequence[Store]) -> Iterator[Revision]:
         """``revise`` each step that one of the stores lacks. A list of files that a stop left behind is mended too."""
@@ -175,7 +185,7 @@ class PageJournal:
         """Add a step's new slices to the exports, and write those slices again in which it changes a page."""
         visits, replaced = revision.visits("new"), []
         if revision.step:
-            stale = revision.changes.select("known.slice").dropna().distinct()
+            stale = revision.changes.where("had_slice").select(SLICE).distinct()
             replaced = [name for (name,) in stale.collect()]
         if replaced:
             pages = self.pages.read_some(lambda stored: near_keys(stored, SLICE, stale), revision.step, revision.months)

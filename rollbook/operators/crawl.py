@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions import listing
+from rollbook.functions.arrays import let
 from rollbook.operators.captures import is_answered
 from rollbook.operators.dedup import first_per_key, last_per_key
 from rollbook.operators.listings import PageReader, read_page
@@ -178,14 +179,17 @@ def shortlist(attempts: DataFrame, crawl: Crawl, site: Site, *aggregates: Column
 def chosen_visit(contenders: Column, total_pages: Column, crawl: Crawl, site: Site = DEFAULT_SITE) -> Column:
     """The columns that ``choose_visits`` gives a page of a ``shortlist``, as a struct; null if it gives no row."""
     page = F.col("page")
-    kept = F.element_at(contenders, F.when((page == total_pages) & (page > 1), -1).otherwise(1))
-    is_visited = page.between(1, total_pages)
-    if crawl.retries:
-        columns = _graded_visit(kept, page == total_pages, site)
-    else:
-        is_visited &= kept["is_usable"]
-        columns = [kept[name].alias(name) for name in ("capture_id", "captured_at", "records")]
-    return F.when(is_visited, F.struct(total_pages.alias("total_pages"), *columns))
+
+    def visit(kept: Column) -> Column:
+        is_visited = page.between(1, total_pages)
+        if crawl.retries:
+            columns = _graded_visit(kept, page == total_pages, site)
+        else:
+            is_visited &= kept["is_usable"]
+            columns = [kept[name].alias(name) for name in ("capture_id", "captured_at", "records")]
+        return F.when(is_visited, F.struct(total_pages.alias("total_pages"), *columns))
+
+    return let(F.element_at(contenders, F.when((page == total_pages) & (page > 1), -1).otherwise(1)), visit)
 
 
 def visit_pages(captures: DataFrame, crawl: Crawl, site: Site = DEFAULT_SITE) -> DataFrame:
