@@ -102,10 +102,10 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
 
 def set_text(spark: SparkSession, path: str, text: str) -> None:
     """Give a small file new content by renaming a finished draft, so that no reader sees a part of it."""
-    if exists(spark, path) and read_bytes(spark, path) == text.encode():
+    if (is_taken := exists(spark, path)) and read_bytes(spark, path) == text.encode():
         return
     filesystem, location = _locate(spark, path)
-    if is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.ChecksumFileSystem"):
+    if is_local := is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.LocalFileSystem"):
         # A checksum in a file of its own could not be renamed in the same step.
         filesystem = filesystem.getRawFileSystem()
     draft = location.suffix(f".draft-{uuid.uuid4().hex[:8]}")
@@ -114,7 +114,7 @@ def set_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not filesystem.rename(draft, location):
+    if (is_taken and not is_local) or not filesystem.rename(draft, location):
         _rename_over(spark, filesystem, draft, location)
 
 

@@ -112,7 +112,7 @@ def read_string_csv(
     A short record is padded. One with more fields than the header is never cut: it is handed to
     ``set_aside`` as ``(file, record)``, or else fails the read.
 
-    A file beyond ``spark.sql.files.maxPartitionBytes`` is read by many tasks, with the same rows and order.
+    A ``.csv`` file beyond ``spark.sql.files.maxPartitionBytes`` is read by many tasks, with the same rows and order.
     """
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(partial(_csv_records, spark), paths))
     fits = F.isnull(_UNCUT)

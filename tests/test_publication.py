@@ -109,6 +109,8 @@ def test_a_list_that_was_not_updated_is_mended_by_the_next_run(spark, tmp_path,
 def test_renaming_onto_an_existing_file(spark, tmp_path):
     for name in ("draft", "list"):
         filesystem.set_text(spark, f"{tmp_path}/{name}", f"é {name}")
+    filesystem.set_text(spark, f"{tmp_path}/list", "again")
+    assert sorted(file.name for file in tmp_path.iterdir()) == ["draft", "list"]
     (system, draft), (_, target) = (filesystem._locate(spark, f"{tmp_path}/{name}") for name in ("draft", "list"))
     filesystem._rename_over(spark, system, draft, target)
     assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("list", "é draft")]
