@@ -37,7 +37,7 @@ _PAGE_ID = "Rollbook-Page-ID"
 _BLANK_LINE = b"\r\n\r\n"
 # Spark starts a new file after a number of rows, so records are packed into this many rows of about equal size.
 _ROWS_PER_FILE = 64
-_NOT_GZ = "[!_.]*{[!z],[!g]z,[!.]gz}"
+_NOT_GZ = "*{[!z],[!g]z,[!.]gz}"
 _PAYLOAD_COLUMNS = ("payload_bytes", "payload_digest", "payload")
 _RECORDS = (
     "archive string, record_id string, record_type string, page_id long, url string, date string, refers_to_id string, "
@@ -228,7 +228,7 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
-    """The response and revisit records of the plain or gzipped WARC files in one or more folders.
+    """The response and revisit records of the plain or gzipped archives in one or more files or folders.
 
     payload, payload_bytes and payload_digest (hexadecimal SHA-1) come from the stored bytes, and are null for a
     revisit. A damaged archive fails the read. Files are streamed, so a task's memory follows the records and a file
@@ -241,7 +241,8 @@ def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
         return text.select(F.col("_metadata.file_path").alias("archive"), place, F.expr("binary(value) AS line"))
 
     streamed = lines("*.gz")
-    if any(filesystem.any_match(spark, path, _NOT_GZ) for path in paths):
+    names = (name for path in paths for name in filesystem.child_names(spark, path))
+    if any(not name.endswith(".gz") and not name.startswith(("_", ".")) for name in names):
         # Spark unpacks a .gz file in one task, but cuts any other anywhere, so those are put together again.
         streamed = streamed.union(lines(_NOT_GZ).repartition("archive").sortWithinPartitions("archive", "place"))
     return map_batches(streamed.drop("place"), _read_records, _RECORDS)

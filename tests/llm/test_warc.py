@@ -95,7 +95,7 @@ def test_a_plain_archive_longer_than_a_split(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(record % (len(block), block) for block in blocks))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 9000)
     try:
-        assert [row["payload"] for row in rows_of(read_archives(spark, str(tmp_path)))] == blocks
+        assert [row["payload"] for row in rows_of(read_archives(spark, f"{tmp_path}/plain.warc"))] == blocks
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
