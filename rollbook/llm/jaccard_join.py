@@ -267,7 +267,8 @@ def _scan_tiles(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 yield from ((ids[one], ids[other], True) for one, other in lists.new_links(lists.apart_from_first()))
                 yield from ((ids[stray], pivot, False) for stray in lists.apart_from_first())
 
-    seated = seats.join(sets, "doc_id").select(*_TILE, "is_probe", "doc_id", "shingles")
+    # The pivot of a very large circle has a seat in very many tiles.
+    seated = salted_join(write_scratch_table(seats), sets, ["doc_id"]).select(*_TILE, "is_probe", "doc_id", "shingles")
     dealt = seated.repartition(shuffle_partitions(sets.sparkSession), *_TILE)
     ordered = dealt.sortWithinPartitions(*_TILE, F.desc("is_probe"), "doc_id")
     return write_scratch_table(map_rows(ordered, scan, "doc_id long, other long, linked boolean"))
