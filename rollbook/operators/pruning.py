@@ -83,7 +83,7 @@ def mark_possible(rows: DataFrame, keys: DataFrame, key: str, name: str) -> Data
     The keys become a split-block Bloom filter (Putze, Sanders and Singler, WEA 2007): each sets one bit in every word
     of one block. The blocks are built by an aggregate and broadcast, so ``rows`` stay where they are.
     """
-    keys = keys.select(F.col(key).cast(rows.schema[key].dataType.toNullable()))
+    keys = keys.select(F.col(key).cast(rows.schema.toNullable()[key].dataType))
     n_blocks = min(math.ceil(keys.count() / _KEYS_PER_BLOCK) or 1, _MAX_BLOCKS)
     block = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(n_blocks))
     # Each word takes the number of its bit from another six bits of one hash.
