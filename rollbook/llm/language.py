@@ -13,7 +13,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.batches import keep_rows, map_rows
@@ -134,7 +134,12 @@ def _fit_idf(labelled: DataFrame, n_texts: int, character_kinds: np.ndarray) ->
     return (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
 
 
-def _sample_vectors(labelled: DataFrame, limit: int, model: LanguageModel) -> DataFrame:
+def _draw() -> Column:
+    """A number in [0, 1) that follows from the text, or null for a text without a letter."""
+    return F.when(F.col("text").rlike(r"\p{L}"), F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+
+
+def _sample_vectors(labelled: DataFrame, n_distinct: dict[str, int], limit: int, model: LanguageModel) -> DataFrame:
     """The vectors of each language's ``limit`` distinct texts of lowest hash, grouped by language."""
 
     def vectorise(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -142,13 +147,15 @@ def _sample_vectors(labelled: DataFrame, limit: int, model: LanguageModel) -> Da
             if counts := _ngram_counts(text, model.character_kinds):
                 yield language, draw, counts[0].tobytes(), _unit_weights(counts, model.idf).tobytes()
 
-    # The sample is drawn on hashes alone, which keeps all other texts out of the shuffle.
-    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("draw"), "text")
+    # Thinning at the scan keeps all but about twice the sample out of the shuffle. The margin covers the estimate.
+    shares = [2 * (limit + 50) / max(size, 1) for size in n_distinct.values()]
+    rates = F.map_from_arrays(F.lit(list(n_distinct)), F.lit(shares))
+    drawn = labelled.select("lang", _draw().alias("draw"), "text")
+    texts = drawn.where(F.col("draw") < rates[F.col("lang")]).distinct()
+    vectors = map_rows(texts, vectorise, "lang string, draw double, buckets binary, weights binary")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
-    texts = drawn.join(F.broadcast(lowest), ["lang", "draw"], "left_semi").distinct()
-    vectors = map_rows(texts, vectorise, "lang string, draw long, buckets binary, weights binary")
-    return vectors.repartition("lang").sortWithinPartitions("lang", "draw").select("lang", "buckets", "weights")
+    sample = vectors.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return sample.sortWithinPartitions("lang", "draw").select("lang", "buckets", "weights")
 
 
 def _fit_centroids(sample: DataFrame, per_language: int) -> tuple[np.ndarray, list[str]]:
@@ -196,14 +203,15 @@ def fit_languages(
     also catches a lang column that holds something else.
     """
     labelled = docs.select("lang", "text").dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    measures = F.count("*").alias("n_rows"), F.approx_count_distinct(_draw()).alias("n_distinct")
+    sizes = labelled.groupBy("lang").agg(*measures).limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"The lang column holds more than max_languages = {max_languages} values")
-    kinds = _character_kinds()
-    model = LanguageModel(kinds, _fit_idf(labelled, sum(sizes.values()), kinds), np.zeros((_N_BUCKETS, 0)), [], {})
+    kinds, n_rows = _character_kinds(), sum(size.n_rows for size in sizes)
+    model = LanguageModel(kinds, _fit_idf(labelled, n_rows, kinds), np.zeros((_N_BUCKETS, 0)), [], {})
     if not sizes:
         return model
-    sample = _sample_vectors(labelled, texts_per_language, model)
+    sample = _sample_vectors(labelled, {size.lang: size.n_distinct for size in sizes}, texts_per_language, model)
     centroids, languages = _fit_centroids(sample, centroids_per_language)
     model = model._replace(centroids=centroids, languages=languages)
     return model._replace(usual_cosines=_fit_usual_cosines(labelled, model))
