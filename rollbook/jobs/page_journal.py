@@ -7,7 +7,7 @@ only around the pages that it can affect. It then commits its changes in one wri
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -121,7 +121,8 @@ class PageJournal:
         self.spark, self.crawl, self.site, folder = spark, crawl, site, f"{folder}/journal/{crawl.mode}"
         self.attempts = Store(spark, f"{folder}/attempts", ATTEMPTS, split_by="run_month")
         self.changes = Store(spark, f"{folder}/changes", _CHANGES)
-        self.pages = KeyedTable(spark, f"{folder}/visits", _PAGES, PAGE, split_by="run_month", sorted_by="place")
+        layout = {"split_by": "run_month", "sorted_by": "place", "rows_per_page": 16}
+        self.pages = KeyedTable(spark, f"{folder}/visits", _PAGES, PAGE, **layout)
 
     @cached_property
     def _visit(self) -> Column:
@@ -138,16 +139,24 @@ class PageJournal:
         """Every page of the crawl with the capture that now counts, and its ``records``."""
         return self._visits(self.pages.read())
 
+    def _known(self, arrived: DataFrame, step: int, months: Collection[str]) -> DataFrame:
+        """The pages that attempts bear on as they stood before a step, and perhaps others of the same searches."""
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            near, searches = near_ranges(stored, "place", _reach(arrived)), arrived.select(SEARCH).distinct()
+            return salted_join(near, searches, SEARCH, "left_semi", salt_by=["page"])
+
+        known = self.pages.read_some(narrow, step, months)
+        return write_scratch_table(known) if step else known
+
     def _changes(self, arrived: DataFrame, step: int, sizes: dict[str, int]) -> DataFrame:
         """The pages whose standing the attempts alter. Those visited for the first time are dealt into new slices."""
-        known = self.pages.read_some(lambda stored: near_ranges(stored, "place", _reach(arrived)), step, sizes)
+        known = self._known(arrived, step, sizes)
         contenders = known.select(*PAGE, F.struct(*_STANDING.names).alias("known"), F.inline("contenders"))
         pool = arrived.unionByName(contenders, allowMissingColumns=True)
         pages = crawls.shortlist(pool, self.crawl, self.site, F.first("known", ignorenulls=True).alias("known"))
         totals = crawls.searches(pool).select(*SEARCH, "total_pages")
         pages = salted_join(pages, totals, SEARCH, "left", salt_by=["page"])
-        # Pages that were read by chance come without their first page, and stay as they are.
-        pages = pages.withColumn("total_pages", F.coalesce("total_pages", "known.total_pages"))
         altered = pages.where("NOT (contenders <=> known.contenders AND total_pages <=> known.total_pages)")
 
         month = F.left(F.regexp_replace("run_month", "[^0-9A-Za-z-]", "_"), F.lit(16))

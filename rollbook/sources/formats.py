@@ -63,8 +63,6 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-# Parquet notes the least and greatest value of each page, so short pages let a filter skip most of a sorted file.
-SORTED_PARQUET = FileFormat("parquet", {"parquet.page.row.count.limit": "128", "parquet.block.size": str(16 << 20)})
 CSV = FileFormat(
     "csv",
     {
@@ -79,3 +77,9 @@ CSV = FileFormat(
 )
 CSV_WITH_BOM = replace(CSV, byte_order_mark=True)
 JSON_LINES = FileFormat("json", {"lineSep": "\n", "ignoreNullFields": "false", "timestampNTZFormat": _TIME_FORMAT})
+
+
+def skippable_parquet(rows_per_page: int = 128) -> FileFormat:
+    """Parquet notes each page's least and greatest value, so short pages let filters skip most of a sorted file."""
+    pages = {"parquet.page.row.count.limit": str(rows_per_page), "parquet.page.size.row.check.min": "1"}
+    return FileFormat("parquet", {**pages, "parquet.block.size": str(16 << 20)})

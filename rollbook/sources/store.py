@@ -28,7 +28,7 @@ from rollbook.operators.pruning import near_keys
 from rollbook.operators.snapshots import RANK, SOURCE, fold_sources
 from rollbook.runtime import empty_frame, run_together
 from rollbook.schemas import FLAG, LONG
-from rollbook.sources.formats import PARQUET, SORTED_PARQUET, FileFormat, slice_folder, with_folder
+from rollbook.sources.formats import PARQUET, FileFormat, skippable_parquet, slice_folder, with_folder
 
 _PART_NAME = re.compile(r"([0-9]{6,})-(whole|added|merged|from[0-9]+)-[0-9a-f]{8}(?:-(\w*)\.([0-9]+))?")
 _STEP, _DELETED = "_step", "_deleted"
@@ -227,7 +227,7 @@ class KeyedTable:
     take in all updates, the table is written whole. So both a read's folders and a row's rewrites grow only with the
     logarithm of the number of updates. With ``split_by``, one of the keys, only the slices that an update names are
     written whole. A read of some keys skips most of a table that is ``sorted_by`` a text column which follows from the
-    key. Keys must not be null.
+    key, and costs about ``rows_per_page`` rows for each. Keys must not be null.
     """
 
     def __init__(
@@ -240,12 +240,14 @@ class KeyedTable:
         writer: str = "",
         split_by: str | None = None,
         sorted_by: str | None = None,
+        rows_per_page: int = 128,
     ):
         if compact_every < 2:
             raise ValueError("Merging takes at least two updates")
         self.schema, self.keys, self.compact_every, self.sorted_by = schema, list(keys), compact_every, sorted_by
         stored = StructType([*schema]).add(_STEP, LONG).add(_DELETED, FLAG)
-        self.store = Store(spark, path, stored, SORTED_PARQUET if sorted_by else PARQUET, writer, split_by)
+        file_format = skippable_parquet(rows_per_page) if sorted_by else PARQUET
+        self.store = Store(spark, path, stored, file_format, writer, split_by)
 
     def exists(self, before: int | None = None) -> bool:
         return self.store.exists(before)

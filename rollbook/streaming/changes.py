@@ -13,7 +13,7 @@ from rollbook.operators.records import FETCH_ORDER, trusted_records
 from rollbook.operators.skew import salted_join
 from rollbook.runtime import run_together, write_scratch_table
 from rollbook.schemas import INT, LONG, TEXT, TIME, schema
-from rollbook.sources.formats import SORTED_PARQUET, with_folder
+from rollbook.sources.formats import skippable_parquet, with_folder
 from rollbook.sources.store import KeyedTable, Store
 from rollbook.streaming.batches import run_batches
 
@@ -43,7 +43,7 @@ class ChangeTables:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG, SORTED_PARQUET, split_by="month")
+        self.fetches = Store(spark, f"{output}/fetches", FETCH_LOG, skippable_parquet(), split_by="month")
         self.latest = KeyedTable(spark, f"{output}/latest_fetches", LATEST_FETCHES, ["license"], sorted_by="license")
         self.feed = KeyedTable(spark, f"{output}/change_feed", CHANGE_FEED, ["record_id"])
 
