@@ -199,5 +199,5 @@ class PageJournal:
         if replaced:
             pages = self.pages.read_some(lambda stored: near_keys(stored, SLICE, stale), revision.step, revision.months)
             unchanged = pages.join(stale, SLICE, "left_semi").join(revision.changes, PAGE, "left_anti")
-            visits = write_scratch_table(visits.unionByName(self._visits(unchanged)))
+            visits = write_scratch_table(visits.unionByName(self._visits(unchanged), allowMissingColumns=True))
         run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))
