@@ -18,7 +18,7 @@ from rollbook.plans import files
 from rollbook.schemas import INDEX_COLUMNS
 from rollbook.site import COLUMN_ALIASES
 from rollbook.sources import pages, tables
-from tests.support import all_files, assert_same_rows, at, current_files, load, read_csv_output, save
+from tests.support import all_files, assert_same_rows, at, current_files, listed_files, load, read_csv_output, save
 
 # Fragments for deliberately awkward text, made up for the tests.
 FRAGMENTS = [*'a0,"\\\n\r\t #é\x00\x1f\u2028\ufeff\U0001f600', "\r\n", '""', "NA", "007", "1e3", "-.5", "TRUE", "seq"]
@@ -154,10 +154,11 @@ def test_csv_log_returns_any_text_and_never_touches_earlier_batches(spark, tmp_p
     ]
     rows[7]["name"] = "long\n" * 100_000
     exports.append_index_csv(spark, save(tmp_path, "index_az", rows[:1000], "first"), str(output))
-    earlier = all_files(output)
+    earlier, listed = all_files(output), listed_files(output / "index_log")
     log = exports.append_index_csv(spark, save(tmp_path, "index_az", rows[1000:], "second"), str(output)).table
 
-    assert earlier.items() <= all_files(output).items()
+    assert [*dict(earlier.items() - all_files(output).items())] == [f"{output}/index_log/current_files.txt"]
+    assert listed_files(output / "index_log")[: len(listed)] == listed
     assert_same_rows(log, rows)
     csv.field_size_limit(10**6)
     assert_same_rows(read_csv_output(spark, output / "index_log"), [row | {"seq": str(row["seq"])} for row in rows])
