@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,10 +10,10 @@ from rollbook import schemas
 from rollbook.jobs.result import JobResult, finish
 from rollbook.operators import affiliations, history, presence, snapshots
 from rollbook.operators.columns import nulls_to_empty
-from rollbook.runtime import write_scratch_table
+from rollbook.runtime import run_together, write_scratch_table
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.snapshots import SnapshotTable
-from rollbook.sources.store import Store, publish_all
+from rollbook.sources.store import KeyedTable, Store, publish_all
 from rollbook.sources.tables import Inputs, read_optional
 
 
@@ -43,12 +43,38 @@ def upsert_sightings(spark: SparkSession, index: str, output: str) -> JobResult:
     return _upsert(Inputs(spark, output), index, "routes", schemas.ROUTES, snapshots.ROUTE_KEY)
 
 
+def _profiles_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/profiles", history.PROFILES, ["license"], sorted_by="license")
+
+
+def _make_equal(table: KeyedTable, rows: DataFrame) -> None:
+    """Give a table exactly these rows, writing only those that differ."""
+    if not table.exists():
+        return table.update(rows)
+    values = F.struct(*(name for name in table.schema.names if name not in table.keys))
+    old, new = table.read().select(*table.keys, values.alias("old")), rows.select(*table.keys, values.alias("new"))
+    differing = new.join(old, table.keys, "full").where("NOT new <=> old")
+    changes = write_scratch_table(differing.select(*table.keys, "new.*", F.isnull("new").alias("is_gone")))
+    if not changes.isEmpty():
+        table.update(changes, deleted=F.col("is_gone"))
+
+
 def track_profile_changes(spark: SparkSession, details: str, output: str) -> JobResult:
-    """Write ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
-    inputs = Inputs(spark, output)
-    records = inputs.read("details", details, schemas.DETAIL_RECORDS)
-    profiles, counts = publish_all(output, profiles=history.track_profiles(records))
-    return finish("track profiles", profiles, counts | inputs.report)
+    """Keep ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
+    inputs, table = Inputs(spark, output), _profiles_table(spark, output)
+    _make_equal(table, history.track_profiles(inputs.read("details", details, schemas.DETAIL_RECORDS)))
+    profiles = table.read()
+    return finish("track profiles", profiles, {"profiles": profiles.count()} | inputs.report)
+
+
+def _quarantine(fetches: DataFrame, path: str) -> int:
+    """Add the refused fetches that the table at ``path`` lacks. Returns how many were refused in all."""
+    refused = fetches.where("reason IS NOT NULL").select("record_key", "capture_id", "license", "reason")
+    store = Store(fetches.sparkSession, path, refused.schema)
+    unknown = refused.join(store.read(), "capture_id", "left_anti").select(refused.columns)
+    if not (store.exists() and unknown.isEmpty()):
+        store.append(unknown)
+    return refused.count()
 
 
 def refresh_profiles(
@@ -56,25 +82,30 @@ def refresh_profiles(
 ) -> JobResult:
     """Merge newly captured profile pages into ``profiles``, which starts from the detail records if it is absent.
 
-    Pages that show an error or another license join those of earlier runs in ``refused_pages``. The table has each
-    license's ``outcome``.
+    Only the fetched licenses are looked up and written. Pages that show an error or another license join those of
+    earlier runs in ``refused_pages``. The table has every license, with its ``outcome``.
     """
-    inputs, stored = Inputs(spark, output), Store(spark, f"{output}/profiles")
+    inputs, table = Inputs(spark, output), _profiles_table(spark, output)
     pages = inputs.read("captures", captures, schemas.DETAIL_CAPTURES)
-    if not stored.exists():
-        stored.replace(history.track_profiles(read_optional(spark, details, schemas.DETAIL_RECORDS)))
-    fetches = write_scratch_table(history.captured_fetches(pages, site))
-    refused = fetches.where("reason IS NOT NULL").select("record_key", "capture_id", "license", "reason")
-    quarantine, n_refused = Store(spark, f"{output}/refused_pages", refused.schema), refused.count()
-    if not quarantine.exists() or not (refused := refused.join(quarantine.read(), "capture_id", "left_anti")).isEmpty():
-        quarantine.append(refused.select(quarantine.schema.names))
-
-    refreshed = write_scratch_table(history.apply_fetches(stored.read(), fetches.where("reason IS NULL")))
-    counts = dict(refreshed.where(F.col("outcome") != "not_refreshed").groupBy("outcome").count().collect())
-    if counts:
-        stored.replace(refreshed.drop("outcome"))
+
+    def stored() -> DataFrame:
+        if not table.exists():
+            table.update(history.track_profiles(read_optional(spark, details, schemas.DETAIL_RECORDS)))
+        return table.read()
+
+    before, fetches = run_together(spark, stored, lambda: write_scratch_table(history.captured_fetches(pages, site)))
+    accepted = fetches.where("reason IS NULL")
+    applied, n_refused = run_together(
+        spark,
+        lambda: write_scratch_table(history.apply_fetches(table.look_up(accepted), accepted)),
+        lambda: _quarantine(fetches, f"{output}/refused_pages"),
+    )
+    if counts := dict(applied.groupBy("outcome").count().collect()):
+        table.update(applied)
+    untouched = before.join(applied, "license", "left_anti").withColumn("outcome", F.lit("not_refreshed"))
     report = {"new_profiles": counts.get("new", 0), "updated_profiles": counts.get("changed", 0)}
-    return finish("refresh profiles", refreshed, report | {"refused_pages": n_refused} | inputs.report)
+    report |= {"refused_pages": n_refused} | inputs.report
+    return finish("refresh profiles", applied.unionByName(untouched), report)
 
 
 def profile_versions(spark: SparkSession, details: str, output: str) -> JobResult:

@@ -16,7 +16,7 @@ from rollbook.operators.dedup import last_per_key
 from rollbook.operators.ordering import Ordering
 from rollbook.operators.profiles import page_profile
 from rollbook.operators.records import FETCH_ORDER, trusted_records
-from rollbook.schemas import ADDRESS_FIELD, LABELLED_FIELDS, PLACE_FIELD, SPECIALTY_FIELD
+from rollbook.schemas import ADDRESS_FIELD, LABELLED_FIELDS, PLACE_FIELD, SPECIALTY_FIELD, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 
 FETCHES = Ordering(["license"], FETCH_ORDER)
@@ -36,6 +36,10 @@ CONTENT = {
     ADDRESS_FIELD: "address",
     "tel": "tel",
 }
+PROFILES = schema(
+    **dict.fromkeys(["license", "name", "detail_url", *CONTENT.values(), "map_url", "profile_hash"], TEXT),
+    **dict.fromkeys(["first_seen", "last_seen", "last_changed"], TIME),
+)
 
 
 def content_of(columns: Sequence[str] = tuple(CONTENT)) -> Column:
@@ -112,7 +116,7 @@ def captured_fetches(captures: DataFrame, site: Site = DEFAULT_SITE, *keep: str)
 
 
 def apply_fetches(profiles: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The rows of ``track_profiles`` after one newer fetch per license, each with its ``outcome``."""
+    """The rows of ``track_profiles`` that one newer fetch per license adds or alters, each with its ``outcome``."""
     known = profiles.select("license", F.struct("profile_hash", "first_seen", "last_seen", "last_changed").alias("old"))
     applied = fetches.join(known, "license", "left").where("old IS NULL OR old.last_seen < fetched_at")
     is_same = _digest(F.col("content")).eqNullSafe(F.col("old.profile_hash"))
@@ -121,8 +125,7 @@ def apply_fetches(profiles: DataFrame, fetches: DataFrame) -> DataFrame:
         "last_changed": F.when(is_same, F.col("old.last_changed")).otherwise(F.col("fetched_at")),
     }
     outcome = F.when(F.isnull("old"), "new").when(is_same, "unchanged").otherwise("changed")
-    untouched = profiles.join(applied, "license", "left_anti").withColumn("outcome", F.lit("not_refreshed"))
-    return _profile_rows(applied.withColumns(times), outcome.alias("outcome")).unionByName(untouched)
+    return _profile_rows(applied.withColumns(times), outcome.alias("outcome"))
 
 
 def profile_versions(records: DataFrame) -> DataFrame:
