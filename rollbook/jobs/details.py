@@ -20,7 +20,7 @@ from rollbook.operators.pruning import possibly_among
 from rollbook.runtime import materialize, run_together, write_scratch_table
 from rollbook.schemas import FLAG, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES
+from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES, SLICE, SLICE_FOLDER
 from rollbook.sources.store import Store, publish
 from rollbook.sources.tables import Inputs, read_input, read_optional
 
@@ -33,12 +33,16 @@ class DetailOutput:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes = Store(spark, f"{folder}/outcomes")
-        self.details_csv = Store(spark, f"{folder}/details_csv", file_format=CSV_WITH_BOM)
-        self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=JSON_LINES)
+        self.details_csv = Store(spark, f"{folder}/details_csv", file_format=CSV_WITH_BOM, split_by=SLICE)
+        self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=JSON_LINES, split_by=SLICE)
         self.dead_letters = Store(spark, f"{folder}/dead_letters", DEAD_LETTERS, CSV_WITH_BOM)
         self.done_keys = Store(spark, f"{folder}/done_keys", schemas.DONE_KEYS, writer="details")
         self.progress = Store(spark, f"{folder}/progress")
 
+    def chosen_captures(self) -> DataFrame:
+        """``(record_key, capture_id)`` of every detail record that stands."""
+        return _standing(self, self.outcomes.last_step()).where("succeeded").select("record_key", "capture_id")
+
 
 def _standing(out: DetailOutput, step: int) -> DataFrame:
     """The outcome that holds for each key after a step: its only one, or the best of its retries."""
@@ -49,8 +53,8 @@ def _standing(out: DetailOutput, step: int) -> DataFrame:
     return outcomes.join(retried, "record_key", "left_anti").unionByName(requests.deciding(retried))
 
 
-def _details(outcomes: DataFrame) -> DataFrame:
-    return nulls_to_empty(outcomes.where("succeeded").select("detail.*"))
+def _details(outcomes: DataFrame, *further: Column) -> DataFrame:
+    return nulls_to_empty(outcomes.where("succeeded").select("detail.*", *further))
 
 
 def _struct(columns: dict[str, Column]) -> Column:
@@ -77,6 +81,16 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail)
 
 
+def _with_stale_slices(out: DetailOutput, outcomes: DataFrame, step: int) -> tuple[DataFrame, list[str]]:
+    """A step's outcomes with what remains of each slice in which they supersede a record, and those slices."""
+    earlier, keys = _standing(out, step - 1).where("succeeded"), outcomes.where("is_retry").select("record_key")
+    stale = [name for (name,) in earlier.join(keys, "record_key", "left_semi").select(SLICE).distinct().collect()]
+    if not stale:
+        return outcomes, []
+    remaining = earlier.where(F.col(SLICE).isin(stale)).join(keys, "record_key", "left_anti")
+    return outcomes.unionByName(remaining, allowMissingColumns=True), stale
+
+
 def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:
     """Write whichever outputs of a journal step are still missing."""
     outcomes = out.outcomes.read_step(step)
@@ -84,12 +98,12 @@ def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int)
     new_keys = outcomes.select("record_key", outcome.alias("outcome"), F.col("captured_at").alias("done_at"))
     is_retry = not outcomes.where("is_retry").isEmpty()
     done_before = done.unionByName(out.done_keys.read(before=step)).join(outcomes, "record_key", "left_anti")
-    details, export = _details(outcomes), Store.append
-    if is_retry and step and not out.outcomes.read(step).where("succeeded").join(outcomes, "record_key").isEmpty():
-        details, export = _details(_standing(out, step)), Store.replace
+    exported, stale = _with_stale_slices(out, outcomes, step) if is_retry and step else (outcomes, [])
+    details = _details(exported, F.col(SLICE).alias(SLICE_FOLDER))
+    columns = [*sorted(details.drop(SLICE_FOLDER).columns), SLICE_FOLDER]
     writes = [
-        (partial(export, out.details_csv), details.select(*map(quoted, sorted(details.columns)))),
-        (partial(export, out.details_jsonl), details),
+        (partial(out.details_csv.replace_slices, also=stale), details.select(*map(quoted, columns))),
+        (partial(out.details_jsonl.replace_slices, also=stale), details),
         (out.progress.replace, requests.progress_counters(done_before, outcomes).drop("still_pending")),
     ]
     if is_retry:
@@ -134,7 +148,8 @@ def enrich(
     """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records.
 
     A failed key that ``retry_dead_letters`` has recovered gets its record too, and with ``retry`` so does any
-    failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late.
+    failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late,
+    for which only its slice of the exports is written again.
     """
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
@@ -154,7 +169,9 @@ def enrich(
     outcomes = outcomes.where("succeeded OR is_retry IS NULL")
     has_work = last_step is None or not (outcomes := write_scratch_table(outcomes)).isEmpty()
     if has_work:
-        last_step = out.outcomes.append(outcomes)
+        # The outcomes that one task commits are one slice of the exports.
+        new_slice = F.format_string("%06d_%05d", F.lit(out.outcomes.next_version()), F.spark_partition_id())
+        last_step = out.outcomes.append(outcomes.withColumn(SLICE, new_slice))
         _publish(spark, out, done, last_step)
     report = out.progress.read().first().asDict() | ({} if has_work else {"processed_this_run": 0})
     return finish("detail step", _details(_standing(out, last_step)), report)
@@ -218,15 +235,10 @@ def retry_dead_letters(
     return finish("retry dead letters", retried, dict(statuses))
 
 
-def deliver(details: DataFrame, output: str, edition: int | None = None) -> JobResult:
-    """Write the flat profile table as ``mapped_profiles``. The table also keeps any ``record_id``."""
-    mapped = map_profiles(details, [name for name in details.columns if name == "record_id"])
-    n_rows = publish(mapped.select(*DELIVERED_COLUMNS), f"{output}/mapped_profiles", CSV_WITH_BOM, edition)
-    return finish("map profiles", mapped, {"rows": n_rows})
-
-
 def map_profile_columns(spark: SparkSession, details: str, output: str) -> JobResult:
-    """Turn detail records into the cleaned 37-column CSV that users receive."""
+    """Turn detail records into the cleaned 37-column CSV that users receive. The table also keeps any ``record_id``."""
     inputs = Inputs(spark, output)
-    table, report = deliver(inputs.read("details", details, schemas.DETAIL_RECORDS, required=[]), output)
-    return JobResult(table, report | inputs.report)
+    records = inputs.read("details", details, schemas.DETAIL_RECORDS, required=[])
+    mapped = map_profiles(records, [name for name in records.columns if name == "record_id"])
+    n_rows = publish(mapped.select(*DELIVERED_COLUMNS), f"{output}/mapped_profiles", CSV_WITH_BOM)
+    return finish("map profiles", mapped, {"rows": n_rows} | inputs.report)

@@ -22,7 +22,7 @@ from rollbook.operators.skew import salted_join
 from rollbook.runtime import run_together, write_scratch_table
 from rollbook.schemas import ATTEMPTS, FLAG, INDEX_COLUMNS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV, SLICE
+from rollbook.sources.formats import CSV, SLICE, SLICE_FOLDER
 from rollbook.sources.store import KeyedTable, Store
 
 CRAWL_ORDER = ["run_month", "run_id", "query_letter", "page"]
@@ -62,10 +62,9 @@ class Export(NamedTuple):
 
     def write(self, visits: DataFrame, replaced: Sequence[str], step: int) -> None:
         """Write one file for each slice of ``visits``, in crawl order, in place of the ``replaced`` slices."""
-        folder = f"by_{SLICE}"
-        rows = self.rows_of(visits.withColumnRenamed(SLICE, folder).repartition(folder), folder)
+        rows = self.rows_of(visits.withColumnRenamed(SLICE, SLICE_FOLDER).repartition(SLICE_FOLDER), SLICE_FOLDER)
         order = [name for name in (*CRAWL_ORDER, "pos") if name in rows.columns]
-        ordered = rows.sortWithinPartitions(folder, *order).select(*self.store.schema.names, folder)
+        ordered = rows.sortWithinPartitions(SLICE_FOLDER, *order).select(*self.store.schema.names, SLICE_FOLDER)
         self.store.replace_slices(ordered, step, replaced)
 
 
@@ -88,13 +87,13 @@ class Revision(NamedTuple):
     def visits(self, side: str) -> DataFrame:
         return self.changes.where(F.col(side).isNotNull()).select(*PAGE, SLICE, f"{side}.*")
 
-    def records(self) -> DataFrame:
+    def records(self, *keep: str) -> DataFrame:
         """The index records that the step adds, and with ``is_gone`` those that it withdraws."""
         swapped = self._replace(changes=self.changes.where("NOT old.capture_id <=> new.capture_id"))
-        added = index_records(swapped.visits("new")).withColumn("is_gone", F.lit(False))
+        added = index_records(swapped.visits("new"), *keep).withColumn("is_gone", F.lit(False))
         if not self.step:
             return added
-        return added.unionByName(index_records(swapped.visits("old")).withColumn("is_gone", F.lit(True)))
+        return added.unionByName(index_records(swapped.visits("old"), *keep).withColumn("is_gone", F.lit(True)))
 
 
 def _place(page: Column) -> Column:
@@ -135,9 +134,9 @@ class PageJournal:
     def _visits(self, pages: DataFrame) -> DataFrame:
         return pages.select(*PAGE, SLICE, F.inline(F.array(self._visit))).where("total_pages IS NOT NULL")
 
-    def visits(self) -> DataFrame:
-        """Every page of the crawl with the capture that now counts, and its ``records``."""
-        return self._visits(self.pages.read())
+    def visits(self, before: int | None = None) -> DataFrame:
+        """Every page of the crawl with the capture that counts, now or before a step, and its ``records``."""
+        return self._visits(self.pages.read(before))
 
     def _known(self, arrived: DataFrame, step: int, months: Collection[str]) -> DataFrame:
         """The pages that attempts bear on as they stood before a step, and perhaps others of the same searches."""

@@ -11,7 +11,6 @@ from rollbook.operators import crawl
 from rollbook.runtime import run_together
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM
-from rollbook.sources.store import publish
 
 
 def _catch_up(journal: PageJournal, output: str) -> None:
@@ -28,13 +27,13 @@ def publish_exports(
 
     The chain runs first, in the folder ``chain``, so nothing is published from a run that fails. A list changes in one
     step and old files stay, so a reader always gets one whole edition of an export. A late capture rewrites only its
-    own slice of the raw index and page log, and captures that were published before change nothing.
+    own slices of the three, and captures that were published before change nothing.
     """
     chain = f"{output}/chain"
-    built = registry.build_registry(spark, listing_captures, detail_captures, chain, site)
+    built, delivery = registry.run_chain(spark, listing_captures, detail_captures, chain, site)
     run_together(
         spark,
         partial(_catch_up, PageJournal(spark, f"{chain}/index", crawl.REPAIR, site), output),
-        partial(publish, built.table, f"{output}/registry", CSV_WITH_BOM, registry.edition_of(spark, chain)),
+        partial(delivery.publish, f"{output}/registry", CSV_WITH_BOM),
     )
     return finish("publish exports", built.table, built.report)

@@ -1,5 +1,7 @@
 """The whole chain, from captured pages to the delivered table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,59 +10,73 @@ from rollbook.functions.fields import license_key
 from rollbook.jobs import details, index
 from rollbook.jobs.page_journal import PageJournal
 from rollbook.jobs.result import JobResult, finish
+from rollbook.jobs.unique_licenses import UniqueLicenses
 from rollbook.operators import crawl, requests
 from rollbook.operators.captures import per_capture
 from rollbook.operators.index_quality import STAGES
+from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
 from rollbook.operators.ordering import number_rows
+from rollbook.operators.pruning import possibly_among
 from rollbook.runtime import empty_frame, run_together
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV
-from rollbook.sources.store import publish
+from rollbook.sources.editions import Edition
+from rollbook.sources.formats import CSV, CSV_WITH_BOM, SLICE
 from rollbook.sources.tables import read_input
 
 
-def _index_journal(spark: SparkSession, output: str) -> PageJournal:
-    return PageJournal(spark, f"{output}/index", crawl.REPAIR)
+def _index_journal(spark: SparkSession, output: str, site: Site) -> PageJournal:
+    return PageJournal(spark, f"{output}/index", crawl.REPAIR, site)
 
 
-def edition_of(spark: SparkSession, output: str) -> int:
-    """A number that rises whenever the chain in ``output`` has taken in new captures."""
-    outcomes = details.DetailOutput(spark, f"{output}/details").outcomes
-    return _index_journal(spark, output).attempts.last_step() + outcomes.last_step()
+def _delivered_rows(entries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Name and license are the entry's, as a late listing page may have changed them since the profile was stored."""
+    return map_profiles(entries.join(profiles.drop("license", "name"), "record_key"), [SLICE])
 
 
-def build_registry(
+def run_chain(
     spark: SparkSession, listing_captures: str, detail_captures: str, output: str, site: Site = DEFAULT_SITE
-) -> JobResult:
-    """Index the repair crawl, keep one record per license, attach its profile and deliver the flat table.
-
-    Indexing and the detail step resume from their journals, so a rerun parses only what is new, and without anything
-    new writes nothing. In whatever order the captures came, it delivers the rows of a fresh run on all of them.
-    """
+) -> tuple[JobResult, Edition]:
+    """``build_registry``, and the edition that it has delivered, which may be published elsewhere too."""
     captures = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
     indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site)
+    journal, out = _index_journal(spark, output, site), details.DetailOutput(spark, f"{output}/details")
+    firsts = UniqueLicenses(journal, f"{output}/first_sightings").catch_up()
+    unique = Edition(journal.attempts.last_step(), firsts, schemas.INDEX_COLUMNS, order=index.RECORD_ORDER)
 
-    firsts = index.first_sightings(indexed.table.drop("capture_id", "captured_at"))
-    worklist = number_rows(firsts, index.RECORD_ORDER, "row_index").select("row_index", *schemas.INDEX_COLUMNS)
-    nothing_done = empty_frame(spark, schemas.DONE_KEYS)
-    index_step = _index_journal(spark, output).attempts.last_step()
-    enriched, n_unique = run_together(
+    numbered = number_rows(firsts, index.RECORD_ORDER, "row_index")
+    worklist, nothing_done = numbered.select("row_index", *schemas.INDEX_COLUMNS), empty_frame(spark, schemas.DONE_KEYS)
+    (profiles, _), n_unique = run_together(
         spark,
-        lambda: details.enrich(worklist, captures, nothing_done, f"{output}/details", site, retry=True),
-        lambda: publish(worklist, f"{output}/unique_licenses", CSV, index_step),
+        partial(details.enrich, worklist, captures, nothing_done, f"{output}/details", site, retry=True),
+        partial(unique.publish, f"{output}/unique_licenses", CSV),
     )
 
-    # A late listing page may have renamed or withdrawn a license since its profile was stored.
-    listed = requests.with_record_key(worklist, site)
-    done = details.DetailOutput(spark, f"{output}/details").done_keys.read().join(listed, "record_key", "left_semi")
-    rows = listed.join(enriched.table.drop(*worklist.columns), "record_key")
-    delivered, n_dead = run_together(
-        spark, lambda: details.deliver(rows, output, edition_of(spark, output)), done.where("outcome = 'failed'").count
-    )
-    n_delivered = delivered.report["rows"]
+    listed = requests.with_record_key(numbered, site).select("record_key", "license", "name", SLICE)
+    entries, number = listed.join(out.chosen_captures(), "record_key"), unique.number + out.outcomes.last_step()
+
+    def rows_of(stale: DataFrame) -> DataFrame:
+        return _delivered_rows(stale, possibly_among(profiles, stale, "record_key") if number else profiles)
+
+    delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of)
+    dead = out.done_keys.read().where("outcome = 'failed'").join(listed, "record_key", "left_semi")
+    deliver = partial(delivery.publish, f"{output}/mapped_profiles", CSV_WITH_BOM)
+    n_delivered, n_dead = run_together(spark, deliver, dead.count)
     report = dict(zip(STAGES, [indexed.report["records"], n_unique, n_delivered]))
     report |= {"dead_letters": n_dead, "still_pending": n_unique - n_delivered - n_dead}
-    return finish("build registry", delivered.table, report)
+    return JobResult(_delivered_rows(listed, profiles).drop(SLICE), report), delivery
+
+
+def build_registry(
+    spark: SparkSession, listing_captures: str, detail_captures: str, output: str, site: Site = DEFAULT_SITE
+) -> JobResult:
+    """Index the repair crawl, keep one record per license, attach its profile and deliver the flat table.
+
+    Indexing and the detail step resume from their journals, so a rerun parses only what is new, and without anything
+    new writes nothing. In whatever order the captures came, it delivers the rows of a fresh run on all of them.
+    A license is exported in the slice of the page that first showed it, and only slices that change are written again.
+    """
+    built, _ = run_chain(spark, listing_captures, detail_captures, output, site)
+    return finish("build registry", *built)
 
 
 def capture_contributions(
@@ -69,7 +85,7 @@ def capture_contributions(
     """Each capture, with a digest for its HTML, and how many rows of the registry built in ``output`` rest on it."""
     listings = read_input(spark, listing_captures, schemas.LISTING_CAPTURES)
     profiles = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
-    firsts = index.first_sightings(crawl.index_records(_index_journal(spark, output).visits()))
+    firsts = index.first_sightings(crawl.index_records(_index_journal(spark, output, site).visits()))
     listed = firsts.select(license_key(F.col("license")).alias("record_key"), F.col("capture_id").alias("listing"))
     answered = requests.resolve_attempts(profiles, site).where("succeeded").withColumnRenamed("capture_id", "detail")
     keys = ["page_kind", "capture_id"]

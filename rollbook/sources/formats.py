@@ -20,6 +20,7 @@ CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "charToEsca
 
 # What an export is split by if its slices are stretches of rows, which are read in the order of their names.
 SLICE = "slice"
+SLICE_FOLDER = f"by_{SLICE}"
 
 _FOLDER_LABEL = "[A-Za-z0-9_-]{1,40}"
 

@@ -1,10 +1,11 @@
 """Readers for the inputs of queries and jobs."""
 
+import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +37,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def _header_of(spark: SparkSession, file: str) -> re.Match[bytes] | None:
+    """A CSV file's first record, with its line ending as a group."""
+    return re.match(rb'(?:"[^"]*+"|[^"\r\n])*+(\r?\n)', filesystem.read_bytes(spark, file, _HEADER_BYTES))
+
+
 def _large_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """The files that are longer than one task should read, by the line ending of their first record."""
     listed = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     large = listed.where(F.col("length") > spark._jconf.filesMaxPartitionBytes()).select("_metadata.file_path")
     by_ending = defaultdict(list)
     for (file,) in large.collect():
-        head = filesystem.read_bytes(spark, unquote(file), _HEADER_BYTES)
-        if ending := re.match(rb'(?:"[^"]*+"|[^"\r\n])*+(\r?\n)', head):
+        if ending := _header_of(spark, unquote(file)):
             by_ending[ending[1].decode()].append(file)
     return by_ending
 
@@ -142,6 +147,17 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str], schema: StructTyp
     return lines.select(parsed.alias("row"), n_fields.alias("n_fields")).select("row.*", "n_fields")
 
 
+def _slices_by_header(store: Store) -> list[list[str]]:
+    """The slices of an export that hold rows, grouped by their columns, which may differ from write to write."""
+    groups = defaultdict(list)
+    for part, folders in groupby(store.folders(), posixpath.dirname):
+        files = [f"{part}/{file}" for file in filesystem.matches(store.spark, part, "*/*.csv")]
+        if filled := sorted({*folders} & {*map(posixpath.dirname, files)}):
+            header = _header_of(store.spark, files[0])
+            groups[header[0] if header else part] += map(filesystem.literal, filled)
+    return list(groups.values())
+
+
 def _read_any(spark: SparkSession, path: str, schema: StructType, **csv_options) -> DataFrame:
     filesystem.require(spark, path)
     is_output = is_store(spark, path)
@@ -149,10 +165,9 @@ def _read_any(spark: SparkSession, path: str, schema: StructType, **csv_options)
     if not folders:
         raise FileNotFoundError(f"No write to {path} has finished")
     if is_output and (store := Store.found_at(spark, path)).split_by == SLICE:
-        slices = [folder for folder in store.folders() if filesystem.any_match(spark, folder, "*.csv")]
-        if not slices:
+        if not (groups := _slices_by_header(store)):
             return empty_frame(spark, schema)
-        return read_string_csv(spark, list(map(filesystem.literal, slices)), has_markers=False, **csv_options)
+        return read_string_csv(spark, *groups, has_markers=False, **csv_options)
     holds_csv = any(filesystem.any_match(spark, folders[0], pattern) for pattern in ("*.csv", "by_*/*.csv"))
     if holds_csv or path.lower().endswith(".csv"):
         return read_string_csv(spark, *map(filesystem.literal, folders), has_markers=not is_output, **csv_options)
