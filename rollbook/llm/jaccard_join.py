@@ -226,23 +226,40 @@ def _circles(ranked: DataFrame, boundary: int, settings: JoinSettings) -> DataFr
 
 
 class _InvertedLists:
-    """The inverted lists of the sets in one task, and which of those sets are connected so far."""
+    """The inverted lists of the sets in one task, and which of those sets are connected so far.
+
+    Sets that meet here are much alike. A shingle that most of them hold therefore lists the few that lack it, so that a
+    scan costs about as much as the sets differ. Such an entry is a set's number plus the number of sets.
+    """
 
     def __init__(self, packed_sets: Sequence[bytes], percent: int):
-        self.sets, self.percent = [np.frombuffer(shingles, np.uint64) for shingles in packed_sets], percent
-        self.sizes, self.labels = np.array(list(map(len, self.sets))), np.arange(len(self.sets))
-        shingles = np.concatenate(self.sets)
-        order = shingles.argsort(kind="stable")
-        self.shingles, self.holders = shingles[order], self.labels.repeat(self.sizes)[order]
+        sets, self.percent = [np.frombuffer(shingles, np.uint64) for shingles in packed_sets], percent
+        self.sizes, self.labels = np.array(list(map(len, sets))), np.arange(len(sets))
+        _, lists, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.lists_of, self.is_common = np.split(lists, self.sizes.cumsum()[:-1]), 2 * counts > len(sets)
+
+        holders, in_common = self.labels.repeat(self.sizes), self.is_common[lists]
+        common = np.flatnonzero(self.is_common)
+        lacks = np.ones((len(common), len(sets)), bool)
+        lacks[common.searchsorted(lists[in_common]), holders[in_common]] = False
+        lacked, lackers = lacks.nonzero()
+        order = np.concatenate([lists[~in_common], common[lacked]]).argsort()
+        self.entries = np.concatenate([holders[~in_common], lackers + len(sets)])[order]
+        self.lengths = np.minimum(counts, len(sets) - counts)
+        self.ends = self.lengths.cumsum()
+
+    def overlaps(self, probe: int) -> np.ndarray:
+        """How many shingles each set shares with the probe, by a scan of the probe's lists."""
+        lists = self.lists_of[probe]
+        lengths = self.lengths[lists]
+        scanned = np.arange(lengths.sum()) + (self.ends[lists] - lengths.cumsum()).repeat(lengths)
+        held, lacked = np.bincount(self.entries[scanned], minlength=2 * len(self.sizes)).reshape(2, -1)
+        return held + np.count_nonzero(self.is_common[lists]) - lacked
 
     def new_links(self, probes: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """Scan the lists of each probe's shingles, and link it to one similar set of every group but its own."""
+        """Link each probe to one similar set of every group but its own."""
         for probe in probes:
-            starts, ends = (self.shingles.searchsorted(self.sets[probe], side) for side in ("left", "right"))
-            lengths = ends - starts
-            entries = np.arange(lengths.sum()) + (ends - lengths.cumsum()).repeat(lengths)
-            overlaps = np.bincount(self.holders[entries], minlength=len(self.sets))
-            similar = np.flatnonzero(is_similar(overlaps, self.sizes + self.sizes[probe], self.percent))
+            similar = np.flatnonzero(is_similar(self.overlaps(probe), self.sizes + self.sizes[probe], self.percent))
             while len(similar := similar[self.labels[similar] != self.labels[probe]]):
                 yield probe, similar[0]
                 self.labels[self.labels == self.labels[similar[0]]] = self.labels[probe]
