@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollbook.runtime import materialize
+from rollbook.runtime import broadcast_if_few, materialize, write_scratch_table
 
 _SLICE, _CARRY = "_slice", "_carry"
 
@@ -80,3 +80,20 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     shift = F.sum("_rows").over(Window.orderBy(_SLICE)) - F.col("_rows") - F.col("_first")
     shifted = rows.join(F.broadcast(slices.select(_SLICE, shift.alias("_shift"))), _SLICE)
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+
+
+def number_stretches(df: DataFrame, order: Sequence[str], stretch: str, name: str) -> DataFrame:
+    """The numbers of ``number_rows`` without its sort, for rows that come in ordered stretches, as files do.
+
+    A task's rows with one number in ``stretch`` must follow each other there as they do in ``order``, and differ only
+    in its last column. Just one row per stretch is sorted; the rows stay in their places while those fit a broadcast.
+    """
+    ids, (*outer, inner) = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}, order
+    rows = write_scratch_table(df.withColumns(ids))
+
+    measures = F.min(inner).alias(inner), F.count("*").alias("_rows"), F.min(name).alias("_first")
+    stretches = rows.groupBy(_SLICE, stretch, *outer).agg(*measures)
+    shift = F.sum("_rows").over(Window.orderBy(*order, "_first")) - F.col("_rows") - F.col("_first")
+    shifts = write_scratch_table(stretches.select(_SLICE, stretch, shift.alias("_shift")))
+    shifted = rows.join(broadcast_if_few(shifts), [_SLICE, stretch])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")

@@ -3,21 +3,24 @@
 Spark reads such a file in a single task, because a task that starts in the middle cannot know whether it is inside a
 quoted field. But what a line does to that state can be told from the line alone: it keeps, flips or sets it. A first
 pass composes these effects for each split of the file, and a prefix scan over the splits gives the state in which each
-begins. The second pass then joins lines into records where they lie. Only records that straddle a cut are shuffled.
+begins. The second pass joins lines into records and parses them where they lie, once for all later readers. Only
+records that straddle a cut are shuffled.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook import filesystem
 from rollbook.functions.delimited import ends_inside_quotes
+from rollbook.operators.dedup import first_per_key
 from rollbook.runtime import write_scratch_table
 from rollbook.schemas import FLAG, LONG, TEXT, schema
 
@@ -59,44 +62,79 @@ def _splits_begun_inside(lines: DataFrame) -> DataFrame:
     return ended.select(*_SPLIT, F.lag("ends_inside").over(in_file).alias("begun_inside")).where("begun_inside")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of each record, as far as they lie in one split and one batch."""
-    last_split, is_inside = None, False
+def _cut_between_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         file, split = batch["file"], batch["split"]
-        is_first = np.ones(len(batch), bool)
-        is_first[0] = (file[0], split[0]) != last_split
-        is_first[1:] = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
-        last_split, states = (file[-1], split[-1]), []
-        effects = (np.asarray(batch[name]).tolist() for name in ("begun_inside", "opens", "stays"))
-        for begins_split, begun_inside, opens, stays in zip(is_first.tolist(), *effects):
-            before = begun_inside if begins_split else is_inside
-            is_inside = stays if before else opens
-            states.append((before, is_inside))
-
-        before, after = np.array(states).T
-        is_first[0] = True
-        bounds = np.append(np.flatnonzero(is_first | ~before), len(batch))
-        starts = bounds[:-1]
-        records = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"]), "\n")
-        columns = *batch.select(_PLACE).take(starts).columns, records, before[starts], after[bounds[1:] - 1]
-        yield pa.record_batch(list(columns), _PIECES.names)
-
-
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """``(file, split, line_no, record)`` for each record, header included, without its line feed.
-
-    Records sort into file order by the first three columns. Empty lines give none.
-    """
-    lines = _lines(spark, files)
+        differs = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
+        yield from (batch[start:end] for start, end in pairwise([0, *np.flatnonzero(differs) + 1, len(batch)]))
+
+
+def _end_inside(lines: pa.RecordBatch, begun_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes, by the same parity. The start acts as a line that sets the state."""
+    opens, stays = (np.append(begun_inside, lines[name]) for name in ("opens", "stays"))
+    n_flips = opens.cumsum()
+    before_reset = np.maximum.accumulate(np.where(opens == stays, n_flips - opens, 0))
+    return (n_flips - before_reset)[1:] % 2 == 1
+
+
+def _joined(parts: list[pa.RecordBatch], ends: np.ndarray, continues: bool, is_cut: bool) -> pa.RecordBatch:
+    """The records that the lines of ``parts`` make, if they end after these numbers of lines."""
+    lines, bounds = pa.concat_batches(parts), np.append(0, ends)
+    records, starts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["line"]), "\n"), bounds[:-1]
+    flags = (starts == 0) & continues, np.full(len(starts), is_cut)
+    return pa.record_batch([*lines.select(_PLACE).take(starts).columns, records, *flags], _PIECES.names)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record, as far as they lie in one split."""
+
+    def split_of(lines: pa.RecordBatch) -> list:
+        return [lines[name][0].as_py() for name in ("begun_inside", *_SPLIT)]
+
+    for (is_inside, *_), parts in groupby(_cut_between_splits(batches), split_of):
+        unfinished, n_unfinished, continues = [], 0, is_inside
+        for lines in parts:
+            end_inside = _end_inside(lines, is_inside)
+            is_inside, ends = end_inside[-1], np.flatnonzero(~end_inside) + 1
+            if len(ends):
+                yield _joined([*unfinished, lines], n_unfinished + ends, continues, is_cut=False)
+                unfinished, n_unfinished, continues, lines = [], 0, False, lines[ends[-1] :]
+            unfinished.append(lines)
+            n_unfinished += len(lines)
+        if is_inside:
+            yield _joined(unfinished, np.array([n_unfinished]), continues, is_cut=True)
+
+
+def _records(spark: SparkSession, files: Sequence[str], parse: Callable[[Column], Column]) -> DataFrame:
+    lines, record = _lines(spark, files), F.col("record")
     # At most one row for each split, of which the driver holds a list already.
     begun = lines.join(F.broadcast(_splits_begun_inside(lines)), _SPLIT, "left").fillna(False, ["begun_inside"])
-    pieces = write_scratch_table(begun.mapInArrow(_pieces, _PIECES))
+    is_fragment, is_blank = F.col("continues") | F.col("is_cut"), record.isin("", "\r")
+    pieces = begun.mapInArrow(_pieces, _PIECES).where(is_fragment | ~is_blank)
+    contents = {"cells": F.when(~is_fragment, parse(record)), "record": F.when(is_fragment, record)}
+    pieces = write_scratch_table(pieces.withColumns(contents))
 
-    is_fragment, place = F.col("continues") | F.col("is_cut"), F.struct("split", "line_no")
+    place = F.struct("split", "line_no")
     begins_at = F.max(F.when(~F.col("continues"), place)).over(Window.partitionBy("file").orderBy("split", "line_no"))
     in_order = F.sort_array(F.collect_list(F.struct(place, "record")))["record"]
-    fragments = pieces.where(is_fragment).withColumn("begins_at", begins_at)
-    joined = fragments.groupBy("file", "begins_at").agg(F.array_join(in_order, "\n").alias("record"))
-    whole = pieces.where(~is_fragment).select(*_PLACE, "record")
-    return whole.union(joined.select("file", "begins_at.*", "record")).where(~F.col("record").isin("", "\r"))
+    fragments = pieces.where(record.isNotNull()).withColumn("begins_at", begins_at)
+    joined = fragments.groupBy("file", "begins_at").agg(F.array_join(in_order, "\n").alias("record")).where(~is_blank)
+    stretch = F.xxhash64(*_SPLIT, "_metadata.file_name", "_metadata.file_block_start").alias("stretch")
+    whole = pieces.where(record.isNull()).select(*_PLACE, stretch, "cells")
+    return whole.union(joined.select("file", "begins_at.*", F.xxhash64("file", "begins_at"), parse(record)))
+
+
+def read_records(
+    spark: SparkSession, files: Sequence[str], parse: Callable[[Column], Column] = lambda record: record
+) -> tuple[DataFrame, DataFrame]:
+    """``(file, split, line_no, stretch, cells)`` for each file's first record, and the same for all its others.
+
+    ``parse`` makes the cells of a record's text, which lacks its line feed. Empty lines give no record. The first three
+    columns sort into file order. The records of one ``stretch`` follow each other both in the file and in one task.
+    """
+    records = _records(spark, files, parse)
+    split_starts = records.groupBy(_SPLIT).agg(F.min("line_no").alias("line_no"))
+    # One row for each of the files, whose list the driver holds.
+    firsts = F.broadcast(write_scratch_table(first_per_key(split_starts, ["file"], ["split"])))
+    early = records.where(F.col("split") <= F.lit(firsts.agg(F.max("split")).first()[0]))
+    return early.join(firsts, _PLACE, "left_semi"), records.join(firsts, _PLACE, "left_anti")

@@ -8,16 +8,15 @@ from functools import partial, reduce
 from itertools import chain, groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook import filesystem
-from rollbook.functions.arrays import let
 from rollbook.functions.delimited import blank_if_missing, field_count
 from rollbook.functions.text import or_empty, quoted
 from rollbook.operators.columns import conform_headers, infer_column_types
-from rollbook.operators.ordering import number_rows
+from rollbook.operators.ordering import number_stretches
 from rollbook.runtime import empty_frame
 from rollbook.schemas import TABLES, TEXT
 from rollbook.sources import large_csv
@@ -55,24 +54,22 @@ def _large_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
 
 def _split_records(spark: SparkSession, files: list[str], ending: str, header: StructType) -> DataFrame:
     """The rows that Spark's CSV reader makes of large files, but from many tasks."""
-    records = large_csv.read_records(spark, list(map(unquote, files)))
-    text = F.col("record")
-    if ending == "\r\n":
-        text = F.replace(F.regexp_replace(text, r"\r\z", ""), F.lit(ending), F.lit("\n"))
     # A leading dummy field keeps the parser from taking a record's first character for a byte order mark.
     names = ["dummy", *(f"cell_{number}" for number in range(len(header))), _UNCUT]
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNCUT}
-    parsed = F.from_csv(F.concat(F.lit("-,"), text), ", ".join(f"{name} string" for name in names), options)
-    cells = let(parsed, lambda row: F.struct(*(row[name] for name in names[1:-1]), F.substr(row[_UNCUT], F.lit(3))))
-    rows = records.select(cells.alias("cells"), F.col("file"), F.struct("split", "line_no").alias("place"))
-
-    # One row for each of the files, whose list the driver holds.
-    firsts = F.broadcast(rows.groupBy("file").agg(F.min("place").alias("place")))
-    for file, found in rows.join(firsts, ["file", "place"], "left_semi").select("file", "cells").collect():
+
+    def parse(text: Column) -> Column:
+        if ending == "\r\n":
+            text = F.replace(F.regexp_replace(text, r"\r\z", ""), F.lit(ending), F.lit("\n"))
+        options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNCUT}
+        return F.from_csv(F.concat(F.lit("-,"), text), ", ".join(f"{name} string" for name in names), options)
+
+    headers, rows = large_csv.read_records(spark, list(map(unquote, files)), parse)
+    cells = [*(F.col("cells")[name] for name in names[1:-1]), F.substr(F.col("cells")[_UNCUT], F.lit(3))]
+    for file, *found in headers.select("file", *cells).collect():
         if [(name or "").lower() for name in found] != [*map(str.lower, header.names), ""]:
             raise ValueError(f"The CSV header does not conform to {', '.join(header.names)} in {file}")
-    data = rows.join(firsts, ["file", "place"], "left_anti")
-    return data.select(F.inline(F.array("cells")), "file", "place").toDF(*header.names, _UNCUT, "_file", "_line")
+    place = ["file", "split", "line_no", "stretch"]
+    return rows.select(*cells, *place).toDF(*header.names, _UNCUT, *(f"_{name}" for name in place))
 
 
 def _csv_records(spark: SparkSession, source: str | list[str]) -> DataFrame:
@@ -88,8 +85,8 @@ def _csv_records(spark: SparkSession, source: str | list[str]) -> DataFrame:
     if large:
         records = records.where(~file.isin(*chain.from_iterable(large.values())))
     # This reader never splits a file, so ids rise with the position inside each.
-    line = F.struct(F.lit(0).cast("long").alias("split"), F.monotonically_increasing_id().alias("line_no"))
-    records = records.withColumns({"_file": file, "_line": line})
+    place = {"_file": file, "_split": F.lit(0).cast("long"), "_line_no": F.monotonically_increasing_id()}
+    records = records.withColumns({**place, "_stretch": F.xxhash64(file)})
     for ending, files in large.items():
         records = records.union(_split_records(spark, files, ending, header))
 
@@ -118,6 +115,7 @@ def read_string_csv(
     ``set_aside`` as ``(file, record)``, or else fails the read.
 
     A ``.csv`` file beyond ``spark.sql.files.maxPartitionBytes`` is read by many tasks, with the same rows and order.
+    Records are numbered where they are read, without a sort.
     """
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(partial(_csv_records, spark), paths))
     fits = F.isnull(_UNCUT)
@@ -126,11 +124,12 @@ def read_string_csv(
     else:
         complaint = F.format_string("A record in %s has more fields than its header: %s", "_file", _UNCUT)
         fits = F.when(fits, True).otherwise(F.raise_error(complaint))
-    rows, place = rows.where(fits).drop(_UNCUT, "_file"), ["_file_order", "_line"]
+    rows, order = rows.where(fits).drop(_UNCUT, "_file"), ["_file_order", "_split", "_line_no"]
+    place = [*order, "_stretch"]
     blank = blank_if_missing if has_markers else or_empty
     rows = rows.withColumns({name: blank(F.col(quoted(name))) for name in rows.columns if name not in place})
     if position and position not in rows.columns:
-        rows = number_rows(rows, place, position)
+        rows = number_stretches(rows, order, "_stretch", position)
     return rows.drop(*place)
 
 

@@ -127,17 +127,30 @@ def nodes_of(plan):
         yield from nodes_of(plan.children().apply(index))
 
 
-def rows_scanned(action):
-    """How many rows the files yield, after all skipping, to the queries that an action writes or collects."""
+def _metric_total(action, node_name, metric):
+    """The sum of a metric over one kind of step, in all queries that an action writes or collects."""
     frames, create, collect = [], DataFrameWriter.__init__, DataFrame.collect
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", lambda writer, df: frames.append(df) or create(writer, df))
         patch.setattr(DataFrame, "collect", lambda df: frames.append(df) or collect(df))
+        if node_name == "Exchange":
+            checkpoint = DataFrame.checkpoint
+            patch.setattr(DataFrame, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
         action()
     total = 0
     for df in frames:
         execution = df.select("*")._jdf.queryExecution()
         execution.toRdd().count()
-        scans = (node for node in nodes_of(execution.executedPlan()) if node.nodeName().startswith("Scan parquet"))
-        total += sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+        nodes = (node for node in nodes_of(execution.executedPlan()) if node.nodeName().startswith(node_name))
+        total += sum(node.metrics().apply(metric).value() for node in nodes)
     return total
+
+
+def rows_scanned(action):
+    """How many rows the files yield to an action, after all skipping."""
+    return _metric_total(action, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(action):
+    """How many rows an action sends through shuffles, those ahead of its checkpoints included."""
+    return _metric_total(action, "Exchange", "shuffleRecordsWritten")

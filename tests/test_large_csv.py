@@ -6,9 +6,10 @@ import random
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.sources import large_csv, tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, rows_shuffled
 from tests.test_files import random_texts
 
 
@@ -46,7 +47,7 @@ def test_quoted_line_breaks_across_many_splits(spark, tmp_path):
 
     with small_splits(spark):
         rows, rejected = read(spark, file)
-        n_splits = large_csv.read_records(spark, [str(file)]).select("split").distinct().count()
+        n_splits = large_csv.read_records(spark, [str(file)])[1].select("split").distinct().count()
     assert rows == [dict(zip(["id", "a,\nb", "c"], record), no=number) for number, record in enumerate(records)]
     assert n_splits > 15 and not rejected
 
@@ -73,3 +74,41 @@ def test_a_large_file_with_another_header_fails_the_read(spark, tmp_path):
         (tmp_path / name).write_text(f"{header}\n" + "1,2\n" * 400)
     with small_splits(spark), pytest.raises(ValueError, match="header does not conform"):
         read(spark, tmp_path)
+
+
+@pytest.mark.parametrize("split_bytes", [20_000, 10**9], ids=["split", "whole"])
+def test_records_are_numbered_without_being_shuffled(spark, like_a_cluster, tmp_path, split_bytes):
+    n_records = 3000
+    # The larger file is read first, but is numbered second.
+    for name, numbers in (("1.csv", range(1000)), ("2.csv", range(1000, n_records))):
+        (tmp_path / name).write_text(csv_text([["id", "text"], *([number, "two\nlines " * 3] for number in numbers)]))
+    found = []
+    with small_splits(spark, split_bytes):
+        moved = rows_shuffled(lambda: found.extend(tables.read_string_csv(spark, str(tmp_path), position="no").collect()))
+    assert sorted((row.no, int(row.id)) for row in found) == [(number, number) for number in range(n_records)]
+    assert moved < n_records / 20
+
+
+def test_each_record_is_parsed_once_however_often_it_is_read(spark, tmp_path):
+    (file := tmp_path / "plain.csv").write_text("\n" * 1500 + "a,b\n" + "1,2\n" * 500)
+    n_parsed = spark.sparkContext.accumulator(0)
+    with small_splits(spark):
+        header, rows = large_csv.read_records(spark, [str(file)], F.udf(lambda record: n_parsed.add(1) or record))
+        assert [row.cells for row in header.collect()] == ["a,b"]
+        assert [row.cells for row in rows.union(rows).collect()] == ["1,2"] * 1000
+    assert n_parsed.value == 501
+
+
+@pytest.mark.parametrize("last", ['9,"never\nclosed\n', '9,"ends\nhere"', "9,x\n\n\n"])
+def test_a_file_may_end_anywhere(spark, tmp_path, last):
+    (tmp_path / "cut.csv").write_text("a,b\n" + '1,"x\ny"\n' * 300 + last)
+    whole = read(spark, tmp_path)
+    with small_splits(spark):
+        assert read(spark, tmp_path) == whole
+
+
+def test_a_file_that_is_named_twice_is_numbered_twice(spark, tmp_path):
+    (file := tmp_path / "twice.csv").write_text("a\n" + "1\n" * 500)
+    with small_splits(spark):
+        numbers = tables.read_string_csv(spark, str(file), str(file), position="no").select("no").collect()
+    assert sorted(row.no for row in numbers) == list(range(1000))
