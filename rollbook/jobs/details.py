@@ -21,7 +21,7 @@ from rollbook.runtime import materialize, run_together, write_scratch_table
 from rollbook.schemas import FLAG, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES, SLICE, SLICE_FOLDER
-from rollbook.sources.store import Store, publish
+from rollbook.sources.store import KeyedTable, Store, publish
 from rollbook.sources.tables import Inputs, read_input, read_optional
 
 DEAD_LETTERS = schema(row_index=LONG, license=TEXT, name=TEXT, error=TEXT)
@@ -35,8 +35,8 @@ class DetailOutput:
         self.outcomes = Store(spark, f"{folder}/outcomes")
         self.details_csv = Store(spark, f"{folder}/details_csv", file_format=CSV_WITH_BOM, split_by=SLICE)
         self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=JSON_LINES, split_by=SLICE)
-        self.dead_letters = Store(spark, f"{folder}/dead_letters", DEAD_LETTERS, CSV_WITH_BOM)
-        self.done_keys = Store(spark, f"{folder}/done_keys", schemas.DONE_KEYS, writer="details")
+        self.dead_letters = Store(spark, f"{folder}/dead_letters", DEAD_LETTERS, CSV_WITH_BOM, split_by=SLICE)
+        self.done_keys = KeyedTable(spark, f"{folder}/done_keys", schemas.DONE_KEYS, ["record_key"], writer="details")
         self.progress = Store(spark, f"{folder}/progress")
 
     def chosen_captures(self) -> DataFrame:
@@ -81,9 +81,9 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail)
 
 
-def _with_stale_slices(out: DetailOutput, outcomes: DataFrame, step: int) -> tuple[DataFrame, list[str]]:
-    """A step's outcomes with what remains of each slice in which they supersede a record, and those slices."""
-    earlier, keys = _standing(out, step - 1).where("succeeded"), outcomes.where("is_retry").select("record_key")
+def _with_stale_slices(outcomes: DataFrame, earlier: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A step's outcomes with what remains of each slice in which they supersede an earlier one, and those slices."""
+    keys = outcomes.where("is_retry").select("record_key")
     stale = [name for (name,) in earlier.join(keys, "record_key", "left_semi").select(SLICE).distinct().collect()]
     if not stale:
         return outcomes, []
@@ -91,34 +91,43 @@ def _with_stale_slices(out: DetailOutput, outcomes: DataFrame, step: int) -> tup
     return outcomes.unionByName(remaining, allowMissingColumns=True), stale
 
 
-def _publish(spark: SparkSession, out: DetailOutput, done: DataFrame, step: int) -> None:
-    """Write whichever outputs of a journal step are still missing."""
-    outcomes = out.outcomes.read_step(step)
+def _publish(out: DetailOutput, done: DataFrame, step: int) -> None:
+    """Write the slices and keys that a journal step changes, to whichever outputs still lack them."""
+    exports = out.details_csv, out.details_jsonl, out.dead_letters
+    if all(store.has_step(step) for store in (*exports, out.done_keys.store, out.progress)):
+        for store in exports:
+            store.list_files()
+        return
+
+    outcomes, stored_keys = out.outcomes.read_step(step), out.done_keys.read(before=step)
+    is_retry = not outcomes.where("is_retry").isEmpty()
+    done_before = done.unionByName(stored_keys).join(outcomes, "record_key", "left_anti")
     outcome = requests.outcome_text(F.col("succeeded"))
     new_keys = outcomes.select("record_key", outcome.alias("outcome"), F.col("captured_at").alias("done_at"))
-    is_retry = not outcomes.where("is_retry").isEmpty()
-    done_before = done.unionByName(out.done_keys.read(before=step)).join(outcomes, "record_key", "left_anti")
-    exported, stale = _with_stale_slices(out, outcomes, step) if is_retry and step else (outcomes, [])
-    details = _details(exported, F.col(SLICE).alias(SLICE_FOLDER))
+    if is_retry or step == 0:
+        new_keys = new_keys.unionByName(requests.settle_done_keys(done_before).subtract(stored_keys))
+
+    def revised(kind: str) -> tuple[DataFrame, list[str]]:
+        if is_retry and step:
+            return _with_stale_slices(outcomes, _standing(out, step - 1).where(kind))
+        return outcomes, []
+
+    (answered, stale), (failed, recovered) = revised("succeeded"), revised("NOT succeeded")
+    folder = F.col(SLICE).alias(SLICE_FOLDER)
+    details = _details(answered, folder)
     columns = [*sorted(details.drop(SLICE_FOLDER).columns), SLICE_FOLDER]
     writes = [
         (partial(out.details_csv.replace_slices, also=stale), details.select(*map(quoted, columns))),
         (partial(out.details_jsonl.replace_slices, also=stale), details),
+        (partial(out.dead_letters.replace_slices, also=recovered), _dead_letters(failed, folder)),
+        (out.done_keys.update, new_keys),
         (out.progress.replace, requests.progress_counters(done_before, outcomes).drop("still_pending")),
     ]
-    if is_retry:
-        writes.append((out.dead_letters.replace, _dead_letters(_standing(out, step))))
-    else:
-        writes.append((out.dead_letters.append, _dead_letters(outcomes)))
-    if is_retry or step == 0:
-        writes.append((out.done_keys.replace, new_keys.unionByName(requests.settle_done_keys(done_before))))
-    else:
-        writes.append((out.done_keys.append, new_keys))
-    run_together(spark, *(partial(write, rows, step) for write, rows in writes))
+    run_together(outcomes.sparkSession, *(partial(write, rows, step) for write, rows in writes))
 
 
-def _dead_letters(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where("NOT succeeded").select(DEAD_LETTERS.names)
+def _dead_letters(outcomes: DataFrame, *further: Column) -> DataFrame:
+    return outcomes.where("NOT succeeded").select(*DEAD_LETTERS.names, *further)
 
 
 def _outranked(journal: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
@@ -148,14 +157,14 @@ def enrich(
     """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records.
 
     A failed key that ``retry_dead_letters`` has recovered gets its record too, and with ``retry`` so does any
-    failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late,
-    for which only its slice of the exports is written again.
+    failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late.
+    Either costs only that key's slice of the exports and dead letters, and its own row of the done keys.
     """
     spark = worklist.sparkSession
     out = DetailOutput(spark, output)
     last_step = out.outcomes.last_step()
     if last_step is not None:
-        _publish(spark, out, done, last_step)
+        _publish(out, done, last_step)
     journal = Store(spark, out.outcomes.path, _DECISIONS).read()
     marked = done.unionByName(out.done_keys.read())
     reopened = _reopened(journal, done, marked, retry)
@@ -172,7 +181,7 @@ def enrich(
         # The outcomes that one task commits are one slice of the exports.
         new_slice = F.format_string("%06d_%05d", F.lit(out.outcomes.next_version()), F.spark_partition_id())
         last_step = out.outcomes.append(outcomes.withColumn(SLICE, new_slice))
-        _publish(spark, out, done, last_step)
+        _publish(out, done, last_step)
     report = out.progress.read().first().asDict() | ({} if has_work else {"processed_this_run": 0})
     return finish("detail step", _details(_standing(out, last_step)), report)
 
@@ -226,11 +235,14 @@ def route_dead_letters(
 def retry_dead_letters(
     spark: SparkSession, done_keys: str, captures: str, output: str, site: Site = DEFAULT_SITE
 ) -> JobResult:
-    """Look failed keys up in the captures again, and write ``done_keys`` with the recovered ones as successes."""
+    """Look failed keys up in the captures again, and keep ``done_keys`` with the recovered ones as successes.
+
+    If ``output`` has that table already, only the keys that change are written.
+    """
     resolved = requests.resolve_attempts(read_input(spark, captures, schemas.DETAIL_CAPTURES), site)
     keys = materialize(requests.retry_failed_keys(read_input(spark, done_keys, schemas.DONE_KEYS), resolved))
     retried = keys.dropna(subset="retry_status").drop("outcome", "done_at")
-    write = partial(publish, keys.select(schemas.DONE_KEYS.names), f"{output}/done_keys")
+    write = partial(DetailOutput(spark, output).done_keys.make_equal, keys)
     _, statuses = run_together(spark, write, retried.groupBy("retry_status").count().collect)
     return finish("retry dead letters", retried, dict(statuses))
 

@@ -47,22 +47,10 @@ def _profiles_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/profiles", history.PROFILES, ["license"], sorted_by="license")
 
 
-def _make_equal(table: KeyedTable, rows: DataFrame) -> None:
-    """Give a table exactly these rows, writing only those that differ."""
-    if not table.exists():
-        return table.update(rows)
-    values = F.struct(*(name for name in table.schema.names if name not in table.keys))
-    old, new = table.read().select(*table.keys, values.alias("old")), rows.select(*table.keys, values.alias("new"))
-    differing = new.join(old, table.keys, "full").where("NOT new <=> old")
-    changes = write_scratch_table(differing.select(*table.keys, "new.*", F.isnull("new").alias("is_gone")))
-    if not changes.isEmpty():
-        table.update(changes, deleted=F.col("is_gone"))
-
-
 def track_profile_changes(spark: SparkSession, details: str, output: str) -> JobResult:
     """Keep ``profiles``: each license's current profile, its hash, and when it was seen and last changed."""
     inputs, table = Inputs(spark, output), _profiles_table(spark, output)
-    _make_equal(table, history.track_profiles(inputs.read("details", details, schemas.DETAIL_RECORDS)))
+    table.make_equal(history.track_profiles(inputs.read("details", details, schemas.DETAIL_RECORDS)))
     profiles = table.read()
     return finish("track profiles", profiles, {"profiles": profiles.count()} | inputs.report)
 

@@ -26,7 +26,7 @@ from rollbook import filesystem
 from rollbook.operators.dedup import last_per_key
 from rollbook.operators.pruning import near_keys
 from rollbook.operators.snapshots import RANK, SOURCE, fold_sources
-from rollbook.runtime import empty_frame, run_together
+from rollbook.runtime import empty_frame, run_together, write_scratch_table
 from rollbook.schemas import FLAG, LONG
 from rollbook.sources.formats import PARQUET, FileFormat, skippable_parquet, slice_folder, with_folder
 
@@ -80,9 +80,12 @@ class Store:
 
     @classmethod
     def found_at(cls, spark: SparkSession, path: str) -> "Store":
-        """A store that something else has written, split as its folders show."""
-        slices = filesystem.grandchildren(spark, path, "by_*")
-        return cls(spark, path, split_by=slices[0][1].removeprefix("by_").partition("=")[0] if slices else None)
+        """A store that something else has written, split as its folders show since it was last replaced."""
+        parts = cls(spark, path)._parts()
+        since = max((part.version for part in parts if part.kind == "whole"), default=0)
+        current = {part.name for part in parts if part.version >= since}
+        slices = [name for part, name in filesystem.grandchildren(spark, path, "by_*") if part in current]
+        return cls(spark, path, split_by=slices[0].removeprefix("by_").partition("=")[0] if slices else None)
 
     def has_step(self, step: int | None) -> bool:
         return any((part.writer, part.step) == (self.writer, step) for part in self._parts())
@@ -227,7 +230,8 @@ class KeyedTable:
     take in all updates, the table is written whole. So both a read's folders and a row's rewrites grow only with the
     logarithm of the number of updates. With ``split_by``, one of the keys, only the slices that an update names are
     written whole. A read of some keys skips most of a table that is ``sorted_by`` a text column which follows from the
-    key, and costs about ``rows_per_page`` rows for each. Keys must not be null.
+    key, and costs about ``rows_per_page`` rows for each. Keys must not be null. A plain table that is published at the
+    same path counts as a whole write, and later updates build on it.
     """
 
     def __init__(
@@ -260,7 +264,7 @@ class KeyedTable:
             changes = self.store.read_folders(layers.additions)
             untouched = rows.join(changes, self.keys, "left_anti")
             rows = untouched.unionByName(last_per_key(changes, self.keys, [_STEP]) if layers.depth > 1 else changes)
-        return rows.where(~F.col(_DELETED)).select(self.schema.names)
+        return self._standing(rows)
 
     def read_some(
         self, narrow: Callable[[DataFrame], DataFrame], before: int | None = None, only: Collection[str] | None = None
@@ -270,7 +274,7 @@ class KeyedTable:
         rows = self.store.read_folders(layers.bases + layers.additions)
         if layers.bases or layers.additions:
             rows = last_per_key(narrow(rows), self.keys, [_STEP]) if layers.additions else narrow(rows)
-        return rows.where(~F.col(_DELETED)).select(self.schema.names)
+        return self._standing(rows)
 
     def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """``read`` for the given keys."""
@@ -298,14 +302,14 @@ class KeyedTable:
         while version and version % (n_merged * self.compact_every) == 0:
             n_merged *= self.compact_every
 
-        if version == 0 or version == n_merged > 1:
+        since = version - n_merged + 1
+        if version == 0 or (n_merged > 1 and (since == 1 or self.store.layers(since=since).bases)):
             untouched = self.read(step, only).join(changes, self.keys, "left_anti").withColumn(_DELETED, F.lit(False))
             # A slice that loses all its rows still needs a folder, so its deletions are kept once more.
             changes, write = changes.unionByName(untouched), self.store.replace_slices
             if version == 0 or only is None:
                 changes, write = changes.where(~F.col(_DELETED)), self.store.replace
         elif n_merged > 1:
-            since = version - n_merged + 1
             recent = self.store.read_folders(self.store.layers(since=since).additions)
             untouched = last_per_key(recent, self.keys, [_STEP]).join(changes, self.keys, "left_anti").drop(_STEP)
             changes, write = changes.unionByName(untouched), partial(self.store.replace_additions, since=since)
@@ -315,6 +319,20 @@ class KeyedTable:
             changes = self._sorted(changes.repartitionByRange(self.sorted_by) if is_large else changes)
         write(changes.select("*", F.lit(version).cast(LONG).alias(_STEP, metadata={"keys": self.keys})), step)
 
+    def make_equal(self, rows: DataFrame) -> None:
+        """Give the table exactly these rows, writing only those that differ."""
+        if not self.exists():
+            return self.update(rows)
+        values = F.struct(*(name for name in self.schema.names if name not in self.keys))
+        old, new = self.read().select(*self.keys, values.alias("old")), rows.select(*self.keys, values.alias("new"))
+        differing = new.join(old, self.keys, "full").where("NOT new <=> old")
+        changes = write_scratch_table(differing.select(*self.keys, "new.*", F.isnull("new").alias("is_gone")))
+        if not changes.isEmpty():
+            self.update(changes, deleted=F.col("is_gone"))
+
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_DELETED).eqNullSafe(True)).select(self.schema.names)
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         # A writer keeps an order only if it begins with the column that names the folders.
         if split_by := self.store.split_by:
