@@ -90,11 +90,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """A small file, or the beginning of a large one."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None, start: int = 0) -> bytes:
+    """A small file, or a short stretch of a large one."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.open(location)
     try:
+        stream.seek(start)
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()

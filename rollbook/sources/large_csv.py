@@ -10,6 +10,7 @@ records that straddle a cut are shuffled.
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,23 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _joined(unfinished, np.array([n_unfinished]), continues, is_cut=True)
 
 
+def _mended(fragments: DataFrame) -> DataFrame:
+    """The records that were cut, each at the place of its first fragment. A split has at most two fragments."""
+    spark, place = fragments.sparkSession, F.struct("split", "line_no")
+    begins_at = F.max(F.when(~F.col("continues"), place)).over(Window.partitionBy("file").orderBy("split", "line_no"))
+    record = F.array_join(F.sort_array(F.collect_list(F.struct(place, "record")))["record"], "\n").alias("record")
+    grouped = fragments.withColumn("begins_at", begins_at).groupBy("file", "begins_at")
+    joined = write_scratch_table(grouped.agg(record, F.bool_and("is_cut").alias("is_open")))
+
+    def ends_in_line_feed(path: str) -> bool:
+        return filesystem.read_bytes(spark, path, start=filesystem.file_size(spark, path) - 1) == b"\n"
+
+    # A file that breaks off inside quotes has one open record, to whose field a last line feed belongs.
+    fed = [file for (file,) in joined.where("is_open").select("file").collect() if ends_in_line_feed(unquote(file))]
+    ending = F.when(F.col("is_open") & F.col("file").isin(fed), "\n").otherwise("")
+    return joined.select("file", "begins_at.*", F.concat("record", ending).alias("record"))
+
+
 def _records(spark: SparkSession, files: Sequence[str], parse: Callable[[Column], Column]) -> DataFrame:
     lines, record = _lines(spark, files), F.col("record")
     # At most one row for each split, of which the driver holds a list already.
@@ -114,14 +132,10 @@ def _records(spark: SparkSession, files: Sequence[str], parse: Callable[[Column]
     contents = {"cells": F.when(~is_fragment, parse(record)), "record": F.when(is_fragment, record)}
     pieces = write_scratch_table(pieces.withColumns(contents))
 
-    place = F.struct("split", "line_no")
-    begins_at = F.max(F.when(~F.col("continues"), place)).over(Window.partitionBy("file").orderBy("split", "line_no"))
-    in_order = F.sort_array(F.collect_list(F.struct(place, "record")))["record"]
-    fragments = pieces.where(record.isNotNull()).withColumn("begins_at", begins_at)
-    joined = fragments.groupBy("file", "begins_at").agg(F.array_join(in_order, "\n").alias("record")).where(~is_blank)
     stretch = F.xxhash64(*_SPLIT, "_metadata.file_name", "_metadata.file_block_start").alias("stretch")
     whole = pieces.where(record.isNull()).select(*_PLACE, stretch, "cells")
-    return whole.union(joined.select("file", "begins_at.*", F.xxhash64("file", "begins_at"), parse(record)))
+    mended = _mended(pieces.where(record.isNotNull())).where(~is_blank)
+    return whole.union(mended.select(*_PLACE, F.xxhash64(*_PLACE), parse(record)))
 
 
 def read_records(
