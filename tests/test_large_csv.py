@@ -82,9 +82,9 @@ def test_records_are_numbered_without_being_shuffled(spark, like_a_cluster, tmp_
     # The larger file is read first, but is numbered second.
     for name, numbers in (("1.csv", range(1000)), ("2.csv", range(1000, n_records))):
         (tmp_path / name).write_text(csv_text([["id", "text"], *([number, "two\nlines " * 3] for number in numbers)]))
-    found = []
+    found, path = [], str(tmp_path)
     with small_splits(spark, split_bytes):
-        moved = rows_shuffled(lambda: found.extend(tables.read_string_csv(spark, str(tmp_path), position="no").collect()))
+        moved = rows_shuffled(lambda: found.extend(tables.read_string_csv(spark, path, position="no").collect()))
     assert sorted((row.no, int(row.id)) for row in found) == [(number, number) for number in range(n_records)]
     assert moved < n_records / 20
 
