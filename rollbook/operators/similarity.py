@@ -22,6 +22,9 @@ _MAX_RANKED_TOKENS = 500_000
 # Sets beyond this size have enough rare tokens to be told apart by one, and too many pairs of them.
 _MAX_SIZE_FOR_PAIRS = 150
 
+# The 64-bit words of a set's bitmap.
+_BITMAP = ("bits_0", "bits_1")
+
 
 def _without_two_segments(texts: DataFrame, segments: int, shifted: bool, least_growth: int = 0) -> DataFrame:
     """Signatures of what remains of each text when two of its segments are left out.
@@ -89,11 +92,15 @@ def matches_within_two_edits(sought: DataFrame, known: DataFrame, segments: int
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``tokens`` in one global order, from rare to common."""
+    """Each set's ``tokens`` in one global order, from rare to common, and a bitmap in which each flips one bit."""
     tokens = sets.select("id", F.explode("tokens").alias("token")).withColumn("hash", F.xxhash64("token"))
     counts = tokens.groupBy("hash").count().orderBy(F.desc("count"), "hash").limit(_MAX_RANKED_TOKENS)
     ranked = tokens.join(F.broadcast(counts), "hash", "left")
-    return ranked.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(63).cast("int"))
+    word = F.pmod(F.shiftright("hash", 6), F.lit(len(_BITMAP)))
+    bitmap = (F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name) for number, name in enumerate(_BITMAP))
+    return ranked.groupBy("id").agg(in_order.alias("tokens"), *bitmap)
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -107,7 +114,7 @@ def _prefix_signatures(sets: DataFrame, side: str, overlap: Fraction, smallest_p
     """
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - _at_least(overlap, size) + 2)
-    rows = sets.select("id", "tokens", F.posexplode(prefix).alias("pos", "token"))
+    rows = sets.select("*", F.posexplode(prefix).alias("pos", "token"))
 
     # The smaller set of a pair decides whether they meet on two tokens or on one.
     smallest = _at_least(smallest_partner, size)
@@ -118,6 +125,7 @@ def _prefix_signatures(sets: DataFrame, side: str, overlap: Fraction, smallest_p
         F.col("id").alias(f"id_{side}"),
         size.alias(f"size_{side}"),
         (size - F.col("pos") + 1).alias(f"left_{side}"),
+        *(F.col(name).alias(f"{name}_{side}") for name in _BITMAP),
     )
 
 
@@ -126,7 +134,9 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``sets`` has one row per ``id`` with its distinct ``tokens``. Similar sets must share two of their
     rarest tokens (prefix filtering after Wang, Li and Feng, SIGMOD 2012), so words that every set has
-    bring no candidates. ``id_a`` is the lower id.
+    bring no candidates. In a large table even rare tokens meet by chance, so the join also compares
+    bitmaps (Sandes, Teodoro and Melo, Information Systems 2020): two differ in no more bits than their
+    sets do in tokens. Chance pairs end there, before they are stored or shuffled. ``id_a`` is the lower id.
     """
     if not Fraction(1, 2) <= threshold <= 1:
         raise ValueError("The threshold must lie between 1/2 and 1")
@@ -136,15 +146,18 @@ def jaccard_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = _at_least(threshold / (1 + threshold), size_a + size_b)
+    differing = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP)
     candidates = materialize(
         many_to_many_join(smaller, larger, ["signature"])
+        .where(differing <= size_a + size_b - 2 * needed)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
         .where(F.least("size_a", "left_a", "left_b") >= needed)
         .select("id_a", "id_b", "size_a", "size_b")
         .distinct()
     )
     for side in "ab":
-        candidates = salted_join(candidates, ordered.toDF(f"id_{side}", f"tokens_{side}"), [f"id_{side}"])
+        tokens = ordered.drop(*_BITMAP).toDF(f"id_{side}", f"tokens_{side}")
+        candidates = salted_join(candidates, tokens, [f"id_{side}"])
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return candidates.where(shared >= needed).select(
         F.least("id_a", "id_b").alias("id_a"),

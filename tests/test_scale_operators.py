@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.operators import similarity
 from rollbook.operators.graph import connected_components
 from rollbook.operators.ordering import Ordering, number_rows
 from rollbook.operators.similarity import jaccard_pairs, pairs_within_two_edits
@@ -165,6 +166,15 @@ def test_every_pair_of_similar_sets_is_found(spark, threshold):
     assert_same_rows(jaccard_pairs(rows, threshold), expected)
 
 
+def test_sets_that_share_rare_tokens_by_chance_are_not_stored_as_pairs(spark, monkeypatch):
+    rng, stored, materialize = random.Random(0), [], similarity.materialize
+    sets = [[f"x{no % 6}", f"y{no % 6}", *map(str, rng.sample(range(60), 25))] for no in range(600)]
+    rows = spark.createDataFrame(list(enumerate([*sets, sets[0][:-1]])), "id long, tokens array<string>")
+    monkeypatch.setattr(similarity, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    assert_same_rows(jaccard_pairs(rows, Fraction(4, 5)), [{"id_a": 0, "id_b": 600, "similarity": 26 / 27}])
+    assert max(table.count() for table in stored) <= rows.count()
+
+
 def test_limits_on_broadcast_lists_change_no_row(spark, skewed, monkeypatch):
     monkeypatch.setattr("rollbook.operators.skew._MAX_HOT_KEYS", 2)
     monkeypatch.setattr("rollbook.operators.similarity._MAX_RANKED_TOKENS", 5)
