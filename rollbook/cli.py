@@ -114,6 +114,7 @@ OPTION_HELP = {
     "snapshot": "snapshot to update in place, which several index jobs may share",
     "stored_snapshot": "what a snapshot that does not exist yet starts from; it is only read",
     "stop_at": "LETTER or LETTER:PAGE at which to stop, leaving the rest for a later run",
+    "compress": "write the CSV files gzipped",
     "every": 'keep running and look for new files at this interval, such as "1 minute"',
     "name": "a function of rollbook.plans",
     "data_dir": "folder of NAME.parquet tables",

@@ -17,7 +17,7 @@ from rollbook.operators.columns import nulls_to_empty
 from rollbook.operators.mapping import DELIVERED_COLUMNS, map_profiles
 from rollbook.operators.profiles import page_profile, profile_columns
 from rollbook.operators.pruning import possibly_among
-from rollbook.runtime import materialize, run_together, write_scratch_table
+from rollbook.runtime import broadcast_if_few, materialize, run_together, write_scratch_table
 from rollbook.schemas import FLAG, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
 from rollbook.sources.formats import CSV_WITH_BOM, JSON_LINES, SLICE, SLICE_FOLDER
@@ -31,10 +31,11 @@ _DECISIONS = schema(record_key=TEXT, succeeded=FLAG, captured_at=TIME, attempt=I
 class DetailOutput:
     """The tables that the detail step keeps in its output folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compress: bool = False):
         self.outcomes = Store(spark, f"{folder}/outcomes")
         self.details_csv = Store(spark, f"{folder}/details_csv", file_format=CSV_WITH_BOM, split_by=SLICE)
-        self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=JSON_LINES, split_by=SLICE)
+        lines = JSON_LINES.gzipped(compress)
+        self.details_jsonl = Store(spark, f"{folder}/details_jsonl", file_format=lines, split_by=SLICE)
         self.dead_letters = Store(spark, f"{folder}/dead_letters", DEAD_LETTERS, CSV_WITH_BOM, split_by=SLICE)
         self.done_keys = KeyedTable(spark, f"{folder}/done_keys", schemas.DONE_KEYS, ["record_key"], writer="details")
         self.progress = Store(spark, f"{folder}/progress")
@@ -50,7 +51,8 @@ def _standing(out: DetailOutput, step: int) -> DataFrame:
     if not step:
         return outcomes
     retried = outcomes.where("is_retry")
-    return outcomes.join(retried, "record_key", "left_anti").unionByName(requests.deciding(retried))
+    settled = outcomes.join(broadcast_if_few(retried.select("record_key")), "record_key", "left_anti")
+    return settled.unionByName(requests.deciding(retried))
 
 
 def _details(outcomes: DataFrame, *further: Column) -> DataFrame:
@@ -67,23 +69,26 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
 
     A detail record is the worklist row, the request and the profile; a later one wins a name clash.
     A Bloom filter of the pending keys keeps nearly all other pages from being parsed.
+    A success that ``follows_failure`` is superseded if a retry of that failure comes late and was answered.
     """
     asked = {name: F.col(quoted(name)) for name in ["record_key", *pending.columns]}
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
     wanted = possibly_among(captures, pending, "record_key")
-    answered = records.join(requests.answers(wanted, page_profile(site), site), "record_key")
+    failed_at = F.min(F.when(~F.col("succeeded"), F.col("captured_at")))
+    answered = records.join(requests.answers(wanted, page_profile(site), site, failed_at=failed_at), "record_key")
 
     sources = {name: F.col("request")[name] for name in asked} | {"run_month": F.col("run_month")}
     sources |= {name: F.col("found")[name] for name in profile_columns(site)}
     detail = F.when(F.col("succeeded"), _struct(sources)).alias("detail")
-    return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail)
+    follows_failure = F.expr("succeeded AND failed_at <= captured_at AS follows_failure")
+    return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail, follows_failure)
 
 
 def _with_stale_slices(outcomes: DataFrame, earlier: DataFrame) -> tuple[DataFrame, list[str]]:
     """A step's outcomes with what remains of each slice in which they supersede an earlier one, and those slices."""
-    keys = outcomes.where("is_retry").select("record_key")
+    keys = broadcast_if_few(outcomes.where("is_retry").select("record_key"))
     stale = [name for (name,) in earlier.join(keys, "record_key", "left_semi").select(SLICE).distinct().collect()]
     if not stale:
         return outcomes, []
@@ -153,15 +158,17 @@ def enrich(
     output: str,
     site: Site = DEFAULT_SITE,
     retry: bool = False,
+    compress: bool = False,
 ) -> JobResult:
     """Handle the worklist's keys that neither ``done`` nor ``output`` knows. The table is all detail records.
 
     A failed key that ``retry_dead_letters`` has recovered gets its record too, and with ``retry`` so does any
     failed key that the captures now answer. ``retry`` also replaces a record if an earlier success has come late.
     Either costs only that key's slice of the exports and dead letters, and its own row of the done keys.
+    With ``compress``, the JSON Lines are gzipped.
     """
     spark = worklist.sparkSession
-    out = DetailOutput(spark, output)
+    out = DetailOutput(spark, output, compress)
     last_step = out.outcomes.last_step()
     if last_step is not None:
         _publish(out, done, last_step)
@@ -178,9 +185,11 @@ def enrich(
     outcomes = outcomes.where("succeeded OR is_retry IS NULL")
     has_work = last_step is None or not (outcomes := write_scratch_table(outcomes)).isEmpty()
     if has_work:
-        # The outcomes that one task commits are one slice of the exports.
-        new_slice = F.format_string("%06d_%05d", F.lit(out.outcomes.next_version()), F.spark_partition_id())
-        last_step = out.outcomes.append(outcomes.withColumn(SLICE, new_slice))
+        # The outcomes that one task commits are one slice of the exports. The few that late retries are likely to
+        # supersede get a second one, so that correcting them does not rewrite all the others.
+        aside = F.when(F.col("follows_failure"), "_1").otherwise("")
+        new_slice = F.format_string("%06d_%05d%s", F.lit(out.outcomes.next_version()), F.spark_partition_id(), aside)
+        last_step = out.outcomes.append(outcomes.withColumn(SLICE, new_slice).drop("follows_failure"))
         _publish(out, done, last_step)
     report = out.progress.read().first().asDict() | ({} if has_work else {"processed_this_run": 0})
     return finish("detail step", _details(_standing(out, last_step)), report)

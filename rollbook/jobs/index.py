@@ -21,6 +21,7 @@ from rollbook.operators.crawl import PAGE, Crawl, index_records
 from rollbook.operators.dedup import first_per_key
 from rollbook.schemas import INDEX_COLUMNS, INT, LONG, TEXT, schema
 from rollbook.site import DEFAULT_SITE, Site
+from rollbook.sources.formats import CSV
 from rollbook.sources.snapshots import SnapshotTable
 from rollbook.sources.store import Store
 from rollbook.sources.tables import Inputs, read_optional
@@ -49,7 +50,13 @@ class IndexOutput:
     """The tables that an index job keeps in its output folder, and its snapshot, which may lie elsewhere."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, crawl: Crawl, snapshot: str | None = None, site: Site = DEFAULT_SITE
+        self,
+        spark: SparkSession,
+        folder: str,
+        crawl: Crawl,
+        snapshot: str | None = None,
+        site: Site = DEFAULT_SITE,
+        compress: bool = False,
     ):
         self.journal = PageJournal(spark, folder, crawl, site)
         self.cursors = Store(spark, f"{folder}/cursors", CURSORS)
@@ -59,11 +66,12 @@ class IndexOutput:
         self.snapshot = SnapshotTable(spark, path, *shape, writer)
 
         raw_columns = [name for name in INDEX_COLUMNS if crawl.all_letters or name != "query_letter"]
-        self.exports = [Export.at(spark, f"{folder}/raw_index", raw_columns, index_records)]
+        export_at = partial(Export.at, spark, file_format=CSV.gzipped(compress))
+        self.exports = [export_at(f"{folder}/raw_index", raw_columns, index_records)]
         if crawl.retries:
             coverage = [*PAGE, "detail_links", "parsed_licenses"]
-            self.exports.append(Export.at(spark, f"{folder}/page_log", _LOG_COLUMNS, crawls.quality_log))
-            self.exports.append(Export.at(spark, f"{folder}/link_coverage", coverage, _link_coverage))
+            self.exports.append(export_at(f"{folder}/page_log", _LOG_COLUMNS, crawls.quality_log))
+            self.exports.append(export_at(f"{folder}/link_coverage", coverage, _link_coverage))
 
     def derived_stores(self) -> list[Store]:
         tables = self.journal.pages.store, self.cursors, self.totals, self.snapshot.rows.store
@@ -117,16 +125,18 @@ def index_crawl(
     stop_at: str | None = None,
     site: Site = DEFAULT_SITE,
     snapshot: str | None = None,
+    compress: bool = False,
 ) -> JobResult:
     """Index the captures of one crawl that ``output`` does not hold yet. The table is the raw index.
 
     ``snapshot`` is the table to update in place, which several jobs may share; by default it lies in
     ``output``. If it does not exist yet it starts from ``stored_snapshot``, which is only read.
     ``stop_at``, such as ``S:4``, leaves that letter's page and all after it for a later run.
+    With ``compress``, the CSV files are gzipped.
     """
     if others := set(filesystem.child_names(spark, f"{output}/journal")) - {crawl.mode}:
         raise ValueError(f"{output} holds the raw index of the {min(others)} crawl; share only the snapshot")
-    tables, inputs = partial(IndexOutput, spark, output, crawl, snapshot, site), Inputs(spark, output)
+    tables, inputs = partial(IndexOutput, spark, output, crawl, snapshot, site, compress), Inputs(spark, output)
     out = tables()
     pages = crawls.own_captures(inputs.read("captures", captures, schemas.LISTING_CAPTURES), crawl)
     seed = read_optional(spark, stored_snapshot, out.snapshot.schema)
@@ -170,10 +180,15 @@ def index_all_letters(
 
 
 def index_with_repair(
-    spark: SparkSession, captures: str, output: str, stop_at: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    captures: str,
+    output: str,
+    stop_at: str | None = None,
+    site: Site = DEFAULT_SITE,
+    compress: bool = False,
 ) -> JobResult:
     """Index the crawl with retries: keep one attempt per page, log its quality, and record every route."""
-    return index_crawl(spark, crawls.REPAIR, captures, output, stop_at=stop_at, site=site)
+    return index_crawl(spark, crawls.REPAIR, captures, output, stop_at=stop_at, site=site, compress=compress)
 
 
 def monthly_update(

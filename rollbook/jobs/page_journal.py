@@ -19,10 +19,10 @@ from rollbook.operators import crawl as crawls
 from rollbook.operators.crawl import PAGE, SEARCH, Crawl, index_records
 from rollbook.operators.pruning import near_keys, near_ranges
 from rollbook.operators.skew import salted_join
-from rollbook.runtime import run_together, write_scratch_table
+from rollbook.runtime import broadcast_if_few, run_together, write_scratch_table
 from rollbook.schemas import ATTEMPTS, FLAG, INDEX_COLUMNS, INT, LONG, TEXT, TIME, schema
 from rollbook.site import DEFAULT_SITE, Site
-from rollbook.sources.formats import CSV, SLICE, SLICE_FOLDER
+from rollbook.sources.formats import CSV, SLICE, SLICE_FOLDER, FileFormat
 from rollbook.sources.store import KeyedTable, Store
 
 CRAWL_ORDER = ["run_month", "run_id", "query_letter", "page"]
@@ -49,6 +49,9 @@ _CHANGES = StructType([*_PAGES, *schema(had_slice=FLAG, old=_VISIT, new=_VISIT)]
 
 _LAST_PAGE = 2**31 - 1
 
+# From this many attempts on, a step gains more from a spared shuffle than one further job costs it.
+_LARGE_STEP = 10_000
+
 
 class Export(NamedTuple):
     """A CSV export. ``rows_of`` visits makes its rows, keeping ``CRAWL_ORDER`` and the column that it is told to."""
@@ -57,12 +60,18 @@ class Export(NamedTuple):
     rows_of: Callable[[DataFrame, str], DataFrame]
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, columns: Sequence[str], rows_of: Callable) -> "Export":
-        return cls(Store(spark, path, schema(**dict.fromkeys(columns, TEXT)), CSV, split_by=SLICE), rows_of)
+    def at(
+        cls, spark: SparkSession, path: str, columns: Sequence[str], rows_of: Callable, file_format: FileFormat = CSV
+    ) -> "Export":
+        return cls(Store(spark, path, schema(**dict.fromkeys(columns, TEXT)), file_format, split_by=SLICE), rows_of)
 
     def write(self, visits: DataFrame, replaced: Sequence[str], step: int) -> None:
         """Write one file for each slice of ``visits``, in crawl order, in place of the ``replaced`` slices."""
-        rows = self.rows_of(visits.withColumnRenamed(SLICE, SLICE_FOLDER).repartition(SLICE_FOLDER), SLICE_FOLDER)
+        visits = visits.withColumnRenamed(SLICE, SLICE_FOLDER)
+        rows = self.rows_of(visits, SLICE_FOLDER).repartition(SLICE_FOLDER)
+        if "pos" in rows.columns:
+            # Records are shuffled only for an export that lists them, and then packed in their visits.
+            rows = self.rows_of(visits.repartition(SLICE_FOLDER), SLICE_FOLDER)
         order = [name for name in (*CRAWL_ORDER, "pos") if name in rows.columns]
         ordered = rows.sortWithinPartitions(SLICE_FOLDER, *order).select(*self.store.schema.names, SLICE_FOLDER)
         self.store.replace_slices(ordered, step, replaced)
@@ -155,6 +164,9 @@ class PageJournal:
         pool = arrived.unionByName(contenders, allowMissingColumns=True)
         pages = crawls.shortlist(pool, self.crawl, self.site, F.first("known", ignorenulls=True).alias("known"))
         totals = crawls.searches(pool).select(*SEARCH, "total_pages")
+        if sum(sizes.values()) >= _LARGE_STEP:
+            # Once stored, the totals show their true size, and can go to the pages instead of the pages to them.
+            totals = write_scratch_table(totals)
         pages = salted_join(pages, totals, SEARCH, "left", salt_by=["page"])
         altered = pages.where("NOT (contenders <=> known.contenders AND total_pages <=> known.total_pages)")
 
@@ -197,6 +209,7 @@ class PageJournal:
             replaced = [name for (name,) in stale.collect()]
         if replaced:
             pages = self.pages.read_some(lambda stored: near_keys(stored, SLICE, stale), revision.step, revision.months)
-            unchanged = pages.join(stale, SLICE, "left_semi").join(revision.changes, PAGE, "left_anti")
-            visits = write_scratch_table(visits.unionByName(self._visits(unchanged), allowMissingColumns=True))
+            changed = broadcast_if_few(revision.changes.select(PAGE))
+            unchanged = pages.where(F.col(SLICE).isin(replaced)).join(changed, PAGE, "left_anti")
+            visits = write_scratch_table(visits.unionByName(self._visits(unchanged), allowMissingColumns=True), "zstd")
         run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))

@@ -30,7 +30,7 @@ def publish_exports(
     own slices of the three, and captures that were published before change nothing.
     """
     chain = f"{output}/chain"
-    built, delivery = registry.run_chain(spark, listing_captures, detail_captures, chain, site)
+    built, delivery = registry.run_chain(spark, listing_captures, detail_captures, chain, site, is_staging=True)
     run_together(
         spark,
         partial(_catch_up, PageJournal(spark, f"{chain}/index", crawl.REPAIR, site), output),

@@ -34,20 +34,30 @@ def _delivered_rows(entries: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def run_chain(
-    spark: SparkSession, listing_captures: str, detail_captures: str, output: str, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    listing_captures: str,
+    detail_captures: str,
+    output: str,
+    site: Site = DEFAULT_SITE,
+    is_staging: bool = False,
 ) -> tuple[JobResult, Edition]:
-    """``build_registry``, and the edition that it has delivered, which may be published elsewhere too."""
+    """``build_registry``, and the edition that it has delivered, which may be published elsewhere too.
+
+    A chain that ``is_staging`` for such a publication keeps the edition's rows for it, and gzips the exports that are
+    then second copies: those of the index, the detail records as JSON Lines, and ``mapped_profiles``.
+    """
     captures = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
-    indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site)
+    indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site, compress=is_staging)
     journal, out = _index_journal(spark, output, site), details.DetailOutput(spark, f"{output}/details")
     firsts = UniqueLicenses(journal, f"{output}/first_sightings").catch_up()
     unique = Edition(journal.attempts.last_step(), firsts, schemas.INDEX_COLUMNS, order=index.RECORD_ORDER)
 
     numbered = number_rows(firsts, index.RECORD_ORDER, "row_index")
     worklist, nothing_done = numbered.select("row_index", *schemas.INDEX_COLUMNS), empty_frame(spark, schemas.DONE_KEYS)
+    enrich = partial(details.enrich, retry=True, compress=is_staging)
     (profiles, _), n_unique = run_together(
         spark,
-        partial(details.enrich, worklist, captures, nothing_done, f"{output}/details", site, retry=True),
+        partial(enrich, worklist, captures, nothing_done, f"{output}/details", site),
         partial(unique.publish, f"{output}/unique_licenses", CSV),
     )
 
@@ -57,9 +67,9 @@ def run_chain(
     def rows_of(stale: DataFrame) -> DataFrame:
         return _delivered_rows(stale, possibly_among(profiles, stale, "record_key") if number else profiles)
 
-    delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of)
+    delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of, is_reused=is_staging)
     dead = out.done_keys.read().where("outcome = 'failed'").join(listed, "record_key", "left_semi")
-    deliver = partial(delivery.publish, f"{output}/mapped_profiles", CSV_WITH_BOM)
+    deliver = partial(delivery.publish, f"{output}/mapped_profiles", CSV_WITH_BOM.gzipped(is_staging))
     n_delivered, n_dead = run_together(spark, deliver, dead.count)
     report = dict(zip(STAGES, [indexed.report["records"], n_unique, n_delivered]))
     report |= {"dead_letters": n_dead, "still_pending": n_unique - n_delivered - n_dead}

@@ -71,14 +71,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_scratch_table(df: DataFrame) -> DataFrame:
+def write_scratch_table(df: DataFrame, compression: str | None = None) -> DataFrame:
     """``materialize`` as Parquet, for rows that are read in parts or joined in a loop.
 
     Readers can then skip columns, and the planner sees the true size. A checkpoint inherits its plan's
-    estimate, which multiplies with every join.
+    estimate, which multiplies with every join. Long texts repay a stronger ``compression`` than the session's.
     """
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(filesystem.literal(path))
 
 

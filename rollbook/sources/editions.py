@@ -7,7 +7,7 @@ written, and compared with those of the last edition that was finished, so one t
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollbook import filesystem
 from rollbook.functions.text import quoted
+from rollbook.runtime import write_scratch_table
 from rollbook.sources.formats import SLICE, SLICE_FOLDER, FileFormat
 from rollbook.sources.store import Store
 
@@ -29,7 +30,8 @@ class Edition:
 
     ``entries`` has a row for each row of the table, with a ``slice`` that is fit for a folder's name. ``rows_of`` turns
     any of them into the table's ``columns`` and keeps their slice. With an ``order``, a slice is one sorted stretch;
-    without one, a large slice is written by several tasks.
+    without one, a large slice is written by several tasks. An edition that ``is_reused`` goes to several exports, and
+    keeps the rows that it makes for one for the next that lacks the same slices.
     """
 
     number: int
@@ -37,6 +39,8 @@ class Edition:
     columns: Sequence[str]
     rows_of: Callable[[DataFrame], DataFrame] = lambda entries: entries
     order: Sequence[str] = ()
+    is_reused: bool = False
+    _made: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def digests(self) -> dict[str, list[int]]:
@@ -60,13 +64,20 @@ class Edition:
             self._write(store, published or {})
         return sum(n_rows for n_rows, _ in digests.values())
 
-    def _write(self, store: Store, published: dict[str, list[int]]) -> None:
-        stale = [name for name, digest in self.digests.items() if published.get(name) != digest]
-        entries = self.entries if len(stale) == len(self.digests) else self.entries.where(F.col(SLICE).isin(stale))
+    def _rows(self, stale: tuple[str, ...]) -> DataFrame:
+        """The rows of some slices, dealt out to the tasks that write them."""
+        if stale in self._made:
+            return self._made[stale]
+        entries = self.entries if len(stale) == len(self.digests) else self.entries.where(F.col(SLICE).isin(*stale))
         rows = self.rows_of(entries).withColumnRenamed(SLICE, SLICE_FOLDER)
         if self.order:
-            rows = rows.repartition(SLICE_FOLDER).sortWithinPartitions(SLICE_FOLDER, *self.order)
-        else:
-            rows = rows.hint("rebalance", SLICE_FOLDER)
+            return rows.repartition(SLICE_FOLDER).sortWithinPartitions(SLICE_FOLDER, *self.order)
+        rows = rows.hint("rebalance", SLICE_FOLDER)
+        if self.is_reused:
+            rows = self._made[stale] = write_scratch_table(rows, "zstd")
+        return rows
+
+    def _write(self, store: Store, published: dict[str, list[int]]) -> None:
+        rows = self._rows(tuple(name for name, digest in self.digests.items() if published.get(name) != digest))
         emptied = published.keys() - self.digests.keys()
         store.replace_slices(rows.select(*map(quoted, self.columns), SLICE_FOLDER), self.number, also=emptied)

@@ -41,6 +41,10 @@ class FileFormat:
     options: Mapping[str, str] = field(default_factory=dict)
     byte_order_mark: bool = False
 
+    def gzipped(self, wanted: bool = True) -> "FileFormat":
+        """The same text format with its files compressed. Either reads the files of the other."""
+        return replace(self, options={**self.options, "compression": "gzip"}) if wanted else self
+
     def write(self, df: DataFrame, path: str, split_by: str | None = None) -> None:
         """Fill a new folder, with a subfolder for each value of ``split_by``. Never overwrites.
 
@@ -63,7 +67,7 @@ class FileFormat:
         return reader.load(list(map(literal, paths)))
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 CSV = FileFormat(
     "csv",
     {

@@ -214,7 +214,7 @@ class Store:
         """Bring an export's list of files up to date: one path a line, relative to the list, in reading order."""
         if self.file_format.name == PARQUET.name:
             return
-        pattern, by_folder = f"part-*.{self.file_format.name}", defaultdict(list)
+        pattern, by_folder = f"part-*.{self.file_format.name}*", defaultdict(list)
         for depth in ("*", "*/by_*"):
             for file in sorted(filesystem.matches(self.spark, self.path, f"{depth}/{pattern}")):
                 by_folder[file.rpartition("/")[0] if self.split_by else file.partition("/")[0]].append(file)

@@ -150,9 +150,9 @@ def _slices_by_header(store: Store) -> list[list[str]]:
     """The slices of an export that hold rows, grouped by their columns, which may differ from write to write."""
     groups = defaultdict(list)
     for part, folders in groupby(store.folders(), posixpath.dirname):
-        files = [f"{part}/{file}" for file in filesystem.matches(store.spark, part, "*/*.csv")]
+        files = [f"{part}/{file}" for file in filesystem.matches(store.spark, part, "*/*.{csv,csv.gz}")]
         if filled := sorted({*folders} & {*map(posixpath.dirname, files)}):
-            header = _header_of(store.spark, files[0])
+            header = None if files[0].endswith(".gz") else _header_of(store.spark, files[0])
             groups[header[0] if header else part] += map(filesystem.literal, filled)
     return list(groups.values())
 

@@ -184,3 +184,36 @@ def test_tracking_again_writes_only_the_profiles_that_differ(spark, tmp_path):
 
     assert track(M1A="1", M2A="2", M3A="3", M4A="4") == track(M1A="1", M2A="2", M3A="3", M4A="4") == 4
     assert track(M1A="1", M2A="2", M3A="changed", M5A="5") == 4 + 3
+
+
+def test_late_retries_rewrite_only_the_records_that_followed_a_failure(spark, like_a_cluster, tmp_path):
+    contested, out = range(0, 200, 10), tmp_path / "out"
+    profiles = [*map(profile, range(200)), *(profile(number, second=10, status=503) for number in contested)]
+    (tmp_path / "worklist.csv").write_text("license\n" + "".join(f"M{number:05d}A\n" for number in range(200)))
+
+    def enrich(name):
+        captures = save(tmp_path, "detail_captures", profiles, name)
+        details.enrich_with_details(spark, f"{tmp_path}/worklist.csv", captures, str(out), retry=True)
+        return {*listed_files(out / "details_jsonl")}
+
+    before = enrich("early")
+    profiles += [profile(number, second=20, tel="retried") | {"attempt": 2} for number in contested]
+    withdrawn = before - enrich("late")
+    assert sum(len(file.read_text().splitlines()) for file in withdrawn) == len(contested)
+    expected = [(f"M{number:05d}A", "retried" if number in contested else "1") for number in range(200)]
+    assert sorted((row["license"], row["tel"]) for row in read_export(out / "details_csv")) == expected
+
+
+def test_second_copies_of_published_exports_are_gzipped_and_made_once(spark, tmp_path, monkeypatch):
+    listings, out, made = [listing(0, 1, range(10), name='NA, "É"')], tmp_path / "out", []
+    inputs = save(tmp_path, "listing_captures", listings), save(tmp_path, "detail_captures", [profile(1), profile(2)])
+    rows = Edition._rows
+    monkeypatch.setattr(Edition, "_rows", lambda edition, stale: made.append(rows(edition, stale)) or made[-1])
+    publication.publish_exports(spark, *inputs, str(out))
+
+    assert made[-1] is made[-2]
+    for copy in ("index/raw_index", "index/page_log", "details/details_jsonl", "mapped_profiles"):
+        assert {file.suffix for file in listed_files(out / "chain" / copy)} == {".gz"}
+    for copy, name, n_rows in (("index/raw_index", "raw_index", 10), ("mapped_profiles", "registry", 2)):
+        assert len(published := read_export(out / name)) == n_rows
+        assert_same_rows(read_input(spark, f"{out}/chain/{copy}", DETAIL_WORKLIST, []), published)
