@@ -28,7 +28,7 @@ def _load(spark: SparkSession, folder: str, output: str, kind: str, schema: Stru
     gaps = F.array(*(F.isnull(name) for name in schema.names if name not in _MAY_BE_NULL))
     is_unreadable = F.isnotnull(_UNPARSED) | F.array_contains(gaps, True)
     line = F.when(is_unreadable, F.col("value")).alias("line")
-    rows = write_scratch_table(rows.select(*schema.names, F.col("file_path").alias("file"), line))
+    rows = write_scratch_table(rows.select(*schema.names, F.col("file_path").alias("file"), line), "zstd")
 
     captures = Store(spark, f"{output}/{kind}_captures", schema)
     loaded = rows.where("line IS NULL").select(schema.names)

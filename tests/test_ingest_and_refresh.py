@@ -1,8 +1,11 @@
 """Loading stored responses, refreshing stored profiles, and checking searches against their announced totals."""
 
+import gzip
 import json
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook import cli
@@ -36,6 +39,21 @@ def test_responses_load_once_and_unreadable_lines_are_kept(spark, tmp_path, caps
         ingest.ingest_stored_responses(spark, f"{tmp_path}/listing", f"{tmp_path}/absent", f"{tmp_path}/out")
 
 
+def test_responses_stay_compressed_from_their_folder_to_their_table(spark, tmp_path):
+    rows, folder = samples.random_detail_captures(30), tmp_path / "responses"
+    folder.mkdir()
+    lines = "".join(json.dumps(row, default=lambda time: time.isoformat()) + "\n" for row in rows)
+    (folder / "part.jsonl.gz").write_bytes(gzip.compress(lines.encode()))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = {*scratch.rglob("*.parquet")}
+    ingest._load(spark, str(folder), f"{tmp_path}/out", "detail", TABLES["detail_captures"])
+
+    blank = dict.fromkeys(TABLES["detail_captures"].names)
+    assert_same_rows(read_output(spark, f"{tmp_path}/out/detail_captures"), [blank | row for row in rows])
+    for files in ({*scratch.rglob("*.parquet")} - earlier, (tmp_path / "out/detail_captures").rglob("*.parquet")):
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_profile_refresh(spark, data_dir, tmp_path):
     stored = run_sql(data_dir, f"SELECT * EXCLUDE (profile_hash) FROM ({history_sql.CURRENT_PROFILES})")
     expected = {row["license"]: row | {"outcome": "not_refreshed"} for row in stored}
