@@ -77,7 +77,7 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
     wanted = possibly_among(captures, pending, "record_key")
     failed_at = F.min(F.when(~F.col("succeeded"), F.col("captured_at")))
-    answered = records.join(requests.answers(wanted, page_profile(site), site, failed_at=failed_at), "record_key")
+    answered = records.join(requests.answers(wanted, page_profile(site), site, {"failed_at": failed_at}), "record_key")
 
     sources = {name: F.col("request")[name] for name in asked} | {"run_month": F.col("run_month")}
     sources |= {name: F.col("found")[name] for name in profile_columns(site)}

@@ -96,13 +96,15 @@ def count_and_resolve_attempts(captures: DataFrame, site: Site = DEFAULT_SITE) -
     return deciding(_attempts(captures, site).distinct(), n_captures=F.count("*"))
 
 
-def answers(captures: DataFrame, found: Column, site: Site = DEFAULT_SITE, **totals: Column) -> DataFrame:
+def answers(
+    captures: DataFrame, found: Column, site: Site = DEFAULT_SITE, totals: dict[str, Column] | None = None
+) -> DataFrame:
     """``resolve_attempts`` plus what the expression ``found`` reads from the successful page, and any ``totals``.
 
     Pages are read at the scan: parsing a key's repeated answers costs less than sorting and shuffling HTML.
     """
     attempts = _attempts(spread(captures), site, "run_month", F.when(is_success(), found).alias("found"))
-    return deciding(attempts, **totals)
+    return deciding(attempts, **(totals or {}))
 
 
 def outcome_text(succeeded: Column) -> Column:
