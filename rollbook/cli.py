@@ -134,6 +134,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--arrivals", required=True, help="folder in which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        # These take objects that only another job can hand over.
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         kind = {"action": "store_true"} if parameter.default is False else {"type": _site if name == "site" else str}
         command.add_argument(
             f"--{name.replace('_', '-')}",

@@ -86,14 +86,21 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     return answered.select(*_DECISIONS.names, *DEAD_LETTERS.names, detail, follows_failure)
 
 
-def _with_stale_slices(outcomes: DataFrame, earlier: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A step's outcomes with what remains of each slice in which they supersede an earlier one, and those slices."""
+def _with_stale_slices(outcomes: DataFrame, earlier: DataFrame) -> list[tuple[DataFrame, list[str]]]:
+    """A step's outcomes with what remains of each slice in which they supersede an earlier one, and those slices.
+
+    The first pair is for the detail records and the second for the dead letters. They share their reads of ``earlier``.
+    """
     keys = broadcast_if_few(outcomes.where("is_retry").select("record_key"))
-    stale = [name for (name,) in earlier.join(keys, "record_key", "left_semi").select(SLICE).distinct().collect()]
-    if not stale:
-        return outcomes, []
-    remaining = earlier.where(F.col(SLICE).isin(stale)).join(keys, "record_key", "left_anti")
-    return outcomes.unionByName(remaining, allowMissingColumns=True), stale
+    superseded = earlier.join(keys, "record_key", "left_semi").select(SLICE, "succeeded").distinct().collect()
+    if not superseded:
+        return [(outcomes, []), (outcomes, [])]
+    stale = [name for name, succeeded in superseded if succeeded]
+    recovered = [name for name, succeeded in superseded if not succeeded]
+    is_stale = (F.col("succeeded") & F.col(SLICE).isin(stale)) | (~F.col("succeeded") & F.col(SLICE).isin(recovered))
+    remaining = write_scratch_table(earlier.where(is_stale).join(keys, "record_key", "left_anti"), "zstd")
+    revised = outcomes.unionByName(remaining, allowMissingColumns=True)
+    return [(revised if slices else outcomes, slices) for slices in (stale, recovered)]
 
 
 def _publish(out: DetailOutput, done: DataFrame, step: int) -> None:
@@ -112,12 +119,9 @@ def _publish(out: DetailOutput, done: DataFrame, step: int) -> None:
     if is_retry or step == 0:
         new_keys = new_keys.unionByName(requests.settle_done_keys(done_before).subtract(stored_keys))
 
-    def revised(kind: str) -> tuple[DataFrame, list[str]]:
-        if is_retry and step:
-            return _with_stale_slices(outcomes, _standing(out, step - 1).where(kind))
-        return outcomes, []
-
-    (answered, stale), (failed, recovered) = revised("succeeded"), revised("NOT succeeded")
+    answered, stale, failed, recovered = outcomes, [], outcomes, []
+    if is_retry and step:
+        (answered, stale), (failed, recovered) = _with_stale_slices(outcomes, _standing(out, step - 1))
     folder = F.col(SLICE).alias(SLICE_FOLDER)
     details = _details(answered, folder)
     columns = [*sorted(details.drop(SLICE_FOLDER).columns), SLICE_FOLDER]
@@ -135,19 +139,28 @@ def _dead_letters(outcomes: DataFrame, *further: Column) -> DataFrame:
     return outcomes.where("NOT succeeded").select(*DEAD_LETTERS.names, *further)
 
 
-def _outranked(journal: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
-    """The keys whose stored profile is not from their first success, because that capture has only now arrived."""
-    rank = requests.attempt_rank(F.struct(*_DECISIONS.names))
-    stored = journal.where("succeeded").groupBy("record_key").agg(F.min(rank).alias("stored"))
-    compared = requests.resolve_attempts(captures, site).join(stored, "record_key")
-    return compared.where(rank < F.col("stored")).select("record_key")
+def _rank() -> Column:
+    return requests.attempt_rank(F.struct(*_DECISIONS.names))
+
+
+def _attempted(journal: DataFrame, done: DataFrame) -> DataFrame:
+    """Each key that is in the journal or done as failed: whether it ``has_record``, and the rank of that ``stored``."""
+    failed = requests.settle_done_keys(done).where("outcome = 'failed'").selectExpr("record_key", "false AS succeeded")
+    keys = journal.unionByName(failed, allowMissingColumns=True).groupBy("record_key")
+    succeeded = F.col("succeeded")
+    return keys.agg(F.bool_or(succeeded).alias("has_record"), F.min(F.when(succeeded, _rank())).alias("stored"))
+
+
+def _outranked(attempted: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
+    """``attempted``, where a record no longer counts if its key's first success has only now arrived."""
+    compared = attempted.join(requests.resolve_attempts(captures, site), "record_key", "left")
+    is_outranked = (F.col("succeeded") & (_rank() < F.col("stored"))).eqNullSafe(True)
+    return compared.select("record_key", (F.col("has_record") & ~is_outranked).alias("has_record"))
 
 
-def _reopened(journal: DataFrame, done: DataFrame, marked: DataFrame, retry: bool) -> DataFrame:
-    """The failed keys without a detail record that get another look: all, or those since marked as recovered."""
-    failed = journal.where("NOT succeeded").select("record_key")
-    failed = failed.union(requests.settle_done_keys(done).where("outcome = 'failed'").select("record_key"))
-    lacking = failed.distinct().join(journal.where("succeeded"), "record_key", "left_anti")
+def _reopened(attempted: DataFrame, marked: DataFrame, retry: bool) -> DataFrame:
+    """The attempted keys without a detail record that get another look: all, or those since marked as recovered."""
+    lacking = attempted.where("NOT has_record").select("record_key")
     return lacking if retry else lacking.join(marked.where("outcome = 'success'"), "record_key", "left_semi")
 
 
@@ -174,9 +187,11 @@ def enrich(
         _publish(out, done, last_step)
     journal = Store(spark, out.outcomes.path, _DECISIONS).read()
     marked = done.unionByName(out.done_keys.read())
-    reopened = _reopened(journal, done, marked, retry)
+    attempted = _attempted(journal, done)
     if retry and last_step is not None:
-        reopened = write_scratch_table(reopened.union(_outranked(journal, captures, site)))
+        reopened = write_scratch_table(_reopened(_outranked(attempted, captures, site), marked, retry))
+    else:
+        reopened = _reopened(attempted, marked, retry)
     closed = marked.select("record_key").union(journal.select("record_key")).join(reopened, "record_key", "left_anti")
     pending = write_scratch_table(requests.pending_records(worklist, closed, site))
 

@@ -57,8 +57,9 @@ class IndexOutput:
         snapshot: str | None = None,
         site: Site = DEFAULT_SITE,
         compress: bool = False,
+        journal: PageJournal | None = None,
     ):
-        self.journal = PageJournal(spark, folder, crawl, site)
+        self.journal = journal or PageJournal(spark, folder, crawl, site)
         self.cursors = Store(spark, f"{folder}/cursors", CURSORS)
         self.totals = Store(spark, f"{folder}/totals", schema(**dict.fromkeys(_measures(crawl), LONG)))
         shape = (schemas.ROUTES, snapshots.ROUTE_KEY) if crawl.retries else (schemas.SNAPSHOT, snapshots.LICENSE_KEY)
@@ -94,9 +95,10 @@ def _stop_position(stop_at: str) -> Column:
 
 
 def _update_totals(out: IndexOutput, revision: Revision) -> None:
-    terms, measures = out.totals.read(revision.step), _measures(out.journal.crawl)
-    for side, sign in (("new", 1), ("old", -1)):
-        terms = terms.union(revision.visits(side).select(*(sign * value for value in measures.values())))
+    measures = _measures(out.journal.crawl)
+    sides = revision.changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, visit)")
+    visits = sides.where("visit IS NOT NULL").select("sign", "visit.*")
+    terms = out.totals.read(revision.step).union(visits.select(*(F.col("sign") * value for value in measures.values())))
     out.totals.replace(terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures)), revision.step)
 
 
@@ -126,18 +128,20 @@ def index_crawl(
     site: Site = DEFAULT_SITE,
     snapshot: str | None = None,
     compress: bool = False,
+    journal: PageJournal | None = None,
 ) -> JobResult:
     """Index the captures of one crawl that ``output`` does not hold yet. The table is the raw index.
 
     ``snapshot`` is the table to update in place, which several jobs may share; by default it lies in
     ``output``. If it does not exist yet it starts from ``stored_snapshot``, which is only read.
     ``stop_at``, such as ``S:4``, leaves that letter's page and all after it for a later run.
-    With ``compress``, the CSV files are gzipped.
+    With ``compress``, the CSV files are gzipped. A caller that derives further tables from the journal
+    in ``output`` passes that ``journal``, and so shares the work on its latest step.
     """
     if others := set(filesystem.child_names(spark, f"{output}/journal")) - {crawl.mode}:
         raise ValueError(f"{output} holds the raw index of the {min(others)} crawl; share only the snapshot")
-    tables, inputs = partial(IndexOutput, spark, output, crawl, snapshot, site, compress), Inputs(spark, output)
-    out = tables()
+    tables = partial(IndexOutput, spark, output, crawl, snapshot, site, compress, journal)
+    out, inputs = tables(), Inputs(spark, output)
     pages = crawls.own_captures(inputs.read("captures", captures, schemas.LISTING_CAPTURES), crawl)
     seed = read_optional(spark, stored_snapshot, out.snapshot.schema)
     if stop_at:
@@ -186,9 +190,11 @@ def index_with_repair(
     stop_at: str | None = None,
     site: Site = DEFAULT_SITE,
     compress: bool = False,
+    *,
+    journal: PageJournal | None = None,
 ) -> JobResult:
     """Index the crawl with retries: keep one attempt per page, log its quality, and record every route."""
-    return index_crawl(spark, crawls.REPAIR, captures, output, stop_at=stop_at, site=site, compress=compress)
+    return index_crawl(spark, crawls.REPAIR, captures, output, None, stop_at, site, None, compress, journal)
 
 
 def monthly_update(

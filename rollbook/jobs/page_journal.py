@@ -123,7 +123,10 @@ def _n_slices(n_attempts: int) -> int:
 
 
 class PageJournal:
-    """``attempts`` logs what arrived in each step, ``changes`` what that did to the ``pages``."""
+    """``attempts`` logs what arrived in each step, ``changes`` what that did to the ``pages``.
+
+    A committed step never changes, so the tables that follow one journal share what it found out about the latest.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, crawl: Crawl, site: Site = DEFAULT_SITE):
         self.spark, self.crawl, self.site, folder = spark, crawl, site, f"{folder}/journal/{crawl.mode}"
@@ -131,6 +134,8 @@ class PageJournal:
         self.changes = Store(spark, f"{folder}/changes", _CHANGES)
         layout = {"split_by": "run_month", "sorted_by": "place", "rows_per_page": 16}
         self.pages = KeyedTable(spark, f"{folder}/visits", _PAGES, PAGE, **layout)
+        self._revised: dict[int, Revision] = {}
+        self._exported: dict[int, tuple[DataFrame, list[str]]] = {}
 
     @cached_property
     def _visit(self) -> Column:
@@ -180,11 +185,13 @@ class PageJournal:
 
     def revise(self, step: int) -> Revision:
         """Commit what the attempts of a step change, unless that is done. ``keep`` must follow before the next."""
-        arrived = self.attempts.read_step(step).where("page >= 1")
-        sizes = dict(arrived.groupBy("run_month").count().collect())
-        if not self.changes.has_step(step):
-            self.changes.append(self._changes(arrived, step, sizes), step)
-        return Revision(step, list(sizes), self.changes.read_step(step).where("NOT old <=> new"))
+        if step not in self._revised:
+            arrived = self.attempts.read_step(step).where("page >= 1")
+            sizes = dict(arrived.groupBy("run_month").count().collect())
+            if not self.changes.has_step(step):
+                self.changes.append(self._changes(arrived, step, sizes), step)
+            self._revised = {step: Revision(step, list(sizes), self.changes.read_step(step).where("NOT old <=> new"))}
+        return self._revised[step]
 
     def revisions_owed_to(self, stores: Sequence[Store]) -> Iterator[Revision]:
         """``revise`` each step that one of the stores lacks. A list of files that a stop left behind is mended too."""
@@ -203,6 +210,13 @@ class PageJournal:
 
     def export(self, revision: Revision, *exports: Export) -> None:
         """Add a step's new slices to the exports, and write those slices again in which it changes a page."""
+        if revision.step not in self._exported:
+            self._exported = {revision.step: self._visits_to_export(revision)}
+        visits, replaced = self._exported[revision.step]
+        run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))
+
+    def _visits_to_export(self, revision: Revision) -> tuple[DataFrame, list[str]]:
+        """The visits of a step's new slices and of those in which it changes a page, and the names of the latter."""
         visits, replaced = revision.visits("new"), []
         if revision.step:
             stale = revision.changes.where("had_slice").select(SLICE).distinct()
@@ -212,4 +226,4 @@ class PageJournal:
             changed = broadcast_if_few(revision.changes.select(PAGE))
             unchanged = pages.where(F.col(SLICE).isin(replaced)).join(changed, PAGE, "left_anti")
             visits = write_scratch_table(visits.unionByName(self._visits(unchanged), allowMissingColumns=True), "zstd")
-        run_together(self.spark, *(partial(export.write, visits, replaced, revision.step) for export in exports))
+        return visits, replaced

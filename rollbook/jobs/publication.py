@@ -30,10 +30,13 @@ def publish_exports(
     own slices of the three, and captures that were published before change nothing.
     """
     chain = f"{output}/chain"
-    built, delivery = registry.run_chain(spark, listing_captures, detail_captures, chain, site, is_staging=True)
+    journal = PageJournal(spark, f"{chain}/index", crawl.REPAIR, site)
+    built, delivery = registry.run_chain(
+        spark, listing_captures, detail_captures, chain, site, is_staging=True, journal=journal
+    )
     run_together(
         spark,
-        partial(_catch_up, PageJournal(spark, f"{chain}/index", crawl.REPAIR, site), output),
+        partial(_catch_up, journal, output),
         partial(delivery.publish, f"{output}/registry", CSV_WITH_BOM),
     )
     return finish("publish exports", built.table, built.report)

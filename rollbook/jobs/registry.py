@@ -40,19 +40,25 @@ def run_chain(
     output: str,
     site: Site = DEFAULT_SITE,
     is_staging: bool = False,
+    journal: PageJournal | None = None,
 ) -> tuple[JobResult, Edition]:
     """``build_registry``, and the edition that it has delivered, which may be published elsewhere too.
 
     A chain that ``is_staging`` for such a publication keeps the edition's rows for it, and gzips the exports that are
-    then second copies: those of the index, the detail records as JSON Lines, and ``mapped_profiles``.
+    then second copies: those of the index, the detail records as JSON Lines, and ``mapped_profiles``. A caller that
+    goes on with the journal in ``index`` passes that ``journal``, and so shares the work on its latest step.
     """
     captures = read_input(spark, detail_captures, schemas.DETAIL_CAPTURES)
-    indexed = index.index_with_repair(spark, listing_captures, f"{output}/index", site=site, compress=is_staging)
-    journal, out = _index_journal(spark, output, site), details.DetailOutput(spark, f"{output}/details")
+    journal, out = journal or _index_journal(spark, output, site), details.DetailOutput(spark, f"{output}/details")
+    indexed = index.index_with_repair(
+        spark, listing_captures, f"{output}/index", site=site, compress=is_staging, journal=journal
+    )
     firsts = UniqueLicenses(journal, f"{output}/first_sightings").catch_up()
-    unique = Edition(journal.attempts.last_step(), firsts, schemas.INDEX_COLUMNS, order=index.RECORD_ORDER)
-
     numbered = number_rows(firsts, index.RECORD_ORDER, "row_index")
+    # Numbering has stored the first sightings with their updates applied, so the export need not apply them again.
+    current = numbered.drop("row_index")
+    unique = Edition(journal.attempts.last_step(), current, schemas.INDEX_COLUMNS, order=index.RECORD_ORDER)
+
     worklist, nothing_done = numbered.select("row_index", *schemas.INDEX_COLUMNS), empty_frame(spark, schemas.DONE_KEYS)
     enrich = partial(details.enrich, retry=True, compress=is_staging)
     (profiles, _), n_unique = run_together(
@@ -67,7 +73,7 @@ def run_chain(
     def rows_of(stale: DataFrame) -> DataFrame:
         return _delivered_rows(stale, possibly_among(profiles, stale, "record_key") if number else profiles)
 
-    delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of, is_reused=is_staging)
+    delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of, is_reused=is_staging, source=listed)
     dead = out.done_keys.read().where("outcome = 'failed'").join(listed, "record_key", "left_semi")
     deliver = partial(delivery.publish, f"{output}/mapped_profiles", CSV_WITH_BOM.gzipped(is_staging))
     n_delivered, n_dead = run_together(spark, deliver, dead.count)

@@ -75,11 +75,14 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ids = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
     rows = materialize(df.orderBy(*order).withColumns(ids))
 
-    # One row per slice: what to add to its ids so that they continue where the slice before ended.
-    slices = rows.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
-    shift = F.sum("_rows").over(Window.orderBy(_SLICE)) - F.col("_rows") - F.col("_first")
-    shifted = rows.join(F.broadcast(slices.select(_SLICE, shift.alias("_shift"))), _SLICE)
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(_SLICE, "_shift")
+    # One number per slice: what to add to its ids so that they continue where the slice before ended.
+    # They are found here, so that no reader of the result has to count the slices again.
+    slices = sorted(rows.groupBy(_SLICE).agg(F.count("*"), F.min(name)).collect())
+    shifts, n_before = [0] * (slices[-1][_SLICE] + 1 if slices else 1), 0
+    for number, n_rows, first_id in slices:
+        shifts[number] = n_before - first_id
+        n_before += n_rows
+    return rows.withColumn(name, F.col(name) + F.lit(shifts)[F.col(_SLICE)]).drop(_SLICE)
 
 
 def number_stretches(df: DataFrame, order: Sequence[str], stretch: str, name: str) -> DataFrame:

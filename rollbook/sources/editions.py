@@ -31,7 +31,8 @@ class Edition:
     ``entries`` has a row for each row of the table, with a ``slice`` that is fit for a folder's name. ``rows_of`` turns
     any of them into the table's ``columns`` and keeps their slice. With an ``order``, a slice is one sorted stretch;
     without one, a large slice is written by several tasks. An edition that ``is_reused`` goes to several exports, and
-    keeps the rows that it makes for one for the next that lacks the same slices.
+    keeps the rows that it makes for one for the next that lacks the same slices. Where the entries take a join that
+    the rows do not need, ``rows_of`` gets the same slices of ``source`` in their place.
     """
 
     number: int
@@ -40,6 +41,7 @@ class Edition:
     rows_of: Callable[[DataFrame], DataFrame] = lambda entries: entries
     order: Sequence[str] = ()
     is_reused: bool = False
+    source: DataFrame | None = None
     _made: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
@@ -68,8 +70,9 @@ class Edition:
         """The rows of some slices, dealt out to the tasks that write them."""
         if stale in self._made:
             return self._made[stale]
-        entries = self.entries if len(stale) == len(self.digests) else self.entries.where(F.col(SLICE).isin(*stale))
-        rows = self.rows_of(entries).withColumnRenamed(SLICE, SLICE_FOLDER)
+        source = self.entries if self.source is None else self.source
+        wanted = source if len(stale) == len(self.digests) else source.where(F.col(SLICE).isin(*stale))
+        rows = self.rows_of(wanted).withColumnRenamed(SLICE, SLICE_FOLDER)
         if self.order:
             return rows.repartition(SLICE_FOLDER).sortWithinPartitions(SLICE_FOLDER, *self.order)
         rows = rows.hint("rebalance", SLICE_FOLDER)
