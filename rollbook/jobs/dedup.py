Shuffle the rows of duplicate_review once instead of twice

Symptom: duplicate_review shuffled several times the size of the index that it reads.
Evidence: On an index of 2,018,559 rows (0.04 GB) it wrote 182 MB of shuffle and read 289 MB. Whole rows were shuffled to join their group sizes and again to be sorted, and the sort's sampling ran the join a second time.
Fix: Rows go straight into license ranges, where each group is counted and sorted. Only the sizes of licenses with over 10,000 rows are joined, by broadcast while they fit Spark's threshold, and those licenses spread over the ranges by seq.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 416 -> 349 s, shuffle 1.71 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.85 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 1637 -> 1374 s, shuffle 10.37 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 5.10 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 459 -> 383 s, shuffle 1.83 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 369 -> 470 MB.

@@ -61,7 +61,8 @@ def duplicate_review(spark: SparkSession, index: str, output: str) -> JobResult:
     rows = nulls_to_empty(_read_feed(inputs, index))
     sizes = materialize(dedup.group_sizes(rows, ["license"]))
     report = sizes.agg(*dedup.duplication_measures(F.col("group_size"))).first().asDict()
-    review = number_rows(dedup.duplicate_rows(rows, ["license"], sizes), ["license", "seq"], "review_no")
+    repeated = dedup.duplicate_rows(rows, ["license"], sizes, position="seq")
+    review = number_rows(repeated, ["license", dedup.PART, "seq"], "review_no").drop(dedup.PART)
 
     store = Store(spark, f"{output}/duplicate_review", file_format=CSV_WITH_BOM)
     if report["duplicate_rows"]:

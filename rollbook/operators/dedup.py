@@ -6,11 +6,17 @@ one row before the shuffle.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import quoted
 from rollbook.operators.skew import salted_join
+from rollbook.runtime import write_scratch_table
+
+PART = "_part"
+
+# A key with more rows is hot, and is not gathered in one task to be counted.
+_MAX_GATHERED_ROWS = 10_000
 
 
 def _one_per_key(
@@ -37,10 +43,36 @@ def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("group_size"))
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
-    """Every row whose non-null key occurs more than once, with its ``group_size``."""
-    repeated = (group_sizes(df, keys) if sizes is None else sizes).where(F.col("group_size") > 1)
-    return salted_join(df, repeated, keys).select(*map(quoted, df.columns), "group_size")
+def _sized_in_ranges(df: DataFrame, keys: Sequence[str], sizes: DataFrame, position: str) -> DataFrame:
+    """The rows with their ``group_size``, from one shuffle into ranges of the keys and ``PART``.
+
+    An ordinary key is one part, whose rows are counted where they meet. A hot key takes its size from ``sizes``
+    beforehand and has a part for each position, so it spreads over as many ranges as it fills.
+    """
+    size = F.col("group_size")
+    # Once stored, the hot keys show how few they are, and can go to the rows instead of the rows to them.
+    hot = write_scratch_table(sizes.where(size > _MAX_GATHERED_ROWS).hint("rebalance"))
+    part = F.when(size.isNotNull(), F.col(position))
+    ranged = salted_join(df, hot, keys, "left").repartitionByRange(*keys, part).withColumn(PART, part)
+    in_order = Window.partitionBy(*keys, PART).orderBy(position)
+    n_rows = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return ranged.withColumn("group_size", F.coalesce(size, n_rows))
+
+
+def duplicate_rows(
+    df: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None, position: str | None = None
+) -> DataFrame:
+    """Every row whose non-null key occurs more than once, with its ``group_size``.
+
+    Rows that are wanted in the order of their keys and a ``position`` also get the column ``PART``. A sort by the keys,
+    ``PART`` and the position gives that order without shuffling them again.
+    """
+    sizes, is_repeated = group_sizes(df, keys) if sizes is None else sizes, F.col("group_size") > 1
+    columns = [*map(quoted, df.columns), "group_size"]
+    if position is None:
+        return salted_join(df, sizes.where(is_repeated), keys).select(columns)
+    keyed = df.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    return _sized_in_ranges(keyed, keys, sizes, position).where(is_repeated).select(*columns, PART)
 
 
 def duplication_measures(size: Column) -> list[Column]:

@@ -1,14 +1,16 @@
 """The files and reports of the deduplication jobs."""
 
 import codecs
+from collections import Counter
 
 import pytest
 
 from rollbook.jobs import dedup
 from rollbook.plans import deduplication_sql
+from rollbook.schemas import INDEX_AZ
 from rollbook.sources.store import Store
 from tests import samples
-from tests.support import current_files, read_csv_output, run_sql, save
+from tests.support import current_files, read_csv_output, rows_shuffled, run_sql, save
 
 
 def has_byte_order_marks(spark, path):
@@ -57,6 +59,30 @@ def test_review_files_are_in_review_order(spark, like_a_cluster, tmp_path):
     assert report["total_rows"] - report["unique_licenses"] == report["duplicate_rows"] - report["duplicate_groups"]
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["4KB", "-1"])
+def test_review_rows_are_shuffled_once_and_a_hot_license_is_spread(
+    spark, like_a_cluster, tmp_path, broadcast_threshold
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    licenses = ["M5"] * 12_000 + [f"M{number % 900}" for number in range(1500)] + [None, "", " ", "é", "é", "É"]
+    rows = [{"seq": seq * 7919 % 20_011, "license": license_id} for seq, license_id in enumerate(licenses)]
+    rows += [rows[0], rows[-1], {"license": "M5"}, {"license": "M6"}]
+    n_shuffled = rows_shuffled(lambda: dedup.duplicate_review(spark, save(tmp_path, "index_az", rows), str(tmp_path)))
+
+    in_order = sorted((row["license"] or "", row.get("seq", -1)) for row in rows)
+    sizes = Counter(license_id for license_id, _ in in_order)
+    repeated = [(license_id, seq) for license_id, seq in in_order if sizes[license_id] > 1]
+    written = read_csv_output(spark, tmp_path / "duplicate_review")
+    assert [(row["license"], int(row["seq"] or -1)) for row in written] == repeated
+    assert [int(row["group_size"]) for row in written] == [sizes[license_id] for license_id, _ in repeated]
+    assert [int(row["review_no"]) for row in written] == list(range(len(repeated)))
+    assert list(written[0]) == [*INDEX_AZ.names, "group_size", "review_no"]
+    files = current_files(spark, tmp_path / "duplicate_review", "csv")
+    assert max(file.read_bytes().count(b"\n") for file in files) < len(rows) / 4
+    if broadcast_threshold != "-1":
+        assert n_shuffled < 1.1 * len(rows)
+
+
 def test_no_review_file_without_duplicates(spark, tmp_path):
     def review(*licenses):
         rows = [{"seq": seq, "license": license_id} for seq, license_id in enumerate(licenses)]
@@ -66,6 +92,7 @@ def test_no_review_file_without_duplicates(spark, tmp_path):
     assert not review("a", "A")
     assert review("a", "a")
     assert not review("a", "b")
+    assert not review()
 
 
 def test_every_row_is_accepted_or_quarantined(spark, small_dir, tmp_path):
