@@ -6,7 +6,7 @@ from that, so each key is handled once however often the job is stopped and rest
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import schemas
@@ -64,7 +64,7 @@ def _struct(columns: dict[str, Column]) -> Column:
     return F.struct(*{name.lower(): value.alias(name) for name, value in columns.items()}.values())
 
 
-def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
+def _outcomes(pending: DataFrame, n_pending: int, captures: DataFrame, site: Site) -> DataFrame:
     """One row per pending record that has an attempt, with its ``detail`` record if it succeeded.
 
     A detail record is the worklist row, the request and the profile; a later one wins a name clash.
@@ -75,7 +75,7 @@ def _outcomes(pending: DataFrame, captures: DataFrame, site: Site) -> DataFrame:
     asked |= {"scrape_status": F.lit("success"), "detail_post_url": F.lit(site.detail_url)}
     asked |= requests.request_fields(pending, site)
     records = pending.select("record_key", *requests.identity(pending, site), _struct(asked).alias("request"))
-    wanted = possibly_among(captures, pending, "record_key")
+    wanted = possibly_among(captures, pending, "record_key", n_pending)
     failed_at = F.min(F.when(~F.col("succeeded"), F.col("captured_at")))
     answered = records.join(requests.answers(wanted, page_profile(site), site, {"failed_at": failed_at}), "record_key")
 
@@ -193,10 +193,11 @@ def enrich(
     else:
         reopened = _reopened(attempted, marked, retry)
     closed = marked.select("record_key").union(journal.select("record_key")).join(reopened, "record_key", "left_anti")
-    pending = write_scratch_table(requests.pending_records(worklist, closed, site))
+    pending, written = requests.pending_records(worklist, closed, site), Observation()
+    pending = write_scratch_table(pending.observe(written, F.count("*").alias("rows")))
 
     retried = reopened.withColumn("is_retry", F.lit(True))
-    outcomes = _outcomes(pending, captures, site).join(retried, "record_key", "left")
+    outcomes = _outcomes(pending, written.get["rows"], captures, site).join(retried, "record_key", "left")
     outcomes = outcomes.where("succeeded OR is_retry IS NULL")
     has_work = last_step is None or not (outcomes := write_scratch_table(outcomes)).isEmpty()
     if has_work:

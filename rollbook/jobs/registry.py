@@ -61,7 +61,8 @@ def run_chain(
 
     worklist, nothing_done = numbered.select("row_index", *schemas.INDEX_COLUMNS), empty_frame(spark, schemas.DONE_KEYS)
     enrich = partial(details.enrich, retry=True, compress=is_staging)
-    (profiles, _), n_unique = run_together(
+    is_resumed = out.outcomes.exists() or out.done_keys.exists()
+    (profiles, progress), n_unique = run_together(
         spark,
         partial(enrich, worklist, captures, nothing_done, f"{output}/details", site),
         partial(unique.publish, f"{output}/unique_licenses", CSV),
@@ -74,9 +75,13 @@ def run_chain(
         return _delivered_rows(stale, possibly_among(profiles, stale, "record_key") if number else profiles)
 
     delivery = Edition(number, entries, list(DELIVERED_COLUMNS), rows_of, is_reused=is_staging, source=listed)
-    dead = out.done_keys.read().where("outcome = 'failed'").join(listed, "record_key", "left_semi")
     deliver = partial(delivery.publish, f"{output}/mapped_profiles", CSV_WITH_BOM.gzipped(is_staging))
-    n_delivered, n_dead = run_together(spark, deliver, dead.count)
+    if is_resumed:
+        dead = out.done_keys.read().where("outcome = 'failed'").join(listed, "record_key", "left_semi")
+        n_delivered, n_dead = run_together(spark, deliver, dead.count)
+    else:
+        # A first detail step has handled only listed keys, so its own count of failures holds.
+        n_delivered, n_dead = deliver(), progress["total_failed"]
     report = dict(zip(STAGES, [indexed.report["records"], n_unique, n_delivered]))
     report |= {"dead_letters": n_dead, "still_pending": n_unique - n_delivered - n_dead}
     return JobResult(_delivered_rows(listed, profiles).drop(SLICE), report), delivery

@@ -77,14 +77,15 @@ def near_keys(stored: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return near_ranges(stored, column, keys.select(column, column))
 
 
-def mark_possible(rows: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
+def mark_possible(rows: DataFrame, keys: DataFrame, key: str, name: str, n_keys: int | None = None) -> DataFrame:
     """``rows`` with a flag that is true if their ``key`` occurs in the stored ``keys``, and seldom otherwise.
 
     The keys become a split-block Bloom filter (Putze, Sanders and Singler, WEA 2007): each sets one bit in every word
     of one block. The blocks are built by an aggregate and broadcast, so ``rows`` stay where they are.
+    The keys are counted to size the filter, unless the caller knows ``n_keys``.
     """
     keys = keys.select(F.col(key).cast(rows.schema.toNullable()[key].dataType))
-    n_blocks = min(math.ceil(keys.count() / _KEYS_PER_BLOCK) or 1, _MAX_BLOCKS)
+    n_blocks = min(math.ceil((keys.count() if n_keys is None else n_keys) / _KEYS_PER_BLOCK) or 1, _MAX_BLOCKS)
     block = F.pmod(F.xxhash64(F.lit("block"), key), F.lit(n_blocks))
     # Each word takes the number of its bit from another six bits of one hash.
     distances = (F.shiftright(F.xxhash64(key), 6 * word).bitwiseAND(63).cast("int") for word in range(_WORDS_PER_BLOCK))
@@ -96,6 +97,6 @@ def mark_possible(rows: DataFrame, keys: DataFrame, key: str, name: str) -> Data
     return tested.withColumn(name, are_set.eqNullSafe(True)).drop("_block", *bits)
 
 
-def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str, n_keys: int | None = None) -> DataFrame:
     """The rows that ``mark_possible`` flags."""
-    return mark_possible(rows, keys, key, "_is_possible").where("_is_possible").drop("_is_possible")
+    return mark_possible(rows, keys, key, "_is_possible", n_keys).where("_is_possible").drop("_is_possible")

@@ -1,12 +1,13 @@
 """What several outputs of a run need is worked out once."""
 
+import json
 from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from rollbook.jobs import details, publication
+from rollbook.jobs import details, ingest, publication
 from rollbook.operators.ordering import number_rows
 from tests.support import nodes_of, rows_of, save
 from tests.test_publication import read_export
@@ -81,3 +82,28 @@ def test_a_publication_derives_nothing_twice(spark, tmp_path):
     assert n_scans(first_written + first_collected, "/first_sightings/") == 0
     for table in ("/changes/", "/outcomes/"):
         assert max(n_scans([df], table) for df in first_written) == 1
+
+
+def test_ingesting_reads_no_table_back_just_to_count_it(spark, tmp_path, monkeypatch):
+    failures = [profile(2, status=503), profile(3, status=None), profile(99, status=503)]
+    responses = {"listing": [listing(0, 1, range(10))], "detail": [profile(1), profile(4) | {"html": None}, *failures]}
+    for kind, rows in responses.items():
+        (tmp_path / kind).mkdir()
+        lines = [json.dumps(row, default=lambda time: time.isoformat()) for row in rows]
+        # The last line is made up to be unreadable.
+        (tmp_path / kind / "part.jsonl").write_text("\n".join([*lines, *lines, '{"capture_id": null}']))
+    arguments = spark, *(f"{tmp_path}/{name}" for name in ("listing", "detail", "out"))
+    counted, count = [], DataFrame.count
+    monkeypatch.setattr(DataFrame, "count", lambda df: counted.append(df) or count(df))
+
+    report = ingest.ingest_stored_responses(*arguments).report
+    expected = {"unreadable_lines": 2, "Final Output": 2, "dead_letters": 2, "still_pending": 6}
+    assert {name: report[name] for name in expected} == expected
+    assert not counted
+    assert ingest.ingest_stored_responses(*arguments).report == report
+
+
+def test_an_empty_worklist_counts_no_pending_record(spark, tmp_path):
+    inputs = save(tmp_path, "detail_worklist", []), save(tmp_path, "detail_captures", [profile(1)])
+    table, report = details.enrich_with_details(spark, *inputs, f"{tmp_path}/out")
+    assert table.isEmpty() and report["total_processed"] == 0
